@@ -15,6 +15,8 @@ WHITESPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
     "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
+# The same characters for use inside a class of a regular expression.
+SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # The entities decoded in email bodies, in the order in which they are replaced.
 HTML_ENTITIES = {"&#39;": "'", "&lt;": "<", "&gt;": ">", "&amp;": "&", "&nbsp;": " "}
@@ -51,7 +53,8 @@ def strip(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Reduce the text to its words, separated by single plain spaces."""
-    return F.trim(F.regexp_replace(text, f"[{WHITESPACE}]+", " "))
+    # A lone plain space is not matched: replacing it by itself would be most of the work.
+    return F.trim(F.regexp_replace(text, f"[{SPACE_CLASS}](?:[{SPACE_CLASS}]++|(?<! ))", " "))
 
 
 def sanitize(text: Column | str, strict: bool = False) -> Column:

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIMENSIONS = 384
 
+# Tasks work on this many vectors at a time, which keeps their matrices within the processor's cache.
+BLOCK_ROWS = 1024
+
 
 def peak(vector: Column | str) -> Column:
     """The largest magnitude among the vector's values."""
@@ -34,6 +39,22 @@ def cosine(left: Column | str, right: Column | str) -> Column:
     return row_cosine(left, right)
 
 
+def blocks[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows]) -> Iterator[Rows]:
+    """The rows of Arrow batches in non-empty slices of at most `BLOCK_ROWS`."""
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_ROWS):
+            yield batch.slice(start, BLOCK_ROWS)
+
+
+def run_starts(*columns: pa.Array) -> np.ndarray:
+    """Mark the rows at which the values of the sorted, non-null columns change."""
+    starts = np.zeros(len(columns[0]), bool)
+    starts[:1] = True
+    for column in columns:
+        starts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return starts
+
+
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """An Arrow column of equally long vectors as a matrix of doubles, one row each."""
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)

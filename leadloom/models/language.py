@@ -110,7 +110,8 @@ class RecordedReplies:
 
     def attach(self, leads: DataFrame) -> DataFrame:
         """Give each row its lead's `reply` and `error`; both are null for a lead without a record."""
-        return skew_join(leads, self.by_lead().select("lead_id", "reply", "error"), "lead_id")
+        # Replies are far larger than their compressed files suggest, so they are never broadcast.
+        return skew_join(leads, self.by_lead().select("lead_id", "reply", "error").hint("merge"), "lead_id")
 
     def ask(self, prompts: DataFrame, calls: Table) -> DataFrame:
         """Pair each prompt with its lead's recorded reply, in the call log and in the result."""

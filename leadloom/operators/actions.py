@@ -158,7 +158,7 @@ def last_per_second(requests: DataFrame, action: str, *columns: str) -> DataFram
     """The requests for `action` that leave a record: per lead and second, the latest."""
     listed = requests.where(lists(action)).select("request_id", "lead_id", "requested_at", *columns)
     seconds = listed.withColumn("_second", F.unix_seconds("requested_at"))
-    return latest(seconds, ["lead_id", "_second"], ["requested_at", "request_id"]).drop("_second")
+    return latest(seconds, ["_second", "lead_id"], ["requested_at", "request_id"]).drop("_second")
 
 
 def assignments(resolved: DataFrame) -> DataFrame:

@@ -8,24 +8,21 @@ from __future__ import annotations
 
 import math
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.vectors import cosine, from_matrix, peak, unit_matrix
-from leadloom.operators.relational import skew_join, with_position
-from leadloom.operators.similarity import best_matches, nearest, nearest_within
-from leadloom.operators.vector_means import mean_vectors
+from leadloom.functions.vectors import peak
+from leadloom.operators.centres import MAX_BROADCAST_CENTRES, Centres
+from leadloom.operators.relational import first_rows, prefilter, with_computed, with_position
+from leadloom.operators.similarity import nearest, nearest_within
 from leadloom.session import materialize
 
-# Up to this many centres are broadcast: about 100 MB at 384 dimensions. More are joined in tiles.
-MAX_BROADCAST_CENTRES = 32_768
-
 # Centres are first placed by a few passes over a sample with this many vectors per cell.
-SAMPLE_PER_CELL, SAMPLE_PASSES = 128, 2
+SAMPLE_PER_CELL, SAMPLE_PASSES = 128, 3
 
-# Cells are settled once a further pass would move at most this share of the vectors.
-SETTLED_SHARE, MAX_PASSES = 0.05, 200
+# Cells are settled once at most this share of the vectors has a centre that is nearer by this margin.
+UNSETTLED_SHARE, MARGIN = 0.04, 0.001
+MAX_PASSES = 200
 
 # How many queries are answered exactly in order to choose the search effort.
 CALIBRATION_QUERIES = 256
@@ -33,75 +30,36 @@ CALIBRATION_QUERIES = 256
 SEED = 7
 
 
-class Centres:
-    """A written table of `cell` and `centre`, ready to tell which cells lie nearest to a vector."""
-
-    def __init__(self, table: DataFrame):
-        self.table = table
-        self.count = table.count()
-        self._shared = None
-        if self.count <= MAX_BROADCAST_CENTRES:
-            cells, centres = table.select("cell", "centre").toArrow().sort_by("cell").columns
-            self._shared = table.sparkSession.sparkContext.broadcast((cells.to_numpy(), unit_matrix(centres.combine_chunks())))
-
-    def ranked(self, queries: DataFrame, count: int) -> DataFrame:
-        """The `count` nearest cells of each `query_id`, one row each, with their `rank`."""
-        as_passages = self.table.select(F.col("cell").alias("id"), F.col("centre").alias("embedding"))
-        return nearest(queries, as_passages, count).select("query_id", F.col("id").alias("cell"), "rank")
-
-    def with_nearest(self, rows: DataFrame, key: str, count: int) -> DataFrame:
-        """Add the array of the `count` nearest `cells` to rows that are identified by `key`."""
-        shared = self._shared
-        if shared is None:
-            ranked = self.ranked(rows.select(F.col(key).alias("query_id"), "embedding"), count)
-            return rows.join(ranked.groupBy(F.col("query_id").alias(key)).agg(F.collect_list("cell").alias("cells")), key)
-
-        @F.arrow_udf("array<int>")
-        def nearest_cells(embeddings: pa.Array) -> pa.Array:
-            cells, centres = shared.value
-            _, found, _ = best_matches(unit_matrix(embeddings), centres, count)
-            return from_matrix(cells[found].reshape(len(embeddings), min(count, len(cells))))
-
-        # Marked non-deterministic so that a join on the cell cannot run the search again in a filter.
-        return rows.withColumn("cells", nearest_cells.asNondeterministic()("embedding"))
-
-    def assign(self, vectors: DataFrame, name: str = "cell") -> DataFrame:
-        """Add each vector's nearest cell as column `name`."""
-        return self.with_nearest(vectors, "id", 1).withColumn(name, F.get("cells", 0)).drop("cells")
-
-
-def place_centres(vectors: DataFrame) -> Centres:
-    """Roughly placed centres, as many as the square root of the number of vectors, numbered from 0."""
-    total = vectors.count()
+def place_centres(vectors: DataFrame, total: int) -> Centres:
+    """Roughly placed centres for about `total` vectors: as many as its square root, numbered from 0."""
     wanted = math.isqrt(total - 1) + 1 if total else 0
-    sample = vectors
+    sample, sampled = vectors, max(total, 1)
     if total > 2 * SAMPLE_PER_CELL * wanted:
-        sample = materialize(vectors.sample(SAMPLE_PER_CELL * wanted / total, SEED).hint("rebalance"), "sample")
-        total = SAMPLE_PER_CELL * wanted
+        sampled = SAMPLE_PER_CELL * wanted
+        sample = materialize(vectors.sample(sampled / total, SEED).hint("rebalance"), "sample")
 
-    centres = _seeds(sample.sample(min(3 * wanted / max(total, 1), 1.0), SEED + 1), wanted)
+    centres = _seeds(sample.sample(min(3 * wanted / sampled, 1.0), SEED + 1), wanted)
     if centres.count < wanted:
-        centres = _seeds(vectors, wanted)
+        # The vectors are mostly copies, and a sample would miss the few directions there are.
+        sample, centres = vectors, _seeds(vectors, wanted)
     for _ in range(SAMPLE_PASSES):
-        centres = Centres(_means(centres.assign(sample)))
+        centres = centres.moved(sample)
     return centres
 
 
-def settle(vectors: DataFrame, centres: Centres) -> tuple[DataFrame, DataFrame]:
+def settle(vectors: DataFrame, centres: Centres) -> tuple[DataFrame, Centres]:
     """Refine the centres over all vectors until the cells are settled.
 
     Returns each `id` with its `cell` and its `similarity` to that cell's centre, and the centres.
     Each centre is exactly the mean of its returned members' unit vectors.
     """
-    dividing, means = centres, Centres(_means(centres.assign(vectors)))
     for _ in range(MAX_PASSES):
-        reassigned = means.assign(dividing.assign(vectors, "before"))
-        following = _means(reassigned.withColumn("moved", (F.col("cell") != F.col("before")).cast("int")), "moved")
-        moved, total = following.agg(F.sum("moved"), F.sum("members")).first()
-        if not total or moved <= SETTLED_SHARE * total:
-            members = skew_join(dividing.assign(vectors), means.table.select("cell", "centre"), "cell")
-            return members.select("id", "cell", cosine("embedding", "centre").alias("similarity")), means.table
-        dividing, means = means, Centres(following)
+        moved = centres.moved(vectors)
+        members = materialize(centres.review(vectors, moved), "cells")
+        unsettled, total = members.agg(F.count_if(F.col("best") > F.col("similarity") + MARGIN), F.count("*")).first()
+        if unsettled <= UNSETTLED_SHARE * total:
+            return members.drop("best"), moved
+        centres = moved
     raise RuntimeError(f"the cells did not settle in {MAX_PASSES} passes")
 
 
@@ -116,7 +74,7 @@ def search(queries: DataFrame, members: DataFrame, centres: Centres, k: int, eff
         return nearest(queries, members.drop("cell"), k)
     routed = materialize(centres.with_nearest(queries.select("query_id", "embedding"), "query_id", visits), "probes")
     probes = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
-    return nearest_within(probes, members, "cell", k).drop("cell")
+    return nearest_within(probes, prefilter(members, probes, "cell"), "cell", k).drop("cell")
 
 
 def effort_for_recall(queries: DataFrame, members: DataFrame, centres: Centres, k: int, recall: float) -> int:
@@ -125,27 +83,26 @@ def effort_for_recall(queries: DataFrame, members: DataFrame, centres: Centres,
     That depends on how clustered the vectors are, so it is measured: a sample of the queries is
     answered exactly, and each true neighbour's cell is ranked from its query's point of view.
     """
-    if centres.count <= k:
+    count = queries.count()
+    if centres.count <= k or count <= CALIBRATION_QUERIES:
         return centres.count
-    share = min(CALIBRATION_QUERIES / max(queries.count(), 1), 1.0)
-    sample = materialize(queries.select("query_id", "embedding").sample(share, SEED), "calibration")
+    sample = materialize(queries.select("query_id", "embedding").sample(CALIBRATION_QUERIES / count, SEED), "calibration")
     truth = nearest(sample, members, k).select("query_id", "cell")
     ranks = truth.join(centres.ranked(sample, centres.count), ["query_id", "cell"])
-    return math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0] or 1)
+    return math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0])
 
 
 def _seeds(candidates: DataFrame, wanted: int) -> Centres:
     """Up to `wanted` candidates of distinct directions, in the pseudo-random order of a hash."""
-    coarse = F.transform("embedding", lambda value: F.rint(value / F.col("_peak") * 1e5).cast("int"))
+    coarse = F.transform("embedding", lambda value: F.rint(value * F.col("_scale")).cast("int"))
     directions = (
-        candidates.withColumn("_peak", peak("embedding"))
+        with_computed(candidates, _scale=1e5 / peak("embedding"))
         .select(F.xxhash64(coarse).alias("direction"), F.col("embedding").alias("centre"))
         .dropDuplicates(["direction"])
     )
-    numbered = with_position(directions, [F.asc("direction")]).where(F.col("position") <= wanted)
-    return Centres(materialize(numbered.select((F.col("position") - 1).cast("int").alias("cell"), "centre"), "seeds"))
-
-
-def _means(assigned: DataFrame, *tallies: str) -> DataFrame:
-    means = mean_vectors(assigned, "cell", "embedding", unit=True, tallies=tallies)
-    return materialize(means.withColumnRenamed("mean", "centre"), "centres")
+    order = [F.asc("direction")]
+    if wanted <= MAX_BROADCAST_CENTRES:
+        chosen = first_rows(directions, order, wanted)
+    else:
+        chosen = with_position(directions, order).where(F.col("position") <= wanted)
+    return Centres.of(chosen.withColumns({"cell": (F.col("position") - 1).cast("int"), "members": F.lit(1)}), wanted)

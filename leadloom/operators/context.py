@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import or_else, render, sanitize, strip
 from leadloom.models.encoders import HASHED_WORDS, Encoder
 from leadloom.operators.documents import embed
+from leadloom.operators.relational import prefilter, skew_join
 from leadloom.operators.similarity import nearest_within
 
 
@@ -62,20 +63,28 @@ class Retriever:
     encoder: Encoder = HASHED_WORDS
     reuse_vectors: bool = False
 
-    def add_context(self, leads: DataFrame, style: ContextStyle, key: str = "lead_id") -> DataFrame:
-        """Add the `chunk_ids` and `context` of each row's `lead_id`. Column `key` identifies the rows."""
-        queries = leads.select(F.col(key).alias("query_id"), "lead_id", style.query().alias("text"))
+    def add_context(self, leads: DataFrame, style: ContextStyle) -> DataFrame:
+        """Add the `chunk_ids` and `context` of each row's `lead_id`.
+
+        Rows that ask the same thing of the same lead share one search, however many copies there are.
+        """
+        query = style.query()
+        asking = leads.withColumn("query_id", F.unhex(F.md5(F.concat(F.md5("lead_id"), query))))
+        queries = asking.select("query_id", "lead_id", query.alias("text")).distinct()
+        chunks = prefilter(self.chunks, leads, "lead_id")
         if self.reuse_vectors:
-            passages = self.chunks.select("id", "lead_id", "text", "embedding")
+            passages = chunks.select("id", "lead_id", "text", "embedding")
             hits = nearest_within(embed(queries, self.encoder), passages, "lead_id", style.passages)
         else:
-            passages = self.chunks.select("id", "lead_id", "text")
+            passages = chunks.select("id", "lead_id", "text")
             hits = nearest_within(queries, passages, "lead_id", style.passages, self.encoder)
 
         ranked = F.sort_array(F.collect_list(F.struct("rank", "id", style.item().alias("item"))))
-        found = hits.groupBy(F.col("query_id").alias(key)).agg(
+        found = hits.groupBy("query_id").agg(
             ranked["id"].alias("chunk_ids"), F.array_join(ranked["item"], style.separator).alias("context")
         )
-        return leads.join(found, key, "left").withColumns(
-            {"chunk_ids": F.coalesce("chunk_ids", F.array()), "context": F.coalesce("context", render(style.if_none))}
+        return skew_join(asking, found, "query_id").select(
+            *leads.columns,
+            F.coalesce("chunk_ids", F.array()).alias("chunk_ids"),
+            F.coalesce("context", render(style.if_none)).alias("context"),
         )

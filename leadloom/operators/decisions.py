@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions import variants
 from leadloom.functions.scales import ROUTES, Route
-from leadloom.functions.text import WHITESPACE, or_else, strip
+from leadloom.functions.text import SPACE_CLASS, or_else, strip
 from leadloom.operators.relational import with_computed
 from leadloom.sources.strict_json import with_json
 
@@ -53,7 +53,7 @@ def parse_replies(replies: DataFrame, text: str = "reply") -> DataFrame:
         .when(reduce(and_, (value.isNotNull() for value in mentioned.values())), KEYWORDS)
         .otherwise(REJECTED)
     )
-    stated = strip(F.regexp_extract("_bare", f"(?i)reason[:{WHITESPACE}]++([^\n]*)", 1))
+    stated = strip(F.regexp_extract("_bare", f"(?i)reason[:{SPACE_CLASS}]++([^\n]*)", 1))
     mentioned["reason"] = or_else(F.nullif(stated, F.lit("")), NO_STATED_REASON)
 
     def by_method(field: str) -> Column:

@@ -69,7 +69,7 @@ def with_prompts(leads: DataFrame, retriever: Retriever, template: str = JUDGE_P
     values = {name: or_else(F.col(name).cast("string"), MISSING_FIELD) for name in PROMPT_FIELDS.values()}
     lines = "\n".join(f"  {label}: {{{name}}}" for label, name in PROMPT_FIELDS.items())
     return (
-        retriever.add_context(leads, SCORING, key="row_no")
+        retriever.add_context(leads, SCORING)
         .withColumns({"crm_block": render(lines, **values), "context_block": F.col("context")})
         .withColumn("prompt", render(template))
         .drop("context", "chunk_ids")

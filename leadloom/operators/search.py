@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.text import is_blank
 from leadloom.functions.vectors import DIMENSIONS, is_usable
-from leadloom.operators.relational import latest, top_per_key
+from leadloom.operators.relational import latest, prefilter, top_per_key
 from leadloom.operators.similarity import nearest, nearest_within
 
 # How many chunks a search returns, how many leads a signal lists, and how long their excerpts are.
@@ -32,9 +32,10 @@ def search_everywhere(
 
 def search_by_lead(queries: DataFrame, chunks: DataFrame, k: int = TOP_CHUNKS, dimensions: int = DIMENSIONS) -> DataFrame:
     """Each query's `k` nearest among the chunks of its `lead_id`. A blank lead searches everywhere."""
-    queries, chunks = usable(queries, dimensions), usable(chunks, dimensions)
-    scoped = nearest_within(queries.where(~is_blank("lead_id")), chunks, "lead_id", k)
-    return scoped.unionByName(nearest(queries.where(is_blank("lead_id")), chunks, k))
+    scoped, unscoped = queries.where(F.col("lead_id") != ""), queries.where(is_blank("lead_id"))
+    candidates = prefilter(chunks, scoped, "lead_id")
+    hits = nearest_within(scoped, candidates, "lead_id", k, eligible=is_usable("embedding", dimensions))
+    return hits.unionByName(search_everywhere(unscoped, chunks, k, dimensions))
 
 
 def leads_by_signal(

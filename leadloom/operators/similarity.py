@@ -16,13 +16,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadloom.functions.vectors import unit_matrix
+from leadloom.functions.vectors import run_starts, unit_matrix
 from leadloom.models.encoders import Encoder
-from leadloom.operators.relational import prefilter, top_per_key
+from leadloom.operators.relational import top_per_key
 
 # Up to this many store-wide queries are broadcast: about 25 MB at 384 dimensions.
 MAX_BROADCAST_QUERIES = 8192
@@ -34,7 +34,7 @@ TILE_QUERIES, TILE_PASSAGES = 4096, 8192
 MAX_TILED_SCOPES = 500_000
 
 # How many similarities a task holds at a time.
-SLAB_CELLS = 1 << 20
+SLAB_CELLS = 1 << 17
 
 _MICRO = 1e6
 
@@ -56,38 +56,45 @@ def nearest(queries: DataFrame, passages: DataFrame, k: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, embeddings = (column.combine_chunks() for column in shared.value.columns)
         vectors = unit_matrix(embeddings)
-        for batch in batches:
-            batch = batch.sort_by("id")
-            asker, found, similarity = best_matches(vectors, unit_matrix(batch["embedding"]), k)
-            yield _hits(query_ids.take(asker), similarity, batch.select(returned).take(found))
+        for batch in filter(len, batches):
+            by_id = pc.sort_indices(batch["id"]).to_numpy()
+            asker, found, similarity = best_matches(vectors, unit_matrix(batch["embedding"])[by_id], k)
+            yield _hits(query_ids.take(asker), similarity, batch.select(returned).take(by_id[found]))
 
     searched = passages.where(F.lit(count > 0))
     return _merge(searched.mapInArrow(scan, _hit_schema(queries, passages, returned)), k)
 
 
 def nearest_within(
-    queries: DataFrame, passages: DataFrame, scope: str, k: int, encoder: Encoder | None = None
+    queries: DataFrame,
+    passages: DataFrame,
+    scope: str,
+    k: int,
+    encoder: Encoder | None = None,
+    eligible: Column | bool = True,
 ) -> DataFrame:
     """Each query's `k` nearest passages among those with the same `scope`, with `similarity` and `rank`.
 
     A query may be listed under several scopes and then gets the best of them all. With an `encoder`,
-    texts are encoded inside the tasks, and only where a scope has both queries and passages.
+    texts are encoded inside the tasks, and only where a scope has both queries and passages. Rows that
+    are not `eligible` are dropped only after the scopes were sized, so that sizing reads no vectors.
     """
     content = "text" if encoder else "embedding"
     returned = [name for name in passages.columns if name != "embedding"]
     rows = (
         queries.select("query_id", scope, content, F.lit(False).alias("_passage"))
-        .unionByName(prefilter(passages, queries, scope).withColumn("_passage", F.lit(True)), allowMissingColumns=True)
+        .unionByName(passages.withColumn("_passage", F.lit(True)), allowMissingColumns=True)
         .where(F.col(scope).isNotNull())
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectorize = encoder.vectorizer() if encoder else unit_matrix
-        for batch, tile in _with_their_queries(batches, scope):
-            asker, found, similarity = _search_tiles(batch, tile, content, vectorize, k)
+        for batch in _whole_tiles(batches, scope):
+            asker, found, similarity = _search_tiles(batch, scope, content, vectorize, k)
             yield _hits(batch["query_id"].take(asker), similarity, batch.select(returned).take(found))
 
-    tiles = _with_tiles(rows, scope).repartition(scope, "_tile").sortWithinPartitions(scope, "_tile", "_passage", "id")
+    tiles = _with_tiles(rows, scope).where(F.lit(eligible))
+    tiles = tiles.repartition(scope, "_tile").sortWithinPartitions(scope, "_tile", "_passage", "id")
     return _merge(tiles.mapInArrow(search, _hit_schema(queries, passages, returned)), k)
 
 
@@ -114,15 +121,6 @@ def best_matches(queries: np.ndarray, passages: np.ndarray, k: int) -> tuple[np.
     return np.arange(len(queries)).repeat(k), best.ravel(), micros.ravel() / _MICRO + 0.0
 
 
-def run_starts(*columns: pa.Array) -> np.ndarray:
-    """Mark the rows at which the values of the sorted, non-null columns change."""
-    starts = np.zeros(len(columns[0]), bool)
-    starts[:1] = True
-    for column in columns:
-        starts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-    return starts
-
-
 def _with_tiles(rows: DataFrame, scope: str) -> DataFrame:
     """Cut each crowded scope into a grid of `_tile`s, so that a query meets a passage in exactly one.
 
@@ -150,20 +148,27 @@ def _with_tiles(rows: DataFrame, scope: str) -> DataFrame:
     return placed.select(*rows.columns, F.explode(tiles).alias("_tile"))
 
 
-def _with_their_queries(batches: Iterator[pa.RecordBatch], scope: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Number the tiles of each batch, and repeat the queries of a tile that runs on into the next."""
-    carried = []
-    for batch in batches:
-        batch = pa.concat_batches([*carried, batch])
-        tile = run_starts(batch[scope], batch["_tile"]).cumsum()
-        carried = [batch.filter((tile == tile[-1:]) & ~batch["_passage"].to_numpy(zero_copy_only=False))]
-        yield batch, tile
+def _whole_tiles(batches: Iterator[pa.RecordBatch], scope: str) -> Iterator[pa.RecordBatch]:
+    """Recut sorted batches so that no tile is split. An oversized tile is, with its queries repeated."""
+    held = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*held, batch])
+        last_tile = batch[np.flatnonzero(run_starts(batch[scope], batch["_tile"]))[-1] :]
+        passages = last_tile["_passage"].true_count
+        if passages > 2 * TILE_PASSAGES:
+            held = [last_tile[:-passages]]
+            yield batch
+        else:
+            held = [last_tile]
+            yield batch[: len(batch) - len(last_tile)]
+    yield from held
 
 
 def _search_tiles(
-    batch: pa.RecordBatch, tile: np.ndarray, content: str, vectorize: Callable[[pa.Array], np.ndarray], k: int
+    batch: pa.RecordBatch, scope: str, content: str, vectorize: Callable[[pa.Array], np.ndarray], k: int
 ) -> Sequence[np.ndarray]:
     """`best_matches` of every tile in the batch, as row numbers of the batch."""
+    tile = run_starts(batch[scope], batch["_tile"]).cumsum()
     is_passage = batch["_passage"].to_numpy(zero_copy_only=False)
     answerable = np.intersect1d(tile[is_passage], tile[~is_passage])
     rows = np.flatnonzero(np.isin(tile, answerable))

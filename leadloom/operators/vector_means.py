@@ -2,55 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from leadloom.functions.vectors import from_matrix, to_matrix, unit_matrix
-from leadloom.operators.similarity import run_starts
+from leadloom.functions.vectors import blocks, from_matrix, run_starts, to_matrix, unit_matrix
 
 
-def mean_vectors(rows: DataFrame, key: str, vector: str, unit: bool = False, tallies: tuple[str, ...] = ()) -> DataFrame:
-    """Per non-null `key`: its number of `members`, the sums of the `tallies` columns, and the `mean` vector.
+def mean_vectors(rows: DataFrame, key: str, vector: str, unit: bool = False) -> DataFrame:
+    """Per non-null `key`: its number of `members` and the `mean` of their vectors.
 
     With `unit`, each vector is first scaled to unit length. Every task sums its own rows before
     the shuffle, so even the largest key sends one vector per task.
     """
-    counters = ["members", *tallies]
-    schema = StructType([rows.schema[key]])
-    for counter in counters:
-        schema.add(counter, "long")
-    schema.add("mean", StructType.fromDDL("array<double>"))
 
-    counted = rows.select(key, F.lit(1).alias("members"), *tallies, F.col(vector).alias("mean"))
-    sums = counted.sortWithinPartitions(key).mapInArrow(partial(_sum_runs, unit=unit, divide=False), schema)
-    return sums.repartition(key).sortWithinPartitions(key).mapInArrow(partial(_sum_runs, unit=False, divide=True), schema)
+    def sum_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, members, sums in _sum_runs(batches, unit_matrix if unit else to_matrix):
+            yield pa.record_batch({key: keys, "members": members, "mean": from_matrix(sums)})
 
+    counted = rows.select(key, F.lit(1).cast("long"), vector).sortWithinPartitions(key)
+    schema = f"{key} {rows.schema[key].dataType.simpleString()}, members BIGINT, mean ARRAY<DOUBLE>"
+    return mean_of_sums(counted.mapInArrow(sum_by_key, schema))
 
-def _sum_runs(batches: Iterator[pa.RecordBatch], unit: bool, divide: bool) -> Iterator[pa.RecordBatch]:
-    """Sum the runs of equal keys in batches of key, counters and vector. A run may span batches."""
 
-    def finished(keys: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
-        counters, vectors = np.hsplit(sums, [len(names) - 2])
-        vectors = vectors / counters[:, :1] if divide else vectors
-        return pa.record_batch([keys, *counters.T.astype(np.int64), from_matrix(vectors)], names)
+def mean_of_sums(sums: DataFrame) -> DataFrame:
+    """Merge rows of a key, a count and a sum of vectors into one row per key with the count and the mean."""
+    names = sums.columns
 
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, members, totals in _sum_runs(batches, to_matrix):
+            yield pa.record_batch([keys, members, from_matrix(totals / members[:, None])], names)
+
+    return sums.repartition(names[0]).sortWithinPartitions(names[0]).mapInArrow(divide, sums.schema)
+
+
+def _sum_runs(
+    batches: Iterator[pa.RecordBatch], as_matrix: Callable[[pa.Array], np.ndarray]
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Sum the counts and vectors of each run of equal keys. A block's last run may go on in the next."""
     open_run = None
-    for batch in filter(len, batches):
-        names, (keys, *counters, vectors) = batch.schema.names, batch.columns
+    for block in blocks(batches):
+        keys, counts, vectors = block.columns
         starts = np.flatnonzero(run_starts(keys))
-        parts = np.column_stack(counters), unit_matrix(vectors) if unit else to_matrix(vectors)
-        keys, sums = keys.take(starts), np.hstack([np.add.reduceat(part, starts, dtype=float) for part in parts])
-        if open_run and open_run[0][0] == keys[0]:
-            sums[:1] += open_run[1]
+        keys = keys.take(starts)
+        counts, sums = np.add.reduceat(counts.to_numpy(), starts), np.add.reduceat(as_matrix(vectors), starts)
+        if open_run and open_run[0] == keys[:1]:
+            counts[:1] += open_run[1]
+            sums[:1] += open_run[2]
         elif open_run:
-            yield finished(*open_run)
-        yield finished(keys[:-1], sums[:-1])
-        open_run = keys[-1:], sums[-1:]
+            yield open_run
+        yield keys[:-1], counts[:-1], sums[:-1]
+        open_run = keys[-1:], counts[-1:], sums[-1:]
     if open_run:
-        yield finished(*open_run)
+        yield open_run

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from leadloom.functions.vectors import DIMENSIONS
 from leadloom.models.encoders import HASHED_WORDS, Encoder
 from leadloom.operators import cells, documents
+from leadloom.operators.centres import Centres
 from leadloom.operators.context import Retriever
 from leadloom.operators.search import TOP_CHUNKS, usable
 from leadloom.plans.ingest import load_transcripts
+from leadloom.sources.tables import Table
 from leadloom.sources.warehouse import Warehouse
 
 # The share of the true nearest chunks that an approximate search aims for, unless told its effort.
@@ -70,24 +72,26 @@ def open_retriever(warehouse: Warehouse, encoder: Encoder = HASHED_WORDS) -> Ret
 def train_cells(warehouse: Warehouse, chunks: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Cluster the chunks until settled, write `cell_centres`, and return each chunk's cell and similarity."""
     vectors = usable(chunks.select("id", "embedding"), dimensions)
-    members, centres = cells.settle(vectors, cells.place_centres(vectors))
-    warehouse["cell_centres"].replace(centres)
+    members, centres = cells.settle(vectors, cells.place_centres(vectors, vectors.count()))
+    warehouse["cell_centres"].replace(centres.table)
     return members
 
 
 def build_cell_index(warehouse: Warehouse, chunks: DataFrame, dimensions: int = DIMENSIONS) -> dict:
-    """File every chunk's vector under its nearest cell in `cell_members`.
+    """File every chunk's vector under its nearest cell in `cell_members`, and list the cells in `cell_directory`.
 
     Uses the centres that `train_cells` wrote. Without them, centres are placed on a sample.
     """
     vectors = usable(chunks.select("id", "embedding"), dimensions)
-    stored = warehouse["cell_centres"]
-    trained = stored.exists() and not stored.read().isEmpty()
-    centres = cells.Centres(stored.read()) if trained else cells.place_centres(vectors)
+    trained = warehouse["cell_centres"]
+    if trained.exists() and not trained.read().isEmpty():
+        centres = _read_centres(trained)
+    else:
+        centres = cells.place_centres(vectors, chunks.count())
     members = warehouse["cell_members"].replace(centres.assign(vectors).sortWithinPartitions("cell"))
     sizes = members.groupBy("cell").agg(F.count("*").alias("members"))
-    stored.replace(centres.table.select("cell", "centre").join(sizes, "cell"))
-    return warehouse.report("build_cell_index", warehouse.row_counts("cell_centres", "cell_members"))
+    directory = centres.table.select("cell", "centre").join(sizes, "cell")
+    return warehouse.report("build_cell_index", warehouse.replace(cell_directory=directory))
 
 
 def search_cell_index(
@@ -98,8 +102,13 @@ def search_cell_index(
     By default the effort is measured to reach the target recall. An effort of all cells is exact.
     """
     queries = usable(queries.select("query_id", "embedding"), dimensions)
-    members, centres = warehouse["cell_members"].read(), cells.Centres(warehouse["cell_centres"].read())
+    members, centres = warehouse["cell_members"].read(), _read_centres(warehouse["cell_directory"])
     if effort is None:
         effort = cells.effort_for_recall(queries, members, centres, k, TARGET_RECALL)
     warehouse.report("search_cell_index", {"cells": centres.count, "effort": effort})
     return cells.search(queries, members, centres, k, effort)
+
+
+def _read_centres(table: Table) -> Centres:
+    rows = table.read()
+    return Centres.of(rows, rows.count())

@@ -13,6 +13,7 @@ from leadloom.operators import leads, routing, scoring
 from leadloom.operators.context import Retriever
 from leadloom.operators.guardrails import Rule
 from leadloom.plans.ingest import read_lead_files
+from leadloom.session import cached, run_together
 from leadloom.sources.folders import read_folder
 from leadloom.sources.warehouse import Warehouse
 
@@ -34,8 +35,9 @@ def score_leads(
     """
     prompts = scoring.with_prompts(scoring_input, retriever).drop("crm_block", "context_block")
     judged = judge.ask(prompts, warehouse["model_calls"])
-    stored = store_scores(warehouse, scoring.score(judged, F.lit(as_of), rules))
-    return warehouse.report("score_leads", {"leads_scored": scoring_input.count(), **stored})
+    written = warehouse["lead_scores"].upsert(scoring.score(judged, F.lit(as_of), rules))
+    counts = run_together(warehouse.spark, {"leads_scored": scoring_input.count, "rows_written": written.count})
+    return warehouse.report("score_leads", counts)
 
 
 def score_lead_files(
@@ -47,13 +49,15 @@ def score_lead_files(
 
 
 def store_scores(warehouse: Warehouse, scores: DataFrame) -> dict:
-    """Upsert score records, one per lead, into `lead_scores` as one batch.
+    """Upsert score records from any source, one per lead, into `lead_scores` as one batch.
 
     Null fields take their defaults. A record without a `lead_id` is skipped and counted.
     """
     usable = F.col("lead_id").isNotNull()
-    written = warehouse["lead_scores"].upsert(scoring.with_record_defaults(scores.where(usable)))
-    return warehouse.report("store_scores", {"rows_written": written.count(), "rows_skipped": scores.where(~usable).count()})
+    with cached(scores) as batch:
+        warehouse["lead_scores"].upsert(scoring.with_record_defaults(batch.where(usable)))
+        counts = batch.agg(F.count_if(usable).alias("rows_written"), F.count_if(~usable).alias("rows_skipped")).first()
+    return warehouse.report("store_scores", counts.asDict())
 
 
 def publish_scored_view(scores: DataFrame) -> DataFrame:

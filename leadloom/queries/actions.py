@@ -71,7 +71,7 @@ def write_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatch_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Act on every valid logged routing decision, and return the rep, stage and alert that each led to."""
     warehouse, pools = Warehouse.temporary(spark), read_table(spark, data_dir, "rep_pools")
-    publish_decisions(warehouse, decisions.from_log(read_table(spark, data_dir, "routing_replies")))
+    publish_decisions(warehouse, decisions.from_log(read_table(spark, data_dir, "routing_replies", spread=True)))
     dispatch.dispatch_decisions(warehouse, pools)
     effects = ("rep", "stage", "assignment_id", "event_id", "alert_status", "stored")
     reply_id = F.col("request_id").alias("reply_id")
@@ -81,7 +81,7 @@ def dispatch_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 50 routing decisions, leads, rep assignments and CRM events."""
     resolved = _resolved(spark, data_dir)
-    decided = decisions.valid(decisions.from_log(read_table(spark, data_dir, "routing_replies")))
+    decided = decisions.valid(decisions.from_log(read_table(spark, data_dir, "routing_replies", spread=True)))
     mart = leads.mart(read_table(spark, data_dir, "raw_leads"), run_time(spark))
     return newest_of_feeds(
         [

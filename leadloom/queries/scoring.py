@@ -75,7 +75,7 @@ def upsert_lead_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, as_of = Warehouse.temporary(spark), run_time(spark)
     store = warehouse["lead_scores"]
     before = store.replace(read_table(spark, data_dir, "stored_scores"))
-    file_leads = ingest.read_lead_files(warehouse, read_table(spark, data_dir, "lead_files"), require_id=True)
+    file_leads = ingest.read_lead_files(warehouse, read_table(spark, data_dir, "lead_files", spread=True), require_id=True)
     judged = _recorded_judge(spark, data_dir).attach(leads.file_scoring_input(file_leads, as_of))
     score.store_scores(warehouse, scoring.score(judged, F.lit(as_of)))
     after = store.read().drop("reasoning", "top_signals", "rule_reasons", "raw_llm_response", "reply_id")
@@ -117,7 +117,7 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The judge model by day: failed calls, unreadable replies, contradictory tiers and score level."""
-    return score_reports.judge_health(read_table(spark, data_dir, "judge_replies"))
+    return score_reports.judge_health(read_table(spark, data_dir, "judge_replies", spread=True))
 
 
 def leads_to_rescore(spark: SparkSession, data_dir: str) -> DataFrame:

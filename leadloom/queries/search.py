@@ -32,7 +32,7 @@ def lead_context_plain(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_context_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each CRM row, the five passages closest to its company, title and notes, numbered for the judge."""
     rows = leads.scoring_input(read_table(spark, data_dir, "raw_leads"), run_time(spark))
-    retrieved = _retriever(spark, data_dir).add_context(rows, context.SCORING, key="row_no")
+    retrieved = _retriever(spark, data_dir).add_context(rows, context.SCORING)
     return retrieved.select("row_no", "lead_id", "chunk_ids", "context")
 
 

@@ -22,6 +22,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -61,6 +62,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several outputs are written from them. Lost blocks are recomputed."""
     rows.persist()
     try:
+        # Filled first, or writers that start together would each compute the missing blocks.
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

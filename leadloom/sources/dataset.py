@@ -22,10 +22,23 @@ INPUT_SCHEMAS = {
     "rep_pools": schemas.REP_POOL,
 }
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(filesystem.escape_glob(f"{data_dir}/{name}.parquet"))
+# The least that is worth a task of its own, and the size per core from which a scan keeps all cores busy.
+MIN_SPREAD_BYTES, MAX_SPREAD_BYTES = 200 << 10, 8 << 20
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One input table, with its declared schema.
+
+    Ask to `spread` it if much work is done per row. Spark scans a table of a few megabytes in one
+    or two tasks, so that one is dealt out over the cores. A large table is left as it is.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(filesystem.escape_glob(path))
+    if not spread:
+        return rows
+    size, cores = filesystem.usage(spark, path).bytes, spark.sparkContext.defaultParallelism
+    tasks = min(size // MIN_SPREAD_BYTES, cores)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * MAX_SPREAD_BYTES else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """How much a folder holds."""
+
+    files: int
+    bytes: int
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -23,12 +31,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a folder lies at `path`."""
-    storage, location = _resolve(spark, path)
-    return storage.isDirectory(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of a folder; none if it does not exist."""
     storage, location = _resolve(spark, folder)
@@ -37,10 +39,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files under `path`."""
+def usage(spark: SparkSession, path: str) -> Usage:
+    """The number and total size of the files under `path`."""
     storage, location = _resolve(spark, path)
-    return storage.getContentSummary(location).getLength()
+    summary = storage.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from leadloom.operators.relational import latest
 from leadloom.sources import filesystem
 
+FILES_PER_TASK, BYTES_PER_TASK = 4000, 64 << 20
+
 
 def existing_path(spark: SparkSession, path: str) -> str:
     """`path` in the form that Spark's readers take. A missing path is an error, an empty folder is not."""
@@ -21,13 +23,22 @@ def source_filename() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("filename")
 
 
+def pack(rows: DataFrame, path: str) -> DataFrame:
+    """Read the small files under `path` in fewer, fuller tasks, so that they do not turn into as many outputs."""
+    spark = rows.sparkSession
+    usage = filesystem.usage(spark, str(path))
+    tasks = max(usage.files // FILES_PER_TASK, usage.bytes // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.coalesce(tasks)
+
+
 def read_folder(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """The whole text of each UTF-8 file whose name matches the glob `pattern`.
 
     Spark passes over empty files and names that start with '.' or '_'.
     """
-    files = spark.read.text(existing_path(spark, path), wholetext=True, pathGlobFilter=pattern)
-    return files.select(source_filename(), F.col("value").alias("content"))
+    # The binary source opens a small file several times faster than the whole-text one.
+    files = spark.read.load(existing_path(spark, path), "binaryFile", pathGlobFilter=pattern).where("length > 0")
+    return pack(files.select(source_filename(), F.col("content").cast("string")), path)
 
 
 def current_files(deliveries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from leadloom import schemas
 from leadloom.functions import variants
 from leadloom.functions.dates import iso_date
 from leadloom.functions.numbers import INTEGER, parse_as
-from leadloom.sources.folders import existing_path, source_filename
+from leadloom.sources.folders import existing_path, pack, source_filename
 from leadloom.sources.strict_json import with_json
 
 # The fields of a lead in a JSON file. The size is a VARIANT so that a mistyped one costs only itself.
@@ -40,7 +40,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     first, last = fields.names[0], fields.names[-1]
     # Ending records at LF alone keeps line breaks inside quotes as written, and lets LF and CRLF
     # mix. It leaves the CR of a CRLF on the last field, or as the only field of a blank line.
-    texts = spark.read.csv(
+    texts = spark.read.option("inputBufferSize", 1 << 16).csv(
         existing_path(spark, path),
         schema=", ".join(f"{name} STRING" for name in [*fields.names, "misshapen"]),
         columnNameOfCorruptRecord="misshapen",
@@ -49,7 +49,8 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
         multiLine=True,
         escape='"',
         lineSep="\n",
-    ).select("*", source_filename(), F.monotonically_increasing_id().alias("row_no"))
+    )
+    texts = pack(texts.select("*", source_filename()), path).withColumn("row_no", F.monotonically_increasing_id())
     blank_line = F.col(first).eqNullSafe("\r") & F.col("misshapen").eqNullSafe("")
     texts = texts.where(~blank_line).withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
 

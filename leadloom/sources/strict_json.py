@@ -25,10 +25,15 @@ def with_json(rows: DataFrame, name: str, text: Column, fields: str, array: bool
     wrapped = F.concat(F.lit('{"items":['), "_text", F.lit("," + seal_open), seal, F.lit(seal_close + "]}"))
     parsed = F.from_json(wrapped, f"items ARRAY<{item}>, broken STRING", _OPTIONS)
 
-    value, second = F.get("_json.items", 0), F.get("_json.items", 1)
+    first, second = F.get("_json.items", 0), F.get("_json.items", 1)
     sealed = (F.get(second, 0) if array else second)["_seal"] == seal
+    value = F.transform(first, _without_seal) if array else _without_seal(first)
     return (
         with_computed(rows.withColumn("_text", text), _json=parsed)
         .withColumn(name, F.when(F.col("_json.broken").isNull() & sealed, value))
         .drop("_text", "_json")
     )
+
+
+def _without_seal(item: Column) -> Column:
+    return item.dropFields("_seal")

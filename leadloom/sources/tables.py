@@ -154,7 +154,7 @@ class Table:
     def _consolidate(self) -> None:
         """Merge the newer batches, leaving alone old ones that outweigh all that came after them."""
         live = self._live()
-        sizes = [filesystem.size_in_bytes(self.spark, f"{self.path}/{batch.folder}") for batch in live]
+        sizes = [filesystem.usage(self.spark, f"{self.path}/{batch.folder}").bytes for batch in live]
         start = 0
         while start < len(live) // 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1

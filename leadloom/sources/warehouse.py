@@ -28,6 +28,7 @@ LAYOUTS = {
         schemas.INDEXED_CHUNK, ("id",), ("current_at", "file_id"), optional=("encoder", "current_at", "file_id")
     ),
     "cell_centres": Layout(schemas.CELL_CENTRE),
+    "cell_directory": Layout(schemas.CELL_CENTRE),
     "cell_members": Layout(schemas.CELL_MEMBER),
     "model_calls": Layout(schemas.MODEL_CALL, ("call_id",)),
     "lead_scores": Layout(schemas.STORED_SCORE, ("lead_id",), optional=("reply_id",)),

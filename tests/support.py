@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import hmac
+import json
 import math
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -13,7 +15,10 @@ from leadloom import schemas
 
 AS_OF = datetime(2026, 4, 1, tzinfo=UTC)
 
-# Made-up reps.
+CSV_HEADER = ",".join(field.split()[0] for field in schemas.LEAD_RECORD.split(","))
+
+# A secret and reps that are made up for the tests.
+SECRET = "made-up-secret"
 POOLS = [("hana", "high"), ("hugo", "high"), ("mia", "medium"), ("milo", "medium"), ("intake", "low")]
 
 
@@ -108,3 +113,38 @@ def final_plan(result) -> str:
     """The physical plan that running the DataFrame ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def csv_record(**fields: str) -> str:
+    """One line of a lead export, from the CSV text of the fields that matter."""
+    fields = {"id": "9", "created_date": "2025-01-01"} | fields
+    return ",".join(fields.get(name, "") for name in CSV_HEADER.split(","))
+
+
+def message(html: str, *headers: tuple[str, str | None]) -> dict:
+    """An email message."""
+    return {"payload": {"headers": [{"name": name, "value": value} for name, value in headers], "body": {"data": html}}}
+
+
+def thread(lead_id: int | None, *messages: dict | None) -> str:
+    """The file content of an email thread."""
+    return json.dumps({"messages": messages, "_crm_enrichment": {"lead_id": lead_id}}, indent=1)
+
+
+def request(request_id: int, lead_id: str | None, *action_type: str | None, second: float = 0, **fields) -> dict:
+    """An action request."""
+    listed = {"request_id": request_id, "lead_id": lead_id, "action_type": list(action_type)}
+    return {**listed, "requested_at": at(second), **fields}
+
+
+def inbound(request_id: int, body: dict | bytes, endpoint: str = "/webhook", second: float = 0, **fields) -> dict:
+    """An HTTP request, correctly signed unless a `signature` is given."""
+    body = body if isinstance(body, bytes) else json.dumps(body).encode()
+    signature = "sha256=" + hmac.new(SECRET.encode(), body, "sha256").hexdigest()
+    signed = {"request_id": request_id, "endpoint": endpoint, "body": body, "signature": signature}
+    return {**signed, "received_at": at(second), **fields}
+
+
+def event(**data) -> dict:
+    """A webhook body that is valid apart from what `data` changes."""
+    return {"event": "visit", "data": {"lead_id": "1", "score": 90, "action_type": "assign"} | data}
