@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.dates import utc_day, utc_hour
 from leadloom.functions.scales import HIGH_ROUTE, HOT_SCORE, stage_of
 from leadloom.operators import actions, signals
-from leadloom.operators.relational import skew_join
+from leadloom.operators.relational import latest, skew_join
 from leadloom.operators.sequences import runs, with_previous
 
 WEEK_DAYS = 7
@@ -50,6 +50,21 @@ def rep_workload(assignments: DataFrame) -> DataFrame:
     )
 
 
+def contested_contacts(groups: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The groups of duplicate leads that now have more than one owner, with the rep who has held one longest."""
+    owners = latest(assignments.select("lead_id", "assigned_at", "rep"), ["lead_id"], ["assigned_at"])
+    return (
+        owners.join(groups.where(F.col("group_size") > 1), "lead_id")
+        .groupBy("group_id", "group_size")
+        .agg(
+            F.count("*").alias("assigned_leads"),
+            F.count_distinct("rep").alias("reps"),
+            F.min(F.struct("assigned_at", "rep"))["rep"].alias("first_rep"),
+        )
+        .where(F.col("reps") > 1)
+    )
+
+
 def stage_history(requests: DataFrame) -> DataFrame:
     """The periods that each lead spent in one CRM stage, from the requests that updated it."""
     updates = actions.last_per_second(actions.with_defaults(requests), actions.UPDATE_CRM, "score")

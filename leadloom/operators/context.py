@@ -1,4 +1,4 @@
-"""A lead's most relevant passages, gathered into one text for a prompt."""
+"""Retrieval by text: searching the chunks, and gathering a lead's best passages into one text for a prompt."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.text import or_else, render, sanitize, strip
+from leadloom.functions.text import is_blank, or_else, render, sanitize, strip
 from leadloom.models.encoders import HASHED_WORDS, Encoder
 from leadloom.operators.documents import embed
 from leadloom.operators.relational import prefilter, skew_join
-from leadloom.operators.similarity import nearest_within
+from leadloom.operators.search import TOP_CHUNKS
+from leadloom.operators.similarity import nearest, nearest_within
+from leadloom.session import materialize
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,13 @@ class Retriever:
     encoder: Encoder = HASHED_WORDS
     reuse_vectors: bool = False
 
+    def search(self, questions: DataFrame, k: int = TOP_CHUNKS) -> DataFrame:
+        """The `k` chunks nearest to each `query_id`'s `text`, within its `lead_id` or, if that is blank, anywhere."""
+        queries, passages, encoder = self._sides(questions.select("query_id", "lead_id", "text"), "source")
+        candidates = prefilter(passages, questions, "lead_id")
+        scoped = nearest_within(queries.where(F.col("lead_id") != ""), candidates, "lead_id", k, encoder)
+        return scoped.unionByName(nearest(queries.where(is_blank("lead_id")), passages, k, encoder))
+
     def add_context(self, leads: DataFrame, style: ContextStyle) -> DataFrame:
         """Add the `chunk_ids` and `context` of each row's `lead_id`.
 
@@ -70,14 +79,8 @@ class Retriever:
         """
         query = style.query()
         asking = leads.withColumn("query_id", F.unhex(F.md5(F.concat(F.md5("lead_id"), query))))
-        queries = asking.select("query_id", "lead_id", query.alias("text")).distinct()
-        chunks = prefilter(self.chunks, leads, "lead_id")
-        if self.reuse_vectors:
-            passages = chunks.select("id", "lead_id", "text", "embedding")
-            hits = nearest_within(embed(queries, self.encoder), passages, "lead_id", style.passages)
-        else:
-            passages = chunks.select("id", "lead_id", "text")
-            hits = nearest_within(queries, passages, "lead_id", style.passages, self.encoder)
+        queries, passages, encoder = self._sides(asking.select("query_id", "lead_id", query.alias("text")).distinct())
+        hits = nearest_within(queries, prefilter(passages, leads, "lead_id"), "lead_id", style.passages, encoder)
 
         ranked = F.sort_array(F.collect_list(F.struct("rank", "id", style.item().alias("item"))))
         found = hits.groupBy("query_id").agg(
@@ -88,3 +91,10 @@ class Retriever:
             F.coalesce("chunk_ids", F.array()).alias("chunk_ids"),
             F.coalesce("context", render(style.if_none)).alias("context"),
         )
+
+    def _sides(self, queries: DataFrame, *shown: str) -> tuple[DataFrame, DataFrame, Encoder | None]:
+        """Queries and passages for a similarity join, and the encoder if the join has to encode them."""
+        columns = ["id", "lead_id", *shown, "text"]
+        if not self.reuse_vectors:
+            return queries, self.chunks.select(columns), self.encoder
+        return materialize(embed(queries, self.encoder), "queries"), self.chunks.select(*columns, "embedding"), None

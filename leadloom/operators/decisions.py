@@ -5,13 +5,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions import variants
 from leadloom.functions.scales import ROUTES, Route
 from leadloom.functions.text import SPACE_CLASS, or_else, strip
 from leadloom.operators.relational import with_computed
+from leadloom.operators.routing import route_by_rules
 from leadloom.sources.strict_json import with_json
 
 # The values each part of a route may take, from high to low.
@@ -135,3 +136,14 @@ def count_outcomes(parsed: DataFrame) -> DataFrame:
         F.count_if(passed).alias("valid"),
         F.count_if(decided & ~passed).alias("invalid"),
     )
+
+
+def agreement_with_rules(attempts: DataFrame) -> DataFrame:
+    """The valid decisions of a log per `rule_priority` and `model_priority`, and their `share` of the former."""
+    ruled = route_by_rules(attempts).withColumnRenamed("priority", "rule_priority")
+    return (
+        valid(validate(parse_replies(ruled, "raw_text")))
+        .groupBy("rule_priority", F.col("priority").alias("model_priority"))
+        .agg(F.count("*").alias("decisions"), F.avg("score").alias("mean_score"))
+        .withColumn("share", F.col("decisions") / F.sum("decisions").over(Window.partitionBy("rule_priority")))
+    )

@@ -76,7 +76,7 @@ def quality_checks(raw_leads: DataFrame) -> DataFrame:
 
 def preview_leads(raw_leads: DataFrame, count: int = PREVIEW_LEADS) -> DataFrame:
     """The main columns of the first few exported leads, for a glance at a load."""
-    shown = ("id", "name", "company", "industry", "has_budget", "in_buying_stage", "last_activity_days")
+    shown = ("id", "name", "company", "industry", "last_activity_days", "has_budget", "in_buying_stage")
     return raw_leads.orderBy("row_no").limit(count).select(*shown)
 
 

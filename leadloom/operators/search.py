@@ -41,11 +41,16 @@ def search_by_lead(queries: DataFrame, chunks: DataFrame, k: int = TOP_CHUNKS, d
 def leads_by_signal(
     signals: DataFrame, chunks: DataFrame, k: int = TOP_CHUNKS, leads: int = TOP_LEADS, dimensions: int = DIMENSIONS
 ) -> DataFrame:
-    """The leads behind each signal's `k` nearest chunks, best first, each with an `excerpt` as evidence.
+    """The `leads_behind` each signal's `k` nearest chunks.
 
     Chunks are chosen before leads are merged, so a `k` below `leads` is the effective limit.
     """
     hits = search_everywhere(signals, chunks.select("id", "lead_id", "source", "text", "embedding"), k, dimensions)
+    return leads_behind(hits, leads)
+
+
+def leads_behind(hits: DataFrame, leads: int = TOP_LEADS) -> DataFrame:
+    """The first `leads` distinct leads among each query's hits, with a `lead_rank` and an `excerpt` as evidence."""
     evidence = hits.where(~is_blank("lead_id")).select(
         "query_id", "lead_id", "rank", "source", F.substring("text", 1, EXCERPT_LENGTH).alias("excerpt")
     )

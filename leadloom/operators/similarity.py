@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadloom.functions.text import or_else
 from leadloom.functions.vectors import run_starts, unit_matrix
 from leadloom.models.encoders import Encoder
 from leadloom.operators.relational import top_per_key
 
-# Up to this many store-wide queries are broadcast: about 25 MB at 384 dimensions.
-MAX_BROADCAST_QUERIES = 8192
+# Store-wide queries are broadcast if they are at most this many, and this large together.
+MAX_BROADCAST_QUERIES, MAX_BROADCAST_BYTES = 8192, 32 << 20
 
 # A scope with more queries or passages than this is cut into tiles of about that size.
 TILE_QUERIES, TILE_PASSAGES = 4096, 8192
@@ -39,26 +40,28 @@ SLAB_CELLS = 1 << 17
 _MICRO = 1e6
 
 
-def nearest(queries: DataFrame, passages: DataFrame, k: int) -> DataFrame:
+def nearest(queries: DataFrame, passages: DataFrame, k: int, encoder: Encoder | None = None) -> DataFrame:
     """Each query's `k` nearest passages among all passages, with `similarity` and `rank`.
 
     Few queries are broadcast, and the store is scanned once without a shuffle. Many are tiled.
     """
-    queries = queries.select("query_id", "embedding")
-    count = queries.count()
-    if count > MAX_BROADCAST_QUERIES:
+    content, content_bytes = ("text", F.octet_length("text")) if encoder else ("embedding", 8 * F.size("embedding"))
+    queries = queries.select("query_id", content)
+    count, size = queries.agg(F.count("*"), or_else(F.sum(content_bytes), 0)).first()
+    if count > MAX_BROADCAST_QUERIES or size > MAX_BROADCAST_BYTES:
         everywhere = (side.withColumn("_all", F.lit(0)) for side in (queries, passages))
-        return nearest_within(*everywhere, "_all", k).drop("_all")
+        return nearest_within(*everywhere, "_all", k, encoder).drop("_all")
 
     shared = passages.sparkSession.sparkContext.broadcast(queries.toArrow())
     returned = [name for name in passages.columns if name != "embedding"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, embeddings = (column.combine_chunks() for column in shared.value.columns)
-        vectors = unit_matrix(embeddings)
+        vectorize = encoder.vectorizer() if encoder else unit_matrix
+        query_ids, contents = (column.combine_chunks() for column in shared.value.columns)
+        vectors = vectorize(contents)
         for batch in filter(len, batches):
             by_id = pc.sort_indices(batch["id"]).to_numpy()
-            asker, found, similarity = best_matches(vectors, unit_matrix(batch["embedding"])[by_id], k)
+            asker, found, similarity = best_matches(vectors, vectorize(batch[content])[by_id], k)
             yield _hits(query_ids.take(asker), similarity, batch.select(returned).take(by_id[found]))
 
     searched = passages.where(F.lit(count > 0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import utc_midnight
-from leadloom.operators import actions, activity_reports, decisions, leads
+from leadloom.operators import actions, activity_reports, decisions, duplicates, leads
 from leadloom.operators.lookups import Feed, newest_of_feeds
 from leadloom.plans import dispatch
 from leadloom.plans.route import publish_decisions
@@ -25,6 +25,15 @@ def _backfilled(spark: SparkSession, data_dir: str, handle: dispatch.Handler, ta
     return warehouse[table].read()
 
 
+def _logged_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decisions.from_log(read_table(spark, data_dir, "routing_replies", spread=True))
+
+
+def action_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid logged routing decision as the request for all three actions that the dispatcher gets."""
+    return actions.from_decisions(decisions.valid(_logged_decisions(spark, data_dir))).drop("rep", "contact")
+
+
 def fan_out_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request expanded into its single actions with their outcomes."""
     return actions.fan_out(read_table(spark, data_dir, "action_queue"))
@@ -71,7 +80,7 @@ def write_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatch_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Act on every valid logged routing decision, and return the rep, stage and alert that each led to."""
     warehouse, pools = Warehouse.temporary(spark), read_table(spark, data_dir, "rep_pools")
-    publish_decisions(warehouse, decisions.from_log(read_table(spark, data_dir, "routing_replies", spread=True)))
+    publish_decisions(warehouse, _logged_decisions(spark, data_dir))
     dispatch.dispatch_decisions(warehouse, pools)
     effects = ("rep", "stage", "assignment_id", "event_id", "alert_status", "stored")
     reply_id = F.col("request_id").alias("reply_id")
@@ -79,9 +88,9 @@ def dispatch_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest 50 routing decisions, leads, rep assignments and CRM events."""
+    """The newest 50 routing decisions, duplicates, leads, rep assignments and CRM events."""
     resolved = _resolved(spark, data_dir)
-    decided = decisions.valid(decisions.from_log(read_table(spark, data_dir, "routing_replies", spread=True)))
+    decided = decisions.valid(_logged_decisions(spark, data_dir))
     mart = leads.mart(read_table(spark, data_dir, "raw_leads"), run_time(spark))
     return newest_of_feeds(
         [
@@ -105,6 +114,12 @@ def rep_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_reports.rep_workload(actions.assignments(_resolved(spark, data_dir)))
 
 
+def contested_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contacts whom several reps are working at once under different lead ids, and who got there first."""
+    groups = duplicates.duplicate_groups(read_table(spark, data_dir, "raw_leads"))
+    return activity_reports.contested_contacts(groups, actions.assignments(_resolved(spark, data_dir)))
+
+
 def crm_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each lead spent in each CRM stage."""
     return activity_reports.stage_history(read_table(spark, data_dir, "action_queue"))

@@ -1,6 +1,6 @@
 """The action queries restated in DuckDB's SQL."""
 
-from leadloom.queries.leads_sql import REFRESH_LEAD_MART
+from leadloom.queries.leads_sql import DUPLICATE_LEAD_GROUPS, REFRESH_LEAD_MART
 from leadloom.queries.routing_sql import WRITE_ROUTING_DECISIONS
 from leadloom.queries.shared_sql import SPACE, pool_rep, record_id, stage
 
@@ -15,6 +15,11 @@ SELECT * REPLACE (CASE WHEN 'assign' IN action_type THEN coalesce(nullif(q.rep,
     ELSE coalesce(q.rep, 'unassigned') END AS rep), coalesce(q.rep, '') = '' AS from_pool
 FROM ({_FILLED}) q"""
 
+ACTION_REQUESTS = f"""
+SELECT reply_id AS request_id, lead_id, score, ['assign', 'update_crm', 'alert'] AS action_type, priority, reason,
+    company_name AS company, created_at AS requested_at
+FROM ({WRITE_ROUTING_DECISIONS})"""
+
 _OUTCOME = """CASE WHEN action IN ('assign', 'update_crm') THEN 'ok'
     WHEN action = 'alert' THEN if(score >= 70, 'ok', 'skipped') ELSE 'error' END"""
 
@@ -122,6 +127,13 @@ SELECT rep, make_timestamp(epoch_us(assigned_at))::DATE AS day, count(*) AS assi
 FROM (SELECT *, lag(rep) OVER (PARTITION BY lead_id ORDER BY assigned_at) AS previous FROM ({UPSERT_REP_ASSIGNMENTS}))
 GROUP BY rep, day"""
 
+CONTESTED_CONTACTS = f"""
+SELECT group_id, group_size, count(*) AS assigned_leads, count(DISTINCT rep) AS reps,
+    first(rep ORDER BY assigned_at, rep) AS first_rep
+FROM ({DUPLICATE_LEAD_GROUPS}) JOIN (
+    FROM ({UPSERT_REP_ASSIGNMENTS}) QUALIFY assigned_at = max(assigned_at) OVER (PARTITION BY lead_id)) USING (lead_id)
+GROUP BY 1, 2 HAVING reps > 1"""
+
 CRM_STAGE_HISTORY = f"""
 WITH events AS (
     SELECT lead_id, requested_at, {stage("score")} AS stage FROM ({_FILLED}) WHERE 'update_crm' IN action_type

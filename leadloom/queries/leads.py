@@ -52,6 +52,11 @@ def lead_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_reports.quality_checks(read_table(spark, data_dir, "raw_leads"))
 
 
+def preview_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main columns of the export's first five leads, as a load report shows them."""
+    return lead_reports.preview_leads(read_table(spark, data_dir, "raw_leads"))
+
+
 def lead_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the CRM export, its budget and buying-stage counts, and its mean inactivity."""
     return lead_reports.overview(read_table(spark, data_dir, "raw_leads"))

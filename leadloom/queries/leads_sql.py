@@ -77,6 +77,10 @@ LEAD_QUALITY_CHECKS = " UNION ALL ".join(
     for name, fails in _QUALITY_CHECKS.items()
 )
 
+PREVIEW_LEADS = """
+SELECT id, name, company, industry, last_activity_days, has_budget, in_buying_stage
+FROM raw_leads ORDER BY row_no LIMIT 5"""
+
 LEAD_STATS = f"""
 SELECT count(*) AS total_leads, count(*) FILTER ({flag("has_budget")}) AS has_budget,
     count(*) FILTER ({flag("in_buying_stage")}) AS in_buying_stage,

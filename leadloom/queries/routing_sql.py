@@ -20,6 +20,8 @@ def routes(scores: str, store: str) -> str:
 
 STORED_ROUTES = routes("FROM stored_scores", "FROM stored_chunks")
 
+SCORED_LEADS_VIEW = "SELECT lead_id, company_name, final_score AS score, reasoning AS rep_notes FROM stored_scores"
+
 ROUTING_QUEUE = """
 SELECT lead_id, company_name, final_score AS score, coalesce(reasoning, '') AS rep_notes,
     row_number() OVER (ORDER BY final_score DESC, lead_id) AS position
@@ -80,3 +82,8 @@ SELECT *, total - valid AS invalid FROM (
     SELECT count(*) AS attempts, count(*) FILTER (method = 'rejected') AS unparsed, attempts - unparsed AS total,
         (SELECT count(*) FROM ({WRITE_ROUTING_DECISIONS})) AS valid
     FROM ({PARSE_DECISION_RESPONSES}))"""
+
+DECISION_AGREEMENT = f"""
+SELECT r.priority AS rule_priority, m.priority AS model_priority, count(*) AS decisions, avg(m.score) AS mean_score,
+    count(*) / sum(count(*)) OVER (PARTITION BY r.priority) AS share
+FROM ({URGENCY_OVERRIDE}) r JOIN ({WRITE_ROUTING_DECISIONS}) m USING (reply_id) GROUP BY 1, 2"""

@@ -54,6 +54,12 @@ def lead_scoped_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranking(search.search_by_lead(read_table(spark, data_dir, "search_requests"), chunks), "lead_id", "source", "text")
 
 
+def search_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged search answered from its words alone, for when the model behind the stored vectors is not at hand."""
+    questions = read_table(spark, data_dir, "search_requests").withColumnRenamed("query_text", "text")
+    return _ranking(_retriever(spark, data_dir).search(questions), "lead_id", "source", "text")
+
+
 def leads_by_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads whose passages best match each saved buying signal, with an excerpt as evidence."""
     found = search.leads_by_signal(_signals(spark, data_dir), read_table(spark, data_dir, "stored_chunks"))

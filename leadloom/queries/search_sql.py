@@ -6,22 +6,27 @@ from leadloom.queries.shared_sql import sanitized, stripped
 USABLE = "len(list_filter(embedding, lambda x: isfinite(x))) = 384 AND list_max([abs(x) FOR x IN embedding]) > 0"
 
 
-def _contexts(queries: str, store: str, k: int, item: str, separator: str, if_none: str) -> str:
+def _ranked_by_words(queries: str, store: str, scopes: str = "[lead_id]") -> str:
     return f"""
-    WITH asked AS ({queries}), passages AS ({store}),
+    WITH asked AS (SELECT asker, lead_id AS scope, text FROM ({queries})),
+    passages AS (SELECT id, lead_id, source, text, unnest({scopes}) AS scope FROM ({store})),
     matches AS (
-        SELECT asker, id, sum(q.weight * p.weight) AS similarity
-        FROM (SELECT * FROM ({word_weights("FROM asked", "asker")}) JOIN asked USING (asker)) q
-        JOIN (SELECT * FROM ({word_weights("FROM passages", "id")}) JOIN passages USING (id)) p USING (lead_id, slot)
-        GROUP BY ALL),
-    ranked AS (
-        SELECT asker, id, p.text,
-            row_number() OVER (PARTITION BY asker ORDER BY round(coalesce(similarity, 0), 6) DESC, id) AS rank
-        FROM asked JOIN passages p USING (lead_id) LEFT JOIN matches USING (asker, id))
+        SELECT asker, id, sum(q.weight * p.weight) AS cosine
+        FROM (SELECT asker, scope, slot, weight FROM ({word_weights(queries, "asker")}) JOIN asked USING (asker)) q
+        JOIN (SELECT id, scope, slot, weight FROM ({word_weights(store, "id")}) JOIN passages USING (id)) p
+            USING (scope, slot)
+        GROUP BY ALL)
+    SELECT asker, p.* EXCLUDE (scope), round(coalesce(cosine, 0), 6) AS similarity,
+        row_number() OVER (PARTITION BY asker ORDER BY similarity DESC, id) AS rank
+    FROM asked JOIN passages p USING (scope) LEFT JOIN matches USING (asker, id)"""
+
+
+def _contexts(queries: str, store: str, k: int, item: str, separator: str, if_none: str) -> str:
+    return f"""
     SELECT asker, lead_id, coalesce(ids, []) AS chunk_ids, coalesce(joined, {if_none}) AS context
-    FROM asked LEFT JOIN (
+    FROM ({queries}) LEFT JOIN (
         SELECT asker, list(id ORDER BY rank) AS ids, string_agg({item}, e'{separator}' ORDER BY rank) AS joined
-        FROM ranked WHERE rank <= {k} GROUP BY asker) USING (asker)"""
+        FROM ({_ranked_by_words(queries, store)}) WHERE rank <= {k} GROUP BY asker) USING (asker)"""
 
 
 def analyst_contexts(leads: str, store: str) -> str:
@@ -52,6 +57,12 @@ LEAD_CONTEXT_SCORING = f"SELECT asker AS row_no, lead_id, chunk_ids, context FRO
 
 LEAD_CONTEXT_ANALYST = analyst_contexts("FROM stored_scores", "FROM stored_chunks")
 
+_QUESTIONS = "SELECT query_id AS asker, coalesce(lead_id, '') AS lead_id, query_text AS text FROM search_requests"
+
+SEARCH_BY_TEXT = f"""
+SELECT asker AS query_id, rank::INT AS rank, id AS chunk_id, similarity, lead_id, source, text
+FROM ({_ranked_by_words(_QUESTIONS, "FROM stored_chunks", "list_distinct([lead_id, ''])")}) WHERE rank <= 5"""
+
 
 def _nearest(queries: str, key: str, candidate: str) -> str:
     return f"""
