@@ -71,6 +71,11 @@ def capitalize(text: Column | str) -> Column:
     return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
 
 
+def opening(text: Column | str, length: int = 100) -> Column:
+    """The start of the text followed by three dots, for a catalogue."""
+    return F.concat(F.substring(text, 1, length), F.lit("..."))
+
+
 def contains_any(text: Column, phrases: Iterable[str]) -> Column:
     """Whether any of the phrases occurs in the text, inside a word too."""
     return reduce(or_, (text.contains(phrase) for phrase in phrases), F.lit(False))

@@ -22,6 +22,9 @@ from leadloom.operators.relational import latest, skew_join
 from leadloom.session import materialize
 from leadloom.sources.tables import Table
 
+# How long a wave of calls should last, and the pace assumed of a model that has no rate limit.
+WAVE_SECONDS, UNLIMITED_CALLS_PER_TASK_SECOND = 300, 100
+
 
 class Model(Protocol):
     """Anything that answers a table of prompts."""
@@ -39,7 +42,7 @@ class LanguageModel:
     calls_per_second: the most calls that all tasks together start in a second; None for no limit.
     concurrency: how many tasks call the model at a time; None for one per core of the cluster.
     wave_size: about how many calls are made between two commits to the log, and so the most that
-        a crash can cause to be repeated.
+        a crash can cause to be repeated. By default five minutes' worth at the given rate.
     retry_failed: whether prompts whose logged call failed are sent again.
     """
 
@@ -47,7 +50,7 @@ class LanguageModel:
     connect: Callable[[], Callable[[str], str]]
     calls_per_second: float | None = None
     concurrency: int | None = None
-    wave_size: int = 250_000
+    wave_size: int | None = None
     retry_failed: bool = False
 
     def ask(self, prompts: DataFrame, calls: Table) -> DataFrame:
@@ -58,13 +61,15 @@ class LanguageModel:
             settled = calls.read().where(F.col("error").isNull() | F.lit(not self.retry_failed))
             pending = materialize(skew_join(pending, settled.select("call_id"), "call_id", "left_anti"), "pending")
         tasks = self.concurrency or prompts.sparkSession.sparkContext.defaultParallelism
-        for wave in self._waves(pending):
-            calls.upsert(wave.distinct().repartition(tasks, "call_id").mapInArrow(self._caller(tasks), schemas.MODEL_CALL))
+        for wave in self._waves(pending, tasks):
+            dealt_out = wave.distinct().repartition(tasks, "call_id")
+            calls.upsert(dealt_out.mapInArrow(self._caller(tasks), schemas.MODEL_CALL))
         replies = calls.read().select("call_id", "reply", "error")
         return skew_join(prompts.drop("model", "prompt"), replies, "call_id").drop("call_id")
 
-    def _waves(self, pending: DataFrame) -> list[DataFrame]:
-        count = math.ceil(pending.count() / self.wave_size)
+    def _waves(self, pending: DataFrame, tasks: int) -> list[DataFrame]:
+        rate = self.calls_per_second or tasks * UNLIMITED_CALLS_PER_TASK_SECOND
+        count = math.ceil(pending.count() / (self.wave_size or rate * WAVE_SECONDS))
         if count <= 1:
             return [pending] * count
         numbered = pending.withColumn("wave", F.pmod(F.xxhash64("call_id"), F.lit(count))).hint("rebalance", "wave")

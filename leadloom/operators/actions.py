@@ -40,6 +40,9 @@ ALERT_FIELDS = ("*Lead ID:*\n`{lead_id}`", "*Score:*\n{score}/100", "*Assigned t
 ALERT_REASON = "*Why:*\n{reason}"
 ALERT_FOOTER = "Lead alerts · {minute} UTC"
 
+# The mode of an alert that has been written out but not sent.
+OUTBOX_MODE = "mock"
+
 
 def lists(action: str) -> Column:
     """Whether the request asks for exactly this action."""
@@ -51,8 +54,11 @@ def alert_is_due() -> Column:
     return lists(ALERT) & (F.col("score") >= ALERT_SCORE)
 
 
-def from_decisions(decisions: DataFrame) -> DataFrame:
-    """Turn each valid routing decision into a request for all three actions, at the decision's time."""
+def from_decisions(decisions: DataFrame, *keep: str) -> DataFrame:
+    """Turn each valid routing decision into a request for all three actions, at the decision's time.
+
+    `keep` names further columns to pass through.
+    """
     return decisions.select(
         F.coalesce("reply_id", F.xxhash64("lead_id", "created_at")).alias("request_id"),
         "lead_id",
@@ -64,6 +70,7 @@ def from_decisions(decisions: DataFrame) -> DataFrame:
         F.col("company_name").alias("company"),
         F.lit(None).cast("string").alias("contact"),
         F.col("created_at").alias("requested_at"),
+        *keep,
     )
 
 
@@ -118,7 +125,8 @@ def fan_out(requests: DataFrame, known: tuple[str, ...] = ACTION_NAMES) -> DataF
         .select("request_id", "lead_id", "score", F.posexplode_outer("action_type").alias("position", "action"))
         .withColumn("action", F.when(F.col("position").isNotNull(), or_else(action, "")))
         .withColumn("status", F.when(action.isNull(), SKIPPED).otherwise(_outcome(action, known)))
-        .select("request_id", or_else("position", -1).alias("position"), "lead_id", "action", "status", detail.alias("detail"))
+        .select("request_id", "position", "lead_id", "action", "status", detail.alias("detail"))
+        .fillna({"position": -1})
     )
 
 
@@ -217,11 +225,11 @@ def crm_events(resolved: DataFrame) -> DataFrame:
 
 def alerts(resolved: DataFrame) -> DataFrame:
     """The resolved requests for an alert, with its texts if it is due, else with a `skip_reason`."""
-    emoji = F.coalesce(*(F.when(F.col("priority") == name, icon) for name, icon in PRIORITY_EMOJI.items()), F.lit(OTHER_EMOJI))
+    emojis = (F.when(F.col("priority") == priority, emoji) for priority, emoji in PRIORITY_EMOJI.items())
     texts = {
         "header": render(
             ALERT_HEADER,
-            emoji=emoji,
+            emoji=F.coalesce(*emojis, F.lit(OTHER_EMOJI)),
             priority=F.upper("priority"),
             company=F.coalesce("company", "lead_id"),
             contact=F.when(is_blank("contact"), "").otherwise(render(" ({contact})")),
@@ -257,5 +265,11 @@ def alert_messages(resolved: DataFrame) -> DataFrame:
     )
     payload = render('{{"blocks":[{blocks}]}}', blocks=F.concat_ws(",", *map(F.to_json, blocks)))
     return alerts(resolved.where(alert_is_due())).select(
-        "request_id", "status", F.lit("mock").alias("mode"), "lead_id", "score", payload.alias("payload"), "requested_at"
+        "request_id",
+        "status",
+        F.lit(OUTBOX_MODE).alias("mode"),
+        "lead_id",
+        "score",
+        payload.alias("payload"),
+        "requested_at",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.functions.dates import utc_day, utc_hour
+from leadloom.functions.dates import utc_day
 from leadloom.functions.scales import HIGH_ROUTE, HOT_SCORE, stage_of
 from leadloom.operators import actions, signals
 from leadloom.operators.relational import latest, skew_join
@@ -17,7 +17,9 @@ WEEK_DAYS = 7
 DISTINCT_SKETCH_BITS = 15
 
 
-def speed_to_assignment(scores: DataFrame, requests: DataFrame, pools: DataFrame, min_score: int = HOT_SCORE) -> DataFrame:
+def speed_to_assignment(
+    scores: DataFrame, requests: DataFrame, pools: DataFrame, min_score: int = HOT_SCORE
+) -> DataFrame:
     """Each hot lead with the first assignment requested since it was scored, and how long that took."""
     hot = scores.where((F.col("final_score") >= min_score) & F.col("scored_at").isNotNull())
     hot = hot.select("lead_id", "final_score", "scored_at")
@@ -123,17 +125,12 @@ def lead_state(resolved: DataFrame) -> DataFrame:
 
 
 def signal_health(screened: DataFrame) -> DataFrame:
-    """Per hour: how many distinct screened requests were accepted, unauthenticated or invalid."""
+    """Per `hour_start`: how many of the screened requests were accepted, unauthenticated or invalid."""
     accepted, unauthenticated = signals.is_accepted(), F.col("status").isin(*signals.UNAUTHENTICATED)
-    return (
-        screened.select("request_id", utc_hour("received_at").alias("hour_start"), "status", "score")
-        .dropDuplicates(["request_id"])
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(accepted).alias("accepted"),
-            F.count_if(unauthenticated).alias("unauthenticated"),
-            F.count_if(~accepted & ~unauthenticated).alias("invalid"),
-            F.max(F.when(accepted, F.col("score"))).alias("max_score"),
-        )
+    return screened.groupBy("hour_start").agg(
+        F.count("*").alias("requests"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(unauthenticated).alias("unauthenticated"),
+        F.count_if(~accepted & ~unauthenticated).alias("invalid"),
+        F.max(F.when(accepted, F.col("score"))).alias("max_score"),
     )

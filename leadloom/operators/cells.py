@@ -86,7 +86,7 @@ def effort_for_recall(queries: DataFrame, members: DataFrame, centres: Centres,
     count = queries.count()
     if centres.count <= k or count <= CALIBRATION_QUERIES:
         return centres.count
-    sample = materialize(queries.select("query_id", "embedding").sample(CALIBRATION_QUERIES / count, SEED), "calibration")
+    sample = materialize(queries.sample(CALIBRATION_QUERIES / count, SEED), "calibration")
     truth = nearest(sample, members, k).select("query_id", "cell")
     ranks = truth.join(centres.ranked(sample, centres.count), ["query_id", "cell"])
     return math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0])
@@ -96,7 +96,7 @@ def _seeds(candidates: DataFrame, wanted: int) -> Centres:
     """Up to `wanted` candidates of distinct directions, in the pseudo-random order of a hash."""
     coarse = F.transform("embedding", lambda value: F.rint(value * F.col("_scale")).cast("int"))
     directions = (
-        with_computed(candidates, _scale=1e5 / peak("embedding"))
+        with_computed(candidates, "_scale", 1e5 / peak("embedding"))
         .select(F.xxhash64(coarse).alias("direction"), F.col("embedding").alias("centre"))
         .dropDuplicates(["direction"])
     )

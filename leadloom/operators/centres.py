@@ -114,7 +114,8 @@ class _BroadcastCentres(Centres):
                 _, _, best = best_matches(units, moved_directions, 1)
                 yield pa.record_batch({"id": block["id"], "cell": cell, "similarity": own, "best": best})
 
-        return vectors.select("id", "embedding").mapInArrow(compare, "id STRING, cell INT, similarity DOUBLE, best DOUBLE")
+        schema = "id STRING, cell INT, similarity DOUBLE, best DOUBLE"
+        return vectors.select("id", "embedding").mapInArrow(compare, schema)
 
 
 class _JoinedCentres(Centres):
@@ -133,4 +134,5 @@ class _JoinedCentres(Centres):
     def review(self, vectors: DataFrame, moved: Centres) -> DataFrame:
         own = skew_join(self.assign(vectors), moved.table, "cell")
         best = moved.ranked(vectors.withColumnRenamed("id", "query_id"), 1).select("query_id", "similarity")
-        return own.select("id", "cell", cosine("embedding", "centre").alias("similarity")).join(best.toDF("id", "best"), "id")
+        similarities = own.select("id", "cell", cosine("embedding", "centre").alias("similarity"))
+        return similarities.join(best.toDF("id", "best"), "id")

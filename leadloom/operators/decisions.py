@@ -62,7 +62,8 @@ def parse_replies(replies: DataFrame, text: str = "reply") -> DataFrame:
         return chosen.when(F.col("method") == KEYWORDS, mentioned[field])
 
     objects = _with_object(replies, text, DECIDED_FIELDS).withColumn("_lower", F.lower("_bare"))
-    decided = with_computed(objects, method=method).withColumns({field: by_method(field) for field in DECIDED_FIELDS})
+    fields = {field: by_method(field) for field in DECIDED_FIELDS}
+    decided = with_computed(objects, "method", method).withColumns(fields)
     return decided.drop("_bare", "_lower", "_object")
 
 

@@ -17,7 +17,7 @@ from leadloom.operators.reps import with_pool_rep
 from leadloom.operators.routing import best_first
 from leadloom.sources.transcripts import CALL, THREAD
 
-PREVIEW_LEADS, PREVIEW_LENGTH = 5, 100
+PREVIEW_LEADS = 5
 REVENUE_PERCENTILES = (25, 50, 75, 95)
 
 # The size of the quantile sketch, for a rank error of about 0.1%.
@@ -80,12 +80,6 @@ def preview_leads(raw_leads: DataFrame, count: int = PREVIEW_LEADS) -> DataFrame
     return raw_leads.orderBy("row_no").limit(count).select(*shown)
 
 
-def preview_transcripts(transcripts: DataFrame, length: int = PREVIEW_LENGTH) -> DataFrame:
-    """Every transcript with its size and its opening text."""
-    opening = F.concat(F.substring("raw_content", 1, length), F.lit("..."))
-    return transcripts.select("filename", "lead_id", "source_type", "char_count", opening.alias("content_preview"))
-
-
 def context_coverage(raw_leads: DataFrame, transcripts: DataFrame, chunks: DataFrame) -> DataFrame:
     """For every lead id known anywhere: its CRM rows, transcripts and chunks, and its `coverage` by them."""
     mentions = (
@@ -121,14 +115,12 @@ def call_first(raw_leads: DataFrame, pools: DataFrame, as_of: datetime, limit: i
     live = leads.mart(exported, as_of, "deal_stage", "phone", "exported_email").withColumns(
         {"email": F.col("exported_email"), "idle_days": F.col("days_since_last_activity")}
     )
-    scored = apply_rules(live, "engagement_score").select("lead_id", "row_no", "company_name", "final_score", "rules_fired")
+    shown = ("lead_id", "company_name", "final_score", "rules_fired")
+    scored = apply_rules(live, "engagement_score").select("row_no", *shown)
     best = first_rows(latest(scored, ["lead_id"], ["row_no"]), best_first("final_score"), limit)
     return with_pool_rep(best.withColumns(route_of(F.col("final_score"))), pools).select(
         "position",
-        "lead_id",
-        "company_name",
-        "final_score",
-        "rules_fired",
+        *shown,
         "priority",
         or_else("pool_rep", actions.NO_REP).alias("rep"),
         stage_of(F.col("final_score")).alias("stage"),
@@ -137,9 +129,11 @@ def call_first(raw_leads: DataFrame, pools: DataFrame, as_of: datetime, limit: i
 
 def source_funnel(raw_leads: DataFrame, scores: DataFrame, requests: DataFrame) -> DataFrame:
     """Per lead source: how many leads were scored, are hot, were assigned, and were won or lost."""
-    current = leads.current_leads(raw_leads, or_else("lead_source", "Unknown").alias("lead_source"), leads.is_won().alias("outcome"))
+    source = or_else("lead_source", "Unknown").alias("lead_source")
+    current = leads.current_leads(raw_leads, source, leads.is_won().alias("outcome"))
     scored = scores.select("lead_id", "final_score", F.lit(True).alias("is_scored"))
-    assigned = requests.where(actions.lists(actions.ASSIGN)).select("lead_id").distinct().withColumn("is_assigned", F.lit(True))
+    assignments = requests.where(actions.lists(actions.ASSIGN))
+    assigned = assignments.select("lead_id").distinct().withColumn("is_assigned", F.lit(True))
     return (
         current.join(scored, "lead_id", "left")
         .join(assigned, "lead_id", "left")
@@ -159,7 +153,8 @@ def source_funnel(raw_leads: DataFrame, scores: DataFrame, requests: DataFrame)
 def account_rollup(raw_leads: DataFrame, scores: DataFrame, as_of: datetime) -> DataFrame:
     """Per company: its leads, their fit and engagement, and the best-scored contact to approach."""
     enriched = leads.enrich(leads.stage(leads.identified(raw_leads), as_of, "id"))
-    contacts = enriched.select("lead_id", "id", "row_no", fold("company_name").alias("account"), "is_icp_fit", "engagement_score")
+    account = fold("company_name").alias("account")
+    contacts = enriched.select("lead_id", "id", "row_no", account, "is_icp_fit", "engagement_score")
     merit = F.when(F.col("final_score").isNotNull(), F.struct(-F.col("final_score").cast("long"), "id"))
     return (
         latest(contacts, ["lead_id"], ["row_no"])
@@ -182,7 +177,13 @@ def revenue_quantiles(raw_leads: DataFrame) -> DataFrame:
     sketches = (
         raw_leads.where(F.col("annual_revenue").isNotNull())
         .groupBy(or_else("industry", "Unknown").alias("industry"))
-        .agg(F.count("*").alias("leads"), F.kll_sketch_agg_bigint("annual_revenue", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .agg(
+            F.count("*").alias("leads"),
+            F.kll_sketch_agg_bigint("annual_revenue", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    percentiles = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in REVENUE_PERCENTILES
     )
-    percentiles = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).alias(f"p{p}") for p in REVENUE_PERCENTILES)
     return sketches.select("industry", "leads", *percentiles)

@@ -36,7 +36,9 @@ FLAGS = ("has_budget", "in_buying_stage")
 AFFIRMATIVES = ("true", "yes", "1")
 CATEGORIES = ("industry", "job_title", "lead_source", "country")
 CATEGORY_BUCKETS = 256
-REGULARIZATION = 0.01
+
+# The L2 penalties of the two models, which keep rare categories from being learnt by heart.
+WIN_PENALTY, SCORE_PENALTY = 0.01, 0.1
 
 
 def win_examples(raw_leads: DataFrame, test_from: date) -> DataFrame:
@@ -57,7 +59,7 @@ def fit_win_model(examples: DataFrame) -> LogisticRegressionModel | None:
     training = examples.where(F.col("split") == TRAIN)
     if training.select("won").distinct().count() < 2:
         return None
-    learner = LogisticRegression(regParam=REGULARIZATION, standardization=False, maxIter=40, tol=1e-4)
+    learner = LogisticRegression(regParam=WIN_PENALTY, standardization=False, maxIter=40, tol=1e-4)
     return learner.fit(_with_features(training).withColumn("label", F.col("won").cast("double")))
 
 
@@ -66,7 +68,7 @@ def fit_score_model(examples: DataFrame) -> LinearRegressionModel | None:
     training = examples.where(F.col("split") == TRAIN)
     if training.isEmpty():
         return None
-    learner = LinearRegression(labelCol="llm_score", regParam=10 * REGULARIZATION, standardization=False, solver="normal")
+    learner = LinearRegression(labelCol="llm_score", regParam=SCORE_PENALTY, standardization=False, solver="normal")
     return learner.fit(_with_features(training))
 
 
@@ -98,7 +100,9 @@ def score_quality(predicted: DataFrame) -> dict:
     """The number of test leads, the root mean squared error on them, and the spread of their scores."""
     miss = F.col("predicted_score") - F.col("llm_score")
     figures = predicted.where(F.col("split") == TEST).agg(
-        F.count("*").alias("test_leads"), F.sqrt(F.avg(miss * miss)).alias("rmse"), F.stddev_pop("llm_score").alias("score_stddev")
+        F.count("*").alias("test_leads"),
+        F.sqrt(F.avg(miss * miss)).alias("rmse"),
+        F.stddev_pop("llm_score").alias("score_stddev"),
     )
     return figures.first().asDict()
 

@@ -16,14 +16,13 @@ MAX_LISTED_KEYS = 64
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that are computed once per row.
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once per row.
 
     Catalyst pushes a later filter on a projected column down by copying the column's expression
     into it, once per mention. It leaves the output of a generator alone.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -53,8 +52,8 @@ def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     Rows are numbered within sorted ranges, and the sizes of the earlier ranges are added. The
     ranges are written once, because their sampled bounds could differ on a second evaluation.
     """
-    ranges = rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    ranges = materialize(ranges, "ranges")
+    numbering = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*order).withColumns(numbering), "ranges")
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.min("_id").alias("_first"))
     sizes = sizes.toArrow().sort_by("_range")
     starts = list(accumulate(sizes["size"].to_pylist(), initial=1))[:-1]

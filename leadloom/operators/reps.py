@@ -37,8 +37,10 @@ def with_pool_rep(requests: DataFrame, pools: DataFrame) -> DataFrame:
 
 def _join_roster(requests: DataFrame, pools: DataFrame) -> DataFrame:
     seats = with_position(pools.select("priority", "rep"), [F.asc("priority"), F.asc("rep")])
-    spans = seats.groupBy("priority").agg(F.struct(F.min("position").alias("first"), F.count("*").alias("size")).alias("_span"))
+    extent = F.struct(F.min("position").alias("first"), F.count("*").alias("size"))
+    spans = seats.groupBy("priority").agg(extent.alias("_span"))
     span = F.coalesce("_span", spans.where(F.col("priority") == FALLBACK_POOL).select("_span").scalar())
-    seated = skew_join(requests, spans, "priority").withColumn("_seat", span["first"] + stable_hash("lead_id") % span["size"])
+    seat = span["first"] + stable_hash("lead_id") % span["size"]
+    seated = skew_join(requests, spans, "priority").withColumn("_seat", seat)
     occupants = seats.select(F.col("position").alias("_seat"), F.col("rep").alias("pool_rep"))
     return skew_join(seated, occupants, "_seat").select(*requests.columns, "pool_rep")

@@ -123,7 +123,9 @@ def with_record_defaults(records: DataFrame) -> DataFrame:
     return records.withColumns({name: or_else(name, default) for name, default in RECORD_DEFAULTS.items()})
 
 
-def score(judged: DataFrame, scored_at: Column, rules: Sequence[Rule] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def score(
+    judged: DataFrame, scored_at: Column, rules: Sequence[Rule] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Turn scoring input with a `reply` or `error` into one score record per lead.
 
     The rules run on the model's score, even the 0 of an unreadable reply, and leave its tier alone.
@@ -132,7 +134,8 @@ def score(judged: DataFrame, scored_at: Column, rules: Sequence[Rule] | None = N
     """
     answered = F.col("reply").isNotNull()
     verdicts = parse_replies(judged).withColumnRenamed("score", "llm_score")
-    rules = [replace(rule, condition=answered & rule.condition) for rule in (standard_rules() if rules is None else rules)]
+    rules = standard_rules() if rules is None else rules
+    rules = [replace(rule, condition=answered & rule.condition) for rule in rules]
     records = apply_rules(verdicts, "llm_score", rules).withColumns(
         {
             "tier": F.when(answered, F.col("tier")).otherwise(ERROR_TIER),

@@ -30,7 +30,9 @@ def search_everywhere(
     return nearest(usable(queries, dimensions), usable(chunks, dimensions), k)
 
 
-def search_by_lead(queries: DataFrame, chunks: DataFrame, k: int = TOP_CHUNKS, dimensions: int = DIMENSIONS) -> DataFrame:
+def search_by_lead(
+    queries: DataFrame, chunks: DataFrame, k: int = TOP_CHUNKS, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """Each query's `k` nearest among the chunks of its `lead_id`. A blank lead searches everywhere."""
     scoped, unscoped = queries.where(F.col("lead_id") != ""), queries.where(is_blank("lead_id"))
     candidates = prefilter(chunks, scoped, "lead_id")

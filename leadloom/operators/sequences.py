@@ -16,9 +16,11 @@ def with_previous(events: DataFrame, key: str, time: str, value: str) -> DataFra
     """Add `previous`: the non-null `value` of the key's preceding event, or null for its first."""
     sliced = events.withColumn("_day", time_slot(time, DAY_SECONDS))
     days = sliced.groupBy(key, "_day").agg(F.max_by(value, time).alias("_closing"))
-    carried = days.select(key, "_day", F.lag("_closing").over(Window.partitionBy(key).orderBy("_day")).alias("_carried"))
+    across_days = Window.partitionBy(key).orderBy("_day")
+    carried = days.select(key, "_day", F.lag("_closing").over(across_days).alias("_carried"))
     within_day = F.lag(value).over(Window.partitionBy(key, "_day").orderBy(time))
-    return sliced.join(carried, [key, "_day"]).select(*events.columns, F.coalesce(within_day, "_carried").alias("previous"))
+    previous = F.coalesce(within_day, "_carried").alias("previous")
+    return sliced.join(carried, [key, "_day"]).select(*events.columns, previous)
 
 
 def runs(events: DataFrame, key: str, time: str, value: str) -> DataFrame:

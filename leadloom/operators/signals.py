@@ -108,7 +108,8 @@ def screen_webhooks(requests: DataFrame, secret: str | None) -> DataFrame:
 
 def screen_direct_calls(requests: DataFrame) -> DataFrame:
     """The direct calls, like `screen_webhooks`. A single-action endpoint overrides the listed actions."""
-    fixed = (F.when(F.col("endpoint") == endpoint, F.lit([action])) for endpoint, action in SINGLE_ACTION_ENDPOINTS.items())
+    endpoint = F.col("endpoint")
+    fixed = (F.when(endpoint == path, F.lit([action])) for path, action in SINGLE_ACTION_ENDPOINTS.items())
     read = read_bare_bodies(direct_calls(requests)).withColumn("action_type", F.coalesce(*fixed, "action_type"))
     return _with_status(read, F.col("reject_reason"))
 
@@ -130,19 +131,21 @@ def _with_request(parsed: DataFrame, data: Column, readable: Column, if_unreadab
     )
     whole_in_range = F.col("_score").between(MIN_SCORE, MAX_SCORE) & (F.col("_score") == F.rint("_score"))
     all_strings = or_else(F.forall(variants.as_items(listed), variants.is_string), False)
+    optional_strings = reduce(and_, (variants.is_optional_string(data[name]) for name in OPTIONAL_FIELDS))
     reject_reason = (
         F.when(~readable, if_unreadable)
         .when(~variants.is_string(data["lead_id"]), "bad_lead_id")
         .when(~or_else(whole_in_range, False), "bad_score")
         .when(~(variants.is_string(listed) | all_strings), "bad_action_type")
-        .when(~reduce(and_, (variants.is_optional_string(data[name]) for name in OPTIONAL_FIELDS)), "bad_optional_field")
+        .when(~optional_strings, "bad_optional_field")
     )
+    single_action = F.array_remove(F.array(variants.as_text(listed)), "")
     fields = {
         "lead_id": variants.as_text(data["lead_id"]),
         "score": F.col("_score").cast("int"),
-        "action_type": F.coalesce(listed.try_cast("array<string>"), F.array_remove(F.array(variants.as_text(listed)), "")),
+        "action_type": F.coalesce(listed.try_cast("array<string>"), single_action),
         **{name: variants.as_text(data[name]) for name in OPTIONAL_FIELDS},
     }
-    checked = with_computed(parsed.withColumn("_score", number), reject_reason=reject_reason)
+    checked = with_computed(parsed.withColumn("_score", number), "reject_reason", reject_reason)
     passed = F.col("reject_reason").isNull()
     return checked.withColumns({name: F.when(passed, value) for name, value in fields.items()}).drop("_score")

@@ -186,7 +186,7 @@ def _search_tiles(
 
 
 def _hits(query_ids: pa.Array, similarity: np.ndarray, passages: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.record_batch([query_ids, similarity, *passages.columns], ["query_id", "similarity", *passages.schema.names])
+    return passages.add_column(0, "query_id", query_ids).add_column(1, "similarity", pa.array(similarity))
 
 
 def _hit_schema(queries: DataFrame, passages: DataFrame, returned: list[str]) -> StructType:

@@ -43,17 +43,22 @@ HANDLERS: Mapping[str, Handler] = {
 
 def handler_steps(warehouse: Warehouse, resolved: DataFrame, handlers: Mapping[str, Handler]) -> dict[str, Callable]:
     """Each handler bound to the requests that list its action, ready for `run_together`."""
-    return {action: partial(handle, warehouse, resolved.where(actions.lists(action))) for action, handle in handlers.items()}
+    return {
+        action: partial(handle, warehouse, resolved.where(actions.lists(action))) for action, handle in handlers.items()
+    }
 
 
-def dispatch(warehouse: Warehouse, requests: DataFrame, pools: DataFrame, handlers: Mapping[str, Handler] = HANDLERS) -> dict:
+def dispatch(
+    warehouse: Warehouse, requests: DataFrame, pools: DataFrame, handlers: Mapping[str, Handler] = HANDLERS
+) -> dict:
     """Run the requests' actions side by side, and report the rows that each wrote.
 
     A handler that fails is raised only after the others have finished.
     """
     with cached(actions.resolve(requests, pools)) as resolved:
         written = run_together(warehouse.spark, handler_steps(warehouse, resolved, handlers))
-    return warehouse.report("dispatch", run_together(warehouse.spark, {action: rows.count for action, rows in written.items()}))
+    counts = run_together(warehouse.spark, {action: rows.count for action, rows in written.items()})
+    return warehouse.report("dispatch", counts)
 
 
 def dispatch_decisions(warehouse: Warehouse, pools: DataFrame) -> dict:
@@ -64,7 +69,7 @@ def dispatch_decisions(warehouse: Warehouse, pools: DataFrame) -> dict:
 def decision_effects(warehouse: Warehouse, pools: DataFrame) -> DataFrame:
     """What dispatching did for each published decision. `stored` is false if a later one took its ids."""
     requests = actions.resolve(actions.from_decisions(warehouse["routing_decisions"].read()), pools)
-    kept = warehouse["rep_assignments"].read().select("request_id", F.col("id").alias("assignment_id"), F.lit(True).alias("stored"))
+    kept = warehouse["rep_assignments"].read().selectExpr("request_id", "id AS assignment_id", "true AS stored")
     effects = actions.with_effects(requests).join(kept, ["request_id", "assignment_id"], "left")
     return effects.withColumn("stored", or_else("stored", False))
 
@@ -91,6 +96,7 @@ def validate_webhooks(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Read each logged webhook request once as an action request, and quarantine those that are rejected."""
     rejected = F.col("reject_reason").isNotNull()
     distinct = signals.webhooks(requests).drop("signature").distinct()
-    read = materialize(signals.read_webhook_bodies(distinct).withColumn("body", F.when(rejected, F.col("body"))), "webhooks")
+    read = signals.read_webhook_bodies(distinct).withColumn("body", F.when(rejected, F.col("body")))
+    read = materialize(read, "webhooks")
     quarantine_requests(warehouse, read.where(rejected), "reject_reason")
     return read.drop("body")

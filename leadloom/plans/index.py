@@ -14,6 +14,7 @@ from leadloom.operators.centres import Centres
 from leadloom.operators.context import Retriever
 from leadloom.operators.search import TOP_CHUNKS, usable
 from leadloom.plans.ingest import load_transcripts
+from leadloom.session import run_together
 from leadloom.sources.tables import Table
 from leadloom.sources.warehouse import Warehouse
 
@@ -50,7 +51,8 @@ def index_documents(
         chunks = chunks.select("*", version).join(index.read().select("id", version), ["id", "version"], "left_anti")
     embedded = embed_for_index(chunks.withColumn("current_at", F.lit(as_of)), encoder)
     written = index.replace(embedded) if rebuild else index.upsert(embedded)
-    return warehouse.report("index_documents", {"embedded_chunks": written.count(), "indexed_chunks": index.read().count()})
+    counts = run_together(warehouse.spark, {"embedded_chunks": written.count, "indexed_chunks": index.read().count})
+    return warehouse.report("index_documents", counts)
 
 
 def embed_for_index(chunks: DataFrame, encoder: Encoder) -> DataFrame:
@@ -95,7 +97,11 @@ def build_cell_index(warehouse: Warehouse, chunks: DataFrame, dimensions: int =
 
 
 def search_cell_index(
-    warehouse: Warehouse, queries: DataFrame, k: int = TOP_CHUNKS, effort: int | None = None, dimensions: int = DIMENSIONS
+    warehouse: Warehouse,
+    queries: DataFrame,
+    k: int = TOP_CHUNKS,
+    effort: int | None = None,
+    dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """Each query's `k` nearest chunks among its `effort` nearest cells, with true `similarity` and `rank`.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from leadloom.sources.warehouse import Warehouse
 def load_lead_csvs(warehouse: Warehouse, folder: str) -> dict:
     """Replace `raw_leads` by the good records of the CSV exports in `folder`, and quarantine the bad ones."""
     with cached(lead_files.read_csv_records(warehouse.spark, folder)) as records:
-        counts = warehouse.replace(raw_leads=lead_files.accepted(records), rejected_lead_records=lead_files.rejected(records))
+        good, bad = lead_files.accepted(records), lead_files.rejected(records)
+        counts = warehouse.replace(raw_leads=good, rejected_lead_records=bad)
     return warehouse.report("load_lead_csvs", counts)
 
 
@@ -30,7 +31,8 @@ def load_lead_export(warehouse: Warehouse, export: DataFrame) -> dict:
 def load_transcripts(warehouse: Warehouse, folder: str) -> dict:
     """Replace `raw_transcripts` by the calls and email threads in `folder`, and quarantine malformed threads."""
     with cached(transcripts.parse_files(read_folder(warehouse.spark, folder, transcripts.FILE_PATTERN))) as parsed:
-        counts = warehouse.replace(raw_transcripts=transcripts.accepted(parsed), rejected_threads=transcripts.rejected(parsed))
+        good, bad = transcripts.accepted(parsed), transcripts.rejected(parsed)
+        counts = warehouse.replace(raw_transcripts=good, rejected_threads=bad)
     return warehouse.report("load_transcripts", counts)
 
 
@@ -55,7 +57,8 @@ def load_warehouse(warehouse: Warehouse, lead_source: str | DataFrame, transcrip
             "preview": [lead.asDict() for lead in lead_reports.preview_leads(loaded).collect()],
         }
 
-    loads = run_together(warehouse.spark, {"leads": load_leads, "texts": lambda: load_transcripts(warehouse, transcript_folder)})
+    load_texts = partial(load_transcripts, warehouse, transcript_folder)
+    loads = run_together(warehouse.spark, {"leads": load_leads, "texts": load_texts})
     return warehouse.report("load_warehouse", {"tables": warehouse.table_names(), **loads["texts"], **loads["leads"]})
 
 

@@ -33,7 +33,10 @@ def route_leads(
     fails is left out, and its call stays in `model_calls`.
     """
     waiting = routing.queue(publish_scored_view(scores), min_score, limit)
-    summarized = summarize(warehouse, waiting, retriever, analyst) if analyst else routing.with_plain_summaries(waiting, retriever)
+    if analyst:
+        summarized = summarize(warehouse, waiting, retriever, analyst)
+    else:
+        summarized = routing.with_plain_summaries(waiting, retriever)
     routed = routing.route_by_rules(summarized)
     if strategist:
         routed = decisions.recovered(reconsider(warehouse, routed, strategist))
@@ -58,6 +61,6 @@ def publish_decisions(warehouse: Warehouse, validated: DataFrame) -> dict:
     fields = warehouse["routing_decisions"].schema.names
     with cached(validated.select(*fields, "error")) as rows:
         invalid = rows.where(F.col("error").isNotNull()).select(F.struct(*fields).alias("raw"), "error")
-        valid_count, invalid_count = warehouse.replace(routing_decisions=decisions.valid(rows), rejected_decisions=invalid).values()
-    figures = {"total": valid_count + invalid_count, "valid": valid_count, "invalid": invalid_count}
-    return warehouse.report("publish_decisions", figures)
+        counts = warehouse.replace(routing_decisions=decisions.valid(rows), rejected_decisions=invalid)
+    figures = {"valid": counts["routing_decisions"], "invalid": counts["rejected_decisions"]}
+    return warehouse.report("publish_decisions", {"total": sum(figures.values()), **figures})

@@ -41,7 +41,12 @@ def score_leads(
 
 
 def score_lead_files(
-    warehouse: Warehouse, path: str, retriever: Retriever, judge: Model, as_of: datetime, rules: Sequence[Rule] | None = None
+    warehouse: Warehouse,
+    path: str,
+    retriever: Retriever,
+    judge: Model,
+    as_of: datetime,
+    rules: Sequence[Rule] | None = None,
 ) -> dict:
     """`score_leads` for the leads in the JSON file, or folder of them, at `path`, which must exist."""
     file_leads = read_lead_files(warehouse, read_folder(warehouse.spark, path, "*.json"), require_id=True)

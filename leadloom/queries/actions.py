@@ -21,7 +21,8 @@ def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfilled(spark: SparkSession, data_dir: str, handle: dispatch.Handler, table: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    dispatch.backfill(warehouse, read_table(spark, data_dir, "action_queue"), read_table(spark, data_dir, "rep_pools"), handle)
+    requests, pools = read_table(spark, data_dir, "action_queue"), read_table(spark, data_dir, "rep_pools")
+    dispatch.backfill(warehouse, requests, pools, handle)
     return warehouse[table].read()
 
 

@@ -11,7 +11,8 @@ SELECT * REPLACE (coalesce(lead_id, 'unknown') AS lead_id, coalesce(score, 0) AS
 FROM action_queue"""
 
 REQUESTS = f"""
-SELECT * REPLACE (CASE WHEN 'assign' IN action_type THEN coalesce(nullif(q.rep, ''), {pool_rep("lead_id", "q.priority")})
+SELECT * REPLACE (CASE
+    WHEN 'assign' IN action_type THEN coalesce(nullif(q.rep, ''), {pool_rep("lead_id", "q.priority")})
     ELSE coalesce(q.rep, 'unassigned') END AS rep), coalesce(q.rep, '') = '' AS from_pool
 FROM ({_FILLED}) q"""
 
@@ -121,7 +122,8 @@ WHERE final_score >= 70 AND scored_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY s.lead_id ORDER BY requested_at, request_id) = 1"""
 
 REP_WORKLOAD = f"""
-SELECT rep, make_timestamp(epoch_us(assigned_at))::DATE AS day, count(*) AS assignments, count(DISTINCT lead_id) AS leads,
+SELECT rep, make_timestamp(epoch_us(assigned_at))::DATE AS day,
+    count(*) AS assignments, count(DISTINCT lead_id) AS leads,
     count(*) FILTER (priority = 'high') AS high_priority, count(*) FILTER (previous <> rep) AS taken_over,
     (sum(count(*)) OVER (PARTITION BY rep ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING))::BIGINT AS week_assignments
 FROM (SELECT *, lag(rep) OVER (PARTITION BY lead_id ORDER BY assigned_at) AS previous FROM ({UPSERT_REP_ASSIGNMENTS}))
@@ -139,8 +141,11 @@ WITH events AS (
     SELECT lead_id, requested_at, {stage("score")} AS stage FROM ({_FILLED}) WHERE 'update_crm' IN action_type
     QUALIFY row_number() OVER (
         PARTITION BY {record_id("crm", "requested_at")} ORDER BY requested_at DESC, request_id DESC) = 1),
-changes AS (SELECT *, stage IS DISTINCT FROM lag(stage) OVER (PARTITION BY lead_id ORDER BY requested_at) AS changed FROM events),
-numbered AS (SELECT *, (sum(changed::INT) OVER (PARTITION BY lead_id ORDER BY requested_at))::INT AS period_no FROM changes)
+changes AS (
+    SELECT *, stage IS DISTINCT FROM lag(stage) OVER (PARTITION BY lead_id ORDER BY requested_at) AS changed
+    FROM events),
+numbered AS (
+    SELECT *, (sum(changed::INT) OVER (PARTITION BY lead_id ORDER BY requested_at))::INT AS period_no FROM changes)
 SELECT lead_id, period_no, stage, lag(stage) OVER periods AS previous_stage, min(requested_at) AS valid_from,
     lead(min(requested_at)) OVER periods AS valid_to, count(*) AS event_count
 FROM numbered GROUP BY lead_id, period_no, stage WINDOW periods AS (PARTITION BY lead_id ORDER BY period_no)"""

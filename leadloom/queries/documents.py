@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from leadloom.functions.text import sanitize
+from leadloom.functions.text import opening, sanitize
 from leadloom.operators import documents, lead_reports
 from leadloom.operators.relational import with_change
 from leadloom.plans.index import index_documents
@@ -19,8 +19,12 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_files(read_table(spark, data_dir, "transcript_files"))
 
 
+def _transcripts(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    return transcripts.from_deliveries(read_table(spark, data_dir, "transcript_files", spread=True), *columns)
+
+
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.corpus(transcripts.from_files(_files(spark, data_dir)), lead_note_documents(spark, data_dir))
+    return documents.corpus(_transcripts(spark, data_dir, "raw_content"), lead_note_documents(spark, data_dir))
 
 
 def clean_email_html(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +39,8 @@ def flatten_email_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalogue of all usable calls and threads, with their sizes and opening text."""
-    return lead_reports.preview_transcripts(transcripts.from_files(_files(spark, data_dir)))
+    preview = opening("raw_content").alias("content_preview")
+    return _transcripts(spark, data_dir, "source_type", "char_count", preview).drop("landed_at", "file_id")
 
 
 def lead_note_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +55,7 @@ def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sanitize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every analyst summary made safe for prompts and tool calls, in the plain and the strict form."""
-    return read_table(spark, data_dir, "routing_replies").select(
+    return read_table(spark, data_dir, "routing_replies", spread=True).select(
         "reply_id", sanitize("summary").alias("safe_text"), sanitize("summary", strict=True).alias("strict_text")
     )
 
@@ -66,10 +71,11 @@ def upsert_chunk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = warehouse["chunk_index"]
     before = index.replace(read_table(spark, data_dir, "stored_chunks"))
     index_documents(warehouse, _corpus(spark, data_dir), run_time(spark))
-    return with_change(index.read().select("id", "text", "source", "lead_id", "chunk_i"), before, index.last_batch(), "id")
+    after = index.read().select("id", "text", "source", "lead_id", "chunk_i")
+    return with_change(after, before, index.last_batch(), "id")
 
 
 def context_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM reconciled with transcripts and the vector store: leads without text, and text without a lead."""
     raw_leads, chunks = read_table(spark, data_dir, "raw_leads"), read_table(spark, data_dir, "stored_chunks")
-    return lead_reports.context_coverage(raw_leads, transcripts.from_files(_files(spark, data_dir)), chunks)
+    return lead_reports.context_coverage(raw_leads, _transcripts(spark, data_dir, "source_type", "char_count"), chunks)

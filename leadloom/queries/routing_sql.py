@@ -54,7 +54,8 @@ FROM (
         [word FOR word IN ['immediate', 'within_48h', 'nurture'] IF contains(lower(text), word)][1] AS urgency,
         [word FOR word IN ['senior_rep', 'mid_rep', 'sdr'] IF contains(lower(text), word)][1] AS rep_tier,
         CASE WHEN list_bool_and(
-                [{json_filled("decision -> field")} FOR field IN ['priority', 'urgency', 'rep_tier', 'reason']]) THEN 'json'
+                [{json_filled("decision -> field")} FOR field IN ['priority', 'urgency', 'rep_tier', 'reason']])
+                THEN 'json'
             WHEN priority || urgency || rep_tier IS NOT NULL THEN 'keywords' ELSE 'rejected' END AS method
     FROM ({_ATTEMPTS}))"""
 

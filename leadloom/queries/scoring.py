@@ -14,7 +14,6 @@ from leadloom.plans import ingest, score
 from leadloom.queries.settings import run_time
 from leadloom.sources import transcripts
 from leadloom.sources.dataset import read_table
-from leadloom.sources.folders import current_files
 from leadloom.sources.warehouse import Warehouse
 
 
@@ -33,7 +32,8 @@ def _with_stored_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_scoring_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The judge's prompt for every CRM row, made of nine CRM fields and the lead's best passages."""
-    prompts = scoring.with_prompts(_scoring_input(spark, data_dir), Retriever(read_table(spark, data_dir, "stored_chunks")))
+    retriever = Retriever(read_table(spark, data_dir, "stored_chunks"))
+    prompts = scoring.with_prompts(_scoring_input(spark, data_dir), retriever)
     return prompts.select("row_no", "lead_id", "crm_block", "context_block", "prompt")
 
 
@@ -75,7 +75,8 @@ def upsert_lead_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, as_of = Warehouse.temporary(spark), run_time(spark)
     store = warehouse["lead_scores"]
     before = store.replace(read_table(spark, data_dir, "stored_scores"))
-    file_leads = ingest.read_lead_files(warehouse, read_table(spark, data_dir, "lead_files", spread=True), require_id=True)
+    files = read_table(spark, data_dir, "lead_files", spread=True)
+    file_leads = ingest.read_lead_files(warehouse, files, require_id=True)
     judged = _recorded_judge(spark, data_dir).attach(leads.file_scoring_input(file_leads, as_of))
     score.store_scores(warehouse, scoring.score(judged, F.lit(as_of)))
     after = store.read().drop("reasoning", "top_signals", "rule_reasons", "raw_llm_response", "reply_id")
@@ -123,5 +124,5 @@ def judge_reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def leads_to_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads whose stored score is missing or outdated, so that the next run can skip the rest."""
     raw_leads, scores = read_table(spark, data_dir, "raw_leads"), read_table(spark, data_dir, "stored_scores")
-    landed = transcripts.from_files(current_files(read_table(spark, data_dir, "transcript_files")))
+    landed = transcripts.from_deliveries(read_table(spark, data_dir, "transcript_files", spread=True))
     return score_reports.outdated_scores(raw_leads, scores, landed)

@@ -21,7 +21,8 @@ WITH texts AS (
         {stripped("regexp_replace(raw_text, '```json|```', '', 'g')")} AS text
     FROM judge_replies WHERE raw_text IS NOT NULL),
 objects AS (
-    SELECT *, regexp_extract(text, '(?s)\{{.*\}}') AS span, coalesce({json_object("text")}, {json_object("span")}) AS verdict
+    SELECT *, regexp_extract(text, '(?s)\{{.*\}}') AS span,
+        coalesce({json_object("text")}, {json_object("span")}) AS verdict
     FROM texts),
 numbers AS (
     SELECT *, {stripped("verdict ->> 'score'")} AS given, CASE
@@ -86,7 +87,9 @@ def _scored(leads: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY final_score, row_no DESC) = 1"""
 
 
-CRM_SCORES_WITH_REPLY = _scored(f"SELECT l.*, last_activity_days FROM ({SCORING_INPUT}) l JOIN raw_leads USING (row_no)")
+_CRM_LEADS = f"SELECT l.*, last_activity_days FROM ({SCORING_INPUT}) l JOIN raw_leads USING (row_no)"
+
+CRM_SCORES_WITH_REPLY = _scored(_CRM_LEADS)
 
 CRM_SCORES = f"SELECT * EXCLUDE (reply_id, replied_at) FROM ({CRM_SCORES_WITH_REPLY})"
 
@@ -111,11 +114,13 @@ FROM ({FILE_LEADS}) WHERE lead_id IS NOT NULL"""
 
 FILE_SCORES = f"SELECT * EXCLUDE (reply_id, replied_at) FROM ({_scored(_DATED_FILE_LEADS)})"
 
-_MERGED_COLUMNS = "lead_id, company_name, job_title, deal_stage, llm_score, final_score, tier, rules_fired, score_delta, scored_at"
+_MERGED_COLUMNS = """lead_id, company_name, job_title, deal_stage, llm_score, final_score, tier, rules_fired,
+    score_delta, scored_at"""
 
 UPSERT_LEAD_SCORES = f"""
 WITH batch AS ({FILE_SCORES})
-SELECT {_MERGED_COLUMNS}, if(lead_id IN (SELECT lead_id FROM stored_scores), 'replaced', 'inserted') AS change FROM batch
+SELECT {_MERGED_COLUMNS}, if(lead_id IN (SELECT lead_id FROM stored_scores), 'replaced', 'inserted') AS change
+FROM batch
 UNION ALL SELECT {_MERGED_COLUMNS}, 'kept' FROM stored_scores ANTI JOIN batch USING (lead_id)"""
 
 LOOKUP_SCORES = """
@@ -135,7 +140,8 @@ SELECT count(*) AS total_leads, round(avg(final_score), 1) AS avg_score, count(*
 FROM stored_scores"""
 
 HOT_LEADS = """
-SELECT *, row_number() OVER (ORDER BY final_score DESC, lead_id) AS position FROM stored_scores WHERE final_score >= 70"""
+SELECT *, row_number() OVER (ORDER BY final_score DESC, lead_id) AS position FROM stored_scores
+WHERE final_score >= 70"""
 
 TOP_SCORES = """
 SELECT *, row_number() OVER (ORDER BY final_score DESC, lead_id)::INT AS position FROM stored_scores
@@ -143,13 +149,16 @@ WHERE final_score >= 0 QUALIFY position <= 50"""
 
 TIER_MIGRATION = f"""
 SELECT
-    CASE WHEN o.lead_id IS NULL THEN 'Absent' WHEN o.tier = 'Error' THEN 'Error' ELSE {tier("o.final_score")} END AS old_tier,
-    CASE WHEN n.lead_id IS NULL THEN 'Absent' WHEN n.tier = 'Error' THEN 'Error' ELSE {tier("n.final_score")} END AS new_tier,
+    CASE WHEN o.lead_id IS NULL THEN 'Absent' WHEN o.tier = 'Error' THEN 'Error'
+        ELSE {tier("o.final_score")} END AS old_tier,
+    CASE WHEN n.lead_id IS NULL THEN 'Absent' WHEN n.tier = 'Error' THEN 'Error'
+        ELSE {tier("n.final_score")} END AS new_tier,
     count(*) AS leads, avg(n.final_score - o.final_score) AS mean_change
 FROM stored_scores o FULL JOIN ({CRM_SCORES}) n ON o.lead_id = n.lead_id GROUP BY 1, 2"""
 
 JUDGE_REPLY_HEALTH = f"""
-SELECT make_timestamp(epoch_us(replied_at))::DATE AS day, count(*) AS calls, count(*) FILTER (raw_text IS NULL) AS failed,
+SELECT make_timestamp(epoch_us(replied_at))::DATE AS day,
+    count(*) AS calls, count(*) FILTER (raw_text IS NULL) AS failed,
     count(parse_error) AS unparsed, count(level) AS parsed,
     count(level) FILTER (tier <> {tier("level")}) AS tier_conflicts, avg(level) AS mean_score,
     median(level::DOUBLE) AS median_score

@@ -26,7 +26,8 @@ def _ranking(hits: DataFrame, *columns: str) -> DataFrame:
 
 def lead_context_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CRM lead's five passages that say most about intent and objections, as one string."""
-    return _retriever(spark, data_dir).add_context(leads.lead_ids(read_table(spark, data_dir, "raw_leads")), context.PLAIN)
+    known = leads.lead_ids(read_table(spark, data_dir, "raw_leads"))
+    return _retriever(spark, data_dir).add_context(known, context.PLAIN)
 
 
 def lead_context_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +52,12 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_scoped_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every logged search, the five nearest passages of its own lead."""
     chunks = read_table(spark, data_dir, "stored_chunks").drop("chunk_i")
-    return _ranking(search.search_by_lead(read_table(spark, data_dir, "search_requests"), chunks), "lead_id", "source", "text")
+    hits = search.search_by_lead(read_table(spark, data_dir, "search_requests"), chunks)
+    return _ranking(hits, "lead_id", "source", "text")
 
 
 def search_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged search answered from its words alone, for when the model behind the stored vectors is not at hand."""
+    """Every logged search answered from its words, for when the model behind the stored vectors is not at hand."""
     questions = read_table(spark, data_dir, "search_requests").withColumnRenamed("query_text", "text")
     return _ranking(_retriever(spark, data_dir).search(questions), "lead_id", "source", "text")
 

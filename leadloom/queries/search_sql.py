@@ -32,7 +32,8 @@ def _contexts(queries: str, store: str, k: int, item: str, separator: str, if_no
 def analyst_contexts(leads: str, store: str) -> str:
     """SQL for the analyst's context of each of the leads, from the chunks of `store`."""
     queries = f"SELECT lead_id AS asker, lead_id, 'lead context for ' || lead_id AS text FROM ({leads})"
-    item, if_none = f"'Chunk ' || rank || ': ' || {sanitized('text')}", "'No transcript context found for lead_id: ' || lead_id"
+    item = f"'Chunk ' || rank || ': ' || {sanitized('text')}"
+    if_none = "'No transcript context found for lead_id: ' || lead_id"
     return f"SELECT * EXCLUDE (asker) FROM ({_contexts(queries, store, 3, item, r'\n---\n', if_none)})"
 
 

@@ -24,7 +24,8 @@ numbers AS (
 judged AS (
     SELECT *, CASE
         WHEN endpoint <> '/webhook' AND whole IS NULL THEN 'bad_body'
-        WHEN endpoint = '/webhook' AND (json_type(whole, '$.event') = 'VARCHAR' AND json_type(data) = 'OBJECT') IS NOT TRUE
+        WHEN endpoint = '/webhook'
+            AND (json_type(whole, '$.event') = 'VARCHAR' AND json_type(data) = 'OBJECT') IS NOT TRUE
             THEN 'bad_envelope'
         WHEN json_type(data, '$.lead_id') IS DISTINCT FROM 'VARCHAR' THEN 'bad_lead_id'
         WHEN (number BETWEEN 0 AND 100 AND number = trunc(number)) IS NOT TRUE THEN 'bad_score'

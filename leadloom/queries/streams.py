@@ -24,14 +24,15 @@ def stream_signal_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_direct_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and dispatch the unsigned direct calls as they arrive; return each one's receipt."""
     warehouse, pools = Warehouse.temporary(spark), read_table(spark, data_dir, "rep_pools")
-    requests.dispatch_direct_calls(warehouse, stream_table(spark, data_dir, "inbound_requests"), pools).awaitTermination()
+    arriving = stream_table(spark, data_dir, "inbound_requests")
+    requests.dispatch_direct_calls(warehouse, arriving, pools).awaitTermination()
     return warehouse["request_receipts"].read().select("request_id", "endpoint", *_EFFECTS)
 
 
 def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the chunk index current as files land, also for a second time; return each chunk and its delivery."""
-    warehouse = Warehouse.temporary(spark)
-    updates.index_deliveries(warehouse, stream_table(spark, data_dir, "transcript_files")).awaitTermination()
+    warehouse, arriving = Warehouse.temporary(spark), stream_table(spark, data_dir, "transcript_files", spread=True)
+    updates.index_deliveries(warehouse, arriving).awaitTermination()
     return warehouse["chunk_index"].read().select("id", "text", "lead_id", "chunk_i", "file_id")
 
 

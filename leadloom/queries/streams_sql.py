@@ -21,7 +21,8 @@ SELECT request_id, endpoint, status, if(status IN ('skipped', 'dispatched'), lea
     if('alert' IN run, if(score >= 70, 'ok', 'skipped'), NULL) AS alert_status
 FROM (
     SELECT *, CASE WHEN status <> 'dispatched' THEN [] WHEN endpoint = '/assign' THEN ['assign']
-        WHEN endpoint = '/crm-update' THEN ['update_crm'] WHEN endpoint = '/alert' THEN ['alert'] ELSE actions END AS run
+        WHEN endpoint = '/crm-update' THEN ['update_crm'] WHEN endpoint = '/alert' THEN ['alert']
+        ELSE actions END AS run
     FROM ({_SCREENED})) s"""
 
 STREAM_SIGNAL_DISPATCH = f"SELECT * EXCLUDE (endpoint) FROM ({_RECEIPTS}) WHERE endpoint = '/webhook'"
@@ -56,9 +57,11 @@ FROM ({REQUESTS}) GROUP BY lead_id"""
 
 STREAM_REQUEST_BURSTS = """
 WITH gaps AS (
-    SELECT *, epoch_us(requested_at) - lag(epoch_us(requested_at)) OVER (PARTITION BY lead_id ORDER BY requested_at) AS gap
+    SELECT *,
+        epoch_us(requested_at) - lag(epoch_us(requested_at)) OVER (PARTITION BY lead_id ORDER BY requested_at) AS gap
     FROM action_queue WHERE lead_id IS NOT NULL),
-numbered AS (SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY lead_id ORDER BY requested_at) AS burst FROM gaps)
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY lead_id ORDER BY requested_at) AS burst FROM gaps)
 SELECT lead_id, min(requested_at) AS burst_start, max(requested_at) AS burst_end, count(*) AS requests,
     max(score) AS peak_score
 FROM numbered GROUP BY lead_id, burst"""

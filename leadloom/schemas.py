@@ -120,6 +120,8 @@ REJECTED_REQUEST = "request_id BIGINT, endpoint STRING, reason STRING, body BINA
 
 # Live activity
 
+WEBHOOK_VERDICT = "request_id BIGINT, hour_start TIMESTAMP, status STRING, score INT"
+
 SIGNAL_HEALTH = """
     hour_start TIMESTAMP, requests BIGINT, accepted BIGINT, unauthenticated BIGINT, invalid BIGINT,
     max_score INT"""

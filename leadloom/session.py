@@ -16,14 +16,26 @@ from leadloom.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Joins on a very frequent key are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows are costly to parse and encode, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Unlike the default type, this one has statistics, by which a time span skips files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Ten thousand vectors, the default batch, far outgrow the processor's cache.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

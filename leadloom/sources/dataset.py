@@ -25,6 +25,8 @@ INPUT_SCHEMAS = {
 # The least that is worth a task of its own, and the size per core from which a scan keeps all cores busy.
 MIN_SPREAD_BYTES, MAX_SPREAD_BYTES = 200 << 10, 8 << 20
 
+BATCH_BYTES_PER_CORE = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """One input table, with its declared schema.
@@ -34,17 +36,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(filesystem.escape_glob(path))
-    if not spread:
-        return rows
-    size, cores = filesystem.usage(spark, path).bytes, spark.sparkContext.defaultParallelism
-    tasks = min(size // MIN_SPREAD_BYTES, cores)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * MAX_SPREAD_BYTES else rows
+    return _spread_if_small(rows, path) if spread else rows
+
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One input table as a stream: its present files first, then each file as it is added.
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One input table as a stream: its present files first, then each file as it is added."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    A backlog is worked off in batches sized to the cluster, so that a failure repeats only one of them.
+    """
+    batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern. The braces make a table of one file a pattern.
-    return reader.parquet(f"{filesystem.escape_glob(str(data_dir))}/{{{name}.parquet}}")
+    rows = reader.parquet(f"{filesystem.escape_glob(str(data_dir))}/{{{name}.parquet}}")
+    return _spread_if_small(rows, f"{data_dir}/{name}.parquet") if spread else rows
+
+
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    size, cores = filesystem.usage(spark, path).bytes, spark.sparkContext.defaultParallelism
+    tasks = min(size // MIN_SPREAD_BYTES, cores)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * MAX_SPREAD_BYTES else rows

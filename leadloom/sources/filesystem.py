@@ -36,7 +36,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     storage, location = _resolve(spark, folder)
     if not storage.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(location))
+    # Joined inside the JVM, so that a long listing is one call rather than several per entry.
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def usage(spark: SparkSession, path: str) -> Usage:

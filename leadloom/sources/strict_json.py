@@ -29,7 +29,7 @@ def with_json(rows: DataFrame, name: str, text: Column, fields: str, array: bool
     sealed = (F.get(second, 0) if array else second)["_seal"] == seal
     value = F.transform(first, _without_seal) if array else _without_seal(first)
     return (
-        with_computed(rows.withColumn("_text", text), _json=parsed)
+        with_computed(rows.withColumn("_text", text), "_json", parsed)
         .withColumn(name, F.when(F.col("_json.broken").isNull() & sealed, value))
         .drop("_text", "_json")
     )

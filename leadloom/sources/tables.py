@@ -14,11 +14,10 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadloom.operators.relational import latest
 from leadloom.sources import filesystem
 
 # Beyond this many live batches, a write merges them so that reads stay cheap.
@@ -75,6 +74,11 @@ class Table:
         tombstone = self.layout.tombstone
         return rows.where(~F.col(tombstone)).drop(tombstone) if tombstone else rows
 
+    def read_span_of(self, rows: DataFrame, time: str) -> DataFrame:
+        """The table's rows from the earliest to the latest `time` in `rows`. Other files are not read."""
+        edges = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+        return self.read().where(F.col(time).between(*(F.timestamp_micros(F.lit(edge)) for edge in edges)))
+
     def last_batch(self) -> DataFrame:
         """The rows of the most recent write."""
         return self._scan(self._live()[-1:])
@@ -95,9 +99,7 @@ class Table:
         Repeats of a row share its `time`, so only that span of the table is searched for them.
         """
         if self.exists():
-            start, end = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-            span = F.col(time).between(*(F.timestamp_micros(F.lit(edge).cast("long")) for edge in (start, end)))
-            rows = rows.join(self.read().where(span).select(*identity), list(identity), "left_anti")
+            rows = rows.join(self.read_span_of(rows, time).select(*identity), list(identity), "left_anti")
         return self.upsert(rows)
 
     def compact(self) -> None:
@@ -140,7 +142,7 @@ class Table:
         return self.spark.read.load(paths, self.layout.format, self.schema, **_FORMAT_OPTIONS[self.layout.format])
 
     def _merge(self, batches: Sequence[_Batch]) -> DataFrame:
-        """One row per key. Rows of the oldest batch that no later one touches bypass the aggregation."""
+        """One row per key. Rows of the oldest batch that no later one touches bypass the window."""
         key, recency = list(self.layout.key), self.layout.recency
         if not key or len(batches) < 2:
             return self._scan(batches)
@@ -148,7 +150,10 @@ class Table:
         touched = self._scan(batches[1:]).select(key)
         if recency:
             rivals.append(base.join(touched, key, "left_semi"))
-        winners = latest(reduce(DataFrame.unionByName, rivals), key, [*recency, "_write"])
+        # A key has at most one row per batch, so no partition of this window is large.
+        newest_first = Window.partitionBy(key).orderBy([F.desc(name) for name in (*recency, "_write")])
+        ranked = reduce(DataFrame.unionByName, rivals).withColumn("_rank", F.row_number().over(newest_first))
+        winners = ranked.where(F.col("_rank") == 1).drop("_rank")
         return base.join(touched, key, "left_anti").unionByName(winners).select(self.schema.names)
 
     def _consolidate(self) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadloom import schemas
 from leadloom.functions.text import html_to_text, normalize_newlines, or_else, render
+from leadloom.sources.folders import current_files
 from leadloom.sources.strict_json import with_json
 
 FILE_PATTERN = "*.{txt,json}"
@@ -32,9 +33,12 @@ def _is_thread() -> Column:
     return F.col("filename").endswith(".json")
 
 
-def _visible(files: DataFrame, kind: Column) -> DataFrame:
-    hidden = F.substring("filename", 1, 1).isin(".", "_")
-    return files.where(kind & ~hidden & (F.col("content") != ""))
+def _listed(files: DataFrame, kind: Column) -> DataFrame:
+    return files.where(kind & ~F.substring("filename", 1, 1).isin(".", "_"))
+
+
+def _filled(files: DataFrame) -> DataFrame:
+    return files.where(F.col("content") != "")
 
 
 def _call_lead() -> Column:
@@ -59,7 +63,7 @@ def _with_thread(files: DataFrame) -> DataFrame:
 
 
 def _good_threads(files: DataFrame) -> DataFrame:
-    return _with_thread(_visible(files, _is_thread())).where(~F.col("malformed"))
+    return _with_thread(_listed(_filled(files), _is_thread())).where(~F.col("malformed"))
 
 
 def _header(message: Column, name: str) -> Column:
@@ -73,7 +77,8 @@ def _body(message: Column, decode_entities: bool = True) -> Column:
 
 def _thread_text() -> Column:
     def with_headers(message: Column) -> Column:
-        return render(MESSAGE_FORMAT, date=_header(message, "Date"), sender=_header(message, "From"), body=_body(message))
+        date, sender = _header(message, "Date"), _header(message, "From")
+        return render(MESSAGE_FORMAT, date=date, sender=sender, body=_body(message))
 
     return F.array_join(F.transform(_messages(), with_headers), MESSAGE_SEPARATOR)
 
@@ -81,7 +86,7 @@ def _thread_text() -> Column:
 def calls(files: DataFrame) -> DataFrame:
     """One transcript per call file, its lead taken from the file name and its line ends made LF."""
     return (
-        _visible(files, _is_call())
+        _listed(_filled(files), _is_call())
         .withColumns({"lead_id": _call_lead(), "source_type": F.lit(CALL)})
         .withColumn("raw_content", normalize_newlines("content"))
         .withColumn("char_count", F.length("raw_content"))
@@ -97,7 +102,7 @@ def thread_outlines(files: DataFrame) -> DataFrame:
         "message_count": F.size(_messages()),
         "message_ids": _messages()["id"],
     }
-    return _with_thread(_visible(files, _is_thread())).select(
+    return _with_thread(_listed(_filled(files), _is_thread())).select(
         "filename",
         "malformed",
         *(F.when(~F.col("malformed"), value).alias(name) for name, value in outline.items()),
@@ -126,10 +131,9 @@ def flattened_threads(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Calls and threads alike as transcripts, in one pass. A `malformed` thread keeps its `content`."""
+def _parse(files: DataFrame) -> DataFrame:
     return (
-        _with_thread(_visible(files, _is_call() | _is_thread()))
+        _with_thread(_listed(files, _is_call() | _is_thread()))
         .withColumns(
             {
                 "lead_id": F.when(_is_call(), _call_lead()).otherwise(_thread_lead()),
@@ -143,16 +147,28 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
+def parse_files(files: DataFrame) -> DataFrame:
+    """Calls and threads alike as transcripts, in one pass. A `malformed` thread keeps its `content`."""
+    return _parse(_filled(files))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The usable transcripts among the rows of `parse_files`."""
     return parsed.where(~F.col("malformed")).drop("malformed", "content")
 
 
-def from_files(files: DataFrame) -> DataFrame:
-    """The usable calls and threads among the files, as transcripts."""
-    return accepted(parse_files(files))
-
-
 def rejected(parsed: DataFrame) -> DataFrame:
     """The rows of `parse_files` or `thread_outlines` that belong in quarantine."""
     return parsed.where("malformed").withColumn("reason", F.lit("malformed thread"))
+
+
+def from_deliveries(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
+    """The usable transcripts that a folder holds after a log of deliveries, with the given columns.
+
+    Every delivery is parsed before the latest of each name is picked, so that the shuffle carries
+    only those columns instead of whole files.
+    """
+    parsed = _parse(deliveries.withColumn("empty", F.col("content") == ""))
+    usable = (~F.col("empty") & ~F.col("malformed")).alias("usable")
+    narrow = parsed.select("filename", "landed_at", "file_id", "lead_id", usable, *columns)
+    return current_files(narrow).where("usable").drop("usable")

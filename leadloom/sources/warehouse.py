@@ -37,6 +37,7 @@ LAYOUTS = {
     "crm_events": Layout(schemas.CRM_EVENT, ("event_id",), ("created_at", "request_id")),
     "alert_outbox": Layout(schemas.ALERT),
     "request_receipts": Layout(schemas.RECEIPT),
+    "webhook_verdicts": Layout(schemas.WEBHOOK_VERDICT),
     "signal_health": Layout(schemas.SIGNAL_HEALTH, ("hour_start",)),
     "lead_state": Layout(schemas.LEAD_STATE, ("lead_id",)),
     "request_slots": Layout(schemas.REQUEST_SLOT, ("lead_id", "slot")),

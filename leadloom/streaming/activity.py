@@ -1,7 +1,7 @@
-"""Running aggregates of request traffic, held in Spark's state store and mirrored to tables.
+"""Running aggregates of request traffic.
 
-Each micro-batch is aggregated within its tasks before it meets the state, so a very busy lead or
-hour costs one row per task. State never expires; at scale, keep it in the RocksDB state store.
+Each micro-batch is aggregated within its tasks before it is shuffled, so a very busy lead or hour
+costs one row per task. State never expires, which is why `build_session` keeps it in RocksDB.
 """
 
 from __future__ import annotations
@@ -9,18 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from leadloom.functions.dates import utc_hour
 from leadloom.operators import actions, activity_reports, bursts, signals
+from leadloom.session import cached
 from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.runner import start
 
 
-def track_signal_health(warehouse: Warehouse, requests: DataFrame, secret: str | None, every: str | None = None) -> StreamingQuery:
-    """Keep `signal_health` current: each hour's webhook requests, by how they were judged."""
-    hours = activity_reports.signal_health(signals.screen_webhooks(requests, secret))
-    return start(warehouse, "signal-health", hours, warehouse["signal_health"].upsert, every)
+def track_signal_health(
+    warehouse: Warehouse, requests: DataFrame, secret: str | None, every: str | None = None
+) -> StreamingQuery:
+    """Keep `signal_health` current: each hour's webhook requests, by how they were judged.
+
+    A repeat may come any time later, so every request must be remembered. That is done in the table
+    `webhook_verdicts` rather than in state, and the hours that a batch spans are recounted from it.
+    """
+    verdicts = warehouse["webhook_verdicts"]
 
+    def write(batch: DataFrame) -> None:
+        screened = signals.screen_webhooks(batch.distinct(), secret).withColumn("hour_start", utc_hour("received_at"))
+        with cached(screened.select(verdicts.schema.names)) as arrived:
+            verdicts.append_new(arrived, ["request_id"], "hour_start")
+            hours = activity_reports.signal_health(verdicts.read_span_of(arrived, "hour_start"))
+        warehouse["signal_health"].upsert(hours)
 
-def track_lead_state(warehouse: Warehouse, requests: DataFrame, pools: DataFrame, every: str | None = None) -> StreamingQuery:
+    return start(warehouse, "signal-health", signals.webhooks(requests), write, every)
+
+
+def track_lead_state(
+    warehouse: Warehouse, requests: DataFrame, pools: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `lead_state` current: each lead's latest score, owner and alert count."""
     states = activity_reports.lead_state(actions.resolve(requests, pools))
     return start(warehouse, "lead-state", states, warehouse["lead_state"].upsert, every)

@@ -58,9 +58,10 @@ def _act(warehouse: Warehouse, screened: DataFrame, pools: DataFrame, handlers:
         }
     )
     with cached(actions.resolve(requests, pools)) as resolved:
-        receipts = actions.with_effects(resolved, tuple(handlers)).withColumn("lead_id", F.when(accepted, F.col("lead_id")))
+        effects = actions.with_effects(resolved, tuple(handlers))
+        receipts = effects.withColumn("lead_id", F.when(accepted, F.col("lead_id")))
         bookkeeping = {
-            "request_receipts": partial(warehouse["request_receipts"].append_new, receipts, ["request_id"], "received_at"),
-            "rejected_requests": partial(quarantine_requests, warehouse, resolved.where(~accepted), "status"),
+            "receipts": partial(warehouse["request_receipts"].append_new, receipts, ["request_id"], "received_at"),
+            "quarantine": partial(quarantine_requests, warehouse, resolved.where(~accepted), "status"),
         }
         run_together(warehouse.spark, handler_steps(warehouse, resolved, handlers) | bookkeeping)

@@ -36,7 +36,7 @@ def index_deliveries(
             malformed = transcripts.rejected(parsed)
             steps = {
                 "chunk_index": lambda: warehouse["chunk_index"].upsert(embedded),
-                "rejected_deliveries": lambda: warehouse["rejected_deliveries"].append_new(malformed, ["file_id"], "landed_at"),
+                "quarantine": lambda: warehouse["rejected_deliveries"].append_new(malformed, ["file_id"], "landed_at"),
             }
             run_together(warehouse.spark, steps)
 
@@ -60,7 +60,7 @@ def score_replies(
     def write(batch: DataFrame) -> None:
         with cached(RecordedReplies(batch).by_lead()) as arrived:
             stored = prefilter(table.read(), arrived, "lead_id") if table.exists() else table.read()
-            stored = stored.select("lead_id", F.struct(F.col("scored_at").alias("replied_at"), "reply_id").alias("stored"))
+            stored = stored.selectExpr("lead_id", "struct(scored_at AS replied_at, reply_id) AS stored")
             is_newer = F.col("stored").isNull() | (F.struct("replied_at", "reply_id") > F.col("stored"))
             newer = arrived.join(stored, "lead_id", "left").where(is_newer).drop("stored")
             judged = skew_join(prefilter(scoring_input, arrived, "lead_id"), newer, "lead_id", "inner")

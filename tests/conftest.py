@@ -15,7 +15,6 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        CHECKPOINT_DIR: str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
@@ -24,6 +23,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get(CHECKPOINT_DIR, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     return session
 
 

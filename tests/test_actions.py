@@ -4,6 +4,7 @@ import hashlib
 import json
 import random
 from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ def test_every_request_and_action_gets_an_outcome(spark):
         (2, -1, None, "skipped", "no action_type provided"),
         (3, -1, None, "skipped", "no action_type provided"),
     ]
-    assert by_key(actions.results(requests), "request_id", "lead_id", "status", "actions", "outcomes", "error_count") == {
+    columns = ("lead_id", "status", "actions", "outcomes", "error_count")
+    assert by_key(actions.results(requests), "request_id", *columns) == {
         1: ("unknown", "dispatched", ["alert", "fax", "", "assign"], ["skipped", "error", "error", "ok"], 2),
         2: ("a", "skipped", [], [], 0),
         3: ("a", "skipped", [], [], 0),
@@ -49,7 +51,8 @@ def test_every_request_and_action_gets_an_outcome(spark):
 @pytest.mark.parametrize("roster", [POOLS[::-1], POOLS[:2]], ids=["all pools", "no low pool"])
 def test_a_lead_keeps_its_rep_within_its_pool(spark, monkeypatch, inline_limit, roster):
     def expected_rep(lead, priority):
-        pool = sorted(rep for rep, served in roster if served == priority) or [rep for rep, served in roster if served == "low"]
+        pool = sorted(rep for rep, served in roster if served == priority)
+        pool = pool or [rep for rep, served in roster if served == "low"]
         return pool[int(hashlib.md5(lead.encode()).hexdigest()[:8], 16) % len(pool)] if pool else "unassigned"
 
     monkeypatch.setattr(reps, "MAX_INLINE_REPS", inline_limit)
@@ -67,9 +70,9 @@ def test_the_crm_record_splits_names_and_carries_the_assigned_rep(spark):
         request(3, "a", "update_crm", contact=" "),
         request(4, "a", "update_crm", "assign", rep="guest"),
     )
-    payloads = {key: json.loads(text) for key, text in by_key(actions.with_crm_record(requests), "request_id", "payload").items()}
-    shown = {key: (payload["firstname"], payload["lastname"], payload["hubspot_owner_id"]) for key, payload in payloads.items()}
-    assert shown == {1: ("Ada", "de Lune", "intake"), 2: ("Ada", "", ""), 3: ("", "", "unassigned"), 4: ("", "", "guest")}
+    payloads = {row["request_id"]: json.loads(row["payload"]) for row in records(actions.with_crm_record(requests))}
+    shown = [itemgetter("firstname", "lastname", "hubspot_owner_id")(payloads[key]) for key in sorted(payloads)]
+    assert shown == [("Ada", "de Lune", "intake"), ("Ada", "", ""), ("", "", "unassigned"), ("", "", "guest")]
     assert (len(payloads[4]), payloads[4]["lead_score"], payloads[4]["company"]) == (9, 0, "")
 
 
@@ -114,7 +117,7 @@ def test_a_failing_handler_spares_the_others(spark, warehouse):
 def test_waiting_starts_at_the_score_and_requests_without_a_lead_end_nobodys(spark):
     scores = [{"lead_id": lead, "final_score": 70, "scored_at": at(10.6)} for lead in ("a", "unknown")]
     times = {1: ("a", 10.5), 3: ("a", 12.5), 2: ("a", 12.5), 4: (None, 11)}
-    requests = queue(spark, *(request(number, lead, "assign", second=second) for number, (lead, second) in times.items()))
+    requests = queue(spark, *(request(n, lead, "assign", second=second) for n, (lead, second) in times.items()))
     waits = activity_reports.speed_to_assignment(frame(spark, schemas.LEAD_SCORE, scores), requests, pools(spark))
     assert by_key(waits, "lead_id", "request_id", "wait_seconds") == {"a": (2, 1), "unknown": (None, None)}
 

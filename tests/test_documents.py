@@ -64,7 +64,10 @@ def test_the_index_is_upserted_until_it_is_rebuilt(spark, warehouse):
 
 
 def test_a_callers_encoder_builds_and_searches_the_index(spark, warehouse):
-    by_letters = Encoder("letters", lambda: lambda texts: [[t.count("z"), t.count("t")] for t in texts], 2, batch_size=2)
+    def count_letters(texts):
+        return [[text.count("z"), text.count("t")] for text in texts]
+
+    by_letters = Encoder("letters", lambda: count_letters, dimensions=2, batch_size=2)
     texts = {"a.txt": "z" * 30, "b.txt": "t" * 30, "c.txt": "zt" * 15}
     index.index_documents(warehouse, calls(spark, {"other.txt": "embedded by another encoder"}), AS_OF)
     index.index_documents(warehouse, calls(spark, texts), AS_OF, by_letters)

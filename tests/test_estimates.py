@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leadloom import schemas
 from leadloom.operators import activity_reports, lead_reports, predictors
+from leadloom.operators.leads import is_won
 from leadloom.plans import predict
 from leadloom.queries import actions, leads, predictions
 from leadloom.sources.dataset import read_table
@@ -53,9 +54,10 @@ def test_the_trailing_week_counts_calendar_days_and_the_empty_id(spark):
 
 
 def test_revenue_percentiles_are_values_of_about_the_right_rank(spark, large_dir):
-    huge = spark.range(50_000).select(F.lit(None).cast("string").alias("industry"), F.xxhash64("id").alias("annual_revenue"))
+    huge = spark.range(50_000).selectExpr("string(NULL) AS industry", "xxhash64(id) AS annual_revenue")
     sample = read_table(spark, large_dir, "raw_leads").select(huge.columns)
-    for export, result in ((sample, leads.approx_revenue_quantiles(spark, large_dir)), (huge, lead_reports.revenue_quantiles(huge))):
+    results = leads.approx_revenue_quantiles(spark, large_dir), lead_reports.revenue_quantiles(huge)
+    for export, result in zip((sample, huge), results):
         revenues = defaultdict(list)
         for row in records(export.fillna("Unknown").dropna().orderBy("annual_revenue")):
             revenues[row["industry"]].append(row["annual_revenue"])
@@ -64,7 +66,8 @@ def test_revenue_percentiles_are_values_of_about_the_right_rank(spark, large_dir
         for industry, (count, *percentiles) in estimates.items():
             assert count == len(revenues[industry]) and percentiles == sorted(percentiles)
             for share, value in zip((0.25, 0.5, 0.75, 0.95), percentiles):
-                positions = range(bisect_left(revenues[industry], value) + 1, bisect_right(revenues[industry], value) + 1)
+                ascending = revenues[industry]
+                positions = range(bisect_left(ascending, value) + 1, bisect_right(ascending, value) + 1)
                 assert any(abs(position - share * count) <= 0.01 * count + 1 for position in positions)
 
 
@@ -78,8 +81,9 @@ def test_win_probabilities_beat_demo_requests_and_ignore_test_outcomes(spark, wa
     assert len(predicted) == len(demos) and all(0 <= row["win_probability"] <= 1 for row in predicted)
     assert area_under_roc(probabilities, outcomes) >= area_under_roc(baseline, outcomes) + 0.05
 
-    swapped = F.when(F.lower("deal_stage") == "closed won", "closed lost").when(F.lower("deal_stage") == "closed lost", "closed won")
-    flipped = export.withColumn("deal_stage", F.when(F.col("created_date") >= TEST_FROM, swapped).otherwise(F.col("deal_stage")))
+    swapped = F.when(is_won(), "Closed Lost").when(~is_won(), "Closed Won")
+    stage = F.when(F.col("created_date") >= TEST_FROM, swapped).otherwise(F.col("deal_stage"))
+    flipped = export.withColumn("deal_stage", stage)
     expected = pytest.approx({row["lead_id"]: row["win_probability"] for row in predicted}, abs=2e-6)
     assert by_key(predict.predict_wins(warehouse, flipped, TEST_FROM), "lead_id", "win_probability") == expected
 
@@ -92,7 +96,8 @@ def test_win_probabilities_beat_demo_requests_and_ignore_test_outcomes(spark, wa
 def test_estimated_scores_beat_the_training_mean(spark, large_dir):
     predicted = records(predictions.estimate_judge_scores(spark, large_dir))
     mean = np.mean([row["llm_score"] for row in predicted if row["split"] == "train"])
-    actual, estimated = np.array([(row["llm_score"], row["predicted_score"]) for row in predicted if row["split"] == "test"]).T
+    test = [(row["llm_score"], row["predicted_score"]) for row in predicted if row["split"] == "test"]
+    actual, estimated = np.array(test).T
     assert all(0 <= row["predicted_score"] <= 100 for row in predicted)
     assert np.linalg.norm(actual - estimated) <= 0.9 * np.linalg.norm(actual - mean)
 
@@ -107,6 +112,7 @@ def test_too_little_to_learn_from(spark, warehouse):
     wins = by_key(predict.predict_wins(warehouse, export, TEST_FROM), "lead_id", "split", "won", "win_probability")
     assert wins == {"1": ("train", True, 0.5), "2": ("test", False, 0.5), "3": ("open", None, 0.5)}
 
-    scores = frame(spark, schemas.LEAD_SCORE, [{"lead_id": "1", "llm_score": 30}, {"lead_id": "3", "llm_score": 0, "tier": "Error"}])
-    estimates = by_key(predict.predict_scores(warehouse, export, scores, TEST_FROM), "lead_id", "split", "predicted_score")
+    scores = frame(spark, "lead_id STRING, llm_score INT, tier STRING", [("1", 30, None), ("3", 0, "Error")])
+    estimated = predict.predict_scores(warehouse, export, scores, TEST_FROM)
+    estimates = by_key(estimated, "lead_id", "split", "predicted_score")
     assert estimates == {"1": ("train", 30), "2": ("unscored", 30), "3": ("unscored", 30)}

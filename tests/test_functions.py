@@ -13,7 +13,7 @@ from leadloom.functions import dates, numbers, scales, text, vectors
 from tests.support import AS_OF, evaluate
 
 ALL_SPACES = "".join(filter(str.isspace, map(chr, range(sys.maxunicode + 1))))
-AWKWARD_TEXTS = st.lists(st.text('ab É👍<>{}"\\​' + ALL_SPACES, max_size=40), min_size=30, max_size=30)
+AWKWARD_TEXTS = st.lists(st.text('ab É👍<>{}"\\\u200b' + ALL_SPACES, max_size=40), min_size=30, max_size=30)
 
 
 def check(spark, expression, cases: dict, data_type: str = "STRING"):
@@ -22,7 +22,7 @@ def check(spark, expression, cases: dict, data_type: str = "STRING"):
 
 def test_white_space_is_what_unicode_aware_strings_call_so(spark):
     assert text.WHITESPACE == ALL_SPACES
-    others = "\x00\x1b᠎​﻿"
+    others = "\x00\x1b\u180e\u200b\ufeff"
     check(spark, text.squeeze, {"x".join(ALL_SPACES): " ".join("x" * (len(ALL_SPACES) - 1)), others: others})
 
 
@@ -65,7 +65,7 @@ def test_html_entities_are_decoded_once_each_in_order(spark):
 
 
 def test_flags_and_capitals(spark):
-    check(spark, text.reads_true, {" TRUE ": True, "true": True, "\ttrue": False, "yes": False, "1": False, None: False})
+    check(spark, text.reads_true, {" TRUE ": True, "true": True} | dict.fromkeys(["\ttrue", "yes", "1", None], False))
     check(spark, text.capitalize, {"very HIGH": "Very high", "": "", "élevé": "Élevé"})
 
 
@@ -102,7 +102,8 @@ def test_days_hours_and_minutes_are_utc_and_round_down(spark):
 
 def test_each_scale_on_both_sides_of_its_thresholds(spark):
     check(spark, scales.tier_of, {None: "Cold", 39: "Cold", 40: "Warm", 69: "Warm", 70: "Hot"}, "INT")
-    check(spark, lambda score: scales.route_of(score)["priority"], {54: "low", 55: "medium", 79: "medium", 80: "high"}, "INT")
+    priorities = {54: "low", 55: "medium", 79: "medium", 80: "high"}
+    check(spark, lambda score: scales.route_of(score)["priority"], priorities, "INT")
     stages = {39: "Lea", 40: "Pro", 59: "Pro", 60: "MQL", 79: "MQL", 80: "SQL"}
     check(spark, lambda score: scales.stage_of(score).substr(1, 3), stages, "INT")
 

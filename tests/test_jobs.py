@@ -45,7 +45,7 @@ def drop_folder(tmp_path):
     return write_files(tmp_path / "drop", files)
 
 
-def test_a_stopped_run_resumes_without_repeating_a_call_or_an_action(spark, warehouse, tmp_path, drop_folder, monkeypatch):
+def test_a_stopped_run_resumes_without_repeating_anything(spark, warehouse, tmp_path, drop_folder, monkeypatch):
     def complete(prompt):
         (tmp_path / f"{uuid.uuid4().hex}.call").touch()
         if "Unlucky" in prompt:

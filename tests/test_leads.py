@@ -61,14 +61,16 @@ def test_lookups_match_exact_text_and_multiply_no_request(spark):
 
 
 def test_the_call_list_uses_each_leads_last_live_row_and_its_exported_email(spark):
-    export = crm(spark, activity(1, 0, 0, 9, id=9, email=" "), activity(999, 0, 0, 0, id=9), activity(1, 0, 0, 9, id=10))
+    keen, dead = activity(1, 0, 0, 9), activity(999, 0, 0, 0)
+    export = crm(spark, keen | {"id": 9, "email": " "}, dead | {"id": 9}, keen | {"id": 10})
     listed = lead_reports.call_first(export, pools(spark, []), AS_OF)
     expected = {"9": (1, 100, [], "unassigned"), "10": (2, 30, ["no_contact_info"], "unassigned")}
     assert by_key(listed, "lead_id", "position", "final_score", "rules_fired", "rep") == expected
 
 
 def test_an_accounts_best_contact_is_the_numerically_lowest_of_equals(spark):
-    export = crm(spark, *({"id": number, "company": name} for number, name in ((10, "Nordo "), (9, "NORDO"), (8, "nordo"), (7, " "))))
+    companies = {10: "Nordo ", 9: "NORDO", 8: "nordo", 7: " "}
+    export = crm(spark, *({"id": number, "company": name} for number, name in companies.items()))
     scores = frame(spark, schemas.LEAD_SCORE, [{"lead_id": lead, "final_score": 70} for lead in ("9", "10")])
     rollup = lead_reports.account_rollup(export, scores, AS_OF)
     assert by_key(rollup, "account", "leads", "scored_leads", "best_lead_id") == {"nordo": (3, 2, "9")}

@@ -40,7 +40,7 @@ def test_decisions_are_read_as_json_then_from_keywords(spark):
         json.dumps(DECISION | {"priority": 3, "reason": " "}): ("json", "3", " "),
         json.dumps(DECISION | {"reason": ""}): ("keywords", "low", fallback),
         json.dumps(DECISION) + " thanks": ("keywords", "low", fallback),
-        "Priority low, not HIGH; nurture; sdr. Reasoning aside, REASON:\n\n weak fit.\r\nBye": ("keywords", "high", "weak fit."),
+        "low, not HIGH; nurture; sdr. Reasoning aside, REASON:\n\n weak fit.\r\nBye": ("keywords", "high", "weak fit."),
         "sdr should follow up, nurture. Reason::": ("keywords", "low", fallback),
         **dict.fromkeys(["high and immediate", "", "```", None], ("rejected", None, None)),
     }
@@ -65,11 +65,13 @@ def test_decision_objects_report_their_first_failure(spark):
 
 def test_invalid_decisions_are_published_apart_and_the_lead_is_never_the_models(spark, warehouse):
     replies = [json.dumps(WHOLE_DECISION), json.dumps(DECISION | {"priority": "LOW"}), "no decision"]
-    log = [{"reply_id": n, "lead_id": "7", "score": 90, "raw_text": text, "replied_at": at(0.000001)} for n, text in enumerate(replies)]
+    attempt = {"lead_id": "7", "score": 90, "replied_at": at(0.000001)}
+    log = [{"reply_id": number, "raw_text": text, **attempt} for number, text in enumerate(replies)]
     validated = decisions.from_log(frame(spark, schemas.ROUTING_REPLY, log))
     for _ in range(2):
         assert route.publish_decisions(warehouse, validated) == {"total": 2, "valid": 1, "invalid": 1}
-    published = by_key(warehouse["routing_decisions"].read(), "reply_id", "lead_id", "company_name", "score", "created_at")
+    identity = ("lead_id", "company_name", "score", "created_at")
+    published = by_key(warehouse["routing_decisions"].read(), "reply_id", *identity)
     assert published == {0: ("7", None, 90, at(0.000001))}
     [invalid] = records(warehouse["rejected_decisions"].read())
     assert (invalid["raw"]["priority"], invalid["error"]) == ("LOW", "Invalid priority")

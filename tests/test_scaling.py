@@ -44,7 +44,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations(settings, skewed):
 
 def test_latest_and_top_rows_are_reduced_before_the_shuffle(skewed):
     assert "partial_max_by" in plan_of(latest(skewed, ["key"], ["id"])).split("Exchange")[1]
-    assert re.search("WindowGroupLimit.*Partial", plan_of(top_per_key(skewed, "key", [F.asc("id")], 5)).split("Exchange")[1])
+    best = top_per_key(skewed, "key", [F.asc("id")], 5)
+    assert re.search("WindowGroupLimit.*Partial", plan_of(best).split("Exchange")[1])
 
 
 def test_a_crowded_scope_is_cut_into_tiles_of_bounded_size(skewed, monkeypatch):
@@ -58,7 +59,8 @@ def test_a_crowded_scope_is_cut_into_tiles_of_bounded_size(skewed, monkeypatch):
 
 def test_a_few_wanted_leads_become_a_filter_on_the_scan(spark, data_dir):
     wanted = spark.range(2).select(F.col("id").cast("string").alias("lead_id"))
-    assert "PushedFilters: [In(lead_id" in plan_of(prefilter(read_table(spark, data_dir, "stored_chunks"), wanted, "lead_id"))
+    chunks = prefilter(read_table(spark, data_dir, "stored_chunks"), wanted, "lead_id")
+    assert "PushedFilters: [In(lead_id" in plan_of(chunks)
 
 
 @pytest.mark.parametrize(

@@ -31,10 +31,12 @@ def test_scores_and_tiers_are_read_from_untidy_replies(spark):
         '{"score": "-' + "9" * 400 + '"}': (0, "Cold"),
         '{"score": ' + "9" * 50 + "}": (100, "Hot"),
     }
+    not_json = ["{score: 5}", '{"score": 5}{"score": 5}', '{"score": 5,}', '{"score": NaN}']
+    not_scores = ['"85.5"', "null", "[5]", '"1e2"', '""']
     unreadable = {
         **dict.fromkeys(["", "about 75", "75", "} {", '{"score": 5'], scoring.NO_OBJECT),
-        **dict.fromkeys(["{score: 5}", '{"score": 5}{"score": 5}', '{"score": 5,}', '{"score": NaN}'], scoring.UNREADABLE_OBJECT),
-        **{f'{{"tier": "Hot", "score": {given}}}': scoring.INVALID_SCORE for given in ('"85.5"', "null", "[5]", '"1e2"', '""')},
+        **dict.fromkeys(not_json, scoring.UNREADABLE_OBJECT),
+        **{f'{{"tier": "Hot", "score": {given}}}': scoring.INVALID_SCORE for given in not_scores},
     }
     expected = {reply: (*verdict, None) for reply, verdict in readable.items()}
     expected |= {reply: (0, "Cold", error) for reply, error in unreadable.items()}
@@ -53,8 +55,9 @@ def test_reasoning_and_signals_are_tidied(spark):
 
 
 def test_the_standard_rules_apply_in_order_and_floors_outrank_caps(spark):
+    three_caps = ["closed_lost", "stale_lead", "very_stale_lead"]
     cases = {
-        ("Closed Lost", 400, "VP Sales", "e", 72): (40, -32, ["closed_lost", "stale_lead", "very_stale_lead", "executive_sponsor"]),
+        ("Closed Lost", 400, "VP Sales", "e", 72): (40, -32, [*three_caps, "executive_sponsor"]),
         ("NEGOTIATION", 180, "Manager", "e", 55): (70, 15, ["contract_sent"]),
         ("Closed Won", 181, "CFO", "e", 80): (20, -60, ["closed_won", "stale_lead"]),
         ("Churned", 1, "COO", " ", 80): (0, -80, ["disqualified"]),
@@ -79,7 +82,8 @@ def test_a_callers_rules_and_their_impact(spark):
     capped, floored = "It is Monday, so the score is at most 50.", "It started low, so the score is at least 60."
     guarded = by_key(guardrails.apply_rules(rows, "start", rules), "start", "final_score", "rule_reasons")
     assert guarded == {10: (60, [capped, floored]), 90: (50, [capped])}
-    impact = by_key(guardrails.rule_impact(rows, "start", rules), "rule_name", "fired", "raised", "lowered", "net_points")
+    tallies = ("fired", "raised", "lowered", "net_points")
+    impact = by_key(guardrails.rule_impact(rows, "start", rules), "rule_name", *tallies)
     assert impact == {"all": (2, 0, 1, -40), "low": (1, 1, 0, 50), "never": (0, 0, 0, 0)}
     assert by_key(guardrails.apply_rules(rows, "start", []), "start", "final_score") == {10: 10, 90: 90}
 
@@ -98,7 +102,8 @@ def test_failed_calls_skip_the_rules_but_unreadable_replies_do_not(spark):
     ]
     judged = RecordedReplies(frame(spark, schemas.JUDGE_REPLY, log)).attach(leads.scoring_input(export, AS_OF))
     scores = scoring.score(judged, F.lit(AS_OF))
-    assert by_key(scores, "lead_id", "company_name", "llm_score", "final_score", "tier", "reasoning", "raw_llm_response") == {
+    columns = ("company_name", "llm_score", "final_score", "tier", "reasoning", "raw_llm_response")
+    assert by_key(scores, "lead_id", *columns) == {
         "1": ("", 0, 0, "Error", "timed out", ""),
         "2": ("", 0, 100, "Cold", f"Score could not be parsed: {scoring.NO_OBJECT}", "prose"),
         "3": ("", 0, 0, "Error", "no reply", ""),
@@ -117,7 +122,8 @@ def test_lead_files_are_scored_by_a_callers_model_from_their_own_fields(spark, w
     judge = LanguageModel("keen", lambda: lambda prompt: f'{{"score": {90 if "tender" in prompt else 10}}}')
 
     assert score.score_lead_files(warehouse, folder, retriever, judge, AS_OF) == {"leads_scored": 2, "rows_written": 2}
-    assert by_key(warehouse["lead_scores"].read(), "lead_id", "llm_score", "final_score") == {"1": (90, 90), "2": (90, 5)}
+    stored = by_key(warehouse["lead_scores"].read(), "lead_id", "llm_score", "final_score")
+    assert stored == {"1": (90, 90), "2": (90, 5)}
     quarantined = by_key(warehouse["rejected_lead_files"].read(), "filename", "reason")
     assert quarantined == {"leads.json": "no lead_id", "cut.json": "not a JSON array of objects"}
     with pytest.raises(FileNotFoundError):

@@ -25,7 +25,8 @@ def made_up_store(count: int = 240) -> list[dict]:
     vectors = random.normal(size=(count, WIDTH)).astype(np.float32)
     vectors[: count // 3] = vectors[0] * random.choice([1, 2, 4], (count // 3, 1))
     leads = random.choice(["hot"] * 6 + [*"abcdefghij", "", None], count)
-    return [{"id": f"é{n}" if n % 2 else f"👍{n}", "lead_id": leads[n], "embedding": vectors[n].tolist()} for n in range(count)]
+    ids = [f"é{n}" if n % 2 else f"👍{n}" for n in range(count)]
+    return [{"id": ids[n], "lead_id": leads[n], "embedding": vectors[n].tolist()} for n in range(count)]
 
 
 def made_up_queries(store: list[dict]) -> list[dict]:
@@ -40,7 +41,7 @@ def brute_force(queries: list[dict], store: list[dict], by_lead: bool = False) -
     rankings = {}
     for query, row in zip(queries, cosines.tolist()):
         lead = query["lead_id"] if by_lead else None
-        ranked = sorted((-cosine, chunk["id"]) for cosine, chunk in zip(row, store) if not lead or chunk["lead_id"] == lead)
+        ranked = sorted((-cosine, c["id"]) for cosine, c in zip(row, store) if not lead or c["lead_id"] == lead)
         if ranked:
             rankings[query["query_id"]] = [(chunk_id, -negated) for negated, chunk_id in ranked]
     return rankings
@@ -97,14 +98,16 @@ def test_search_by_lead_is_exact_however_the_work_is_cut(spark, settings, monkey
     queries = made_up_queries(store)
     odd_chunks = [{"id": f"odd {n}", "lead_id": "hot", "embedding": vector} for n, vector in enumerate(UNUSABLE)]
     odd_queries = [{"query_id": 100 + n, "lead_id": "hot", "embedding": v} for n, v in enumerate([*UNUSABLE, None])]
-    tables = frame(spark, schemas.SEARCH_REQUEST, queries + odd_queries), frame(spark, schemas.CHUNK, store + odd_chunks)
+    asked = frame(spark, schemas.SEARCH_REQUEST, queries + odd_queries)
+    tables = asked, frame(spark, schemas.CHUNK, store + odd_chunks)
     assert rankings_of(search.search_by_lead(*tables, dimensions=WIDTH)) == best_five(brute_force(queries, store, True))
 
 
 def test_leads_by_signal_merges_leads_only_after_choosing_chunks(spark):
     leads = ["a", None, "a", "0", "", "b", "c"]
-    store = [{"id": str(n), "lead_id": lead, "text": "👍" * 300, "embedding": [1.0, float(n)]} for n, lead in enumerate(leads)]
-    signal, chunks = frame(spark, "query_id INT, embedding ARRAY<FLOAT>", [(1, [1.0, 0.0])]), frame(spark, schemas.CHUNK, store)
+    store = [(str(n), "👍" * 300, "transcript", lead, 0, [1.0, float(n)]) for n, lead in enumerate(leads)]
+    signal = frame(spark, "query_id INT, embedding ARRAY<FLOAT>", [(1, [1.0, 0.0])])
+    chunks = frame(spark, schemas.CHUNK, store)
     found = by_key(search.leads_by_signal(signal, chunks, dimensions=2), "lead_id", "lead_rank", "excerpt")
     assert found == {"a": (1, "👍" * 200), "0": (2, "👍" * 200)}
     deeper = search.leads_by_signal(signal, chunks, k=7, leads=3, dimensions=2)
@@ -138,10 +141,14 @@ def test_mean_vectors_of_keys_that_span_batches(spark, settings):
 
 
 def test_affinity_weighs_leads_equally_and_is_null_without_a_direction(spark):
-    owned = [("won", [5.0, 0.0])] * 3 + [("lost", [0.0, 1.0]), ("like", [2.0, -2.0]), ("torn", [1.0, 3.0]), ("torn", [-1.0, -3.0])]
-    chunks = frame(spark, "lead_id STRING, embedding ARRAY<FLOAT>", [*owned, (None, [1.0, 1.0]), ("stranger", [1.0, 1.0])])
-    outcomes = frame(spark, "lead_id STRING, won BOOLEAN", [("won", True), ("lost", False), ("like", None), ("torn", None), ("mute", None)])
-    assert by_key(lookalikes.affinities(outcomes, chunks), "lead_id", "chunks", "affinity") == {"like": (1, 1.0), "torn": (2, None)}
+    vectors = {"won": [[5, 0]] * 3, "lost": [[0, 1]], "like": [[2, -2]], "torn": [[1, 3], [-1, -3]]}
+    vectors |= dict.fromkeys([None, "stranger"], [[1, 1]])
+    owned = [(lead, vector) for lead in vectors for vector in vectors[lead]]
+    chunks = frame(spark, "lead_id STRING, embedding ARRAY<FLOAT>", owned)
+    won = {"won": True, "lost": False, "like": None, "torn": None, "mute": None}
+    outcomes = frame(spark, "lead_id STRING, won BOOLEAN", won.items())
+    rated = lookalikes.affinities(outcomes, chunks)
+    assert by_key(rated, "lead_id", "chunks", "affinity") == {"like": (1, 1.0), "torn": (2, None)}
     never_lost = lookalikes.affinities(outcomes.where("lead_id <> 'lost'"), chunks)
     assert by_key(never_lost, "lead_id", "affinity") == {"like": None, "torn": None}
 
@@ -155,11 +162,13 @@ def test_trained_cells_are_settled_and_their_index_searches_the_nearest_cells(sp
     cell_count = index.build_cell_index(warehouse, chunks, WIDTH)["cell_directory"]
     asked = frame(spark, schemas.SEARCH_REQUEST, queries)
     exact = brute_force(queries, store)
-    assert rankings_of(index.search_cell_index(warehouse, asked, effort=cell_count, dimensions=WIDTH)) == best_five(exact)
+    full_effort = index.search_cell_index(warehouse, asked, effort=cell_count, dimensions=WIDTH)
+    assert rankings_of(full_effort) == best_five(exact)
 
-    cell_of, centre_of = by_key(warehouse["cell_members"].read(), "id", "cell"), by_key(warehouse["cell_directory"].read(), "cell", "centre")
+    cell_of = by_key(warehouse["cell_members"].read(), "id", "cell")
+    centre_of = by_key(warehouse["cell_directory"].read(), "cell", "centre")
     visited = best_five(brute_force(queries, [{"id": cell, "embedding": centre} for cell, centre in centre_of.items()]))
-    reachable = {query: [hit for hit in ranking if cell_of[hit[0]] in dict(visited[query])] for query, ranking in exact.items()}
+    reachable = {query: [hit for hit in exact[query] if cell_of[hit[0]] in dict(visited[query])] for query in exact}
     assert rankings_of(index.search_cell_index(warehouse, asked, effort=1, dimensions=WIDTH)) == best_five(reachable)
 
 
@@ -169,7 +178,8 @@ def test_effort_is_measured_so_that_unclustered_vectors_keep_their_recall(spark,
     store = [{"id": str(n), "embedding": vector} for n, vector in enumerate(random.normal(size=(1600, 32)).tolist())]
     queries = [{"query_id": n, "embedding": vector} for n, vector in enumerate(random.normal(size=(600, 32)).tolist())]
     index.build_cell_index(warehouse, frame(spark, schemas.CHUNK, store), 32)
-    found = rankings_of(index.search_cell_index(warehouse, frame(spark, schemas.SEARCH_REQUEST, queries), dimensions=32))
+    asked = frame(spark, schemas.SEARCH_REQUEST, queries)
+    found = rankings_of(index.search_cell_index(warehouse, asked, dimensions=32))
     exact = best_five(brute_force(queries, store))
     assert 0.93 <= np.mean([hit in found[query] for query, ranking in exact.items() for hit in ranking]) < 1
 

@@ -25,10 +25,12 @@ def test_hmac_covers_any_bytes_under_any_key(spark, secret):
 def test_a_signature_must_match_exactly_unless_no_secret_is_set(spark):
     right = inbound(0, b"body")["signature"]
     wrong = [right.upper(), right.removeprefix("sha256="), right + " ", " "]
-    expected = {right: "ok", None: "missing_signature", "": "missing_signature"} | dict.fromkeys(wrong, "invalid_signature")
+    expected = {right: "ok", None: "missing_signature", "": "missing_signature"}
+    expected |= dict.fromkeys(wrong, "invalid_signature")
     requests = log(spark, *(inbound(0, b"body", signature=signature) for signature in expected))
     assert by_key(signals.with_signature_status(requests, SECRET), "signature", "signature_status") == expected
-    assert by_key(signals.with_signature_status(requests, ""), "signature", "signature_status") == dict.fromkeys(expected, "ok")
+    unchecked = signals.with_signature_status(requests, "")
+    assert by_key(unchecked, "signature", "signature_status") == dict.fromkeys(expected, "ok")
 
 
 def test_the_secret_shows_in_no_plan(spark, capsys):
@@ -63,7 +65,8 @@ def test_bodies_are_typed_or_quarantined_with_the_first_reason(spark, warehouse)
     requests = [inbound(number, body) for number, (body, _) in enumerate(cases)]
 
     read = validate_webhooks(warehouse, log(spark, *requests * 2, inbound(99, event(), "/dispatch")))
-    assert by_key(read, "request_id", "reject_reason", "score", "action_type") == {n: case[1] for n, case in enumerate(cases)}
+    expected = {number: outcome for number, (_, outcome) in enumerate(cases)}
+    assert by_key(read, "request_id", "reject_reason", "score", "action_type") == expected
     quarantined = by_key(warehouse["rejected_requests"].read(), "request_id", "body")
     assert quarantined == {request["request_id"]: request["body"] for request in requests[len(accepted) :]}
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leadloom import schemas
 from leadloom.plans import ingest
 from leadloom.sources import transcripts
-from leadloom.sources.folders import current_files, read_folder
+from leadloom.sources.folders import read_folder
 from leadloom.sources.strict_json import with_json
 from tests.support import AS_OF, CSV_HEADER, at, by_key, csv_record, frame, message, records, thread, write_files
 
@@ -44,7 +44,7 @@ def test_csv_records_are_kept_as_written_or_quarantined(warehouse, tmp_path):
 
     assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": 3, "rejected_lead_records": len(bad)}
     loaded = warehouse["raw_leads"].read().orderBy("row_no")
-    assert list(map(tuple, loaded.select("filename", "id", "name", "company", "has_budget", "created_date").collect())) == [
+    assert loaded.select("filename", "id", "name", "company", "has_budget", "created_date").collect() == [
         ("a b+c%.csv", 1, 'Ada "A", B', "two\r\nlines", " True ", date(2025, 1, 1)),
         ("a b+c%.csv", None, "#no id\\", None, None, None),
         ("a b+c%.csv", 1, "again", None, None, date(2024, 2, 29)),
@@ -63,7 +63,8 @@ def test_json_leads_are_typed_and_malformed_files_give_none(spark, warehouse, tm
     malformed |= {"mixed.json": "[{}, 3]", "hole.json": "[{}, null]", "null.json": "null"}
     folder = write_files(tmp_path / "drop", {"ok.json": json.dumps(leads, indent=1), "none.json": "[]"} | malformed)
 
-    read = by_key(ingest.read_lead_files(warehouse, read_folder(spark, folder, "*.json")), "position", "lead_id", "company_size", "notes")
+    typed = ingest.read_lead_files(warehouse, read_folder(spark, folder, "*.json"))
+    read = by_key(typed, "position", "lead_id", "company_size", "notes")
     assert read == {0: ("12", 40, " é\n"), 1: ("012", None, '{"a":[true]}'), 2: (None,) * 3, 3: (None,) * 3}
     assert by_key(warehouse["rejected_lead_files"].read(), "filename", "content") == malformed
 
@@ -73,7 +74,8 @@ def test_a_call_takes_its_lead_from_the_file_name(spark, tmp_path):
     leads |= dict.fromkeys(["notes.txt", "lead_x.txt", "lead__3.txt", "lead_-3.txt", "lead_3x.txt", "lead_3 .txt"], "0")
     passed_over = {"lead_1.TXT": "x", ".lead_1.txt": "x", "_1.txt": "x", "lead_1.txt.partial": "x", "lead_2.txt": ""}
     folder = write_files(tmp_path / "drop", dict.fromkeys(leads, " a\r\nb\r👍\n") | passed_over)
-    calls = by_key(transcripts.calls(read_folder(spark, folder, "*")), "filename", "lead_id", "raw_content", "char_count")
+    files = read_folder(spark, folder, "*")
+    calls = by_key(transcripts.calls(files), "filename", "lead_id", "raw_content", "char_count")
     assert calls == {name: (lead, " a\nb\n👍\n", 7) for name, lead in leads.items()}
 
 
@@ -116,7 +118,7 @@ def test_an_earlier_delivery_never_stands_in_for_a_bad_later_one(spark):
         (5, "lead_3.txt", "was here", at(1)),
         (6, "lead_3.txt", "", at(2)),
     ]
-    loaded = transcripts.from_files(current_files(frame(spark, schemas.DELIVERY, deliveries)))
+    loaded = transcripts.from_deliveries(frame(spark, schemas.DELIVERY, deliveries), "raw_content")
     assert by_key(loaded, "filename", "raw_content") == {"lead_1.txt": "newest"}
 
 

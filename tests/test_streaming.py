@@ -40,7 +40,8 @@ def feed(spark, tmp_path, monkeypatch):
 
 def test_webhooks_act_exactly_once(spark, warehouse, feed):
     everything = ["assign", "fax", "update_crm", "alert"]
-    newest, forged = inbound(1, event(action_type=everything, rep="ada"), second=0.9), inbound(2, event(), signature="x")
+    newest = inbound(1, event(action_type=everything, rep="ada"), second=0.9)
+    forged = inbound(2, event(), signature="x")
     late = inbound(3, event(action_type=everything), second=0.1)
     feed(
         "inbound_requests",
@@ -49,7 +50,8 @@ def test_webhooks_act_exactly_once(spark, warehouse, feed):
         [late, newest, forged],
     )
     errors = ["unknown action type: fax"]
-    assert by_key(warehouse["request_receipts"].read(), "request_id", "status", "lead_id", "rep", "alert_status", "errors") == {
+    receipts = warehouse["request_receipts"].read()
+    assert by_key(receipts, "request_id", "status", "lead_id", "rep", "alert_status", "errors") == {
         1: ("dispatched", "1", "ada", "ok", errors),
         2: ("invalid_signature", None, None, None, []),
         3: ("dispatched", "1", "intake", "ok", errors),
@@ -57,7 +59,8 @@ def test_webhooks_act_exactly_once(spark, warehouse, feed):
     assert by_key(warehouse["rep_assignments"].read(), "lead_id", "rep") == {"1": "ada"}
     assert by_key(warehouse["crm_events"].read(), "lead_id", "rep") == {"1": "ada"}
     assert sorted(by_key(warehouse["alert_outbox"].read(), "request_id")) == [1, 3]
-    assert by_key(warehouse["rejected_requests"].read(), "request_id", "reason", "body") == {2: ("invalid_signature", forged["body"])}
+    quarantined = by_key(warehouse["rejected_requests"].read(), "request_id", "reason", "body")
+    assert quarantined == {2: ("invalid_signature", forged["body"])}
 
 
 def test_single_action_endpoints_ignore_the_listed_actions(spark, warehouse, feed):
@@ -87,14 +90,20 @@ def test_an_older_delivery_never_overwrites_a_newer_chunk(warehouse, feed):
         "transcript_files",
         lambda stream: updates.index_deliveries(warehouse, stream),
         [(1, "lead_1.txt", "n" * 100, at(DAY)), (2, "lead_1.json", "{", at(2 * DAY))],
-        [(3, "lead_1.txt", "o" * 600, at(0)), (4, "lead_1.json", thread(5, message("t" * 300)), at(1)), (5, "lead_1.txt", "", at(3 * DAY))],
+        [
+            (3, "lead_1.txt", "o" * 600, at(0)),
+            (4, "lead_1.json", thread(5, message("t" * 300)), at(1)),
+            (5, "lead_1.txt", "", at(3 * DAY)),
+        ],
     )
-    assert by_key(warehouse["chunk_index"].read(), "chunk_i", "file_id", "lead_id") == {0: (1, "1"), 1: (4, "5"), 2: (3, "1")}
+    chunks = by_key(warehouse["chunk_index"].read(), "chunk_i", "file_id", "lead_id")
+    assert chunks == {0: (1, "1"), 1: (4, "5"), 2: (3, "1")}
     assert by_key(warehouse["rejected_deliveries"].read(), "file_id", "content") == {2: "{"}
 
 
 def test_the_latest_reply_decides_even_if_it_failed(spark, warehouse, feed):
-    known = leads.scoring_input(crm(spark, {"id": 1, "email": "e"}, {"id": 1}, {"id": 2, "email": "e"}, {"id": 3}), AS_OF)
+    export = crm(spark, {"id": 1, "email": "e"}, {"id": 1}, {"id": 2, "email": "e"}, {"id": 3})
+    known = leads.scoring_input(export, AS_OF)
     newest = (1, 1, '{"score": 80}', None, at(DAY))
     feed(
         "judge_replies",
@@ -114,7 +123,8 @@ def test_hourly_counts_take_each_request_once_however_late(warehouse, feed):
         [first, inbound(2, b"{", second=20 * DAY)],
         [first, inbound(3, event(score=99), signature=None), inbound(4, event(score=41, action_type=""))],
     )
-    hours = by_key(warehouse["signal_health"].read(), "hour_start", "requests", "accepted", "unauthenticated", "invalid", "max_score")
+    columns = ("requests", "accepted", "unauthenticated", "invalid", "max_score")
+    hours = by_key(warehouse["signal_health"].read(), "hour_start", *columns)
     assert hours == {at(0): (3, 2, 1, 0, 41), at(20 * DAY): (1, 0, 0, 1, None)}
 
 
@@ -122,7 +132,11 @@ def test_lead_state_follows_event_time(spark, warehouse, feed):
     feed(
         "action_queue",
         lambda stream: activity.track_lead_state(warehouse, stream, pools(spark)),
-        [request(1, "a", "assign", second=DAY, score=50, rep="ada"), request(2, "a", second=9 * DAY), request(3, None, rep="bo")],
+        [
+            request(1, "a", "assign", second=DAY, score=50, rep="ada"),
+            request(2, "a", second=9 * DAY),
+            request(3, None, rep="bo"),
+        ],
         [request(4, "a", "assign", "alert", "alert", score=95, rep="late")],
     )
     columns = ("requests", "first_seen", "last_seen", "peak_score", "last_score", "current_rep", "alerts")
@@ -140,7 +154,10 @@ def test_a_late_request_joins_two_bursts_or_moves_a_start(warehouse, feed):
     feed(
         "action_queue",
         lambda stream: activity.track_bursts(warehouse, stream),
-        [asked(1, 10), asked(2, 70, score=5), request(3, "a", second=just_too_late), asked(4, 600), asked(5, 900), request(6, None)],
+        [
+            *(asked(1, 10), asked(2, 70, score=5), request(3, "a", second=just_too_late)),
+            *(asked(4, 600), asked(5, 900), request(6, None)),
+        ],
         [asked(7, 40), asked(8, 40), asked(9, 590)],
     )
     assert by_key(warehouse["request_bursts"].read(), "burst_start", "burst_end", "requests", "peak_score") == {

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,7 +85,8 @@ def test_json_tables_keep_nulls_empty_text_and_microseconds(spark, tmp_path, row
 
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get(CHECKPOINT_DIR) in file for file in files)
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
