@@ -22,6 +22,11 @@ SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 HTML_ENTITIES = {"&#39;": "'", "&lt;": "<", "&gt;": ">", "&amp;": "&", "&nbsp;": " "}
 
 
+def fields_of(template: str) -> set[str]:
+    """The names of a template's `{name}` fields."""
+    return {name for _, name, _, _ in Formatter().parse(template) if name}
+
+
 def render(template: str, **values: Column) -> Column:
     """Fill the `{name}` fields of a template from `values`, else from the columns of those names.
 

@@ -169,6 +169,16 @@ def last_per_second(requests: DataFrame, action: str, *columns: str) -> DataFram
     return latest(seconds, ["_second", "lead_id"], ["requested_at", "request_id"]).drop("_second")
 
 
+def of_last_seconds(requests: DataFrame, action: str, count: int) -> DataFrame:
+    """The requests for `action` from the last `count` seconds that have any.
+
+    Each such second leaves a record, so the newest `count` records all come from these requests.
+    """
+    listed, second = requests.where(lists(action)), F.unix_seconds("requested_at")
+    newest = listed.select(second.alias("second")).distinct().orderBy(F.desc("second")).limit(count)
+    return listed.where(second >= newest.agg(F.min("second")).scalar())
+
+
 def assignments(resolved: DataFrame) -> DataFrame:
     """The rep assignment records of resolved requests, one per `id`."""
     return last_per_second(resolved, ASSIGN, "rep", "score", "priority", "reason").select(

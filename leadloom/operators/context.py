@@ -4,50 +4,59 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.text import is_blank, or_else, render, sanitize, strip
+from leadloom.functions.text import fields_of, is_blank, or_else, render, sanitize, strip
 from leadloom.models.encoders import HASHED_WORDS, Encoder
 from leadloom.operators.documents import embed
 from leadloom.operators.relational import prefilter, skew_join
 from leadloom.operators.search import TOP_CHUNKS
-from leadloom.operators.similarity import nearest, nearest_within
+from leadloom.operators.similarity import nearest, nearest_per_scope, nearest_within
 from leadloom.session import materialize
 
 
 @dataclass(frozen=True)
 class ContextStyle:
-    """What to search a lead's chunks for, how many to take, and how to present them."""
+    """What to search a lead's chunks for, how many to take, and how to present them.
 
-    query: Callable[[], Column]
+    `query` and `if_none` are templates over the lead's columns. `item` is one over a passage's
+    `rank` and its `text` as `clean` leaves it.
+    """
+
+    query: str
     passages: int
-    item: Callable[[], Column]
+    item: str
+    clean: Callable[[str], Column]
     separator: str
     if_none: str
 
 
 PLAIN = ContextStyle(
-    query=lambda: F.lit("lead context signals buying intent objections sentiment"),
+    query="lead context signals buying intent objections sentiment",
     passages=5,
-    item=lambda: F.col("text"),
+    item="{text}",
+    clean=F.col,
     separator="\n---\n",
     if_none="",
 )
 
 SCORING = ContextStyle(
-    query=lambda: F.concat_ws(" ", *(or_else(name, "") for name in ("company_name", "job_title", "notes"))),
+    query="{company_name} {job_title} {notes}",
     passages=5,
-    item=lambda: render("  [{rank}] {text}", text=strip("text")),
+    item="  [{rank}] {text}",
+    clean=strip,
     separator="\n\n",
     if_none="  No transcript or context available for this lead.",
 )
 
 ANALYST = ContextStyle(
-    query=lambda: render("lead context for {lead_id}"),
+    query="lead context for {lead_id}",
     passages=3,
-    item=lambda: render("Chunk {rank}: {text}", text=sanitize("text", strict=True)),
+    item="Chunk {rank}: {text}",
+    clean=partial(sanitize, strict=True),
     separator="\n---\n",
     if_none="No transcript context found for lead_id: {lead_id}",
 )
@@ -67,7 +76,8 @@ class Retriever:
 
     def search(self, questions: DataFrame, k: int = TOP_CHUNKS) -> DataFrame:
         """The `k` chunks nearest to each `query_id`'s `text`, within its `lead_id` or, if that is blank, anywhere."""
-        queries, passages, encoder = self._sides(questions.select("query_id", "lead_id", "text"), "source")
+        queries, encoder = self._prepared(questions.select("query_id", "lead_id", "text"))
+        passages = self._passages("source")
         candidates = prefilter(passages, questions, "lead_id")
         scoped = nearest_within(queries.where(F.col("lead_id") != ""), candidates, "lead_id", k, encoder)
         return scoped.unionByName(nearest(queries.where(is_blank("lead_id")), passages, k, encoder))
@@ -75,26 +85,39 @@ class Retriever:
     def add_context(self, leads: DataFrame, style: ContextStyle) -> DataFrame:
         """Add the `chunk_ids` and `context` of each row's `lead_id`.
 
-        Rows that ask the same thing of the same lead share one search, however many copies there are.
+        If the query needs no more than the lead's id, chunks are rated where they are read. Otherwise
+        they are brought to the queries, and rows that ask the same of the same lead share one search.
         """
-        query = style.query()
-        asking = leads.withColumn("query_id", F.unhex(F.md5(F.concat(F.md5("lead_id"), query))))
-        queries, passages, encoder = self._sides(asking.select("query_id", "lead_id", query.alias("text")).distinct())
-        hits = nearest_within(queries, prefilter(passages, leads, "lead_id"), "lead_id", style.passages, encoder)
-
-        ranked = F.sort_array(F.collect_list(F.struct("rank", "id", style.item().alias("item"))))
-        found = hits.groupBy("query_id").agg(
-            ranked["id"].alias("chunk_ids"), F.array_join(ranked["item"], style.separator).alias("context")
-        )
-        return skew_join(asking, found, "query_id").select(
+        fields = fields_of(style.query)
+        query = render(style.query, **{name: or_else(name, "") for name in fields})
+        passages = prefilter(self._passages(), leads, "lead_id")
+        if fields <= {"lead_id"}:
+            hits = nearest_per_scope(passages, "lead_id", query, style.passages, self.encoder)
+            found = leads.join(_gather(hits, "lead_id", style), "lead_id", "left")
+        else:
+            asking = leads.withColumn("query_id", F.unhex(F.md5(F.concat(F.md5("lead_id"), query))))
+            queries, encoder = self._prepared(asking.select("query_id", "lead_id", query.alias("text")).distinct())
+            hits = nearest_within(queries, passages, "lead_id", style.passages, encoder)
+            found = skew_join(asking, _gather(hits, "query_id", style), "query_id")
+        return found.select(
             *leads.columns,
             F.coalesce("chunk_ids", F.array()).alias("chunk_ids"),
             F.coalesce("context", render(style.if_none)).alias("context"),
         )
 
-    def _sides(self, queries: DataFrame, *shown: str) -> tuple[DataFrame, DataFrame, Encoder | None]:
-        """Queries and passages for a similarity join, and the encoder if the join has to encode them."""
-        columns = ["id", "lead_id", *shown, "text"]
-        if not self.reuse_vectors:
-            return queries, self.chunks.select(columns), self.encoder
-        return materialize(embed(queries, self.encoder), "queries"), self.chunks.select(*columns, "embedding"), None
+    def _passages(self, *shown: str) -> DataFrame:
+        return self.chunks.select("id", "lead_id", *shown, "text", *(["embedding"] if self.reuse_vectors else []))
+
+    def _prepared(self, queries: DataFrame) -> tuple[DataFrame, Encoder | None]:
+        """The queries for a similarity join, and the encoder if the join itself has to encode texts."""
+        if self.reuse_vectors:
+            return materialize(embed(queries, self.encoder), "queries"), None
+        return queries, self.encoder
+
+
+def _gather(hits: DataFrame, key: str, style: ContextStyle) -> DataFrame:
+    item = render(style.item, text=style.clean("text")).alias("item")
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "id", item)))
+    return hits.groupBy(key).agg(
+        ranked["id"].alias("chunk_ids"), F.array_join(ranked["item"], style.separator).alias("context")
+    )

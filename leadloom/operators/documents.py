@@ -6,14 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import or_else, render, strip, windows
 from leadloom.functions.vectors import from_matrix
 from leadloom.models.encoders import HASHED_WORDS, Encoder
 from leadloom.operators.leads import current_leads
-from leadloom.operators.relational import latest
 
 # Passage length and overlap, and the length that a note or passage must exceed, in code points.
 CHUNK_SIZE, CHUNK_OVERLAP, MIN_LENGTH = 300, 50, 20
@@ -49,21 +48,33 @@ def corpus(transcripts: DataFrame, notes: DataFrame) -> DataFrame:
     return transcript_documents(transcripts).unionByName(note_documents)
 
 
-def chunk(documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
-    """Replace each document by its passages, numbered by `chunk_i` and given a stable `id`."""
+def chunk(
+    documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP, unique_ids: bool = False
+) -> DataFrame:
+    """Replace each document by its passages, numbered by `chunk_i` and given a stable `id`.
+
+    A call and a thread with one file stem share ids. With `unique_ids` the call keeps them, and the
+    thread only those beyond the call's last.
+    """
     stripped = F.transform(windows(strip("text"), size, overlap), strip)
     passages = F.filter(stripped, lambda passage: F.length(passage) > MIN_LENGTH)
-    stem = F.regexp_replace("document", r"\.[^.]*\z", "")
-    chunk_id = F.when(F.col("source") == TRANSCRIPT, render(TRANSCRIPT_CHUNK_ID, stem=stem))
-    carried = [name for name in documents.columns if name != "text"]
-    chunks = documents.select(*carried, F.posexplode(passages).alias("chunk_i", "text"))
-    return chunks.withColumn("id", chunk_id.otherwise(render(NOTE_CHUNK_ID)))
+    cut = documents.withColumns({"text": passages, "stem": F.regexp_replace("document", r"\.[^.]*\z", "")})
 
+    taken = F.lit(0)
+    if unique_ids:
+        is_call = F.col("document").endswith(".txt")
+        by_call = F.max(F.when(is_call, F.size("text"))).over(Window.partitionBy("stem", "source"))
+        taken = or_else(F.when(~is_call, by_call), 0)
 
-def one_per_id(chunks: DataFrame) -> DataFrame:
-    """Settle the ids that a call and a thread with one file stem share: the call's chunk stays."""
-    from_call = chunks.withColumn("_from_call", F.col("document").endswith(".txt")).drop("document")
-    return latest(from_call, ["id"], ["_from_call"]).drop("_from_call")
+    carried = [name for name in documents.columns if name != "text"]
+    chunk_id = F.when(F.col("source") == TRANSCRIPT, render(TRANSCRIPT_CHUNK_ID)).otherwise(render(NOTE_CHUNK_ID))
+    # An inner explode would make Spark cut every document a second time, to test it for passages.
+    return (
+        cut.withColumn("taken", taken)
+        .select(*carried, "stem", "taken", F.posexplode_outer("text").alias("chunk_i", "text"))
+        .where(F.col("chunk_i") >= F.col("taken"))
+        .select(*carried, "chunk_i", "text", chunk_id.alias("id"))
+    )
 
 
 def embed(rows: DataFrame, encoder: Encoder = HASHED_WORDS, text: str = "text") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom.functions.text import or_else
-from leadloom.functions.vectors import run_starts, unit_matrix
+from leadloom.functions.vectors import blocks, run_starts, unit_matrix
 from leadloom.models.encoders import Encoder
 from leadloom.operators.relational import top_per_key
 
@@ -34,8 +34,8 @@ TILE_QUERIES, TILE_PASSAGES = 4096, 8192
 # The largest scopes, up to this many, are cut into tiles. Any others stream through one task each.
 MAX_TILED_SCOPES = 500_000
 
-# How many similarities a task holds at a time.
-SLAB_CELLS = 1 << 17
+# How many queries' similarities a task holds at a time.
+SLAB_QUERIES = 256
 
 _MICRO = 1e6
 
@@ -101,26 +101,46 @@ def nearest_within(
     return _merge(tiles.mapInArrow(search, _hit_schema(queries, passages, returned)), k)
 
 
+def nearest_per_scope(passages: DataFrame, scope: str, query: Column, k: int, encoder: Encoder) -> DataFrame:
+    """The `k` passages of each `scope` that are nearest to a `query` text which follows from the scope alone.
+
+    Each passage can then be rated where it is read, and only a task's best of each scope are shuffled.
+    """
+    content = "embedding" if "embedding" in passages.columns else "text"
+    returned = passages.drop("embedding").schema
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder.vectorizer()
+        vectorize = encode if content == "text" else unit_matrix
+        for block in blocks(batches):
+            queries = block["_query"].dictionary_encode()
+            cosines = np.einsum("ij,ij->i", encode(queries.dictionary)[queries.indices], vectorize(block[content]))
+            yield block.select(returned.names).append_column("similarity", pa.array(np.rint(cosines * _MICRO) / _MICRO))
+
+    asked = passages.where(F.col(scope).isNotNull()).withColumn("_query", query)
+    return _merge(asked.mapInArrow(rate, returned.toNullable().add("similarity", "double")), k, scope)
+
+
 def best_matches(queries: np.ndarray, passages: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query index, passage index and similarity of each query's `k` best matches, in no order.
+    """The query index, passage index and similarity of each query's `k` best matches, query by query.
 
     Both matrices hold unit rows. Of equally similar passages the earlier wins.
     """
-    count = len(passages)
-    k = min(k, count)
+    k = min(k, len(passages))
     best, micros = np.empty((len(queries), k), int), np.empty((len(queries), k))
-    step = max(SLAB_CELLS // max(count, 1), 64)
-    for start in range(0, len(queries), step):
-        slab = queries[start : start + step] @ passages.T
-        np.rint(np.multiply(slab, _MICRO, out=slab), out=slab)
-        if k == count:
-            chosen = np.arange(count)[None]
-        elif k == 1:
-            chosen = slab.argmax(axis=1)[:, None]
-        else:
-            chosen = np.argpartition(slab - np.arange(count) / count, -k, axis=1)[:, -k:]
-        best[start : start + step] = chosen
-        micros[start : start + step] = slab[np.arange(len(slab))[:, None], chosen]
+    for start in range(0, len(queries), SLAB_QUERIES):
+        slab = slice(start, start + SLAB_QUERIES)
+        scores = (queries[slab] * _MICRO) @ passages.T
+        np.rint(scores, out=scores)
+        if k == len(passages):
+            best[slab], micros[slab] = np.arange(k), scores
+            continue
+        rows = np.arange(len(scores))
+        for place in range(k):
+            winners = best[slab, place] = scores.argmax(axis=1)
+            micros[slab, place] = scores[rows, winners]
+            scores[rows, winners] = -np.inf
+    # Adding zero turns a negative zero into a plain one.
     return np.arange(len(queries)).repeat(k), best.ravel(), micros.ravel() / _MICRO + 0.0
 
 
@@ -194,5 +214,5 @@ def _hit_schema(queries: DataFrame, passages: DataFrame, returned: list[str]) ->
     return StructType([*fields, *(passages.schema[name] for name in returned)]).toNullable()
 
 
-def _merge(hits: DataFrame, k: int) -> DataFrame:
-    return top_per_key(hits, "query_id", [F.desc("similarity"), F.asc("id")], k)
+def _merge(hits: DataFrame, k: int, per: str = "query_id") -> DataFrame:
+    return top_per_key(hits, per, [F.desc("similarity"), F.asc("id")], k)

@@ -45,7 +45,7 @@ def index_documents(
     a document that became shorter leaves its old tail; `rebuild` starts from an empty index instead.
     """
     index = warehouse["chunk_index"]
-    chunks = documents.one_per_id(documents.chunk(corpus)).withColumn("encoder", F.lit(encoder.name))
+    chunks = documents.chunk(corpus, unique_ids=True).withColumn("encoder", F.lit(encoder.name))
     if index.exists() and not rebuild:
         version = F.xxhash64("text", "lead_id", "encoder").alias("version")
         chunks = chunks.select("*", version).join(index.read().select("id", version), ["id", "version"], "left_anti")

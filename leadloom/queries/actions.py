@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.dates import utc_midnight
 from leadloom.operators import actions, activity_reports, decisions, duplicates, leads
-from leadloom.operators.lookups import Feed, newest_of_feeds
+from leadloom.operators.lookups import PAGE_SIZE, Feed, newest_of_feeds
 from leadloom.plans import dispatch
 from leadloom.plans.route import publish_decisions
 from leadloom.queries.settings import run_time
@@ -93,12 +93,14 @@ def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = _resolved(spark, data_dir)
     decided = decisions.valid(_logged_decisions(spark, data_dir))
     mart = leads.mart(read_table(spark, data_dir, "raw_leads"), run_time(spark))
+    assignments = actions.assignments(actions.of_last_seconds(resolved, actions.ASSIGN, PAGE_SIZE))
+    crm_events = actions.crm_events(actions.of_last_seconds(resolved, actions.UPDATE_CRM, PAGE_SIZE))
     return newest_of_feeds(
         [
             Feed("decisions", decided, F.col("created_at"), "reply_id", "priority"),
             Feed("leads", mart, utc_midnight("lead_created_date"), "row_no", "company_name"),
-            Feed("assignments", actions.assignments(resolved), F.col("assigned_at"), "id", "rep"),
-            Feed("crm_events", actions.crm_events(resolved), F.col("created_at"), "event_id", "stage"),
+            Feed("assignments", assignments, F.col("assigned_at"), "id", "rep"),
+            Feed("crm_events", crm_events, F.col("created_at"), "event_id", "stage"),
         ]
     )
 

@@ -13,6 +13,9 @@ from leadloom.functions.numbers import INTEGER, parse_as
 from leadloom.sources.folders import existing_path, pack, source_filename
 from leadloom.sources.strict_json import with_json
 
+# Spark's CSV parser reserves room for a fixed number of fields, and fails on a record with more.
+MAX_CSV_FIELDS = 200_000
+
 # The fields of a lead in a JSON file. The size is a VARIANT so that a mistyped one costs only itself.
 JSON_LEAD_FIELDS = {
     "lead_id": "STRING",
@@ -48,7 +51,9 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
         header=True,
         multiLine=True,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         lineSep="\n",
+        maxColumns=MAX_CSV_FIELDS,
     )
     texts = pack(texts.select("*", source_filename()), path).withColumn("row_no", F.monotonically_increasing_id())
     blank_line = F.col(first).eqNullSafe("\r") & F.col("misshapen").eqNullSafe("")

@@ -1,6 +1,8 @@
 """Reading folders of lead files and transcripts. All contents are made up, and many are broken on purpose."""
 
+import csv
 import json
+import random
 from datetime import date
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadloom import schemas
 from leadloom.plans import ingest
-from leadloom.sources import transcripts
+from leadloom.sources import lead_files, transcripts
 from leadloom.sources.folders import read_folder
 from leadloom.sources.strict_json import with_json
 from tests.support import AS_OF, CSV_HEADER, at, by_key, csv_record, frame, message, records, thread, write_files
@@ -52,6 +54,21 @@ def test_csv_records_are_kept_as_written_or_quarantined(warehouse, tmp_path):
     assert sorted(row["reason"] for row in records(warehouse["rejected_lead_records"].read())) == sorted(bad.values())
 
 
+def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path):
+    chance, pieces = random.Random(1), ['"', '"', ",", "\\", "\r", "\n", "\r\n", " ", "\x00", "#", "👍", "null"]
+    names = {number: "".join(chance.choices(pieces, k=1 + number % 5)) for number in range(2000)}
+    with open(tmp_path / "leads.csv", "w", encoding="utf-8", newline="") as export:
+        writer = csv.DictWriter(export, CSV_HEADER.split(","))
+        writer.writeheader()
+        writer.writerows({"id": number, "name": name} for number, name in names.items())
+    assert by_key(lead_files.accepted(lead_files.read_csv_records(spark, tmp_path)), "id", "name") == names
+
+
+def test_a_record_of_endless_fields_stops_no_load(warehouse, tmp_path):
+    folder = write_files(tmp_path / "drop", {"wide.csv": "\n".join([CSV_HEADER, "x," * 50_000, csv_record()])})
+    assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": 1, "rejected_lead_records": 1}
+
+
 def test_json_leads_are_typed_and_malformed_files_give_none(spark, warehouse, tmp_path):
     leads = [
         {"lead_id": 12, "company_size": 40, "notes": " é\n", "extra": [1]},
