@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -11,9 +12,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.models.encoders import HASHED_WORDS
+from leadloom.models.encoders import HASHED_WORDS, Encoder
 from leadloom.models.language import Model, RecordedReplies
 from leadloom.operators import search
+from leadloom.operators.context import Retriever
 from leadloom.plans import dispatch, full_run, index, ingest, mart, route, score
 from leadloom.queries.settings import WEBHOOK_SECRET, parse_time
 from leadloom.session import build_session
@@ -21,11 +23,27 @@ from leadloom.sources.dataset import read_table, stream_table
 from leadloom.sources.warehouse import LAYOUTS, Warehouse
 from leadloom.streaming import activity, requests, updates
 
+log = logging.getLogger("leadloom")
+
 Arguments = argparse.Namespace
 
-STREAMS = ("webhooks", "direct-calls", "deliveries", "replies", "signal-health", "lead-state", "bursts")
+STREAMS = ("requests", "deliveries", "replies", "signal-health", "lead-state", "bursts")
+
+
+def _plug_in(kind: type) -> dict:
+    """The settings of an option that names an importable object of this kind."""
+
+    def resolve(name: str) -> object:
+        try:
+            found = pkgutil.resolve_name(name)
+        except (ImportError, AttributeError, ValueError) as failure:
+            raise argparse.ArgumentTypeError(str(failure)) from failure
+        if not isinstance(found, kind):
+            raise argparse.ArgumentTypeError(f"{name} is no {kind.__name__}")
+        return found
+
+    return {"type": resolve, "metavar": "MODULE:NAME"}
 
-_PLUG_IN = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 
 OPTIONS = {
     "--data": {"default": ".", "help": "the folder of input tables, by default the current one"},
@@ -33,10 +51,10 @@ OPTIONS = {
     "--lead-files": {"help": "a JSON file or folder of leads to score, instead of the loaded leads"},
     "--transcripts": {"required": True, "help": "the folder of calls and email threads"},
     "--as-of": {"type": parse_time, "help": "the run time, by default now; give it again to resume a run"},
-    "--encoder": {**_PLUG_IN, "default": HASHED_WORDS, "help": "the Encoder, by default the offline one"},
-    "--judge": {**_PLUG_IN, "help": "the scoring model, by default the judge_replies input table"},
-    "--analyst": {**_PLUG_IN, "help": "a model that summarises leads"},
-    "--strategist": {**_PLUG_IN, "help": "a model that may overrule the route rules"},
+    "--encoder": {**_plug_in(Encoder), "default": HASHED_WORDS, "help": "the Encoder, by default the offline one"},
+    "--judge": {**_plug_in(Model), "help": "the scoring model, by default the judge_replies input table"},
+    "--analyst": {**_plug_in(Model), "help": "a model that summarises leads"},
+    "--strategist": {**_plug_in(Model), "help": "a model that may overrule the route rules"},
     "--rebuild": {"action": "store_true", "help": "start from an empty index"},
     "--min-score": {"type": int, "default": 0, "help": "the lowest score to route"},
     "--limit": {"type": int, "help": "take only so many"},
@@ -62,11 +80,17 @@ def _pools(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _written(warehouse: Warehouse, name: str) -> DataFrame:
+    """A table that an earlier job must have written. Read as empty, it would hide a mistyped warehouse."""
     if not warehouse[name].exists():
-        raise SystemExit(f"{warehouse.root} has no table {name} yet")
+        raise FileNotFoundError(f"{warehouse.root} has no table {name} yet")
     return warehouse[name].read()
 
 
+def _retriever(warehouse: Warehouse, args: Arguments) -> Retriever:
+    _written(warehouse, "chunk_index")
+    return index.open_retriever(warehouse, args.encoder)
+
+
 def _run(warehouse: Warehouse, args: Arguments) -> dict:
     """Run all layers, from leads and transcripts to actions."""
     inputs = _lead_source(warehouse, args), args.transcripts, _pools(warehouse, args), _judge(warehouse, args)
@@ -91,7 +115,7 @@ def _index(warehouse: Warehouse, args: Arguments) -> dict:
 
 def _score(warehouse: Warehouse, args: Arguments) -> dict:
     """Score the loaded leads, or those in JSON files."""
-    how = index.open_retriever(warehouse, args.encoder), _judge(warehouse, args), args.as_of
+    how = _retriever(warehouse, args), _judge(warehouse, args), args.as_of
     if args.lead_files:
         return score.score_lead_files(warehouse, args.lead_files, *how)
     return score.score_leads(warehouse, _written(warehouse, "leads_final"), *how)
@@ -99,12 +123,13 @@ def _score(warehouse: Warehouse, args: Arguments) -> dict:
 
 def _route(warehouse: Warehouse, args: Arguments) -> dict:
     """Decide a route for the scored leads."""
-    inputs = _written(warehouse, "lead_scores"), index.open_retriever(warehouse, args.encoder)
+    inputs = _written(warehouse, "lead_scores"), _retriever(warehouse, args)
     return route.route_leads(warehouse, *inputs, args.as_of, args.min_score, args.limit, args.analyst, args.strategist)
 
 
 def _dispatch(warehouse: Warehouse, args: Arguments) -> dict:
     """Act on the published routing decisions."""
+    _written(warehouse, "routing_decisions")
     return dispatch.dispatch_decisions(warehouse, _pools(warehouse, args))
 
 
@@ -115,11 +140,11 @@ def _stream(warehouse: Warehouse, args: Arguments) -> dict:
         return stream_table(warehouse.spark, args.data, name)
 
     secret = warehouse.spark.conf.get(WEBHOOK_SECRET, None)
+    if args.stream == "requests" and not secret:
+        log.warning("%s is not set, so webhook signatures are not checked", WEBHOOK_SECRET)
     match args.stream:
-        case "webhooks":
-            job, *inputs = requests.dispatch_webhooks, arriving("inbound_requests"), _pools(warehouse, args), secret
-        case "direct-calls":
-            job, *inputs = requests.dispatch_direct_calls, arriving("inbound_requests"), _pools(warehouse, args)
+        case "requests":
+            job, *inputs = requests.dispatch_requests, arriving("inbound_requests"), _pools(warehouse, args), secret
         case "deliveries":
             job, *inputs = updates.index_deliveries, arriving("transcript_files"), args.encoder
         case "replies":
@@ -139,7 +164,7 @@ def _search(warehouse: Warehouse, args: Arguments) -> None:
     """Show the passages nearest to a text, or the leads behind them."""
     values = {"query_id": F.lit(0), "lead_id": F.lit(args.lead or ""), "text": F.lit(args.text)}
     query, k = warehouse.spark.range(1).withColumns(values), args.limit or search.TOP_CHUNKS
-    hits = index.open_retriever(warehouse, args.encoder).search(query, k)
+    hits = _retriever(warehouse, args).search(query, k)
     shown = search.leads_behind(hits).orderBy("lead_rank") if args.list_leads else hits.orderBy("rank")
     shown.drop("query_id").show(k, truncate=100)
 
@@ -194,6 +219,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
     args = build_parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    report = args.command(Warehouse(spark, args.warehouse), args)
+    try:
+        report = args.command(Warehouse(spark, args.warehouse), args)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"leadloom: {missing}") from missing
     if report is not None:
         print(json.dumps(report, indent=2, default=str))

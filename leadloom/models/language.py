@@ -10,7 +10,7 @@ import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +26,7 @@ from leadloom.sources.tables import Table
 WAVE_SECONDS, UNLIMITED_CALLS_PER_TASK_SECOND = 300, 100
 
 
+@runtime_checkable
 class Model(Protocol):
     """Anything that answers a table of prompts."""
 

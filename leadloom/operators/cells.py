@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.vectors import peak
 from leadloom.operators.centres import MAX_BROADCAST_CENTRES, Centres
-from leadloom.operators.relational import first_rows, prefilter, with_computed, with_position
+from leadloom.operators.relational import (
+    MAX_LISTED_KEYS,
+    first_rows,
+    prefilter,
+    top_per_key,
+    with_computed,
+    with_position,
+)
 from leadloom.operators.similarity import nearest, nearest_within
 from leadloom.session import materialize
 
@@ -27,6 +34,9 @@ MAX_PASSES = 200
 # How many queries are answered exactly in order to choose the search effort.
 CALIBRATION_QUERIES = 256
 
+# A cell this many times the typical size is searched for copies.
+SWOLLEN_FACTOR = 10
+
 SEED = 7
 
 
@@ -36,7 +46,8 @@ def place_centres(vectors: DataFrame, total: int) -> Centres:
     sample, sampled = vectors, max(total, 1)
     if total > 2 * SAMPLE_PER_CELL * wanted:
         sampled = SAMPLE_PER_CELL * wanted
-        sample = materialize(vectors.sample(sampled / total, SEED).hint("rebalance"), "sample")
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        sample = materialize(vectors.sample(sampled / total, SEED).coalesce(cores), "sample")
 
     centres = _seeds(sample.sample(min(3 * wanted / sampled, 1.0), SEED + 1), wanted)
     if centres.count < wanted:
@@ -74,7 +85,8 @@ def search(queries: DataFrame, members: DataFrame, centres: Centres, k: int, eff
         return nearest(queries, members.drop("cell"), k)
     routed = materialize(centres.with_nearest(queries.select("query_id", "embedding"), "query_id", visits), "probes")
     probes = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
-    return nearest_within(probes, prefilter(members, probes, "cell"), "cell", k).drop("cell")
+    candidates = prefilter(_without_surplus_copies(members, centres, k), probes, "cell")
+    return nearest_within(probes, candidates, "cell", k).drop("cell")
 
 
 def effort_for_recall(queries: DataFrame, members: DataFrame, centres: Centres, k: int, recall: float) -> int:
@@ -92,6 +104,21 @@ def effort_for_recall(queries: DataFrame, members: DataFrame, centres: Centres,
     return math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0])
 
 
+def _without_surplus_copies(members: DataFrame, centres: Centres, k: int) -> DataFrame:
+    """Thin out the largest cells, which clustering cannot split if they are full of copies of one vector.
+
+    This changes no result: ties go to the lower id, so only the first `k` of equal vectors can be found.
+    """
+    # With as many cells as the square root of the members, a typical cell has as many members as there are cells.
+    swollen = centres.table.where(F.col("members") > SWOLLEN_FACTOR * centres.count)
+    largest = [row["cell"] for row in swollen.orderBy(F.desc("members")).select("cell").take(MAX_LISTED_KEYS)]
+    if not largest:
+        return members
+    crowded = members.where(F.col("cell").isin(largest)).withColumn("_vector", F.xxhash64("embedding"))
+    thinned = materialize(top_per_key(crowded, "_vector", [F.asc("id")], k).select(members.columns), "thinned")
+    return members.where(~F.col("cell").isin(largest)).unionByName(thinned)
+
+
 def _seeds(candidates: DataFrame, wanted: int) -> Centres:
     """Up to `wanted` candidates of distinct directions, in the pseudo-random order of a hash."""
     coarse = F.transform("embedding", lambda value: F.rint(value * F.col("_scale")).cast("int"))

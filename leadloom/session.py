@@ -18,8 +18,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on a very frequent key are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
@@ -33,16 +39,21 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("leadloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session, with the default settings that neither the cluster nor `settings` decide.
+
+    Results do not depend on them, only speed. Leave `master` out under spark-submit.
+    """
+    builder = SparkSession.builder.appName("leadloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    decided = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if not decided.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -84,11 +95,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions side by side and return their results by name.
 
-    Every step runs to its end even if another fails; the failures are then raised together.
+    Every step runs to its end even if another fails; its error, or a group of several, is then raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
     failures = {name: future.exception() for name, future in futures.items() if future.exception()}
-    if failures:
+    if len(failures) > 1:
         raise ExceptionGroup(f"failed: {', '.join(failures)}", list(failures.values()))
     return {name: future.result() for name, future in futures.items()}

@@ -46,9 +46,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     """
     batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # A file stream takes a folder or a pattern. The braces make a table of one file a pattern.
-    rows = reader.parquet(f"{filesystem.escape_glob(str(data_dir))}/{{{name}.parquet}}")
-    return _spread_if_small(rows, f"{data_dir}/{name}.parquet") if spread else rows
+    path = f"{data_dir}/{name}.parquet"
+    # A file stream takes a folder or a pattern. Braces make a table of one file a pattern.
+    entry = f"{name}.parquet" if filesystem.is_folder(spark, path) else f"{{{name}.parquet}}"
+    rows = reader.parquet(f"{filesystem.escape_glob(str(data_dir))}/{entry}")
+    return _spread_if_small(rows, path) if spread else rows
 
 
 def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:

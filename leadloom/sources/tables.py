@@ -115,6 +115,9 @@ class Table:
         folders = filesystem.list_names(self.spark, f"{self.path}/_published")
         return sorted(_Batch(*map(int, folder.split("-")[:2]), folder) for folder in folders)
 
+    def _next_number(self) -> int:
+        return max((batch.last + 1 for batch in self._published()), default=0)
+
     def _live(self) -> list[_Batch]:
         live = []
         for batch in self._published():
@@ -127,11 +130,13 @@ class Table:
             f"CAST({'NULL' if field.name in absent else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.schema
         ]
-        last = max((batch.last + 1 for batch in self._published()), default=0)
+        last = self._next_number()
         first = last if supersede_from is None else supersede_from
         batch = _Batch(last, first, f"{last:010d}-{first:010d}-{uuid.uuid4().hex}")
         options = _FORMAT_OPTIONS[self.layout.format]
         rows.selectExpr(*columns).write.save(f"{self.path}/{batch.folder}", self.layout.format, **options)
+        if self._next_number() != last:
+            raise RuntimeError(f"another writer changed {self.path} in the meantime; this write was not published")
         filesystem.create_file(self.spark, f"{self.path}/_published/{batch.folder}")
         return self._scan([batch])
 

@@ -1,4 +1,7 @@
-"""Acting on inbound HTTP requests as they arrive."""
+"""Acting on inbound HTTP requests as they arrive.
+
+The three jobs write the same tables, so a warehouse runs only one of them at a time.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +19,24 @@ from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.runner import start
 
 
+def dispatch_requests(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    pools: DataFrame,
+    secret: str | None,
+    handlers: Mapping[str, Handler] = HANDLERS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Dispatch webhook events and direct calls together."""
+
+    def write(batch: DataFrame) -> None:
+        arrived = batch.distinct()
+        screened = signals.screen_webhooks(arrived, secret).unionByName(signals.screen_direct_calls(arrived))
+        _act(warehouse, screened, pools, handlers)
+
+    return start(warehouse, "requests", requests, write, every)
+
+
 def dispatch_webhooks(
     warehouse: Warehouse,
     requests: DataFrame,

@@ -109,7 +109,7 @@ def test_a_failing_handler_spares_the_others(spark, warehouse):
         raise OSError("no paper")
 
     requests = queue(spark, request(1, "a", "fax", *ALL_ACTIONS, score=90))
-    with pytest.raises(ExceptionGroup, match="failed: fax"):
+    with pytest.raises(OSError, match="no paper"):
         dispatch.dispatch(warehouse, requests, pools(spark), {"fax": jammed, **dispatch.HANDLERS})
     assert warehouse.row_counts() == {"alert_outbox": 1, "crm_events": 1, "rep_assignments": 1}
 

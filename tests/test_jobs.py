@@ -80,7 +80,8 @@ def test_the_layers_run_one_by_one_from_the_command_line(spark, warehouse, tmp_p
         cli.main([*arguments, "--warehouse", warehouse.root])
         return capsys.readouterr().out
 
-    for name, rows in {"rep_pools": POOLS, "inbound_requests": [inbound(1, event(), signature=None)]}.items():
+    arrived = [inbound(1, event(), signature=None), inbound(2, event(lead_id="9")["data"], "/assign")]
+    for name, rows in {"rep_pools": POOLS, "inbound_requests": arrived}.items():
         pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), tmp_path / f"{name}.parquet")
     with pytest.raises(SystemExit, match="no table raw_leads"):
         command("mart")
@@ -93,7 +94,7 @@ def test_the_layers_run_one_by_one_from_the_command_line(spark, warehouse, tmp_p
     assert json.loads(command("score", "--judge", "leadloom.models.offline:JUDGE"))["rows_written"] == 3
     assert json.loads(command("route", "--min-score", "40")) == {"total": 2, "valid": 2, "invalid": 0}
     assert json.loads(command("dispatch", "--data", str(tmp_path))) == {"assign": 2, "update_crm": 2, "alert": 1}
-    assert json.loads(command("stream", "webhooks", "--data", str(tmp_path))) == {"batches": 1}
+    assert json.loads(command("stream", "requests", "--data", str(tmp_path))) == {"batches": 1}
     assert len(json.loads(command("compact", "rep_assignments"))["superseded"]) == 4
-    assert json.loads(command("tables"))["rep_assignments"] == 3
+    assert json.loads(command("tables"))["rep_assignments"] == 4
     assert "Sudo" in command("show", "lead_scores", "--lead", "2")

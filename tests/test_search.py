@@ -184,6 +184,16 @@ def test_effort_is_measured_so_that_unclustered_vectors_keep_their_recall(spark,
     assert 0.93 <= np.mean([hit in found[query] for query, ranking in exact.items() for hit in ranking]) < 1
 
 
+def test_a_cell_full_of_copies_gives_its_lowest_ids(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(cells, "SWOLLEN_FACTOR", 3)
+    store = made_up_store()
+    queries = [query for query in made_up_queries(store) if query["embedding"] == store[0]["embedding"]]
+    index.build_cell_index(warehouse, frame(spark, schemas.CHUNK, store), WIDTH)
+    hits = index.search_cell_index(warehouse, frame(spark, schemas.SEARCH_REQUEST, queries), effort=1, dimensions=WIDTH)
+    assert any("thinned" in file for file in hits.inputFiles())
+    assert rankings_of(hits) == best_five(brute_force(queries, store))
+
+
 def sample_rows(spark, data_dir, table):
     return [row for row in records(read_table(spark, data_dir, table)) if is_usable(row["embedding"])]
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from leadloom.session import CHECKPOINT_DIR, materialize, run_together, scratch_path
@@ -45,6 +46,20 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path, rows):
     assert by_key(table.read(), "key", "value") == {"0": "safe"}
 
 
+def test_a_write_that_another_overtakes_is_not_published(spark, tmp_path, rows, monkeypatch):
+    table, save = Table(spark, str(tmp_path), Layout(SCHEMA)), DataFrameWriter.save
+
+    def save_slowly(writer, *arguments):
+        monkeypatch.undo()
+        table.upsert(rows(("a", 1, "quick")))
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_slowly)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.replace(rows(("b", 1, "slow")))
+    assert by_key(table.read(), "key", "value") == {"a": "quick"}
+
+
 def test_replacing_deletes_nothing_and_spares_open_readers(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), Layout(SCHEMA))
     table.replace(rows(("a", 1, "first")))
@@ -97,6 +112,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_failing_step_spares_the_others(spark):
     done = []
-    with pytest.raises(ExceptionGroup, match="failed: broken"):
-        run_together(spark, {"broken": lambda: 1 / 0, "sound": lambda: done.append(spark.range(3).count())})
-    assert done == [3]
+    steps = {"broken": lambda: 1 / 0, "sound": lambda: done.append(spark.range(3).count())}
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, steps)
+    with pytest.raises(ExceptionGroup, match="failed: broken, also broken"):
+        run_together(spark, steps | {"also broken": steps["broken"]})
+    assert done == [3, 3]
