@@ -8,6 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +31,12 @@ Arguments = argparse.Namespace
 STREAMS = ("requests", "deliveries", "replies", "signal-health", "lead-state", "bursts")
 
 
-def _plug_in(kind: type) -> dict:
+def _plug_in(kind: type, package: str = "") -> dict:
     """The settings of an option that names an importable object of this kind."""
 
     def resolve(name: str) -> object:
         try:
-            found = pkgutil.resolve_name(name)
+            found = pkgutil.resolve_name(package + name)
         except (ImportError, AttributeError, ValueError) as failure:
             raise argparse.ArgumentTypeError(str(failure)) from failure
         if not isinstance(found, kind):
@@ -46,6 +47,7 @@ def _plug_in(kind: type) -> dict:
 
 
 OPTIONS = {
+    "--warehouse": {"required": True, "help": "the folder of the tables that the jobs write"},
     "--data": {"default": ".", "help": "the folder of input tables, by default the current one"},
     "--leads": {"help": "a folder of CSV exports, instead of the raw_leads input table"},
     "--lead-files": {"help": "a JSON file or folder of leads to score, instead of the loaded leads"},
@@ -61,6 +63,8 @@ OPTIONS = {
     "--lead": {"help": "only this lead id"},
     "--list-leads": {"action": "store_true", "help": "list the leads behind the passages"},
     "--every": {"help": "keep running, with a batch at this interval, such as '30 seconds'"},
+    "--output": {"help": "a new folder to write the whole result to"},
+    "query": {**_plug_in(Callable, "leadloom.queries."), "help": "such as leads:call_first_list"},
     "text": {"help": "what to search for"},
     "stream": {"choices": STREAMS},
     "table": {"choices": LAYOUTS, "metavar": "table"},
@@ -202,26 +206,46 @@ COMMANDS: dict[str, tuple[Callable[[Warehouse, Arguments], dict | None], str]] =
 }
 
 
+def _query(args: Arguments) -> None:
+    """Run a ready-made query on the input tables, and show its result or write it as Parquet."""
+    result = args.query(_session(), args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.limit or 20)
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _on_warehouse(command: Callable[[Warehouse, Arguments], dict | None], args: Arguments) -> None:
+    report = command(Warehouse(_session(), args.warehouse), args)
+    if report is not None:
+        print(json.dumps(report, indent=2, default=str))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser("leadloom", description="Lead scoring, routing and sales automation on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for name, (command, options) in COMMANDS.items():
-        subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subcommand.add_argument("--warehouse", required=True, help="the folder of the tables that the jobs write")
+
+    def add(name: str, purpose: str, run: Callable[[Arguments], None], options: str) -> None:
+        subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
         for option in options.split():
             subcommand.add_argument(option, **OPTIONS[option])
-        subcommand.set_defaults(command=command, as_of=datetime.now(UTC))
+        subcommand.set_defaults(run=run, as_of=datetime.now(UTC))
+
+    for name, (command, options) in COMMANDS.items():
+        add(name, command.__doc__, partial(_on_warehouse, command), f"--warehouse {options}")
+    add("query", _query.__doc__, _query, "query --data --limit --output")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
     args = build_parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session()
     try:
-        report = args.command(Warehouse(spark, args.warehouse), args)
+        args.run(args)
     except FileNotFoundError as missing:
         raise SystemExit(f"leadloom: {missing}") from missing
-    if report is not None:
-        print(json.dumps(report, indent=2, default=str))

@@ -37,7 +37,7 @@ def render(template: str, **values: Column) -> Column:
         if literal:
             pieces.append(F.lit(literal))
         if name:
-            pieces.append((values[name] if name in values else F.col(name)).cast("string"))
+            pieces.append(values.get(name, name))
     return F.concat(*pieces)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Protocol, runtime_checkable
 
@@ -68,14 +68,14 @@ class LanguageModel:
         replies = calls.read().select("call_id", "reply", "error")
         return skew_join(prompts.drop("model", "prompt"), replies, "call_id").drop("call_id")
 
-    def _waves(self, pending: DataFrame, tasks: int) -> list[DataFrame]:
+    def _waves(self, pending: DataFrame, tasks: int) -> Iterable[DataFrame]:
         rate = self.calls_per_second or tasks * UNLIMITED_CALLS_PER_TASK_SECOND
         count = math.ceil(pending.count() / (self.wave_size or rate * WAVE_SECONDS))
         if count <= 1:
             return [pending] * count
         numbered = pending.withColumn("wave", F.pmod(F.xxhash64("call_id"), F.lit(count))).hint("rebalance", "wave")
         numbered = materialize(numbered, "waves", partition_by="wave")
-        return [numbered.where(F.col("wave") == number).drop("wave") for number in range(count)]
+        return (numbered.where(F.col("wave") == number).drop("wave") for number in range(count))
 
     def _caller(self, tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         connect, pause = self.connect, tasks / self.calls_per_second if self.calls_per_second else 0

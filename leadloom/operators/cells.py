@@ -34,6 +34,9 @@ MAX_PASSES = 200
 # How many queries are answered exactly in order to choose the search effort.
 CALIBRATION_QUERIES = 256
 
+# Each visit shuffles a copy of the query. Beyond this share of the cells, the exact search is cheaper.
+WORTHWHILE_SHARE = 1 / 3
+
 # A cell this many times the typical size is searched for copies.
 SWOLLEN_FACTOR = 10
 
@@ -101,7 +104,8 @@ def effort_for_recall(queries: DataFrame, members: DataFrame, centres: Centres,
     sample = materialize(queries.sample(CALIBRATION_QUERIES / count, SEED), "calibration")
     truth = nearest(sample, members, k).select("query_id", "cell")
     ranks = truth.join(centres.ranked(sample, centres.count), ["query_id", "cell"])
-    return math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0])
+    effort = math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0])
+    return effort if effort <= WORTHWHILE_SHARE * centres.count else centres.count
 
 
 def _without_surplus_copies(members: DataFrame, centres: Centres, k: int) -> DataFrame:

@@ -7,9 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from leadloom import schemas
 from leadloom.functions import variants
 from leadloom.functions.numbers import INTEGER, clamp, parse_as
 from leadloom.functions.scales import COLD_TIER, ERROR_TIER, MAX_SCORE, MIN_SCORE, TIERS, tier_of
@@ -62,6 +60,7 @@ RECORD_DEFAULTS = {
     **dict.fromkeys(("top_signals", "rules_fired", "rule_reasons"), []),
     "tier": COLD_TIER,
 }
+RECORD_COLUMNS = ("lead_id", *RECORD_DEFAULTS, "scored_at")
 
 
 def with_prompts(leads: DataFrame, retriever: Retriever, template: str = JUDGE_PROMPT) -> DataFrame:
@@ -124,13 +123,13 @@ def with_record_defaults(records: DataFrame) -> DataFrame:
 
 
 def score(
-    judged: DataFrame, scored_at: Column, rules: Sequence[Rule] | None = None, keep: Sequence[str] = ()
+    judged: DataFrame, scored_at: Column, rules: Sequence[Rule] | None = None, columns: Sequence[str] = RECORD_COLUMNS
 ) -> DataFrame:
     """Turn scoring input with a `reply` or `error` into one score record per lead.
 
     The rules run on the model's score, even the 0 of an unreadable reply, and leave its tier alone.
     A lead without a reply gets tier 'Error' and no rules. Of several rows for one lead the lowest
-    final score is kept, then the last `row_no`. `keep` names further columns to pass through.
+    final score is kept, then the last `row_no`. Only the given `columns` are shuffled to decide that.
     """
     answered = F.col("reply").isNotNull()
     verdicts = parse_replies(judged).withColumnRenamed("score", "llm_score")
@@ -144,5 +143,5 @@ def score(
             "raw_llm_response": F.col("reply"),
         }
     )
-    records = with_record_defaults(records).select(*StructType.fromDDL(schemas.LEAD_SCORE).names, *keep, "row_no")
+    records = with_record_defaults(records).select(*columns, "row_no")
     return latest(records, ["lead_id"], [-F.col("final_score"), "row_no"]).drop("row_no")

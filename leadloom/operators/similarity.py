@@ -28,8 +28,9 @@ from leadloom.operators.relational import top_per_key
 # Store-wide queries are broadcast if they are at most this many, and this large together.
 MAX_BROADCAST_QUERIES, MAX_BROADCAST_BYTES = 8192, 32 << 20
 
-# A scope with more queries or passages than this is cut into tiles of about that size.
-TILE_QUERIES, TILE_PASSAGES = 4096, 8192
+# A scope with more queries or passages than this is cut into tiles, up to about so many for each task.
+TILE_QUERIES, TILE_PASSAGES = 8192, 4096
+TILES_PER_TASK = 4
 
 # The largest scopes, up to this many, are cut into tiles. Any others stream through one task each.
 MAX_TILED_SCOPES = 500_000
@@ -148,8 +149,11 @@ def _with_tiles(rows: DataFrame, scope: str) -> DataFrame:
     """Cut each crowded scope into a grid of `_tile`s, so that a query meets a passage in exactly one.
 
     A query goes to one row of the grid and a passage to one column. Other scopes are a single tile.
+    Each column costs a copy of the queries, and passages can stream through a task. So a grid gets
+    no more columns than it takes to give every task a few tiles.
     """
-    is_passage = F.col("_passage")
+    spark, is_passage = rows.sparkSession, F.col("_passage")
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     grids = (
         rows.groupBy(F.xxhash64(scope).alias("_grid"))
         .agg(
@@ -157,6 +161,7 @@ def _with_tiles(rows: DataFrame, scope: str) -> DataFrame:
             F.ceil(F.count_if(is_passage) / TILE_PASSAGES).alias("_width"),
         )
         .where(F.greatest("_height", "_width") > 1)
+        .withColumn("_width", F.least("_width", F.ceil(F.try_divide(F.lit(TILES_PER_TASK * tasks), "_height"))))
         .orderBy((F.col("_height") + F.col("_width")).desc(), "_grid")
         .limit(MAX_TILED_SCOPES)
     )

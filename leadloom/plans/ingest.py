@@ -50,18 +50,21 @@ def load_warehouse(warehouse: Warehouse, lead_source: str | DataFrame, transcrip
 
     def load_leads() -> dict:
         load = load_lead_export if isinstance(lead_source, DataFrame) else load_lead_csvs
-        counts = load(warehouse, lead_source) | prepare_leads(warehouse, as_of)
-        loaded = warehouse["raw_leads"].read()
-        return counts | {
-            "statistics": lead_reports.overview(loaded).first().asDict(),
-            "preview": [lead.asDict() for lead in lead_reports.preview_leads(loaded).collect()],
-        }
+        return load(warehouse, lead_source) | prepare_leads(warehouse, as_of) | _describe_leads(warehouse)
 
     load_texts = partial(load_transcripts, warehouse, transcript_folder)
     loads = run_together(warehouse.spark, {"leads": load_leads, "texts": load_texts})
     return warehouse.report("load_warehouse", {"tables": warehouse.table_names(), **loads["texts"], **loads["leads"]})
 
 
+def _describe_leads(warehouse: Warehouse) -> dict:
+    loaded = warehouse["raw_leads"].read()
+    return {
+        "statistics": lead_reports.overview(loaded).first().asDict(),
+        "preview": [lead.asDict() for lead in lead_reports.preview_leads(loaded).collect()],
+    }
+
+
 def audit_load(warehouse: Warehouse) -> DataFrame:
     """Count, from what was written, each loaded table's rows and distinct leads and what it left out."""
     raw_leads = warehouse["raw_leads"].read().select(leads.lead_id())

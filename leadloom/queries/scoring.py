@@ -112,7 +112,7 @@ def top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How leads would move between tiers if a new scoring run replaced the stored one."""
     judged = _recorded_judge(spark, data_dir).attach(_scoring_input(spark, data_dir))
-    new = scoring.score(judged, F.lit(run_time(spark)))
+    new = scoring.score(judged, F.lit(run_time(spark)), columns=("lead_id", "final_score", "tier"))
     return score_reports.tier_migration(read_table(spark, data_dir, "stored_scores"), new)
 
 

@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +66,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder shared by the whole cluster")
-        root = Path(tempfile.gettempdir()).as_uri()
-    path = f"{root.rstrip('/')}/leadloom-{label}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, path)
-    return path
+        root = f"file:{tempfile.gettempdir()}"
+    return filesystem.make_temporary_folder(spark, f"{root}/leadloom-{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:

@@ -65,10 +65,11 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that does not exist yet, to be removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that does not exist yet, to be removed when the application ends. Return its full path."""
     storage, location = _resolve(spark, path)
     if storage.exists(location):
         raise FileExistsError(path)
     storage.mkdirs(location)
     storage.deleteOnExit(location)
+    return storage.makeQualified(location).toString()

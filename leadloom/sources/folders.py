@@ -34,11 +34,12 @@ def pack(rows: DataFrame, path: str) -> DataFrame:
 def read_folder(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """The whole text of each UTF-8 file whose name matches the glob `pattern`.
 
-    Spark passes over empty files and names that start with '.' or '_'.
+    Empty files and names that start with '.' or '_' are passed over. Invalid bytes become U+FFFD.
     """
     # The binary source opens a small file several times faster than the whole-text one.
     files = spark.read.load(existing_path(spark, path), "binaryFile", pathGlobFilter=pattern).where("length > 0")
-    return pack(files.select(source_filename(), F.col("content").cast("string")), path)
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    return pack(files.select(source_filename(), text), path)
 
 
 def current_files(deliveries: DataFrame) -> DataFrame:

@@ -64,6 +64,6 @@ def score_replies(
             is_newer = F.col("stored").isNull() | (F.struct("replied_at", "reply_id") > F.col("stored"))
             newer = arrived.join(stored, "lead_id", "left").where(is_newer).drop("stored")
             judged = skew_join(prefilter(scoring_input, arrived, "lead_id"), newer, "lead_id", "inner")
-            table.upsert(scoring.score(judged, F.col("replied_at"), rules, keep=["reply_id"]))
+            table.upsert(scoring.score(judged, F.col("replied_at"), rules, table.schema.names))
 
     return start(warehouse, "replies", replies, write, every)

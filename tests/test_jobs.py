@@ -5,6 +5,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from leadloom import cli
 from leadloom.models.language import LanguageModel
@@ -98,3 +99,21 @@ def test_the_layers_run_one_by_one_from_the_command_line(spark, warehouse, tmp_p
     assert len(json.loads(command("compact", "rep_assignments"))["superseded"]) == 4
     assert json.loads(command("tables"))["rep_assignments"] == 4
     assert "Sudo" in command("show", "lead_scores", "--lead", "2")
+
+
+def test_a_query_runs_from_the_command_line_and_overwrites_nothing(spark, data_dir, tmp_path):
+    arguments = ["query", "leads:lead_quality_checks", "--data", data_dir, "--output", str(tmp_path / "checks")]
+    cli.main(arguments)
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(arguments)
+    assert pq.read_table(tmp_path / "checks").num_rows == 6
+
+
+def test_the_command_line_names_what_is_wrong(spark, warehouse, drop_folder, capsys):
+    with pytest.raises(SystemExit, match="input path does not exist: nowhere"):
+        cli.main(["load", "--warehouse", warehouse.root, "--leads", "nowhere", "--transcripts", drop_folder])
+    with pytest.raises(SystemExit, match="no table routing_decisions"):
+        cli.main(["dispatch", "--warehouse", warehouse.root])
+    with pytest.raises(SystemExit):
+        cli.main(["score", "--warehouse", warehouse.root, "--judge", "json:dumps"])
+    assert "json:dumps is no Model" in capsys.readouterr().err

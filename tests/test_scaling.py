@@ -48,13 +48,16 @@ def test_latest_and_top_rows_are_reduced_before_the_shuffle(skewed):
     assert re.search("WindowGroupLimit.*Partial", plan_of(best).split("Exchange")[1])
 
 
-def test_a_crowded_scope_is_cut_into_tiles_of_bounded_size(skewed, monkeypatch):
+@pytest.mark.parametrize("tiles_per_task, columns", [(4, 18), (0.01, 3)])
+def test_a_crowded_scope_is_cut_into_even_tiles(skewed, settings, monkeypatch, tiles_per_task, columns):
+    settings({"spark.sql.shuffle.partitions": "1000"})
+    monkeypatch.setattr(similarity, "TILES_PER_TASK", tiles_per_task)
     monkeypatch.setattr(similarity, "TILE_QUERIES", 500)
     monkeypatch.setattr(similarity, "TILE_PASSAGES", 1000)
     rows = skewed.withColumns({"query_id": F.col("id"), "_passage": F.col("id") % 10 != 0})
     sizes = similarity._with_tiles(rows, "key").groupBy("key", "_tile").count()
     tiles, largest = sizes.agg(F.count_if(F.col("key") == "hot"), F.max("count")).first()
-    assert tiles == 4 * 18 and largest < 1.2 * (500 + 1000)
+    assert tiles == 4 * columns and largest < 1.2 * (500 + 18_000 / columns)
 
 
 def test_a_few_wanted_leads_become_a_filter_on_the_scan(spark, data_dir):

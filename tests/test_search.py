@@ -172,16 +172,18 @@ def test_trained_cells_are_settled_and_their_index_searches_the_nearest_cells(sp
     assert rankings_of(index.search_cell_index(warehouse, asked, effort=1, dimensions=WIDTH)) == best_five(reachable)
 
 
-def test_effort_is_measured_so_that_unclustered_vectors_keep_their_recall(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("width, cells_help", [(8, True), (32, False)])
+def test_effort_is_measured_to_keep_the_recall_of_unclustered_vectors(spark, warehouse, monkeypatch, width, cells_help):
     monkeypatch.setattr(cells, "SAMPLE_PER_CELL", 10)
     random = np.random.default_rng(3)
-    store = [{"id": str(n), "embedding": vector} for n, vector in enumerate(random.normal(size=(1600, 32)).tolist())]
-    queries = [{"query_id": n, "embedding": vector} for n, vector in enumerate(random.normal(size=(600, 32)).tolist())]
-    index.build_cell_index(warehouse, frame(spark, schemas.CHUNK, store), 32)
+    store = [{"id": str(n), "embedding": random.normal(size=width).tolist()} for n in range(1600)]
+    queries = [{"query_id": n, "embedding": random.normal(size=width).tolist()} for n in range(600)]
+    index.build_cell_index(warehouse, frame(spark, schemas.CHUNK, store), width)
     asked = frame(spark, schemas.SEARCH_REQUEST, queries)
-    found = rankings_of(index.search_cell_index(warehouse, asked, dimensions=32))
+    found = rankings_of(index.search_cell_index(warehouse, asked, dimensions=width))
     exact = best_five(brute_force(queries, store))
-    assert 0.93 <= np.mean([hit in found[query] for query, ranking in exact.items() for hit in ranking]) < 1
+    recall = np.mean([hit in found[query] for query, ranking in exact.items() for hit in ranking])
+    assert 0.93 <= recall < 1 if cells_help else recall == 1
 
 
 def test_a_cell_full_of_copies_gives_its_lowest_ids(spark, warehouse, monkeypatch):
