@@ -98,7 +98,7 @@ def reads_true(flag: Column | str) -> Column:
 
 def normalize_newlines(text: Column | str) -> Column:
     """Turn each CRLF and each lone CR into LF."""
-    return F.regexp_replace(text, "\r\n?", "\n")
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
 def html_to_text(html: Column | str, decode_entities: bool = True) -> Column:

@@ -193,8 +193,11 @@ def assignments(resolved: DataFrame) -> DataFrame:
     )
 
 
-def with_crm_record(resolved: DataFrame) -> DataFrame:
-    """Add the nine-field CRM export as the struct `record` and as the JSON text `payload`."""
+def with_crm_record(resolved: DataFrame, prefix: str = "scoring") -> DataFrame:
+    """Add the nine-field CRM export as the struct `record` and as the JSON text `payload`.
+
+    The names of its two custom CRM properties start with `prefix`.
+    """
     names = F.col("_names")
     record = F.struct(
         stage_of(F.col("score")).alias("dealstage"),
@@ -204,8 +207,8 @@ def with_crm_record(resolved: DataFrame) -> DataFrame:
         or_else("company", "").alias("company"),
         F.get(names, 0).alias("firstname"),
         or_else(F.get(names, 1), "").alias("lastname"),
-        F.col("reason").alias("scoring_reason"),
-        F.lit(SCORING_VERSION).alias("scoring_version"),
+        F.col("reason").alias(f"{prefix}_reason"),
+        F.lit(SCORING_VERSION).alias(f"{prefix}_version"),
     )
     return (
         resolved.withColumn("_names", F.split(squeeze("contact"), " ", 2))

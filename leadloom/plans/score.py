@@ -13,7 +13,7 @@ from leadloom.operators import leads, routing, scoring
 from leadloom.operators.context import Retriever
 from leadloom.operators.guardrails import Rule
 from leadloom.plans.ingest import read_lead_files
-from leadloom.session import cached, run_together
+from leadloom.session import materialize, run_together
 from leadloom.sources.folders import read_folder
 from leadloom.sources.warehouse import Warehouse
 
@@ -58,10 +58,9 @@ def store_scores(warehouse: Warehouse, scores: DataFrame) -> dict:
 
     Null fields take their defaults. A record without a `lead_id` is skipped and counted.
     """
-    usable = F.col("lead_id").isNotNull()
-    with cached(scores) as batch:
-        warehouse["lead_scores"].upsert(scoring.with_record_defaults(batch.where(usable)))
-        counts = batch.agg(F.count_if(usable).alias("rows_written"), F.count_if(~usable).alias("rows_skipped")).first()
+    batch, usable = materialize(scores, "scores"), F.col("lead_id").isNotNull()
+    warehouse["lead_scores"].upsert(scoring.with_record_defaults(batch.where(usable)))
+    counts = batch.agg(F.count_if(usable).alias("rows_written"), F.count_if(~usable).alias("rows_skipped")).first()
     return warehouse.report("store_scores", counts.asDict())
 
 

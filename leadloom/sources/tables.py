@@ -25,7 +25,7 @@ MAX_BATCHES = 16
 
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"},
 }
 
 

@@ -13,7 +13,7 @@ from leadloom.functions.dates import utc_hour
 from leadloom.operators import actions, activity_reports, bursts, signals
 from leadloom.session import cached
 from leadloom.sources.warehouse import Warehouse
-from leadloom.streaming.runner import start
+from leadloom.streaming.runner import one_part_per_core, start
 
 
 def track_signal_health(
@@ -28,7 +28,7 @@ def track_signal_health(
 
     def write(batch: DataFrame) -> None:
         screened = signals.screen_webhooks(batch.distinct(), secret).withColumn("hour_start", utc_hour("received_at"))
-        with cached(screened.select(verdicts.schema.names)) as arrived:
+        with cached(one_part_per_core(screened.select(verdicts.schema.names))) as arrived:
             verdicts.append_new(arrived, ["request_id"], "hour_start")
             hours = activity_reports.signal_health(verdicts.read_span_of(arrived, "hour_start"))
         warehouse["signal_health"].upsert(hours)

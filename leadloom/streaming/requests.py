@@ -16,7 +16,7 @@ from leadloom.operators import actions, signals
 from leadloom.plans.dispatch import HANDLERS, Handler, handler_steps, quarantine_requests
 from leadloom.session import cached, run_together
 from leadloom.sources.warehouse import Warehouse
-from leadloom.streaming.runner import start
+from leadloom.streaming.runner import one_part_per_core, start
 
 
 def dispatch_requests(
@@ -78,7 +78,7 @@ def _act(warehouse: Warehouse, screened: DataFrame, pools: DataFrame, handlers:
             "body": F.when(~accepted, F.col("body")),
         }
     )
-    with cached(actions.resolve(requests, pools)) as resolved:
+    with cached(one_part_per_core(actions.resolve(requests, pools))) as resolved:
         effects = actions.with_effects(resolved, tuple(handlers))
         receipts = effects.withColumn("lead_id", F.when(accepted, F.col("lead_id")))
         bookkeeping = {

@@ -22,3 +22,8 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def one_part_per_core(rows: DataFrame) -> DataFrame:
+    """Gather a shuffled micro-batch into few partitions, so that each table does not get hundreds of tiny files."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

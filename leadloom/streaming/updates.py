@@ -17,7 +17,7 @@ from leadloom.plans.index import embed_for_index
 from leadloom.session import cached, run_together
 from leadloom.sources import transcripts
 from leadloom.sources.warehouse import Warehouse
-from leadloom.streaming.runner import start
+from leadloom.streaming.runner import one_part_per_core, start
 
 
 def index_deliveries(
@@ -58,7 +58,7 @@ def score_replies(
     table = warehouse["lead_scores"]
 
     def write(batch: DataFrame) -> None:
-        with cached(RecordedReplies(batch).by_lead()) as arrived:
+        with cached(one_part_per_core(RecordedReplies(batch).by_lead())) as arrived:
             stored = prefilter(table.read(), arrived, "lead_id") if table.exists() else table.read()
             stored = stored.selectExpr("lead_id", "struct(scored_at AS replied_at, reply_id) AS stored")
             is_newer = F.col("stored").isNull() | (F.struct("replied_at", "reply_id") > F.col("stored"))

@@ -92,8 +92,8 @@ def test_append_new_writes_each_identity_once(spark, tmp_path, rows):
     assert by_key(table.read(), "key", "value") == {"a": "x", "b": "y"}
 
 
-def test_json_tables_keep_nulls_empty_text_and_microseconds(spark, tmp_path, rows):
-    original = rows(("a", 1.000001, None), ("b", 2, ""), ("c", 3, 'line\r\n"👍"\x00'))
+def test_json_tables_keep_nulls_empty_text_and_exact_times(spark, tmp_path, rows):
+    original = rows(("a", 1.000001, None), ("b", -5e9, ""), ("c", 3, 'line\r\n"👍"\x00'))
     written = Table(spark, str(tmp_path), Layout(SCHEMA, format="json")).replace(original)
     assert records(written.orderBy("key")) == records(original)
 
