@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leadloom.models.encoders import HASHED_WORDS, Encoder
 from leadloom.models.language import Model, RecordedReplies
+from leadloom.models.services import Service
 from leadloom.operators import search
 from leadloom.operators.context import Retriever
 from leadloom.plans import dispatch, full_run, index, ingest, mart, route, score
@@ -57,6 +58,7 @@ OPTIONS = {
     "--judge": {**_plug_in(Model), "help": "the scoring model, by default the judge_replies input table"},
     "--analyst": {**_plug_in(Model), "help": "a model that summarises leads"},
     "--strategist": {**_plug_in(Model), "help": "a model that may overrule the route rules"},
+    "--chat": {**_plug_in(Service), "required": True, "help": "the Service that posts one alert"},
     "--rebuild": {"action": "store_true", "help": "start from an empty index"},
     "--min-score": {"type": int, "default": 0, "help": "the lowest score to route"},
     "--limit": {"type": int, "help": "take only so many"},
@@ -137,6 +139,12 @@ def _dispatch(warehouse: Warehouse, args: Arguments) -> dict:
     return dispatch.dispatch_decisions(warehouse, _pools(warehouse, args))
 
 
+def _send_alerts(warehouse: Warehouse, args: Arguments) -> dict:
+    """Post the outbox's alerts that have not been posted yet."""
+    _written(warehouse, "alert_outbox")
+    return dispatch.deliver_alerts(warehouse, args.chat)
+
+
 def _stream(warehouse: Warehouse, args: Arguments) -> dict:
     """Process what has arrived in an input table since the last time."""
 
@@ -198,6 +206,7 @@ COMMANDS: dict[str, tuple[Callable[[Warehouse, Arguments], dict | None], str]] =
     "score": (_score, "--data --lead-files --as-of --encoder --judge"),
     "route": (_route, "--as-of --encoder --analyst --strategist --min-score --limit"),
     "dispatch": (_dispatch, "--data"),
+    "send-alerts": (_send_alerts, "--chat"),
     "stream": (_stream, "stream --data --encoder --every"),
     "search": (_search, "text --encoder --lead --limit --list-leads"),
     "show": (_show, "table --lead --limit"),

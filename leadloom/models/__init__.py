@@ -1 +1 @@
-"""Adapters through which a caller's sentence encoder and language models run inside Spark tasks."""
+"""Adapters through which a caller's sentence encoder, language models and other services run inside Spark tasks."""

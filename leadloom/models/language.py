@@ -6,25 +6,18 @@ answer twice. So replies are written to a call log first, and later steps read o
 
 from __future__ import annotations
 
-import math
-import time
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Protocol, runtime_checkable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom import schemas
 from leadloom.functions.text import strip
+from leadloom.models.services import Service
 from leadloom.operators.relational import latest, skew_join
 from leadloom.session import materialize
 from leadloom.sources.tables import Table
 
-# How long a wave of calls should last, and the pace assumed of a model that has no rate limit.
-WAVE_SECONDS, UNLIMITED_CALLS_PER_TASK_SECOND = 300, 100
-
 
 @runtime_checkable
 class Model(Protocol):
@@ -34,69 +27,21 @@ class Model(Protocol):
         """Replace the `prompt` of each row by its `reply` and `error`, and record the call in `calls`."""
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """A model that is called over the network, or runs, inside Spark tasks.
-
-    name: identifies the model in the call log. A prompt is sent to a model of one name only once.
-    connect: called once in each task; returns a function from a prompt to the reply text.
-    calls_per_second: the most calls that all tasks together start in a second; None for no limit.
-    concurrency: how many tasks call the model at a time; None for one per core of the cluster.
-    wave_size: about how many calls are made between two commits to the log, and so the most that
-        a crash can cause to be repeated. By default five minutes' worth at the given rate.
-    retry_failed: whether prompts whose logged call failed are sent again.
-    """
-
-    name: str
-    connect: Callable[[], Callable[[str], str]]
-    calls_per_second: float | None = None
-    concurrency: int | None = None
-    wave_size: int | None = None
-    retry_failed: bool = False
+class LanguageModel(Service):
+    """A service that turns a prompt into a reply. A prompt is sent to a model of one name only once."""
 
     def ask(self, prompts: DataFrame, calls: Table) -> DataFrame:
         """Send the prompts that `calls` does not yet hold, and give every row its reply or error."""
         prompts = materialize(_with_call_id(prompts, self.name), "prompts")
         pending = prompts.select("call_id", "model", "prompt")
         if calls.exists():
-            settled = calls.read().where(F.col("error").isNull() | F.lit(not self.retry_failed))
-            pending = materialize(skew_join(pending, settled.select("call_id"), "call_id", "left_anti"), "pending")
-        tasks = self.concurrency or prompts.sparkSession.sparkContext.defaultParallelism
-        for wave in self._waves(pending, tasks):
-            dealt_out = wave.distinct().repartition(tasks, "call_id")
-            calls.upsert(dealt_out.mapInArrow(self._caller(tasks), schemas.MODEL_CALL))
+            settled = self.settled(calls.read()).select("call_id")
+            pending = materialize(skew_join(pending, settled, "call_id", "left_anti"), "pending")
+        for wave in self.call(pending, "call_id", "prompt"):
+            calls.upsert(wave)
         replies = calls.read().select("call_id", "reply", "error")
         return skew_join(prompts.drop("model", "prompt"), replies, "call_id").drop("call_id")
 
-    def _waves(self, pending: DataFrame, tasks: int) -> Iterable[DataFrame]:
-        rate = self.calls_per_second or tasks * UNLIMITED_CALLS_PER_TASK_SECOND
-        count = math.ceil(pending.count() / (self.wave_size or rate * WAVE_SECONDS))
-        if count <= 1:
-            return [pending] * count
-        numbered = pending.withColumn("wave", F.pmod(F.xxhash64("call_id"), F.lit(count))).hint("rebalance", "wave")
-        numbered = materialize(numbered, "waves", partition_by="wave")
-        return (numbered.where(F.col("wave") == number).drop("wave") for number in range(count))
-
-    def _caller(self, tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        connect, pause = self.connect, tasks / self.calls_per_second if self.calls_per_second else 0
-
-        def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            complete, not_before = connect(), time.monotonic() + pause
-            for batch in batches:
-                replies, errors = [None] * len(batch), [None] * len(batch)
-                for row, prompt in enumerate(batch["prompt"].to_pylist()):
-                    if pause:
-                        time.sleep(max(not_before - time.monotonic(), 0))
-                        not_before = time.monotonic() + pause
-                    try:
-                        replies[row] = complete(prompt).strip().encode(errors="replace")
-                    except Exception as failure:
-                        errors[row] = (str(failure) or type(failure).__name__).encode(errors="replace")
-                batch = batch.append_column("reply", pa.array(replies, "string"))
-                yield batch.append_column("error", pa.array(errors, "string"))
-
-        return call
-
 
 @dataclass(frozen=True)
 class RecordedReplies:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import or_else
+from leadloom.models.services import Service
 from leadloom.operators import actions, signals
 from leadloom.session import cached, materialize, run_together
-from leadloom.sources.warehouse import Warehouse
+from leadloom.sources.warehouse import ALERT_KEY, Warehouse
 
 # A handler takes the resolved requests that list its action and returns the rows it wrote.
 # Given the same requests again, it must leave its table as it is.
@@ -31,7 +32,7 @@ def store_crm_events(warehouse: Warehouse, resolved: DataFrame) -> DataFrame:
 def store_alerts(warehouse: Warehouse, resolved: DataFrame) -> DataFrame:
     """Add the requests' due alerts to the outbox, except those that it already holds."""
     messages = actions.alert_messages(resolved)
-    return warehouse["alert_outbox"].append_new(messages, ["request_id", "lead_id", "requested_at"], "requested_at")
+    return warehouse["alert_outbox"].append_new(messages, ALERT_KEY, "requested_at")
 
 
 HANDLERS: Mapping[str, Handler] = {
@@ -74,6 +75,20 @@ def decision_effects(warehouse: Warehouse, pools: DataFrame) -> DataFrame:
     return effects.withColumn("stored", or_else("stored", False))
 
 
+def deliver_alerts(warehouse: Warehouse, chat: Service) -> dict:
+    """Hand the payload of each outbox alert that is not yet settled to `chat`, and keep the outcome.
+
+    `alert_deliveries` gets the status 'ok' or 'error'. The report counts both over that whole table.
+    """
+    deliveries = warehouse["alert_deliveries"]
+    pending = warehouse["alert_outbox"].read().join(chat.settled(deliveries.read()), list(ALERT_KEY), "left_anti")
+    failed = F.col("error").isNotNull()
+    for wave in chat.call(materialize(pending.select(*ALERT_KEY, "payload"), "alerts"), "request_id", "payload"):
+        deliveries.upsert(wave.withColumn("status", F.when(failed, actions.ERROR).otherwise(actions.OK)))
+    counts = deliveries.read().agg(F.count_if(~failed).alias("delivered"), F.count_if(failed).alias("failed"))
+    return warehouse.report("deliver_alerts", counts.first().asDict())
+
+
 def backfill(warehouse: Warehouse, requests: DataFrame, pools: DataFrame, handle: Handler, batches: int = 2) -> None:
     """Work through a whole request log for one action, in batches that follow the order of logging.
 

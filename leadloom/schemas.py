@@ -111,6 +111,8 @@ ALERT = """
     request_id BIGINT, status STRING, mode STRING, lead_id STRING, score INT, payload STRING,
     requested_at TIMESTAMP"""
 
+ALERT_DELIVERY = "request_id BIGINT, lead_id STRING, requested_at TIMESTAMP, status STRING, reply STRING, error STRING"
+
 RECEIPT = """
     request_id BIGINT, endpoint STRING, status STRING, event STRING, lead_id STRING, assignment_id STRING,
     rep STRING, event_id STRING, stage STRING, alert_status STRING, errors ARRAY<STRING>,

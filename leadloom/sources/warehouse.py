@@ -18,6 +18,9 @@ from leadloom.sources.tables import Layout, Table
 
 log = logging.getLogger("leadloom")
 
+# Requests from different sources may share an id, so an alert is known by its lead and time too.
+ALERT_KEY = ("request_id", "lead_id", "requested_at")
+
 LAYOUTS = {
     "raw_leads": Layout(schemas.RAW_LEAD, optional=("filename", "phone", "notes", "description", "last_activity_date")),
     "raw_transcripts": Layout(schemas.TRANSCRIPT),
@@ -36,6 +39,7 @@ LAYOUTS = {
     "rep_assignments": Layout(schemas.ASSIGNMENT, ("id",), ("assigned_at", "request_id")),
     "crm_events": Layout(schemas.CRM_EVENT, ("event_id",), ("created_at", "request_id")),
     "alert_outbox": Layout(schemas.ALERT),
+    "alert_deliveries": Layout(schemas.ALERT_DELIVERY, ALERT_KEY),
     "request_receipts": Layout(schemas.RECEIPT),
     "webhook_verdicts": Layout(schemas.WEBHOOK_VERDICT),
     "signal_health": Layout(schemas.SIGNAL_HEALTH, ("hour_start",)),

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+from dataclasses import replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadloom import schemas
+from leadloom.models.services import Service
 from leadloom.operators import actions, activity_reports, reps, sequences
 from leadloom.plans import dispatch
 from tests.support import POOLS, assert_same_rows, at, by_key, frame, pools, records, request
@@ -114,6 +116,29 @@ def test_a_failing_handler_spares_the_others(spark, warehouse):
     assert warehouse.row_counts() == {"alert_outbox": 1, "crm_events": 1, "rep_assignments": 1}
 
 
+def test_each_alert_is_posted_once_and_a_failed_one_again_only_on_request(spark, warehouse, tmp_path):
+    outage, posted = tmp_path / "outage", tmp_path / "posted"
+
+    def post(payload):
+        if "Unlucky" in payload and outage.exists():
+            raise ConnectionError("chat is down")
+        with posted.open("a") as channel:
+            print(json.loads(payload)["blocks"][0]["text"]["text"].split()[-1], file=channel)
+        return "accepted"
+
+    companies = ["Lucky", "Lucky", "Unlucky"]
+    requests = (request(number, "a", "alert", score=90, company=name) for number, name in enumerate(companies))
+    dispatch.store_alerts(warehouse, resolved(spark, *requests))
+    chat = Service("chat", lambda: post, concurrency=1)
+
+    outage.touch()
+    assert dispatch.deliver_alerts(warehouse, chat) == {"delivered": 2, "failed": 1}
+    outage.unlink()
+    assert dispatch.deliver_alerts(warehouse, chat) == {"delivered": 2, "failed": 1}
+    assert dispatch.deliver_alerts(warehouse, replace(chat, retry_failed=True)) == {"delivered": 3, "failed": 0}
+    assert posted.read_text().split() == companies
+
+
 def test_waiting_starts_at_the_score_and_requests_without_a_lead_end_nobodys(spark):
     scores = [{"lead_id": lead, "final_score": 70, "scored_at": at(10.6)} for lead in ("a", "unknown")]
     times = {1: ("a", 10.5), 3: ("a", 12.5), 2: ("a", 12.5), 4: (None, 11)}
