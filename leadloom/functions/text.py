@@ -18,7 +18,8 @@ WHITESPACE = (
 # The same characters for use inside a class of a regular expression.
 SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
-# The entities decoded in email bodies, in the order in which they are replaced.
+# A tag in an email body, and the entities that are decoded there, in the order of their replacement.
+HTML_TAG = "<[^>]+>"
 HTML_ENTITIES = {"&#39;": "'", "&lt;": "<", "&gt;": ">", "&amp;": "&", "&nbsp;": " "}
 
 
@@ -103,7 +104,8 @@ def normalize_newlines(text: Column | str) -> Column:
 
 def html_to_text(html: Column | str, decode_entities: bool = True) -> Column:
     """Replace each tag by a space, decode the common entities and strip the ends. Null gives ''."""
-    text = F.regexp_replace(or_else(html, ""), "<[^>]++>", " ")
+    # Each match starts where the last one ended. Searching afresh from every unclosed '<' would be quadratic.
+    text = F.regexp_replace(or_else(html, ""), rf"\G((?:[^<]++|<>)*+){HTML_TAG}", "$1 ")
     if decode_entities:
         for entity, character in HTML_ENTITIES.items():
             text = F.replace(text, F.lit(entity), F.lit(character))

@@ -1,8 +1,10 @@
 """Column expressions on boundary and odd values."""
 
 import math
+import re
 import sys
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -64,6 +66,13 @@ def test_html_entities_are_decoded_once_each_in_order(spark):
     check(spark, text.html_to_text, cases)
 
 
+def test_tags_are_found_as_a_plain_pattern_finds_them_but_in_linear_time(spark):
+    texts = ["".join(characters) for characters in product("<>a", repeat=7)]
+    assert evaluate(spark, text.html_to_text, texts) == [re.sub("<[^>]+>", " ", html).strip() for html in texts]
+    unclosed = "<>" * 200_000 + "<" * 500_000
+    assert evaluate(spark, text.html_to_text, ["<p>" + unclosed]) == [unclosed]
+
+
 def test_flags_and_capitals(spark):
     check(spark, text.reads_true, {" TRUE ": True, "true": True} | dict.fromkeys(["\ttrue", "yes", "1", None], False))
     check(spark, text.capitalize, {"very HIGH": "Very high", "": "", "élevé": "Élevé"})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.operators import similarity
 from leadloom.operators.relational import latest, prefilter, skew_join, top_per_key
-from leadloom.queries import actions, documents, routing, scoring, search, signals
+from leadloom.queries import actions, documents, leads, routing, scoring, search, signals
 from leadloom.sources.dataset import read_table
 from tests.support import final_plan
 
@@ -93,3 +93,14 @@ def test_context_retrieval_reads_no_stored_vectors(spark, data_dir, settings):
 def test_a_store_wide_search_shuffles_only_its_hits(spark, data_dir):
     above, below = plan_of(search.semantic_search(spark, data_dir)).split("MapInArrow")
     assert (above.count("Exchange"), below.count("Exchange")) == (1, 0)
+
+
+@pytest.mark.parametrize("query", [scoring.hot_leads, leads.duplicate_lead_groups, search.lead_scoped_search])
+def test_a_result_survives_the_loss_of_every_executors_shuffle_files(spark, data_dir, settings, query):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = query(spark, data_dir)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert spark._jsc.getPersistentRDDs().isEmpty()
+    assert sorted(result.collect()) == sorted(before)
