@@ -6,6 +6,7 @@ import argparse
 import json
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -99,6 +100,7 @@ def _retriever(warehouse: Warehouse, args: Arguments) -> Retriever:
 
 def _run(warehouse: Warehouse, args: Arguments) -> dict:
     """Run all layers, from leads and transcripts to actions."""
+    print(f"To resume this run, repeat the command with --as-of {args.as_of.isoformat()}", file=sys.stderr)
     inputs = _lead_source(warehouse, args), args.transcripts, _pools(warehouse, args), _judge(warehouse, args)
     return full_run.run_all_layers(warehouse, *inputs, args.as_of, args.encoder, args.analyst, args.strategist)
 

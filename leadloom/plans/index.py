@@ -68,7 +68,10 @@ def open_retriever(warehouse: Warehouse, encoder: Encoder = HASHED_WORDS) -> Ret
     chunks = warehouse["chunk_index"].read()
     if encoder == HASHED_WORDS:
         return Retriever(chunks)
-    return Retriever(chunks.where(F.col("encoder") == encoder.name), encoder, reuse_vectors=True)
+    comparable = chunks.where(F.col("encoder") == encoder.name)
+    if comparable.isEmpty() and not chunks.isEmpty():
+        raise ValueError(f"no chunk of the index was embedded by {encoder.name}; index the documents with it first")
+    return Retriever(comparable, encoder, reuse_vectors=True)
 
 
 def train_cells(warehouse: Warehouse, chunks: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:

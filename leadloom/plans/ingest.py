@@ -15,9 +15,9 @@ from leadloom.sources.folders import read_folder
 from leadloom.sources.warehouse import Warehouse
 
 
-def load_lead_csvs(warehouse: Warehouse, folder: str) -> dict:
+def load_lead_csvs(warehouse: Warehouse, folder: str, multi_line: bool = True) -> dict:
     """Replace `raw_leads` by the good records of the CSV exports in `folder`, and quarantine the bad ones."""
-    with cached(lead_files.read_csv_records(warehouse.spark, folder)) as records:
+    with cached(lead_files.read_csv_records(warehouse.spark, folder, multi_line)) as records:
         good, bad = lead_files.accepted(records), lead_files.rejected(records)
         counts = warehouse.replace(raw_leads=good, rejected_lead_records=bad)
     return warehouse.report("load_lead_csvs", counts)

@@ -32,12 +32,15 @@ JSON_LEAD_FIELDS = {
 }
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Every record of the `*.csv` exports at `path`, typed, with its `filename` and a `row_no`.
 
     A record is bad if it has the wrong number of fields, or a number or date that cannot be read.
     Then `reason` says why and `content` keeps its text; both are null for a good record. `row_no`
     is unique and rises through each file.
+
+    A file whose fields may hold line breaks can only be read from its start, by one task. For huge
+    exports that are known to have none, turn `multi_line` off and Spark splits them.
     """
     fields = StructType.fromDDL(schemas.LEAD_RECORD)
     first, last = fields.names[0], fields.names[-1]
@@ -49,7 +52,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
         columnNameOfCorruptRecord="misshapen",
         pathGlobFilter="*.csv",
         header=True,
-        multiLine=True,
+        multiLine=multi_line,
         escape='"',
         charToEscapeQuoteEscaping='"',
         lineSep="\n",

@@ -70,6 +70,9 @@ def test_a_callers_encoder_builds_and_searches_the_index(spark, warehouse):
     by_letters = Encoder("letters", lambda: count_letters, dimensions=2, batch_size=2)
     texts = {"a.txt": "z" * 30, "b.txt": "t" * 30, "c.txt": "zt" * 15}
     index.index_documents(warehouse, calls(spark, {"other.txt": "embedded by another encoder"}), AS_OF)
+    with pytest.raises(ValueError, match="embedded by letters"):
+        index.open_retriever(warehouse, by_letters)
+
     index.index_documents(warehouse, calls(spark, texts), AS_OF, by_letters)
     retriever = index.open_retriever(warehouse, by_letters)
     [found] = records(retriever.add_context(frame(spark, "lead_id STRING", [("1",)]), context.PLAIN))

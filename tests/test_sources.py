@@ -64,6 +64,16 @@ def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path):
     assert by_key(lead_files.accepted(lead_files.read_csv_records(spark, tmp_path)), "id", "name") == names
 
 
+def test_one_export_without_line_breaks_in_fields_is_read_by_many_tasks(warehouse, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "10k"})
+    lines = [CSV_HEADER, *(csv_record(id=str(number)) for number in range(2000)), "", "2,short", csv_record(id="x")]
+    folder = write_files(tmp_path / "drop", {"huge.csv": "\r\n".join(lines)})
+    assert ingest.load_lead_csvs(warehouse, folder, multi_line=False) == {"raw_leads": 2000, "rejected_lead_records": 2}
+    loaded = warehouse["raw_leads"].read()
+    assert len(loaded.inputFiles()) > 1
+    assert [row["id"] for row in loaded.orderBy("row_no").collect()] == list(range(2000))
+
+
 def test_a_record_of_endless_fields_stops_no_load(warehouse, tmp_path):
     folder = write_files(tmp_path / "drop", {"wide.csv": "\n".join([CSV_HEADER, "x," * 50_000, csv_record()])})
     assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": 1, "rejected_lead_records": 1}
