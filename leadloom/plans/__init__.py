@@ -1,4 +1,4 @@
-"""Batch jobs: each composes operators, writes warehouse tables and returns a report of its figures.
+"""Batch jobs: each composes operators, writes warehouse tables and reports its figures.
 
 Every job can be run again after a stop or a success; the tables end up the same.
 """

@@ -12,6 +12,8 @@ from leadloom.models.language import Model
 from leadloom.operators import leads, routing, scoring
 from leadloom.operators.context import Retriever
 from leadloom.operators.guardrails import Rule
+from leadloom.operators.relational import skew_join
+from leadloom.operators.score_reports import outdated_scores
 from leadloom.plans.ingest import read_lead_files
 from leadloom.session import materialize, run_together
 from leadloom.sources.folders import read_folder
@@ -53,6 +55,28 @@ def score_lead_files(
     return score_leads(warehouse, leads.file_scoring_input(file_leads, as_of), retriever, judge, as_of, rules)
 
 
+def rescore_outdated(
+    warehouse: Warehouse,
+    raw_leads: DataFrame,
+    transcripts: DataFrame,
+    retriever: Retriever,
+    judge: Model,
+    as_of: datetime,
+    rules: Sequence[Rule] | None = None,
+) -> DataFrame:
+    """`score_leads` for only the leads whose stored score is missing or outdated.
+
+    Returns those leads with the `cause`, their `old_score`, and their new `final_score` and `tier`.
+    """
+    table = warehouse["lead_scores"]
+    before = table.read()
+    due = materialize(outdated_scores(raw_leads, before, transcripts).select("lead_id", "cause"), "outdated")
+    rows = skew_join(leads.scoring_input(raw_leads, as_of), due, "lead_id", "left_semi")
+    score_leads(warehouse, materialize(rows, "leads"), retriever, judge, as_of, rules)
+    old = before.select("lead_id", F.col("final_score").alias("old_score"))
+    return due.join(old, "lead_id", "left").join(table.last_batch().select("lead_id", "final_score", "tier"), "lead_id")
+
+
 def store_scores(warehouse: Warehouse, scores: DataFrame) -> dict:
     """Upsert score records from any source, one per lead, into `lead_scores` as one batch.
 

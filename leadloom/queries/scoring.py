@@ -25,6 +25,10 @@ def _recorded_judge(spark: SparkSession, data_dir: str) -> RecordedReplies:
     return RecordedReplies(read_table(spark, data_dir, "judge_replies"))
 
 
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transcripts.from_deliveries(read_table(spark, data_dir, "transcript_files", spread=True))
+
+
 def _with_stored_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_scores").select("lead_id", "llm_score")
     return skew_join(_scoring_input(spark, data_dir), stored, "lead_id").fillna({"llm_score": 0})
@@ -124,5 +128,12 @@ def judge_reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def leads_to_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads whose stored score is missing or outdated, so that the next run can skip the rest."""
     raw_leads, scores = read_table(spark, data_dir, "raw_leads"), read_table(spark, data_dir, "stored_scores")
-    landed = transcripts.from_deliveries(read_table(spark, data_dir, "transcript_files", spread=True))
-    return score_reports.outdated_scores(raw_leads, scores, landed)
+    return score_reports.outdated_scores(raw_leads, scores, _landed(spark, data_dir))
+
+
+def rescore_outdated_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score only the missing and outdated leads into a copy of the store, and show how each one moved."""
+    warehouse, retriever = Warehouse.temporary(spark), Retriever(read_table(spark, data_dir, "stored_chunks"))
+    warehouse["lead_scores"].replace(read_table(spark, data_dir, "stored_scores"))
+    known = read_table(spark, data_dir, "raw_leads"), _landed(spark, data_dir)
+    return score.rescore_outdated(warehouse, *known, retriever, _recorded_judge(spark, data_dir), run_time(spark))

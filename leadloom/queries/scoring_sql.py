@@ -177,3 +177,7 @@ SELECT lead_id, cause, scored_at, new_documents FROM (
     LATERAL (SELECT CASE WHEN unscored THEN 'never_scored' WHEN failed THEN 'failed' WHEN moved THEN 'stage_changed'
         WHEN new_documents > 0 THEN 'new_context' END AS cause)
 WHERE cause IS NOT NULL"""
+
+RESCORE_OUTDATED_LEADS = f"""
+SELECT lead_id, cause, o.final_score AS old_score, n.final_score, n.tier
+FROM ({LEADS_TO_RESCORE}) JOIN ({CRM_SCORES}) n USING (lead_id) LEFT JOIN stored_scores o USING (lead_id)"""

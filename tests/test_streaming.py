@@ -155,8 +155,12 @@ def test_a_late_request_joins_two_bursts_or_moves_a_start(warehouse, feed):
         "action_queue",
         lambda stream: activity.track_bursts(warehouse, stream),
         [
-            *(asked(1, 10), asked(2, 70, score=5), request(3, "a", second=just_too_late)),
-            *(asked(4, 600), asked(5, 900), request(6, None)),
+            asked(1, 10),
+            asked(2, 70, score=5),
+            request(3, "a", second=just_too_late),
+            asked(4, 600),
+            asked(5, 900),
+            request(6, None),
         ],
         [asked(7, 40), asked(8, 40), asked(9, 590)],
     )
