@@ -93,6 +93,9 @@ def build_cell_index(warehouse: Warehouse, chunks: DataFrame, dimensions: int =
         centres = _read_centres(trained)
     else:
         centres = cells.place_centres(vectors, chunks.count())
+    if warehouse["cell_directory"].exists():
+        # Without a directory searches are exact, so a stop from here on costs speed but no recall.
+        warehouse["cell_directory"].replace(centres.table.where(F.lit(False)))
     members = warehouse["cell_members"].replace(centres.assign(vectors).sortWithinPartitions("cell"))
     sizes = members.groupBy("cell").agg(F.count("*").alias("members"))
     directory = centres.table.select("cell", "centre").join(sizes, "cell")

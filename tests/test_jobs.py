@@ -32,7 +32,7 @@ def drop_folder(tmp_path):
     export = [
         CSV_HEADER,
         csv_record(id="1", company="Nordo", email="a@nordo.example", last_activity_days="3"),
-        csv_record(id="2", company="Sudo", email="b@sudo.example", deal_stage="Closed Won", last_activity_days="9"),
+        csv_record(id="2", company="Sudo", email="b@sudo.example", deal_stage="Closed Won", last_activity_days="12"),
         csv_record(id="3", company="Unlucky"),
         csv_record(id=""),
     ]

@@ -196,6 +196,17 @@ def test_a_cell_full_of_copies_gives_its_lowest_ids(spark, warehouse, monkeypatc
     assert rankings_of(hits) == best_five(brute_force(queries, store))
 
 
+def test_a_rebuild_that_stops_half_way_leaves_searches_exact(spark, warehouse, monkeypatch):
+    store = made_up_store()
+    queries = made_up_queries(store)
+    index.build_cell_index(warehouse, frame(spark, schemas.CHUNK, store[100:]), WIDTH)
+    monkeypatch.setattr(warehouse, "replace", lambda **tables: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        index.build_cell_index(warehouse, frame(spark, schemas.CHUNK, store), WIDTH)
+    hits = index.search_cell_index(warehouse, frame(spark, schemas.SEARCH_REQUEST, queries), effort=1, dimensions=WIDTH)
+    assert rankings_of(hits) == best_five(brute_force(queries, store))
+
+
 def sample_rows(spark, data_dir, table):
     return [row for row in records(read_table(spark, data_dir, table)) if is_usable(row["embedding"])]
 
