@@ -28,14 +28,16 @@ MIN_SPREAD_BYTES, MAX_SPREAD_BYTES = 200 << 10, 8 << 20
 BATCH_BYTES_PER_CORE = 128 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One input table, with its declared schema.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, schema: str | None = None
+) -> DataFrame:
+    """One input table, with its declared schema or, for a table of your own, the given `schema`.
 
     Ask to `spread` it if much work is done per row. Spark scans a table of a few megabytes in one
     or two tasks, so that one is dealt out over the cores. A large table is left as it is.
     """
     path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(filesystem.escape_glob(path))
+    rows = spark.read.schema(schema or INPUT_SCHEMAS[name]).parquet(filesystem.escape_glob(path))
     return _spread_if_small(rows, path) if spread else rows
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from leadloom import schemas
-from leadloom.operators import duplicates, lead_reports, leads, lookups
+from leadloom.operators import components, duplicates, lead_reports, leads, lookups
 from tests.support import AS_OF, by_key, crm, frame, pools, records
 
 INT_MAX = 2**31 - 1
@@ -105,4 +105,4 @@ def test_components_of_long_chains_and_a_huge_star(spark, settings, monkeypatch,
     pairs = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(star[0], other) for other in star[1:]]
     links = frame(spark, "high BIGINT, low BIGINT", [(max(pair), min(pair)) for pair in pairs * 2])
     expected = {member: min(group) for group in (*chains, star) for member in group if member != min(group)}
-    assert by_key(duplicates.connect(links), "high", "low") == expected
+    assert by_key(components.connect(links), "high", "low") == expected
