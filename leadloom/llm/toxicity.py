@@ -145,15 +145,15 @@ def _learn_lexicons(examples: DataFrame, base_rate: float, size: int) -> list[Le
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold, label, rows in _runs(batches):
-            terms, texts = term_frequencies(rows["text"])
+            terms, uses = term_frequencies(rows["text"])
             folds = np.full(len(terms), fold)
-            yield pa.record_batch({"term": terms, "fold": folds, "texts": texts, "toxic": texts * label})
+            yield pa.record_batch({"term": terms, "fold": folds, "uses": uses, "toxic": uses * label})
 
     def weight(left_out: int) -> Column:
-        toxic, texts = (F.sum(F.when(F.col("fold") != left_out, F.col(name))) for name in ("toxic", "texts"))
-        return F.coalesce((_lower_bound(toxic, texts) - base_rate) / (1 - base_rate), F.lit(0.0))
+        toxic, uses = (F.sum(F.when(F.col("fold") != left_out, F.col(name))) for name in ("toxic", "uses"))
+        return F.coalesce((_lower_bound(toxic, uses) - base_rate) / (1 - base_rate), F.lit(0.0))
 
-    counts = examples.mapInArrow(count, "term STRING, fold BIGINT, texts BIGINT, toxic BIGINT")
+    counts = examples.mapInArrow(count, "term STRING, fold BIGINT, uses BIGINT, toxic BIGINT")
     names = [f"without_{fold}" for fold in range(FOLDS + 1)]
     weights = counts.groupBy("term").agg(*(weight(fold).alias(name) for fold, name in enumerate(names)))
     best = F.greatest(*names)

@@ -62,11 +62,16 @@ class Lexicon(NamedTuple):
 
 
 def term_frequencies(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words and stems of some texts, and the number of texts that hold each."""
+    """The words of some texts with the number of texts that hold each, and the stems with the sum over their words.
+
+    A stem that a text uses in several forms is so much more evidence, while a word that it repeats is not.
+    """
     words = Words.split(texts)
-    kinds = [words.renamed(terms) for terms in _terms(_undisguised(plain(words.vocabulary)))]
-    counts = [np.bincount(kind.frequencies()[1], minlength=len(kind.vocabulary)) for kind in kinds]
-    return pa.concat_arrays([kind.vocabulary for kind in kinds]), np.concatenate(counts)
+    words = words.renamed(_undisguised(plain(words.vocabulary)))
+    holders = np.bincount(words.frequencies()[1], minlength=len(words.vocabulary))
+    kinds = [terms.dictionary_encode() for terms in _terms(words.vocabulary)]
+    uses = [np.bincount(kind.indices.to_numpy(), holders, len(kind.dictionary)) for kind in kinds]
+    return pa.concat_arrays([kind.dictionary for kind in kinds]), np.concatenate(uses).astype(np.int64)
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon, insults: Sequence[str]) -> pa.ListArray:
