@@ -6,7 +6,7 @@ texts (Dawid and Skene, 1979). An abstention says nothing.
 
 Texts are bad in different ways, and each way sets off its own group of labellers together. A single
 bad class would settle on the commonest way and discredit the labellers of all others. So there are
-several latent kinds of bad text, with accuracies of their own.
+as many latent kinds of bad text, with accuracies of their own, as the votes call for.
 """
 
 from __future__ import annotations
@@ -64,11 +64,18 @@ class LabelModel(NamedTuple):
         """The share of each labeller's votes that is right on good texts, and on bad ones."""
         return 1 - self.objects[0], np.average(self.objects[1:], axis=0, weights=self.priors[1:])
 
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """The log probability of each row of votes together with each class."""
+        evidence = (votes == BAD) @ np.log(self.objects.T) + (votes == GOOD) @ np.log1p(-self.objects.T)
+        return np.log(self.priors) + evidence
+
+    def log_likelihood(self, votes: np.ndarray) -> np.ndarray:
+        """The log probability of each row of votes."""
+        return np.logaddexp.reduce(self.log_joint(votes), axis=1)
+
     def memberships(self, votes: np.ndarray) -> np.ndarray:
         """The probability of each class, for each row of votes."""
-        evidence = (votes == BAD) @ np.log(self.objects.T) + (votes == GOOD) @ np.log1p(-self.objects.T)
-        joint = np.log(self.priors) + evidence
-        return np.exp(joint - np.logaddexp.reduce(joint, axis=1, keepdims=True))
+        return np.exp(self.log_joint(votes) - self.log_likelihood(votes)[:, None])
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is good, for each row of votes."""
@@ -94,17 +101,35 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, iterations: int =
     """Estimate the model from the distinct rows of votes and the number of texts with each.
 
     At the start each labeller has a bad kind of its own, and a text is shared equally between the good
-    class and the kinds of those that object. One imagined vote of each sort keeps estimates off 0 and 1.
+    class and the kinds of those that object. The kind that is missed least is then dropped, again and
+    again, and of all these models the one with the best Bayesian information criterion is returned.
     """
     objections, voted = patterns == BAD, patterns != ABSTAIN
-    memberships = np.column_stack([np.ones(len(patterns)), objections]) / (1 + objections.sum(axis=1, keepdims=True))
-    for _ in range(iterations):
-        texts = memberships.T * counts
-        objects = (texts @ objections + 1) / (texts @ voted + 2)
-        objects[1:] = np.maximum(objects[1:], MIN_ACCURACY_ON_BAD)
-        model = LabelModel((texts.sum(axis=1) + 1 / len(texts)) / (counts.sum() + 1), objects)
-        memberships = model.memberships(patterns)
-    return model
+
+    def refined(memberships: np.ndarray) -> LabelModel:
+        for _ in range(iterations):
+            texts = memberships.T * counts
+            # One imagined vote of each sort keeps the estimates off 0 and 1.
+            objects = (texts @ objections + 1) / (texts @ voted + 2)
+            objects[1:] = np.maximum(objects[1:], MIN_ACCURACY_ON_BAD)
+            model = LabelModel((texts.sum(axis=1) + 1 / len(texts)) / (counts.sum() + 1), objects)
+            memberships = model.memberships(patterns)
+        return model
+
+    def merit(model: LabelModel) -> float:
+        return counts @ model.log_likelihood(patterns) - model.objects.size * np.log1p(counts.sum()) / 2
+
+    shares = np.column_stack([np.ones(len(patterns)), objections])
+    models = [refined(shares / shares.sum(axis=1, keepdims=True))]
+    while (classes := len(models[-1].priors)) > 2:
+        smaller = max((_without(models[-1], kind) for kind in range(1, classes)), key=merit)
+        models.append(refined(smaller.memberships(patterns)))
+    return max(models, key=merit)
+
+
+def _without(model: LabelModel, kind: int) -> LabelModel:
+    priors = np.delete(model.priors, kind)
+    return LabelModel(priors / priors.sum(), np.delete(model.objects, kind, axis=0))
 
 
 def stutters(words: Words) -> np.ndarray:
