@@ -38,6 +38,18 @@ def is_numeric(value: Column) -> Column:
     return F.substring_index(_type_name(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE", "BOOLEAN")
 
 
+def is_whole(value: Column) -> Column:
+    """Whether a numeric value has no fraction, however small."""
+    number = value.try_cast("double")
+    exact_fraction = _type_name(value).startswith("DECIMAL") & F.to_json(value).rlike(r"\.0*+[1-9]")
+    return or_else((number == F.rint(number)) & ~exact_fraction, False)
+
+
+def truncated(value: Column) -> Column:
+    """A numeric value without its fraction. That is cut off first, as a double could round up to the next number."""
+    return F.coalesce(value.try_cast("bigint").cast("double"), value.try_cast("double"))
+
+
 def is_filled(value: Column) -> Column:
     """Whether the value is present and not null, false, zero or empty."""
     return ~or_else(F.to_json(value), "null").isin(*_EMPTY_VALUES)

@@ -126,10 +126,10 @@ def _body_text() -> Column:
 def _with_request(parsed: DataFrame, data: Column, readable: Column, if_unreadable: str) -> DataFrame:
     """Add the typed fields of the request object `data`, or else the first `reject_reason` that applies."""
     score, listed = data["score"], data["action_type"]
-    number = F.when(variants.is_numeric(score), score.try_cast("double")).otherwise(
+    number = F.when(variants.is_numeric(score), F.when(variants.is_whole(score), score.try_cast("double"))).otherwise(
         parse_as(variants.as_text(score), DIGITS, "double")
     )
-    whole_in_range = F.col("_score").between(MIN_SCORE, MAX_SCORE) & (F.col("_score") == F.rint("_score"))
+    whole_in_range = F.col("_score").between(MIN_SCORE, MAX_SCORE)
     all_strings = or_else(F.forall(variants.as_items(listed), variants.is_string), False)
     optional_strings = reduce(and_, (variants.is_optional_string(data[name]) for name in OPTIONAL_FIELDS))
     reject_reason = (

@@ -10,11 +10,9 @@ from leadloom import schemas
 from leadloom.functions import variants
 from leadloom.functions.dates import iso_date
 from leadloom.functions.numbers import INTEGER, parse_as
-from leadloom.sources.folders import existing_path, pack, source_filename
-from leadloom.sources.strict_json import with_json
-
-# Spark's CSV parser reserves room for a fixed number of fields, and fails on a record with more.
-MAX_CSV_FIELDS = 200_000
+from leadloom.operators.relational import with_computed
+from leadloom.sources import csv_files
+from leadloom.sources.strict_json import quote_fractions, with_json
 
 # The fields of a lead in a JSON file. The size is a VARIANT so that a mistyped one costs only itself.
 JSON_LEAD_FIELDS = {
@@ -32,47 +30,27 @@ JSON_LEAD_FIELDS = {
 }
 
 
-def read_csv_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the `*.csv` exports at `path`, typed, with its `filename` and a `row_no`.
 
     A record is bad if it has the wrong number of fields, or a number or date that cannot be read.
     Then `reason` says why and `content` keeps its text; both are null for a good record. `row_no`
     is unique and rises through each file.
-
-    A file whose fields may hold line breaks can only be read from its start, by one task. For huge
-    exports that are known to have none, turn `multi_line` off and Spark splits them.
     """
     fields = StructType.fromDDL(schemas.LEAD_RECORD)
-    first, last = fields.names[0], fields.names[-1]
-    # Ending records at LF alone keeps line breaks inside quotes as written, and lets LF and CRLF
-    # mix. It leaves the CR of a CRLF on the last field, or as the only field of a blank line.
-    texts = spark.read.option("inputBufferSize", 1 << 16).csv(
-        existing_path(spark, path),
-        schema=", ".join(f"{name} STRING" for name in [*fields.names, "misshapen"]),
-        columnNameOfCorruptRecord="misshapen",
-        pathGlobFilter="*.csv",
-        header=True,
-        multiLine=multi_line,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        lineSep="\n",
-        maxColumns=MAX_CSV_FIELDS,
-    )
-    texts = pack(texts.select("*", source_filename()), path).withColumn("row_no", F.monotonically_increasing_id())
-    blank_line = F.col(first).eqNullSafe("\r") & F.col("misshapen").eqNullSafe("")
-    texts = texts.where(~blank_line).withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
+    records = with_computed(csv_files.read_records(spark, path), "_fields", csv_files.fields("content", len(fields)))
+    texts = records.withColumns({name: F.get("_fields", place) for place, name in enumerate(fields.names)})
 
     typed = {field.name: _typed(field) for field in fields if field.dataType.typeName() != "string"}
     reason = F.coalesce(
-        F.when(F.col("misshapen").isNotNull(), f"not {len(fields)} fields"),
+        F.when(F.col("_fields").isNull(), f"not {len(fields)} fields"),
         *(F.when(F.col(name).isNotNull() & value.isNull(), f"unreadable {name}") for name, value in typed.items()),
     )
-    content = F.coalesce("misshapen", F.to_csv(F.struct(*fields.names), {"escape": '"'}))
     return (
         texts.withColumn("reason", reason)
-        .withColumn("content", F.when(F.col("reason").isNotNull(), content))
+        .withColumn("content", F.when(F.col("reason").isNotNull(), F.col("content")))
         .withColumns(typed)
-        .drop("misshapen")
+        .drop("_fields")
     )
 
 
@@ -89,12 +67,15 @@ def parse_json_leads(files: DataFrame) -> DataFrame:
     """
     fields = ", ".join(f"{name} {data_type}" for name, data_type in JSON_LEAD_FIELDS.items())
     parsed = with_json(files.where(F.col("filename").endswith(".json")), "leads", F.col("content"), fields, array=True)
+    # Spark would respell numbers such as 15551234567.0, so the few files that have any are read a second time.
+    respelt = F.when(F.col("content").rlike(r'"\s*+:\s*+-?[0-9]++[.eE]'), quote_fractions("content"))
+    parsed = with_json(parsed, "quoted", respelt, fields, array=True)
     malformed = F.col("leads").isNull() | F.exists("leads", lambda lead: lead.isNull())
     rows = parsed.withColumn("malformed", malformed).select(
         "filename",
         F.when(F.col("malformed"), "not a JSON array of objects").alias("reason"),
         F.when(F.col("malformed"), F.col("content")).alias("content"),
-        F.when(~F.col("malformed"), F.col("leads")).alias("leads"),
+        F.when(~F.col("malformed"), F.coalesce(F.zip_with("leads", "quoted", _as_written), "leads")).alias("leads"),
     )
     size = F.col("company_size")
     return (
@@ -105,6 +86,17 @@ def parse_json_leads(files: DataFrame) -> DataFrame:
     )
 
 
+def _as_written(lead: Column, quoted: Column) -> Column:
+    """The lead, with the text fields that hold a number taken from its `quoted` reading."""
+
+    def field(name: str) -> Column:
+        if JSON_LEAD_FIELDS[name] != "STRING":
+            return lead[name]
+        return F.when(quoted[name].rlike(r"\A-?[0-9]"), quoted[name]).otherwise(lead[name])
+
+    return F.struct(*(field(name).alias(name) for name in JSON_LEAD_FIELDS))
+
+
 def require_id(records: DataFrame) -> DataFrame:
     """Give the leads of `parse_json_leads` that have no `lead_id` a `reason`, and themselves as `content`."""
     nameless = F.col("reason").isNull() & F.col("lead_id").isNull()

@@ -9,31 +9,33 @@ from leadloom.operators.relational import with_computed
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+_UP_TO_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def with_json(rows: DataFrame, name: str, text: Column, fields: str, array: bool = False) -> DataFrame:
     """Add column `name`: `text` read as one object with `fields`, or as an array of such objects.
 
     The column is null if the text is malformed or does not fit the fields. `from_json` ignores
-    whatever follows the first value, so the text is read as the first item of a list that ends with
-    a seal made from the text's hash. The seal comes second only if the text was exactly one value.
-    """
-    item, seal_open, seal_close = f"STRUCT<{fields}, _seal BIGINT>", '{"_seal":', "}"
-    if array:
-        item, seal_open, seal_close = f"ARRAY<{item}>", "[" + seal_open, seal_close + "]"
+    whatever follows the first value, so the text is read as the first of two entries of a map, whose
+    keys are made from the text's hash. The map has just those keys only if the text was exactly one
+    value, and they lie outside it, where none of its own keys can clash with them.
 
-    seal = F.xxhash64("_text")
-    wrapped = F.concat(F.lit('{"items":['), "_text", F.lit("," + seal_open), seal, F.lit(seal_close + "]}"))
-    parsed = F.from_json(wrapped, f"items ARRAY<{item}>, broken STRING", _OPTIONS)
+    Of repeated keys the last counts. Within VARIANT values that takes a session setting, which is turned on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    value_type = f"ARRAY<STRUCT<{fields}>>" if array else f"STRUCT<{fields}>"
+    opening, closing = (F.concat(F.lit(side), F.xxhash64("_text")) for side in "<>")
+    wrapped = F.concat(F.lit('{"entries":{"'), opening, F.lit('":'), "_text", F.lit(',"'), closing, F.lit('":null}}'))
+    parsed = F.from_json(wrapped, f"entries MAP<STRING, {value_type}>, broken STRING", _OPTIONS)
 
-    first, second = F.get("_json.items", 0), F.get("_json.items", 1)
-    sealed = (F.get(second, 0) if array else second)["_seal"] == seal
-    value = F.transform(first, _without_seal) if array else _without_seal(first)
+    sealed = F.col("_json.broken").isNull() & (F.map_keys("_json.entries") == F.array(opening, closing))
     return (
         with_computed(rows.withColumn("_text", text), "_json", parsed)
-        .withColumn(name, F.when(F.col("_json.broken").isNull() & sealed, value))
+        .withColumn(name, F.when(sealed, F.get(F.map_values("_json.entries"), 0)))
         .drop("_text", "_json")
     )
 
 
-def _without_seal(item: Column) -> Column:
-    return item.dropFields("_seal")
+def quote_fractions(text: Column | str) -> Column:
+    """Well-formed JSON with each number that has a fraction or exponent made a string, so that it stays as written."""
+    return F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"')

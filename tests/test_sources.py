@@ -18,8 +18,10 @@ from tests.support import AS_OF, CSV_HEADER, at, by_key, csv_record, frame, mess
 
 def test_strict_json_takes_exactly_one_well_formed_object(spark):
     good = {' {"a": 1}\n': 1, '{"a": 1, "a": 2}': 2, '{"b": [{}], "a": 3}': 3, "{}": None}
+    good |= {'{"a": 4, "_seal": "x"}': 4, '{"entries": 1, "broken": "x", "a": 5}': 5}
     bad = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', "{'a': 1}", '{"a": 1,}', '{"b": NaN}', '{"a": 01}']
     bad += ['[{"a": 1}]', "null", "7", "", None, '{"a": 1', '{"b": "\t"}', '{"a": "one"}', '{"a": 1},{"_seal": 0}]} x']
+    bad += ['{"a": 1}}}', '{"a": 1}, "more": null', '{"a": 1}}, "entries": {"again": {"a": 2}']
     parsed = with_json(frame(spark, "text STRING", zip([*good, *bad])), "value", F.col("text"), "a INT")
     assert by_key(parsed, "text", "value") == {text: {"a": a} for text, a in good.items()} | dict.fromkeys(bad)
 
@@ -64,19 +66,33 @@ def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path):
     assert by_key(lead_files.accepted(lead_files.read_csv_records(spark, tmp_path)), "id", "name") == names
 
 
-def test_one_export_without_line_breaks_in_fields_is_read_by_many_tasks(warehouse, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "10k"})
-    lines = [CSV_HEADER, *(csv_record(id=str(number)) for number in range(2000)), "", "2,short", csv_record(id="x")]
-    folder = write_files(tmp_path / "drop", {"huge.csv": "\r\n".join(lines)})
-    assert ingest.load_lead_csvs(warehouse, folder, multi_line=False) == {"raw_leads": 2000, "rejected_lead_records": 2}
+@pytest.mark.parametrize("name", ['5" disk', "two\nlines", '"\n' * 9, "long\n" * 300], ids=lambda name: repr(name[:9]))
+def test_one_export_is_read_by_many_tasks_even_with_line_breaks_in_fields(warehouse, tmp_path, settings, name):
+    settings({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    written, count = '"' + name.replace('"', '""') + '"' if "\n" in name else name, 20_000 // (len(name) + 40)
+    lines = [CSV_HEADER, *(csv_record(id=str(number), name=written) for number in range(count)), "", "2,short"]
+    folder = write_files(tmp_path / "drop", {"huge.csv": "\r\n".join([*lines, csv_record(id="x")])})
+    assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": count, "rejected_lead_records": 2}
     loaded = warehouse["raw_leads"].read()
     assert len(loaded.inputFiles()) > 1
-    assert [row["id"] for row in loaded.orderBy("row_no").collect()] == list(range(2000))
+    assert loaded.orderBy("row_no").select("id", "name").collect() == [(number, name) for number in range(count)]
 
 
 def test_a_record_of_endless_fields_stops_no_load(warehouse, tmp_path):
-    folder = write_files(tmp_path / "drop", {"wide.csv": "\n".join([CSV_HEADER, "x," * 50_000, csv_record()])})
-    assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": 1, "rejected_lead_records": 1}
+    wide = ["x," * 300_000, '"\n",' * 300_000]
+    folder = write_files(tmp_path / "drop", {"wide.csv": "\n".join([CSV_HEADER, *wide, csv_record()])})
+    assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": 1, "rejected_lead_records": 2}
+
+
+def test_blank_lines_before_the_header_are_skipped(warehouse, tmp_path):
+    folder = write_files(tmp_path / "drop", {"late.csv": "\r\n".join(["", "\n", CSV_HEADER, csv_record(), ""])})
+    assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": 1, "rejected_lead_records": 0}
+
+
+def test_numbers_in_text_fields_stay_as_written_and_no_key_is_reserved(spark):
+    content = '[{"phone":15551234567.0, "lead_id": -1E3, "notes": {"a": 1.5}, "email": "\\" 2.50", "_seal": "x"}]'
+    parsed = lead_files.parse_json_leads(frame(spark, schemas.FILE, [("a.json", content)]))
+    assert by_key(parsed, "lead_id", "phone", "notes", "email") == {"-1E3": ("15551234567.0", '{"a":1.5}', '" 2.50')}
 
 
 def test_json_leads_are_typed_and_malformed_files_give_none(spark, warehouse, tmp_path):
