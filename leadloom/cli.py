@@ -20,7 +20,7 @@ from leadloom.models.services import Service
 from leadloom.operators import search
 from leadloom.operators.context import Retriever
 from leadloom.plans import dispatch, full_run, index, ingest, mart, route, score
-from leadloom.queries.settings import WEBHOOK_SECRET, parse_time
+from leadloom.queries.settings import WEBHOOK_SECRET, configured_secret, parse_time
 from leadloom.session import build_session
 from leadloom.sources.dataset import read_table, stream_table
 from leadloom.sources.warehouse import LAYOUTS, Warehouse
@@ -30,7 +30,7 @@ log = logging.getLogger("leadloom")
 
 Arguments = argparse.Namespace
 
-STREAMS = ("requests", "deliveries", "replies", "signal-health", "lead-state", "bursts")
+STREAMS = ("requests", "actions", "deliveries", "replies", "signal-health", "lead-state", "bursts")
 
 
 def _plug_in(kind: type, package: str = "") -> dict:
@@ -59,7 +59,7 @@ OPTIONS = {
     "--judge": {**_plug_in(Model), "help": "the scoring model, by default the judge_replies input table"},
     "--analyst": {**_plug_in(Model), "help": "a model that summarises leads"},
     "--strategist": {**_plug_in(Model), "help": "a model that may overrule the route rules"},
-    "--chat": {**_plug_in(Service), "required": True, "help": "the Service that posts one alert"},
+    "--chat": {**_plug_in(Service), "required": True, "help": "the Service that posts an alert and returns its code"},
     "--rebuild": {"action": "store_true", "help": "start from an empty index"},
     "--min-score": {"type": int, "default": 0, "help": "the lowest score to route"},
     "--limit": {"type": int, "help": "take only so many"},
@@ -153,12 +153,14 @@ def _stream(warehouse: Warehouse, args: Arguments) -> dict:
     def arriving(name: str) -> DataFrame:
         return stream_table(warehouse.spark, args.data, name)
 
-    secret = warehouse.spark.conf.get(WEBHOOK_SECRET, None)
+    secret = configured_secret(warehouse.spark)
     if args.stream == "requests" and not secret:
         log.warning("%s is not set, so webhook signatures are not checked", WEBHOOK_SECRET)
     match args.stream:
         case "requests":
             job, *inputs = requests.dispatch_requests, arriving("inbound_requests"), _pools(warehouse, args), secret
+        case "actions":
+            job, *inputs = requests.dispatch_queue, arriving("action_queue"), _pools(warehouse, args)
         case "deliveries":
             job, *inputs = updates.index_deliveries, arriving("transcript_files"), args.encoder
         case "replies":

@@ -6,41 +6,44 @@ answer twice. So replies are written to a call log first, and later steps read o
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.text import strip
-from leadloom.models.services import Service
+from leadloom.functions.text import or_else, strip
+from leadloom.models.services import CallLog, Service
 from leadloom.operators.relational import latest, skew_join
 from leadloom.session import materialize
 from leadloom.sources.tables import Table
 
+NO_REPLY = "no reply"
+
 
 @runtime_checkable
 class Model(Protocol):
     """Anything that answers a table of prompts."""
 
-    def ask(self, prompts: DataFrame, calls: Table) -> DataFrame:
-        """Replace the `prompt` of each row by its `reply` and `error`, and record the call in `calls`."""
+    def ask(self, prompts: DataFrame, calls: Table, retry_failed: bool = False) -> DataFrame:
+        """Replace the `prompt` of each row by its `reply` and `error`, and record the call in `calls`.
+
+        A call that is on record is not made again, unless it failed and `retry_failed` is set.
+        """
 
 
 class LanguageModel(Service):
     """A service that turns a prompt into a reply. A prompt is sent to a model of one name only once."""
 
-    def ask(self, prompts: DataFrame, calls: Table) -> DataFrame:
+    def ask(self, prompts: DataFrame, calls: Table, retry_failed: bool = False) -> DataFrame:
         """Send the prompts that `calls` does not yet hold, and give every row its reply or error."""
-        prompts = materialize(_with_call_id(prompts, self.name), "prompts")
-        pending = prompts.select("call_id", "model", "prompt")
-        if calls.exists():
-            settled = self.settled(calls.read()).select("call_id")
-            pending = materialize(skew_join(pending, settled, "call_id", "left_anti"), "pending")
-        for wave in self.call(pending, "call_id", "prompt"):
-            calls.upsert(wave)
-        replies = calls.read().select("call_id", "reply", "error")
-        return skew_join(prompts.drop("model", "prompt"), replies, "call_id").drop("call_id")
+        service = replace(self, retry_failed=self.retry_failed or retry_failed)
+
+        def record(asked: DataFrame) -> None:
+            service.call(asked.select("call_id", "model", "prompt"), "prompt", CallLog(calls))
+
+        return _answer_from_log(prompts, self.name, calls, record)
 
 
 @dataclass(frozen=True)
@@ -64,13 +67,20 @@ class RecordedReplies:
         # Replies are far larger than their compressed files suggest, so they are never broadcast.
         return skew_join(leads, self.by_lead().select("lead_id", "reply", "error").hint("merge"), "lead_id")
 
-    def ask(self, prompts: DataFrame, calls: Table) -> DataFrame:
-        """Pair each prompt with its lead's recorded reply, in the call log and in the result."""
-        asked = _with_call_id(prompts.select("lead_id", "prompt"), self.name).distinct()
-        calls.upsert(self.attach(asked))
-        return self.attach(prompts.drop("prompt"))
+    def ask(self, prompts: DataFrame, calls: Table, retry_failed: bool = False) -> DataFrame:
+        """Log each prompt that `calls` does not yet hold with its lead's recorded reply, and answer from there."""
+
+        def record(asked: DataFrame) -> None:
+            pending = CallLog(calls).pending(asked.select("call_id", "model", "prompt", "lead_id"), retry_failed)
+            error = F.when(F.col("reply").isNull(), or_else("error", NO_REPLY))
+            calls.upsert(self.attach(pending).withColumn("error", error))
+
+        return _answer_from_log(prompts, self.name, calls, record)
 
 
-def _with_call_id(prompts: DataFrame, model: str) -> DataFrame:
+def _answer_from_log(prompts: DataFrame, model: str, calls: Table, record: Callable[[DataFrame], None]) -> DataFrame:
     call_id = F.sha2(F.concat_ws("\n", F.lit(model), "prompt"), 256)
-    return prompts.withColumns({"call_id": call_id, "model": F.lit(model)})
+    asked = materialize(prompts.withColumns({"call_id": call_id, "model": F.lit(model)}), "prompts")
+    record(asked)
+    replies = calls.read().select("call_id", "reply", "error").hint("merge")
+    return skew_join(asked.drop("model", "prompt"), replies, "call_id").drop("call_id")

@@ -1,7 +1,7 @@
-"""Deterministic stand-ins for the three language models, for dry runs without a network.
+"""Deterministic stand-ins for the three language models and the chat service, for dry runs without a network.
 
-They count phrases and echo the prompt's own fields. They show that data flows, not what a real
-model would answer.
+The models count phrases and echo the prompt's own fields. They show that data flows, not what a real
+model would answer. The chat service fails in the first minutes of every hour, in a few different ways.
 """
 
 from __future__ import annotations
@@ -11,10 +11,15 @@ import re
 
 from leadloom.functions.scales import HIGH_ROUTE, MEDIUM_ROUTE, Route
 from leadloom.models.language import LanguageModel
+from leadloom.models.services import Service
 
 BUYING_SIGNALS = ("budget", "deadline", "demo", "sign", "terms", "seats", "trial")
 OBJECTIONS = ("expensive", "comparing", "frustrated", "sceptical", "worried", "not joined", "check back")
 
+# The minutes of an alert's time at which the chat service is down, and those at which it does not answer 200.
+UNREACHABLE_MINUTES = (0, 1)
+CODE_BY_MINUTE = {2: 500, 3: 500, 4: 500, 5: 204}
+
 
 def _field(prompt: str, label: str) -> str:
     return re.search(f"^ *{label}: ?(.*)$", prompt, re.MULTILINE)[1]
@@ -49,6 +54,15 @@ def _strategist(prompt: str) -> str:
     return json.dumps({**route._asdict(), "reason": reason})
 
 
+def _chat(payload: str) -> int:
+    footer = json.loads(payload)["blocks"][-1]["elements"][0]["text"]
+    minute = int(re.search(r":(\d\d) UTC", footer)[1])
+    if minute in UNREACHABLE_MINUTES:
+        raise ConnectionError("the chat service cannot be reached")
+    return CODE_BY_MINUTE.get(minute, 200)
+
+
 JUDGE = LanguageModel("offline-judge", lambda: _judge)
 ANALYST = LanguageModel("offline-analyst", lambda: _analyst)
 STRATEGIST = LanguageModel("offline-strategist", lambda: _strategist)
+CHAT = Service("offline-chat", lambda: _chat)

@@ -1,78 +1,156 @@
-"""Calling an outside service from Spark tasks: at a bounded rate, in waves, and with failures kept as data."""
+"""Calling an outside service from Spark tasks: at a bounded rate, once per row, and with failures kept as data.
+
+Spark discards the output of a job that fails, but a call cannot be taken back. So every task notes
+each finished call in a journal, from which the call log is then written. A task that is run again
+skips what its journal holds, and a restart first adopts the journals of the run that stopped. Only
+calls that were in flight can be made twice.
+"""
 
 from __future__ import annotations
 
-import math
+import threading
 import time
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import closing
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from leadloom.models.journal import Journal
+from leadloom.sources import filesystem
+from leadloom.sources.tables import JSON_OPTIONS, Table
+
+Client = Callable[[str], str | int]
 
-from leadloom.session import materialize
+_RECORD = "key STRING, row STRING, reply STRING, error STRING"
 
-# How long a wave of calls should last, and the pace assumed of a service that has no rate limit.
-WAVE_SECONDS, UNLIMITED_CALLS_PER_TASK_SECOND = 300, 100
+
+def describe(failure: Exception) -> str:
+    """An exception's message, or else its kind."""
+    return str(failure) or type(failure).__name__
+
+
+@dataclass(frozen=True)
+class CallLog:
+    """A keyed `table` of calls. `finish` gives rows with a `reply` and an `error` its remaining columns."""
+
+    table: Table
+    finish: Callable[[DataFrame], DataFrame] = lambda calls: calls
+
+    def pending(self, rows: DataFrame, retry_failed: bool) -> DataFrame:
+        """One of the `rows` for each key that is not on record, or with `retry_failed` has an error on record."""
+        self.adopt_journals()
+        key, calls = list(self.table.layout.key), self.table.read()
+        settled = calls.where(F.col("error").isNull()) if retry_failed else calls
+        return rows.dropDuplicates(key).join(settled.select(key), key, "left_anti")
+
+    def adopt_journals(self) -> None:
+        """Publish the calls that tasks have noted since the table was last written."""
+        spark, staged = self.table.spark, self.table.staging_path()
+        if filesystem.exists(spark, staged):
+            reader = spark.read.schema(_RECORD).options(recursiveFileLookup=True, mode="DROPMALFORMED")
+            noted = reader.json(filesystem.escape_glob(staged)).dropDuplicates(["key"])
+            given = StructType([field for field in self.table.schema if field.name not in ("reply", "error")])
+            calls = noted.withColumn("row", F.from_json("row", given, JSON_OPTIONS)).select("row.*", "reply", "error")
+            self.table.upsert(self.finish(calls))
 
 
 @dataclass(frozen=True)
 class Service:
-    """Something that takes a text and returns a text, over the network or within the task.
+    """Something that takes a text and returns a text or a code, over the network or within the task.
 
     name: identifies the service in the tables that record its calls.
-    connect: called once in each task; returns the function that makes one call.
+    connect: returns the function that makes one call. Each of those is used by one thread at a time.
     calls_per_second: the most calls that all tasks together start in a second; None for no limit.
-    concurrency: how many tasks call at a time; None for one per core of the cluster.
-    wave_size: about how many calls are made between two commits, and so the most that a crash can
-        cause to be repeated. By default five minutes' worth at the given rate.
+    concurrency: the most calls in flight; None for one per core. Beyond the cores, tasks use threads.
     retry_failed: whether a call that is on record as failed is made again.
+    timeout_seconds: after how long a call without an answer is given up as failed; None to wait.
     """
 
     name: str
-    connect: Callable[[], Callable[[str], str]]
+    connect: Callable[[], Client]
     calls_per_second: float | None = None
     concurrency: int | None = None
-    wave_size: int | None = None
     retry_failed: bool = False
+    timeout_seconds: float | None = None
 
-    def settled(self, calls: DataFrame) -> DataFrame:
-        """The recorded calls that must not be made again."""
-        return calls.where(F.col("error").isNull()) if self.retry_failed else calls
-
-    def call(self, pending: DataFrame, key: str, text: str) -> Iterator[DataFrame]:
-        """The distinct rows of a written table, in waves, each with the `reply` or `error` for its `text`.
+    def with_default_timeout(self, seconds: float) -> Service:
+        """This service, with a timeout if it has none."""
+        return replace(self, timeout_seconds=self.timeout_seconds or seconds)
 
-        The calls happen when a wave is evaluated, so write each wave once and read only what was written.
-        """
-        tasks = self.concurrency or pending.sparkSession.sparkContext.defaultParallelism
-        connect, pause = self.connect, tasks / self.calls_per_second if self.calls_per_second else 0
+    def call(self, rows: DataFrame, text: str, log: CallLog) -> None:
+        """Send the `text` of each row that is pending in the `log`, and record the row with its reply or error."""
+        spark, key = rows.sparkSession, log.table.layout.key
+        cores = spark.sparkContext.defaultParallelism
+        tasks = min(self.concurrency or cores, cores)
+        # Dealt by a hash, or Spark would reuse the shuffle that dropped repeats, and merge its small partitions.
+        pending = log.pending(rows, self.retry_failed).repartition(tasks, F.xxhash64(*key))
+        journals = filesystem.qualified(spark, f"{log.table.staging_path()}/{uuid.uuid4().hex}")
 
         def call_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            send, not_before = connect(), time.monotonic() + pause
-            for batch in batches:
-                replies, errors = [None] * len(batch), [None] * len(batch)
-                for row, message in enumerate(batch[text].to_pylist()):
-                    if pause:
-                        time.sleep(max(not_before - time.monotonic(), 0))
-                        not_before = time.monotonic() + pause
-                    try:
-                        replies[row] = send(message).strip().encode(errors="replace")
-                    except Exception as failure:
-                        errors[row] = (str(failure) or type(failure).__name__).encode(errors="replace")
-                batch = batch.append_column("reply", pa.array(replies, "string"))
-                yield batch.append_column("error", pa.array(errors, "string"))
-
-        schema = pending.schema.toNullable().add("reply", "string").add("error", "string")
-        for wave in self._waves(pending, key, tasks):
-            yield wave.distinct().repartition(tasks, key).mapInArrow(call_each, schema)
-
-    def _waves(self, pending: DataFrame, key: str, tasks: int) -> Iterable[DataFrame]:
-        rate = self.calls_per_second or tasks * UNLIMITED_CALLS_PER_TASK_SECOND
-        count = math.ceil(pending.count() / (self.wave_size or rate * WAVE_SECONDS))
-        if count <= 1:
-            return [pending] * count
-        numbered = pending.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(count))).hint("rebalance", "wave")
-        numbered = materialize(numbered, "waves", partition_by="wave")
-        return (numbered.where(F.col("wave") == number).drop("wave") for number in range(count))
+            with closing(Journal(f"{journals}/{TaskContext.get().partitionId()}")) as journal:
+                finished = {record["key"] for record in journal.records()}
+                calls = (call for batch in batches for call in batch.to_pylist() if call["key"] not in finished)
+                self._work_off(calls, journal, tasks)
+            yield from ()
+
+        key_text, row_text = (F.to_json(F.struct(*names), JSON_OPTIONS) for names in (key, rows.columns))
+        calls = pending.select(key_text.alias("key"), row_text.alias("row"), F.col(text).alias("message"))
+        calls.mapInArrow(call_each, "nothing INT").write.format("noop").mode("append").save()
+        log.adopt_journals()
+        filesystem.remove_own(spark, journals)
+
+    def _work_off(self, calls: Iterator[dict], journal: Journal, tasks: int) -> None:
+        """Make one task's calls, on its share of the threads and at its share of the rate."""
+        threads = (self.concurrency or tasks) // tasks
+        pause = tasks / self.calls_per_second if self.calls_per_second else 0
+        taking, noting, not_before = threading.Lock(), threading.Lock(), time.monotonic() + pause
+
+        def take() -> dict | None:
+            nonlocal not_before
+            with taking:
+                if (call := next(calls, None)) and pause:
+                    time.sleep(max(not_before - time.monotonic(), 0))
+                    not_before = time.monotonic() + pause
+                return call
+
+        def work(_thread: int) -> None:
+            send = None
+            for call in iter(take, None):
+                send, message = send or self.connect(), call.pop("message")
+                try:
+                    answer = _within(self.timeout_seconds, send, message) if self.timeout_seconds else send(message)
+                    call["reply"] = str(answer) if isinstance(answer, int) else answer.strip()
+                except Exception as failure:
+                    call["error"] = describe(failure)
+                    send = None if isinstance(failure, _Unanswered) else send
+                with noting:
+                    journal.add(call)
+
+        with ThreadPoolExecutor(threads) as pool:
+            list(pool.map(work, range(threads)))
+
+
+class _Unanswered(TimeoutError):
+    """A call was given up. Its client may still be busy with it, and is not used again."""
+
+
+def _within(seconds: float, send: Client, message: str) -> str | int:
+    answer = Future()
+
+    def call() -> None:
+        try:
+            answer.set_result(send(message))
+        except Exception as failure:
+            answer.set_exception(failure)
+
+    threading.Thread(target=call, daemon=True).start()
+    if not wait([answer], seconds).done:
+        raise _Unanswered(f"no answer within {seconds:g} seconds")
+    return answer.result()

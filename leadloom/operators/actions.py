@@ -40,8 +40,8 @@ ALERT_FIELDS = ("*Lead ID:*\n`{lead_id}`", "*Score:*\n{score}/100", "*Assigned t
 ALERT_REASON = "*Why:*\n{reason}"
 ALERT_FOOTER = "Lead alerts · {minute} UTC"
 
-# The mode of an alert that has been written out but not sent.
-OUTBOX_MODE = "mock"
+# The mode of an alert that has been written out but not sent, and of one that has been posted.
+OUTBOX_MODE, POSTED_MODE = "mock", "live"
 
 
 def lists(action: str) -> Column:
@@ -100,11 +100,17 @@ def _outcome(action: Column, known: tuple[str, ...]) -> Column:
     return F.when(~action.isin(*known), ERROR).when(action == ALERT, _alert_status()).otherwise(OK)
 
 
+def _detail() -> Column:
+    status = F.col("status")
+    return F.when(status == ERROR, render(UNKNOWN_ACTION)).when(status == SKIPPED, render(BELOW_THRESHOLD))
+
+
 def _distinct_actions() -> Column:
     return F.array_distinct(F.transform(F.coalesce("action_type", F.array()), lambda action: or_else(action, "")))
 
 
-def _record_id(template: str) -> Column:
+def record_id(template: str) -> Column:
+    """The id of the record that a request leaves, by `ASSIGNMENT_ID` or `CRM_EVENT_ID`."""
     return render(template, second=F.unix_seconds("requested_at"))
 
 
@@ -115,11 +121,7 @@ def fan_out(requests: DataFrame, known: tuple[str, ...] = ACTION_NAMES) -> DataF
     skipped row at position -1.
     """
     action = F.col("action")
-    detail = (
-        F.when(action.isNull(), NO_ACTION)
-        .when(F.col("status") == ERROR, render(UNKNOWN_ACTION))
-        .when(F.col("status") == SKIPPED, render(BELOW_THRESHOLD))
-    )
+    detail = F.when(action.isNull(), NO_ACTION).otherwise(_detail())
     return (
         with_defaults(requests)
         .select("request_id", "lead_id", "score", F.posexplode_outer("action_type").alias("position", "action"))
@@ -147,21 +149,52 @@ def results(requests: DataFrame, known: tuple[str, ...] = ACTION_NAMES) -> DataF
     )
 
 
-def with_effects(resolved: DataFrame, known: tuple[str, ...] = ACTION_NAMES) -> DataFrame:
-    """Say what each resolved request brings about. Columns of actions it does not list are null."""
+def with_effects(handled: DataFrame, known: tuple[str, ...] = ACTION_NAMES) -> DataFrame:
+    """Say what each resolved request brought about, given the map of its actions' `failures`.
+
+    Columns of actions that it does not list, or that failed, are null, but a failed alert is an 'error'.
+    """
+
+    def succeeded(action: str) -> Column:
+        return lists(action) & ~F.map_contains_key("failures", action)
+
     unknown = F.array_except(_distinct_actions(), F.lit(list(known)))
-    return resolved.withColumns(
+    errors = F.concat(
+        F.transform(unknown, lambda action: render(UNKNOWN_ACTION, action=action)),
+        F.transform(F.map_entries("failures"), lambda failure: F.concat_ws(" failed: ", failure.key, failure.value)),
+    )
+    return handled.withColumns(
         {
-            "assignment_id": F.when(lists(ASSIGN), _record_id(ASSIGNMENT_ID)),
-            "rep": F.when(lists(ASSIGN), F.col("rep")),
-            "event_id": F.when(lists(UPDATE_CRM), _record_id(CRM_EVENT_ID)),
-            "stage": F.when(lists(UPDATE_CRM), stage_of(F.col("score"))),
-            "alert_status": F.when(lists(ALERT), _alert_status()),
-            "errors": F.transform(unknown, lambda action: render(UNKNOWN_ACTION, action=action)),
+            "assignment_id": F.when(succeeded(ASSIGN), record_id(ASSIGNMENT_ID)),
+            "rep": F.when(succeeded(ASSIGN), F.col("rep")),
+            "event_id": F.when(succeeded(UPDATE_CRM), record_id(CRM_EVENT_ID)),
+            "stage": F.when(succeeded(UPDATE_CRM), stage_of(F.col("score"))),
+            "alert_status": F.when(succeeded(ALERT), _alert_status()).when(lists(ALERT), ERROR),
+            "errors": errors,
         }
     )
 
 
+def outcomes(handled: DataFrame, known: tuple[str, ...] = ACTION_NAMES) -> DataFrame:
+    """One row per resolved request and distinct action, given the map of its actions' `failures`.
+
+    An action that is 'ok' names its `record_id`; any other has a `detail`.
+    """
+    action, status = F.col("action"), F.col("status")
+    failure = F.try_element_at("failures", action)
+    record = (
+        F.when(action == ASSIGN, record_id(ASSIGNMENT_ID))
+        .when(action == UPDATE_CRM, record_id(CRM_EVENT_ID))
+        .when(action == ALERT, F.col("request_id").cast("string"))
+    )
+    return (
+        handled.withColumn("action", F.explode(_distinct_actions()))
+        .withColumn("status", F.when(failure.isNotNull(), ERROR).otherwise(_outcome(action, known)))
+        .withColumns({"detail": F.coalesce(failure, _detail()), "record_id": F.when(status == OK, record)})
+        .select("request_id", "action", "lead_id", "status", "detail", "record_id", "requested_at")
+    )
+
+
 def last_per_second(requests: DataFrame, action: str, *columns: str) -> DataFrame:
     """The requests for `action` that leave a record: per lead and second, the latest."""
     listed = requests.where(lists(action)).select("request_id", "lead_id", "requested_at", *columns)
@@ -182,7 +215,7 @@ def of_last_seconds(requests: DataFrame, action: str, count: int) -> DataFrame:
 def assignments(resolved: DataFrame) -> DataFrame:
     """The rep assignment records of resolved requests, one per `id`."""
     return last_per_second(resolved, ASSIGN, "rep", "score", "priority", "reason").select(
-        _record_id(ASSIGNMENT_ID).alias("id"),
+        record_id(ASSIGNMENT_ID).alias("id"),
         "lead_id",
         "rep",
         "score",
@@ -222,7 +255,7 @@ def crm_events(resolved: DataFrame) -> DataFrame:
     """The CRM stage-update events of resolved requests, one per `event_id`."""
     updates = last_per_second(resolved, UPDATE_CRM, "score", "rep", "company", "contact", "reason")
     return with_crm_record(updates).select(
-        _record_id(CRM_EVENT_ID).alias("event_id"),
+        record_id(CRM_EVENT_ID).alias("event_id"),
         "lead_id",
         F.lit(CRM_EVENT_TYPE).alias("event_type"),
         F.col("record.dealstage").alias("stage"),

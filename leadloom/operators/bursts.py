@@ -29,6 +29,20 @@ def request_slots(requests: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFr
     )
 
 
+def add_slots(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The `arrived` slots with what is `stored` of them added in. A slot counts each numbered `batch` once."""
+    old = F.struct("first_at", "last_at", "requests", "peak_score", "batch").alias("old")
+    added = F.when(F.col("old.batch") == F.col("batch"), 0).otherwise(F.col("requests"))
+    sums = {
+        "first_at": F.least("first_at", "old.first_at"),
+        "last_at": F.greatest("last_at", "old.last_at"),
+        "requests": or_else("old.requests", 0) + added,
+        "peak_score": F.greatest("peak_score", "old.peak_score"),
+    }
+    both = arrived.join(stored.select("lead_id", "slot", old), ["lead_id", "slot"], "left")
+    return both.withColumns(sums).drop("old")
+
+
 def changed_bursts(slots: DataFrame, changed: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """The bursts among all `slots` that contain a `changed` one, once for each of their slots.
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,29 +20,73 @@ DISQUALIFIED_STAGES = ("disqualified", "churned", "unqualified")
 LATE_STAGES = ("contract sent", "proposal sent", "negotiation")
 EXECUTIVE_TITLES = ("ceo", "cto", "cro", "chief", "president", "vp")
 
+FAILURE_REASON = "Rule '%s' errored: %s"
+
+
+class Attempt(NamedTuple):
+    """A condition that can fail on a row: whether it `holds`, or else the `error` that kept it from being tested."""
+
+    holds: Column
+    error: Column
+
+    @classmethod
+    def unless(cls, fails: Column, error: str, condition: Column) -> Attempt:
+        """Fail with `error` where `fails` is true. `condition` is evaluated only elsewhere, so it may raise there."""
+        return cls(F.when(~or_else(fails, False), condition), F.when(fails, error))
+
+    @classmethod
+    def calling(cls, test: Callable[..., bool], *columns: Column | str) -> Attempt:
+        """Call a Python function on the values of some columns, and fail on the rows where it raises."""
+
+        def outcome(*values: object) -> tuple[bool | None, str | None]:
+            try:
+                return bool(test(*values)), None
+            except Exception as failure:
+                return None, str(failure) or type(failure).__name__
+
+        @F.arrow_udf("holds BOOLEAN, error STRING")
+        def attempt(*arrays: pa.Array) -> pa.Array:
+            outcomes = map(outcome, *(array.to_pylist() for array in arrays))
+            return pa.array(outcomes, pa.struct({"holds": pa.bool_(), "error": pa.string()}))
+
+        return cls(*(attempt(*columns)[field] for field in cls._fields))
+
+
+Condition = Column | Attempt
+
 
 @dataclass(frozen=True)
 class Rule:
-    """Where `condition` holds, keep the score from `low` to `high`. A null condition does not hold."""
+    """Where `condition` holds, keep the score from `low` to `high`. A null condition does not hold.
+
+    A plain column that raises ends the job, as anywhere in Spark. An `Attempt` that fails is noted and
+    skipped on that row alone.
+    """
 
     name: str
-    condition: Column
+    condition: Condition
     low: int | None
     high: int | None
     reason: str
 
+    def only_where(self, applies: Column) -> Rule:
+        """The same rule, which neither fires nor fails on other rows."""
+        if isinstance(self.condition, Attempt):
+            return replace(self, condition=Attempt(*(F.when(applies, part) for part in self.condition)))
+        return replace(self, condition=applies & self.condition)
+
     @classmethod
-    def cap(cls, name: str, condition: Column, value: int, because: str) -> Rule:
+    def cap(cls, name: str, condition: Condition, value: int, because: str) -> Rule:
         """A rule under which the score is at most `value`."""
         return cls(name, condition, None, value, f"{because}, so the score is at most {value}.")
 
     @classmethod
-    def floor(cls, name: str, condition: Column, value: int, because: str) -> Rule:
+    def floor(cls, name: str, condition: Condition, value: int, because: str) -> Rule:
         """A rule under which the score is at least `value`."""
         return cls(name, condition, value, None, f"{because}, so the score is at least {value}.")
 
     @classmethod
-    def set(cls, name: str, condition: Column, value: int, because: str) -> Rule:
+    def set(cls, name: str, condition: Condition, value: int, because: str) -> Rule:
         """A rule under which the score is exactly `value`."""
         return cls(name, condition, value, value, f"{because}, so the score is {value}.")
 
@@ -68,23 +114,32 @@ def standard_rules() -> list[Rule]:
 def apply_rules(leads: DataFrame, score: str, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Run the rules in order on the `score` column, null counting as 0.
 
-    Adds `final_score`, `score_delta`, and the `rules_fired` with their `rule_reasons`. A rule is
-    listed whenever its condition holds, even if it does not move the score.
+    Adds `final_score`, `score_delta`, the `rules_fired` and `rules_failed`, and the `rule_reasons` of
+    both in rule order. A rule fires whenever its condition holds, even if it does not move the score.
     """
     rules = standard_rules() if rules is None else rules
     tested, fired, running = _trace(leads, score, rules)
 
-    def of_fired(labels: list[str]) -> Column:
-        kept = [F.when(holds, F.array(F.lit(label))).otherwise(F.array()) for holds, label in zip(fired, labels)]
+    def listing(entries: Iterable[tuple[Column, Column | str]]) -> Column:
+        kept = [F.when(applies, F.array(F.lit(label))).otherwise(F.array()) for applies, label in entries]
         return F.concat(F.array().cast("array<string>"), *kept)
 
+    failed, reasons = [], []
+    for rule, holds in zip(rules, fired):
+        reasons.append((holds, rule.reason))
+        if isinstance(rule.condition, Attempt):
+            error = rule.condition.error
+            failed.append((error.isNotNull(), rule.name))
+            reasons.append((error.isNotNull(), F.format_string(FAILURE_REASON, F.lit(rule.name), error)))
+
     final = clamp(F.col("_ruled"), MIN_SCORE, MAX_SCORE)
     return tested.withColumn("_ruled", running[-1]).select(
         *leads.columns,
         final.cast("int").alias("final_score"),
         to_int(final - running[0]).alias("score_delta"),
-        of_fired([rule.name for rule in rules]).alias("rules_fired"),
-        of_fired([rule.reason for rule in rules]).alias("rule_reasons"),
+        listing(zip(fired, [rule.name for rule in rules])).alias("rules_fired"),
+        listing(failed).alias("rules_failed"),
+        listing(reasons).alias("rule_reasons"),
     )
 
 
@@ -109,7 +164,8 @@ def rule_impact(leads: DataFrame, score: str, rules: Sequence[Rule] | None = Non
 
 def _trace(leads: DataFrame, score: str, rules: Sequence[Rule]) -> tuple[DataFrame, list[Column], list[Column]]:
     """The leads with each condition evaluated once, those flags, and the score before and after each rule."""
-    flags = {f"_fired_{number}": rule.condition for number, rule in enumerate(rules)}
+    conditions = (rule.condition.holds if isinstance(rule.condition, Attempt) else rule.condition for rule in rules)
+    flags = {f"_fired_{number}": condition for number, condition in enumerate(conditions)}
     fired = [F.col(flag) for flag in flags]
     running = [or_else(score, 0).cast("long")]
     for rule, holds in zip(rules, fired):

@@ -80,12 +80,18 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -
     return rows.join(lookup, [key, "_hash"], how).drop("_hash")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """A table of a few small columns, ready to join: computed now and broadcast if it is short, else as it is."""
+    head = rows.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(head)) if len(head) <= MAX_BROADCAST_KEYS else rows
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Discard, ahead of a shuffle, rows whose key is not `wanted`, if the wanted keys are few.
 
     Unwanted rows may remain, so this only ever saves work for an exact match that follows.
     """
-    keys = wanted.select(key)
+    keys = wanted.select(key).distinct()
     count = keys.count()
     if count <= MAX_LISTED_KEYS:
         return rows.where(F.col(key).isin([row[key] for row in keys.collect()]))

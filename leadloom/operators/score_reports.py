@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import utc_day
-from leadloom.functions.scales import ERROR_TIER, HOT_SCORE, TIERS, tier_of
+from leadloom.functions.scales import ERROR_TIER, HOT_SCORE, MAX_SCORE, MIN_SCORE, TIERS, tier_of
 from leadloom.functions.text import or_else
-from leadloom.operators.leads import SCORING_DEFAULTS, current_leads
+from leadloom.operators.leads import SCORING_DEFAULTS, current_leads, is_won
 from leadloom.operators.lookups import PAGE_SIZE
 from leadloom.operators.relational import first_rows, skew_join, with_position
 from leadloom.operators.routing import best_first
@@ -63,6 +63,42 @@ def tier_migration(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def backtest(raw_leads: DataFrame, scores: DataFrame) -> DataFrame:
+    """How the model's and the guarded scores foretold the deals that have closed since they were given.
+
+    For each `score_name` and `threshold`: the leads `flagged` from there up, how many of them were `won`,
+    that `win_rate`, and the `recall` of all won deals. `auc` is the share of pairs of a won and a lost
+    lead that the score puts in the right order, ties counting half. All follow from counts per score.
+    """
+    names = ["llm_score", "final_score"]
+    closed = current_leads(raw_leads, is_won().alias("outcome")).dropna(subset="outcome")
+    foretold = scores.where(is_won().isNull() & ~F.col("tier").eqNullSafe(ERROR_TIER)).dropna(subset=names)
+    cases = foretold.join(closed, "lead_id").unpivot("outcome", names, "score_name", "threshold")
+    every_threshold = scores.sparkSession.range(MIN_SCORE, MAX_SCORE + 1, numPartitions=1).select(
+        F.explode(F.lit(names)).alias("score_name"), F.col("id").cast("int").alias("threshold")
+    )
+    counts = cases.unionByName(every_threshold, allowMissingColumns=True).groupBy("score_name", "threshold")
+    counts = counts.agg(F.count_if("outcome").alias("wins"), F.count_if(~F.col("outcome")).alias("losses"))
+
+    whole = Window.partitionBy("score_name")
+    won, lost = (F.sum(name).over(whole.orderBy(F.desc("threshold"))) for name in ("wins", "losses"))
+    all_won, all_lost = (F.sum(name).over(whole).cast("double") for name in ("wins", "losses"))
+    ordered_pairs = F.sum(F.col("losses") * (F.col("won") - F.col("wins") / 2)).over(whole)
+    return (
+        counts.withColumns({"flagged": won + lost, "won": won})
+        .select(
+            "score_name",
+            "threshold",
+            "flagged",
+            "won",
+            F.try_divide("won", "flagged").alias("win_rate"),
+            F.try_divide("won", all_won).alias("recall"),
+            F.try_divide(ordered_pairs, all_won * all_lost).alias("auc"),
+        )
+        .where(F.col("threshold").between(MIN_SCORE, MAX_SCORE))
+    )
+
+
 def judge_health(replies: DataFrame) -> DataFrame:
     """Per day: the judge's calls, how many failed or were unreadable, and the level of the other scores."""
     verdicts = parse_replies(replies, "raw_text").select(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from leadloom.functions import variants
 from leadloom.functions.numbers import INTEGER, clamp, parse_as
 from leadloom.functions.scales import COLD_TIER, ERROR_TIER, MAX_SCORE, MIN_SCORE, TIERS, tier_of
 from leadloom.functions.text import is_blank, or_else, render, strip
+from leadloom.models.language import NO_REPLY
 from leadloom.operators.context import SCORING, Retriever
 from leadloom.operators.guardrails import Rule, apply_rules, standard_rules
 from leadloom.operators.relational import latest
@@ -44,8 +44,7 @@ Passages from calls, emails and notes:
 {context_block}
 """
 
-# What is stored when a reply is missing, unreadable or incomplete.
-NO_REPLY = "no reply"
+# What is stored when a reply is unreadable or incomplete.
 NO_OBJECT = "No JSON object found in response"
 UNREADABLE_OBJECT = "JSON parse failed after regex extraction"
 INVALID_SCORE = "Invalid score value"
@@ -88,7 +87,7 @@ def parse_replies(replies: DataFrame, text: str = "reply") -> DataFrame:
 
     verdict = F.col("_verdict")
     given = verdict["score"]
-    number = F.when(variants.is_numeric(given), given.try_cast("double")).otherwise(
+    number = F.when(variants.is_numeric(given), variants.truncated(given)).otherwise(
         parse_as(strip(variants.as_text(given)), INTEGER, "double")
     )
     error = (
@@ -134,7 +133,7 @@ def score(
     answered = F.col("reply").isNotNull()
     verdicts = parse_replies(judged).withColumnRenamed("score", "llm_score")
     rules = standard_rules() if rules is None else rules
-    rules = [replace(rule, condition=answered & rule.condition) for rule in rules]
+    rules = [rule.only_where(answered) for rule in rules]
     records = apply_rules(verdicts, "llm_score", rules).withColumns(
         {
             "tier": F.when(answered, F.col("tier")).otherwise(ERROR_TIER),

@@ -2,37 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial
-
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial, reduce
+from http import HTTPStatus
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.scales import stage_of
 from leadloom.functions.text import or_else
-from leadloom.models.services import Service
+from leadloom.models.services import CallLog, Service, describe
 from leadloom.operators import actions, signals
 from leadloom.session import cached, materialize, run_together
 from leadloom.sources.warehouse import ALERT_KEY, Warehouse
 
-# A handler takes the resolved requests that list its action and returns the rows it wrote.
-# Given the same requests again, it must leave its table as it is.
-Handler = Callable[[Warehouse, DataFrame], DataFrame]
+log = logging.getLogger("leadloom")
+
+# A post that is not answered within this time has failed, unless the chat service sets its own limit.
+POST_TIMEOUT_SECONDS = 5
+
+
+class PartlyHandled(NamedTuple):
+    """The rows that a handler wrote, and the `request_id` and `error` of each request on which it failed."""
+
+    written: DataFrame
+    failures: DataFrame
+
+
+# A handler takes the resolved requests that list its action and returns the rows it wrote. By raising
+# it fails them all. Given the same requests again, it must leave its table as it is.
+Handler = Callable[[Warehouse, DataFrame], DataFrame | PartlyHandled]
 
 
+class WarehouseError(RuntimeError):
+    """The warehouse could not be written. That is no request's fault, so a stream stops and later repeats the batch."""
+
+
+@contextmanager
+def _writing_warehouse() -> Iterator[None]:
+    try:
+        yield
+    except Exception as failure:
+        raise WarehouseError(describe(failure)) from failure
+
+
+@_writing_warehouse()
 def store_assignments(warehouse: Warehouse, resolved: DataFrame) -> DataFrame:
     """Upsert the requests' rep assignments. The latest request wins an id, whichever batch it came in."""
     return warehouse["rep_assignments"].upsert(actions.assignments(resolved))
 
 
+@_writing_warehouse()
 def store_crm_events(warehouse: Warehouse, resolved: DataFrame) -> DataFrame:
     """Upsert the requests' CRM events. The latest request wins an id, whichever batch it came in."""
     return warehouse["crm_events"].upsert(actions.crm_events(resolved))
 
 
+@_writing_warehouse()
 def store_alerts(warehouse: Warehouse, resolved: DataFrame) -> DataFrame:
     """Add the requests' due alerts to the outbox, except those that it already holds."""
-    messages = actions.alert_messages(resolved)
-    return warehouse["alert_outbox"].append_new(messages, ALERT_KEY, "requested_at")
+    return warehouse["alert_outbox"].append_new(actions.alert_messages(resolved), ALERT_KEY)
 
 
 HANDLERS: Mapping[str, Handler] = {
@@ -42,53 +74,142 @@ HANDLERS: Mapping[str, Handler] = {
 }
 
 
-def handler_steps(warehouse: Warehouse, resolved: DataFrame, handlers: Mapping[str, Handler]) -> dict[str, Callable]:
-    """Each handler bound to the requests that list its action, ready for `run_together`."""
-    return {
-        action: partial(handle, warehouse, resolved.where(actions.lists(action))) for action, handle in handlers.items()
-    }
+def requiring(condition: Column, error: str, handle: Callable[[Warehouse, DataFrame], DataFrame]) -> Handler:
+    """A handler that fails with `error` on the requests that do not meet `condition`, and passes on the others."""
+    met = or_else(condition, False)
+
+    def handle_some(warehouse: Warehouse, resolved: DataFrame) -> PartlyHandled:
+        failures = resolved.where(~met).select("request_id", F.lit(error).alias("error"))
+        return PartlyHandled(handle(warehouse, resolved.where(met)), failures)
+
+    return handle_some
+
+
+def run_handlers(warehouse: Warehouse, resolved: DataFrame, handlers: Mapping[str, Handler]) -> DataFrame:
+    """Run the handlers side by side, and add to each request the map of its actions' `failures`."""
+
+    def attempt(action: str) -> object:
+        try:
+            return _handle(warehouse, resolved, action, handlers[action])
+        except WarehouseError:
+            raise
+        except Exception as failure:
+            log.exception("the handler of %s failed", action)
+            return failure
+
+    handled, entries = resolved, []
+    results = run_together(warehouse.spark, {action: partial(attempt, action) for action in handlers})
+    for number, (action, result) in enumerate(results.items()):
+        if isinstance(result, Exception):
+            entries += F.lit(action), F.when(actions.lists(action), describe(result))
+        elif isinstance(result, PartlyHandled):
+            errors = result.failures.groupBy("request_id").agg(F.min("error").alias(f"_error_{number}"))
+            handled = handled.join(errors, "request_id", "left")
+            entries += F.lit(action), F.col(f"_error_{number}")
+    failures = F.map_filter(F.create_map(*entries).cast("MAP<STRING, STRING>"), lambda _, error: error.isNotNull())
+    return handled.select(*resolved.columns, failures.alias("failures"))
+
+
+def _handle(warehouse: Warehouse, resolved: DataFrame, action: str, handle: Handler) -> DataFrame | PartlyHandled:
+    return handle(warehouse, resolved.where(actions.lists(action)))
 
 
 def dispatch(
     warehouse: Warehouse, requests: DataFrame, pools: DataFrame, handlers: Mapping[str, Handler] = HANDLERS
 ) -> dict:
-    """Run the requests' actions side by side, and report the rows that each wrote.
+    """Run the requests' actions side by side, and report the rows that each wrote and the requests it failed.
 
-    A handler that fails is raised only after the others have finished.
+    What a handler raises is raised only after the others have finished.
     """
     with cached(actions.resolve(requests, pools)) as resolved:
-        written = run_together(warehouse.spark, handler_steps(warehouse, resolved, handlers))
-    counts = run_together(warehouse.spark, {action: rows.count for action, rows in written.items()})
-    return warehouse.report("dispatch", counts)
+        steps = {action: partial(_handle, warehouse, resolved, action, handle) for action, handle in handlers.items()}
+        counts = {}
+        for action, result in run_together(warehouse.spark, steps).items():
+            if isinstance(result, PartlyHandled):
+                counts |= {action: result.written.count, f"{action}_failed": result.failures.count}
+            else:
+                counts[action] = result.count
+        return warehouse.report("dispatch", run_together(warehouse.spark, counts))
 
 
-def dispatch_decisions(warehouse: Warehouse, pools: DataFrame) -> dict:
+def dispatch_decisions(warehouse: Warehouse, pools: DataFrame, handlers: Mapping[str, Handler] = HANDLERS) -> dict:
     """Assign a rep, update the CRM and raise any due alert for each published, and so valid, decision."""
-    return dispatch(warehouse, actions.from_decisions(warehouse["routing_decisions"].read()), pools)
+    return dispatch(warehouse, actions.from_decisions(warehouse["routing_decisions"].read()), pools, handlers)
 
 
-def decision_effects(warehouse: Warehouse, pools: DataFrame) -> DataFrame:
-    """What dispatching did for each published decision. `stored` is false if a later one took its ids."""
-    requests = actions.resolve(actions.from_decisions(warehouse["routing_decisions"].read()), pools)
-    kept = warehouse["rep_assignments"].read().selectExpr("request_id", "id AS assignment_id", "true AS stored")
-    effects = actions.with_effects(requests).join(kept, ["request_id", "assignment_id"], "left")
-    return effects.withColumn("stored", or_else("stored", False))
+def decision_effects(warehouse: Warehouse, pools: DataFrame, *keep: str) -> DataFrame:
+    """What the three effect tables hold for each published decision, whose `keep` columns are passed through.
+
+    A missing record leaves its columns null, and a missing alert that is due is an 'error'. A decision
+    whose ids a later one took is not `stored`, and shows the rep and stage that it asked for.
+    """
+    requests = actions.resolve(actions.from_decisions(warehouse["routing_decisions"].read(), *keep), pools)
+    assignments = warehouse["rep_assignments"].read().selectExpr("struct(id, rep, request_id) AS assignment")
+    events = warehouse["crm_events"].read().selectExpr("struct(event_id AS id, stage, request_id) AS event")
+    alerts = warehouse["alert_outbox"].read().select(*ALERT_KEY, "status")
+
+    assigned, recorded = (F.col(name)["request_id"] == F.col("request_id") for name in ("assignment", "event"))
+    effects = {
+        "assignment_id": F.col("assignment.id"),
+        "rep": F.when(assigned, F.col("assignment.rep")).when(~assigned, F.col("rep")),
+        "event_id": F.col("event.id"),
+        "stage": F.when(recorded, F.col("event.stage")).when(~recorded, stage_of(F.col("score"))),
+        "alert_status": F.coalesce("status", F.when(actions.alert_is_due(), actions.ERROR).otherwise(actions.SKIPPED)),
+        "stored": or_else(assigned & recorded, False),
+    }
+    return (
+        requests.join(assignments, actions.record_id(actions.ASSIGNMENT_ID) == F.col("assignment.id"), "left")
+        .join(events, actions.record_id(actions.CRM_EVENT_ID) == F.col("event.id"), "left")
+        .join(alerts, list(ALERT_KEY), "left")
+        .withColumns(effects)
+        .drop("assignment", "event", "status")
+    )
+
+
+def stored_outcomes(warehouse: Warehouse) -> DataFrame:
+    """The recorded outcome of every action, and whether its table now holds that very request's record."""
+    record_ids = {
+        actions.ASSIGN: ("rep_assignments", "id"),
+        actions.UPDATE_CRM: ("crm_events", "event_id"),
+        actions.ALERT: ("alert_outbox", "CAST(request_id AS STRING)"),
+    }
+    records = (
+        warehouse[table].read().selectExpr("request_id", f"'{action}' AS action", f"{record_id} AS record_id")
+        for action, (table, record_id) in record_ids.items()
+    )
+    stored = reduce(DataFrame.union, records).withColumn("stored", F.lit(True))
+    outcomes = warehouse["action_outcomes"].read()
+    matched = outcomes.join(stored, ["request_id", "action", "record_id"], "left")
+    return matched.select(*outcomes.columns, or_else("stored", False).alias("stored"))
 
 
 def deliver_alerts(warehouse: Warehouse, chat: Service) -> dict:
-    """Hand the payload of each outbox alert that is not yet settled to `chat`, and keep the outcome.
+    """Post each outbox alert that is not yet settled through `chat`, which answers with an HTTP status code.
 
-    `alert_deliveries` gets the status 'ok' or 'error'. The report counts both over that whole table.
+    `alert_deliveries` gets the status 'ok' for code 200, and 'error' for any other, for a failure and for
+    no answer in time. The report counts both over that whole table.
     """
-    deliveries = warehouse["alert_deliveries"]
-    pending = warehouse["alert_outbox"].read().join(chat.settled(deliveries.read()), list(ALERT_KEY), "left_anti")
-    failed = F.col("error").isNotNull()
-    for wave in chat.call(materialize(pending.select(*ALERT_KEY, "payload"), "alerts"), "request_id", "payload"):
-        deliveries.upsert(wave.withColumn("status", F.when(failed, actions.ERROR).otherwise(actions.OK)))
-    counts = deliveries.read().agg(F.count_if(~failed).alias("delivered"), F.count_if(failed).alias("failed"))
+    deliveries = CallLog(warehouse["alert_deliveries"], _with_delivery_status)
+    outbox = warehouse["alert_outbox"].read().select(*ALERT_KEY, "score", "payload")
+    chat.with_default_timeout(POST_TIMEOUT_SECONDS).call(outbox, "payload", deliveries)
+    failed = F.col("status") == actions.ERROR
+    counts = deliveries.table.read().agg(F.count_if(~failed).alias("delivered"), F.count_if(failed).alias("failed"))
     return warehouse.report("deliver_alerts", counts.first().asDict())
 
 
+def _with_delivery_status(posts: DataFrame) -> DataFrame:
+    code = F.col("reply").try_cast("int")
+    delivered = code.eqNullSafe(HTTPStatus.OK.value)
+    return posts.withColumns(
+        {
+            "mode": F.lit(actions.POSTED_MODE),
+            "status": F.when(delivered, actions.OK).otherwise(actions.ERROR),
+            "response_code": code,
+            "error": F.when(~delivered, F.coalesce("error", F.format_string("answered %s", "reply"))),
+        }
+    )
+
+
 def backfill(warehouse: Warehouse, requests: DataFrame, pools: DataFrame, handle: Handler, batches: int = 2) -> None:
     """Work through a whole request log for one action, in batches that follow the order of logging.
 
@@ -104,7 +225,7 @@ def backfill(warehouse: Warehouse, requests: DataFrame, pools: DataFrame, handle
 def quarantine_requests(warehouse: Warehouse, refused: DataFrame, reason: str) -> DataFrame:
     """Keep each distinct refused request once in `rejected_requests`, with column `reason` and its raw body."""
     rows = refused.select("request_id", "endpoint", F.col(reason).alias("reason"), "body", "received_at")
-    return warehouse["rejected_requests"].append_new(rows, ["request_id"], "received_at")
+    return warehouse["rejected_requests"].append_new(rows, ["request_id"])
 
 
 def validate_webhooks(warehouse: Warehouse, requests: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import or_else
 from leadloom.models.encoders import HASHED_WORDS, Encoder
 from leadloom.models.language import Model
-from leadloom.operators import actions, documents
+from leadloom.operators import documents
 from leadloom.operators.guardrails import Rule
 from leadloom.plans import dispatch, index, ingest, route, score
 from leadloom.sources.warehouse import Warehouse
@@ -54,8 +54,7 @@ def lead_outcomes(warehouse: Warehouse, pools: DataFrame) -> DataFrame:
     chunk_counts = warehouse["chunk_index"].read().groupBy("lead_id").agg(F.count("*").alias("chunk_count"))
     scores = warehouse["lead_scores"].read().select("lead_id", "company_name", "llm_score", "final_score", "tier")
     decided = ("urgency", "rep_tier", "override_applied")
-    requests = actions.resolve(actions.from_decisions(warehouse["routing_decisions"].read(), *decided), pools)
-    effects = actions.with_effects(requests).select(
+    effects = dispatch.decision_effects(warehouse, pools, *decided).select(
         "lead_id", "priority", *decided, "rep", "stage", "assignment_id", "event_id", "alert_status"
     )
     counted = scores.join(chunk_counts, "lead_id", "left").select(

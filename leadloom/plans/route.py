@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.scales import Route
 from leadloom.functions.text import is_blank
 from leadloom.models.language import Model
 from leadloom.operators import decisions, routing
@@ -51,9 +52,15 @@ def summarize(warehouse: Warehouse, waiting: DataFrame, retriever: Retriever, an
 
 
 def reconsider(warehouse: Warehouse, routed: DataFrame, strategist: Model) -> DataFrame:
-    """Put the strategist's decision in place of the rules' route, whose priority stays as `rule_priority`."""
-    prompts = routing.with_decision_prompts(routed).withColumn("rule_priority", F.col("priority")).drop("summary")
-    return decisions.parse_replies(strategist.ask(prompts, warehouse["model_calls"]))
+    """Put the strategist's decision in place of the rules' route, whose priority stays as `rule_priority`.
+
+    The route is `overruled` if any of its three parts changed.
+    """
+    route = F.struct(*Route._fields)
+    prompts = routing.with_decision_prompts(routed).withColumn("_ruled", route).drop("summary")
+    decided = decisions.parse_replies(strategist.ask(prompts, warehouse["model_calls"]))
+    compared = {"rule_priority": F.col("_ruled.priority"), "overruled": route != F.col("_ruled")}
+    return decided.withColumns(compared).drop("_ruled")
 
 
 def publish_decisions(warehouse: Warehouse, validated: DataFrame) -> dict:

@@ -12,7 +12,7 @@ from leadloom.models.language import Model
 from leadloom.operators import leads, routing, scoring
 from leadloom.operators.context import Retriever
 from leadloom.operators.guardrails import Rule
-from leadloom.operators.relational import skew_join
+from leadloom.operators.relational import latest, skew_join
 from leadloom.operators.score_reports import outdated_scores
 from leadloom.plans.ingest import read_lead_files
 from leadloom.session import materialize, run_together
@@ -29,14 +29,15 @@ def score_leads(
     judge: Model,
     as_of: datetime,
     rules: Sequence[Rule] | None = None,
+    retry_failed: bool = False,
 ) -> dict:
     """Prompt the judge about every lead, guard its scores, and upsert them into `lead_scores`.
 
     Prompts and replies are kept in `model_calls`, from which a rerun takes them. A lead whose call
-    fails is stored with tier 'Error' and holds up no other.
+    fails is stored with tier 'Error' and holds up no other. Only `retry_failed` makes that call again.
     """
     prompts = scoring.with_prompts(scoring_input, retriever).drop("crm_block", "context_block")
-    judged = judge.ask(prompts, warehouse["model_calls"])
+    judged = judge.ask(prompts, warehouse["model_calls"], retry_failed)
     written = warehouse["lead_scores"].upsert(scoring.score(judged, F.lit(as_of), rules))
     counts = run_together(warehouse.spark, {"leads_scored": scoring_input.count, "rows_written": written.count})
     return warehouse.report("score_leads", counts)
@@ -64,7 +65,7 @@ def rescore_outdated(
     as_of: datetime,
     rules: Sequence[Rule] | None = None,
 ) -> DataFrame:
-    """`score_leads` for only the leads whose stored score is missing or outdated.
+    """`score_leads` for only the leads whose stored score is missing or outdated. Failed calls are made again.
 
     Returns those leads with the `cause`, their `old_score`, and their new `final_score` and `tier`.
     """
@@ -72,20 +73,22 @@ def rescore_outdated(
     before = table.read()
     due = materialize(outdated_scores(raw_leads, before, transcripts).select("lead_id", "cause"), "outdated")
     rows = skew_join(leads.scoring_input(raw_leads, as_of), due, "lead_id", "left_semi")
-    score_leads(warehouse, materialize(rows, "leads"), retriever, judge, as_of, rules)
+    score_leads(warehouse, materialize(rows, "leads"), retriever, judge, as_of, rules, retry_failed=True)
     old = before.select("lead_id", F.col("final_score").alias("old_score"))
     return due.join(old, "lead_id", "left").join(table.last_batch().select("lead_id", "final_score", "tier"), "lead_id")
 
 
 def store_scores(warehouse: Warehouse, scores: DataFrame) -> dict:
-    """Upsert score records from any source, one per lead, into `lead_scores` as one batch.
+    """Upsert score records from any source into `lead_scores` as one batch.
 
-    Null fields take their defaults. A record without a `lead_id` is skipped and counted.
+    Null fields take their defaults. Of several records for a lead the latest is kept, and of those the
+    lowest score. The others, and records without a `lead_id`, are skipped and counted.
     """
-    batch, usable = materialize(scores, "scores"), F.col("lead_id").isNotNull()
-    warehouse["lead_scores"].upsert(scoring.with_record_defaults(batch.where(usable)))
-    counts = batch.agg(F.count_if(usable).alias("rows_written"), F.count_if(~usable).alias("rows_skipped")).first()
-    return warehouse.report("store_scores", counts.asDict())
+    batch = materialize(scores, "scores")
+    usable = scoring.with_record_defaults(batch.where(F.col("lead_id").isNotNull()))
+    order = ["scored_at", F.bitwise_not("final_score"), F.xxhash64(*scoring.RECORD_COLUMNS)]
+    written = warehouse["lead_scores"].upsert(latest(usable, ["lead_id"], order)).count()
+    return warehouse.report("store_scores", {"rows_written": written, "rows_skipped": batch.count() - written})
 
 
 def publish_scored_view(scores: DataFrame) -> DataFrame:

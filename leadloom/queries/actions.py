@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import utc_midnight
+from leadloom.models import offline
+from leadloom.models.services import Service
 from leadloom.operators import actions, activity_reports, decisions, duplicates, leads
 from leadloom.operators.lookups import PAGE_SIZE, Feed, newest_of_feeds
 from leadloom.plans import dispatch
@@ -78,6 +80,14 @@ def write_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfilled(spark, data_dir, dispatch.store_alerts, "alert_outbox").drop("requested_at")
 
 
+def deliver_alerts(spark: SparkSession, data_dir: str, chat: Service = offline.CHAT) -> DataFrame:
+    """Fill the outbox, post each alert once through a chat service, and return the log of deliveries."""
+    warehouse = Warehouse.temporary(spark)
+    dispatch.store_alerts(warehouse, _resolved(spark, data_dir))
+    dispatch.deliver_alerts(warehouse, chat)
+    return warehouse["alert_deliveries"].read().drop("error", "requested_at")
+
+
 def dispatch_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Act on every valid logged routing decision, and return the rep, stage and alert that each led to."""
     warehouse, pools = Warehouse.temporary(spark), read_table(spark, data_dir, "rep_pools")
@@ -89,7 +99,7 @@ def dispatch_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest 50 routing decisions, duplicates, leads, rep assignments and CRM events."""
+    """The newest 50 routing decisions, leads, rep assignments and CRM events."""
     resolved = _resolved(spark, data_dir)
     decided = decisions.valid(_logged_decisions(spark, data_dir))
     mart = leads.mart(read_table(spark, data_dir, "raw_leads"), run_time(spark))

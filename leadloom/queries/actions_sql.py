@@ -84,6 +84,14 @@ SELECT request_id, status, 'mock' AS mode, a.lead_id, score, json_object('blocks
     json_object('type', 'context', 'elements', [json_object('type', 'mrkdwn', 'text', footer)])))::VARCHAR AS payload
 FROM ({BUILD_ALERTS}) a JOIN action_queue USING (request_id) WHERE status = 'ok'"""
 
+DELIVER_ALERTS = f"""
+SELECT request_id, lead_id, score, 'live' AS mode, if(code = 200, 'ok', 'error') AS status,
+    code AS response_code, payload
+FROM ({WRITE_ALERT_OUTBOX}) JOIN (
+    SELECT request_id, minute(make_timestamp(epoch_us(requested_at))) AS minute,
+        CASE WHEN minute > 5 THEN 200 WHEN minute = 5 THEN 204 WHEN minute > 1 THEN 500 END AS code
+    FROM action_queue) USING (request_id)"""
+
 
 def effects(decisions: str) -> str:
     """SQL that adds to routing decisions what dispatching them brings about."""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.functions.dates import days_before, hand_typed_date
+from leadloom.functions.text import is_blank
 from leadloom.models import offline
 from leadloom.models.language import Model, RecordedReplies
 from leadloom.operators import guardrails, leads, lookups, score_reports, scoring
 from leadloom.operators.context import Retriever
+from leadloom.operators.guardrails import Attempt, Rule
 from leadloom.operators.relational import skew_join, with_change
 from leadloom.plans import ingest, score
 from leadloom.queries.settings import run_time
@@ -29,9 +32,9 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcripts.from_deliveries(read_table(spark, data_dir, "transcript_files", spread=True))
 
 
-def _with_stored_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_stored_model_score(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_scores").select("lead_id", "llm_score")
-    return skew_join(_scoring_input(spark, data_dir), stored, "lead_id").fillna({"llm_score": 0})
+    return skew_join(rows or _scoring_input(spark, data_dir), stored, "lead_id").fillna({"llm_score": 0})
 
 
 def build_scoring_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,40 @@ def apply_score_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return guarded.select("row_no", "lead_id", "llm_score", "final_score", "score_delta", "rules_fired")
 
 
+def apply_caller_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guardrails between two example rules that can fail on a row, which is noted and stops nothing.
+
+    A lead touched within the last week scores at least 50, and one with little revenue per employee at most 60.
+    """
+    touched, employees = hand_typed_date("last_activity_date"), F.col("employee_count")
+    recently_touched = Attempt.unless(
+        ~is_blank("last_activity_date") & touched.isNull(),
+        "the last activity date cannot be read",
+        touched >= days_before(run_time(spark), F.lit(7)),
+    )
+    thin_revenue = Attempt.unless(
+        (employees == 0) & F.col("annual_revenue").isNotNull(),
+        "the company has no employees to divide by",
+        F.col("annual_revenue") / employees < 20_000,
+    )
+    rules = [
+        Rule.floor("recent_touch", recently_touched, 50, "The lead was touched within a week"),
+        *guardrails.standard_rules(),
+        Rule.cap("thin_revenue", thin_revenue, 60, "Revenue per employee is under 20,000"),
+    ]
+    exported = leads.identified(read_table(spark, data_dir, "raw_leads"))
+    rows = exported.withColumns({"lead_id": leads.lead_id(), "idle_days": F.col("last_activity_days")})
+    guarded = guardrails.apply_rules(_with_stored_model_score(spark, data_dir, rows), "llm_score", rules)
+    delta = (F.col("final_score").cast("bigint") - F.col("llm_score")).alias("score_delta")
+    lists = ("rules_fired", "rules_failed", "rule_reasons")
+    return guarded.select("row_no", "lead_id", "llm_score", "final_score", delta, *lists)
+
+
+def backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each threshold on the stored scores would have caught of the deals that have closed since."""
+    return score_reports.backtest(*(read_table(spark, data_dir, name) for name in ("raw_leads", "stored_scores")))
+
+
 def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each guardrail fires on the stored model scores, and how far it moves them."""
     return guardrails.rule_impact(_with_stored_model_score(spark, data_dir), "llm_score")

@@ -1,7 +1,7 @@
 """The scoring queries restated in DuckDB's SQL. Freely worded columns are left out."""
 
 from leadloom.queries.documents_sql import transcripts
-from leadloom.queries.leads_sql import GUARDRAILS, SCORING_INPUT, guarded
+from leadloom.queries.leads_sql import ACTIVITY_AGE, GUARDRAILS, SCORING_INPUT, guarded
 from leadloom.queries.search_sql import LEAD_CONTEXT_SCORING
 from leadloom.queries.shared_sql import CURRENT_LEADS, RUN_DATE, RUN_TIME, json_filled, json_object, stripped, tier
 
@@ -55,6 +55,39 @@ APPLY_SCORE_RULES = f"""
 SELECT row_no, lead_id, score_0 AS llm_score, final_score, final_score - score_0 AS score_delta, rules_fired
 FROM ({_RULED})"""
 
+_TOUCHED = f"""
+SELECT r.*, r.id::VARCHAR AS lead_id, coalesce(llm_score, 0) AS model_score, activity_date >= '2026-03-25' AS touched,
+    last_activity_date <> '' AND activity_date IS NULL AS undated,
+    annual_revenue / nullif(employee_count, 0) < 20000 AS thin,
+    employee_count = 0 AND annual_revenue IS NOT NULL AS unstaffed,
+    if(touched, greatest(model_score, 50), model_score) AS score_0
+FROM raw_leads r JOIN ({ACTIVITY_AGE}) USING (row_no) LEFT JOIN stored_scores s ON r.id::VARCHAR = s.lead_id
+WHERE r.id IS NOT NULL"""
+
+SCORES_UNDER_CALLER_RULES = f"""
+SELECT row_no, lead_id, model_score AS llm_score, capped AS final_score, capped::BIGINT - model_score AS score_delta,
+    if(touched, ['recent_touch'], []) || rules_fired || if(thin, ['thin_revenue'], []) AS rules_fired,
+    if(undated, ['recent_touch'], []) || if(unstaffed, ['thin_revenue'], []) AS rules_failed
+FROM (SELECT *, if(thin, least(final_score, 60), final_score) AS capped FROM ({guarded(_TOUCHED)}))"""
+
+BACKTEST_SCORES = f"""
+WITH counted AS (
+    SELECT lower(c.deal_stage) = 'closed won' AS is_won, unnest(['llm_score', 'final_score']) AS score_name,
+        unnest([llm_score, final_score])::BIGINT AS score
+    FROM ({CURRENT_LEADS}) c JOIN stored_scores s USING (lead_id)
+    WHERE lower(c.deal_stage) IN ('closed won', 'closed lost') AND tier IS DISTINCT FROM 'Error'
+        AND coalesce(lower(s.deal_stage), '') NOT IN ('closed won', 'closed lost')
+        AND llm_score IS NOT NULL AND final_score IS NOT NULL),
+pairs AS (
+    SELECT score_name, (sum(sign(w.score - l.score) + 1) / 2) / count(*) AS auc
+    FROM counted w JOIN counted l USING (score_name) WHERE w.is_won AND NOT l.is_won GROUP BY score_name)
+SELECT score_name, threshold::INT AS threshold, count(*) FILTER (score >= threshold) AS flagged,
+    count(*) FILTER (score >= threshold AND is_won) AS won, won / nullif(flagged, 0) AS win_rate,
+    won / nullif(count(*) FILTER (is_won), 0) AS recall, any_value(auc) AS auc
+FROM (SELECT unnest(['llm_score', 'final_score']) AS score_name, range AS threshold FROM range(101))
+LEFT JOIN counted USING (score_name) LEFT JOIN pairs USING (score_name)
+GROUP BY score_name, threshold"""
+
 RULE_IMPACT = f"WITH ruled AS ({_RULED})" + " UNION ALL ".join(
     f"""
     SELECT '{name}' AS rule_name, {step + 1} AS rule_order, count(*) FILTER ('{name}' IN rules_fired) AS fired,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -10,9 +11,9 @@ RUN_TIME = "spark.leadloom.runTime"
 TEST_FROM = "spark.leadloom.testFrom"
 # Spark hides the value of any setting with "secret" in its name from its logs.
 WEBHOOK_SECRET = "spark.leadloom.webhookSecret"
+WEBHOOK_SECRET_VARIABLE = "LEADLOOM_WEBHOOK_SECRET"
 
-# The secret is made up: it signs the sample tables' requests and protects nothing.
-SAMPLE_DEFAULTS = {RUN_TIME: "2026-04-01T00:00:00Z", TEST_FROM: "2026-01-01", WEBHOOK_SECRET: "invented-test-secret"}
+SAMPLE_DEFAULTS = {RUN_TIME: "2026-04-01T00:00:00Z", TEST_FROM: "2026-01-01"}
 
 
 def parse_time(text: str) -> datetime:
@@ -31,6 +32,13 @@ def held_out_from(spark: SparkSession) -> date:
     return date.fromisoformat(spark.conf.get(TEST_FROM, SAMPLE_DEFAULTS[TEST_FROM]))
 
 
+def configured_secret(spark: SparkSession) -> str | None:
+    """The secret with which webhook bodies are signed, from the session or else the environment, if it is set."""
+    return spark.conf.get(WEBHOOK_SECRET, os.environ.get(WEBHOOK_SECRET_VARIABLE))
+
+
 def webhook_secret(spark: SparkSession) -> str:
-    """The secret with which webhook bodies are signed. Set it to '' to accept every request."""
-    return spark.conf.get(WEBHOOK_SECRET, SAMPLE_DEFAULTS[WEBHOOK_SECRET])
+    """The `configured_secret`, which has no default. Set it to '' to accept every request."""
+    if (secret := configured_secret(spark)) is None:
+        raise LookupError(f"set {WEBHOOK_SECRET} or the variable {WEBHOOK_SECRET_VARIABLE}")
+    return secret

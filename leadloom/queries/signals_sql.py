@@ -1,9 +1,9 @@
 """The webhook queries restated in DuckDB's SQL."""
 
-from leadloom.queries.settings import SAMPLE_DEFAULTS, WEBHOOK_SECRET
 from leadloom.queries.shared_sql import json_object
 
-_KEY = SAMPLE_DEFAULTS[WEBHOOK_SECRET].encode().ljust(64, b"\0")
+# The secret is made up: it signs the sample tables' requests and protects nothing. No job falls back on it.
+_KEY = b"invented-test-secret".ljust(64, b"\0")
 _INNER, _OUTER = (f"unhex('{bytes(byte ^ mask for byte in _KEY).hex()}')" for mask in (0x36, 0x5C))
 
 VERIFY_SIGNATURES = f"""

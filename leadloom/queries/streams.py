@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.operators import leads
+from leadloom.functions.text import is_blank
+from leadloom.operators import actions, leads
+from leadloom.plans import dispatch
 from leadloom.queries.settings import run_time, webhook_secret
 from leadloom.sources.dataset import read_table, stream_table
 from leadloom.sources.warehouse import Warehouse
@@ -29,6 +31,16 @@ def stream_direct_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["request_receipts"].read().select("request_id", "endpoint", *_EFFECTS)
 
 
+def stream_action_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatch the action queue through a CRM that refuses requests without a company; return each action's outcome."""
+    warehouse, pools = Warehouse.temporary(spark), read_table(spark, data_dir, "rep_pools")
+    strict_crm = dispatch.requiring(~is_blank("company"), "company required", dispatch.store_crm_events)
+    handlers = {**dispatch.HANDLERS, actions.UPDATE_CRM: strict_crm}
+    arriving = stream_table(spark, data_dir, "action_queue")
+    requests.dispatch_queue(warehouse, arriving, pools, handlers).awaitTermination()
+    return dispatch.stored_outcomes(warehouse).drop("requested_at")
+
+
 def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the chunk index current as files land, also for a second time; return each chunk and its delivery."""
     warehouse, arriving = Warehouse.temporary(spark), stream_table(spark, data_dir, "transcript_files", spread=True)

@@ -1,6 +1,6 @@
 """What the streams must have produced once they are drained, stated over whole tables in DuckDB's SQL."""
 
-from leadloom.queries.actions_sql import REQUESTS
+from leadloom.queries.actions_sql import FAN_OUT_ACTIONS, REQUESTS
 from leadloom.queries.documents_sql import chunks, transcripts
 from leadloom.queries.scoring_sql import CRM_SCORES_WITH_REPLY
 from leadloom.queries.shared_sql import pool_rep, record_id, stage
@@ -65,3 +65,17 @@ numbered AS (
 SELECT lead_id, min(requested_at) AS burst_start, max(requested_at) AS burst_end, count(*) AS requests,
     max(score) AS peak_score
 FROM numbered GROUP BY lead_id, burst"""
+
+STREAM_ACTION_OUTCOMES = f"""
+WITH outcomes AS (
+    SELECT DISTINCT request_id, action, f.lead_id, requested_at,
+        action = 'update_crm' AND coalesce(company, '') = '' AS refused, if(refused, 'error', status) AS status,
+        if(refused, 'company required', detail) AS detail
+    FROM ({FAN_OUT_ACTIONS}) f JOIN action_queue USING (request_id) WHERE action IS NOT NULL),
+records AS (
+    SELECT *, CASE WHEN status <> 'ok' THEN NULL WHEN action = 'assign' THEN {record_id("asgn", "requested_at")}
+        WHEN action = 'alert' THEN request_id::VARCHAR ELSE {record_id("crm", "requested_at")} END AS record_id
+    FROM outcomes)
+SELECT request_id, action, lead_id, status, detail, record_id, record_id IS NOT NULL
+    AND row_number() OVER (PARTITION BY record_id ORDER BY requested_at DESC, request_id DESC) = 1 AS stored
+FROM records"""

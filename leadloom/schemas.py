@@ -111,7 +111,13 @@ ALERT = """
     request_id BIGINT, status STRING, mode STRING, lead_id STRING, score INT, payload STRING,
     requested_at TIMESTAMP"""
 
-ALERT_DELIVERY = "request_id BIGINT, lead_id STRING, requested_at TIMESTAMP, status STRING, reply STRING, error STRING"
+ALERT_DELIVERY = """
+    request_id BIGINT, lead_id STRING, score INT, mode STRING, status STRING, response_code INT,
+    payload STRING, error STRING, requested_at TIMESTAMP"""
+
+ACTION_OUTCOME = """
+    request_id BIGINT, action STRING, lead_id STRING, status STRING, detail STRING, record_id STRING,
+    requested_at TIMESTAMP"""
 
 RECEIPT = """
     request_id BIGINT, endpoint STRING, status STRING, event STRING, lead_id STRING, assignment_id STRING,
@@ -132,7 +138,9 @@ LEAD_STATE = """
     lead_id STRING, requests BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP, peak_score INT,
     last_score INT, current_rep STRING, alerts BIGINT"""
 
-REQUEST_SLOT = "lead_id STRING, slot BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, requests BIGINT, peak_score INT"
+REQUEST_SLOT = """
+    lead_id STRING, slot BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, requests BIGINT, peak_score INT,
+    batch BIGINT"""
 
 BURST = """
     lead_id STRING, slot BIGINT, burst_start TIMESTAMP, burst_end TIMESTAMP, requests BIGINT,

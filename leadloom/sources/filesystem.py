@@ -65,6 +65,18 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority."""
+    storage, location = _resolve(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself made during this run, and no other."""
+    storage, location = _resolve(spark, path)
+    storage.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> str:
     """Make a folder that does not exist yet, to be removed when the application ends. Return its full path."""
     storage, location = _resolve(spark, path)
@@ -72,4 +84,4 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
         raise FileExistsError(path)
     storage.mkdirs(location)
     storage.deleteOnExit(location)
-    return storage.makeQualified(location).toString()
+    return qualified(spark, path)

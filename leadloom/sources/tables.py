@@ -2,16 +2,17 @@
 
 Parquet has no MERGE, and overwriting a folder destroys it before the new rows are safe. So each
 write goes to a folder of its own and is then published by an empty marker file. A write that stops
-half-way is never seen, an upsert costs the size of its batch rather than of the table, and nothing
-is ever deleted.
+half-way is never seen, and an upsert costs the size of its batch rather than of the table. No write
+deletes anything.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,10 +24,11 @@ from leadloom.sources import filesystem
 # Beyond this many live batches, a write merges them so that reads stay cheap.
 MAX_BATCHES = 16
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"},
-}
+# JSON that keeps nulls and exact times.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
+
+_FORMAT_OPTIONS = {"parquet": {}, "json": JSON_OPTIONS}
+_PARTITION = "part"
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,9 @@ class Layout:
     recency: the columns whose greatest values win a key. Ties go to the later write.
     optional: the columns that a writer may leave out.
     tombstone: a boolean column that hides its key while the winning row has it set.
+    partition: an SQL expression for the whole number that names a row's subfolder, such as its day.
+        Rows with one key must agree in it, and it must have few enough values to list.
+    order: the columns by which files are sorted, so that a filter on them skips most pages.
     """
 
     schema: str
@@ -45,6 +50,8 @@ class Layout:
     optional: tuple[str, ...] = ()
     tombstone: str | None = None
     format: str = "parquet"
+    partition: str | None = None
+    order: tuple[str, ...] = ()
 
 
 class _Batch(NamedTuple):
@@ -63,6 +70,8 @@ class Table:
         self.path = path
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
+        # The batches written through this object, and when each was first seen to be superseded.
+        self._own: dict[_Batch, float | None] = {}
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -70,14 +79,24 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows published so far. Later writes do not change the returned DataFrame."""
-        rows = self._merge(self._live())
-        tombstone = self.layout.tombstone
-        return rows.where(~F.col(tombstone)).drop(tombstone) if tombstone else rows
+        return self._visible(self._merge(self._live()))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The table's rows in the partitions that `rows` would go to. No other file is listed or read."""
+        if not self.exists():
+            return self.read()
+        named = rows.selectExpr(self.layout.partition).distinct().collect()
+        return self._visible(self._merge(self._live(), {_subfolder(value) for (value,) in named}))
 
-    def read_span_of(self, rows: DataFrame, time: str) -> DataFrame:
-        """The table's rows from the earliest to the latest `time` in `rows`. Other files are not read."""
-        edges = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        return self.read().where(F.col(time).between(*(F.timestamp_micros(F.lit(edge)) for edge in edges)))
+    def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Those `rows` whose `identity` the table lacks. Repeats of a row must share its partition.
+
+        Only the rows' partitions are searched, and only the span of their first, numeric identity column.
+        """
+        if not self.exists():
+            return rows
+        span = F.col(identity[0]).between(*rows.agg(F.min(identity[0]), F.max(identity[0])).first())
+        return rows.join(self.read_partitions_of(rows).where(span).select(*identity), list(identity), "left_anti")
 
     def last_batch(self) -> DataFrame:
         """The rows of the most recent write."""
@@ -93,23 +112,48 @@ class Table:
             self._consolidate()
         return self._write(rows)
 
-    def append_new(self, rows: DataFrame, identity: Sequence[str], time: str) -> DataFrame:
-        """Add those of the distinct `rows` whose `identity` the table lacks. Return them as written.
-
-        Repeats of a row share its `time`, so only that span of the table is searched for them.
-        """
-        if self.exists():
-            rows = rows.join(self.read_span_of(rows, time).select(*identity), list(identity), "left_anti")
-        return self.upsert(rows)
+    def append_new(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Add those of the distinct `rows` that are `unseen`. Return them as written."""
+        return self.upsert(self.unseen(rows, identity))
 
     def compact(self) -> None:
         """Rewrite the table as one batch, after which reading it is a plain scan."""
         self.replace(self._merge(self._live()))
 
+    def staging_path(self) -> str:
+        """Where to gather rows for the next write. It stays the same until a write is published."""
+        return f"{self.path}/_staged/{self._next_number():010d}"
+
     def superseded_paths(self) -> list[str]:
         """The folders and markers that new reads no longer use, for a retention policy to remove."""
-        superseded = sorted(set(self._published()) - set(self._live()))
-        return [f"{self.path}/{place}{batch.folder}" for batch in superseded for place in ("_published/", "")]
+        staged = (f"{self.path}/_staged/{name}" for name in filesystem.list_names(self.spark, f"{self.path}/_staged"))
+        batches = (path for batch in self._superseded() for path in self._marker_and_folder(batch))
+        return [*batches, *sorted(set(staged) - {self.staging_path()})]
+
+    def retire(self, grace_seconds: float) -> None:
+        """Remove the batches that this very object wrote, once they have been superseded for so long.
+
+        The delay lets open readers finish. What other runs wrote is only listed by `superseded_paths`.
+        """
+        if len(self._own) < 2:
+            return
+        now = time.monotonic()
+        for batch in filter(self._own.__contains__, self._superseded()):
+            self._own[batch] = since = self._own[batch] or now
+            if now - since >= grace_seconds:
+                for path in self._marker_and_folder(batch):
+                    filesystem.remove_own(self.spark, path)
+                del self._own[batch]
+
+    def _marker_and_folder(self, batch: _Batch) -> tuple[str, str]:
+        return f"{self.path}/_published/{batch.folder}", f"{self.path}/{batch.folder}"
+
+    def _superseded(self) -> list[_Batch]:
+        return sorted(set(self._published()) - set(self._live()))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        tombstone = self.layout.tombstone
+        return rows.where(~F.col(tombstone)).drop(tombstone) if tombstone else rows
 
     def _published(self) -> list[_Batch]:
         folders = filesystem.list_names(self.spark, f"{self.path}/_published")
@@ -133,26 +177,36 @@ class Table:
         last = self._next_number()
         first = last if supersede_from is None else supersede_from
         batch = _Batch(last, first, f"{last:010d}-{first:010d}-{uuid.uuid4().hex}")
-        options = _FORMAT_OPTIONS[self.layout.format]
-        rows.selectExpr(*columns).write.save(f"{self.path}/{batch.folder}", self.layout.format, **options)
+        marker, folder = self._marker_and_folder(batch)
+        rows, order, options = rows.selectExpr(*columns), self.layout.order, _FORMAT_OPTIONS[self.layout.format]
+        if self.layout.partition:
+            # Rebalancing gives each partition few files, yet splits one that holds most of the rows.
+            rows = rows.withColumn(_PARTITION, F.expr(self.layout.partition)).hint("rebalance", _PARTITION)
+            order, options = (_PARTITION, *order), {**options, "partitionBy": _PARTITION}
+        (rows.sortWithinPartitions(*order) if order else rows).write.save(folder, self.layout.format, **options)
         if self._next_number() != last:
             raise RuntimeError(f"another writer changed {self.path} in the meantime; this write was not published")
-        filesystem.create_file(self.spark, f"{self.path}/_published/{batch.folder}")
+        filesystem.create_file(self.spark, marker)
+        self._own[batch] = None
         return self._scan([batch])
 
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
-        if not batches:
+    def _scan(self, batches: Sequence[_Batch], subfolders: Collection[str] | None = None) -> DataFrame:
+        paths = [f"{self.path}/{batch.folder}" for batch in batches]
+        if subfolders is not None:
+            listed = ((path, name) for path in paths for name in filesystem.list_names(self.spark, path))
+            paths = [f"{path}/{name}" for path, name in listed if name in subfolders]
+        if not paths:
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
-        paths = [filesystem.escape_glob(f"{self.path}/{batch.folder}") for batch in batches]
-        return self.spark.read.load(paths, self.layout.format, self.schema, **_FORMAT_OPTIONS[self.layout.format])
+        reader = self.spark.read.options(**_FORMAT_OPTIONS[self.layout.format], recursiveFileLookup=True)
+        return reader.load(list(map(filesystem.escape_glob, paths)), self.layout.format, self.schema)
 
-    def _merge(self, batches: Sequence[_Batch]) -> DataFrame:
+    def _merge(self, batches: Sequence[_Batch], subfolders: Collection[str] | None = None) -> DataFrame:
         """One row per key. Rows of the oldest batch that no later one touches bypass the window."""
-        key, recency = list(self.layout.key), self.layout.recency
+        key, recency, scan = list(self.layout.key), self.layout.recency, partial(self._scan, subfolders=subfolders)
         if not key or len(batches) < 2:
-            return self._scan(batches)
-        base, *rivals = (self._scan([batch]).withColumn("_write", F.lit(i)) for i, batch in enumerate(batches))
-        touched = self._scan(batches[1:]).select(key)
+            return scan(batches)
+        base, *rivals = (scan([batch]).withColumn("_write", F.lit(i)) for i, batch in enumerate(batches))
+        touched = scan(batches[1:]).select(key)
         if recency:
             rivals.append(base.join(touched, key, "left_semi"))
         # A key has at most one row per batch, so no partition of this window is large.
@@ -169,3 +223,7 @@ class Table:
         while start < len(live) // 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
         self._write(self._merge(live[start:]).hint("rebalance"), supersede_from=live[start].first)
+
+
+def _subfolder(value: int | None) -> str:
+    return f"{_PARTITION}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom import schemas
+from leadloom.functions.dates import DAY_SECONDS
 from leadloom.session import run_together, scratch_path
 from leadloom.sources import filesystem
 from leadloom.sources.tables import Layout, Table
@@ -21,10 +22,22 @@ log = logging.getLogger("leadloom")
 # Requests from different sources may share an id, so an alert is known by its lead and time too.
 ALERT_KEY = ("request_id", "lead_id", "requested_at")
 
+# So many neighbouring cells, and so many slots of the clock, share a partition.
+CELLS_PER_PARTITION, SLOTS_PER_PARTITION = 8, 48
+
+# How long a superseded batch of a running stream stays readable.
+RETENTION_SECONDS = 3600
+
+
+def _by_day(schema: str, time: str, order: str = "request_id") -> Layout:
+    """A log that is partitioned by the UTC day of `time`."""
+    return Layout(schema, partition=f"unix_seconds({time}) DIV {DAY_SECONDS}", order=(order,))
+
+
 LAYOUTS = {
     "raw_leads": Layout(schemas.RAW_LEAD, optional=("filename", "phone", "notes", "description", "last_activity_date")),
     "raw_transcripts": Layout(schemas.TRANSCRIPT),
-    "leads_final": Layout(schemas.SCORING_INPUT),
+    "leads_final": Layout(schemas.SCORING_INPUT, order=("lead_id",)),
     "leads_enriched": Layout(schemas.LEAD_MART),
     "lead_mart": Layout(schemas.LEAD_MART),
     "chunk_index": Layout(
@@ -32,35 +45,40 @@ LAYOUTS = {
     ),
     "cell_centres": Layout(schemas.CELL_CENTRE),
     "cell_directory": Layout(schemas.CELL_CENTRE),
-    "cell_members": Layout(schemas.CELL_MEMBER),
+    "cell_members": Layout(schemas.CELL_MEMBER, partition=f"cell DIV {CELLS_PER_PARTITION}", order=("cell",)),
     "model_calls": Layout(schemas.MODEL_CALL, ("call_id",)),
-    "lead_scores": Layout(schemas.STORED_SCORE, ("lead_id",), optional=("reply_id",)),
+    "lead_scores": Layout(schemas.STORED_SCORE, ("lead_id",), optional=("reply_id",), order=("lead_id",)),
     "routing_decisions": Layout(schemas.DECISION, format="json"),
     "rep_assignments": Layout(schemas.ASSIGNMENT, ("id",), ("assigned_at", "request_id")),
     "crm_events": Layout(schemas.CRM_EVENT, ("event_id",), ("created_at", "request_id")),
-    "alert_outbox": Layout(schemas.ALERT),
+    "alert_outbox": _by_day(schemas.ALERT, "requested_at"),
     "alert_deliveries": Layout(schemas.ALERT_DELIVERY, ALERT_KEY),
-    "request_receipts": Layout(schemas.RECEIPT),
-    "webhook_verdicts": Layout(schemas.WEBHOOK_VERDICT),
+    "request_receipts": _by_day(schemas.RECEIPT, "received_at"),
+    "action_outcomes": _by_day(schemas.ACTION_OUTCOME, "requested_at"),
+    "webhook_verdicts": _by_day(schemas.WEBHOOK_VERDICT, "hour_start"),
     "signal_health": Layout(schemas.SIGNAL_HEALTH, ("hour_start",)),
     "lead_state": Layout(schemas.LEAD_STATE, ("lead_id",)),
-    "request_slots": Layout(schemas.REQUEST_SLOT, ("lead_id", "slot")),
+    "request_slots": Layout(
+        schemas.REQUEST_SLOT, ("lead_id", "slot"), partition=f"floor(slot / {SLOTS_PER_PARTITION})", order=("lead_id",)
+    ),
     "request_bursts": Layout(schemas.BURST, ("lead_id", "slot"), tombstone="absorbed"),
     "rejected_lead_records": Layout(schemas.REJECTED_FILE),
     "rejected_lead_files": Layout(schemas.REJECTED_FILE),
     "rejected_threads": Layout(schemas.REJECTED_FILE),
-    "rejected_deliveries": Layout(schemas.REJECTED_DELIVERY),
+    "rejected_deliveries": _by_day(schemas.REJECTED_DELIVERY, "landed_at", order="file_id"),
     "rejected_decisions": Layout(schemas.INVALID_DECISION, format="json"),
-    "rejected_requests": Layout(schemas.REJECTED_REQUEST),
+    "rejected_requests": _by_day(schemas.REJECTED_REQUEST, "received_at"),
 }
 
 
 class Warehouse:
     """The tables, stream checkpoints, trained models and job reports under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, retention_seconds: float = RETENTION_SECONDS):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.retention_seconds = retention_seconds
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -68,7 +86,14 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", LAYOUTS[name])
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.root}/{name}", LAYOUTS[name])
+        return self._tables[name]
+
+    def retire(self) -> None:
+        """Remove the batches that were written through this object and superseded `retention_seconds` ago."""
+        for table in list(self._tables.values()):
+            table.retire(self.retention_seconds)
 
     def replace(self, **tables: DataFrame) -> dict[str, int]:
         """Replace the named tables side by side, and count the rows written to each."""

@@ -1,19 +1,22 @@
 """Running aggregates of request traffic.
 
 Each micro-batch is aggregated within its tasks before it is shuffled, so a very busy lead or hour
-costs one row per task. State never expires, which is why `build_session` keeps it in RocksDB.
+costs one row per task. Only the lead state, a row per lead, lives in Spark's state store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.functions.dates import utc_hour
 from leadloom.operators import actions, activity_reports, bursts, signals
+from leadloom.operators.relational import broadcast_if_few, prefilter
 from leadloom.session import cached
-from leadloom.sources.warehouse import Warehouse
-from leadloom.streaming.runner import one_part_per_core, start
+from leadloom.sources.tables import Table
+from leadloom.sources.warehouse import SLOTS_PER_PARTITION, Warehouse
+from leadloom.streaming.runner import one_part_per_core, start, start_numbered
 
 
 def track_signal_health(
@@ -22,16 +25,17 @@ def track_signal_health(
     """Keep `signal_health` current: each hour's webhook requests, by how they were judged.
 
     A repeat may come any time later, so every request must be remembered. That is done in the table
-    `webhook_verdicts` rather than in state, and the hours that a batch spans are recounted from it.
+    `webhook_verdicts` rather than in state, and the hours that a batch names are recounted from it.
     """
     verdicts = warehouse["webhook_verdicts"]
 
     def write(batch: DataFrame) -> None:
         screened = signals.screen_webhooks(batch.distinct(), secret).withColumn("hour_start", utc_hour("received_at"))
         with cached(one_part_per_core(screened.select(verdicts.schema.names))) as arrived:
-            verdicts.append_new(arrived, ["request_id"], "hour_start")
-            hours = activity_reports.signal_health(verdicts.read_span_of(arrived, "hour_start"))
-        warehouse["signal_health"].upsert(hours)
+            verdicts.append_new(arrived, ["request_id"])
+            hours = broadcast_if_few(arrived.select("hour_start").distinct())
+            named = verdicts.read_partitions_of(arrived).join(hours, "hour_start", "semi")
+            warehouse["signal_health"].upsert(activity_reports.signal_health(named))
 
     return start(warehouse, "signal-health", signals.webhooks(requests), write, every)
 
@@ -50,11 +54,29 @@ def track_bursts(
     """Keep `request_bursts` current, open bursts included. A late request may join two bursts into one.
 
     Spark's session windows would need a watermark, and would sort a busy lead's requests in one task.
+    Instead each batch is added to the table `request_slots`, of which only the days around it are read.
     """
     slots = warehouse["request_slots"]
 
-    def write(batch: DataFrame) -> None:
-        changed = slots.upsert(batch)
-        warehouse["request_bursts"].upsert(bursts.changed_bursts(slots.read(), changed, gap_seconds))
+    def write(batch: DataFrame, number: int) -> None:
+        with cached(bursts.request_slots(batch, gap_seconds).withColumn("batch", F.lit(number))) as arrived:
+            changed = slots.upsert(bursts.add_slots(slots.read_partitions_of(arrived), arrived))
+        warehouse["request_bursts"].upsert(bursts.changed_bursts(_within_reach(slots, changed), changed, gap_seconds))
+
+    return start_numbered(warehouse, "request-bursts", requests, write, every)
+
 
-    return start(warehouse, "bursts", bursts.request_slots(requests, gap_seconds), write, every)
+def _within_reach(slots: Table, changed: DataFrame) -> DataFrame:
+    """All slots that can share a burst with a `changed` one.
+
+    A burst gets beyond a neighbouring partition only by filling every slot of it. So only leads that
+    are that busy, such as looping automations, have their whole history read.
+    """
+    around = F.array(*(F.col("slot") + step * SLOTS_PER_PARTITION for step in (-1, 0, 1)))
+    near = slots.read_partitions_of(changed.select(F.explode(around).alias("slot")))
+    filled = near.groupBy("lead_id", F.expr(slots.layout.partition)).count()
+    busy = broadcast_if_few(filled.where(F.col("count") == SLOTS_PER_PARTITION).select("lead_id").distinct())
+    if busy.isEmpty():
+        return near
+    histories = prefilter(slots.read(), busy, "lead_id").join(busy, "lead_id", "semi")
+    return near.join(busy, "lead_id", "anti").unionByName(histories)

@@ -1,6 +1,9 @@
-"""Acting on inbound HTTP requests as they arrive.
+"""Acting on requests as they arrive.
 
-The three jobs write the same tables, so a warehouse runs only one of them at a time.
+A request's receipt is written after its actions have run and says how they went, and a request that
+has a receipt is not acted on again. A handler that fails stops neither the others nor the stream.
+
+The jobs write the same tables, so a warehouse runs only one of them at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.operators import actions, signals
-from leadloom.plans.dispatch import HANDLERS, Handler, handler_steps, quarantine_requests
+from leadloom.plans.dispatch import HANDLERS, Handler, quarantine_requests, run_handlers
 from leadloom.session import cached, run_together
 from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.runner import one_part_per_core, start
@@ -30,7 +33,7 @@ def dispatch_requests(
     """Dispatch webhook events and direct calls together."""
 
     def write(batch: DataFrame) -> None:
-        arrived = batch.distinct()
+        arrived = _without_receipt(warehouse, batch)
         screened = signals.screen_webhooks(arrived, secret).unionByName(signals.screen_direct_calls(arrived))
         _act(warehouse, screened, pools, handlers)
 
@@ -48,7 +51,7 @@ def dispatch_webhooks(
     """Verify, validate and dispatch webhook events. Without a `secret`, signatures are not checked."""
 
     def write(batch: DataFrame) -> None:
-        _act(warehouse, signals.screen_webhooks(batch.distinct(), secret), pools, handlers)
+        _act(warehouse, signals.screen_webhooks(_without_receipt(warehouse, batch), secret), pools, handlers)
 
     return start(warehouse, "webhooks", signals.webhooks(requests), write, every)
 
@@ -63,11 +66,28 @@ def dispatch_direct_calls(
     """Validate and dispatch the unsigned calls to the general and the single-action endpoints."""
 
     def write(batch: DataFrame) -> None:
-        _act(warehouse, signals.screen_direct_calls(batch.distinct()), pools, handlers)
+        _act(warehouse, signals.screen_direct_calls(_without_receipt(warehouse, batch)), pools, handlers)
 
     return start(warehouse, "direct-calls", signals.direct_calls(requests), write, every)
 
 
+def dispatch_queue(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    pools: DataFrame,
+    handlers: Mapping[str, Handler] = HANDLERS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Dispatch internal action requests, and record in `action_outcomes` what became of each action."""
+    outcomes = warehouse["action_outcomes"]
+
+    def write(batch: DataFrame) -> None:
+        with cached(one_part_per_core(actions.resolve(outcomes.unseen(batch, ["request_id"]), pools))) as resolved:
+            outcomes.upsert(actions.outcomes(run_handlers(warehouse, resolved, handlers), tuple(handlers)))
+
+    return start(warehouse, "action-queue", requests, write, every)
+
+
 def _act(warehouse: Warehouse, screened: DataFrame, pools: DataFrame, handlers: Mapping[str, Handler]) -> None:
     """Run the accepted requests' actions, quarantine the others, and give each one a receipt."""
     accepted = signals.is_accepted()
@@ -79,10 +99,13 @@ def _act(warehouse: Warehouse, screened: DataFrame, pools: DataFrame, handlers:
         }
     )
     with cached(one_part_per_core(actions.resolve(requests, pools))) as resolved:
-        effects = actions.with_effects(resolved, tuple(handlers))
-        receipts = effects.withColumn("lead_id", F.when(accepted, F.col("lead_id")))
-        bookkeeping = {
-            "receipts": partial(warehouse["request_receipts"].append_new, receipts, ["request_id"], "received_at"),
+        steps = {
+            "handlers": partial(run_handlers, warehouse, resolved, handlers),
             "quarantine": partial(quarantine_requests, warehouse, resolved.where(~accepted), "status"),
         }
-        run_together(warehouse.spark, handler_steps(warehouse, resolved, handlers) | bookkeeping)
+        effects = actions.with_effects(run_together(warehouse.spark, steps)["handlers"], tuple(handlers))
+        warehouse["request_receipts"].upsert(effects.withColumn("lead_id", F.when(accepted, F.col("lead_id"))))
+
+
+def _without_receipt(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    return warehouse["request_receipts"].unseen(batch, ["request_id"]).distinct()

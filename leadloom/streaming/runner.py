@@ -14,10 +14,22 @@ def start(
     warehouse: Warehouse, name: str, stream: DataFrame, write: Callable[[DataFrame], object], every: str | None
 ) -> StreamingQuery:
     """Pass each micro-batch's new or changed rows to `write`, resuming from the checkpoint called `name`."""
+    return start_numbered(warehouse, name, stream, lambda batch, _number: write(batch), every)
+
+
+def start_numbered(
+    warehouse: Warehouse, name: str, stream: DataFrame, write: Callable[[DataFrame, int], object], every: str | None
+) -> StreamingQuery:
+    """Like `start`, with each batch's number, which a replay repeats. Old files of this run are retired as it goes."""
+
+    def write_and_retire(batch: DataFrame, number: int) -> None:
+        write(batch, number)
+        warehouse.retire()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _number: write(batch))
+        .foreachBatch(write_and_retire)
         .option("checkpointLocation", warehouse.checkpoint_path(name))
         .trigger(**trigger)
         .start()

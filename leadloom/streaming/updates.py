@@ -36,7 +36,7 @@ def index_deliveries(
             malformed = transcripts.rejected(parsed)
             steps = {
                 "chunk_index": lambda: warehouse["chunk_index"].upsert(embedded),
-                "quarantine": lambda: warehouse["rejected_deliveries"].append_new(malformed, ["file_id"], "landed_at"),
+                "quarantine": lambda: warehouse["rejected_deliveries"].append_new(malformed, ["file_id"]),
             }
             run_together(warehouse.spark, steps)
 

@@ -5,6 +5,7 @@ import os
 import duckdb
 import pytest
 
+from leadloom.queries.settings import WEBHOOK_SECRET
 from leadloom.session import CHECKPOINT_DIR, build_session
 from leadloom.sources.dataset import INPUT_SCHEMAS
 from leadloom.sources.warehouse import Warehouse
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # A zone far from UTC, and off the full hour, shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # The secret is made up: it signs the sample tables' requests and protects nothing.
+        WEBHOOK_SECRET: "invented-test-secret",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

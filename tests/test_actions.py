@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadloom import schemas
+from leadloom.models import offline
 from leadloom.models.services import Service
 from leadloom.operators import actions, activity_reports, reps, sequences
 from leadloom.plans import dispatch
@@ -124,7 +125,7 @@ def test_each_alert_is_posted_once_and_a_failed_one_again_only_on_request(spark,
             raise ConnectionError("chat is down")
         with posted.open("a") as channel:
             print(json.loads(payload)["blocks"][0]["text"]["text"].split()[-1], file=channel)
-        return "accepted"
+        return 200
 
     companies = ["Lucky", "Lucky", "Unlucky"]
     requests = (request(number, "a", "alert", score=90, company=name) for number, name in enumerate(companies))
@@ -139,6 +140,31 @@ def test_each_alert_is_posted_once_and_a_failed_one_again_only_on_request(spark,
     assert posted.read_text().split() == companies
 
 
+def test_only_code_200_counts_as_delivered(spark, warehouse):
+    due = (request(minute, "a", "alert", score=90, second=60 * minute) for minute in (0, 2, 5, 6))
+    dispatch.store_alerts(warehouse, resolved(spark, *due))
+    assert dispatch.deliver_alerts(warehouse, offline.CHAT) == {"delivered": 1, "failed": 3}
+    logged = by_key(warehouse["alert_deliveries"].read(), "request_id", "status", "response_code")
+    assert logged == {0: ("error", None), 2: ("error", 500), 5: ("error", 204), 6: ("ok", 200)}
+
+
+def test_the_effects_of_decisions_are_read_from_the_written_tables(spark, warehouse):
+    def effects():
+        columns = ("rep", "stage", "event_id", "alert_status", "stored")
+        return by_key(dispatch.decision_effects(warehouse, pools(spark)), "lead_id", *columns)["a"]
+
+    def forgetful(warehouse, requests):
+        return requests
+
+    decision = {"reply_id": 1, "lead_id": "a", "score": 70, "priority": "low", "created_at": at(0)}
+    warehouse["routing_decisions"].replace(frame(spark, schemas.DECISION, [decision]))
+    assert effects() == (None, None, None, "error", False)
+    dispatch.dispatch_decisions(warehouse, pools(spark), {**dispatch.HANDLERS, "update_crm": forgetful})
+    assert effects() == ("intake", None, None, "ok", False)
+    dispatch.dispatch_decisions(warehouse, pools(spark))
+    assert effects() == ("intake", "MQL — Marketing Qualified Lead", f"crm_a_{EPOCH_SECOND}", "ok", True)
+
+
 def test_waiting_starts_at_the_score_and_requests_without_a_lead_end_nobodys(spark):
     scores = [{"lead_id": lead, "final_score": 70, "scored_at": at(10.6)} for lead in ("a", "unknown")]
     times = {1: ("a", 10.5), 3: ("a", 12.5), 2: ("a", 12.5), 4: (None, 11)}

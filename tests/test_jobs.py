@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from leadloom import cli
 from leadloom.models.language import LanguageModel
 from leadloom.plans import full_run, route
+from leadloom.queries.settings import WEBHOOK_SECRET
 from leadloom.sources.dataset import INPUT_SCHEMAS
 from tests.support import (
     AS_OF,
@@ -76,11 +77,12 @@ def test_a_stopped_run_resumes_without_repeating_anything(spark, warehouse, tmp_
     }
 
 
-def test_the_layers_run_one_by_one_from_the_command_line(spark, warehouse, tmp_path, drop_folder, capsys):
+def test_the_layers_run_one_by_one_from_the_command_line(spark, warehouse, tmp_path, drop_folder, capsys, settings):
     def command(*arguments):
         cli.main([*arguments, "--warehouse", warehouse.root])
         return capsys.readouterr().out
 
+    settings({WEBHOOK_SECRET: ""})
     arrived = [inbound(1, event(), signature=None), inbound(2, event(lead_id="9")["data"], "/assign")]
     for name, rows in {"rep_pools": POOLS, "inbound_requests": arrived}.items():
         pq.write_table(arrow_table(INPUT_SCHEMAS[name], rows), tmp_path / f"{name}.parquet")

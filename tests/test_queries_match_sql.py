@@ -65,6 +65,14 @@ def test_scores_equal_their_sql_and_give_a_reason_per_rule(spark, duck, data_dir
     assert scores.where(F.size("rule_reasons") != F.size("rules_fired")).isEmpty()
 
 
+def test_scores_under_a_callers_rules_equal_their_sql_and_explain_each_failure(spark, duck, data_dir):
+    scores = scoring.apply_caller_rules(spark, data_dir)
+    assert_matches_sql(scores.drop("rule_reasons"), duck, scoring_sql.SCORES_UNDER_CALLER_RULES)
+    for row in scores.collect():
+        assert len(row["rule_reasons"]) == len(row["rules_fired"]) + len(row["rules_failed"])
+        assert [why.split("'")[1] for why in row["rule_reasons"] if "' errored: " in why] == row["rules_failed"]
+
+
 def test_routes_equal_their_sql_and_give_a_reason(spark, duck, data_dir):
     decisions = routing.route_leads(spark, data_dir)
     assert_matches_sql(decisions.drop("reason"), duck, routing_sql.STORED_ROUTES)

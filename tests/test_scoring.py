@@ -9,7 +9,7 @@ from leadloom import schemas
 from leadloom.models.language import LanguageModel, RecordedReplies
 from leadloom.operators import guardrails, leads, score_reports, scoring
 from leadloom.operators.context import Retriever
-from leadloom.operators.guardrails import Rule
+from leadloom.operators.guardrails import Attempt, Rule
 from leadloom.plans import score
 from tests.support import AS_OF, at, by_key, crm, frame, records, write_files
 
@@ -137,6 +137,53 @@ def test_storing_scores_fills_defaults_and_skips_records_without_a_lead(spark, w
     assert stored == {"final_score": 0, "tier": "Cold", "reasoning": "", "top_signals": []}
 
 
+def test_of_repeated_records_the_latest_is_stored_and_of_those_the_lowest(spark, warehouse):
+    given = [(0, 10), (1, 90), (1, 50), (1, 50)]
+    batch = frame(spark, schemas.LEAD_SCORE, [{"lead_id": "1", "scored_at": at(t), "final_score": s} for t, s in given])
+    assert score.store_scores(warehouse, batch) == {"rows_written": 1, "rows_skipped": 3}
+    assert by_key(warehouse["lead_scores"].read(), "lead_id", "final_score") == {"1": 50}
+
+
+def test_rescoring_asks_again_about_a_lead_whose_call_failed(spark, warehouse):
+    export, retriever = crm(spark, {"id": 1, "email": "e"}), Retriever(frame(spark, schemas.CHUNK, []))
+    down = LanguageModel("judge", lambda: lambda prompt: 1 / 0)
+    score.score_leads(warehouse, leads.scoring_input(export, AS_OF), retriever, down, AS_OF)
+    healthy = LanguageModel("judge", lambda: lambda prompt: '{"score": 75}')
+    no_documents = frame(spark, "lead_id STRING, landed_at TIMESTAMP", [])
+    rescored = score.rescore_outdated(warehouse, export, no_documents, retriever, healthy, AS_OF)
+    assert by_key(rescored, "lead_id", "cause", "final_score", "tier") == {"1": ("failed", 75, "Hot")}
+
+
+def test_long_fractions_extra_keys_and_repeated_keys_are_read_exactly(spark):
+    expected = {
+        '{"score": 69.99999999999999999999}': (69, []),
+        '{"score": 80, "_seal": "x"}': (80, []),
+        '{"score": 1e30, "top_signals": [{"a": 1, "a": 2}]}': (100, ['{"a":2}']),
+    }
+    parsed = scoring.parse_replies(frame(spark, "reply STRING", zip(expected)))
+    assert by_key(parsed, "reply", "score", "top_signals") == expected
+
+
+def test_a_rule_that_fails_on_a_row_is_noted_and_skipped_there(spark):
+    rules = [
+        Rule.floor("large", Attempt.calling(lambda seats: int(seats) > 9, "seats"), 80, "It is large"),
+        Rule.cap("dear", Attempt.unless(F.col("units") == 0, "no units", 100 / F.col("units") > 5), 60, "It is dear"),
+        Rule.floor("always", F.lit(True), 20, "It exists"),
+    ]
+    rows = frame(spark, "seats STRING, units INT, start INT", [("10", 1, 0), ("many", 0, 0), ("99", None, 0)])
+    guarded = guardrails.apply_rules(rows, "start", rules)
+    assert by_key(guarded, "seats", "final_score", "rules_fired", "rules_failed") == {
+        "10": (60, ["large", "dear", "always"], []),
+        "many": (20, ["always"], ["large", "dear"]),
+        "99": (80, ["large", "always"], []),
+    }
+    assert by_key(guarded, "seats", "rule_reasons")["many"] == [
+        "Rule 'large' errored: invalid literal for int() with base 10: 'many'",
+        "Rule 'dear' errored: no units",
+        "It exists, so the score is at least 20.",
+    ]
+
+
 def test_positions_are_gapless_across_ranges_even_when_most_scores_tie(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     scores = [(str(number), 70 if number % 3 else number % 101) for number in range(2000)] + [("none", None)]

@@ -2,12 +2,14 @@
 
 import hmac
 import json
+from types import SimpleNamespace
 
 import pytest
 
 from leadloom import schemas
 from leadloom.operators import signals
 from leadloom.plans.dispatch import validate_webhooks
+from leadloom.queries import settings
 from tests.support import SECRET, by_key, evaluate, event, frame, inbound
 
 
@@ -52,11 +54,14 @@ def test_bodies_are_typed_or_quarantined_with_the_first_reason(spark, warehouse)
         (event(score=100, action_type=[]), (100, [])),
     ]
     whole = json.dumps(event()).encode()
+    accepted.append((event(_seal="x") | {"_seal": "x"}, (90, ["assign"])))
+    accepted += [(whole.replace(b"90", hundred), (100, ["assign"])) for hundred in (b"1e2", b"100.000")]
     rejected = {
         "bad_envelope": [b"", whole[:-1], whole + b"x", b"[" + whole + b"]", whole.replace(b"visit", b"\xff")]
         + [{"event": 1, "data": {}}, {"event": "e", "data": "{}"}, {"event": "e", "data": None}, {"data": {}}],
         "bad_lead_id": [event(lead_id=1, score=-1), event(lead_id=None), {"event": "e", "data": {}}],
-        "bad_score": [event(score=score, rep=1) for score in (101, -1, 50.5, "+5", " 5", "5\n", "5.0", None, [5])],
+        "bad_score": [event(score=score, rep=1) for score in (101, -1, 50.5, "+5", " 5", "5\n", "5.0", None, [5])]
+        + [whole.replace(b"90", b"100.00000000000000000001")],
         "bad_action_type": [event(action_type=listed) for listed in (None, 1, {}, ["a", 1], ["a", None], [["a"]])],
         "bad_optional_field": [event(contact=["Ada"]), event(priority=0), event(reason=False)],
     }
@@ -82,3 +87,9 @@ def test_the_envelope_is_judged_before_the_signature_and_that_before_the_fields(
     )
     statuses = ["bad_envelope", "invalid_signature", "bad_score", "skipped", "dispatched"]
     assert by_key(signals.screen_webhooks(requests, SECRET), "request_id", "status") == dict(enumerate(statuses))
+
+
+def test_queries_refuse_to_run_without_a_secret(monkeypatch):
+    monkeypatch.delenv(settings.WEBHOOK_SECRET_VARIABLE, raising=False)
+    with pytest.raises(LookupError, match=settings.WEBHOOK_SECRET):
+        settings.webhook_secret(SimpleNamespace(conf={}))

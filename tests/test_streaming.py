@@ -1,16 +1,35 @@
 """Streams of made-up rows that arrive late and twice, with a restart between all batches and a replay."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from leadloom import schemas
 from leadloom.operators import leads
+from leadloom.plans import dispatch
 from leadloom.sources.dataset import INPUT_SCHEMAS, stream_table
-from leadloom.sources.tables import Table
+from leadloom.sources.tables import MAX_BATCHES, Table
+from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming import activity, requests, updates
-from tests.support import AS_OF, SECRET, arrow_table, at, by_key, crm, event, inbound, message, pools, request, thread
+from tests.support import (
+    AS_OF,
+    SECRET,
+    arrow_table,
+    at,
+    by_key,
+    crm,
+    event,
+    frame,
+    inbound,
+    message,
+    pools,
+    request,
+    thread,
+)
 
 MINUTE, HOUR, DAY = 60, 3600, 86_400
 
@@ -85,6 +104,65 @@ def test_single_action_endpoints_ignore_the_listed_actions(spark, warehouse, fee
     assert list(warehouse.row_counts("rep_assignments", "crm_events", "alert_outbox").values()) == [1, 1, 0]
 
 
+def test_a_failing_handler_is_on_the_receipt_and_stops_nothing(spark, warehouse, feed):
+    def jammed(warehouse, resolved):
+        raise ConnectionError("CRM is down")
+
+    handlers = {**dispatch.HANDLERS, "update_crm": jammed}
+    feed(
+        "inbound_requests",
+        lambda stream: requests.dispatch_webhooks(warehouse, stream, pools(spark), SECRET, handlers),
+        [inbound(1, event(action_type=["update_crm", "assign"])), inbound(2, event(action_type="alert"))],
+    )
+    assert by_key(warehouse["request_receipts"].read(), "request_id", "rep", "event_id", "stage", "errors") == {
+        1: ("intake", None, None, ["update_crm failed: CRM is down"]),
+        2: (None, None, None, []),
+    }
+
+
+def test_a_refused_action_writes_nothing_and_displaces_nothing(spark, warehouse, feed):
+    strict = dispatch.requiring(F.col("company") != "", "company required", dispatch.store_crm_events)
+    handlers = {**dispatch.HANDLERS, "update_crm": strict}
+    feed(
+        "action_queue",
+        lambda stream: requests.dispatch_queue(warehouse, stream, pools(spark), handlers),
+        [request(1, "a", "update_crm", "assign", "alert", "assign", company=" "), request(2, "a")],
+        [request(3, "a", "update_crm", "assign", "alert", None, second=0.5, score=70)],
+    )
+    outcomes = dispatch.stored_outcomes(warehouse).drop("lead_id", "requested_at")
+    second = int(at(0).timestamp())
+    assert sorted(map(tuple, outcomes.collect())) == [
+        (1, "alert", "skipped", "score 0 < threshold 70", None, False),
+        (1, "assign", "ok", None, f"asgn_a_{second}", False),
+        (1, "update_crm", "ok", None, f"crm_a_{second}", True),
+        (3, "", "error", "unknown action type: ", None, False),
+        (3, "alert", "ok", None, "3", True),
+        (3, "assign", "ok", None, f"asgn_a_{second}", True),
+        (3, "update_crm", "error", "company required", None, False),
+    ]
+
+
+def test_after_many_batches_and_a_merge_a_batch_reads_only_the_days_it_names(spark, tmp_path):
+    days, folder = 20, tmp_path / "arriving"
+    folder.mkdir()
+    for day in range(days):
+        late, repeated = inbound(100 + day, event(), second=day // 2 * DAY), inbound(0, event())
+        batch = [inbound(day, event(), second=day * DAY), late, repeated]
+        pq.write_table(arrow_table(schemas.INBOUND_REQUEST, batch), folder / f"{day:02}.parquet")
+    stream = spark.readStream.schema(schemas.INBOUND_REQUEST).option("maxFilesPerTrigger", 1).parquet(str(folder))
+    warehouse = Warehouse(spark, tmp_path / "warehouse", retention_seconds=0)
+    activity.track_signal_health(warehouse, stream, SECRET).awaitTermination()
+
+    counts = by_key(warehouse["signal_health"].read(), "hour_start", "requests")
+    assert counts == {at(day * DAY): 3 if day < days // 2 else 1 for day in range(days)}
+    verdicts = warehouse["webhook_verdicts"]
+    named = verdicts.read_partitions_of(frame(spark, "hour_start TIMESTAMP", [(at(3 * DAY),), (at(19 * DAY),)]))
+    in_those_files = spark.read.parquet(*named.inputFiles(), recursiveFileLookup=True)
+    assert sorted(by_key(in_those_files, "request_id")) == [3, 19, 106, 107]
+    assert len(list(Path(verdicts.path, "_published").glob("[0-9]*"))) <= MAX_BATCHES
+    assert verdicts.superseded_paths() == []
+
+
 def test_an_older_delivery_never_overwrites_a_newer_chunk(warehouse, feed):
     feed(
         "transcript_files",
@@ -170,3 +248,10 @@ def test_a_late_request_joins_two_bursts_or_moves_a_start(warehouse, feed):
         at(590 * MINUTE): (at(600 * MINUTE), 2, None),
         at(900 * MINUTE): (at(900 * MINUTE), 1, None),
     }
+
+
+def test_a_burst_of_many_days_grows_at_both_ends(warehouse, feed):
+    looping = [request(number, "a", second=number * 20 * MINUTE) for number in range(400)]
+    feed("action_queue", partial(activity.track_bursts, warehouse), looping[1:-1], [looping[0], looping[-1]])
+    found = by_key(warehouse["request_bursts"].read(), "burst_start", "burst_end", "requests")
+    assert found == {at(0): (at(399 * 20 * MINUTE), 400)}

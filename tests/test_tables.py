@@ -86,12 +86,31 @@ def test_many_upserts_are_merged_without_changing_the_rows(spark, tmp_path, rows
 
 
 def test_append_new_writes_each_identity_once(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), Layout(SCHEMA))
+    table = Table(spark, str(tmp_path), Layout(SCHEMA, partition="unix_seconds(time)"))
     batches = rows(("a", 1, "x")), rows(), rows(("a", 1, "x"), ("b", 2, "y"))
-    assert [table.append_new(batch, ["key"], "time").count() for batch in batches] == [1, 0, 1]
+    assert [table.append_new(batch, ["key"]).count() for batch in batches] == [1, 0, 1]
     assert by_key(table.read(), "key", "value") == {"a": "x", "b": "y"}
 
 
+def test_rows_without_a_partition_value_are_found_again(spark, tmp_path):
+    table = Table(spark, str(tmp_path), Layout(SCHEMA, partition="unix_seconds(time)"))
+    timeless = frame(spark, SCHEMA, [("a", None, "x")])
+    assert [table.append_new(timeless, ["key"]).count() for _ in range(2)] == [1, 0]
+
+
+def test_only_a_runs_own_batches_are_retired_and_only_after_their_grace(spark, tmp_path, rows):
+    Table(spark, str(tmp_path), Layout(SCHEMA)).replace(rows(("a", 1, "of an earlier run")))
+    table = Table(spark, str(tmp_path), Layout(SCHEMA))
+    for value in ("old", "new"):
+        table.replace(rows(("a", 1, value)))
+    superseded = table.superseded_paths()
+    table.retire(grace_seconds=3600)
+    assert table.superseded_paths() == superseded
+    table.retire(grace_seconds=0)
+    assert [Path(path).exists() for path in superseded] == [True, True, False, False]
+    assert by_key(table.read(), "key", "value") == {"a": "new"}
+
+
 def test_json_tables_keep_nulls_empty_text_and_exact_times(spark, tmp_path, rows):
     original = rows(("a", 1.000001, None), ("b", -5e9, ""), ("c", 3, 'line\r\n"👍"\x00'))
     written = Table(spark, str(tmp_path), Layout(SCHEMA, format="json")).replace(original)
