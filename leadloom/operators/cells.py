@@ -7,6 +7,7 @@ similarities inside the visited cells. Vectors are rows with a unique `id` and a
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.vectors import peak
 from leadloom.operators.centres import MAX_BROADCAST_CENTRES, Centres
 from leadloom.operators.relational import (
-    MAX_LISTED_KEYS,
+    broadcast_if_few,
     first_rows,
     prefilter,
     top_per_key,
@@ -24,116 +25,98 @@ from leadloom.operators.relational import (
 from leadloom.operators.similarity import nearest, nearest_within
 from leadloom.session import materialize
 
-# Centres are first placed by a few passes over a sample with this many vectors per cell.
-SAMPLE_PER_CELL, SAMPLE_PASSES = 128, 3
+# How often the seeds are moved to place the centres well enough for an index.
+PLACING_PASSES = 3
 
 # Cells are settled once at most this share of the vectors has a centre that is nearer by this margin.
 UNSETTLED_SHARE, MARGIN = 0.04, 0.001
-MAX_PASSES = 200
 
-# How many queries are answered exactly in order to choose the search effort.
-CALIBRATION_QUERIES = 256
-
-# Each visit shuffles a copy of the query. Beyond this share of the cells, the exact search is cheaper.
-WORTHWHILE_SHARE = 1 / 3
+# By default a search visits the square root of the number of cells, but no fewer than this.
+MIN_DEFAULT_EFFORT = 8
 
 # A cell this many times the typical size is searched for copies.
 SWOLLEN_FACTOR = 10
 
-SEED = 7
-
 
-def place_centres(vectors: DataFrame, total: int) -> Centres:
-    """Roughly placed centres for about `total` vectors: as many as its square root, numbered from 0."""
-    wanted = math.isqrt(total - 1) + 1 if total else 0
-    sample, sampled = vectors, max(total, 1)
-    if total > 2 * SAMPLE_PER_CELL * wanted:
-        sampled = SAMPLE_PER_CELL * wanted
-        cores = vectors.sparkSession.sparkContext.defaultParallelism
-        sample = materialize(vectors.sample(sampled / total, SEED).coalesce(cores), "sample")
-
-    centres = _seeds(sample.sample(min(3 * wanted / sampled, 1.0), SEED + 1), wanted)
-    if centres.count < wanted:
-        # The vectors are mostly copies, and a sample would miss the few directions there are.
-        sample, centres = vectors, _seeds(vectors, wanted)
-    for _ in range(SAMPLE_PASSES):
-        centres = centres.moved(sample)
+def place_centres(vectors: DataFrame, passes: int = PLACING_PASSES) -> Centres:
+    """As many centres as the square root of the number of vectors, numbered from 0. Every pass reads all vectors."""
+    centres = _seeds(vectors)
+    for _ in range(passes):
+        previous, centres = centres, centres.moved(vectors)
+        previous.release()
     return centres
 
 
 def settle(vectors: DataFrame, centres: Centres) -> tuple[DataFrame, Centres]:
-    """Refine the centres over all vectors until the cells are settled.
+    """Refine the centres until the cells are settled, by one scan of all vectors per pass.
 
     Returns each `id` with its `cell` and its `similarity` to that cell's centre, and the centres.
-    Each centre is exactly the mean of its returned members' unit vectors.
+    Each centre is exactly the mean of its returned members' unit vectors. A pass that does not settle
+    raises the mean similarity by `UNSETTLED_SHARE * MARGIN` or more, so the passes come to an end.
     """
-    for _ in range(MAX_PASSES):
-        moved = centres.moved(vectors)
-        members = materialize(centres.review(vectors, moved), "cells")
-        unsettled, total = members.agg(F.count_if(F.col("best") > F.col("similarity") + MARGIN), F.count("*")).first()
-        if unsettled <= UNSETTLED_SHARE * total:
-            return members.drop("best"), moved
-        centres = moved
-    raise RuntimeError(f"the cells did not settle in {MAX_PASSES} passes")
+    moved = centres.moved(vectors)
+    while True:
+        unsettled, following = centres.advance(vectors, moved, MARGIN)
+        if unsettled <= UNSETTLED_SHARE:
+            following.release()
+            return centres.review(vectors, moved).drop("best"), moved
+        centres.release()
+        centres, moved = moved, following
 
 
-def search(queries: DataFrame, members: DataFrame, centres: Centres, k: int, effort: int) -> DataFrame:
-    """Each query's `k` nearest `members` within its `effort` nearest cells, with `similarity` and `rank`.
+def default_effort(cells: int) -> int:
+    """How many cells a search visits unless told otherwise. It depends on the index alone, never on the queries."""
+    return max(math.ceil(math.sqrt(cells)), MIN_DEFAULT_EFFORT)
 
-    No centre may be without members. At least `k` cells are visited, so that `k` members are found.
-    Visiting every cell is the exact search.
+
+def search(
+    queries: DataFrame, read_members: Callable[[DataFrame], DataFrame], centres: Centres, k: int, effort: int
+) -> DataFrame:
+    """Each query's `k` nearest members within its `effort` nearest cells, with `similarity` and `rank`.
+
+    `read_members` is given rows with a `cell`, and returns at least all members of those cells.
     """
-    visits = max(effort, k)
-    if visits >= centres.count:
-        return nearest(queries, members.drop("cell"), k)
-    routed = materialize(centres.with_nearest(queries.select("query_id", "embedding"), "query_id", visits), "probes")
+    routed = materialize(centres.with_nearest(queries.select("query_id", "embedding"), "query_id", effort), "probes")
     probes = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
-    candidates = prefilter(_without_surplus_copies(members, centres, k), probes, "cell")
+    candidates = _without_surplus_copies(prefilter(read_members(probes), probes, "cell"), centres, k)
     return nearest_within(probes, candidates, "cell", k).drop("cell")
 
 
 def effort_for_recall(queries: DataFrame, members: DataFrame, centres: Centres, k: int, recall: float) -> int:
-    """The number of cells to visit so that about `recall` of the true `k` nearest members are found.
+    """The number of cells to visit so that these queries find `recall` of their true `k` nearest members.
 
-    That depends on how clustered the vectors are, so it is measured: a sample of the queries is
-    answered exactly, and each true neighbour's cell is ranked from its query's point of view.
+    They are answered exactly, and each true neighbour's cell is ranked from its query's point of view.
     """
-    count = queries.count()
-    if centres.count <= k or count <= CALIBRATION_QUERIES:
-        return centres.count
-    sample = materialize(queries.sample(CALIBRATION_QUERIES / count, SEED), "calibration")
-    truth = nearest(sample, members, k).select("query_id", "cell")
-    ranks = truth.join(centres.ranked(sample, centres.count), ["query_id", "cell"])
-    effort = math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0])
-    return effort if effort <= WORTHWHILE_SHARE * centres.count else centres.count
+    truth = nearest(queries, members, k).select("query_id", "cell")
+    ranks = truth.join(centres.ranked(queries, centres.count), ["query_id", "cell"])
+    return math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0] or 0)
 
 
 def _without_surplus_copies(members: DataFrame, centres: Centres, k: int) -> DataFrame:
-    """Thin out the largest cells, which clustering cannot split if they are full of copies of one vector.
+    """Thin out the swollen cells, which clustering cannot split if they are full of copies of one vector.
 
     This changes no result: ties go to the lower id, so only the first `k` of equal vectors can be found.
     """
     # With as many cells as the square root of the members, a typical cell has as many members as there are cells.
-    swollen = centres.table.where(F.col("members") > SWOLLEN_FACTOR * centres.count)
-    largest = [row["cell"] for row in swollen.orderBy(F.desc("members")).select("cell").take(MAX_LISTED_KEYS)]
-    if not largest:
+    swollen = broadcast_if_few(centres.table.where(F.col("members") > SWOLLEN_FACTOR * centres.count).select("cell"))
+    if swollen.isEmpty():
         return members
-    crowded = members.where(F.col("cell").isin(largest)).withColumn("_vector", F.xxhash64("embedding"))
+    crowded = members.join(swollen, "cell", "semi").withColumn("_vector", F.xxhash64("embedding"))
     thinned = materialize(top_per_key(crowded, "_vector", [F.asc("id")], k).select(members.columns), "thinned")
-    return members.where(~F.col("cell").isin(largest)).unionByName(thinned)
+    return members.join(swollen, "cell", "anti").unionByName(thinned)
 
 
-def _seeds(candidates: DataFrame, wanted: int) -> Centres:
-    """Up to `wanted` candidates of distinct directions, in the pseudo-random order of a hash."""
+def _seeds(vectors: DataFrame) -> Centres:
+    """Vectors of distinct directions, the first in the pseudo-random order of a hash. Only hashes are shuffled."""
+    total = vectors.count()
+    wanted = math.isqrt(total - 1) + 1 if total else 0
     coarse = F.transform("embedding", lambda value: F.rint(value * F.col("_scale")).cast("int"))
-    directions = (
-        with_computed(candidates, "_scale", 1e5 / peak("embedding"))
-        .select(F.xxhash64(coarse).alias("direction"), F.col("embedding").alias("centre"))
-        .dropDuplicates(["direction"])
-    )
+    scaled = with_computed(vectors, "_scale", 1e5 / peak("embedding"))
+    directions = scaled.groupBy(F.xxhash64(coarse).alias("direction")).agg(F.min("id").alias("id"))
     order = [F.asc("direction")]
     if wanted <= MAX_BROADCAST_CENTRES:
         chosen = first_rows(directions, order, wanted)
     else:
         chosen = with_position(directions, order).where(F.col("position") <= wanted)
-    return Centres.of(chosen.withColumns({"cell": (F.col("position") - 1).cast("int"), "members": F.lit(1)}), wanted)
+    seeds = vectors.join(broadcast_if_few(chosen), "id").withColumnRenamed("embedding", "centre")
+    return Centres.of(seeds.withColumns({"cell": (F.col("position") - 1).cast("int"), "members": F.lit(1)}), wanted)

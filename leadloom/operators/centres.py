@@ -8,11 +8,12 @@ a usable `embedding`.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.vectors import blocks, cosine, from_matrix, unit_matrix
@@ -24,6 +25,9 @@ from leadloom.session import materialize
 # Up to this many centres are broadcast: about 100 MB at 384 dimensions.
 MAX_BROADCAST_CENTRES = 32_768
 
+# Broadcast centres: their sorted cell numbers, and a unit row for each.
+_Directions = tuple[np.ndarray, np.ndarray]
+
 
 class Centres(ABC):
     """`count` centres, whose `table` has their `cell`, `centre` and number of `members`."""
@@ -35,7 +39,9 @@ class Centres(ABC):
     def of(rows: DataFrame, at_most: int) -> Centres:
         """Compute the centres in `rows`, which are known to number `at_most`, once."""
         rows = rows.select("cell", "members", "centre")
-        return _BroadcastCentres(rows) if at_most <= MAX_BROADCAST_CENTRES else _JoinedCentres(rows)
+        if at_most > MAX_BROADCAST_CENTRES:
+            return _JoinedCentres(rows)
+        return _BroadcastCentres(rows.sparkSession, rows.toArrow())
 
     def ranked(self, queries: DataFrame, count: int) -> DataFrame:
         """The `count` nearest cells of each `query_id`, one row each, with their `similarity` and `rank`."""
@@ -46,6 +52,18 @@ class Centres(ABC):
         """Add each vector's nearest `cell`."""
         return self.with_nearest(vectors, "id", 1).withColumn("cell", F.get("cells", 0)).drop("cells")
 
+    def advance(self, vectors: DataFrame, moved: Centres, margin: float) -> tuple[float, Centres]:
+        """Check these centres' cells against the `moved` centres, and move those once more.
+
+        Returns the share of the vectors to which another moved centre is nearer by `margin` than that of
+        their own cell, and the next centres.
+        """
+        unsettled = (F.col("best") > F.col("similarity") + margin).cast("int")
+        return self.review(vectors, moved).agg(F.avg(unsettled)).first()[0] or 0.0, moved.moved(vectors)
+
+    def release(self) -> None:
+        """Free what the cluster holds of centres that will not be used again."""
+
     @abstractmethod
     def with_nearest(self, rows: DataFrame, key: str, count: int) -> DataFrame:
         """Add the array of the `count` nearest `cells` to rows that are identified by `key`."""
@@ -60,9 +78,9 @@ class Centres(ABC):
 
 
 class _BroadcastCentres(Centres):
-    def __init__(self, rows: DataFrame):
-        self._spark = rows.sparkSession
-        self._rows = rows.toArrow().sort_by("cell")
+    def __init__(self, spark: SparkSession, rows: pa.Table):
+        self._spark = spark
+        self._rows = rows.sort_by("cell")
         self.count = len(self._rows)
         directions = unit_matrix(self._rows["centre"].combine_chunks())
         self._shared = self._spark.sparkContext.broadcast((self._rows["cell"].to_numpy(), directions))
@@ -85,37 +103,64 @@ class _BroadcastCentres(Centres):
         return rows.withColumn("cells", nearest_cells.asNondeterministic()("embedding"))
 
     def moved(self, vectors: DataFrame) -> Centres:
+        return _BroadcastCentres(self._spark, self._means(vectors, lambda units, best: np.zeros(len(units)))[1])
+
+    def advance(self, vectors: DataFrame, moved: _BroadcastCentres, margin: float) -> tuple[float, Centres]:
+        before, after = self._shared, moved._shared
+
+        def unsettled(units: np.ndarray, best: np.ndarray) -> np.ndarray:
+            return best > _own_cells(units, before.value, after.value)[1] + margin
+
+        share, means = moved._means(vectors, unsettled)
+        return share, _BroadcastCentres(self._spark, means)
+
+    def release(self) -> None:
+        self._shared.destroy()
+
+    def review(self, vectors: DataFrame, moved: _BroadcastCentres) -> DataFrame:
+        before, after = self._shared, moved._shared
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                units = unit_matrix(block["embedding"])
+                cell, own = _own_cells(units, before.value, after.value)
+                _, _, best = best_matches(units, after.value[1], 1)
+                yield pa.record_batch({"id": block["id"], "cell": cell, "similarity": own, "best": best})
+
+        schema = "id STRING, cell INT, similarity DOUBLE, best DOUBLE"
+        return vectors.select("id", "embedding").mapInArrow(compare, schema)
+
+    def _means(
+        self, vectors: DataFrame, mark: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> tuple[float, pa.Table]:
+        """In one scan: the share of vectors that `mark` picks by their best similarity, and each cell's mean."""
         shared = self._shared
 
         def sum_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells, directions = shared.value
-            members, sums = np.zeros(len(cells), np.int64), np.zeros_like(directions)
+            members, sums = np.zeros(len(cells), np.int64), np.zeros((len(cells), directions.shape[1] + 1))
             for block in blocks(batches):
                 units = unit_matrix(block["embedding"])
-                _, found, _ = best_matches(units, directions, 1)
+                _, found, best = best_matches(units, directions, 1)
                 present, counts = np.unique(found, return_counts=True)
                 members[present] += counts
-                sums[present] += np.add.reduceat(units[found.argsort(kind="stable")], counts.cumsum() - counts)
+                # The mark is averaged as one more dimension.
+                marked = np.column_stack([mark(units, best), units])[found.argsort(kind="stable")]
+                sums[present] += np.add.reduceat(marked, counts.cumsum() - counts)
             used = members > 0
             yield pa.record_batch({"cell": cells[used], "members": members[used], "centre": from_matrix(sums[used])})
 
         sums = vectors.select("embedding").mapInArrow(sum_by_cell, "cell INT, members BIGINT, centre ARRAY<DOUBLE>")
-        return _BroadcastCentres(mean_of_sums(sums))
+        means = mean_of_sums(sums).toArrow()
+        members, marks = means["members"].to_numpy(), pc.list_element(means["centre"], 0).to_numpy()
+        return marks @ members / max(members.sum(), 1), means.set_column(2, "centre", pc.list_slice(means["centre"], 1))
 
-    def review(self, vectors: DataFrame, moved: _BroadcastCentres) -> DataFrame:
-        before, after = self._shared, moved._shared
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (cells, directions), (moved_cells, moved_directions) = before.value, after.value
-            for block in blocks(batches):
-                units = unit_matrix(block["embedding"])
-                cell = cells[best_matches(units, directions, 1)[1]]
-                own = np.einsum("ij,ij->i", units, moved_directions[np.searchsorted(moved_cells, cell)])
-                _, _, best = best_matches(units, moved_directions, 1)
-                yield pa.record_batch({"id": block["id"], "cell": cell, "similarity": own, "best": best})
-
-        schema = "id STRING, cell INT, similarity DOUBLE, best DOUBLE"
-        return vectors.select("id", "embedding").mapInArrow(compare, schema)
+def _own_cells(units: np.ndarray, before: _Directions, after: _Directions) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest cell `before` the centres moved, and its similarity to that cell's centre `after`."""
+    (cells, directions), (moved_cells, moved_directions) = before, after
+    cell = cells[best_matches(units, directions, 1)[1]]
+    return cell, np.einsum("ij,ij->i", units, moved_directions[np.searchsorted(moved_cells, cell)])
 
 
 class _JoinedCentres(Centres):

@@ -1,7 +1,7 @@
 """Exact nearest-neighbour joins by cosine similarity.
 
 Pairs of a query and a passage never become rows. A task multiplies a block of queries by a block of
-passages and emits only each query's best, and Spark merges these short lists. Similarities are
+passages and keeps only each query's best, and Spark merges these short lists. Similarities are
 rounded to six decimals before ranking and ties go to the lower passage `id`, so that results do
 not depend on how the blocks were cut.
 
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from leadloom.functions.text import or_else
 from leadloom.functions.vectors import blocks, run_starts, unit_matrix
 from leadloom.models.encoders import Encoder
-from leadloom.operators.relational import top_per_key
+from leadloom.operators.relational import broadcast_if_few, top_per_key
 
 # Store-wide queries are broadcast if they are at most this many, and this large together.
 MAX_BROADCAST_QUERIES, MAX_BROADCAST_BYTES = 8192, 32 << 20
@@ -32,14 +32,13 @@ MAX_BROADCAST_QUERIES, MAX_BROADCAST_BYTES = 8192, 32 << 20
 TILE_QUERIES, TILE_PASSAGES = 8192, 4096
 TILES_PER_TASK = 4
 
-# The largest scopes, up to this many, are cut into tiles. Any others stream through one task each.
-MAX_TILED_SCOPES = 500_000
-
 # How many queries' similarities a task holds at a time.
 SLAB_QUERIES = 256
 
 _MICRO = 1e6
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def nearest(queries: DataFrame, passages: DataFrame, k: int, encoder: Encoder | None = None) -> DataFrame:
     """Each query's `k` nearest passages among all passages, with `similarity` and `rank`.
@@ -56,7 +55,7 @@ def nearest(queries: DataFrame, passages: DataFrame, k: int, encoder: Encoder |
     shared = passages.sparkSession.sparkContext.broadcast(queries.toArrow())
     returned = [name for name in passages.columns if name != "embedding"]
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         vectorize = encoder.vectorizer() if encoder else unit_matrix
         query_ids, contents = (column.combine_chunks() for column in shared.value.columns)
         vectors = vectorize(contents)
@@ -65,8 +64,7 @@ def nearest(queries: DataFrame, passages: DataFrame, k: int, encoder: Encoder |
             asker, found, similarity = best_matches(vectors, vectorize(batch[content])[by_id], k)
             yield _hits(query_ids.take(asker), similarity, batch.select(returned).take(by_id[found]))
 
-    searched = passages.where(F.lit(count > 0))
-    return _merge(searched.mapInArrow(scan, _hit_schema(queries, passages, returned)), k)
+    return _search(passages.where(F.lit(count > 0)), scan, _hit_schema(queries, passages, returned), k)
 
 
 def nearest_within(
@@ -91,7 +89,7 @@ def nearest_within(
         .where(F.col(scope).isNotNull())
     )
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches) -> Batches:
         vectorize = encoder.vectorizer() if encoder else unit_matrix
         for batch in _whole_tiles(batches, scope):
             asker, found, similarity = _search_tiles(batch, scope, content, vectorize, k)
@@ -99,7 +97,7 @@ def nearest_within(
 
     tiles = _with_tiles(rows, scope).where(F.lit(eligible))
     tiles = tiles.repartition(scope, "_tile").sortWithinPartitions(scope, "_tile", "_passage", "id")
-    return _merge(tiles.mapInArrow(search, _hit_schema(queries, passages, returned)), k)
+    return _search(tiles, search, _hit_schema(queries, passages, returned), k)
 
 
 def nearest_per_scope(passages: DataFrame, scope: str, query: Column, k: int, encoder: Encoder) -> DataFrame:
@@ -110,7 +108,7 @@ def nearest_per_scope(passages: DataFrame, scope: str, query: Column, k: int, en
     content = "embedding" if "embedding" in passages.columns else "text"
     returned = passages.drop("embedding").schema
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rate(batches: Batches) -> Batches:
         encode = encoder.vectorizer()
         vectorize = encode if content == "text" else unit_matrix
         for block in blocks(batches):
@@ -162,8 +160,6 @@ def _with_tiles(rows: DataFrame, scope: str) -> DataFrame:
         )
         .where(F.greatest("_height", "_width") > 1)
         .withColumn("_width", F.least("_width", F.ceil(F.try_divide(F.lit(TILES_PER_TASK * tasks), "_height"))))
-        .orderBy((F.col("_height") + F.col("_width")).desc(), "_grid")
-        .limit(MAX_TILED_SCOPES)
     )
     height, width = F.coalesce("_height", F.lit(1)), F.coalesce("_width", F.lit(1))
     row_start, column = F.pmod(F.xxhash64("query_id"), height) * width, F.pmod(F.xxhash64("id"), width)
@@ -172,11 +168,11 @@ def _with_tiles(rows: DataFrame, scope: str) -> DataFrame:
         .when(is_passage, F.sequence(column, height * width - 1, width))
         .otherwise(F.sequence(row_start, row_start + width - 1))
     )
-    placed = rows.join(F.broadcast(grids), F.xxhash64(scope) == F.col("_grid"), "left")
+    placed = rows.join(broadcast_if_few(grids), F.xxhash64(scope) == F.col("_grid"), "left")
     return placed.select(*rows.columns, F.explode(tiles).alias("_tile"))
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch], scope: str) -> Iterator[pa.RecordBatch]:
+def _whole_tiles(batches: Batches, scope: str) -> Batches:
     """Recut sorted batches so that no tile is split. An oversized tile is, with its queries repeated."""
     held = []
     for batch in filter(len, batches):
@@ -219,5 +215,31 @@ def _hit_schema(queries: DataFrame, passages: DataFrame, returned: list[str]) ->
     return StructType([*fields, *(passages.schema[name] for name in returned)]).toNullable()
 
 
+def _search(rows: DataFrame, find: Callable[[Batches], Batches], schema: StructType, k: int) -> DataFrame:
+    return _merge(rows.mapInArrow(lambda batches: _running_best(find(batches), k), schema), k)
+
+
+def _running_best(hits: Batches, k: int) -> Batches:
+    """Each query's `k` best of a task's hits. They are passed on early only if too many queries have some."""
+    limit, held, rows = k * max(MAX_BROADCAST_QUERIES, TILE_QUERIES), [], 0
+    for batch in hits:
+        held.append(batch)
+        if (rows := rows + len(batch)) > 2 * limit:
+            held = [_best_hits(held, k)]
+            if len(held[0]) > limit:
+                yield held.pop()
+            rows = sum(map(len, held))
+    if held:
+        yield _best_hits(held, k)
+
+
+def _best_hits(batches: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    hits = pa.concat_batches(batches)
+    order = pc.sort_indices(hits, [("query_id", "ascending"), ("similarity", "descending"), ("id", "ascending")])
+    places = np.arange(len(hits))
+    ranks = places - np.maximum.accumulate(places * run_starts(hits["query_id"].take(order)))
+    return hits.take(order.filter(ranks < k))
+
+
 def _merge(hits: DataFrame, k: int, per: str = "query_id") -> DataFrame:
     return top_per_key(hits, per, [F.desc("similarity"), F.asc("id")], k)

@@ -13,12 +13,13 @@ from leadloom.operators import cells, documents
 from leadloom.operators.centres import Centres
 from leadloom.operators.context import Retriever
 from leadloom.operators.search import TOP_CHUNKS, usable
+from leadloom.operators.similarity import nearest
 from leadloom.plans.ingest import load_transcripts
 from leadloom.session import run_together
 from leadloom.sources.tables import Table
 from leadloom.sources.warehouse import Warehouse
 
-# The share of the true nearest chunks that an approximate search aims for, unless told its effort.
+# The share of the true nearest chunks that `measure_effort` aims for.
 TARGET_RECALL = 0.97
 
 
@@ -77,7 +78,7 @@ def open_retriever(warehouse: Warehouse, encoder: Encoder = HASHED_WORDS) -> Ret
 def train_cells(warehouse: Warehouse, chunks: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Cluster the chunks until settled, write `cell_centres`, and return each chunk's cell and similarity."""
     vectors = usable(chunks.select("id", "embedding"), dimensions)
-    members, centres = cells.settle(vectors, cells.place_centres(vectors, vectors.count()))
+    members, centres = cells.settle(vectors, cells.place_centres(vectors))
     warehouse["cell_centres"].replace(centres.table)
     return members
 
@@ -85,18 +86,18 @@ def train_cells(warehouse: Warehouse, chunks: DataFrame, dimensions: int = DIMEN
 def build_cell_index(warehouse: Warehouse, chunks: DataFrame, dimensions: int = DIMENSIONS) -> dict:
     """File every chunk's vector under its nearest cell in `cell_members`, and list the cells in `cell_directory`.
 
-    Uses the centres that `train_cells` wrote. Without them, centres are placed on a sample.
+    Uses the centres that `train_cells` wrote. Without them, centres are placed by a few passes over all vectors.
     """
     vectors = usable(chunks.select("id", "embedding"), dimensions)
     trained = warehouse["cell_centres"]
     if trained.exists() and not trained.read().isEmpty():
         centres = _read_centres(trained)
     else:
-        centres = cells.place_centres(vectors, chunks.count())
+        centres = cells.place_centres(vectors)
     if warehouse["cell_directory"].exists():
         # Without a directory searches are exact, so a stop from here on costs speed but no recall.
         warehouse["cell_directory"].replace(centres.table.where(F.lit(False)))
-    members = warehouse["cell_members"].replace(centres.assign(vectors).sortWithinPartitions("cell"))
+    members = warehouse["cell_members"].replace(centres.assign(vectors))
     sizes = members.groupBy("cell").agg(F.count("*").alias("members"))
     directory = centres.table.select("cell", "centre").join(sizes, "cell")
     return warehouse.report("build_cell_index", warehouse.replace(cell_directory=directory))
@@ -111,14 +112,29 @@ def search_cell_index(
 ) -> DataFrame:
     """Each query's `k` nearest chunks among its `effort` nearest cells, with true `similarity` and `rank`.
 
-    By default the effort is measured to reach the target recall. An effort of all cells is exact.
+    The effort is `cells.default_effort` unless given, and at least `k`, so that `k` chunks are found.
+    Only the files of the visited cells are read. An effort of all cells is the exact search.
     """
     queries = usable(queries.select("query_id", "embedding"), dimensions)
-    members, centres = warehouse["cell_members"].read(), _read_centres(warehouse["cell_directory"])
-    if effort is None:
-        effort = cells.effort_for_recall(queries, members, centres, k, TARGET_RECALL)
+    members, centres = warehouse["cell_members"], _read_centres(warehouse["cell_directory"])
+    effort = min(max(effort or cells.default_effort(centres.count), k), centres.count)
     warehouse.report("search_cell_index", {"cells": centres.count, "effort": effort})
-    return cells.search(queries, members, centres, k, effort)
+    if effort == centres.count:
+        return nearest(queries, members.read().drop("cell"), k)
+    return cells.search(queries, members.read_partitions_of, centres, k, effort)
+
+
+def measure_effort(
+    warehouse: Warehouse,
+    queries: DataFrame,
+    recall: float = TARGET_RECALL,
+    k: int = TOP_CHUNKS,
+    dimensions: int = DIMENSIONS,
+) -> int:
+    """The effort at which some typical queries reach `recall`. Vectors that hardly cluster need a high one."""
+    queries = usable(queries.select("query_id", "embedding"), dimensions)
+    members, centres = warehouse["cell_members"].read(), _read_centres(warehouse["cell_directory"])
+    return cells.effort_for_recall(queries, members, centres, k, recall)
 
 
 def _read_centres(table: Table) -> Centres:

@@ -1,5 +1,6 @@
 """Exact search, context retrieval, cells and approximate search, against brute force."""
 
+import json
 import math
 from collections import defaultdict
 
@@ -86,12 +87,13 @@ def centre_strategy(request, monkeypatch):
     [
         pytest.param({}, id="as configured"),
         pytest.param({"MAX_BROADCAST_QUERIES": 1, "TILE_QUERIES": 2, "TILE_PASSAGES": 9}, id="tiled"),
-        pytest.param({"MAX_BROADCAST_QUERIES": 1, "TILE_PASSAGES": 3, "MAX_TILED_SCOPES": 0}, id="streamed"),
+        pytest.param({"MAX_BROADCAST_QUERIES": 1, "TILE_PASSAGES": 3, "TILES_PER_TASK": 0.01}, id="streamed"),
     ],
 )
 def test_search_by_lead_is_exact_however_the_work_is_cut(spark, settings, monkeypatch, limits):
     settings(SMALL_BATCHES if limits else {})
     monkeypatch.setattr(relational, "MAX_LISTED_KEYS", 0 if limits else 64)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 0 if "TILE_QUERIES" in limits else 1000)
     for name, value in limits.items():
         monkeypatch.setattr(similarity, name, value)
     store = made_up_store()
@@ -103,6 +105,14 @@ def test_search_by_lead_is_exact_however_the_work_is_cut(spark, settings, monkey
     assert rankings_of(search.search_by_lead(*tables, dimensions=WIDTH)) == best_five(brute_force(queries, store, True))
 
 
+def test_a_task_passes_on_only_its_best_hits_however_many_batches_it_reads(spark, settings, monkeypatch):
+    settings(SMALL_BATCHES)
+    monkeypatch.setattr(similarity, "_merge", lambda hits, k: hits)
+    queries = made_up_queries(store := made_up_store())
+    tables = frame(spark, schemas.SEARCH_REQUEST, queries), frame(spark, schemas.CHUNK, store).coalesce(1)
+    assert similarity.nearest(*tables, k=5).count() == 5 * len(queries)
+
+
 def test_leads_by_signal_merges_leads_only_after_choosing_chunks(spark):
     leads = ["a", None, "a", "0", "", "b", "c"]
     store = [(str(n), "👍" * 300, "transcript", lead, 0, [1.0, float(n)]) for n, lead in enumerate(leads)]
@@ -172,18 +182,30 @@ def test_trained_cells_are_settled_and_their_index_searches_the_nearest_cells(sp
     assert rankings_of(index.search_cell_index(warehouse, asked, effort=1, dimensions=WIDTH)) == best_five(reachable)
 
 
-@pytest.mark.parametrize("width, cells_help", [(8, True), (32, False)])
-def test_effort_is_measured_to_keep_the_recall_of_unclustered_vectors(spark, warehouse, monkeypatch, width, cells_help):
-    monkeypatch.setattr(cells, "SAMPLE_PER_CELL", 10)
+@pytest.mark.parametrize("width", [8, 32])
+def test_effort_can_be_measured_to_keep_the_recall_of_unclustered_vectors(spark, warehouse, width):
     random = np.random.default_rng(3)
     store = [{"id": str(n), "embedding": random.normal(size=width).tolist()} for n in range(1600)]
     queries = [{"query_id": n, "embedding": random.normal(size=width).tolist()} for n in range(600)]
     index.build_cell_index(warehouse, frame(spark, schemas.CHUNK, store), width)
     asked = frame(spark, schemas.SEARCH_REQUEST, queries)
-    found = rankings_of(index.search_cell_index(warehouse, asked, dimensions=width))
+    effort = index.measure_effort(warehouse, asked.where("query_id < 200"), dimensions=width)
+    found = rankings_of(index.search_cell_index(warehouse, asked, effort=effort, dimensions=width))
     exact = best_five(brute_force(queries, store))
     recall = np.mean([hit in found[query] for query, ranking in exact.items() for hit in ranking])
-    assert 0.93 <= recall < 1 if cells_help else recall == 1
+    assert 0.93 <= recall < 1
+
+
+def test_a_query_gets_one_answer_in_any_company_and_reads_only_its_cells_files(spark, warehouse):
+    queries = made_up_queries(store := made_up_store(4000))
+    index.build_cell_index(warehouse, frame(spark, schemas.CHUNK, store), WIDTH)
+    alone, together = (
+        index.search_cell_index(warehouse, frame(spark, schemas.SEARCH_REQUEST, asked), effort=5, dimensions=WIDTH)
+        for asked in (queries[1:2], queries)
+    )
+    assert rankings_of(alone)[1] == rankings_of(together)[1]
+    index_files = set(warehouse["cell_members"].read().inputFiles())
+    assert 0 < len(index_files & set(alone.inputFiles())) <= 5 < len(index_files)
 
 
 def test_a_cell_full_of_copies_gives_its_lowest_ids(spark, warehouse, monkeypatch):
@@ -215,10 +237,12 @@ def test_cells_of_the_sample_store(spark, data_dir):
     assert_settled(search_queries.train_index_cells(spark, data_dir), sample_rows(spark, data_dir, "stored_chunks"))
 
 
-def test_approximate_search_of_the_sample_store(spark, data_dir):
+def test_approximate_search_of_the_sample_store(spark, data_dir, caplog):
+    caplog.set_level("INFO", "leadloom")
     exact = brute_force(sample_rows(spark, data_dir, "search_requests"), sample_rows(spark, data_dir, "stored_chunks"))
     found = rankings_of(search_queries.approximate_search(spark, data_dir), "chunk_id")
-    assert found.keys() == exact.keys()
+    report = json.loads(caplog.messages[-1])
+    assert found.keys() == exact.keys() and report["effort"] < report["cells"]
     for query, ranking in found.items():
         assert len(ranking) == 5 and ranking == [hit for hit in exact[query] if hit in ranking]
     assert np.mean([cosine >= exact[query][4][1] for query, ranking in found.items() for _, cosine in ranking]) >= 0.9
