@@ -6,13 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import or_else, render, strip, windows
 from leadloom.functions.vectors import from_matrix
 from leadloom.models.encoders import HASHED_WORDS, Encoder
 from leadloom.operators.leads import current_leads
+from leadloom.operators.relational import broadcast_if_few
 
 # Passage length and overlap, and the length that a note or passage must exceed, in code points.
 CHUNK_SIZE, CHUNK_OVERLAP, MIN_LENGTH = 300, 50, 20
@@ -54,29 +55,35 @@ def chunk(
     """Replace each document by its passages, numbered by `chunk_i` and given a stable `id`.
 
     A call and a thread with one file stem share ids. With `unique_ids` the call keeps them, and the
-    thread only those beyond the call's last.
+    thread only those beyond the call's last. Shared stems are found from names, so no text is shuffled.
     """
     stripped = F.transform(windows(strip("text"), size, overlap), strip)
     passages = F.filter(stripped, lambda passage: F.length(passage) > MIN_LENGTH)
-    cut = documents.withColumns({"text": passages, "stem": F.regexp_replace("document", r"\.[^.]*\z", "")})
-
-    taken = F.lit(0)
-    if unique_ids:
-        is_call = F.col("document").endswith(".txt")
-        by_call = F.max(F.when(is_call, F.size("text"))).over(Window.partitionBy("stem", "source"))
-        taken = or_else(F.when(~is_call, by_call), 0)
+    named = documents.withColumn("stem", F.regexp_replace("document", r"\.[^.]*\z", ""))
+    named = _with_taken(named, F.size(passages)) if unique_ids else named.withColumn("taken", F.lit(0))
 
     carried = [name for name in documents.columns if name != "text"]
     chunk_id = F.when(F.col("source") == TRANSCRIPT, render(TRANSCRIPT_CHUNK_ID)).otherwise(render(NOTE_CHUNK_ID))
     # An inner explode would make Spark cut every document a second time, to test it for passages.
     return (
-        cut.withColumn("taken", taken)
+        named.withColumn("text", passages)
         .select(*carried, "stem", "taken", F.posexplode_outer("text").alias("chunk_i", "text"))
         .where(F.col("chunk_i") >= F.col("taken"))
         .select(*carried, "chunk_i", "text", chunk_id.alias("id"))
     )
 
 
+def _with_taken(named: DataFrame, passages: Column) -> DataFrame:
+    """Add how many of each document's chunk ids are `taken` by the call with its `stem`."""
+    is_call = F.col("document").endswith(".txt")
+    files = named.where(F.col("source") == TRANSCRIPT)
+    stems = files.groupBy("stem").agg((F.bool_or(is_call) & F.bool_or(~is_call)).alias("shared"))
+    calls = files.where(is_call).join(broadcast_if_few(stems.where("shared")), "stem", "semi")
+    counts = broadcast_if_few(calls.groupBy("source", "stem").agg(F.max(passages).alias("taken")))
+    taken = or_else(F.when(~is_call, F.col("taken")), 0)
+    return named.join(counts, ["source", "stem"], "left").withColumn("taken", taken)
+
+
 def embed(rows: DataFrame, encoder: Encoder = HASHED_WORDS, text: str = "text") -> DataFrame:
     """Set `embedding` to the unit vector of the `text` column. Each task loads the encoder once."""
 

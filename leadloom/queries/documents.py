@@ -70,7 +70,9 @@ def upsert_chunk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     index = warehouse["chunk_index"]
     before = index.replace(read_table(spark, data_dir, "stored_chunks"))
-    index_documents(warehouse, _corpus(spark, data_dir), run_time(spark))
+    current = _transcripts(spark, data_dir, "source_type", "raw_content", "char_count")
+    loaded = warehouse["raw_transcripts"].replace(current)
+    index_documents(warehouse, documents.corpus(loaded, lead_note_documents(spark, data_dir)), run_time(spark))
     after = index.read().select("id", "text", "source", "lead_id", "chunk_i")
     return with_change(after, before, index.last_batch(), "id")
 

@@ -1,6 +1,7 @@
 """Chunking, embedding and the chunk index, on made-up documents."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from leadloom.models.encoders import Encoder
 from leadloom.operators import context, documents
 from leadloom.plans import index
-from tests.support import AS_OF, by_key, crm, frame, records
+from tests.support import AS_OF, by_key, crm, final_plan, frame, records
 
 DOCUMENT = "source STRING, document STRING, lead_id STRING, text STRING"
 
@@ -63,6 +64,14 @@ def test_the_index_is_upserted_until_it_is_rebuilt(spark, warehouse):
     assert indexed({"lead_1.txt": "s" * 100}, rebuild=True) == (1, "s")
 
 
+def test_shared_stems_are_settled_without_shuffling_any_text(spark):
+    texts = {"lead_1.txt": "c" * 100, "lead_1.json": "t" * 300, "lead_2.json": "u" * 30}
+    chunks = documents.chunk(calls(spark, texts), unique_ids=True)
+    assert not re.search("Window|Exchange hashpartitioning", final_plan(chunks))
+    owners = by_key(chunks, "id", "document")
+    assert owners == dict(zip(("transcript_lead_1_0", "transcript_lead_1_1", "transcript_lead_2_0"), texts))
+
+
 def test_a_callers_encoder_builds_and_searches_the_index(spark, warehouse):
     def count_letters(texts):
         return [[text.count("z"), text.count("t")] for text in texts]
