@@ -46,6 +46,7 @@ class CallLog:
     def pending(self, rows: DataFrame, retry_failed: bool) -> DataFrame:
         """One of the `rows` for each key that is not on record, or with `retry_failed` has an error on record."""
         self.adopt_journals()
+        self.table.make_room()
         key, calls = list(self.table.layout.key), self.table.read()
         settled = calls.where(F.col("error").isNull()) if retry_failed else calls
         return rows.dropDuplicates(key).join(settled.select(key), key, "left_anti")

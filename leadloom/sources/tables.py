@@ -108,9 +108,13 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, which hold each key once, in place of older rows. Return them as written."""
+        self.make_room()
+        return self._write(rows)
+
+    def make_room(self) -> None:
+        """Merge batches if there are too many, so that the next upsert is a single write."""
         if len(self._live()) >= MAX_BATCHES:
             self._consolidate()
-        return self._write(rows)
 
     def append_new(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Add those of the distinct `rows` that are `unseen`. Return them as written."""
