@@ -22,7 +22,7 @@ PLAIN_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-FRAGMENTS = ["0", "0000", "18", "255", "256", "1.2.", ".", "-", " ", "+", "+1", "(", "@", "a", "_", "@b.c", "é", "4242 4242"]
+FRAGMENTS = [*"0.- +(@a_é", "0000", "18", "255", "256", "1.2.", "+1", "@b.c", "4242 4242"]
 
 
 def passes(kind, written):

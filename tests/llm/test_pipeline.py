@@ -14,7 +14,7 @@ from tests.support import records
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     # The insults and the address are made up for the test.
-    planted = [(20, "You stupid idiot, you moron."), (21, " o n e "), (22, LONG_TEXT + " more"), (23, "ask a@b.example")]
+    planted = enumerate(["You stupid idiot, you moron.", " o n e ", LONG_TEXT + " more", "ask a@b.example"], 20)
     docs, left = odd_documents(spark).union(with_clashing_columns(documents(spark, planted))), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, with_clashing_columns(docs), data_dir), name)

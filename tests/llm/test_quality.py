@@ -41,7 +41,8 @@ def test_labellers_abstain_on_too_few_words(spark):
 def test_odd_rows_stop_nothing_and_whole_texts_decide(spark):
     texts = [spam(number) if number % 4 == 0 else prose(number) for number in range(80)]
     classifier = fit_quality_classifier(with_clashing_columns(documents(spark, texts)).union(odd_documents(spark)))
-    scores = evaluate(spark, classifier.score, [*ODD_TEXTS, prose(99), prose(99), spam(99), LONG_TEXT + spam(1, 300_000)])
+    unseen = [prose(99), prose(99), spam(99), LONG_TEXT + spam(1, 300_000)]
+    scores = evaluate(spark, classifier.score, ODD_TEXTS + unseen)
     assert scores[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in scores)
     assert scores[-4] == scores[-3] > 0.9 and max(scores[-2:]) < 0.5
 

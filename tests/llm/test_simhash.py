@@ -55,7 +55,8 @@ def test_no_link_is_lost_however_crowded_buckets_are_cut(spark, settings, monkey
     for _ in range(400):
         prints.append(chance.choice(prints) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 6))))
     signed = {value - 2**63 for value in prints}
-    roots = by_key(connect(simhash.close_links(frame(spark, "fingerprint BIGINT", zip(signed)), distance)), "high", "low")
+    links = simhash.close_links(frame(spark, "fingerprint BIGINT", zip(signed)), distance)
+    roots = by_key(connect(links), "high", "low")
     assert {value: roots.get(value, value) for value in signed} == components(dict(zip(signed, signed)), distance)
 
 

@@ -35,7 +35,8 @@ def model(spark):
 def test_features_of_a_short_rant():
     lexicon = Lexicon(pa.array(["grob 4"]), np.array([0.5]))
     texts = pa.array(["you", "YOU are a 1d10t! Grobnak grobnak", "idiot", ""])
-    _, rant, unaddressed, empty = (dict(zip(FEATURES, row)) for row in dense_features(texts, lexicon, INSULTS).to_pylist())
+    rows = dense_features(texts, lexicon, INSULTS).to_pylist()
+    _, rant, unaddressed, empty = (dict(zip(FEATURES, row)) for row in rows)
     assert rant == pytest.approx(
         {
             "insult_density": 1 / 6,
