@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from leadloom.llm.corpus import identity
 from leadloom.llm.mentions import KINDS, TERM, Finding, MentionFinder, clue_pattern
 from leadloom.llm.words import ArrayFunction, Words, map_texts, plain, text_or_empty, text_slices
-from leadloom.operators.relational import prefilter, skew_join
+from leadloom.operators.relational import skew_join
 from leadloom.session import materialize
 
 # A generalised term is its first letters and an ellipsis.
@@ -107,7 +107,8 @@ def _findings(suspects: DataFrame, policy: Policy) -> DataFrame:
 
         return find
 
-    return materialize(suspects.select("identity", map_texts("row.text", _FINDINGS, prepare).alias("found")), "findings")
+    found = map_texts("row.text", _FINDINGS, prepare).alias("found")
+    return materialize(suspects.select("identity", found), "findings")
 
 
 def _stems(terms: pa.Array) -> pa.Array:
@@ -134,14 +135,15 @@ def _disclosures(docs: DataFrame, findings: DataFrame, policy: Policy) -> DataFr
     counted = materialize(counted, "co-occurrences")
     # A mention itself has no term, so those rows count the documents with the entity.
     entities = counted.where(F.col("term").isNull()).selectExpr("entity", "count AS with_entity")
-    together = counted.where(F.col("term").isNotNull())
+    term_hash = F.xxhash64("term").alias("term_hash")
+    together = counted.where(F.col("term").isNotNull()).select("*", term_hash)
 
     terms = docs.select(text_or_empty("text").alias("text")).mapInArrow(_count_terms, "term STRING, documents BIGINT")
-    terms = prefilter(terms, together, "term").groupBy("term").agg(F.sum("documents").alias("with_term"))
+    terms = terms.groupBy(term_hash).agg(F.sum("documents").alias("with_term"))
 
     information = F.log(docs.count() / F.col("with_entity"))
     mutual_information = information + F.log(F.col("count") / F.col("with_term"))
-    joined = skew_join(skew_join(together, entities, "entity", "inner"), terms, "term", "inner")
+    joined = skew_join(skew_join(together, entities, "entity", "inner"), terms, "term_hash", "inner")
     return joined.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
 
 
