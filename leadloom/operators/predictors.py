@@ -6,6 +6,7 @@ Leads created from a cut-off date on are held out, as the newest leads are the o
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -23,7 +24,7 @@ from leadloom.operators.leads import current_leads, is_won
 
 TRAIN, TEST = "train", "test"
 
-# Amounts enter as logarithms, held below these ceilings so that a runaway counter cannot dominate.
+# Amounts enter as logarithms, by default held below these ceilings so that a runaway counter cannot dominate.
 AMOUNT_CEILINGS = {
     "last_activity_days": 365,
     "num_website_visits": 50,
@@ -41,15 +42,20 @@ CATEGORY_BUCKETS = 256
 WIN_PENALTY, SCORE_PENALTY = 0.01, 0.1
 
 
-def win_examples(raw_leads: DataFrame, test_from: date) -> DataFrame:
-    """Each lead's inputs, its outcome `won` and its `split`: 'train', 'test' or, without an outcome, 'open'."""
-    leads = current_leads(raw_leads, *AMOUNT_CEILINGS, *FLAGS, *CATEGORIES, "created_date", is_won().alias("won"))
+def win_examples(raw_leads: DataFrame, test_from: date, ceilings: Mapping[str, int] = AMOUNT_CEILINGS) -> DataFrame:
+    """Each lead's inputs, its outcome `won` and its `split`: 'train', 'test' or, without an outcome, 'open'.
+
+    An amount above its entry in `ceilings` counts as that ceiling. One without an entry counts in full.
+    """
+    leads = _inputs(raw_leads, ceilings, is_won().alias("won"))
     return leads.withColumn("split", _split("won", "open", test_from))
 
 
-def score_examples(raw_leads: DataFrame, scores: DataFrame, test_from: date) -> DataFrame:
-    """Each lead's inputs, the judge's `llm_score` and its `split`: 'train', 'test' or 'unscored'."""
-    leads = current_leads(raw_leads, *AMOUNT_CEILINGS, *FLAGS, *CATEGORIES, "deal_stage", "created_date")
+def score_examples(
+    raw_leads: DataFrame, scores: DataFrame, test_from: date, ceilings: Mapping[str, int] = AMOUNT_CEILINGS
+) -> DataFrame:
+    """Each lead's inputs under the `ceilings`, the judge's `llm_score` and a `split`: 'train', 'test' or 'unscored'."""
+    leads = _inputs(raw_leads, ceilings, "deal_stage")
     judged = scores.where(~F.col("tier").eqNullSafe(ERROR_TIER)).select("lead_id", "llm_score")
     return leads.join(judged, "lead_id", "left").withColumn("split", _split("llm_score", "unscored", test_from))
 
@@ -107,6 +113,11 @@ def score_quality(predicted: DataFrame) -> dict:
     return figures.first().asDict()
 
 
+def _inputs(raw_leads: DataFrame, ceilings: Mapping[str, int], stage: Column | str) -> DataFrame:
+    leads = current_leads(raw_leads, *AMOUNT_CEILINGS, *FLAGS, *CATEGORIES, "created_date", stage)
+    return leads.withColumns({name: clamp(F.col(name), 0, ceiling) for name, ceiling in ceilings.items()})
+
+
 def _split(label: str, unlabelled: str, test_from: date) -> Column:
     return F.when(F.col(label).isNull(), unlabelled).when(F.col("created_date") >= test_from, TEST).otherwise(TRAIN)
 
@@ -114,8 +125,8 @@ def _split(label: str, unlabelled: str, test_from: date) -> Column:
 def _with_features(examples: DataFrame) -> DataFrame:
     """Add the `features` vector. It depends on nothing but the row, so only the model needs saving."""
     numbers = {f"_is_{name}": or_else(fold(name).isin(*AFFIRMATIVES), False) for name in FLAGS}
-    for name, ceiling in AMOUNT_CEILINGS.items():
-        numbers[f"_log_{name}"] = F.log1p(clamp(or_else(name, 0), 0, ceiling))
+    for name in AMOUNT_CEILINGS:
+        numbers[f"_log_{name}"] = F.log1p(F.greatest(name, F.lit(0)))
         numbers[f"_no_{name}"] = F.col(name).isNull()
     categories = {f"_of_{name}": fold(name) for name in (*CATEGORIES, "deal_stage") if name in examples.columns}
     hasher = FeatureHasher(inputCols=list(categories), outputCol="_categories", numFeatures=CATEGORY_BUCKETS)

@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 
 from leadloom.operators import predictors
+from leadloom.operators.predictors import AMOUNT_CEILINGS
 from leadloom.session import materialize
 from leadloom.sources.warehouse import Warehouse
 
 
-def predict_wins(warehouse: Warehouse, raw_leads: DataFrame, test_from: date) -> DataFrame:
+def predict_wins(
+    warehouse: Warehouse, raw_leads: DataFrame, test_from: date, ceilings: Mapping[str, int] = AMOUNT_CEILINGS
+) -> DataFrame:
     """Every lead with its `win_probability`. The report has the saved model's path and its test quality."""
-    examples = materialize(predictors.win_examples(raw_leads, test_from), "examples")
+    examples = materialize(predictors.win_examples(raw_leads, test_from, ceilings), "examples")
     model = predictors.fit_win_model(examples)
     predicted = predictors.with_win_probability(examples, model)
     warehouse.report("predict_wins", _save(warehouse, "win", model) | predictors.win_quality(predicted))
     return predicted
 
 
-def predict_scores(warehouse: Warehouse, raw_leads: DataFrame, scores: DataFrame, test_from: date) -> DataFrame:
+def predict_scores(
+    warehouse: Warehouse,
+    raw_leads: DataFrame,
+    scores: DataFrame,
+    test_from: date,
+    ceilings: Mapping[str, int] = AMOUNT_CEILINGS,
+) -> DataFrame:
     """Every lead with its `predicted_score`. The report has the saved model's path and its test error."""
-    examples = materialize(predictors.score_examples(raw_leads, scores, test_from), "examples")
+    examples = materialize(predictors.score_examples(raw_leads, scores, test_from, ceilings), "examples")
     model = predictors.fit_score_model(examples)
     predicted = predictors.with_predicted_score(examples, model)
     warehouse.report("predict_scores", _save(warehouse, "score", model) | predictors.score_quality(predicted))
