@@ -56,7 +56,9 @@ def test_csv_records_are_kept_as_written_or_quarantined(warehouse, tmp_path):
     assert sorted(row["reason"] for row in records(warehouse["rejected_lead_records"].read())) == sorted(bad.values())
 
 
-def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path):
+@pytest.mark.parametrize("block_size", ["128m", "997"])
+def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path, settings, block_size):
+    settings({"spark.sql.files.maxPartitionBytes": block_size})
     chance, pieces = random.Random(1), ['"', '"', ",", "\\", "\r", "\n", "\r\n", " ", "\x00", "#", "👍", "null"]
     names = {number: "".join(chance.choices(pieces, k=1 + number % 5)) for number in range(2000)}
     with open(tmp_path / "leads.csv", "w", encoding="utf-8", newline="") as export:
