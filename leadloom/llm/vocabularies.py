@@ -5,8 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import batched, chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 IDS = pa.list_(pa.int32())
 
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 200
 
 
 @dataclass(frozen=True)
@@ -107,9 +108,8 @@ def _tokenizers_encoder(vocabulary: Vocabulary) -> ArrayFunction:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(given: str | tuple[str, ...]) -> list[int]:
-        split = not isinstance(given, str)
-        return tokenizer.encode_batch_fast([given], is_pretokenized=split, add_special_tokens=False)[0].ids
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     if not _splits_by_pattern(tokenizer):
         return lambda texts: pa.array(map(encode, _strings(texts)), IDS)
@@ -118,12 +118,21 @@ def _tokenizers_encoder(vocabulary: Vocabulary) -> ArrayFunction:
     lengths = np.array([len(tokenizer.id_to_token(number) or "") for number in range(tokenizer.get_vocab_size())])
 
     def encode_words(words: pa.Array) -> pa.Array:
-        ids = np.fromiter(chain.from_iterable(map(encode, batched(_strings(words), _WORDS_PER_CALL))), np.int32)
+        ids = np.fromiter(chain.from_iterable(map(encode, _runs(words))), np.int32)
         return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(lengths[ids]), flat_bytes(words)[1], "right"), ids)
 
     return word_by_word(encode_words)
 
 
+def _runs(words: pa.Array) -> Iterator[str]:
+    """The words strung together where that changes no match. The library is faster on those than on single words."""
+    data, offsets = flat_bytes(words)
+    borders = offsets[1:-1]
+    apart = ~_match_ends(data)[borders - 1]
+    apart[::_WORDS_PER_CALL] = True
+    return (str(data[start:stop], "utf-8") for start, stop in pairwise([0, *borders[apart], len(data)]))
+
+
 def _splits_by_pattern(tokenizer: tokenizers.Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
