@@ -91,8 +91,12 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     Unwanted rows may remain, so this only ever saves work for an exact match that follows.
     """
-    keys = wanted.select(key).distinct()
-    count = keys.count()
+    keys = wanted.select(key)
+    count, estimate = keys.agg(F.count("*"), F.approx_count_distinct(key, 0.2)).first()
+    # The estimate only says when an exact count of the distinct keys is worth its shuffle.
+    if count > MAX_LISTED_KEYS >= estimate / 2 or count > MAX_BROADCAST_KEYS >= estimate / 2:
+        keys = keys.distinct()
+        count = keys.count()
     if count <= MAX_LISTED_KEYS:
         return rows.where(F.col(key).isin([row[key] for row in keys.collect()]))
     if count <= MAX_BROADCAST_KEYS:
