@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its job, so executors need numpy and pyarrow but not this package.
+# Task code travels with its job, so executors need this package's dependencies but not the package itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
