@@ -99,7 +99,7 @@ def test_duplicates_are_linked_through_any_row_of_an_id(spark):
 @pytest.mark.parametrize("links_seen_together", [3, 10_000])
 def test_components_of_long_chains_and_a_huge_star(spark, settings, monkeypatch, links_seen_together):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_seen_together)})
-    monkeypatch.setattr(duplicates, "SHORTCUT_BATCHES", 1)
+    monkeypatch.setattr(components, "SHORTCUT_BATCHES", 1)
     shuffled = random.Random(1).sample(range(-(2**62), 2**62, 2**40), 500)
     chains, star = [list(range(1, 60)), shuffled[:100], shuffled[100:102]], shuffled[102:]
     pairs = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(star[0], other) for other in star[1:]]
