@@ -46,7 +46,6 @@ FEATURES = (
     "punctuation_rate",
     "obfuscation_rate",
     "obfuscated_hit_rate",
-    "log_words",
 )
 
 
@@ -104,7 +103,6 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, insults: Sequence[str]) ->
     features["distinct_term_weight"] = np.bincount(owners, entry_weights[codes] ** 2, len(texts))
     features["strongest_term"] = np.zeros(len(texts))
     np.maximum.at(features["strongest_term"], owners, entry_weights[codes])
-    features["log_words"] = np.log1p(count)
     flat = np.stack([features[name] for name in FEATURES], axis=1).ravel()
     return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(FEATURES), flat)
 

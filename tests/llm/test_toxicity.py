@@ -1,6 +1,5 @@
 """Toxicity features worked by hand, and scores on held-out texts. All insults here are made up for the tests."""
 
-import math
 import zlib
 
 import numpy as np
@@ -50,7 +49,6 @@ def test_features_of_a_short_rant():
             "punctuation_rate": 1 / 6,
             "obfuscation_rate": 1 / 6,
             "obfuscated_hit_rate": 1 / 6,
-            "log_words": math.log(7),
         }
     )
     assert unaddressed["second_person_proximity"] == 0 and set(empty.values()) == {0}
