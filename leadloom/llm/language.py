@@ -20,11 +20,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm.corpus import sample
 from leadloom.llm.lattice import Lattice, Pieces
+from leadloom.llm.parameters import read_parameters, write_parameters
 from leadloom.llm.vocabularies import Vocabulary
 from leadloom.llm.words import ArrayFunction, WordCache, as_numpy, cut, map_texts, slices
 from leadloom.session import materialize
@@ -46,6 +47,7 @@ _PREDICTION = "lang STRING, score DOUBLE"
 class LanguageIdentifier:
     """Languages with their `log_priors`, and the `log_probabilities` of each piece (row) in each."""
 
+    vocabulary_version: str
     pieces: Pieces
     languages: tuple[str, ...]
     log_priors: np.ndarray
@@ -57,6 +59,27 @@ class LanguageIdentifier:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         return map_texts(text, _PREDICTION, self._predictor)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the identifier in a new folder, with the version of its vocabulary but not the pieces."""
+        write_parameters(
+            spark,
+            path,
+            vocabulary_version=pa.array([self.vocabulary_version]),
+            languages=pa.array(self.languages, pa.string()),
+            log_priors=pa.array(self.log_priors),
+            log_probabilities=pa.array(self.log_probabilities.ravel()),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, vocabulary: Vocabulary) -> LanguageIdentifier:
+        """Read a saved identifier. The `vocabulary` must be the one that it was fitted over."""
+        stored = read_parameters(spark, path)
+        if (version := stored["vocabulary_version"][0].as_py()) != vocabulary.version:
+            raise ValueError(f"the identifier was fitted over {version}, not {vocabulary.version}")
+        pieces, languages = Pieces(list(vocabulary.ranks())), tuple(stored["languages"].to_pylist())
+        log_probabilities = stored["log_probabilities"].to_numpy().reshape(pieces.size, len(languages))
+        return cls(version, pieces, languages, stored["log_priors"].to_numpy(), log_probabilities)
+
     def _predictor(self) -> ArrayFunction:
         count, names = len(self.languages), np.array(self.languages, object)
         likelihoods = WordCache(self._log_likelihoods, limit=4 * _LATTICE_CELLS // max(count, 4))
@@ -109,7 +132,7 @@ def fit_language_identifier(
             shares = uses / np.maximum(uses.sum(axis=0), 1)
             log_probabilities = np.log((1 - SMOOTHING) * shares + SMOOTHING / pieces.size).astype(np.float32)
     log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-    return LanguageIdentifier(pieces, tuple(sizes), log_priors, log_probabilities)
+    return LanguageIdentifier(vocabulary.version, pieces, tuple(sizes), log_priors, log_probabilities)
 
 
 def _parts(texts: pa.Array, pieces: Pieces) -> pa.ListArray:

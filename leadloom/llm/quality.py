@@ -19,12 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom.llm.corpus import sample
 from leadloom.llm.labellers import ABSTAIN, LABELLERS, Labeller, LabelModel, fit_label_model, stutters, votes
+from leadloom.llm.parameters import read_parameters, write_parameters
 from leadloom.llm.words import Words, count_pairs, hashes, map_texts, plain, text_or_empty, text_slices
 from leadloom.session import materialize
 
@@ -55,6 +56,24 @@ class QualityClassifier:
 
         return map_texts(text, "DOUBLE", lambda: compute)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier in a new folder."""
+        write_parameters(
+            spark,
+            path,
+            priors=pa.array(self.labels.priors),
+            objects=pa.array(self.labels.objects.ravel()),
+            weights=pa.array(self.weights),
+            intercept=pa.array([self.intercept]),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """Read a saved classifier."""
+        stored = {name: values.to_numpy() for name, values in read_parameters(spark, path).items()}
+        labels = LabelModel(stored["priors"], stored["objects"].reshape(len(stored["priors"]), -1))
+        return cls(labels, stored["weights"], stored["intercept"].item())
+
 
 def fit_quality_classifier(
     docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, sample_size: int = 20_000, penalty: float = 0.002

@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.llm.parameters import read_parameters, write_parameters
 from leadloom.llm.toxicity_features import INSULTS, Lexicon, dense_features, term_frequencies
 from leadloom.llm.words import map_texts, text_or_empty, text_slices
 from leadloom.operators.relational import with_computed
@@ -61,6 +62,26 @@ class ToxicityModel:
         """The rows that score below `threshold`."""
         return self._scored(docs).where(F.col("score") < threshold).select("row.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder. The parameters go last, so a save that stops half-way cannot be loaded."""
+        parameters = {"base_rate": pa.array([self.base_rate]), "insults": pa.array(self.insults, pa.string())}
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+            parameters |= {"terms": self.lexicon.terms, "weights": pa.array(self.lexicon.weights)}
+        write_parameters(spark, f"{path}/parameters", **parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read a saved model."""
+        stored = read_parameters(spark, f"{path}/parameters")
+        base_rate, insults = stored["base_rate"][0].as_py(), stored["insults"].to_pylist()
+        if "terms" not in stored:
+            return cls(base_rate, insults)
+        lexicon = Lexicon(stored["terms"], stored["weights"].to_numpy())
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        return cls(base_rate, insults, lexicon, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
+
     def _scored(self, docs: DataFrame) -> DataFrame:
         """Each `row` as a struct, where its names cannot clash with those of the models, and its `score`."""
         rows, lexicon, insults = docs.select(F.struct("*").alias("row")), self.lexicon, self.insults

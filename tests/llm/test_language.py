@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from leadloom.llm import language, queries, recipe
-from leadloom.llm.language import fit_language_identifier
+from leadloom.llm.language import LanguageIdentifier, fit_language_identifier
 from leadloom.llm.lattice import Lattice, Pieces
 from leadloom.llm.vocabularies import Vocabulary
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose, with_clashing_columns
@@ -86,3 +86,13 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir, sample_docs):
     known = {doc_id: row["lang"] for doc_id, row in sample_docs.items() if row["lang"] and row["text"]}
     right = [row["lang_pred"] == known[row["doc_id"]] for row in rows if row["held_out"] and row["doc_id"] in known]
     assert len(rows) == len(sample_docs) and 0.25 < len(right) / len(rows) < 0.42 and np.mean(right) > 0.98
+
+
+@pytest.mark.parametrize("rows", [[(1, prose(1), "aa"), (2, prose(2, lang="bb"), "bb")], []])
+def test_a_saved_identifier_predicts_as_before_but_only_with_its_vocabulary(spark, tmp_path, rows):
+    saved, path, texts = fitted(documents(spark, rows)), f"{tmp_path}/model", [prose(3), prose(4, 2, "bb"), None]
+    saved.save(spark, path)
+    loaded = LanguageIdentifier.load(spark, path, Vocabulary.read(recipe.MULTILINGUAL_RANKS))
+    assert evaluate(spark, loaded.identify, texts) == evaluate(spark, saved.identify, texts)
+    with pytest.raises(ValueError, match="was fitted over"):
+        LanguageIdentifier.load(spark, path, Vocabulary.read(recipe.BYTE_BPE_RANKS))

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from leadloom.llm import queries
 from leadloom.llm.labellers import ABSTAIN, BAD, GOOD, LABELLERS, fit_label_model, votes
-from leadloom.llm.quality import fit_quality_classifier
+from leadloom.llm.quality import BUCKETS, QualityClassifier, fit_quality_classifier
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, odd_documents, prose, with_clashing_columns
 from tests.support import by_key, evaluate
 
@@ -32,6 +33,17 @@ def test_a_rare_way_of_being_bad_is_not_taken_for_labellers_mistakes():
     assert (model.posterior(patterns) > 0.5).tolist() == [True, False, False, True]
 
 
+def test_a_saved_classifier_scores_as_before_and_is_never_overwritten(spark, tmp_path):
+    labels = fit_label_model(np.array([[1, 1, 1], [-1, -1, 1]]), np.array([80, 20]))
+    saved, path = QualityClassifier(labels, np.random.default_rng(1).normal(size=BUCKETS), 0.5), f"{tmp_path}/model"
+    saved.save(spark, path)
+    loaded, texts = QualityClassifier.load(spark, path), [prose(1), spam(1), None]
+    assert evaluate(spark, loaded.score, texts) == evaluate(spark, saved.score, texts)
+    assert np.array_equal(loaded.labels.accuracies(), labels.accuracies())
+    with pytest.raises(AnalysisException, match="already exists"):
+        saved.save(spark, path)
+
+
 def test_labellers_abstain_on_too_few_words(spark):
     nothing, short, good, bad = evaluate(spark, votes, [None, "Two words.", prose(1), spam(1)])
     assert nothing == short == [ABSTAIN] * len(LABELLERS)

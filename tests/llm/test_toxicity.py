@@ -8,7 +8,7 @@ import pytest
 
 from leadloom.llm import queries
 from leadloom.llm.corpus import LABEL
-from leadloom.llm.toxicity import fit_toxicity_model
+from leadloom.llm.toxicity import ToxicityModel, fit_toxicity_model
 from leadloom.llm.toxicity_features import FEATURES, INSULTS, Lexicon, dense_features
 from tests.llm.support import LONG_TEXT, documents, odd_documents, prose, tuples, with_clashing_columns
 from tests.support import by_key, frame, records
@@ -68,6 +68,13 @@ def test_odd_rows_score_low_and_keep_their_columns(spark, model):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_a_saved_model_scores_as_before(spark, model, tmp_path):
+    docs = documents(spark, [abuse(500), prose(501), None])
+    for name, fitted in {"fitted": model, "base-rate": ToxicityModel(0.25)}.items():
+        fitted.save(spark, f"{tmp_path}/{name}")
+        assert tuples(ToxicityModel.load(spark, f"{tmp_path}/{name}").score(docs)) == tuples(fitted.score(docs))
+
+
 @pytest.mark.parametrize("marks, expected", [([], 0), ([0, 0, 0, 0], 0), ([0, 0, 0, 1], 0.25)])
 def test_with_too_few_labels_every_text_gets_the_base_rate(spark, marks, expected):
     docs = documents(spark, map(prose, range(len(marks))))
