@@ -15,7 +15,8 @@ Other columns are ignored, and an empty table gives no pieces.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -32,11 +33,15 @@ PIECE = (
     "doc_id BIGINT, start BIGINT, length BIGINT, loss_tokens BIGINT, doc_tokens BIGINT, "
     "sequence_id BIGINT, offset BIGINT, ids BINARY"
 )
+SEQUENCE = (
+    "sequence_id BIGINT, doc_ids ARRAY<BIGINT>, input_ids ARRAY<INT>, segment_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
+)
 
 # How many pieces the heuristic chooses among. More leave less padding, and each choice takes longer.
 POOL_SIZE = 4096
 
 _SEQUENCES_PER_TASK = 1 << 33
+_TOKENS_PER_BATCH = 1 << 19
 
 
 class Limits(NamedTuple):
@@ -70,24 +75,23 @@ def pack(
     `start` on, as little-endian 32-bit `ids`, of which the last `loss_tokens` bear loss. It lies in
     sequence `sequence_id` from `offset` on, with no gap before it.
     """
-    if min(limits) < 1:
-        raise ValueError("every limit must be at least 1")
+    return _packed(examples, vocabulary, end_id, limits, prompt, _placed, PIECE)
 
-    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = 0
-        for pool in batched(_pieces(batches, vocabulary, end_id, limits), POOL_SIZE):
-            sequences = fill_sequences(np.array([(len(piece.ids), 1, piece.loss_tokens) for piece in pool]), limits)
-            first_id = pool[0].task * _SEQUENCES_PER_TASK + opened
-            yield _placed(([pool[member] for member in members] for members in sequences), first_id)
-            opened += len(sequences)
 
-    rows = examples.select(
-        F.col("doc_id").cast("bigint"),
-        text_or_empty(F.lit("") if prompt is None else prompt).alias("prompt"),
-        text_or_empty("text").alias("text"),
-    )
-    ordered = rows.sortWithinPartitions(*rows.columns).withColumn("task", F.spark_partition_id())
-    return ordered.mapInArrow(pack_task, PIECE)
+def padded_sequences(
+    examples: DataFrame,
+    vocabulary: Vocabulary,
+    end_id: int,
+    limits: Limits = Limits(),
+    prompt: Column | str | None = None,
+) -> DataFrame:
+    """The sequences of `pack` as a trainer reads them: one row each, filled up to `limits.tokens` with `end_id`.
+
+    For each of the `input_ids`, `loss_mask` says whether it bears loss and `segment_ids` which piece it
+    belongs to, counted from 1 as in `doc_ids`. Padding is segment 0 and bears no loss.
+    """
+    render = partial(_padded, tokens=limits.tokens, pad_id=end_id)
+    return _packed(examples, vocabulary, end_id, limits, prompt, render, SEQUENCE)
 
 
 def fill_sequences(demands: np.ndarray, limits: Limits) -> list[list[int]]:
@@ -110,6 +114,37 @@ def fill_sequences(demands: np.ndarray, limits: Limits) -> list[list[int]]:
     return sequences
 
 
+def _packed(
+    examples: DataFrame,
+    vocabulary: Vocabulary,
+    end_id: int,
+    limits: Limits,
+    prompt: Column | str | None,
+    render: Callable[[list[list[_Piece]], int], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """The rows that `render` makes of a run of sequences and the id of the first."""
+    if min(limits) < 1:
+        raise ValueError("every limit must be at least 1")
+
+    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = 0
+        for pool in batched(_pieces(batches, vocabulary, end_id, limits), POOL_SIZE):
+            sequences = fill_sequences(np.array([(len(piece.ids), 1, piece.loss_tokens) for piece in pool]), limits)
+            for run in batched(sequences, _TOKENS_PER_BATCH // limits.tokens + 1):
+                first_id = pool[0].task * _SEQUENCES_PER_TASK + opened
+                yield render([[pool[member] for member in members] for members in run], first_id)
+                opened += len(run)
+
+    rows = examples.select(
+        F.col("doc_id").cast("bigint"),
+        text_or_empty(F.lit("") if prompt is None else prompt).alias("prompt"),
+        text_or_empty("text").alias("text"),
+    )
+    ordered = rows.sortWithinPartitions(*rows.columns).withColumn("task", F.spark_partition_id())
+    return ordered.mapInArrow(pack_task, schema)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, limits: Limits) -> Iterator[_Piece]:
     encode, end = None, np.array([end_id], np.int32)
     for batch in batches:
@@ -133,7 +168,7 @@ def _cuts(tokens: int, prompt_tokens: int, limits: Limits) -> Iterator[tuple[int
         start = stop
 
 
-def _placed(sequences: Iterable[list[_Piece]], first_id: int) -> pa.RecordBatch:
+def _placed(sequences: list[list[_Piece]], first_id: int) -> pa.RecordBatch:
     rows = []
     for sequence_id, pieces in enumerate(sequences, first_id):
         offset = 0
@@ -143,3 +178,24 @@ def _placed(sequences: Iterable[list[_Piece]], first_id: int) -> pa.RecordBatch:
     *numbers, ids = zip(*rows)
     columns = [*(pa.array(column, pa.int64()) for column in numbers), pa.array(ids, pa.binary())]
     return pa.record_batch(columns, [field.split()[0] for field in PIECE.split(",")])
+
+
+def _padded(sequences: list[list[_Piece]], first_id: int, tokens: int, pad_id: int) -> pa.RecordBatch:
+    shape = (len(sequences), tokens)
+    ids, segments, losses = np.full(shape, pad_id, np.int32), np.zeros(shape, np.int32), np.zeros(shape, bool)
+    for row, pieces in enumerate(sequences):
+        stop = 0
+        for segment, piece in enumerate(pieces, 1):
+            start, stop = stop, stop + len(piece.ids)
+            ids[row, start:stop], segments[row, start:stop] = piece.ids, segment
+            losses[row, stop - piece.loss_tokens : stop] = True
+    as_lists = partial(pa.ListArray.from_arrays, np.arange(len(sequences) + 1) * tokens)
+    return pa.record_batch(
+        {
+            "sequence_id": first_id + np.arange(len(sequences)),
+            "doc_ids": pa.array([[piece.doc_id for piece in pieces] for pieces in sequences], pa.list_(pa.int64())),
+            "input_ids": as_lists(ids.ravel()),
+            "segment_ids": as_lists(segments.ravel()),
+            "loss_mask": as_lists(losses.ravel()),
+        }
+    )
