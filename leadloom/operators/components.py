@@ -3,6 +3,10 @@
 They are found by alternating large-star and small-star steps (Kiveris et al., 2014), which need
 about a logarithmic number of passes even for long chains. A link joins a `high` id to a `low` one;
 in the end every id is linked straight to the lowest id of its component.
+
+The small-star step is one shuffle: all links of a high id meet in a task, which replaces whatever
+they connect there by stars. A star has one link per high id, so however many neighbours an id has,
+each task sends about one link for it.
 """
 
 from __future__ import annotations
@@ -26,11 +30,16 @@ SHORTCUT_BATCHES = 100
 
 def connect(links: DataFrame) -> DataFrame:
     """Rewire links of `high` and `low` ids until each id has one link, to the lowest id of its component."""
+    return merge_stars(links.mapInArrow(_shortcut, LINK))
+
+
+def merge_stars(links: DataFrame) -> DataFrame:
+    """`connect` for links that each task has already reduced by `star_links`."""
     while True:
-        links = materialize(links.distinct().mapInArrow(_shortcut, LINK), "links")
+        links = materialize(_small_star(links), "links")
         if _is_stars(links):
             return links
-        links = _small_star(materialize(_large_star(links), "links"))
+        links = _large_star(links)
 
 
 def star_links(links: np.ndarray) -> np.ndarray:
@@ -45,20 +54,28 @@ def star_links(links: np.ndarray) -> np.ndarray:
     return np.stack([ids, ids[roots]])[:, ids != ids[roots]]
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of batches that are sorted by a numeric `key`, regrouped so that no key is divided."""
+    open_run: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*open_run, batch])
+        keys = rows[key].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        yield rows[:last]
+        open_run = [rows[last:]]
+    yield from open_run
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each id's higher neighbours over to its lowest neighbour."""
-    onward = skew_join(links, _lowest_neighbours(links).withColumnRenamed("high", "low"), "low")
-    return onward.select("high", F.coalesce("lowest", "low").alias("low"))
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
+    return skew_join(links, lowest, "low").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Hand each id's other lower neighbours over to its lowest neighbour."""
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return skew_join(links, _lowest_neighbours(links), "high").select(moved.alias("high"), F.col("lowest").alias("low"))
+    """Hand each id and all its lower neighbours over to the lowest id that their task connects them to."""
+    gathered = links.repartition("high").sortWithinPartitions("high")
+    return gathered.mapInArrow(lambda batches: _shortcut(whole_runs(batches, "high")), LINK)
 
 
 def _is_stars(links: DataFrame) -> bool:
@@ -69,7 +86,7 @@ def _is_stars(links: DataFrame) -> bool:
 
 
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links that happen to share a task by stars. This saves passes and changes no component."""
+    """Replace a task's links by stars, a bounded number at a time. This changes no component."""
     for group in batched(batches, SHORTCUT_BATCHES):
         high, low = star_links(np.array(pa.concat_batches(list(group)).columns))
         yield pa.record_batch({"high": high, "low": low})
