@@ -5,8 +5,10 @@ each distinct fingerprint is filed under every choice of k blocks, and fingerpri
 bucket have their Hamming distance verified. No link is missed. More blocks make longer keys, so k
 grows with the corpus to keep buckets small; it never changes the result.
 
-Copies share a fingerprint and take part once. A bucket that near copies crowd is cut into tiles, and
-a task passes on only the links that connect something, never all pairs.
+Copies share a fingerprint and take part once. A bucket that near copies crowd is cut into strips,
+once in sorted order and once at random, and the links within those already connect nearly all of it.
+Only the strays outside that main component are then compared with the whole bucket, since a further
+link within it would change nothing. A task passes on only links that connect something, never all pairs.
 
 A null or blank text has fingerprint zero and links like any other. Long texts count whole. Rows with
 equal id and text are one document, reported once; rows that share only an id, or have none, are
@@ -16,7 +18,6 @@ kept by `drop_near_copies`. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import batched, combinations, islice, repeat
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.corpus import identity, survivors
 from leadloom.llm.words import as_numpy, map_texts
-from leadloom.operators.components import LINK, connect, star_links
+from leadloom.operators.components import LINK, merge_stars, star_links, whole_runs
 from leadloom.operators.relational import skew_join
 from leadloom.session import materialize
 
@@ -39,7 +40,7 @@ MAX_DISTANCE = 4
 # Keys are made long enough that about so many unrelated fingerprints share a bucket at most.
 CHANCE_BUCKET_SIZE = 64
 
-# A larger bucket is cut into strips of about this size, and every two strips meet in a tile of their own.
+# A larger bucket is crowded. It is cut into strips of about this size, and two strips make a tile.
 STRIP_SIZE = 1024
 
 _SHINGLES_AT_ONCE = 1 << 16
@@ -95,8 +96,20 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     filed = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
     # Buckets whose hashes collide only cause needless comparisons.
     filed = filed.select("fingerprint", F.xxhash64("mask", F.expr("fingerprint & mask")).alias("bucket"))
-    tiles = _split_crowded(filed).repartition("bucket").sortWithinPartitions("bucket")
-    return tiles.mapInArrow(lambda batches: (_verify(rows, max_distance) for rows in _whole_buckets(batches)), LINK)
+    filed = filed.withColumn("settled", F.lit(False))
+    strips = F.ceil(F.count("*") / STRIP_SIZE).alias("strips")
+    crowded = materialize(filed.groupBy("bucket").agg(strips).where("strips > 1"), "crowded-buckets")
+    if crowded.isEmpty():
+        return _bucket_links(_gathered(filed), max_distance)
+
+    members = materialize(filed.join(crowded, "bucket", "semi"), "crowds")
+    in_turn = F.expr(f"monotonically_increasing_id() DIV {STRIP_SIZE}")
+    sorted_strips = members.orderBy("bucket", "fingerprint").withColumn("bucket", in_turn)
+    # A bucket that is not crowded has no number of strips, and stays whole.
+    by_lot = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "fingerprint"), "strips"))
+    random_strips = _gathered(filed.join(crowded, "bucket", "left").withColumn("bucket", by_lot).drop("strips"))
+    stars = merge_stars(_bucket_links(sorted_strips, max_distance).union(_bucket_links(random_strips, max_distance)))
+    return stars.union(_bucket_links(_gathered(_stray_tiles(members, stars)), max_distance))
 
 
 def _simhash(data: bytes, shingle_words: int) -> int:
@@ -114,48 +127,60 @@ def _fates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     printed = materialize(printed.groupBy("identity", "fingerprint").agg(F.count("*").alias("rows")), "simhashes")
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("identity").alias("first")), "fingerprints")
 
-    stars = connect(close_links(distinct, max_distance)).toDF("fingerprint", "root")
-    rooted = distinct.join(stars, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _with_root(distinct, merge_stars(close_links(distinct, max_distance)))
     keepers = skew_join(rooted, rooted.groupBy("root").agg(F.min("first").alias("keeper")), "root")
     fates = skew_join(printed, keepers.select("fingerprint", "keeper"), "fingerprint")
     return fates.withColumn("kept", F.col("identity") == F.col("keeper"))
 
 
-def _split_crowded(filed: DataFrame) -> DataFrame:
-    """Replace each crowded bucket by tiles, so that any two of its members still share one."""
-    strips = F.ceil(F.count("*") / STRIP_SIZE).alias("strips")
-    crowded = materialize(filed.groupBy("bucket").agg(strips).where("strips > 1"), "crowded-buckets")
-    if crowded.isEmpty():
-        return filed
-    members = filed.join(crowded, "bucket", "left").fillna({"strips": 1})
-    members = members.withColumn("own", F.pmod(F.xxhash64("fingerprint"), "strips"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
-    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    return members.select("fingerprint", tile.alias("bucket"))
-
-
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of batches that are sorted by bucket, regrouped so that no bucket is divided."""
-    open_bucket: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*open_bucket, batch])
-        buckets = rows["bucket"].to_numpy()
-        last = int(np.searchsorted(buckets, buckets[-1]))
-        yield rows[:last]
-        open_bucket = [rows[last:]]
-    yield from open_bucket
+def _with_root(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add the `root` of each row's fingerprint: the lowest one of its component."""
+    roots = stars.selectExpr("high AS fingerprint", "low AS root")
+    return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _stray_tiles(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """Tiles in place of buckets, such that every stray shares one with every other member of its bucket.
+
+    The members of a bucket's largest component are `settled`. The strays fill its first strips.
+    """
+    rooted = _with_root(members, stars)
+    components = rooted.groupBy("bucket", "root").count()
+    plans = components.groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("main_root"),
+        F.ceil(F.max("count") / STRIP_SIZE).alias("main_strips"),
+        F.ceil((F.sum("count") - F.max("count")) / STRIP_SIZE).alias("stray_strips"),
+    )
+    planned = rooted.join(materialize(plans.where("stray_strips > 0"), "tile-plans"), "bucket")
+
+    settled, draw = F.col("root") == F.col("main_root"), F.xxhash64("fingerprint")
+    strays, main = F.col("stray_strips"), F.col("main_strips")
+    own = F.when(settled, strays + F.pmod(draw, main)).otherwise(F.pmod(draw, strays))
+    others = F.sequence(F.lit(0), F.when(settled, strays).otherwise(strays + main) - 1)
+    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
+    paired = planned.withColumn("other", F.explode(others))
+    return paired.select("fingerprint", tile.alias("bucket"), settled.alias("settled"))
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    return rows.repartition("bucket").sortWithinPartitions("bucket", "settled")
+
+
+def _bucket_links(rows: DataFrame, max_distance: int) -> DataFrame:
+    """The links among rows that each task has sorted by `bucket`, with the `settled` ones last."""
+    return rows.mapInArrow(lambda batches: (_verify(run, max_distance) for run in whole_runs(batches, "bucket")), LINK)
 
 
 def _verify(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Compare each row with the next of its bucket, then the next but one, and so on."""
+    """Compare each row that is not settled with the next of its bucket, then the next but one, and so on."""
     prints, buckets = rows["fingerprint"].to_numpy(), rows["bucket"].to_numpy()
     ends = np.searchsorted(buckets, buckets, "right")
-    places, step = np.arange(len(rows)), 1
+    places, step = np.flatnonzero(~as_numpy(rows["settled"])), 1
     links, unreduced = [np.empty((2, 0), np.int64)], 0
     while (places := places[places + step < ends[places]]).size:
-        pairs = np.stack([prints[places], prints[places + step]])
-        links.append(pairs[:, np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64)) <= max_distance])
-        if (unreduced := unreduced + links[-1].shape[1]) > _LINKS_AT_ONCE:
+        close = places[np.bitwise_count((prints[places] ^ prints[step:][places]).view(np.uint64)) <= max_distance]
+        links.append(np.stack([prints[close], prints[close + step]]))
+        if (unreduced := unreduced + len(close)) > _LINKS_AT_ONCE:
             links, unreduced = [star_links(np.hstack(links))], 0
         step += 1
     high, low = star_links(np.hstack(links))

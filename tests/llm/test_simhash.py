@@ -60,6 +60,19 @@ def test_no_link_is_lost_however_crowded_buckets_are_cut(spark, settings, monkey
     assert {value: roots.get(value, value) for value in signed} == components(dict(zip(signed, signed)), distance)
 
 
+def test_a_crowd_of_near_copies_is_compared_only_with_its_strays(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "STRIP_SIZE", 32)
+    tiles, make_tiles = [], simhash._stray_tiles
+    monkeypatch.setattr(simhash, "_stray_tiles", lambda *inputs: tiles.append(make_tiles(*inputs)) or tiles[0])
+    # Only 1000 is close to the first stray, and the two meet in no bucket but three crowded ones.
+    crowd, close, far = range(2048), 1000 | 1 << 11 | 0b111 << 58, 0b11111 << 52
+    links = simhash.close_links(frame(spark, "fingerprint BIGINT", zip([*crowd, close, far])), 4)
+    assert by_key(connect(links), "high", "low") == dict.fromkeys([*crowd[1:], close], 0)
+    rows = records(tiles[0])
+    assert {row["fingerprint"] for row in rows if not row["settled"]} == {close, far}
+    assert sum(row["settled"] for row in rows) == 3 * len(crowd)
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     staying = [(1, None), (3, prose(1)), (4, prose(2)), (4, prose(3)), (None, prose(4)), (5, LONG_TEXT)]
     going = [(2, " "), (3, prose(1)), (None, prose(1).upper()), (None, prose(4)), (6, LONG_TEXT + " and more")]
