@@ -89,16 +89,18 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Discard, ahead of a shuffle, rows whose key is not `wanted`, if the wanted keys are few.
 
-    Unwanted rows may remain, so this only ever saves work for an exact match that follows.
+    However many they are, files and pages outside their span are not read. Unwanted rows may remain,
+    so this only ever saves work for an exact match that follows.
     """
     keys = wanted.select(key)
-    count, estimate = keys.agg(F.count("*"), F.approx_count_distinct(key, 0.2)).first()
+    count, estimate, *span = keys.agg(F.count("*"), F.approx_count_distinct(key, 0.2), F.min(key), F.max(key)).first()
     # The estimate only says when an exact count of the distinct keys is worth its shuffle.
     if count > MAX_LISTED_KEYS >= estimate / 2 or count > MAX_BROADCAST_KEYS >= estimate / 2:
         keys = keys.distinct()
         count = keys.count()
     if count <= MAX_LISTED_KEYS:
         return rows.where(F.col(key).isin([row[key] for row in keys.collect()]))
+    rows = rows.where(F.col(key).between(*span))
     if count <= MAX_BROADCAST_KEYS:
         hashes = F.broadcast(keys.select(F.xxhash64(key).alias("_wanted")))
         return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -41,7 +41,8 @@ class Layout:
     tombstone: a boolean column that hides its key while the winning row has it set.
     partition: an SQL expression for the whole number that names a row's subfolder, such as its day.
         Rows with one key must agree in it, and it must have few enough values to list.
-    order: the columns by which files are sorted, so that a filter on them skips most pages.
+    order: the columns by which files are sorted, so that a filter on them skips most pages. Without a
+        partition, each file of a merged batch also holds a range of its own, so that most files are skipped.
     """
 
     schema: str
@@ -122,7 +123,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one batch, after which reading it is a plain scan."""
-        self.replace(self._merge(self._live()))
+        self.replace(self._refiled(self._live()))
 
     def staging_path(self) -> str:
         """Where to gather rows for the next write. It stays the same until a write is published."""
@@ -226,7 +227,17 @@ class Table:
         start = 0
         while start < len(live) // 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
-        self._write(self._merge(live[start:]).hint("rebalance"), supersede_from=live[start].first)
+        self._write(self._refiled(live[start:]), supersede_from=live[start].first)
+
+    def _refiled(self, batches: Sequence[_Batch]) -> DataFrame:
+        """The merged rows, dealt out anew so that they make files of even size."""
+        rows = self._merge(batches)
+        if self.layout.partition:
+            return rows
+        if not self.layout.order:
+            return rows.hint("rebalance")
+        # The hash lets a very frequent value span several files.
+        return rows.repartitionByRange(*self.layout.order, F.xxhash64(*rows.columns))
 
 
 def _subfolder(value: int | None) -> str:

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from leadloom.operators.relational import prefilter
 from leadloom.session import CHECKPOINT_DIR, materialize, run_together, scratch_path
 from leadloom.sources import tables
 from leadloom.sources.tables import Layout, Table
-from tests.support import at, by_key, frame, records
+from tests.support import at, by_key, final_plan, frame, records
 
 SCHEMA = "key STRING, time TIMESTAMP, value STRING"
 
@@ -137,3 +138,18 @@ def test_a_failing_step_spares_the_others(spark):
     with pytest.raises(ExceptionGroup, match="failed: broken, also broken"):
         run_together(spark, steps | {"also broken": steps["broken"]})
     assert done == [3, 3]
+
+
+def test_many_neighbouring_keys_are_looked_up_in_one_file_of_a_compacted_table(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.maxMetadataStringLength": "500"})
+    table = Table(spark, f"{tmp_path}/scores", Layout("lead_id STRING", ("lead_id",), order=("lead_id",)))
+    leads = spark.range(1000, 9000).selectExpr("CAST(id AS STRING) AS lead_id")
+    table.upsert(leads.repartition(4))
+    table.upsert(leads.where("lead_id LIKE '%7'"))
+    table.compact()
+
+    files = table.read().groupBy(F.input_file_name()).agg(F.min("lead_id"), F.max("lead_id"))
+    edges = [edge for span in sorted(row[1:] for row in files.collect()) for edge in span]
+    assert len(edges) == 2 * 8 and edges == sorted(edges)
+    found = prefilter(table.read(), leads.where("lead_id < '1200'"), "lead_id")
+    assert "LessThanOrEqual(lead_id,1199)" in final_plan(found) and edges[1] >= "1199" and found.count() == 200
