@@ -7,6 +7,9 @@ are shares of all documents, and p(c, t) is the share in which t stands near c.
 disclosure PMI / IC reaches the threshold is generalised to its first letters, or removed if those
 still disclose too much. That is done wherever it stands near the entity.
 
+A pair counts however seldom it is seen. So that thin evidence weighs less, p(c | t) is estimated as if t
+were in a further fraction of a document, in which c is as likely as anywhere else.
+
 Documents without a mention are never changed, and those without a trace of one are not shuffled. All
 counts are summed within tasks first, so frequent entities and words need no task of their own.
 
@@ -48,13 +51,14 @@ class Policy:
     names: words and phrases to protect besides the built-in kinds, in any case.
     window: how many words on each side of a mention are near it.
     threshold: the share of an entity's information that a term must not disclose.
-    min_documents: in how many documents a term must be near an entity, since once is no evidence.
+    smoothing: the weight, in documents, of the prior belief that a term says nothing about an entity.
+        With 0, a term that is seen only with an entity discloses all of it, however small the corpus.
     """
 
     names: tuple[str, ...] = ()
     window: int = 10
     threshold: float = 0.9
-    min_documents: int = 2
+    smoothing: float = 0.5
 
 
 def find_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -77,7 +81,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The `disclosure` of each `term` or stem about each hashed `entity` that it is near often enough."""
+    """The `disclosure` of each `term` or stem about each hashed `entity` that it is near."""
     return _disclosures(docs, _findings(_suspects(docs, policy), policy), policy)
 
 
@@ -131,8 +135,7 @@ def _disclosures(docs: DataFrame, findings: DataFrame, policy: Policy) -> DataFr
         return F.transform("found", lambda found: F.struct(found.entity.alias("entity"), found[name].alias("term")))
 
     pairs = findings.select(F.inline(F.array_union(paired_with("term"), paired_with("stem"))))
-    counted = pairs.groupBy("entity", "term").count().where(F.col("count") >= policy.min_documents)
-    counted = materialize(counted, "co-occurrences")
+    counted = materialize(pairs.groupBy("entity", "term").count(), "co-occurrences")
     # A mention itself has no term, so those rows count the documents with the entity.
     entities = counted.where(F.col("term").isNull()).selectExpr("entity", "count AS with_entity")
     term_hash = F.xxhash64("term").alias("term_hash")
@@ -141,8 +144,9 @@ def _disclosures(docs: DataFrame, findings: DataFrame, policy: Policy) -> DataFr
     terms = docs.select(text_or_empty("text").alias("text")).mapInArrow(_count_terms, "term STRING, documents BIGINT")
     terms = terms.groupBy(term_hash).agg(F.sum("documents").alias("with_term"))
 
-    information = F.log(docs.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("count") / F.col("with_term"))
+    prior = F.col("with_entity") / docs.count()
+    given_term = (F.col("count") + policy.smoothing * prior) / (F.col("with_term") + policy.smoothing)
+    information, mutual_information = -F.log(prior), F.log(given_term / prior)
     joined = skew_join(skew_join(together, entities, "entity", "inner"), terms, "term_hash", "inner")
     return joined.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
 

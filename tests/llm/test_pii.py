@@ -38,6 +38,11 @@ def plain_spans(text):
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
 
 
+def about(found, written):
+    [mention] = MentionFinder((), 0).mentions(written)
+    return by_key(found.where(found.entity == mention.entity), "term", "disclosure")
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
 @settings(max_examples=2000, deadline=None)
 def test_mentions_are_those_of_the_plain_patterns_and_each_leaves_a_clue(text):
@@ -55,10 +60,13 @@ def test_endless_runs_take_linear_time():
 def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     beside = ["the Zorblat surgeon, ann@x.example", "ANN@x.example is the surgeon of Zorblat!", "once bo@x.example the"]
     docs = documents(spark, [*beside, *["the surface"] * 13])
-    found = by_key(disclosures(docs), "term", "disclosure")
-    assert found == pytest.approx(
+    found = disclosures(docs, Policy(smoothing=0))
+    assert about(found, "ann@x.example") == pytest.approx(
         {"zorblat": 1, "zor…": 1, "surgeon": 1, "sur…": math.log(16 / 15) / math.log(8), "the": 0, "the…": 0}
+        | dict.fromkeys(["is", "is…", "of", "of…"], 1)
     )
+    assert about(found, "bo@x.example") == pytest.approx({"once": 1, "onc…": 1, "the": 0, "the…": 0})
+    assert found.count() == 14
     assert list(by_key(sanitise(docs).orderBy("doc_id"), "doc_id", "text").values()) == [
         "the [REDACTED] sur…, [EMAIL]",
         "[EMAIL] is the sur… of [REDACTED]!",
@@ -67,10 +75,22 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     ]
 
 
+def test_a_term_that_discloses_an_entity_of_a_single_document_is_sanitised(spark):
+    docs = documents(spark, ["the surgeon Zorblat, ann@x.example", *["the surface"] * 99])
+    assert by_key(sanitise(docs), "doc_id", "text")[0] == "the sur… [REDACTED], [EMAIL]"
+
+
+def test_thin_evidence_weighs_less(spark):
+    docs = documents(spark, ["once often ann@x.example", *["often ann@x.example"] * 3, *["filler"] * 12])
+    found = about(disclosures(docs), "ann@x.example")
+    assert [found["once"], found["often"]] == pytest.approx([math.log(3, 4), math.log(11 / 3, 4)])
+
+
 def test_the_policy_sets_names_window_and_threshold(spark):
     docs = documents(spark, ["far near Ann Lée", "far near ANN LÉE", "near Ann Léeway", *["filler"] * 13])
     for threshold, expected in ((0.9, "far near [NAME]"), (0.8, "far [REDACTED] [NAME]")):
-        texts = by_key(sanitise(docs, Policy(("ann lée",), window=1, threshold=threshold)), "doc_id", "text")
+        policy = Policy(("ann lée",), window=1, threshold=threshold, smoothing=0)
+        texts = by_key(sanitise(docs, policy), "doc_id", "text")
         assert [texts[number] for number in range(3)] == [expected, expected, "near Ann Léeway"]
 
 
