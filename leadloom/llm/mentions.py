@@ -1,8 +1,7 @@
-"""Mentions of personal data in one text, and the words around them. Places count code points."""
+"""Mentions of personal data in one text, and its other words. Places count code points."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -34,14 +33,13 @@ _NOT_DIGITS = regex.compile("[^0-9]+")
 _DOUBLED = str.maketrans("0123456789", "0246813579")
 
 
-class Finding(NamedTuple):
-    """A mention of an `entity`, which is known by a hash of its value, or a `word` near such a mention."""
+class Mention(NamedTuple):
+    """A mention of an `entity`, which is known by a hash of its value."""
 
     kind: str
     start: int
     end: int
     entity: int
-    word: str | None = None
 
 
 def clue_pattern(names: Sequence[str]) -> str:
@@ -50,38 +48,29 @@ def clue_pattern(names: Sequence[str]) -> str:
 
 
 class MentionFinder:
-    """Finds personal data, a caller's protected `names`, and the `window` words on each side of them."""
+    """Finds personal data, a caller's protected `names`, and the words that may reveal them."""
 
-    def __init__(self, names: Sequence[str], window: int):
+    def __init__(self, names: Sequence[str]):
         self.patterns = {kind: regex.compile(pattern) for kind, pattern in PATTERNS.items()}
         if names:
             self.patterns[NAME] = regex.compile(r"(?i)(?<!\w)\L<names>(?!\w)", names=names)
-        self.window = window
 
-    def mentions(self, text: str) -> Iterator[Finding]:
+    def mentions(self, text: str) -> Iterator[Mention]:
         """The leftmost matches of each kind that do not overlap, without those that fail its check."""
         for kind, pattern in self.patterns.items():
             for match in pattern.finditer(text):
                 if value := _checked_value(kind, match[0]):
-                    yield Finding(kind, *match.span(), xxhash.xxh64_intdigest(f"{kind}:{value}") >> 1)
+                    yield Mention(kind, *match.span(), xxhash.xxh64_intdigest(f"{kind}:{value}") >> 1)
 
-    def findings(self, text: str) -> list[Finding]:
-        """The mentions, and for each the nearest words that overlap no mention."""
-        mentions = list(self.mentions(text))
-        if not mentions:
-            return []
+    def words(self, text: str) -> Iterator[tuple[int, int]]:
+        """The start and end of every word that overlaps no mention, without the punctuation around it."""
         taken = bytearray(len(text))
-        for _, start, end, *_ in mentions:
+        for _, start, end, _ in self.mentions(text):
             taken[start:end] = b"\1" * (end - start)
-        words = [match.span() for match in _WORD.finditer(text) if taken.find(1, *match.span()) < 0]
-        neighbours = []
-        for mention in mentions:
-            after = bisect_left(words, (mention.start,))
-            for start, end in words[max(after - self.window, 0) : after + self.window]:
-                if word := text[start:end].strip(PUNCTUATION):
-                    start = text.index(word, start)
-                    neighbours.append(Finding(TERM, start, start + len(word), mention.entity, word))
-        return mentions + neighbours
+        for match in _WORD.finditer(text):
+            if taken.find(1, *match.span()) < 0 and (word := match[0].strip(PUNCTUATION)):
+                start = text.index(word, match.start())
+                yield start, start + len(word)
 
 
 def _checked_value(kind: str, written: str) -> str | None:

@@ -1,11 +1,11 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016).
 
 Email and IP addresses, card and phone numbers and a caller's names are the protected entities. Masking
-one is not enough if a word beside it gives it away. An entity c carries IC(c) = -log p(c) of
-information, and a term t discloses PMI(c; t) = log p(c, t) / (p(c) p(t)) of that. Here p(c) and p(t)
-are shares of all documents, and p(c, t) is the share in which t stands near c. A term whose
+one is not enough if another word of the text gives it away. An entity c carries IC(c) = -log p(c) of
+information, and a term t discloses PMI(c; t) = log p(c, t) / (p(c) p(t)) of that. Here p(c), p(t) and
+p(c, t) are the shares of all documents that hold c, t and both, anywhere in their text. A term whose
 disclosure PMI / IC reaches the threshold is generalised to its first letters, or removed if those
-still disclose too much. That is done wherever it stands near the entity.
+still disclose too much. That is done to all its occurrences in every document that mentions the entity.
 
 A pair counts however seldom it is seen. So that thin evidence weighs less, p(c | t) is estimated as if t
 were in a further fraction of a document, in which c is as likely as anywhere else.
@@ -22,7 +22,7 @@ columns are ignored by `find_spans` and kept by `sanitise`. An empty table gives
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm.corpus import identity
-from leadloom.llm.mentions import KINDS, TERM, Finding, MentionFinder, clue_pattern
-from leadloom.llm.words import ArrayFunction, Words, map_texts, plain, text_or_empty, text_slices
+from leadloom.llm.mentions import KINDS, TERM, Mention, MentionFinder, clue_pattern
+from leadloom.llm.words import ArrayFunction, Words, as_numpy, map_texts, plain, text_or_empty, text_slices
 from leadloom.operators.relational import skew_join
 from leadloom.session import materialize
 
@@ -41,7 +41,8 @@ STEM_LENGTH, ELLIPSIS = 3, "…"
 REMOVED = "[REDACTED]"
 
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, replacement: STRING>>"
-_FINDINGS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, entity: BIGINT, term: STRING, stem: STRING>>"
+_MENTIONS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, entity: BIGINT>>"
+_TERMS = "ARRAY<STRUCT<term: STRING, stem: STRING, places: ARRAY<STRUCT<start: INT, end: INT>>>>"
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,6 @@ class Policy:
     """What to protect, and how strictly.
 
     names: words and phrases to protect besides the built-in kinds, in any case.
-    window: how many words on each side of a mention are near it.
     threshold: the share of an entity's information that a term must not disclose.
     smoothing: the weight, in documents, of the prior belief that a term says nothing about an entity.
         With 0, a term that is seen only with an entity discloses all of it, however small the corpus.
@@ -81,8 +81,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The `disclosure` of each `term` or stem about each hashed `entity` that it is near."""
-    return _disclosures(docs, _findings(_suspects(docs, policy), policy), policy)
+    """The `disclosure` of each `term` or stem about each hashed `entity` that it shares a document with."""
+    findings = _findings(_suspects(docs, policy), policy)
+    return _disclosures(_pairs(docs, findings, replace(policy, threshold=0)), policy)
 
 
 def _has_clue(policy: Policy) -> Column:
@@ -94,25 +95,37 @@ def _suspects(docs: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _findings(suspects: DataFrame, policy: Policy) -> DataFrame:
-    """The `identity` of each row, and its mentions and the terms near them as an array `found`."""
-    names, window = policy.names, policy.window
+    """The `identity`, `text` and `mentions` of each row that has any."""
+    names = policy.names
 
     def prepare() -> ArrayFunction:
-        finder = MentionFinder(names, window)
-        types = (pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.string())
-        list_type = pa.list_(pa.struct(zip(Finding._fields, types)))
+        finder = MentionFinder(names)
+        list_type = pa.list_(pa.struct(zip(Mention._fields, (pa.string(), pa.int32(), pa.int32(), pa.int64()))))
+        return lambda texts: pa.array([list(finder.mentions(text)) for text in texts.to_pylist()], list_type)
 
-        def find(texts: pa.Array) -> pa.Array:
-            lists = pa.array(map(finder.findings, texts.to_pylist()), list_type)
-            *fields, words = lists.values.flatten()
-            columns = [*fields, plain(words), _stems(plain(words))]
-            structs = pa.StructArray.from_arrays(columns, [*Finding._fields[:-1], "term", "stem"])
-            return pa.ListArray.from_arrays(lists.offsets, structs)
+    mentions = map_texts("row.text", _MENTIONS, prepare).alias("mentions")
+    return materialize(suspects.select("identity", "row.text", mentions), "findings").where(F.size("mentions") > 0)
 
-        return find
 
-    found = map_texts("row.text", _FINDINGS, prepare).alias("found")
-    return materialize(suspects.select("identity", found), "findings")
+def _terms(text: str, names: tuple[str, ...]) -> Column:
+    """Each distinct `term` of a text, with its `stem` and `places`. Each stem is listed too, without places."""
+
+    def prepare() -> ArrayFunction:
+        finder = MentionFinder(names)
+        place_type = pa.struct({"start": pa.int32(), "end": pa.int32()})
+        list_type = pa.list_(pa.struct({"term": pa.string(), "stem": pa.string(), "places": pa.list_(place_type)}))
+
+        def terms_of(text: str) -> pa.Array:
+            words, places = list(finder.words(text)), {}
+            terms = plain(pa.array([text[start:end] for start, end in words], pa.string()))
+            for term, stem, place in zip(as_numpy(terms), as_numpy(_stems(terms)), words):
+                places.setdefault((term, stem), []).append(place)
+                places[stem, stem] = []
+            return pa.array([[(*key, found) for key, found in places.items()]], list_type)
+
+        return lambda texts: pa.concat_arrays([terms_of(text) for text in texts.to_pylist()])
+
+    return map_texts(text, _TERMS, prepare)
 
 
 def _stems(terms: pa.Array) -> pa.Array:
@@ -130,40 +143,51 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"term": kind.vocabulary, "documents": counts})
 
 
-def _disclosures(docs: DataFrame, findings: DataFrame, policy: Policy) -> DataFrame:
-    def paired_with(name: str) -> Column:
-        return F.transform("found", lambda found: F.struct(found.entity.alias("entity"), found[name].alias("term")))
+def _pairs(docs: DataFrame, findings: DataFrame, policy: Policy) -> DataFrame:
+    """Each `entity` of each row, and its `prior` p(c), with each term or stem of the row that could reveal it."""
+    total = docs.count()
+    mentioned = findings.select("identity", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    priors = mentioned.groupBy("entity").agg((F.count("*") / total).alias("prior"))
+    entities = skew_join(mentioned, priors, "entity", "inner").groupBy("identity")
+    entities = materialize(entities.agg(F.collect_set(F.struct("entity", "prior")).alias("entities")), "entities")
 
-    pairs = findings.select(F.inline(F.array_union(paired_with("term"), paired_with("stem"))))
-    counted = materialize(pairs.groupBy("entity", "term").count(), "co-occurrences")
-    # A mention itself has no term, so those rows count the documents with the entity.
-    entities = counted.where(F.col("term").isNull()).selectExpr("entity", "count AS with_entity")
     term_hash = F.xxhash64("term").alias("term_hash")
-    together = counted.where(F.col("term").isNotNull()).select("*", term_hash)
+    counts = docs.select(text_or_empty("text").alias("text")).mapInArrow(_count_terms, "term STRING, documents BIGINT")
+    counts = counts.groupBy(term_hash).agg(F.sum("documents").alias("with_term"))
+
+    # A term discloses no more than it carries itself. One in more documents than this stays below the
+    # threshold even if it is in all of the entity's, so leaving it unpaired changes no span.
+    bound = F.ceil((total + policy.smoothing) * F.pow(F.array_max("entities.prior"), policy.threshold)).alias("bound")
+    texts = skew_join(findings, entities.select("identity", bound), "identity", "inner")
+    terms = texts.select("identity", "bound", F.inline(_terms("text", policy.names))).select("*", term_hash)
+    terms = skew_join(terms, counts, "term_hash", "inner").where(F.col("with_term") <= F.col("bound"))
+    paired = skew_join(terms, entities, "identity", "inner")
+    return paired.select("identity", "term", "stem", "places", "with_term", F.inline("entities"))
 
-    terms = docs.select(text_or_empty("text").alias("text")).mapInArrow(_count_terms, "term STRING, documents BIGINT")
-    terms = terms.groupBy(term_hash).agg(F.sum("documents").alias("with_term"))
 
-    prior = F.col("with_entity") / docs.count()
+def _disclosures(pairs: DataFrame, policy: Policy) -> DataFrame:
+    counted, prior = pairs.groupBy("entity", "term", "prior", "with_term").count(), F.col("prior")
     given_term = (F.col("count") + policy.smoothing * prior) / (F.col("with_term") + policy.smoothing)
     information, mutual_information = -F.log(prior), F.log(given_term / prior)
-    joined = skew_join(skew_join(together, entities, "entity", "inner"), terms, "term_hash", "inner")
-    return joined.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
+    return counted.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
 
 
 def _spans(docs: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
     """The `identity` and `spans` of each document that has any."""
     findings = _findings(suspects, policy)
-    revealing = _disclosures(docs, findings, policy).where(F.col("disclosure") >= policy.threshold)
+    pairs = materialize(_pairs(docs, findings, policy), "co-occurrences")
+    revealing = _disclosures(pairs, policy).where(F.col("disclosure") >= policy.threshold)
     revealing = materialize(revealing, "revealing-terms")
 
-    found = findings.select("identity", F.inline("found"))
-    mentions = found.where(F.col("kind") != TERM).withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    terms = found.join(revealing, ["entity", "term"], "semi")
-    terms = terms.join(revealing.withColumnRenamed("term", "stem"), ["entity", "stem"], "left")
-    safe_stem = F.bool_and(F.col("disclosure").isNull() & (F.length("term") > STEM_LENGTH))
-    replacement = F.when(safe_stem, F.col("stem")).otherwise(REMOVED).alias("replacement")
-    terms = terms.groupBy("identity", "kind", "start", "end", "stem").agg(replacement)
+    mentions = findings.select("identity", F.inline("mentions"))
+    mentions = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
+    stems = pairs.join(revealing, ["entity", "term"], "semi").groupBy("identity", "stem")
+    # A stem that reveals any entity of the document is among its own terms.
+    safe_stem = F.bool_and(F.col("term") != F.col("stem")).alias("safe_stem")
+    stems = stems.agg(safe_stem, F.collect_set(F.struct("term", "places")).alias("terms"))
+    replacement = F.when(F.col("safe_stem") & (F.length("term") > STEM_LENGTH), F.col("stem")).otherwise(REMOVED)
+    terms = stems.select("*", F.inline("terms"))
+    terms = terms.select("identity", F.lit(TERM).alias("kind"), F.inline("places"), replacement.alias("replacement"))
 
     span = F.struct("kind", "start", "end", "replacement").alias("span")
     sortable = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), span).alias("item")

@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 import time
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from leadloom.llm import queries
 from leadloom.llm.mentions import MentionFinder, clue_pattern
 from leadloom.llm.pii import Policy, disclosures, find_spans, sanitise
+from leadloom.llm.words import PUNCTUATION
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, tuples, with_clashing_columns
 from tests.support import by_key, records
 
@@ -39,21 +41,22 @@ def plain_spans(text):
 
 
 def about(found, written):
-    [mention] = MentionFinder((), 0).mentions(written)
+    [mention] = MentionFinder(()).mentions(written)
     return by_key(found.where(found.entity == mention.entity), "term", "disclosure")
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
 @settings(max_examples=2000, deadline=None)
 def test_mentions_are_those_of_the_plain_patterns_and_each_leaves_a_clue(text):
-    assert [mention[:3] for mention in MentionFinder((), 0).mentions(text)] == plain_spans(text)
+    assert [mention[:3] for mention in MentionFinder(()).mentions(text)] == plain_spans(text)
     assert re.search(clue_pattern(()), text) or not plain_spans(text)
 
 
 def test_endless_runs_take_linear_time():
     started = time.process_time()
     for run in ("a" * 300_000 + "@", "1" * 300_000 + ".1.1", "1" * 300_000 + ".1.1.1", "+1" + " " * 300_000):
-        assert MentionFinder((), 5).findings(run) == []
+        assert list(MentionFinder(()).mentions(run)) == []
+        assert len(list(MentionFinder(()).words(run))) == 1
     assert time.process_time() - started < 5
 
 
@@ -86,10 +89,24 @@ def test_thin_evidence_weighs_less(spark):
     assert [found["once"], found["often"]] == pytest.approx([math.log(3, 4), math.log(11 / 3, 4)])
 
 
-def test_the_policy_sets_names_window_and_threshold(spark):
+def test_every_occurrence_of_a_revealing_term_goes_however_far_from_the_entity(spark):
+    gap = " the" * 500
+    texts = [f"ann@x.example Zorblat{gap} (zorblat)", f"Quindle{gap} bo@x.example"]
+    masked = by_key(sanitise(documents(spark, [*texts * 2, *["the"] * 96])), "doc_id", "text")
+    expected = [f"[EMAIL] [REDACTED]{gap} ([REDACTED])", f"[REDACTED]{gap} [EMAIL]"]
+    assert [masked[number] for number in range(4)] == expected * 2
+
+
+def test_a_term_of_a_common_entity_goes_beside_a_rare_one_and_stays_without_its_own(spark):
+    texts = ["Zorblat ann@x.example bo@x.example", "Zorblat cy@x.example", *["Zorblat ann@x.example"] * 20]
+    masked = by_key(sanitise(documents(spark, [*texts, *["the"] * 78])), "doc_id", "text")
+    assert [masked[0], masked[1]] == ["[REDACTED] [EMAIL] [EMAIL]", "Zorblat [EMAIL]"]
+
+
+def test_the_policy_sets_names_threshold_and_smoothing(spark):
     docs = documents(spark, ["far near Ann Lée", "far near ANN LÉE", "near Ann Léeway", *["filler"] * 13])
-    for threshold, expected in ((0.9, "far near [NAME]"), (0.8, "far [REDACTED] [NAME]")):
-        policy = Policy(("ann lée",), window=1, threshold=threshold, smoothing=0)
+    for threshold, expected in ((0.9, "[REDACTED] near [NAME]"), (0.8, "[REDACTED] [REDACTED] [NAME]")):
+        policy = Policy(("ann lée",), threshold=threshold, smoothing=0)
         texts = by_key(sanitise(docs, policy), "doc_id", "text")
         assert [texts[number] for number in range(3)] == [expected, expected, "near Ann Léeway"]
 
@@ -127,3 +144,32 @@ def test_spans_of_the_sample_corpus(spark, data_dir, sample_texts):
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert ",".join(span for span in row["spans"].split(",") if not span.startswith("term")) == listed
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in PLAIN_PATTERNS)
+
+
+def test_term_spans_of_the_sample_corpus_are_those_of_a_plain_count_of_all_pairs(spark, data_dir, sample_texts):
+    with_term, with_entity, together, mentioning = Counter(), Counter(), Counter(), {}
+    for doc_id, text in sample_texts.items():
+        words = {match: match[0].strip(PUNCTUATION) for match in re.finditer(r"\S+", text, re.ASCII)}
+        with_term.update({word.lower() for word in words.values()})
+        if mentions := list(MentionFinder(()).mentions(text)):
+            taken = {place for mention in mentions for place in range(mention.start, mention.end)}
+            free = {match: word for match, word in words.items() if word and taken.isdisjoint(range(*match.span()))}
+            entities = {mention.entity for mention in mentions}
+            with_entity.update(entities)
+            together.update({(entity, word.lower()) for entity in entities for word in free.values()})
+            mentioning[doc_id] = entities, free
+
+    def reveals(term, entity):
+        prior = with_entity[entity] / len(sample_texts)
+        given_term = (together[entity, term] + prior / 2) / (with_term[term] + 1 / 2)
+        return math.log(given_term / prior) >= -0.9 * math.log(prior)
+
+    expected = [
+        (doc_id, f"term:{(start := match.start() + match[0].index(word))}:{start + len(word)}")
+        for doc_id, (entities, free) in mentioning.items()
+        for match, word in free.items()
+        if any(reveals(word.lower(), entity) for entity in entities)
+    ]
+    rows = records(queries.personal_data(spark, data_dir))
+    found = [(row["doc_id"], span) for row in rows for span in row["spans"].split(",") if span.startswith("term")]
+    assert expected and sorted(found) == sorted(expected)
