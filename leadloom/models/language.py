@@ -81,6 +81,9 @@ class RecordedReplies:
 def _answer_from_log(prompts: DataFrame, model: str, calls: Table, record: Callable[[DataFrame], None]) -> DataFrame:
     call_id = F.sha2(F.concat_ws("\n", F.lit(model), "prompt"), 256)
     asked = materialize(prompts.withColumns({"call_id": call_id, "model": F.lit(model)}), "prompts")
+    has_history = calls.exists()
     record(asked)
-    replies = calls.read().select("call_id", "reply", "error").hint("merge")
+    # The log is cut down to the asked calls before the shuffle, so a small run stays small as it grows.
+    logged = calls.read_keys_of(asked) if has_history else calls.read()
+    replies = logged.select("call_id", "reply", "error").hint("merge")
     return skew_join(asked.drop("model", "prompt"), replies, "call_id").drop("call_id")

@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.vectors import peak
 from leadloom.operators.centres import MAX_BROADCAST_CENTRES, Centres
-from leadloom.operators.relational import (
-    broadcast_if_few,
-    first_rows,
-    prefilter,
-    top_per_key,
-    with_computed,
-    with_position,
-)
+from leadloom.operators.relational import broadcast_if_few, first_rows, top_per_key, with_computed, with_position
 from leadloom.operators.similarity import nearest, nearest_within
 from leadloom.session import materialize
 
@@ -74,11 +67,11 @@ def search(
 ) -> DataFrame:
     """Each query's `k` nearest members within its `effort` nearest cells, with `similarity` and `rank`.
 
-    `read_members` is given rows with a `cell`, and returns at least all members of those cells.
+    `read_members` is given rows with a `cell`, and returns the members of those cells.
     """
     routed = materialize(centres.with_nearest(queries.select("query_id", "embedding"), "query_id", effort), "probes")
     probes = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
-    candidates = _without_surplus_copies(prefilter(read_members(probes), probes, "cell"), centres, k)
+    candidates = _without_surplus_copies(read_members(probes), centres, k)
     return nearest_within(probes, candidates, "cell", k).drop("cell")
 
 

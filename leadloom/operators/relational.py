@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import accumulate, batched
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.session import materialize
+from leadloom.session import KEYS_PER_FILTER, materialize
 
 # Up to this many wanted keys become a filter on the scan; up to that many, a broadcast of 8-byte hashes.
-MAX_LISTED_KEYS = 64
+MAX_LISTED_KEYS = 16 * KEYS_PER_FILTER
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Discards rows that are not wanted, where that is cheap. Some may remain.
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
@@ -92,16 +97,23 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     However many they are, files and pages outside their span are not read. Unwanted rows may remain,
     so this only ever saves work for an exact match that follows.
     """
-    keys = wanted.select(key)
+    return key_filter(wanted, key, KEYS_PER_FILTER)(rows)
+
+
+def key_filter(wanted: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> Narrowing:
+    """A `prefilter` for any number of tables. Up to `max_listed` keys, it also skips the pages between them."""
+    keys = wanted.select(key).dropna()
     count, estimate, *span = keys.agg(F.count("*"), F.approx_count_distinct(key, 0.2), F.min(key), F.max(key)).first()
     # The estimate only says when an exact count of the distinct keys is worth its shuffle.
-    if count > MAX_LISTED_KEYS >= estimate / 2 or count > MAX_BROADCAST_KEYS >= estimate / 2:
+    if count > max_listed >= estimate / 2 or count > MAX_BROADCAST_KEYS >= estimate / 2:
         keys = keys.distinct()
         count = keys.count()
-    if count <= MAX_LISTED_KEYS:
-        return rows.where(F.col(key).isin([row[key] for row in keys.collect()]))
-    rows = rows.where(F.col(key).between(*span))
-    if count <= MAX_BROADCAST_KEYS:
-        hashes = F.broadcast(keys.select(F.xxhash64(key).alias("_wanted")))
-        return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
-    return rows
+    if count <= max_listed:
+        lists = batched(sorted({row[key] for row in keys.collect()}), KEYS_PER_FILTER)
+        listed = reduce(or_, (F.col(key).isin(*values) for values in lists), F.lit(False))
+        return lambda rows: rows.where(listed)
+    within = F.col(key).between(*span)
+    if count > MAX_BROADCAST_KEYS:
+        return lambda rows: rows.where(within)
+    hashes = F.broadcast(keys.select(F.xxhash64(key).alias("_wanted")))
+    return lambda rows: rows.where(within).join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -113,7 +113,7 @@ def search_cell_index(
     """Each query's `k` nearest chunks among its `effort` nearest cells, with true `similarity` and `rank`.
 
     The effort is `cells.default_effort` unless given, and at least `k`, so that `k` chunks are found.
-    Only the files of the visited cells are read. An effort of all cells is the exact search.
+    Spark reads only the partitions of the visited cells. An effort of all cells is the exact search.
     """
     queries = usable(queries.select("query_id", "embedding"), dimensions)
     members, centres = warehouse["cell_members"], _read_centres(warehouse["cell_directory"])
@@ -121,7 +121,7 @@ def search_cell_index(
     warehouse.report("search_cell_index", {"cells": centres.count, "effort": effort})
     if effort == centres.count:
         return nearest(queries, members.read().drop("cell"), k)
-    return cells.search(queries, members.read_partitions_of, centres, k, effort)
+    return cells.search(queries, lambda probes: members.read_partitions_of(probes, "cell"), centres, k, effort)
 
 
 def measure_effort(

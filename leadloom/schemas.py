@@ -64,6 +64,10 @@ LEAD_MART = """
     has_budget BOOLEAN, in_buying_stage BOOLEAN, is_icp_fit BOOLEAN, lead_created_date DATE,
     updated_at TIMESTAMP"""
 
+CURRENT_MART = f"{LEAD_MART}, dead BOOLEAN"
+
+LEAD_CHANGE = "lead_id STRING, change STRING, changed_fields ARRAY<STRING>, filename STRING"
+
 TRANSCRIPT = "filename STRING, lead_id STRING, source_type STRING, raw_content STRING, char_count INT"
 
 REJECTED_FILE = "filename STRING, reason STRING, content STRING"
@@ -107,6 +111,12 @@ CRM_EVENT = """
     event_id STRING, lead_id STRING, event_type STRING, stage STRING, score INT, rep STRING,
     company STRING, contact STRING, payload STRING, created_at TIMESTAMP, request_id BIGINT"""
 
+CRM_POST = "run INT, lead_id STRING, event_id STRING, message STRING, reply STRING, error STRING"
+
+CRM_SYNC_STATE = """
+    lead_id STRING, run INT, event_id STRING, created_at TIMESTAMP, request_id BIGINT, payload STRING,
+    status STRING, error STRING, accepted_event_id STRING, accepted_payload STRING"""
+
 ALERT = """
     request_id BIGINT, status STRING, mode STRING, lead_id STRING, score INT, payload STRING,
     requested_at TIMESTAMP"""

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from leadloom.sources import filesystem
 
@@ -17,6 +17,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The longest list of wanted values by which a Parquet scan skips single pages.
+KEYS_PER_FILTER = 64
+
+# The property of a thread, and of those that it starts, that names the folder of its scratch scope.
+_SCOPE = "leadloom.scratchScope"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column makes building a plan several times slower.
@@ -34,6 +40,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default type, this one has statistics, by which a time span skips files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_FILTER),
     # Ten thousand vectors, the default batch, far outgrow the processor's cache.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -56,18 +63,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Make a new folder that every executor can reach. It is removed when the application ends.
+    """Make a new folder that every executor can reach. It lasts as long as its `scratch_scope`, or the application.
 
     The folder lies under `spark.checkpoint.dir`. Only a local session may leave that unset, since
     only there is the machine's temporary folder shared by all tasks.
     """
-    context = spark.sparkContext
+    context, name = spark.sparkContext, f"leadloom-{label}-{uuid.uuid4().hex}"
+    if scope := context.getLocalProperty(_SCOPE):
+        return filesystem.make_folder(spark, f"{scope}/{name}")
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder shared by the whole cluster")
         root = f"file:{tempfile.gettempdir()}"
-    return filesystem.make_temporary_folder(spark, f"{root}/leadloom-{label}-{uuid.uuid4().hex}")
+    return filesystem.make_folder(spark, f"{root}/{name}", temporary=True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch folders that are made within the block into a new one, which is removed when the block ends."""
+    context, folder = spark.sparkContext, scratch_path(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        filesystem.remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
@@ -80,11 +102,19 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several outputs are written from them. Lost blocks are recomputed."""
+    with measured(rows):
+        yield rows
+
+
+@contextmanager
+def measured(rows: DataFrame, **aggregates: Column) -> Iterator[tuple[DataFrame, dict]]:
+    """Like `cached`, with the values of some aggregates, which are observed by the pass that fills the cache."""
     rows.persist()
     try:
+        observation, named = Observation(), [value.alias(name) for name, value in aggregates.items()]
         # Filled first, or writers that start together would each compute the missing blocks.
-        rows.select().write.format("noop").mode("append").save()
-        yield rows
+        (rows.observe(observation, *named) if named else rows).select().write.format("noop").mode("append").save()
+        yield rows, observation.get if named else {}
     finally:
         rows.unpersist()
 

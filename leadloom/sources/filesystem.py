@@ -15,8 +15,13 @@ class Usage(NamedTuple):
     bytes: int
 
 
+def _java_class(spark: SparkSession, name: str):
+    # Asked for by its whole name, a class costs one call into the JVM instead of one per package.
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -42,9 +47,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     storage, location = _resolve(spark, folder)
     if not storage.exists(location):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(location))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(location))
     # Joined inside the JVM, so that a long listing is one call rather than several per entry.
-    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+    listing = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
@@ -65,23 +70,28 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority."""
+def make_mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """Make a folder. Return the path by which Python can open it, or None if only Hadoop's clients reach it."""
     storage, location = _resolve(spark, path)
-    return storage.makeQualified(location).toString()
+    storage.mkdirs(location)
+    target = storage.resolvePath(location).toUri()
+    return target.getPath() if target.getScheme() == "file" else None
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller itself made during this run, and no other."""
     storage, location = _resolve(spark, path)
     storage.delete(location, True)
+    storage.cancelDeleteOnExit(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder that does not exist yet, to be removed when the application ends. Return its full path."""
+def make_folder(spark: SparkSession, path: str, temporary: bool = False) -> str:
+    """Make a folder that does not exist yet, and return its full path. A `temporary` one ends with the application."""
     storage, location = _resolve(spark, path)
     if storage.exists(location):
         raise FileExistsError(path)
+    location = storage.makeQualified(location)
     storage.mkdirs(location)
-    storage.deleteOnExit(location)
-    return qualified(spark, path)
+    if temporary:
+        storage.deleteOnExit(location)
+    return location.toString()

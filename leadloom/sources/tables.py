@@ -4,21 +4,23 @@ Parquet has no MERGE, and overwriting a folder destroys it before the new rows a
 write goes to a folder of its own and is then published by an empty marker file. A write that stops
 half-way is never seen, and an upsert costs the size of its batch rather than of the table. No write
 deletes anything.
+
+The folders are named as Spark names partitions, so finding and pruning them is left to its reader.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadloom.operators.relational import Narrowing, key_filter
 from leadloom.sources import filesystem
 
 # Beyond this many live batches, a write merges them so that reads stay cheap.
@@ -28,7 +30,16 @@ MAX_BATCHES = 16
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 _FORMAT_OPTIONS = {"parquet": {}, "json": JSON_OPTIONS}
-_PARTITION = "part"
+_BATCH, _PARTITION = "write", "part"
+
+# Parquet for looking up scattered values of a column: small pages, and a Bloom filter of the size that it needs.
+_LOOKUP_OPTIONS = {
+    "parquet.page.row.count.limit": 256,
+    "parquet.bloom.filter.enabled#{}": True,
+    "parquet.bloom.filter.fpp#{}": 0.0001,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#{}": 10,
+}
 
 
 @dataclass(frozen=True)
@@ -40,9 +51,10 @@ class Layout:
     optional: the columns that a writer may leave out.
     tombstone: a boolean column that hides its key while the winning row has it set.
     partition: an SQL expression for the whole number that names a row's subfolder, such as its day.
-        Rows with one key must agree in it, and it must have few enough values to list.
+        Null counts as 0. Rows with one key must agree in it, and it must have few enough values to list.
     order: the columns by which files are sorted, so that a filter on them skips most pages. Without a
         partition, each file of a merged batch also holds a range of its own, so that most files are skipped.
+    lookups: whether the files are written for reading a few scattered values of the first of those columns.
     """
 
     schema: str
@@ -53,6 +65,7 @@ class Layout:
     format: str = "parquet"
     partition: str | None = None
     order: tuple[str, ...] = ()
+    lookups: bool = False
 
 
 class _Batch(NamedTuple):
@@ -63,6 +76,10 @@ class _Batch(NamedTuple):
     folder: str
 
 
+def _unnarrowed(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Table:
     """A table at `path`, created by its first write. It takes one writer at a time."""
 
@@ -78,30 +95,56 @@ class Table:
         """Whether any write has been published."""
         return bool(self._published())
 
-    def read(self) -> DataFrame:
-        """The rows published so far. Later writes do not change the returned DataFrame."""
-        return self._visible(self._merge(self._live()))
+    def next_number(self) -> int:
+        """The number of the next write. They count from 0."""
+        return max((batch.last + 1 for batch in self._published()), default=0)
+
+    def read(self, narrow: Narrowing = _unnarrowed) -> DataFrame:
+        """The rows published so far. Later writes do not change the returned DataFrame.
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The table's rows in the partitions that `rows` would go to. No other file is listed or read."""
-        if not self.exists():
-            return self.read()
-        named = rows.selectExpr(self.layout.partition).distinct().collect()
-        return self._visible(self._merge(self._live(), {_subfolder(value) for (value,) in named}))
+        `narrow` is applied to the scans, before rival rows are settled. It must not discard a row that wins
+        its key and keep one that loses.
+        """
+        return self._visible(self._merge(self._live(), narrow))
+
+    def read_since(self, number: int) -> DataFrame:
+        """The rows of the writes from `number` on, and of any earlier ones that have been merged with those."""
+        return self._visible(self._merge([batch for batch in self._live() if batch.last >= number], _unnarrowed))
+
+    def read_keys_of(self, rows: DataFrame) -> DataFrame:
+        """At least the table's rows that share their first key column with any of `rows`."""
+        return self.read(key_filter(rows, self.layout.key[0])) if self.exists() else self.read()
 
-    def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    def read_partitions_of(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The table's rows that share their partition, and any `columns` of few values in it, with one of `rows`.
+
+        The partitions are broadcast, and Spark prunes the scan by them when it runs.
+        """
+        named = rows.select(self._partition(), *columns).distinct()
+        # Spark prunes dynamically only by a table that is filtered, even if no row fails the filter.
+        named = F.broadcast(named.where(F.col(_PARTITION) >= -(2**63)))
+        return self.read(lambda stored: stored.join(named, named.columns, "left_semi"))
+
+    def extent(self, column: str) -> dict[str, Column]:
+        """The aggregates that say where some rows belong: their partitions, and the span of a `column`."""
+        return {"partitions": F.collect_set(self._partition()), "low": F.min(column), "high": F.max(column)}
+
+    def unseen(self, rows: DataFrame, identity: Sequence[str], extent: Mapping | None = None) -> DataFrame:
         """Those `rows` whose `identity` the table lacks. Repeats of a row must share its partition.
 
-        Only the rows' partitions are searched, and only the span of their first, numeric identity column.
+        Only the rows' `extent` in their first identity column is searched. It is measured unless it is given.
         """
         if not self.exists():
             return rows
-        span = F.col(identity[0]).between(*rows.agg(F.min(identity[0]), F.max(identity[0])).first())
-        return rows.join(self.read_partitions_of(rows).where(span).select(*identity), list(identity), "left_anti")
+        if extent is None:
+            aggregates = (value.alias(name) for name, value in self.extent(identity[0]).items())
+            [extent] = rows.agg(*aggregates).toArrow().to_pylist()
+        near = F.col(_PARTITION).isin(extent["partitions"]) & F.col(identity[0]).between(extent["low"], extent["high"])
+        return rows.join(self._scan(self._live()).where(near).select(*identity), list(identity), "left_anti")
 
     def last_batch(self) -> DataFrame:
         """The rows of the most recent write."""
-        return self._scan(self._live()[-1:])
+        return self._scan(self._live()[-1:]).drop(_BATCH, _PARTITION)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
@@ -117,9 +160,9 @@ class Table:
         if len(self._live()) >= MAX_BATCHES:
             self._consolidate()
 
-    def append_new(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    def append_new(self, rows: DataFrame, identity: Sequence[str], extent: Mapping | None = None) -> DataFrame:
         """Add those of the distinct `rows` that are `unseen`. Return them as written."""
-        return self.upsert(self.unseen(rows, identity))
+        return self.upsert(self.unseen(rows, identity, extent))
 
     def compact(self) -> None:
         """Rewrite the table as one batch, after which reading it is a plain scan."""
@@ -127,7 +170,7 @@ class Table:
 
     def staging_path(self) -> str:
         """Where to gather rows for the next write. It stays the same until a write is published."""
-        return f"{self.path}/_staged/{self._next_number():010d}"
+        return f"{self.path}/_staged/{self.next_number():010d}"
 
     def superseded_paths(self) -> list[str]:
         """The folders and markers that new reads no longer use, for a retention policy to remove."""
@@ -151,22 +194,25 @@ class Table:
                 del self._own[batch]
 
     def _marker_and_folder(self, batch: _Batch) -> tuple[str, str]:
-        return f"{self.path}/_published/{batch.folder}", f"{self.path}/{batch.folder}"
+        return f"{self.path}/_published/{batch.folder}", self._folder(batch)
+
+    def _folder(self, batch: _Batch) -> str:
+        return f"{self.path}/{_BATCH}={batch.folder}"
+
+    def _partition(self) -> Column:
+        return F.expr(f"CAST(coalesce({self.layout.partition}, 0) AS BIGINT) AS {_PARTITION}")
 
     def _superseded(self) -> list[_Batch]:
         return sorted(set(self._published()) - set(self._live()))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        tombstone = self.layout.tombstone
+        rows, tombstone = rows.select(self.schema.names), self.layout.tombstone
         return rows.where(~F.col(tombstone)).drop(tombstone) if tombstone else rows
 
     def _published(self) -> list[_Batch]:
         folders = filesystem.list_names(self.spark, f"{self.path}/_published")
         return sorted(_Batch(*map(int, folder.split("-")[:2]), folder) for folder in folders)
 
-    def _next_number(self) -> int:
-        return max((batch.last + 1 for batch in self._published()), default=0)
-
     def _live(self) -> list[_Batch]:
         live = []
         for batch in self._published():
@@ -179,51 +225,52 @@ class Table:
             f"CAST({'NULL' if field.name in absent else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.schema
         ]
-        last = self._next_number()
+        last = self.next_number()
         first = last if supersede_from is None else supersede_from
         batch = _Batch(last, first, f"{last:010d}-{first:010d}-{uuid.uuid4().hex}")
         marker, folder = self._marker_and_folder(batch)
         rows, order, options = rows.selectExpr(*columns), self.layout.order, _FORMAT_OPTIONS[self.layout.format]
+        if self.layout.lookups:
+            options = {name.format(order[0]): value for name, value in _LOOKUP_OPTIONS.items()}
         if self.layout.partition:
             # Rebalancing gives each partition few files, yet splits one that holds most of the rows.
-            rows = rows.withColumn(_PARTITION, F.expr(self.layout.partition)).hint("rebalance", _PARTITION)
+            rows = rows.select("*", self._partition()).hint("rebalance", _PARTITION)
             order, options = (_PARTITION, *order), {**options, "partitionBy": _PARTITION}
         (rows.sortWithinPartitions(*order) if order else rows).write.save(folder, self.layout.format, **options)
-        if self._next_number() != last:
+        if self.next_number() != last:
             raise RuntimeError(f"another writer changed {self.path} in the meantime; this write was not published")
         filesystem.create_file(self.spark, marker)
         self._own[batch] = None
-        return self._scan([batch])
-
-    def _scan(self, batches: Sequence[_Batch], subfolders: Collection[str] | None = None) -> DataFrame:
-        paths = [f"{self.path}/{batch.folder}" for batch in batches]
-        if subfolders is not None:
-            listed = ((path, name) for path in paths for name in filesystem.list_names(self.spark, path))
-            paths = [f"{path}/{name}" for path, name in listed if name in subfolders]
-        if not paths:
-            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
-        reader = self.spark.read.options(**_FORMAT_OPTIONS[self.layout.format], recursiveFileLookup=True)
-        return reader.load(list(map(filesystem.escape_glob, paths)), self.layout.format, self.schema)
-
-    def _merge(self, batches: Sequence[_Batch], subfolders: Collection[str] | None = None) -> DataFrame:
+        return self._scan([batch]).drop(_BATCH, _PARTITION)
+
+    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
+        """The rows of some batches, with the folder and the subfolder of each as Spark's partition columns."""
+        schema = f"{self.layout.schema}, {_BATCH} STRING" + f", {_PARTITION} BIGINT" * bool(self.layout.partition)
+        if not batches:
+            return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))")
+        folders = [filesystem.escape_glob(self._folder(batch)) for batch in batches]
+        reader = self.spark.read.options(**_FORMAT_OPTIONS[self.layout.format], basePath=self.path)
+        return reader.load(folders, self.layout.format, schema)
+
+    def _merge(self, batches: Sequence[_Batch], narrow: Narrowing) -> DataFrame:
         """One row per key. Rows of the oldest batch that no later one touches bypass the window."""
-        key, recency, scan = list(self.layout.key), self.layout.recency, partial(self._scan, subfolders=subfolders)
+        key, recency = list(self.layout.key), self.layout.recency
         if not key or len(batches) < 2:
-            return scan(batches)
-        base, *rivals = (scan([batch]).withColumn("_write", F.lit(i)) for i, batch in enumerate(batches))
-        touched = scan(batches[1:]).select(key)
+            return narrow(self._scan(batches))
+        number = F.substring_index(_BATCH, "-", 1).cast("long")
+        base, rivals = (narrow(self._scan(some)).withColumn(_BATCH, number) for some in (batches[:1], batches[1:]))
+        touched = rivals.select(key)
         if recency:
-            rivals.append(base.join(touched, key, "left_semi"))
+            rivals = rivals.unionByName(base.join(touched, key, "left_semi"))
         # A key has at most one row per batch, so no partition of this window is large.
-        newest_first = Window.partitionBy(key).orderBy([F.desc(name) for name in (*recency, "_write")])
-        ranked = reduce(DataFrame.unionByName, rivals).withColumn("_rank", F.row_number().over(newest_first))
-        winners = ranked.where(F.col("_rank") == 1).drop("_rank")
-        return base.join(touched, key, "left_anti").unionByName(winners).select(self.schema.names)
+        newest_first = Window.partitionBy(key).orderBy([F.desc(name) for name in (*recency, _BATCH)])
+        winners = rivals.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+        return base.join(touched, key, "left_anti").unionByName(winners)
 
     def _consolidate(self) -> None:
         """Merge the newer batches, leaving alone old ones that outweigh all that came after them."""
         live = self._live()
-        sizes = [filesystem.usage(self.spark, f"{self.path}/{batch.folder}").bytes for batch in live]
+        sizes = [filesystem.usage(self.spark, self._folder(batch)).bytes for batch in live]
         start = 0
         while start < len(live) // 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
@@ -231,14 +278,10 @@ class Table:
 
     def _refiled(self, batches: Sequence[_Batch]) -> DataFrame:
         """The merged rows, dealt out anew so that they make files of even size."""
-        rows = self._merge(batches)
+        rows = self._merge(batches, _unnarrowed).select(self.schema.names)
         if self.layout.partition:
             return rows
         if not self.layout.order:
             return rows.hint("rebalance")
         # The hash lets a very frequent value span several files.
         return rows.repartitionByRange(*self.layout.order, F.xxhash64(*rows.columns))
-
-
-def _subfolder(value: int | None) -> str:
-    return f"{_PARTITION}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"

@@ -34,25 +34,35 @@ def _by_day(schema: str, time: str, order: str = "request_id") -> Layout:
     return Layout(schema, partition=f"unix_seconds({time}) DIV {DAY_SECONDS}", order=(order,))
 
 
+def _looked_up(schema: str, *key: str, **more) -> Layout:
+    """A keyed table of which jobs read a few scattered rows at a time."""
+    return Layout(schema, key, order=key[:1], lookups=True, **more)
+
+
 LAYOUTS = {
     "raw_leads": Layout(schemas.RAW_LEAD, optional=("filename", "phone", "notes", "description", "last_activity_date")),
     "raw_transcripts": Layout(schemas.TRANSCRIPT),
-    "leads_final": Layout(schemas.SCORING_INPUT, order=("lead_id",)),
+    "leads_final": Layout(schemas.SCORING_INPUT, order=("lead_id",), lookups=True),
     "leads_enriched": Layout(schemas.LEAD_MART),
     "lead_mart": Layout(schemas.LEAD_MART),
+    "current_leads": _looked_up(schemas.CRM_EXPORT, "id"),
+    "current_mart": _looked_up(schemas.CURRENT_MART, "lead_id", tombstone="dead"),
+    "lead_changes": Layout(schemas.LEAD_CHANGE),
     "chunk_index": Layout(
         schemas.INDEXED_CHUNK, ("id",), ("current_at", "file_id"), optional=("encoder", "current_at", "file_id")
     ),
     "cell_centres": Layout(schemas.CELL_CENTRE),
     "cell_directory": Layout(schemas.CELL_CENTRE),
     "cell_members": Layout(schemas.CELL_MEMBER, partition=f"cell DIV {CELLS_PER_PARTITION}", order=("cell",)),
-    "model_calls": Layout(schemas.MODEL_CALL, ("call_id",)),
-    "lead_scores": Layout(schemas.STORED_SCORE, ("lead_id",), optional=("reply_id",), order=("lead_id",)),
+    "model_calls": _looked_up(schemas.MODEL_CALL, "call_id"),
+    "lead_scores": _looked_up(schemas.STORED_SCORE, "lead_id", optional=("reply_id",)),
     "routing_decisions": Layout(schemas.DECISION, format="json"),
-    "rep_assignments": Layout(schemas.ASSIGNMENT, ("id",), ("assigned_at", "request_id")),
-    "crm_events": Layout(schemas.CRM_EVENT, ("event_id",), ("created_at", "request_id")),
-    "alert_outbox": _by_day(schemas.ALERT, "requested_at"),
-    "alert_deliveries": Layout(schemas.ALERT_DELIVERY, ALERT_KEY),
+    "rep_assignments": Layout(schemas.ASSIGNMENT, ("id",), ("assigned_at", "request_id"), order=("assigned_at",)),
+    "crm_events": Layout(schemas.CRM_EVENT, ("event_id",), ("created_at", "request_id"), order=("created_at",)),
+    "crm_posts": Layout(schemas.CRM_POST, ("run", "lead_id"), order=("run",)),
+    "crm_sync_state": _looked_up(schemas.CRM_SYNC_STATE, "lead_id", optional=("error",)),
+    "alert_outbox": _by_day(schemas.ALERT, "requested_at", order="requested_at"),
+    "alert_deliveries": _looked_up(schemas.ALERT_DELIVERY, *ALERT_KEY),
     "request_receipts": _by_day(schemas.RECEIPT, "received_at"),
     "action_outcomes": _by_day(schemas.ACTION_OUTCOME, "requested_at"),
     "webhook_verdicts": _by_day(schemas.WEBHOOK_VERDICT, "hour_start"),
@@ -63,6 +73,7 @@ LAYOUTS = {
     ),
     "request_bursts": Layout(schemas.BURST, ("lead_id", "slot"), tombstone="absorbed"),
     "rejected_lead_records": Layout(schemas.REJECTED_FILE),
+    "rejected_lead_updates": Layout(schemas.REJECTED_FILE),
     "rejected_lead_files": Layout(schemas.REJECTED_FILE),
     "rejected_threads": Layout(schemas.REJECTED_FILE),
     "rejected_deliveries": _by_day(schemas.REJECTED_DELIVERY, "landed_at", order="file_id"),
@@ -71,6 +82,23 @@ LAYOUTS = {
 }
 
 
+class Position:
+    """How far a job has got: a number that starts at 0 and only rises, kept as the name of an empty file."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def get(self) -> int:
+        """The highest number reached."""
+        return max(map(int, filesystem.list_names(self.spark, self.folder)), default=0)
+
+    def advance(self, number: int) -> None:
+        """Note that `number` has been reached."""
+        if number > self.get():
+            filesystem.create_file(self.spark, f"{self.folder}/{number}")
+
+
 class Warehouse:
     """The tables, stream checkpoints, trained models and job reports under `root`."""
 
@@ -120,6 +148,10 @@ class Warehouse:
         """Where a stream keeps its offsets and state."""
         return f"{self.root}/_checkpoints/{stream}"
 
+    def position(self, job: str) -> Position:
+        """The stored position of a batch job that goes on from where it stopped."""
+        return Position(self.spark, self.checkpoint_path(job))
+
     def new_model_path(self, name: str) -> str:
         """Where to save a newly trained model. The paths of one name sort by time."""
         return f"{self.root}/_models/{name}/{_unique_stamp()}"

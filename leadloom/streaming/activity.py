@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.functions.dates import utc_hour
 from leadloom.operators import actions, activity_reports, bursts, signals
-from leadloom.operators.relational import broadcast_if_few, prefilter
-from leadloom.session import cached
+from leadloom.operators.relational import broadcast_if_few
+from leadloom.session import cached, measured
 from leadloom.sources.tables import Table
 from leadloom.sources.warehouse import SLOTS_PER_PARTITION, Warehouse
 from leadloom.streaming.runner import one_part_per_core, start, start_numbered
@@ -28,16 +28,15 @@ def track_signal_health(
     `webhook_verdicts` rather than in state, and the hours that a batch names are recounted from it.
     """
     verdicts = warehouse["webhook_verdicts"]
+    screened = signals.screen_webhooks(requests, secret).withColumn("hour_start", utc_hour("received_at"))
 
     def write(batch: DataFrame) -> None:
-        screened = signals.screen_webhooks(batch.distinct(), secret).withColumn("hour_start", utc_hour("received_at"))
-        with cached(one_part_per_core(screened.select(verdicts.schema.names))) as arrived:
-            verdicts.append_new(arrived, ["request_id"])
-            hours = broadcast_if_few(arrived.select("hour_start").distinct())
-            named = verdicts.read_partitions_of(arrived).join(hours, "hour_start", "semi")
+        with measured(one_part_per_core(batch.distinct()), **verdicts.extent("request_id")) as (arrived, extent):
+            verdicts.append_new(arrived, ["request_id"], extent)
+            named = verdicts.read_partitions_of(arrived, "hour_start")
             warehouse["signal_health"].upsert(activity_reports.signal_health(named))
 
-    return start(warehouse, "signal-health", signals.webhooks(requests), write, every)
+    return start(warehouse, "signal-health", screened.select(verdicts.schema.names), write, every)
 
 
 def track_lead_state(
@@ -78,5 +77,5 @@ def _within_reach(slots: Table, changed: DataFrame) -> DataFrame:
     busy = broadcast_if_few(filled.where(F.col("count") == SLOTS_PER_PARTITION).select("lead_id").distinct())
     if busy.isEmpty():
         return near
-    histories = prefilter(slots.read(), busy, "lead_id").join(busy, "lead_id", "semi")
+    histories = slots.read_keys_of(busy).join(busy, "lead_id", "semi")
     return near.join(busy, "lead_id", "anti").unionByName(histories)

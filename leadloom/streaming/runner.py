@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from leadloom.session import scratch_scope
 from leadloom.sources.warehouse import Warehouse
 
 
@@ -23,7 +24,8 @@ def start_numbered(
     """Like `start`, with each batch's number, which a replay repeats. Old files of this run are retired as it goes."""
 
     def write_and_retire(batch: DataFrame, number: int) -> None:
-        write(batch, number)
+        with scratch_scope(warehouse.spark):
+            write(batch, number)
         warehouse.retire()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -12,7 +12,7 @@ from leadloom.models.encoders import HASHED_WORDS, Encoder
 from leadloom.models.language import RecordedReplies
 from leadloom.operators import documents, scoring
 from leadloom.operators.guardrails import Rule
-from leadloom.operators.relational import latest, prefilter, skew_join
+from leadloom.operators.relational import key_filter, latest, skew_join
 from leadloom.plans.index import embed_for_index
 from leadloom.session import cached, run_together
 from leadloom.sources import transcripts
@@ -53,17 +53,18 @@ def score_replies(
     """Guard each of the judge's replies with its lead's CRM values and upsert it into `lead_scores`.
 
     A score is stamped with the time of its reply, and a reply that is no newer than the stored score
-    changes nothing. Replies about unknown leads are passed over.
+    changes nothing. Replies about unknown leads are passed over. Scores and leads are cut down to a
+    batch's leads as they are scanned, so a small batch reads only a few pages of each, however scattered.
     """
     table = warehouse["lead_scores"]
 
     def write(batch: DataFrame) -> None:
         with cached(one_part_per_core(RecordedReplies(batch).by_lead())) as arrived:
-            stored = prefilter(table.read(), arrived, "lead_id") if table.exists() else table.read()
-            stored = stored.selectExpr("lead_id", "struct(scored_at AS replied_at, reply_id) AS stored")
+            of_batch = key_filter(arrived, "lead_id")
+            stored = table.read(of_batch).selectExpr("lead_id", "struct(scored_at AS replied_at, reply_id) AS stored")
             is_newer = F.col("stored").isNull() | (F.struct("replied_at", "reply_id") > F.col("stored"))
             newer = arrived.join(stored, "lead_id", "left").where(is_newer).drop("stored")
-            judged = skew_join(prefilter(scoring_input, arrived, "lead_id"), newer, "lead_id", "inner")
+            judged = skew_join(of_batch(scoring_input), newer, "lead_id", "inner")
             table.upsert(scoring.score(judged, F.col("replied_at"), rules, table.schema.names))
 
     return start(warehouse, "replies", replies, write, every)

@@ -5,6 +5,7 @@ import json
 import math
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +116,37 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Work(NamedTuple):
+    """What Spark's own metrics count for one run of a DataFrame."""
+
+    scanned_files: int
+    scanned_rows: int
+    shuffled_rows: int
+
+
+def _operators(plan):
+    """The operators of a physical plan that has run, through the wrappers of adaptive execution."""
+    yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _operators(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _operators(plan.plan())
+    for place in range(plan.children().size()):
+        yield from _operators(plan.children().apply(place))
+
+
+def work_of(result, table: str = "") -> Work:
+    """Run the DataFrame. Count what its scans of the named table, or of any, read, and what all its shuffles wrote."""
+    fresh = result.select("*")
+    fresh.collect()
+    operators = list(_operators(fresh._jdf.queryExecution().executedPlan()))
+    scans = [scan for scan in operators if scan.nodeName().startswith("Scan parquet")]
+    scans = [scan for scan in scans if f"{table}/" in scan.relation().location().rootPaths().mkString()]
+    shuffles = [shuffle for shuffle in operators if shuffle.nodeName() == "Exchange"]
+    counted = ((scans, "numFiles"), (scans, "numOutputRows"), (shuffles, "shuffleRecordsWritten"))
+    return Work(*(sum(operator.metrics().apply(name).value() for operator in some) for some, name in counted))
+
+
 def csv_record(**fields: str) -> str:
     """One line of a lead export, from the CSV text of the fields that matter."""
     fields = {"id": "9", "created_date": "2025-01-01"} | fields

@@ -13,7 +13,7 @@ from leadloom.operators.vector_means import mean_vectors
 from leadloom.plans import index
 from leadloom.queries import search as search_queries
 from leadloom.sources.dataset import read_table
-from tests.support import by_key, frame, is_usable, records, unit_rows
+from tests.support import by_key, final_plan, frame, is_usable, records, unit_rows, work_of
 
 WIDTH = 6
 UNUSABLE = [[0.0] * WIDTH, [1.0] * (WIDTH - 1), [math.nan] * WIDTH, [math.inf] * WIDTH]
@@ -204,8 +204,8 @@ def test_a_query_gets_one_answer_in_any_company_and_reads_only_its_cells_files(s
         for asked in (queries[1:2], queries)
     )
     assert rankings_of(alone)[1] == rankings_of(together)[1]
-    index_files = set(warehouse["cell_members"].read().inputFiles())
-    assert 0 < len(index_files & set(alone.inputFiles())) <= 5 < len(index_files)
+    assert 0 < work_of(alone, "cell_members").scanned_files <= 5 < len(warehouse["cell_members"].read().inputFiles())
+    assert "dynamicpruning" in final_plan(alone)
 
 
 def test_a_cell_full_of_copies_gives_its_lowest_ids(spark, warehouse, monkeypatch):

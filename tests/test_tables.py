@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from leadloom.operators.relational import prefilter
-from leadloom.session import CHECKPOINT_DIR, materialize, run_together, scratch_path
+from leadloom.session import CHECKPOINT_DIR, materialize, run_together, scratch_path, scratch_scope
 from leadloom.sources import tables
 from leadloom.sources.tables import Layout, Table
 from tests.support import at, by_key, final_plan, frame, records
@@ -124,6 +124,14 @@ def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark):
     assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
+def test_a_scope_removes_just_the_scratch_folders_made_within_it(spark):
+    before = scratch_path(spark, "before")
+    with scratch_scope(spark):
+        [within] = run_together(spark, {"step": lambda: scratch_path(spark, "within")}).values()
+    folders = before, within, scratch_path(spark, "after")
+    assert [Path(urlparse(folder).path).exists() for folder in folders] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
