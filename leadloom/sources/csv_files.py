@@ -1,103 +1,101 @@
-"""The records of CSV files (RFC 4180), however wide, and from large files in parallel.
+"""CSV files (RFC 4180) through Spark's reader, set up by a quick look at their lines.
 
-Spark's own CSV reader gives up a whole file at a record with too many fields, and reads a file that
-may have line breaks within quotes in one task. So the files are read as lines, in blocks, and lines
-are joined into records where a quote is open. A quote opens only at the start of a field.
+The reader gives up a whole job at a record with more fields than it has room for, and it splits a file
+over tasks only if told that no field holds a line break. So the lines are screened first, within the
+JVM, for how wide a record can be and for the files in which every line is a record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby, islice
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.functions.text import or_else
 from leadloom.sources.folders import existing_path, pack, source_filename
 
-_QUOTED = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_QUOTED}"|(?!"))[^,]*+'
-_ENDS_OPEN = rf"\A(?:{_FIELD},)*+{_QUOTED}\z"
+# A smaller file is not worth splitting.
+MIN_SPLIT_BYTES = 4 << 20
 
-_RECORD = pa.schema({"filename": pa.string(), "row_no": pa.int64(), "content": pa.string()})
-_RECORDS_PER_BATCH = 5000
+# The room for the fields of a record that runs over many lines. The reader takes four bytes for each.
+MAX_WRAPPED_FIELDS = 1 << 22
 
+# The commas of a shorter line are not counted. Its length is bound enough.
+_SHORT_LINE_BYTES = 20_000
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The `filename`, `row_no` and `content` of each record of the `*.csv` files, without headers and blank lines."""
-    text = spark.read.text(existing_path(spark, path), lineSep="\n", pathGlobFilter="*.csv")
-    line, has_quote = F.make_valid_utf8("value"), F.col("value").contains('"')
-    lines = text.select(
-        source_filename(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row_no"),
-        line.alias("line"),
-        (has_quote & line.rlike(_ENDS_OPEN)).alias("opens"),
-        (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_OPEN)).alias("stays_open"),
-    )
-    if continued := list(_continued_blocks(lines)):
-        runs = spark.createDataFrame(continued, "filename STRING, block BIGINT, first BIGINT")
-        lines = lines.join(runs, ["filename", "block"], "left").withColumn("block", F.coalesce("first", "block"))
-        lines = lines.drop("first").repartition("filename", "block").sortWithinPartitions("filename", "row_no")
-    else:
-        lines = pack(lines, path)
-    return lines.mapInArrow(_join_lines, "filename STRING, row_no BIGINT, content STRING")
+_FILES = {"pathGlobFilter": "*.csv", "lineSep": "\n"}
 
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # By default this is NUL, which would then go missing from fields.
+    "charToEscapeQuoteEscaping": '"',
+    # With pruning, the reader would not notice a wrong number of fields.
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": "malformed",
+}
 
-def fields(record: Column | str, count: int) -> Column:
-    """The array of a record's fields without their quotes, empty ones as null; null unless it has `count`."""
+_ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.rlike(rf'\A{_QUOTED}"\z'), inner).otherwise(field)
 
-    terminated = F.concat(record, F.lit(","))
-    written = F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"))
-    return F.when(terminated.rlike(rf"\A(?:{_FIELD},){{{count}}}+\z"), F.transform(written, unquoted))
+class _Screening(NamedTuple):
+    """The most commas of a record, the files to read `by_line`, and those that have a blank line for a first record."""
 
+    width: int
+    by_line: list[str]
+    late_header: list[str]
 
-def _continued_blocks(lines: DataFrame) -> Iterator[tuple[str, int, int]]:
-    """The file and start of each block that begins inside a quote, and the last block before it that does not.
 
-    A line either leaves the state as it is, flips it, or settles it whatever it was. So a block is summed
-    up by the last line that settles and the flips after that: a row per block, as Spark has a task.
+def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The fields of each record of the `*.csv` files as text, empty ones as null, with its `filename` and `row_no`.
+
+    Headers and blank lines are left out. A record with another number of fields has its text as `malformed`.
+    A file with line breaks in fields is read by one task. A quote that no later one could close costs one line.
     """
-    settled = F.when(F.col("opens") == F.col("stays_open"), F.struct("row_no", "opens"))
-    flip = F.when(F.col("opens") & ~F.col("stays_open"), F.col("row_no"))
-    blocks = lines.groupBy("filename", "block").agg(F.max(settled).alias("last"), F.collect_list(flip).alias("flips"))
-    flips = F.size(F.filter("flips", lambda row_no: row_no > F.coalesce("last.row_no", F.lit(-1))))
-    summary = F.struct("block", "last.opens", (flips % 2 == 1).alias("flipped"))
-    files = blocks.groupBy("filename").agg(F.sort_array(F.collect_list(summary)).alias("blocks"))
-    for filename, summaries in files.where(F.size("blocks") > 1).collect():
-        is_open, first = False, 0
-        for block, settles, flipped in summaries:
-            if is_open:
-                yield filename, block, first
-            else:
-                first = block
-            is_open = (is_open if settles is None else settles) != flipped
-
-
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-    records = (
-        {"filename": filename, "row_no": row_no, "content": content}
-        for (filename, block), run in groupby(lines, key=lambda line: line[:2])
-        for row_no, content in islice(_records(run), 0 if block else 1, None)
+    screening, last = _screen(spark, path), names[-1]
+    schema = ", ".join(f"{name} STRING" for name in (*names, "malformed"))
+    reader = spark.read.schema(schema).options(**_FILES, **_DIALECT, maxColumns=screening.width + len(names))
+    by_line = source_filename().isin(screening.by_line)
+
+    def read(multi_line: bool) -> DataFrame:
+        files = reader.csv(existing_path(spark, path), multiLine=multi_line)
+        return files.where(by_line != multi_line).select(source_filename(), "*")
+
+    records = pack(read(multi_line=True), path)
+    if screening.by_line:
+        records = records.union(read(multi_line=False))
+    blank = F.col("malformed").rlike(r"\A[\x00- ]*+\z")
+    header = F.col("filename").isin(screening.late_header) & (F.col(names[0]) == names[0])
+    # Lines end at the line feed, so that a carriage return within a field stays. One after the last field goes.
+    unterminated = F.when(F.col(last).endswith("\r"), F.nullif(F.left(last, F.length(last) - 1), F.lit("")))
+    return records.where(~or_else(blank | header, False)).withColumns(
+        {"row_no": F.monotonically_increasing_id(), last: unterminated.otherwise(F.col(last))}
+    )
+
+
+def _screen(spark: SparkSession, path: str) -> _Screening:
+    line, size = F.col("value"), F.octet_length("value")
+    commas = size - F.octet_length(F.replace(line, F.lit(",")))
+    lines = spark.read.options(**_FILES).text(existing_path(spark, path)).where(line != "")
+    lines = lines.select(
+        source_filename(),
+        "_metadata.file_size",
+        F.monotonically_increasing_id().alias("place"),
+        F.when(size > _SHORT_LINE_BYTES, commas).otherwise(size).alias("commas"),
+        line.contains('"').alias("quoted"),
+        (line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)).alias("open"),
+        (line == "\r").alias("blank"),
+    )
+    place = F.col("place")
+    wrapped = or_else(F.min(F.when(F.col("open"), place)) < F.max(F.when(F.col("quoted"), place)), False)
+    # Within a record of many lines, only a line with a quote can hold a comma that ends a field.
+    wrapped_width = F.least(F.sum(F.when(F.col("quoted"), F.col("commas"))), F.lit(MAX_WRAPPED_FIELDS))
+    files = lines.groupBy("filename").agg(
+        F.greatest(F.max("commas"), F.when(wrapped, wrapped_width)).alias("width"),
+        (~wrapped & (F.bool_or("open") | (F.max("file_size") >= MIN_SPLIT_BYTES))).alias("by_line"),
+        F.min_by("blank", place).alias("late_header"),
     )
-    while batch := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(batch, _RECORD)
-
-
-def _records(lines: Iterator[tuple]) -> Iterator[tuple[int, str]]:
-    unfinished = []
-    for _, _, row_no, line, opens, stays_open in lines:
-        is_open = stays_open if unfinished else opens
-        unfinished.append(line)
-        if not is_open:
-            if content := "\n".join(unfinished).removesuffix("\r"):
-                yield row_no, content
-            unfinished = []
-    if unfinished:
-        yield row_no, "\n".join(unfinished)
+    listed = (F.collect_list(F.when(F.col(flag), F.col("filename"))) for flag in ("by_line", "late_header"))
+    return _Screening(*files.agg(or_else(F.max("width"), 0), *listed).first())

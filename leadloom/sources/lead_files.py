@@ -29,28 +29,33 @@ JSON_LEAD_FIELDS = {
     "phone": "STRING",
 }
 
+_AS_WRITTEN = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+
+def read_csv_records(spark: SparkSession, path: str, require_id: bool = False) -> DataFrame:
     """Every record of the `*.csv` exports at `path`, typed, with its `filename` and a `row_no`.
 
-    A record is bad if it has the wrong number of fields, or a number or date that cannot be read.
-    Then `reason` says why and `content` keeps its text; both are null for a good record. `row_no`
-    is unique and rises through each file.
+    A record is bad if it has the wrong number of fields, a number or date that cannot be read, or with
+    `require_id` no id. Then `reason` says why and `content` keeps it as CSV; both are null for a good
+    record. `row_no` is unique and rises through each file.
     """
     fields = StructType.fromDDL(schemas.LEAD_RECORD)
-    records = with_computed(csv_files.read_records(spark, path), "_fields", csv_files.fields("content", len(fields)))
-    texts = records.withColumns({name: F.get("_fields", place) for place, name in enumerate(fields.names)})
-
     typed = {field.name: _typed(field) for field in fields if field.dataType.typeName() != "string"}
+    texts = csv_files.read_records(spark, path, fields.names)
+    records = with_computed(texts, "_typed", F.struct(*(value.alias(name) for name, value in typed.items())))
+
+    values = {name: F.col("_typed")[name] for name in typed}
     reason = F.coalesce(
-        F.when(F.col("_fields").isNull(), f"not {len(fields)} fields"),
-        *(F.when(F.col(name).isNotNull() & value.isNull(), f"unreadable {name}") for name, value in typed.items()),
+        F.when(F.col("malformed").isNotNull(), f"not {len(fields)} fields"),
+        *(F.when(F.col(name).isNotNull() & value.isNull(), f"unreadable {name}") for name, value in values.items()),
+        F.when(F.col("id").isNull() & require_id, "no id"),
     )
+    content = F.coalesce("malformed", F.to_csv(F.struct(*fields.names), _AS_WRITTEN))
     return (
-        texts.withColumn("reason", reason)
-        .withColumn("content", F.when(F.col("reason").isNotNull(), F.col("content")))
-        .withColumns(typed)
-        .drop("_fields")
+        records.withColumn("reason", reason)
+        .withColumn("content", F.when(F.col("reason").isNotNull(), content))
+        .withColumns(values)
+        .drop("_typed", "malformed")
     )
 
 

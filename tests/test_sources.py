@@ -3,6 +3,7 @@
 import csv
 import json
 import random
+import re
 from datetime import date
 
 import pytest
@@ -10,10 +11,22 @@ from pyspark.sql import functions as F
 
 from leadloom import schemas
 from leadloom.plans import ingest
-from leadloom.sources import lead_files, transcripts
+from leadloom.sources import csv_files, lead_files, transcripts
 from leadloom.sources.folders import read_folder
 from leadloom.sources.strict_json import with_json
-from tests.support import AS_OF, CSV_HEADER, at, by_key, csv_record, frame, message, records, thread, write_files
+from tests.support import (
+    AS_OF,
+    CSV_HEADER,
+    at,
+    by_key,
+    csv_record,
+    final_plan,
+    frame,
+    message,
+    records,
+    thread,
+    write_files,
+)
 
 
 def test_strict_json_takes_exactly_one_well_formed_object(spark):
@@ -69,14 +82,15 @@ def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path, settings, b
 
 
 @pytest.mark.parametrize("name", ['5" disk', "two\nlines", '"\n' * 9, "long\n" * 300], ids=lambda name: repr(name[:9]))
-def test_one_export_is_read_by_many_tasks_even_with_line_breaks_in_fields(warehouse, tmp_path, settings, name):
+def test_an_export_is_split_over_tasks_unless_fields_break_lines(warehouse, tmp_path, settings, monkeypatch, name):
+    monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", 1000)
     settings({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     written, count = '"' + name.replace('"', '""') + '"' if "\n" in name else name, 20_000 // (len(name) + 40)
     lines = [CSV_HEADER, *(csv_record(id=str(number), name=written) for number in range(count)), "", "2,short"]
     folder = write_files(tmp_path / "drop", {"huge.csv": "\r\n".join([*lines, csv_record(id="x")])})
     assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": count, "rejected_lead_records": 2}
     loaded = warehouse["raw_leads"].read()
-    assert len(loaded.inputFiles()) > 1
+    assert (loaded.select(F.input_file_name()).distinct().count() > 1) == ("\n" not in name)
     assert loaded.orderBy("row_no").select("id", "name").collect() == [(number, name) for number in range(count)]
 
 
@@ -86,6 +100,25 @@ def test_a_record_of_endless_fields_stops_no_load(warehouse, tmp_path):
     assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": 1, "rejected_lead_records": 2}
 
 
+@pytest.mark.parametrize("split_bytes", [0, csv_files.MIN_SPLIT_BYTES])
+def test_a_file_gives_the_same_records_split_or_whole_and_needs_no_python(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", split_bytes)
+    bad = ["x," * 300_000 + "x", CSV_HEADER, csv_record(id=" 1", name='"a ""b"", c"'), "," * 16]
+    good = [csv_record(id="1", name='" a,""b"" "'), csv_record(id="2", name=" \\", created_date='""'), "," * 17]
+    folder = write_files(tmp_path / "drop", {"a.csv": "\r\n".join([CSV_HEADER, *bad, " \t", "", *good, ""])})
+    read = lead_files.read_csv_records(spark, folder)
+    assert by_key(lead_files.accepted(read), "id", "name") == {1: ' a,"b" ', 2: " \\", None: None}
+    assert sorted(row["content"].rstrip("\r") for row in records(lead_files.rejected(read))) == sorted(bad)
+    assert lead_files.rejected(read).count() == len(bad)
+    assert "FileScan csv" in final_plan(read) and not re.search("Python|Arrow|Exchange", final_plan(read))
+
+
+def test_a_quote_that_is_never_closed_costs_only_its_line(warehouse, tmp_path):
+    lines = [CSV_HEADER, csv_record(name='"closed"'), '2,"never closed', *[csv_record()] * 1000]
+    folder = write_files(tmp_path / "drop", {"a.csv": "\n".join(lines)})
+    assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": 1001, "rejected_lead_records": 1}
+
+
 def test_blank_lines_before_the_header_are_skipped(warehouse, tmp_path):
     folder = write_files(tmp_path / "drop", {"late.csv": "\r\n".join(["", "\n", CSV_HEADER, csv_record(), ""])})
     assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": 1, "rejected_lead_records": 0}
