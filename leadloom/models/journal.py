@@ -1,51 +1,27 @@
-"""A task's record of its finished calls, on shared storage and outside Spark's all-or-nothing output.
-
-Each record is a line of JSON that is flushed at once. Object stores show a file only when it is
-closed, so the record is kept in segments that are closed after a few seconds.
-"""
+"""A task's record of its finished calls, on a mounted file system and outside Spark's all-or-nothing output."""
 
 from __future__ import annotations
 
 import json
-import time
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
-
-import pyarrow as pa
-import pyarrow.fs
-
-SEGMENT_SECONDS = 5
+from pathlib import Path
 
 
 class Journal:
-    """The records in one folder, which is given by its full Hadoop path."""
+    """The records in one folder. Each is a line of JSON, and each attempt of the task has a file of its own."""
 
     def __init__(self, folder: str):
-        uri = quote(folder, safe="/:@").replace("s3a://", "s3://", 1)
-        self._storage, self._folder = pyarrow.fs.FileSystem.from_uri(uri)
-        self._segment: pa.NativeFile | None = None
-        self._close_at = 0.0
+        self._file = Path(folder, f"{uuid.uuid4().hex}.json")
+        self._file.parent.mkdir(parents=True, exist_ok=True)
 
     def records(self) -> Iterator[dict]:
         """What earlier attempts of the task recorded. A line that was cut off is passed over."""
-        for file in self._storage.get_file_info(pyarrow.fs.FileSelector(self._folder, allow_not_found=True)):
-            with self._storage.open_input_stream(file.path) as segment:
-                yield from map(json.loads, segment.read().split(b"\n")[:-1])
+        for path in self._file.parent.iterdir():
+            with path.open("rb") as lines:
+                yield from (json.loads(line) for line in lines if line.endswith(b"\n"))
 
     def add(self, record: dict) -> None:
-        """Write one record through to the storage."""
-        if self._segment is None:
-            self._storage.create_dir(self._folder)
-            self._segment = self._storage.open_output_stream(f"{self._folder}/{uuid.uuid4().hex}.json")
-            self._close_at = time.monotonic() + SEGMENT_SECONDS
-        self._segment.write(json.dumps(record, ensure_ascii=False).encode(errors="replace") + b"\n")
-        self._segment.flush()
-        if time.monotonic() >= self._close_at:
-            self.close()
-
-    def close(self) -> None:
-        """Close the open segment, if there is one."""
-        if self._segment is not None:
-            self._segment.close()
-            self._segment = None
+        """Write one record. The file is closed each time, which makes a network file system pass it on."""
+        with self._file.open("ab") as lines:
+            lines.write(json.dumps(record, ensure_ascii=False).encode() + b"\n")

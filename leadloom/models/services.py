@@ -1,9 +1,12 @@
 """Calling an outside service from Spark tasks: at a bounded rate, once per row, and with failures kept as data.
 
-Spark discards the output of a job that fails, but a call cannot be taken back. So every task notes
-each finished call in a journal, from which the call log is then written. A task that is run again
-skips what its journal holds, and a restart first adopts the journals of the run that stopped. Only
-calls that were in flight can be made twice.
+Spark discards the output of a job that fails, but a call cannot be taken back. So finished calls are
+noted as they happen, and the call log is then written from the notes. A restart first adopts the notes
+of the run that stopped.
+
+On a mounted file system every task keeps a journal, and only calls that were in flight can be made
+twice. Python tasks cannot reach other storage with Spark's settings and credentials, so there the calls
+are made in short waves, each committed by Spark's own writer. A crash then repeats at most one wave.
 """
 
 from __future__ import annotations
@@ -13,27 +16,36 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
-from contextlib import closing
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom.models.journal import Journal
+from leadloom.operators.relational import with_position
+from leadloom.session import materialize, scratch_scope
 from leadloom.sources import filesystem
 from leadloom.sources.tables import JSON_OPTIONS, Table
 
 Client = Callable[[str], str | int]
 
 _RECORD = "key STRING, row STRING, reply STRING, error STRING"
+_RECORD_FIELDS = pa.schema(dict.fromkeys(("key", "row", "reply", "error"), pa.string()))
+
+# A wave is at most so many times the one before. Its calls are read from partitions of this size.
+_WAVE_GROWTH, _CALLS_PER_PARTITION = 4, 50_000
 
 
 def describe(failure: Exception) -> str:
     """An exception's message, or else its kind."""
-    return str(failure) or type(failure).__name__
+    return _encodable(str(failure)) or type(failure).__name__
+
+
+def _encodable(text: str) -> str:
+    return text.encode(errors="replace").decode()
 
 
 @dataclass(frozen=True)
@@ -45,21 +57,22 @@ class CallLog:
 
     def pending(self, rows: DataFrame, retry_failed: bool) -> DataFrame:
         """One of the `rows` for each key that is not on record, or with `retry_failed` has an error on record."""
-        self.adopt_journals()
+        self.adopt_notes()
         self.table.make_room()
-        key, calls = list(self.table.layout.key), self.table.read()
+        key, calls = list(self.table.layout.key), self.table.read_keys_of(rows)
         settled = calls.where(F.col("error").isNull()) if retry_failed else calls
         return rows.dropDuplicates(key).join(settled.select(key), key, "left_anti")
 
-    def adopt_journals(self) -> None:
-        """Publish the calls that tasks have noted since the table was last written."""
+    def adopt_notes(self) -> DataFrame:
+        """Publish the calls that have been noted since the table was last written, and return them."""
         spark, staged = self.table.spark, self.table.staging_path()
-        if filesystem.exists(spark, staged):
-            reader = spark.read.schema(_RECORD).options(recursiveFileLookup=True, mode="DROPMALFORMED")
-            noted = reader.json(filesystem.escape_glob(staged)).dropDuplicates(["key"])
-            given = StructType([field for field in self.table.schema if field.name not in ("reply", "error")])
-            calls = noted.withColumn("row", F.from_json("row", given, JSON_OPTIONS)).select("row.*", "reply", "error")
-            self.table.upsert(self.finish(calls))
+        if not filesystem.exists(spark, staged) or not filesystem.usage(spark, staged).files:
+            return self.table.last_batch().limit(0)
+        reader = spark.read.schema(_RECORD).options(recursiveFileLookup=True, mode="DROPMALFORMED")
+        noted = reader.json(filesystem.escape_glob(staged)).dropDuplicates(["key"])
+        given = StructType([field for field in self.table.schema if field.name not in ("reply", "error")])
+        calls = noted.withColumn("row", F.from_json("row", given, JSON_OPTIONS)).select("row.*", "reply", "error")
+        return self.table.upsert(self.finish(calls))
 
 
 @dataclass(frozen=True)
@@ -72,6 +85,7 @@ class Service:
     concurrency: the most calls in flight; None for one per core. Beyond the cores, tasks use threads.
     retry_failed: whether a call that is on record as failed is made again.
     timeout_seconds: after how long a call without an answer is given up as failed; None to wait.
+    wave_seconds: about how long a wave takes, where calls are made in waves. With 0, it is the calls in flight.
     """
 
     name: str
@@ -80,35 +94,75 @@ class Service:
     concurrency: int | None = None
     retry_failed: bool = False
     timeout_seconds: float | None = None
+    wave_seconds: float = 20
 
     def with_default_timeout(self, seconds: float) -> Service:
         """This service, with a timeout if it has none."""
         return replace(self, timeout_seconds=self.timeout_seconds or seconds)
 
-    def call(self, rows: DataFrame, text: str, log: CallLog) -> None:
-        """Send the `text` of each row that is pending in the `log`, and record the row with its reply or error."""
+    def call(self, rows: DataFrame, text: str, log: CallLog) -> DataFrame:
+        """Send the `text` of each row that is pending in the `log`. Record and return it with its reply or error."""
         spark, key = rows.sparkSession, log.table.layout.key
         cores = spark.sparkContext.defaultParallelism
         tasks = min(self.concurrency or cores, cores)
-        # Dealt by a hash, or Spark would reuse the shuffle that dropped repeats, and merge its small partitions.
-        pending = log.pending(rows, self.retry_failed).repartition(tasks, F.xxhash64(*key))
-        journals = filesystem.qualified(spark, f"{log.table.staging_path()}/{uuid.uuid4().hex}")
+        key_text, row_text = (F.to_json(F.struct(*names), JSON_OPTIONS) for names in (key, rows.columns))
+        pending = log.pending(rows, self.retry_failed)
+        calls = pending.select(key_text.alias("key"), row_text.alias("row"), F.col(text).alias("message"))
+
+        notes = f"{log.table.staging_path()}/{uuid.uuid4().hex}"
+        if mounted := filesystem.make_mounted_folder(spark, notes):
+            self._call_with_journals(calls, mounted, tasks)
+        else:
+            with scratch_scope(spark):
+                self._call_in_waves(calls, notes, tasks)
+        recorded = log.adopt_notes()
+        filesystem.remove_own(spark, notes)
+        return recorded
+
+    def _call_with_journals(self, calls: DataFrame, folder: str, tasks: int) -> None:
+        """One job, whose tasks note each call at once. One that is run again skips what its journal holds."""
 
         def call_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(Journal(f"{journals}/{TaskContext.get().partitionId()}")) as journal:
-                finished = {record["key"] for record in journal.records()}
-                calls = (call for batch in batches for call in batch.to_pylist() if call["key"] not in finished)
-                self._work_off(calls, journal, tasks)
+            journal = Journal(f"{folder}/{TaskContext.get().partitionId()}")
+            finished = {record["key"] for record in journal.records()}
+            waiting = (call for batch in batches for call in batch.to_pylist() if call["key"] not in finished)
+            self._work_off(waiting, journal.add, tasks)
             yield from ()
 
-        key_text, row_text = (F.to_json(F.struct(*names), JSON_OPTIONS) for names in (key, rows.columns))
-        calls = pending.select(key_text.alias("key"), row_text.alias("row"), F.col(text).alias("message"))
-        calls.mapInArrow(call_each, "nothing INT").write.format("noop").mode("append").save()
-        log.adopt_journals()
-        filesystem.remove_own(spark, journals)
+        calls.repartition(tasks, "key").mapInArrow(call_each, "nothing INT").write.format("noop").mode("append").save()
 
-    def _work_off(self, calls: Iterator[dict], journal: Journal, tasks: int) -> None:
-        """Make one task's calls, on its share of the threads and at its share of the rate."""
+    def _call_in_waves(self, calls: DataFrame, folder: str, tasks: int) -> None:
+        """One job for each wave, which is sized by how long the one before it took."""
+        position, partition = F.col("position"), F.expr(f"position DIV {_CALLS_PER_PARTITION}")
+        numbered = materialize(with_position(calls, [F.asc("key")]).withColumn("part", partition), "calls", "part")
+        first, total, in_flight = 1, numbered.count(), self.concurrency or tasks
+        size = in_flight
+        while first <= total:
+            last, started = first + size - 1, time.monotonic()
+            nearby = F.col("part").between(first // _CALLS_PER_PARTITION, last // _CALLS_PER_PARTITION)
+            self._call_wave(numbered.where(nearby & position.between(first, last)), f"{folder}/{first}", tasks)
+            growth = min(self.wave_seconds / (time.monotonic() - started), _WAVE_GROWTH)
+            first, size = last + 1, max(int(size * growth), in_flight)
+
+    def _call_wave(self, calls: DataFrame, path: str, tasks: int) -> None:
+        """Make some calls and commit them. If a client cannot connect, that is raised only after the commit."""
+
+        def call_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finished = []
+            try:
+                self._work_off((call for batch in batches for call in batch.to_pylist()), finished.append, tasks)
+            except Exception as failure:
+                finished.append({"error": describe(failure)})
+            yield pa.RecordBatch.from_pylist(finished, _RECORD_FIELDS)
+
+        stops, is_call = Observation(), F.col("key").isNotNull()
+        results = calls.repartition(tasks).mapInArrow(call_each, _RECORD)
+        results.observe(stops, F.min(F.when(~is_call, F.col("error"))).alias("reason")).where(is_call).write.json(path)
+        if reason := stops.get["reason"]:
+            raise ConnectionError(f"the calls to {self.name} stopped: {reason}")
+
+    def _work_off(self, calls: Iterator[dict], note: Callable[[dict], None], tasks: int) -> None:
+        """Make and `note` one task's calls, on its share of the threads and at its share of the rate."""
         threads = (self.concurrency or tasks) // tasks
         pause = tasks / self.calls_per_second if self.calls_per_second else 0
         taking, noting, not_before = threading.Lock(), threading.Lock(), time.monotonic() + pause
@@ -127,12 +181,12 @@ class Service:
                 send, message = send or self.connect(), call.pop("message")
                 try:
                     answer = _within(self.timeout_seconds, send, message) if self.timeout_seconds else send(message)
-                    call["reply"] = str(answer) if isinstance(answer, int) else answer.strip()
+                    call["reply"] = str(answer) if isinstance(answer, int) else _encodable(answer.strip())
                 except Exception as failure:
                     call["error"] = describe(failure)
                     send = None if isinstance(failure, _Unanswered) else send
                 with noting:
-                    journal.add(call)
+                    note(call)
 
         with ThreadPoolExecutor(threads) as pool:
             list(pool.map(work, range(threads)))

@@ -2,69 +2,40 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from functools import partial, reduce
 from http import HTTPStatus
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.scales import stage_of
 from leadloom.functions.text import or_else
-from leadloom.models.services import CallLog, Service, describe
+from leadloom.models.services import CallLog, Service
 from leadloom.operators import actions, signals
+from leadloom.operators.relational import Narrowing
+from leadloom.plans.isolation import Handler, PartlyHandled, run_isolated, write_rows
 from leadloom.session import cached, materialize, run_together
 from leadloom.sources.warehouse import ALERT_KEY, Warehouse
 
-log = logging.getLogger("leadloom")
-
 # A post that is not answered within this time has failed, unless the chat service sets its own limit.
 POST_TIMEOUT_SECONDS = 5
 
 
-class PartlyHandled(NamedTuple):
-    """The rows that a handler wrote, and the `request_id` and `error` of each request on which it failed."""
-
-    written: DataFrame
-    failures: DataFrame
-
-
-# A handler takes the resolved requests that list its action and returns the rows it wrote. By raising
-# it fails them all. Given the same requests again, it must leave its table as it is.
-Handler = Callable[[Warehouse, DataFrame], DataFrame | PartlyHandled]
-
-
-class WarehouseError(RuntimeError):
-    """The warehouse could not be written. That is no request's fault, so a stream stops and later repeats the batch."""
-
-
-@contextmanager
-def _writing_warehouse() -> Iterator[None]:
-    try:
-        yield
-    except Exception as failure:
-        raise WarehouseError(describe(failure)) from failure
-
-
-@_writing_warehouse()
 def store_assignments(warehouse: Warehouse, resolved: DataFrame) -> DataFrame:
     """Upsert the requests' rep assignments. The latest request wins an id, whichever batch it came in."""
-    return warehouse["rep_assignments"].upsert(actions.assignments(resolved))
+    return write_rows(warehouse["rep_assignments"].upsert, actions.assignments(resolved))
 
 
-@_writing_warehouse()
 def store_crm_events(warehouse: Warehouse, resolved: DataFrame) -> DataFrame:
     """Upsert the requests' CRM events. The latest request wins an id, whichever batch it came in."""
-    return warehouse["crm_events"].upsert(actions.crm_events(resolved))
+    return write_rows(warehouse["crm_events"].upsert, actions.crm_events(resolved))
 
 
-@_writing_warehouse()
 def store_alerts(warehouse: Warehouse, resolved: DataFrame) -> DataFrame:
     """Add the requests' due alerts to the outbox, except those that it already holds."""
-    return warehouse["alert_outbox"].append_new(actions.alert_messages(resolved), ALERT_KEY)
+    append_new = partial(warehouse["alert_outbox"].append_new, identity=("requested_at", "request_id", "lead_id"))
+    return write_rows(append_new, actions.alert_messages(resolved))
 
 
 HANDLERS: Mapping[str, Handler] = {
@@ -74,46 +45,25 @@ HANDLERS: Mapping[str, Handler] = {
 }
 
 
-def requiring(condition: Column, error: str, handle: Callable[[Warehouse, DataFrame], DataFrame]) -> Handler:
-    """A handler that fails with `error` on the requests that do not meet `condition`, and passes on the others."""
-    met = or_else(condition, False)
-
-    def handle_some(warehouse: Warehouse, resolved: DataFrame) -> PartlyHandled:
-        failures = resolved.where(~met).select("request_id", F.lit(error).alias("error"))
-        return PartlyHandled(handle(warehouse, resolved.where(met)), failures)
-
-    return handle_some
-
-
 def run_handlers(warehouse: Warehouse, resolved: DataFrame, handlers: Mapping[str, Handler]) -> DataFrame:
-    """Run the handlers side by side, and add to each request the map of its actions' `failures`."""
-
-    def attempt(action: str) -> object:
-        try:
-            return _handle(warehouse, resolved, action, handlers[action])
-        except WarehouseError:
-            raise
-        except Exception as failure:
-            log.exception("the handler of %s failed", action)
-            return failure
+    """Run the handlers side by side, and add to each request the map of its actions' `failures`.
 
+    What a handler raises fails only the requests that cause it.
+    """
+    steps = {
+        action: partial(run_isolated, handle, warehouse, resolved.where(actions.lists(action)))
+        for action, handle in handlers.items()
+    }
     handled, entries = resolved, []
-    results = run_together(warehouse.spark, {action: partial(attempt, action) for action in handlers})
-    for number, (action, result) in enumerate(results.items()):
-        if isinstance(result, Exception):
-            entries += F.lit(action), F.when(actions.lists(action), describe(result))
-        elif isinstance(result, PartlyHandled):
-            errors = result.failures.groupBy("request_id").agg(F.min("error").alias(f"_error_{number}"))
+    for number, (action, failed) in enumerate(run_together(warehouse.spark, steps).items()):
+        if failed:
+            errors = reduce(DataFrame.union, failed).groupBy("request_id").agg(F.min("error").alias(f"_error_{number}"))
             handled = handled.join(errors, "request_id", "left")
             entries += F.lit(action), F.col(f"_error_{number}")
     failures = F.map_filter(F.create_map(*entries).cast("MAP<STRING, STRING>"), lambda _, error: error.isNotNull())
     return handled.select(*resolved.columns, failures.alias("failures"))
 
 
-def _handle(warehouse: Warehouse, resolved: DataFrame, action: str, handle: Handler) -> DataFrame | PartlyHandled:
-    return handle(warehouse, resolved.where(actions.lists(action)))
-
-
 def dispatch(
     warehouse: Warehouse, requests: DataFrame, pools: DataFrame, handlers: Mapping[str, Handler] = HANDLERS
 ) -> dict:
@@ -122,7 +72,7 @@ def dispatch(
     What a handler raises is raised only after the others have finished.
     """
     with cached(actions.resolve(requests, pools)) as resolved:
-        steps = {action: partial(_handle, warehouse, resolved, action, handle) for action, handle in handlers.items()}
+        steps = {name: partial(handlers[name], warehouse, resolved.where(actions.lists(name))) for name in handlers}
         counts = {}
         for action, result in run_together(warehouse.spark, steps).items():
             if isinstance(result, PartlyHandled):
@@ -141,12 +91,23 @@ def decision_effects(warehouse: Warehouse, pools: DataFrame, *keep: str) -> Data
     """What the three effect tables hold for each published decision, whose `keep` columns are passed through.
 
     A missing record leaves its columns null, and a missing alert that is due is an 'error'. A decision
-    whose ids a later one took is not `stored`, and shows the rep and stage that it asked for.
+    whose ids a later one took is not `stored`, and shows the rep and stage that it asked for. The tables
+    are read only within the decisions' span of time, so earlier runs add no cost.
     """
     requests = actions.resolve(actions.from_decisions(warehouse["routing_decisions"].read(), *keep), pools)
-    assignments = warehouse["rep_assignments"].read().selectExpr("struct(id, rep, request_id) AS assignment")
-    events = warehouse["crm_events"].read().selectExpr("struct(event_id AS id, stage, request_id) AS event")
-    alerts = warehouse["alert_outbox"].read().select(*ALERT_KEY, "status")
+    # Rivals for a record's id share their second, so the span is one of whole seconds.
+    second = F.unix_seconds("requested_at")
+    span = requests.agg(F.min(second), F.max(second) + 1).first()
+    start, end = (F.timestamp_seconds(F.lit(edge or 0)) for edge in span)
+
+    def within_span(time: str) -> Narrowing:
+        return lambda records: records.where((F.col(time) >= start) & (F.col(time) < end))
+
+    assignments = warehouse["rep_assignments"].read(within_span("assigned_at"))
+    assignments = assignments.selectExpr("struct(id, rep, request_id) AS assignment")
+    events = warehouse["crm_events"].read(within_span("created_at"))
+    events = events.selectExpr("struct(event_id AS id, stage, request_id) AS event")
+    alerts = warehouse["alert_outbox"].read(within_span("requested_at")).select(*ALERT_KEY, "status")
 
     assigned, recorded = (F.col(name)["request_id"] == F.col("request_id") for name in ("assignment", "event"))
     effects = {
@@ -187,13 +148,19 @@ def deliver_alerts(warehouse: Warehouse, chat: Service) -> dict:
     """Post each outbox alert that is not yet settled through `chat`, which answers with an HTTP status code.
 
     `alert_deliveries` gets the status 'ok' for code 200, and 'error' for any other, for a failure and for
-    no answer in time. The report counts both over that whole table.
+    no answer in time. The report counts this run's posts.
+
+    A run reads only what was written to the outbox since the last one finished, however late those alerts
+    are. With `chat.retry_failed` it reads the whole outbox.
     """
+    outbox, position = warehouse["alert_outbox"], warehouse.position("alert-deliveries")
+    end = outbox.next_number()
+    alerts = outbox.read_since(0 if chat.retry_failed else position.get()).select(*ALERT_KEY, "score", "payload")
     deliveries = CallLog(warehouse["alert_deliveries"], _with_delivery_status)
-    outbox = warehouse["alert_outbox"].read().select(*ALERT_KEY, "score", "payload")
-    chat.with_default_timeout(POST_TIMEOUT_SECONDS).call(outbox, "payload", deliveries)
+    posts = chat.with_default_timeout(POST_TIMEOUT_SECONDS).call(alerts, "payload", deliveries)
+    position.advance(end)
     failed = F.col("status") == actions.ERROR
-    counts = deliveries.table.read().agg(F.count_if(~failed).alias("delivered"), F.count_if(failed).alias("failed"))
+    counts = posts.agg(F.count_if(~failed).alias("delivered"), F.count_if(failed).alias("failed"))
     return warehouse.report("deliver_alerts", counts.first().asDict())
 
 
@@ -222,10 +189,10 @@ def backfill(warehouse: Warehouse, requests: DataFrame, pools: DataFrame, handle
         handle(warehouse, resolved.where(F.col("request_id").between(start, min(start + size - 1, last))))
 
 
-def quarantine_requests(warehouse: Warehouse, refused: DataFrame, reason: str) -> DataFrame:
+def quarantine_requests(warehouse: Warehouse, refused: DataFrame, reason: str, extent: Mapping | None = None) -> None:
     """Keep each distinct refused request once in `rejected_requests`, with column `reason` and its raw body."""
     rows = refused.select("request_id", "endpoint", F.col(reason).alias("reason"), "body", "received_at")
-    return warehouse["rejected_requests"].append_new(rows, ["request_id"])
+    warehouse["rejected_requests"].append_new(rows, ["request_id"], extent)
 
 
 def validate_webhooks(warehouse: Warehouse, requests: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.functions.text import is_blank
 from leadloom.operators import actions, leads
-from leadloom.plans import dispatch
+from leadloom.plans import dispatch, isolation
 from leadloom.queries.settings import run_time, webhook_secret
 from leadloom.sources.dataset import read_table, stream_table
 from leadloom.sources.warehouse import Warehouse
@@ -31,10 +30,15 @@ def stream_direct_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["request_receipts"].read().select("request_id", "endpoint", *_EFFECTS)
 
 
+def _insist_on_company(request: dict) -> None:
+    if not request["company"]:
+        raise ValueError("company required")
+
+
 def stream_action_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatch the action queue through a CRM that refuses requests without a company; return each action's outcome."""
     warehouse, pools = Warehouse.temporary(spark), read_table(spark, data_dir, "rep_pools")
-    strict_crm = dispatch.requiring(~is_blank("company"), "company required", dispatch.store_crm_events)
+    strict_crm = isolation.each_request(_insist_on_company, dispatch.store_crm_events)
     handlers = {**dispatch.HANDLERS, actions.UPDATE_CRM: strict_crm}
     arriving = stream_table(spark, data_dir, "action_queue")
     requests.dispatch_queue(warehouse, arriving, pools, handlers).awaitTermination()

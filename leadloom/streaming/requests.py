@@ -1,14 +1,16 @@
 """Acting on requests as they arrive.
 
 A request's receipt is written after its actions have run and says how they went, and a request that
-has a receipt is not acted on again. A handler that fails stops neither the others nor the stream.
+has a receipt is not acted on again. A handler that fails on a request stops neither its other requests,
+nor the other handlers, nor the stream.
 
 The jobs write the same tables, so a warehouse runs only one of them at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,10 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.operators import actions, signals
-from leadloom.plans.dispatch import HANDLERS, Handler, quarantine_requests, run_handlers
-from leadloom.session import cached, run_together
+from leadloom.plans.dispatch import HANDLERS, quarantine_requests, run_handlers
+from leadloom.plans.isolation import Handler
+from leadloom.session import cached, measured, run_together
+from leadloom.sources.tables import Table
 from leadloom.sources.warehouse import Warehouse
-from leadloom.streaming.runner import one_part_per_core, start
+from leadloom.streaming.runner import start
+
+# A batch gets a task for so many requests, up to one per core. In a single task, its handlers need no shuffle.
+REQUESTS_PER_TASK = 4000
 
 
 def dispatch_requests(
@@ -31,13 +38,8 @@ def dispatch_requests(
     every: str | None = None,
 ) -> StreamingQuery:
     """Dispatch webhook events and direct calls together."""
-
-    def write(batch: DataFrame) -> None:
-        arrived = _without_receipt(warehouse, batch)
-        screened = signals.screen_webhooks(arrived, secret).unionByName(signals.screen_direct_calls(arrived))
-        _act(warehouse, screened, pools, handlers)
-
-    return start(warehouse, "requests", requests, write, every)
+    screened = signals.screen_webhooks(requests, secret).unionByName(signals.screen_direct_calls(requests))
+    return start(warehouse, "requests", _resolved(screened, pools), partial(_act, warehouse, handlers), every)
 
 
 def dispatch_webhooks(
@@ -49,11 +51,8 @@ def dispatch_webhooks(
     every: str | None = None,
 ) -> StreamingQuery:
     """Verify, validate and dispatch webhook events. Without a `secret`, signatures are not checked."""
-
-    def write(batch: DataFrame) -> None:
-        _act(warehouse, signals.screen_webhooks(_without_receipt(warehouse, batch), secret), pools, handlers)
-
-    return start(warehouse, "webhooks", signals.webhooks(requests), write, every)
+    resolved = _resolved(signals.screen_webhooks(requests, secret), pools)
+    return start(warehouse, "webhooks", resolved, partial(_act, warehouse, handlers), every)
 
 
 def dispatch_direct_calls(
@@ -64,11 +63,8 @@ def dispatch_direct_calls(
     every: str | None = None,
 ) -> StreamingQuery:
     """Validate and dispatch the unsigned calls to the general and the single-action endpoints."""
-
-    def write(batch: DataFrame) -> None:
-        _act(warehouse, signals.screen_direct_calls(_without_receipt(warehouse, batch)), pools, handlers)
-
-    return start(warehouse, "direct-calls", signals.direct_calls(requests), write, every)
+    resolved = _resolved(signals.screen_direct_calls(requests), pools)
+    return start(warehouse, "direct-calls", resolved, partial(_act, warehouse, handlers), every)
 
 
 def dispatch_queue(
@@ -82,14 +78,14 @@ def dispatch_queue(
     outcomes = warehouse["action_outcomes"]
 
     def write(batch: DataFrame) -> None:
-        with cached(one_part_per_core(actions.resolve(outcomes.unseen(batch, ["request_id"]), pools))) as resolved:
+        with _not_yet_in(outcomes, batch) as (resolved, _):
             outcomes.upsert(actions.outcomes(run_handlers(warehouse, resolved, handlers), tuple(handlers)))
 
-    return start(warehouse, "action-queue", requests, write, every)
+    return start(warehouse, "action-queue", actions.resolve(requests, pools), write, every)
 
 
-def _act(warehouse: Warehouse, screened: DataFrame, pools: DataFrame, handlers: Mapping[str, Handler]) -> None:
-    """Run the accepted requests' actions, quarantine the others, and give each one a receipt."""
+def _resolved(screened: DataFrame, pools: DataFrame) -> DataFrame:
+    """Screened requests as resolved action requests. A refused one lists no action and keeps its body."""
     accepted = signals.is_accepted()
     requests = screened.drop("signature").withColumns(
         {
@@ -98,14 +94,29 @@ def _act(warehouse: Warehouse, screened: DataFrame, pools: DataFrame, handlers:
             "body": F.when(~accepted, F.col("body")),
         }
     )
-    with cached(one_part_per_core(actions.resolve(requests, pools))) as resolved:
+    return actions.resolve(requests, pools)
+
+
+def _act(warehouse: Warehouse, handlers: Mapping[str, Handler], batch: DataFrame) -> None:
+    """Run the accepted requests' actions, quarantine the others, and give each one a receipt."""
+    receipts, accepted = warehouse["request_receipts"], signals.is_accepted()
+    with _not_yet_in(receipts, batch.distinct()) as (resolved, extent):
         steps = {
             "handlers": partial(run_handlers, warehouse, resolved, handlers),
-            "quarantine": partial(quarantine_requests, warehouse, resolved.where(~accepted), "status"),
+            "quarantine": partial(quarantine_requests, warehouse, resolved.where(~accepted), "status", extent),
         }
         effects = actions.with_effects(run_together(warehouse.spark, steps)["handlers"], tuple(handlers))
-        warehouse["request_receipts"].upsert(effects.withColumn("lead_id", F.when(accepted, F.col("lead_id"))))
+        receipts.upsert(effects.withColumn("lead_id", F.when(accepted, F.col("lead_id"))))
+
 
+@contextmanager
+def _not_yet_in(receipts: Table, batch: DataFrame) -> Iterator[tuple[DataFrame, dict]]:
+    """The cached requests of a batch that have no receipt, and the batch's extent.
 
-def _without_receipt(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    return warehouse["request_receipts"].unseen(batch, ["request_id"]).distinct()
+    The source is read once. That pass also observes the batch's days and ids, by which Spark prunes the receipts.
+    """
+    with measured(batch, size=F.count("*"), **receipts.extent("request_id")) as (arrived, extent):
+        tasks = min(extent["size"] // REQUESTS_PER_TASK + 1, batch.sparkSession.sparkContext.defaultParallelism)
+        new = receipts.unseen(arrived, ["request_id"], extent)
+        with nullcontext() if new is arrived else cached(new):
+            yield new.coalesce(tasks), extent

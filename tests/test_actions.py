@@ -135,8 +135,10 @@ def test_each_alert_is_posted_once_and_a_failed_one_again_only_on_request(spark,
     outage.touch()
     assert dispatch.deliver_alerts(warehouse, chat) == {"delivered": 2, "failed": 1}
     outage.unlink()
-    assert dispatch.deliver_alerts(warehouse, chat) == {"delivered": 2, "failed": 1}
-    assert dispatch.deliver_alerts(warehouse, replace(chat, retry_failed=True)) == {"delivered": 3, "failed": 0}
+    assert dispatch.deliver_alerts(warehouse, chat) == {"delivered": 0, "failed": 0}
+    assert by_key(warehouse["alert_deliveries"].read(), "request_id", "status") == {0: "ok", 1: "ok", 2: "error"}
+    assert dispatch.deliver_alerts(warehouse, replace(chat, retry_failed=True)) == {"delivered": 1, "failed": 0}
+    assert by_key(warehouse["alert_deliveries"].read(), "request_id", "status") == dict.fromkeys(range(3), "ok")
     assert posted.read_text().split() == companies
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadloom import schemas
 from leadloom.operators import leads
-from leadloom.plans import dispatch
+from leadloom.plans import dispatch, isolation
 from leadloom.sources.dataset import INPUT_SCHEMAS, stream_table
 from leadloom.sources.tables import MAX_BATCHES, Table
 from leadloom.sources.warehouse import Warehouse
@@ -29,6 +29,7 @@ from tests.support import (
     pools,
     request,
     thread,
+    work_of,
 )
 
 MINUTE, HOUR, DAY = 60, 3600, 86_400
@@ -121,7 +122,7 @@ def test_a_failing_handler_is_on_the_receipt_and_stops_nothing(spark, warehouse,
 
 
 def test_a_refused_action_writes_nothing_and_displaces_nothing(spark, warehouse, feed):
-    strict = dispatch.requiring(F.col("company") != "", "company required", dispatch.store_crm_events)
+    strict = isolation.requiring(F.col("company") != "", "company required", dispatch.store_crm_events)
     handlers = {**dispatch.HANDLERS, "update_crm": strict}
     feed(
         "action_queue",
@@ -157,8 +158,8 @@ def test_after_many_batches_and_a_merge_a_batch_reads_only_the_days_it_names(spa
     assert counts == {at(day * DAY): 3 if day < days // 2 else 1 for day in range(days)}
     verdicts = warehouse["webhook_verdicts"]
     named = verdicts.read_partitions_of(frame(spark, "hour_start TIMESTAMP", [(at(3 * DAY),), (at(19 * DAY),)]))
-    in_those_files = spark.read.parquet(*named.inputFiles(), recursiveFileLookup=True)
-    assert sorted(by_key(in_those_files, "request_id")) == [3, 19, 106, 107]
+    assert sorted(by_key(named, "request_id")) == [3, 19, 106, 107]
+    assert work_of(named)[:2] == (2, 4) and work_of(verdicts.read()).scanned_files >= days
     assert len(list(Path(verdicts.path, "_published").glob("[0-9]*"))) <= MAX_BATCHES
     assert verdicts.superseded_paths() == []
 
