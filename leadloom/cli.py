@@ -19,7 +19,7 @@ from leadloom.models.language import Model, RecordedReplies
 from leadloom.models.services import Service
 from leadloom.operators import search
 from leadloom.operators.context import Retriever
-from leadloom.plans import dispatch, full_run, index, ingest, mart, route, score
+from leadloom.plans import crm_sync, dispatch, full_run, index, ingest, mart, merge, route, score
 from leadloom.queries.settings import WEBHOOK_SECRET, configured_secret, parse_time
 from leadloom.session import build_session
 from leadloom.sources.dataset import read_table, stream_table
@@ -53,6 +53,7 @@ OPTIONS = {
     "--data": {"default": ".", "help": "the folder of input tables, by default the current one"},
     "--leads": {"help": "a folder of CSV exports, instead of the raw_leads input table"},
     "--lead-files": {"help": "a JSON file or folder of leads to score, instead of the loaded leads"},
+    "--updates": {"required": True, "help": "a folder of CSV exports of new and changed leads"},
     "--transcripts": {"required": True, "help": "the folder of calls and email threads"},
     "--as-of": {"type": parse_time, "help": "the run time, by default now; give it again to resume a run"},
     "--encoder": {**_plug_in(Encoder), "default": HASHED_WORDS, "help": "the Encoder, by default the offline one"},
@@ -60,6 +61,7 @@ OPTIONS = {
     "--analyst": {**_plug_in(Model), "help": "a model that summarises leads"},
     "--strategist": {**_plug_in(Model), "help": "a model that may overrule the route rules"},
     "--chat": {**_plug_in(Service), "required": True, "help": "the Service that posts an alert and returns its code"},
+    "--crm": {**_plug_in(Service), "required": True, "help": "the Service that posts a lead's record, or raises"},
     "--rebuild": {"action": "store_true", "help": "start from an empty index"},
     "--min-score": {"type": int, "default": 0, "help": "the lowest score to route"},
     "--limit": {"type": int, "help": "take only so many"},
@@ -115,6 +117,13 @@ def _mart(warehouse: Warehouse, args: Arguments) -> dict:
     return mart.refresh_mart(warehouse, _written(warehouse, "raw_leads"), args.as_of)
 
 
+def _merge(warehouse: Warehouse, args: Arguments) -> dict:
+    """Merge new and changed leads into the lead table and its mart, which start from the loaded leads."""
+    if not warehouse["current_mart"].exists():
+        merge.start_lead_table(warehouse, _written(warehouse, "raw_leads"), args.as_of)
+    return merge.merge_updates(warehouse, args.updates, args.as_of)
+
+
 def _index(warehouse: Warehouse, args: Arguments) -> dict:
     """Chunk and embed the transcripts and the loaded leads' notes."""
     raw_leads = _written(warehouse, "raw_leads")
@@ -147,6 +156,12 @@ def _send_alerts(warehouse: Warehouse, args: Arguments) -> dict:
     return dispatch.deliver_alerts(warehouse, args.chat)
 
 
+def _sync_crm(warehouse: Warehouse, args: Arguments) -> dict:
+    """Post each lead's latest stage update to an outside CRM, if it has changed."""
+    _written(warehouse, "crm_events")
+    return crm_sync.sync_crm(warehouse, args.crm)
+
+
 def _stream(warehouse: Warehouse, args: Arguments) -> dict:
     """Process what has arrived in an input table since the last time."""
 
@@ -206,11 +221,13 @@ COMMANDS: dict[str, tuple[Callable[[Warehouse, Arguments], dict | None], str]] =
     "run": (_run, "--data --leads --transcripts --as-of --encoder --judge --analyst --strategist"),
     "load": (_load, "--data --leads --transcripts --as-of"),
     "mart": (_mart, "--as-of"),
+    "merge": (_merge, "--updates --as-of"),
     "index": (_index, "--transcripts --as-of --encoder --rebuild"),
     "score": (_score, "--data --lead-files --as-of --encoder --judge"),
     "route": (_route, "--as-of --encoder --analyst --strategist --min-score --limit"),
     "dispatch": (_dispatch, "--data"),
     "send-alerts": (_send_alerts, "--chat"),
+    "sync-crm": (_sync_crm, "--crm"),
     "stream": (_stream, "stream --data --encoder --every"),
     "search": (_search, "text --encoder --lead --limit --list-leads"),
     "show": (_show, "table --lead --limit"),

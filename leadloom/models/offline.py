@@ -1,4 +1,4 @@
-"""Deterministic stand-ins for the three language models and the chat service, for dry runs without a network.
+"""Deterministic stand-ins for the three language models, the chat service and the CRM, for dry runs without a network.
 
 The models count phrases and echo the prompt's own fields. They show that data flows, not what a real
 model would answer. The chat service fails in the first minutes of every hour, in a few different ways.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Collection
 
 from leadloom.functions.scales import HIGH_ROUTE, MEDIUM_ROUTE, Route
 from leadloom.models.language import LanguageModel
@@ -66,3 +67,15 @@ JUDGE = LanguageModel("offline-judge", lambda: _judge)
 ANALYST = LanguageModel("offline-analyst", lambda: _analyst)
 STRATEGIST = LanguageModel("offline-strategist", lambda: _strategist)
 CHAT = Service("offline-chat", lambda: _chat)
+
+
+def crm(owners: Collection[str]) -> Service:
+    """A CRM that accepts a record only if it knows the owner."""
+    known = frozenset(owners)
+
+    def post(message: str) -> str:
+        if json.loads(message)["properties"]["hubspot_owner_id"] not in known:
+            raise LookupError("unknown owner")
+        return "accepted"
+
+    return Service("offline-crm", lambda: post)

@@ -115,10 +115,15 @@ def enrich(staged: DataFrame) -> DataFrame:
     )
 
 
-def drop_dead(enriched: DataFrame) -> DataFrame:
-    """Keep the leads with a known sign of life: recent activity, some engagement or a demo request."""
+def shows_life() -> Column:
+    """Whether an enriched lead has recent activity, some engagement or a demo request; null if that is unknown."""
     recent = F.col("days_since_last_activity") <= DEAD_LEAD_DAYS
-    return enriched.where(recent | (F.col("engagement_score") != 0) | (F.col("demo_requests") != 0))
+    return recent | (F.col("engagement_score") != 0) | (F.col("demo_requests") != 0)
+
+
+def drop_dead(enriched: DataFrame) -> DataFrame:
+    """Keep the leads with a known sign of life."""
+    return enriched.where(shows_life())
 
 
 def mart(raw_leads: DataFrame, as_of: datetime, *keep: str) -> DataFrame:

@@ -10,9 +10,10 @@ from leadloom.models import offline
 from leadloom.models.services import Service
 from leadloom.operators import actions, activity_reports, decisions, duplicates, leads
 from leadloom.operators.lookups import PAGE_SIZE, Feed, newest_of_feeds
-from leadloom.plans import dispatch
+from leadloom.plans import crm_sync, dispatch
+from leadloom.plans.isolation import Handler
 from leadloom.plans.route import publish_decisions
-from leadloom.queries.settings import run_time
+from leadloom.queries.settings import first_sync_time, run_time
 from leadloom.sources.dataset import read_table
 from leadloom.sources.warehouse import Warehouse
 
@@ -21,7 +22,7 @@ def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.resolve(read_table(spark, data_dir, "action_queue"), read_table(spark, data_dir, "rep_pools"))
 
 
-def _backfilled(spark: SparkSession, data_dir: str, handle: dispatch.Handler, table: str) -> DataFrame:
+def _backfilled(spark: SparkSession, data_dir: str, handle: Handler, table: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     requests, pools = read_table(spark, data_dir, "action_queue"), read_table(spark, data_dir, "rep_pools")
     dispatch.backfill(warehouse, requests, pools, handle)
@@ -88,6 +89,23 @@ def deliver_alerts(spark: SparkSession, data_dir: str, chat: Service = offline.C
     return warehouse["alert_deliveries"].read().drop("error", "requested_at")
 
 
+def sync_crm_records(spark: SparkSession, data_dir: str, crm: Service | None = None) -> DataFrame:
+    """Sync an outside CRM at the first sync time and again after all requests; return what each run did per lead.
+
+    Without a `crm` of your own, an offline one stands in that knows the reps of the pools.
+    """
+    warehouse, resolved = Warehouse.temporary(spark), _resolved(spark, data_dir)
+    crm = crm or offline.crm([actions.NO_REP, *read_table(spark, data_dir, "rep_pools").toArrow()["rep"].to_pylist()])
+
+    def store_and_sync(requests: DataFrame) -> DataFrame:
+        dispatch.store_crm_events(warehouse, requests)
+        crm_sync.sync_crm(warehouse, crm)
+        return crm_sync.sync_status(warehouse)
+
+    early = F.col("requested_at") < F.lit(first_sync_time(spark))
+    return store_and_sync(resolved.where(early)).union(store_and_sync(resolved.where(~early)))
+
+
 def dispatch_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Act on every valid logged routing decision, and return the rep, stage and alert that each led to."""
     warehouse, pools = Warehouse.temporary(spark), read_table(spark, data_dir, "rep_pools")

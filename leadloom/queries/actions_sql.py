@@ -75,6 +75,21 @@ SELECT {record_id("crm", "requested_at")} AS event_id, lead_id, 'stage_update' A
 FROM ({REQUESTS}) JOIN ({CRM_PAYLOADS}) p USING (request_id)
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY requested_at DESC, request_id DESC) = 1"""
 
+SYNC_CRM_RECORDS = f"""
+WITH events AS (
+    SELECT *, rep = 'unassigned' OR rep IN (SELECT rep FROM rep_pools) AS welcome FROM ({UPSERT_CRM_EVENTS})
+), newest AS (
+    SELECT * FROM (
+        SELECT 1 AS run, * FROM events WHERE created_at < TIMESTAMPTZ '2026-03-16 00:00:00+00'
+        UNION ALL SELECT 2, * FROM events)
+    QUALIFY row_number() OVER (PARTITION BY run, lead_id ORDER BY created_at DESC) = 1
+)
+SELECT n.run, n.lead_id, n.event_id,
+    CASE WHEN n.payload = held.payload THEN 'unchanged' WHEN n.welcome THEN 'ok' ELSE 'error' END AS status,
+    if(status = 'error', 'unknown owner', NULL) AS error,
+    if(status = 'ok', n.event_id, held.event_id) AS accepted_event_id
+FROM newest n LEFT JOIN newest held ON held.lead_id = n.lead_id AND held.run = n.run - 1 AND held.welcome"""
+
 WRITE_ALERT_OUTBOX = f"""
 SELECT request_id, status, 'mock' AS mode, a.lead_id, score, json_object('blocks', json_array(
     json_object('type', 'header', 'text', json_object('type', 'plain_text', 'text', header, 'emoji', true)),

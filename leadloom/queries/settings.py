@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 RUN_TIME = "spark.leadloom.runTime"
 TEST_FROM = "spark.leadloom.testFrom"
+FIRST_SYNC = "spark.leadloom.firstSync"
 # Spark hides the value of any setting with "secret" in its name from its logs.
 WEBHOOK_SECRET = "spark.leadloom.webhookSecret"
 WEBHOOK_SECRET_VARIABLE = "LEADLOOM_WEBHOOK_SECRET"
 
-SAMPLE_DEFAULTS = {RUN_TIME: "2026-04-01T00:00:00Z", TEST_FROM: "2026-01-01"}
+SAMPLE_DEFAULTS = {RUN_TIME: "2026-04-01T00:00:00Z", TEST_FROM: "2026-01-01", FIRST_SYNC: "2026-03-16T00:00:00Z"}
 
 
 def parse_time(text: str) -> datetime:
@@ -32,6 +33,11 @@ def held_out_from(spark: SparkSession) -> date:
     return date.fromisoformat(spark.conf.get(TEST_FROM, SAMPLE_DEFAULTS[TEST_FROM]))
 
 
+def first_sync_time(spark: SparkSession) -> datetime:
+    """The moment at which an outside CRM is first synced, in whole seconds."""
+    return parse_time(spark.conf.get(FIRST_SYNC, SAMPLE_DEFAULTS[FIRST_SYNC])).replace(microsecond=0)
+
+
 def configured_secret(spark: SparkSession) -> str | None:
     """The secret with which webhook bodies are signed, from the session or else the environment, if it is set."""
     return spark.conf.get(WEBHOOK_SECRET, os.environ.get(WEBHOOK_SECRET_VARIABLE))
