@@ -7,14 +7,17 @@ trees would trust terms that were only memorised. Rows that the trees never saw
 
 Null, empty and blank texts are scored as texts without words, and long texts count whole. A score
 depends on its text alone, so repeated rows score alike. In training, rows without a label are left
-out and copies count once. With too few toxic or too few clean examples to learn from, every text
-scores the share of toxic labels: 0 for an empty table. Other columns are ignored and kept.
+out and copies count once. If the labels are all of one kind, or nothing tells the two kinds apart,
+every text scores the share of toxic labels, 0 for an empty table, and none is dropped. Other columns
+are ignored and kept.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +30,22 @@ from pyspark.sql import functions as F
 from leadloom.llm.parameters import read_parameters, write_parameters
 from leadloom.llm.toxicity_features import INSULTS, Lexicon, dense_features, term_frequencies
 from leadloom.llm.words import map_texts, text_or_empty, text_slices
-from leadloom.operators.relational import with_computed
+from leadloom.operators.relational import broadcast_if_few, with_computed
 from leadloom.session import materialize
 
+log = logging.getLogger("leadloom")
+
 FOLDS = 5
 
-# One training row in so many is kept from the trees, to calibrate them. Each class needs that many rows.
+# One training row in so many is kept from the trees, to calibrate them. The first of each class serves both.
 CALIBRATION_STEP = 4
 
 # Terms of a smaller weight are not listed.
 MIN_WEIGHT = 0.25
 
+# Whatever the threshold, a model keeps at least this share of the clean examples that it learnt from.
+CLEAN_SHARE = 0.95
+
 _CONFIDENCE_Z = 2.0
 _SHINGLE_WORDS = 5
 _TRAINING_ROWS_PER_TASK = 50_000
@@ -45,9 +53,12 @@ _TRAINING_ROWS_PER_TASK = 50_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted scorer. Without `trees`, it gives every text the `base_rate`."""
+    """A fitted scorer.
+
+    `CLEAN_SHARE` of its clean examples score at most `clean_score`. Without `trees`, every text scores that.
+    """
 
-    base_rate: float
+    clean_score: float
     insults: Sequence[str] = ()
     lexicon: Lexicon | None = None
     trees: GBTClassificationModel | None = None
@@ -59,12 +70,18 @@ class ToxicityModel:
         return scored.select(F.col("row").withField(name, F.col("score")).alias("row")).select("row.*")
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The rows that score below `threshold`."""
+        """The rows that score below `threshold`, or no higher than `clean_score`.
+
+        The latter only matters for a model that has learnt too little for this threshold, which is logged.
+        """
+        if self.clean_score >= threshold:
+            log.warning("clean texts score %.2f for toxicity; only texts that score more are dropped", self.clean_score)
+            threshold = math.nextafter(self.clean_score, math.inf)
         return self._scored(docs).where(F.col("score") < threshold).select("row.*")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder. The parameters go last, so a save that stops half-way cannot be loaded."""
-        parameters = {"base_rate": pa.array([self.base_rate]), "insults": pa.array(self.insults, pa.string())}
+        parameters = {"clean_score": pa.array([self.clean_score]), "insults": pa.array(self.insults, pa.string())}
         if self.trees is not None:
             self.trees.save(f"{path}/trees")
             self.calibration.save(f"{path}/calibration")
@@ -75,18 +92,18 @@ class ToxicityModel:
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
         """Read a saved model."""
         stored = read_parameters(spark, f"{path}/parameters")
-        base_rate, insults = stored["base_rate"][0].as_py(), stored["insults"].to_pylist()
+        clean_score, insults = stored["clean_score"][0].as_py(), stored["insults"].to_pylist()
         if "terms" not in stored:
-            return cls(base_rate, insults)
+            return cls(clean_score, insults)
         lexicon = Lexicon(stored["terms"], stored["weights"].to_numpy())
         trees = GBTClassificationModel.load(f"{path}/trees")
-        return cls(base_rate, insults, lexicon, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
+        return cls(clean_score, insults, lexicon, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
 
     def _scored(self, docs: DataFrame) -> DataFrame:
         """Each `row` as a struct, where its names cannot clash with those of the models, and its `score`."""
         rows, lexicon, insults = docs.select(F.struct("*").alias("row")), self.lexicon, self.insults
         if self.trees is None:
-            return rows.withColumn("score", F.lit(self.base_rate))
+            return rows.withColumn("score", F.lit(self.clean_score))
         values = map_texts("row.text", "ARRAY<DOUBLE>", lambda: lambda texts: dense_features(texts, lexicon, insults))
         margins = _with_margin(with_computed(rows, "values", values), self.trees)
         return self.calibration.transform(margins).select("row", "score")
@@ -96,22 +113,22 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_size: int = 30_000,
-    lexicon_size: int = 50_000,
     insults: Sequence[str] = INSULTS,
     trees: int = 20,
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` has a `toxic` value in `labels`; of several, the greatest.
 
-    The model is fitted on a sample of at most `sample_size` labelled documents, and lists the
-    `lexicon_size` terms that mark toxic ones most surely.
+    The model is fitted on a sample of at most `sample_size` labelled documents. Its lexicon holds
+    every term of theirs that reaches `MIN_WEIGHT`.
     """
     examples = _examples(docs, labels, sample_size)
-    sizes = dict(examples.groupBy("label").count().collect())
+    classes = examples.groupBy("label").agg(F.count("*"), F.min("family")).collect()
+    sizes = {label: size for label, size, _ in classes}
     base_rate = sizes.get(1, 0) / max(sum(sizes.values()), 1)
-    if min(sizes.get(0, 0), sizes.get(1, 0)) < CALIBRATION_STEP:
+    if len(sizes) < 2:
         return ToxicityModel(base_rate)
 
-    *fold_lexicons, lexicon = _learn_lexicons(examples, base_rate, lexicon_size)
+    *fold_lexicons, lexicon = _learn_lexicons(examples, base_rate)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold, _, rows in _runs(batches):
@@ -125,10 +142,15 @@ def fit_toxicity_model(
     rows = materialize(ordered.sortWithinPartitions("label", "family").withColumn("calibrates", calibrates), "features")
 
     booster = GBTClassifier(maxIter=trees, maxDepth=3, maxBins=128, stepSize=0.3, minInstancesPerNode=2, seed=0)
-    fitted = booster.fit(rows.where(~F.col("calibrates")).withColumn("features", array_to_vector("values")))
-    isotonic = IsotonicRegression(featuresCol="margin", predictionCol="score")
-    calibration = isotonic.fit(_with_margin(rows.where("calibrates"), fitted))
-    return ToxicityModel(base_rate, insults, lexicon, fitted, calibration)
+    is_first = F.col("family").isin([family for _, _, family in classes])
+    fitted = booster.fit(rows.where(~F.col("calibrates") | is_first).withColumn("features", array_to_vector("values")))
+    unseen = _with_margin(rows.where(F.col("calibrates") | is_first), fitted)
+    calibration = IsotonicRegression(featuresCol="margin", predictionCol="score").fit(unseen)
+    if np.ptp(calibration.predictions.toArray()) == 0:
+        return ToxicityModel(base_rate)
+    model = ToxicityModel(base_rate, insults, lexicon, fitted, calibration)
+    (clean_score,) = model.score(examples.where("label = 0")).agg(F.percentile_approx("score", CLEAN_SHARE)).first()
+    return replace(model, clean_score=clean_score)
 
 
 def _with_margin(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
@@ -144,7 +166,7 @@ def _examples(docs: DataFrame, labels: DataFrame, sample_size: int) -> DataFrame
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size), "toxicity-labels")
-    texts = docs.select("doc_id", text_or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", text_or_empty("text").alias("text")).join(broadcast_if_few(chosen), "doc_id")
     shingles = F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, _SHINGLE_WORDS)))
     related = texts.withColumn("words", F.split("text", r"\s+")).withColumn("family", F.array_min(shingles))
     examples = related.groupBy("family", "label").agg(F.min("text").alias("text"))
@@ -161,7 +183,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Reco
             yield from ((*divmod(group, 2), rows[part]) for part in text_slices(rows["text"]))
 
 
-def _learn_lexicons(examples: DataFrame, base_rate: float, size: int) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame, base_rate: float) -> list[Lexicon]:
     """For each fold the lexicon that the other folds give, and last the lexicon of all folds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +199,7 @@ def _learn_lexicons(examples: DataFrame, base_rate: float, size: int) -> list[Le
     counts = examples.mapInArrow(count, "term STRING, fold BIGINT, uses BIGINT, toxic BIGINT")
     names = [f"without_{fold}" for fold in range(FOLDS + 1)]
     weights = counts.groupBy("term").agg(*(weight(fold).alias(name) for fold, name in enumerate(names)))
-    best = F.greatest(*names)
-    listed = weights.where(best >= MIN_WEIGHT).orderBy(best.desc(), "term").limit(size).toArrow()
+    listed = weights.where(F.greatest(*names) >= MIN_WEIGHT).toArrow().sort_by("term")
     terms, columns = listed["term"].combine_chunks().cast(pa.string()), (listed[name].to_numpy() for name in names)
     return [Lexicon(terms.filter(column >= MIN_WEIGHT), column[column >= MIN_WEIGHT]) for column in columns]
 

@@ -1,5 +1,6 @@
 """Toxicity features worked by hand, and scores on held-out texts. All insults here are made up for the tests."""
 
+import random
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from leadloom.llm import queries
 from leadloom.llm.corpus import LABEL
-from leadloom.llm.toxicity import ToxicityModel, fit_toxicity_model
+from leadloom.llm.toxicity import MIN_WEIGHT, ToxicityModel, fit_toxicity_model
 from leadloom.llm.toxicity_features import FEATURES, INSULTS, Lexicon, dense_features
 from tests.llm.support import LONG_TEXT, documents, odd_documents, prose, tuples, with_clashing_columns
 from tests.support import by_key, frame, records
@@ -76,12 +77,39 @@ def test_a_saved_model_scores_as_before(spark, model, tmp_path):
 
 
 @pytest.mark.parametrize("marks, expected", [([], 0), ([0, 0, 0, 0], 0), ([0, 0, 0, 1], 0.25)])
-def test_with_too_few_labels_every_text_gets_the_base_rate(spark, marks, expected):
+def test_with_nothing_to_learn_every_text_gets_the_base_rate(spark, marks, expected):
     docs = documents(spark, map(prose, range(len(marks))))
     fitted = fit_toxicity_model(docs, labels(spark, enumerate(marks)))
     assert by_key(fitted.score(documents(spark, ["idiot"])), "doc_id", "score") == {0: expected}
 
 
+@pytest.mark.parametrize("marks", [[1, 1, 1, 0, 0, 0, 0, 0, 0], [1, 1, 1]])
+def test_a_model_that_learnt_nothing_drops_nothing_and_says_so(spark, caplog, marks):
+    docs = documents(spark, [*map(abuse, range(3)), *map(prose, range(3, 9))])
+    fitted = fit_toxicity_model(docs, labels(spark, enumerate(marks)), trees=2)
+    assert tuples(fitted.drop_toxic(docs, 0.3)) == tuples(docs) and "clean texts score" in caplog.text
+
+
+def test_three_toxic_labels_of_nine_are_enough_where_a_feature_tells_them_apart(spark):
+    docs = documents(spark, [prose(number) + " You idiot." * (number < 3) for number in range(9)])
+    fitted = fit_toxicity_model(docs, labels(spark, [(number, int(number < 3)) for number in range(9)]), trees=2)
+    assert by_key(fitted.drop_toxic(docs, 0.3), "doc_id").keys() == set(range(3, 9))
+
+
+def test_clean_texts_stay_even_if_most_toxic_labels_look_like_them(spark):
+    docs = documents(spark, ["idiot " * (number < 20) + f"text {number}" for number in range(80)])
+    fitted = fit_toxicity_model(docs, labels(spark, [(number, int(number < 60)) for number in range(80)]), trees=2)
+    assert fitted.clean_score > 0.3 and by_key(fitted.drop_toxic(docs, 0.3), "doc_id").keys() == set(range(20, 80))
+
+
+def test_the_lexicon_holds_every_term_of_enough_weight(spark):
+    slurs = [f"grob{number}".translate(str.maketrans("0123456789", "abcdefghij")) for number in range(60_000)]
+    toxic = [" ".join(random.Random(seed).sample(slurs, len(slurs))) for seed in range(6)]
+    marks = labels(spark, [(number, int(number < len(toxic))) for number in range(36)])
+    fitted = fit_toxicity_model(documents(spark, [*toxic, *map(prose, range(30))]), marks, trees=2)
+    assert fitted.lexicon.weigh(pa.array(slurs)).min() >= MIN_WEIGHT
+
+
 def test_held_out_labels_of_the_sample_corpus(spark, data_dir, sample_texts, sample_labels):
     found = by_key(queries.toxicity_scores(spark, data_dir), "doc_id", "held_out", "score", "predicted")
     assert found.keys() == sample_texts.keys()
