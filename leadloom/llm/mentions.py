@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import regex
@@ -48,7 +48,7 @@ def clue_pattern(names: Sequence[str]) -> str:
 
 
 class MentionFinder:
-    """Finds personal data, a caller's protected `names`, and the words that may reveal them."""
+    """Finds personal data and a caller's protected `names`."""
 
     def __init__(self, names: Sequence[str]):
         self.patterns = {kind: regex.compile(pattern) for kind, pattern in PATTERNS.items()}
@@ -62,15 +62,22 @@ class MentionFinder:
                 if value := _checked_value(kind, match[0]):
                     yield Mention(kind, *match.span(), xxhash.xxh64_intdigest(f"{kind}:{value}") >> 1)
 
-    def words(self, text: str) -> Iterator[tuple[int, int]]:
-        """The start and end of every word that overlaps no mention, without the punctuation around it."""
-        taken = bytearray(len(text))
-        for _, start, end, _ in self.mentions(text):
-            taken[start:end] = b"\1" * (end - start)
-        for match in _WORD.finditer(text):
-            if taken.find(1, *match.span()) < 0 and (word := match[0].strip(PUNCTUATION)):
-                start = text.index(word, match.start())
-                yield start, start + len(word)
+
+def blanked(text: str, mentions: Iterable[Mention]) -> str:
+    """The text with spaces over its mentions. A word that touches one ends there, and no place changes."""
+    parts, done = [], 0
+    for _, start, end, _ in sorted(mentions, key=lambda mention: mention.start):
+        parts += text[done:start], " " * (end - max(start, done))
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def word_places(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of every word, without the punctuation around it."""
+    for match in _WORD.finditer(text):
+        if word := match[0].strip(PUNCTUATION):
+            start = text.index(word, match.start())
+            yield start, start + len(word)
 
 
 def _checked_value(kind: str, written: str) -> str | None:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm.vocabularies import Vocabulary
-from leadloom.llm.words import SLICE_BYTES, as_numpy, slices, text_or_empty
+from leadloom.llm.words import SLICE_BYTES, as_numpy, release_memory, slices, text_or_empty
 
 PIECE = (
     "doc_id BIGINT, start BIGINT, length BIGINT, loss_tokens BIGINT, doc_tokens BIGINT, "
@@ -135,6 +135,7 @@ def _packed(
                 first_id = pool[0].task * _SEQUENCES_PER_TASK + opened
                 yield render([[pool[member] for member in members] for members in run], first_id)
                 opened += len(run)
+        release_memory()
 
     rows = examples.select(
         F.col("doc_id").cast("bigint"),

@@ -10,8 +10,10 @@ still disclose too much. That is done to all its occurrences in every document t
 A pair counts however seldom it is seen. So that thin evidence weighs less, p(c | t) is estimated as if t
 were in a further fraction of a document, in which c is as likely as anywhere else.
 
-Documents without a mention are never changed, and those without a trace of one are not shuffled. All
-counts are summed within tasks first, so frequent entities and words need no task of their own.
+Most pairs need no counting: by the two frequencies alone, either one shared document is enough or no
+number of them can be. Only the others are listed, and entities that occur in the very same documents
+are listed as one. Counting shuffles 8-byte hashes, summed within tasks first. Documents without a
+mention are never changed, and their texts are not shuffled.
 
 A null or empty text has no spans and stays as it is. Long texts are searched whole. Every row counts
 as a document and gets its result, repeated or without an id. Spans of different kinds may overlap;
@@ -21,18 +23,29 @@ columns are ignored by `find_spans` and kept by `sanitise`. An empty table gives
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from leadloom.llm.corpus import identity
-from leadloom.llm.mentions import KINDS, TERM, Mention, MentionFinder, clue_pattern
-from leadloom.llm.words import ArrayFunction, Words, as_numpy, map_texts, plain, text_or_empty, text_slices
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from leadloom.llm.mentions import KINDS, TERM, MentionFinder, blanked, clue_pattern, word_places
+from leadloom.llm.words import (
+    ArrayFunction,
+    Words,
+    count_pairs,
+    map_slices,
+    map_texts,
+    plain,
+    spark_hashes,
+    text_or_empty,
+)
 from leadloom.operators.relational import skew_join
 from leadloom.session import materialize
 
@@ -41,8 +54,6 @@ STEM_LENGTH, ELLIPSIS = 3, "…"
 REMOVED = "[REDACTED]"
 
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, replacement: STRING>>"
-_MENTIONS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, entity: BIGINT>>"
-_TERMS = "ARRAY<STRUCT<term: STRING, stem: STRING, places: ARRAY<STRUCT<start: INT, end: INT>>>>"
 
 
 @dataclass(frozen=True)
@@ -56,156 +67,184 @@ class Policy:
     """
 
     names: tuple[str, ...] = ()
-    window: int = 10
     threshold: float = 0.9
     smoothing: float = 0.5
 
 
+class _Span(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    replacement: str
+
+
 def find_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each row's `doc_id` and `spans`: the `kind`, `start`, `end` and `replacement` of all that must go.
 
     They are sorted by start and then in the order of `KINDS`. The end is exclusive.
     """
-    rows = docs.select("doc_id", identity(docs))
-    spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
-    return skew_join(rows, _spans(docs, _suspects(docs, policy), policy), "identity").select("doc_id", spans)
+    untouched, mentioning = _divide(docs.select("doc_id", "text"), policy)
+    found = mentioning.select("row.doc_id", _from_spans(policy.names, _SPANS, lambda _, spans: spans).alias("spans"))
+    return found.union(untouched.select("doc_id", F.array().cast(_SPANS)))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The rows, with every span of `text` replaced: an entity by its kind, as in '[EMAIL]'."""
-    suspects = materialize(_suspects(docs, policy), "suspects")
-    marked = skew_join(suspects, _spans(docs, suspects, policy), "identity")
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_replace(text_or_empty("row.text"), "spans"))
-    changed = marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-    return docs.where(~_has_clue(policy)).union(changed)
+    untouched, mentioning = _divide(docs, policy)
+    rewritten = F.col("row").withField("text", _from_spans(policy.names, "STRING", _rewrite))
+    return untouched.union(mentioning.select(rewritten.alias("row")).select("row.*"))
 
 
-def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The `disclosure` of each `term` or stem about each hashed `entity` that it shares a document with."""
-    findings = _findings(_suspects(docs, policy), policy)
-    return _disclosures(_pairs(docs, findings, replace(policy, threshold=0)), policy)
+def disclosures(docs: DataFrame, entity: str, policy: Policy = Policy()) -> DataFrame:
+    """The `disclosure` of each `term` or stem that shares a document with one entity, given as it is written."""
+    mention = next(MentionFinder(policy.names).mentions(entity), None)
+    if mention is None:
+        raise ValueError("the entity is nothing that the policy protects")
+    findings = _findings(docs, policy)
+    holders = findings.where(F.array_contains("entities", mention.entity))
+    shared = holders.select(F.explode("terms").alias("term")).groupBy("term").count()
+    counted = shared.withColumn("term_hash", F.xxhash64("term")).join(_term_counts(docs, findings, policy), "term_hash")
+    disclosure = _disclosure(F.col("count"), docs.count(), policy).alias("disclosure")
+    return counted.withColumn("with_entity", F.lit(holders.count())).select("term", disclosure)
 
 
-def _has_clue(policy: Policy) -> Column:
-    return F.coalesce(F.col("text").rlike(clue_pattern(policy.names)), F.lit(False))
+def _divide(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The rows without a mention as they are, and each other `row` with the hashes of its `revealing` terms."""
+    findings, mentions_any = _findings(docs, policy), F.size("entities") > 0
+    untouched = docs.where(~_has_clue(policy)).union(findings.where(~mentions_any).select("row.*"))
+    mentioning = findings.where(mentions_any)
+    revealing = _revealing_terms(mentioning, _term_counts(docs, findings, policy), docs.count(), policy)
+    return untouched, mentioning.select("number", "row").join(revealing, "number", "left")
 
 
-def _suspects(docs: DataFrame, policy: Policy) -> DataFrame:
-    return docs.where(_has_clue(policy)).select(identity(docs), F.struct("*").alias("row"))
+def _has_clue(policy: Policy) -> Column:
+    return F.coalesce(F.col("text").rlike(clue_pattern(policy.names)), F.lit(False))
 
 
-def _findings(suspects: DataFrame, policy: Policy) -> DataFrame:
-    """The `identity`, `text` and `mentions` of each row that has any."""
+def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each `row` that may have a mention, with a unique `number`, its distinct `entities` and its distinct `terms`."""
     names = policy.names
 
     def prepare() -> ArrayFunction:
         finder = MentionFinder(names)
-        list_type = pa.list_(pa.struct(zip(Mention._fields, (pa.string(), pa.int32(), pa.int32(), pa.int64()))))
-        return lambda texts: pa.array([list(finder.mentions(text)) for text in texts.to_pylist()], list_type)
 
-    mentions = map_texts("row.text", _MENTIONS, prepare).alias("mentions")
-    return materialize(suspects.select("identity", "row.text", mentions), "findings").where(F.size("mentions") > 0)
+        def find(texts: pa.Array) -> pa.Array:
+            found = [(text, list(finder.mentions(text))) for text in texts.to_pylist()]
+            entities = [list({mention.entity for mention in mentions}) for _, mentions in found]
+            terms = _distinct_terms(pa.array([blanked(text, mentions) for text, mentions in found], pa.string()))
+            columns = pa.array(entities, pa.list_(pa.int64())), terms.as_lists()
+            return pa.StructArray.from_arrays(columns, ["entities", "terms"])
 
+        return find
 
-def _terms(text: str, names: tuple[str, ...]) -> Column:
-    """Each distinct `term` of a text, with its `stem` and `places`. Each stem is listed too, without places."""
+    found = map_texts("row.text", "entities ARRAY<BIGINT>, terms ARRAY<STRING>", prepare)
+    rows = docs.where(_has_clue(policy)).select(F.struct("*").alias("row")).withColumn("found", found)
+    return materialize(rows.select(F.monotonically_increasing_id().alias("number"), "row", "found.*"), "findings")
 
-    def prepare() -> ArrayFunction:
-        finder = MentionFinder(names)
-        place_type = pa.struct({"start": pa.int32(), "end": pa.int32()})
-        list_type = pa.list_(pa.struct({"term": pa.string(), "stem": pa.string(), "places": pa.list_(place_type)}))
-
-        def terms_of(text: str) -> pa.Array:
-            words, places = list(finder.words(text)), {}
-            terms = plain(pa.array([text[start:end] for start, end in words], pa.string()))
-            for term, stem, place in zip(as_numpy(terms), as_numpy(_stems(terms)), words):
-                places.setdefault((term, stem), []).append(place)
-                places[stem, stem] = []
-            return pa.array([[(*key, found) for key, found in places.items()]], list_type)
-
-        return lambda texts: pa.concat_arrays([terms_of(text) for text in texts.to_pylist()])
 
-    return map_texts(text, _TERMS, prepare)
+def _distinct_terms(texts: pa.Array) -> Words:
+    """The plain words of each text and their stems, each once."""
+    words = Words.split(texts)
+    terms = words.renamed(plain(words.vocabulary))
+    owners, codes, _ = terms.frequencies()
+    lettered = pc.binary_length(terms.vocabulary).to_numpy()[codes] > 0
+    owners, codes, stems = owners[lettered], codes[lettered], _stems(terms.vocabulary).dictionary_encode()
+    stem_codes = stems.indices.to_numpy()[codes] + len(terms.vocabulary)
+    owners, codes, _ = count_pairs(np.tile(owners, 2), np.concatenate([codes, stem_codes]))
+    return Words(pa.concat_arrays([terms.vocabulary, stems.dictionary]), codes, owners, len(texts))
 
 
 def _stems(terms: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, STEM_LENGTH), ELLIPSIS, "")
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of texts, how many hold each term and each stem."""
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            words = Words.split(batch["text"][part])
-            terms = words.renamed(plain(words.vocabulary))
-            for kind in (terms, terms.renamed(_stems(terms.vocabulary))):
-                counts = np.bincount(kind.frequencies()[1], minlength=len(kind.vocabulary))
-                yield pa.record_batch({"term": kind.vocabulary, "documents": counts})
-
-
-def _pairs(docs: DataFrame, findings: DataFrame, policy: Policy) -> DataFrame:
-    """Each `entity` of each row, and its `prior` p(c), with each term or stem of the row that could reveal it."""
-    total = docs.count()
-    mentioned = findings.select("identity", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    priors = mentioned.groupBy("entity").agg((F.count("*") / total).alias("prior"))
-    entities = skew_join(mentioned, priors, "entity", "inner").groupBy("identity")
-    entities = materialize(entities.agg(F.collect_set(F.struct("entity", "prior")).alias("entities")), "entities")
-
-    term_hash = F.xxhash64("term").alias("term_hash")
-    counts = docs.select(text_or_empty("text").alias("text")).mapInArrow(_count_terms, "term STRING, documents BIGINT")
-    counts = counts.groupBy(term_hash).agg(F.sum("documents").alias("with_term"))
-
-    # A term discloses no more than it carries itself. One in more documents than this stays below the
-    # threshold even if it is in all of the entity's, so leaving it unpaired changes no span.
-    bound = F.ceil((total + policy.smoothing) * F.pow(F.array_max("entities.prior"), policy.threshold)).alias("bound")
-    texts = skew_join(findings, entities.select("identity", bound), "identity", "inner")
-    terms = texts.select("identity", "bound", F.inline(_terms("text", policy.names))).select("*", term_hash)
-    terms = skew_join(terms, counts, "term_hash", "inner").where(F.col("with_term") <= F.col("bound"))
-    paired = skew_join(terms, entities, "identity", "inner")
-    return paired.select("identity", "term", "stem", "places", "with_term", F.inline("entities"))
-
-
-def _disclosures(pairs: DataFrame, policy: Policy) -> DataFrame:
-    counted, prior = pairs.groupBy("entity", "term", "prior", "with_term").count(), F.col("prior")
-    given_term = (F.col("count") + policy.smoothing * prior) / (F.col("with_term") + policy.smoothing)
-    information, mutual_information = -F.log(prior), F.log(given_term / prior)
-    return counted.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
-
-
-def _spans(docs: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
-    """The `identity` and `spans` of each document that has any."""
-    findings = _findings(suspects, policy)
-    pairs = materialize(_pairs(docs, findings, policy), "co-occurrences")
-    revealing = _disclosures(pairs, policy).where(F.col("disclosure") >= policy.threshold)
-    revealing = materialize(revealing, "revealing-terms")
-
-    mentions = findings.select("identity", F.inline("mentions"))
-    mentions = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    stems = pairs.join(revealing, ["entity", "term"], "semi").groupBy("identity", "stem")
-    # A stem that reveals any entity of the document is among its own terms.
-    safe_stem = F.bool_and(F.col("term") != F.col("stem")).alias("safe_stem")
-    stems = stems.agg(safe_stem, F.collect_set(F.struct("term", "places")).alias("terms"))
-    replacement = F.when(F.col("safe_stem") & (F.length("term") > STEM_LENGTH), F.col("stem")).otherwise(REMOVED)
-    terms = stems.select("*", F.inline("terms"))
-    terms = terms.select("identity", F.lit(TERM).alias("kind"), F.inline("places"), replacement.alias("replacement"))
-
-    span = F.struct("kind", "start", "end", "replacement").alias("span")
-    sortable = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), span).alias("item")
-    items = mentions.select("identity", sortable).union(terms.select("identity", sortable))
-    return items.groupBy("identity").agg(F.sort_array(F.collect_set("item"))["span"].alias("spans"))
-
-
-def _replace(text: Column, spans: str) -> Column:
-    def rewrite(text: str, spans: list[dict] | None) -> str:
-        parts, done = [], 0
-        for span in spans or ():
-            if span["start"] >= done:
-                parts += (text[done : span["start"]], span["replacement"])
-            done = max(done, span["end"])
-        return "".join([*parts, text[done:]])
-
-    @F.arrow_udf("STRING")
-    def replaced(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(rewrite, texts.to_pylist(), spans.to_pylist()), pa.string())
-
-    return replaced(text, spans)
+def _term_counts(docs: DataFrame, findings: DataFrame, policy: Policy) -> DataFrame:
+    """For each `term_hash`, the number of documents `with_term`."""
+
+    def count(texts: pa.Array) -> pa.RecordBatch:
+        terms = _distinct_terms(texts)
+        holders = np.bincount(terms.codes, minlength=len(terms.vocabulary))
+        return pa.record_batch({"term": terms.vocabulary, "documents": holders})
+
+    counts = map_slices(docs.where(~_has_clue(policy)), "term STRING, documents BIGINT", count)
+    counts = counts.union(findings.select(F.explode("terms"), F.lit(1)))
+    return counts.groupBy(F.xxhash64("term").alias("term_hash")).agg(F.sum("documents").alias("with_term"))
+
+
+def _entity_classes(findings: DataFrame) -> DataFrame:
+    """For each document `number` and frequency `with_entity`, the `classes` of its entities of that frequency.
+
+    A class is the hash of a set of documents. The entities that occur in just those have equal disclosures.
+    """
+    mentioned = findings.select("number", F.explode("entities").alias("entity"))
+    sets = F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("number")).alias("class")
+    classed = skew_join(mentioned, mentioned.groupBy("entity").agg(*sets), "entity", "inner")
+    return classed.groupBy("number", "with_entity").agg(F.collect_set("class").alias("classes"))
+
+
+def _disclosure(together: Column, total: int, policy: Policy) -> Column:
+    """PMI / IC, given how many of all documents hold both, and the columns `with_entity` and `with_term`."""
+    prior = F.col("with_entity") / total
+    given_term = (together + policy.smoothing * prior) / (F.col("with_term") + policy.smoothing)
+    return F.try_divide(F.log(given_term / prior), -F.log(prior))
+
+
+def _revealing_terms(findings: DataFrame, term_counts: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """For each document `number`, the hashes of the terms and stems that are `revealing` of any of its entities."""
+
+    def reveals(together: Column) -> Column:
+        return _disclosure(together, total, policy) >= policy.threshold
+
+    terms = findings.select("number", F.explode(F.transform("terms", lambda term: F.xxhash64(term))).alias("term_hash"))
+    met = skew_join(terms, term_counts, "term_hash", "inner").join(_entity_classes(findings), "number")
+    possible = met.where(reveals(F.least("with_entity", "with_term")))
+    undecided = F.explode_outer(F.when(~reveals(F.lit(1)), F.col("classes")))
+    pairs = materialize(possible.withColumn("class", undecided).drop("classes"), "co-occurrences")
+
+    certain, open_pairs = pairs.where(F.col("class").isNull()), pairs.where(F.col("class").isNotNull())
+    counted = open_pairs.groupBy("class", "term_hash", "with_entity", "with_term").count()
+    confirmed = open_pairs.join(counted.where(reveals(F.col("count"))), ["class", "term_hash"], "semi")
+    return certain.unionByName(confirmed).groupBy("number").agg(F.collect_set("term_hash").alias("revealing"))
+
+
+def _from_spans(names: tuple[str, ...], result_type: str, finish: Callable[[str, list[_Span]], object]) -> Column:
+    """What `finish` makes of the text of a `row` and its sorted spans, given its `revealing` terms."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    @F.arrow_udf(result_type)
+    def locate(texts: pa.Array, revealing: pa.Array) -> pa.Array:
+        finder = MentionFinder(names)
+        rows = ((text.as_py(), hashes.as_py()) for text, hashes in zip(texts, revealing))
+        return pa.array([finish(text, _spans(text, finder, hashes)) for text, hashes in rows], arrow_type)
+
+    return locate(text_or_empty("row.text"), "revealing")
+
+
+def _spans(text: str, finder: MentionFinder, revealing: list[int] | None) -> list[_Span]:
+    mentions = list(finder.mentions(text))
+    spans = [_Span(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in mentions]
+    if revealing:
+        spans += _term_spans(blanked(text, mentions), revealing)
+    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
+
+
+def _term_spans(text: str, revealing: list[int]) -> Iterator[_Span]:
+    places = list(word_places(text))
+    coded = plain(pa.array([text[start:end] for start, end in places], pa.string())).dictionary_encode()
+    codes = np.flatnonzero(np.isin(spark_hashes(coded.dictionary), revealing))
+    terms = coded.dictionary.take(codes)
+    stems = _stems(terms)
+    stem_is_safe = ~np.isin(spark_hashes(stems), revealing) & (pc.utf8_length(terms).to_numpy() > STEM_LENGTH)
+    replacements = dict(zip(codes.tolist(), pc.if_else(stem_is_safe, stems, REMOVED).to_pylist()))
+    for place, code in zip(places, coded.indices.to_numpy().tolist()):
+        if code in replacements:
+            yield _Span(TERM, *place, replacements[code])
+
+
+def _rewrite(text: str, spans: list[_Span]) -> str:
+    parts, done = [], 0
+    for span in spans:
+        if span.start >= done:
+            parts += text[done : span.start], span.replacement
+        done = max(done, span.end)
+    return "".join([*parts, text[done:]])

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How much text a task works on at once. Its arrays then take some tens of times as much memory.
@@ -24,6 +24,8 @@ SLICE_BYTES = 4 << 20
 # What is stripped from both ends of a word to get its plain form.
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„–—…"
 
+_SPARK_HASH_SEED = 42
+
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
@@ -46,6 +48,21 @@ def map_texts(text: Column | str, result_type: str, prepare: Callable[[], ArrayF
     return per_text(text_or_empty(text))
 
 
+def map_slices(docs: DataFrame, schema: str, summarise: Callable[[pa.Array], pa.RecordBatch]) -> DataFrame:
+    """The rows that `summarise` makes of each slice of the table's `text`, null counting as empty."""
+
+    def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (summarise(batch["text"][part]) for batch in batches for part in text_slices(batch["text"]))
+
+    return docs.select(text_or_empty("text").alias("text")).mapInArrow(per_slice, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep that task's peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of items whose sizes add up to less than `limit` plus their last item."""
     runs = (np.cumsum(sizes) - sizes) // limit
@@ -91,6 +108,12 @@ def hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, as_numpy(words.cast(pa.binary()))), np.uint64, len(words))
 
 
+def spark_hashes(words: pa.Array) -> np.ndarray:
+    """What Spark's `xxhash64` gives for each word."""
+    digests = map(xxhash.xxh64_intdigest, as_numpy(words.cast(pa.binary())), repeat(_SPARK_HASH_SEED))
+    return np.fromiter(digests, np.uint64, len(words)).view(np.int64)
+
+
 class Words(NamedTuple):
     """The words of some texts, in reading order. Word i is `vocabulary[codes[i]]`, in text `owners[i]`."""
 
@@ -121,6 +144,11 @@ class Words(NamedTuple):
         """For each text, the sum of a value of its words; by default their number."""
         return np.bincount(self.owners, per_word, self.texts)
 
+    def as_lists(self) -> pa.ListArray:
+        """The words of each text."""
+        offsets = np.searchsorted(self.owners, np.arange(self.texts + 1))
+        return pa.ListArray.from_arrays(offsets, self.vocabulary.take(self.codes))
+
     def frequencies(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the code and the count of each distinct word of each text, in order of text."""
         return count_pairs(self.owners, self.codes)

@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadloom.llm import queries
-from leadloom.llm.mentions import MentionFinder, clue_pattern
+from leadloom.llm import pii, queries
+from leadloom.llm.mentions import MentionFinder, blanked, clue_pattern, word_places
 from leadloom.llm.pii import Policy, disclosures, find_spans, sanitise
 from leadloom.llm.words import PUNCTUATION
+from leadloom.session import materialize
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, tuples, with_clashing_columns
 from tests.support import by_key, records
 
@@ -40,9 +41,8 @@ def plain_spans(text):
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
 
 
-def about(found, written):
-    [mention] = MentionFinder(()).mentions(written)
-    return by_key(found.where(found.entity == mention.entity), "term", "disclosure")
+def about(docs, written, policy=Policy()):
+    return by_key(disclosures(docs, written, policy), "term", "disclosure")
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
@@ -50,26 +50,30 @@ def about(found, written):
 def test_mentions_are_those_of_the_plain_patterns_and_each_leaves_a_clue(text):
     assert [mention[:3] for mention in MentionFinder(()).mentions(text)] == plain_spans(text)
     assert re.search(clue_pattern(()), text) or not plain_spans(text)
+    taken = {place for _, start, end in plain_spans(text) for place in range(start, end)}
+    expected = "".join(" " if place in taken else character for place, character in enumerate(text))
+    assert blanked(text, MentionFinder(()).mentions(text)) == expected
 
 
 def test_endless_runs_take_linear_time():
     started = time.process_time()
     for run in ("a" * 300_000 + "@", "1" * 300_000 + ".1.1", "1" * 300_000 + ".1.1.1", "+1" + " " * 300_000):
         assert list(MentionFinder(()).mentions(run)) == []
-        assert len(list(MentionFinder(()).words(run))) == 1
+        assert len(list(word_places(run))) == 1
     assert time.process_time() - started < 5
 
 
 def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     beside = ["the Zorblat surgeon, ann@x.example", "ANN@x.example is the surgeon of Zorblat!", "once bo@x.example the"]
     docs = documents(spark, [*beside, *["the surface"] * 13])
-    found = disclosures(docs, Policy(smoothing=0))
-    assert about(found, "ann@x.example") == pytest.approx(
+    unsmoothed = Policy(smoothing=0)
+    assert about(docs, "ann@x.example", unsmoothed) == pytest.approx(
         {"zorblat": 1, "zor…": 1, "surgeon": 1, "sur…": math.log(16 / 15) / math.log(8), "the": 0, "the…": 0}
         | dict.fromkeys(["is", "is…", "of", "of…"], 1)
     )
-    assert about(found, "bo@x.example") == pytest.approx({"once": 1, "onc…": 1, "the": 0, "the…": 0})
-    assert found.count() == 14
+    assert about(docs, "bo@x.example", unsmoothed) == pytest.approx({"once": 1, "onc…": 1, "the": 0, "the…": 0})
+    with pytest.raises(ValueError, match="protects"):
+        disclosures(docs, "surgeon")
     assert list(by_key(sanitise(docs).orderBy("doc_id"), "doc_id", "text").values()) == [
         "the [REDACTED] sur…, [EMAIL]",
         "[EMAIL] is the sur… of [REDACTED]!",
@@ -83,9 +87,32 @@ def test_a_term_that_discloses_an_entity_of_a_single_document_is_sanitised(spark
     assert by_key(sanitise(docs), "doc_id", "text")[0] == "the sur… [REDACTED], [EMAIL]"
 
 
+def test_a_word_that_touches_a_mention_is_a_term_up_to_there(spark):
+    docs = documents(spark, ["Zorblatt<z@host.example>the", *["the"] * 99])
+    assert by_key(sanitise(docs), "doc_id", "text")[0] == "[REDACTED]<[EMAIL]>the"
+
+
+@pytest.mark.parametrize("mentioned_elsewhere", [False, True])
+def test_an_address_list_makes_rows_in_proportion_to_its_length(spark, monkeypatch, mentioned_elsewhere):
+    sizes = {}
+
+    def materialize_and_count(rows, label):
+        stored = materialize(rows, label)
+        sizes[label] = stored.count()
+        return stored
+
+    monkeypatch.setattr(pii, "materialize", materialize_and_count)
+    addresses = [f"user{number}@x.example" for number in range(20_000)]
+    listing = "\n".join(f"Name{number} {address}" for number, address in enumerate(addresses))
+    docs = documents(spark, [listing, *(addresses if mentioned_elsewhere else []), *["the"] * 99])
+    masked = sanitise(docs).where("doc_id = 0")
+    assert by_key(masked, "doc_id", "text") == {0: "\n".join(["[REDACTED] [EMAIL]"] * len(addresses))}
+    assert sizes["co-occurrences"] <= 2 * len(addresses)
+
+
 def test_thin_evidence_weighs_less(spark):
     docs = documents(spark, ["once often ann@x.example", *["often ann@x.example"] * 3, *["filler"] * 12])
-    found = about(disclosures(docs), "ann@x.example")
+    found = about(docs, "ann@x.example")
     assert [found["once"], found["often"]] == pytest.approx([math.log(3, 4), math.log(11 / 3, 4)])
 
 
@@ -106,7 +133,7 @@ def test_a_term_of_a_common_entity_goes_beside_a_rare_one_and_stays_without_its_
 def test_the_policy_sets_names_threshold_and_smoothing(spark):
     docs = documents(spark, ["far near Ann Lée", "far near ANN LÉE", "near Ann Léeway", *["filler"] * 13])
     for threshold, expected in ((0.9, "[REDACTED] near [NAME]"), (0.8, "[REDACTED] [REDACTED] [NAME]")):
-        policy = Policy(("ann lée",), threshold=threshold, smoothing=0)
+        policy = Policy(("ann lée",), threshold, smoothing=0)
         texts = by_key(sanitise(docs, policy), "doc_id", "text")
         assert [texts[number] for number in range(3)] == [expected, expected, "near Ann Léeway"]
 
@@ -149,11 +176,13 @@ def test_spans_of_the_sample_corpus(spark, data_dir, sample_texts):
 def test_term_spans_of_the_sample_corpus_are_those_of_a_plain_count_of_all_pairs(spark, data_dir, sample_texts):
     with_term, with_entity, together, mentioning = Counter(), Counter(), Counter(), {}
     for doc_id, text in sample_texts.items():
-        words = {match: match[0].strip(PUNCTUATION) for match in re.finditer(r"\S+", text, re.ASCII)}
+        mentions, rest = list(MentionFinder(()).mentions(text)), text
+        for _, start, end, _ in mentions:
+            rest = rest[:start] + " " * (end - start) + rest[end:]
+        words = {match: match[0].strip(PUNCTUATION) for match in re.finditer(r"\S+", rest, re.ASCII)}
         with_term.update({word.lower() for word in words.values()})
-        if mentions := list(MentionFinder(()).mentions(text)):
-            taken = {place for mention in mentions for place in range(mention.start, mention.end)}
-            free = {match: word for match, word in words.items() if word and taken.isdisjoint(range(*match.span()))}
+        if mentions:
+            free = {match: word for match, word in words.items() if word}
             entities = {mention.entity for mention in mentions}
             with_entity.update(entities)
             together.update({(entity, word.lower()) for entity in entities for word in free.values()})
