@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns of `documents`; any others are left behind. A null text counts as empty,
 long texts are handled whole, and an empty table passes through every stage.
+
+Unless the session has a size for Arrow batches, the stages give it a small one. That changes no result.
 """
 
 from __future__ import annotations
@@ -15,11 +17,19 @@ from leadloom.llm.corpus import DOCUMENT_COLUMNS, read_documents
 from leadloom.llm.exact_dedup import drop_copies
 from leadloom.llm.pii import sanitise
 from leadloom.llm.simhash import drop_near_copies
-from leadloom.session import materialize
+from leadloom.session import scratch_path, scratch_scope
+from leadloom.sources import filesystem
+
+# Under Spark's default of 64 MB, the JVM and the Python workers each keep several such buffers from stage to stage.
+ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model of the folder's labelled documents finds toxic. Repeated rows fare alike."""
+    """Drop the rows that a model of the folder's labelled documents finds toxic. Repeated rows fare alike.
+
+    If the labels are too few or too one-sided to learn from, every row stays and a warning is logged.
+    """
+    _use_small_batches(spark)
     return recipe.toxicity_model(spark, sf_dir).drop_toxic(docs.select(DOCUMENT_COLUMNS), recipe.TOXICITY_THRESHOLD)
 
 
@@ -30,11 +40,13 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of linked SimHash fingerprints: the smallest id, a missing one last."""
+    _use_small_batches(spark)
     return drop_near_copies(docs.select(DOCUMENT_COLUMNS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the terms that reveal it. Every row stays, and `n_chars` follows a changed text."""
+    _use_small_batches(spark)
     masked = sanitise(docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("length_before")))
     n_chars = F.when(F.length("text") != F.col("length_before"), F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
@@ -42,6 +54,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeated or without an id, and return the pieces with their ids and a checksum of them."""
+    _use_small_batches(spark)
     return recipe.training_sequences(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -55,8 +68,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's `documents`. Each result is written as Parquet and read back for the next."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to a folder's `documents`. Each result is written as Parquet and read back for the next.
+
+    A stage's intermediate tables, and the result of the stage before it, are removed once it has been written.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_path(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/rows")
+        if previous:
+            filesystem.remove_own(spark, previous)
+        docs, previous = spark.read.schema(result.schema).parquet(filesystem.escape_glob(f"{folder}/rows")), folder
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
