@@ -5,7 +5,8 @@ of a text is the sum over all ways to cut it into pieces, so no language suffers
 that was made for another. The probabilities are learnt by expectation-maximisation.
 
 Texts are lower-cased and cut where no piece could span. The likelihood is then exactly the product
-over the parts, and each distinct part is worked out once.
+over the parts, and each distinct part is worked out once. A language lists only the pieces that it uses,
+and languages are scored a block at a time, so there may be any number of them.
 
 A text that is null or has no letter is 'und' with score 0, as is every text if nothing could be
 learnt. Long texts count whole, and a tie goes to the language that sorts first. Rows without a
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +26,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm.corpus import sample
-from leadloom.llm.lattice import Lattice, Pieces
+from leadloom.llm.lattice import Lattice, Pieces, run_log_likelihoods
 from leadloom.llm.parameters import read_parameters, write_parameters
 from leadloom.llm.vocabularies import Vocabulary
 from leadloom.llm.words import ArrayFunction, WordCache, as_numpy, cut, map_texts, slices
+from leadloom.operators.relational import broadcast_if_few
 from leadloom.session import materialize
 
 UNDETERMINED = "und"
 
-# The model, which every task holds, takes four bytes per language and piece.
-MAX_LANGUAGES = 500
+# The probabilities of so many languages are laid out in full at a time.
+LANGUAGES_PER_BLOCK = 32
+
+# A longer part is scored by itself. In training it is cut to this length, though none of it is left out.
+LONG_PART_BYTES = 4096
 
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 SMOOTHING = 0.01
@@ -43,15 +49,39 @@ _LATTICE_CELLS = 1 << 19
 _PREDICTION = "lang STRING, score DOUBLE"
 
 
+class Unigrams(NamedTuple):
+    """The `shares` of the pieces that languages use. A cell is a language times `size` plus a piece, in order."""
+
+    size: int
+    cells: np.ndarray
+    shares: np.ndarray
+
+    def log_probabilities(self, cells: np.ndarray) -> np.ndarray:
+        """The smoothed log probability of each given cell."""
+        places = np.searchsorted(self.cells, cells).clip(max=len(self.cells) - 1)
+        return self._smoothed(self.shares[places] * (self.cells[places] == cells))
+
+    def block(self, first: int, stop: int) -> np.ndarray:
+        """The smoothed log probability of each piece (row) in a range of languages (columns)."""
+        listed = slice(*np.searchsorted(self.cells, [first * self.size, stop * self.size]))
+        languages, pieces = np.divmod(self.cells[listed], self.size)
+        block = np.full((self.size, stop - first), self._smoothed(np.zeros(1)))
+        block[pieces, languages - first] = self._smoothed(self.shares[listed])
+        return block
+
+    def _smoothed(self, shares: np.ndarray) -> np.ndarray:
+        return np.log((1 - SMOOTHING) * shares + SMOOTHING / self.size).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Languages with their `log_priors`, and the `log_probabilities` of each piece (row) in each."""
+    """Languages with their `log_priors` and their `unigrams`."""
 
     vocabulary_version: str
     pieces: Pieces
     languages: tuple[str, ...]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    unigrams: Unigrams
 
     def identify(self, text: Column | str) -> Column:
         """A struct of a text's likeliest `lang` and its posterior probability as `score`."""
@@ -67,7 +97,8 @@ class LanguageIdentifier:
             vocabulary_version=pa.array([self.vocabulary_version]),
             languages=pa.array(self.languages, pa.string()),
             log_priors=pa.array(self.log_priors),
-            log_probabilities=pa.array(self.log_probabilities.ravel()),
+            cells=pa.array(self.unigrams.cells),
+            shares=pa.array(self.unigrams.shares),
         )
 
     @classmethod
@@ -77,8 +108,8 @@ class LanguageIdentifier:
         if (version := stored["vocabulary_version"][0].as_py()) != vocabulary.version:
             raise ValueError(f"the identifier was fitted over {version}, not {vocabulary.version}")
         pieces, languages = Pieces(list(vocabulary.ranks())), tuple(stored["languages"].to_pylist())
-        log_probabilities = stored["log_probabilities"].to_numpy().reshape(pieces.size, len(languages))
-        return cls(version, pieces, languages, stored["log_priors"].to_numpy(), log_probabilities)
+        unigrams = Unigrams(pieces.size, stored["cells"].to_numpy(), stored["shares"].to_numpy())
+        return cls(version, pieces, languages, stored["log_priors"].to_numpy(), unigrams)
 
     def _predictor(self) -> ArrayFunction:
         count, names = len(self.languages), np.array(self.languages, object)
@@ -96,14 +127,23 @@ class LanguageIdentifier:
             languages = pa.array(np.where(lettered, names[scores.argmax(axis=1)], UNDETERMINED), pa.string())
             return pa.StructArray.from_arrays([languages, posteriors * lettered], ["lang", "score"])
 
-        return predict
+        def predict_in_runs(texts: pa.Array) -> pa.Array:
+            runs = slices(np.full(len(texts), count), _LATTICE_CELLS)
+            return pa.concat_arrays([predict(texts[run]) for run in runs])
+
+        return predict_in_runs
 
     def _log_likelihoods(self, parts: pa.Array) -> pa.Array:
-        count = len(self.languages)
-        results = np.empty((len(parts), count), np.float32)
-        for some in slices(pc.binary_length(parts).to_numpy(), _LATTICE_CELLS // max(count, 4)):
-            lattice = Lattice(parts[some], self.pieces)
-            results[some] = lattice.log_likelihoods(self.log_probabilities.take(lattice.piece, axis=0))
+        count, sizes = len(self.languages), pc.binary_length(parts).to_numpy()
+        results, short = np.empty((len(parts), count), np.float32), np.flatnonzero(sizes <= LONG_PART_BYTES)
+        for first in range(0, count, LANGUAGES_PER_BLOCK):
+            stop = min(first + LANGUAGES_PER_BLOCK, count)
+            block = self.unigrams.block(first, stop)
+            for some in slices(sizes[short], _LATTICE_CELLS // max(stop - first, 4)):
+                lattice = Lattice(parts.take(short[some]), self.pieces)
+                results[short[some], first:stop] = lattice.log_likelihoods(block.take(lattice.piece, axis=0))
+            for place in np.flatnonzero(sizes > LONG_PART_BYTES):
+                results[place, first:stop] = run_log_likelihoods(parts[place].as_py(), self.pieces, block)
         return pa.FixedSizeListArray.from_arrays(results.ravel(), count)
 
 
@@ -117,22 +157,20 @@ def fit_language_identifier(
     """
     pieces = Pieces(list(vocabulary.ranks()))
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    log_probabilities = np.full((pieces.size, len(sizes)), -np.log(pieces.size), np.float32)
-    if sizes:
-        numbered = labelled.withColumn("language", F.array_position(F.lit(list(sizes)), F.col("lang")) - 1)
-        share = F.get(F.lit([docs_per_language / size for size in sizes.values()]), F.col("language").cast("int"))
+    languages = labelled.groupBy("lang").count().toArrow().sort_by("lang")
+    sizes, unigrams = languages["count"].to_numpy(), Unigrams(pieces.size, np.zeros(0, np.int64), np.zeros(0))
+    if len(languages):
+        numbers = docs.sparkSession.createDataFrame(languages.append_column("language", [np.arange(len(sizes))]))
+        chosen = sample(labelled.join(broadcast_if_few(numbers), "lang"), docs_per_language / F.col("count"))
         parts = map_texts("text", "ARRAY<BINARY>", lambda: lambda texts: _parts(texts, pieces))
-        occurrences = sample(numbered, share).select("language", F.explode(parts).alias("part"))
-        counts = materialize(occurrences.groupBy("language", "part").count(), "language-parts")
+        counts = chosen.select("language", F.explode(parts).alias("part")).groupBy("language", "part").count()
+        starts = F.explode(F.sequence(F.lit(1), F.octet_length("part"), F.lit(LONG_PART_BYTES)))
+        bounded = counts.withColumn("start", starts).withColumn("part", F.substring("part", "start", LONG_PART_BYTES))
+        counts = materialize(bounded.drop("start"), "language-parts")
         for _ in range(iterations):
-            uses = _expected_uses(counts, pieces, log_probabilities)
-            shares = uses / np.maximum(uses.sum(axis=0), 1)
-            log_probabilities = np.log((1 - SMOOTHING) * shares + SMOOTHING / pieces.size).astype(np.float32)
-    log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-    return LanguageIdentifier(vocabulary.version, pieces, tuple(sizes), log_priors, log_probabilities)
+            unigrams = _refined(unigrams, counts, pieces)
+    names = tuple(languages["lang"].to_pylist())
+    return LanguageIdentifier(vocabulary.version, pieces, names, np.log(sizes / sizes.sum()), unigrams)
 
 
 def _parts(texts: pa.Array, pieces: Pieces) -> pa.ListArray:
@@ -140,20 +178,21 @@ def _parts(texts: pa.Array, pieces: Pieces) -> pa.ListArray:
     return cut(pc.binary_replace_slice(pc.utf8_lower(texts), 0, 0, " "), pieces.borders)
 
 
-def _expected_uses(counts: DataFrame, pieces: Pieces, log_probabilities: np.ndarray) -> np.ndarray:
-    """How often each piece is expected to be used in each language, under the given probabilities."""
-    shape, weights = log_probabilities.shape, log_probabilities.ravel()
+def _refined(unigrams: Unigrams, counts: DataFrame, pieces: Pieces) -> Unigrams:
+    """Each piece's share of the uses that are expected under the given unigrams, or at first under even ones."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(len(weights))
         for batch in batches:
             for some in slices(pc.binary_length(batch["part"]).to_numpy(), _LATTICE_CELLS // 4):
                 lattice = Lattice(batch["part"][some], pieces)
                 language, count = (batch[name].to_numpy()[some][lattice.word] for name in ("language", "count"))
-                cells = np.ravel_multi_index((lattice.piece, language), shape)
-                np.add.at(uses, cells, count * lattice.arc_shares(weights[cells]))
-        cells = np.flatnonzero(uses)
-        yield pa.record_batch({"cell": cells, "uses": uses[cells]})
+                cells, places = np.unique(language * pieces.size + lattice.piece, return_inverse=True)
+                even = np.full(len(cells), -np.log(pieces.size))
+                weights = unigrams.log_probabilities(cells) if unigrams.cells.size else even
+                uses = np.bincount(places, count * lattice.arc_shares(weights[places]))
+                yield pa.record_batch({"cell": cells, "uses": uses})
 
     totals = counts.mapInArrow(expect, "cell BIGINT, uses DOUBLE").groupBy("cell").sum("uses").toArrow()
-    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(weights)).reshape(shape)
+    cells, uses = (column.to_numpy() for column in totals.sort_by("cell").columns)
+    languages = cells // pieces.size
+    return Unigrams(pieces.size, cells, uses / np.bincount(languages, uses)[languages])

@@ -11,12 +11,14 @@ import pyarrow.compute as pc
 
 from leadloom.llm.words import flat_bytes
 
+_WINDOW_BYTES = 2048
+
 
 class Pieces:
     """A vocabulary that holds every single byte, as a trie with one pair of arrays per level."""
 
     def __init__(self, pieces: Sequence[bytes]):
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), max(map(len, pieces))
         self._levels: list[tuple[pa.Array, np.ndarray]] = []
         self._joined = np.zeros(1 << 16, bool)
         self._joined[[first << 8 | second for piece in pieces for first, second in pairwise(piece)]] = True
@@ -85,3 +87,26 @@ class Lattice:
             arriving = totals.take(source[start:stop], axis=0) + weights[start:stop]
             totals[reached] = np.logaddexp(totals.take(reached, axis=0), arriving)
         return totals
+
+
+def run_log_likelihoods(run: bytes, pieces: Pieces, log_probabilities: np.ndarray) -> np.ndarray:
+    """What a `Lattice` gives for one very long word, per column of the pieces' `log_probabilities`.
+
+    Alone in a lattice it would take a step per arc, and memory for all. Here a step is all arcs into one
+    state, and only a window of the states is kept.
+    """
+    data, columns = np.frombuffer(run, np.uint8), log_probabilities.shape[1]
+    totals = np.full((pieces.longest, columns), -np.inf)
+    totals[-1] = 0
+    for done in range(0, len(data), _WINDOW_BYTES):
+        overlap = min(done, pieces.longest)
+        window = data[done - overlap : done + _WINDOW_BYTES]
+        arcs = np.hstack(list(pieces.matches(window, len(window) - np.arange(len(window)))))
+        starts, lengths, numbers = arcs[:, arcs[0] + arcs[1] > overlap]
+        reach = int(lengths.max())
+        incoming = np.full((len(window) - overlap, reach, columns), -np.inf)
+        incoming[starts + lengths - overlap - 1, reach - lengths] = log_probabilities[numbers]
+        totals = np.vstack([totals[-pieces.longest :], np.empty((len(incoming), columns))])
+        for state, weights in enumerate(incoming, pieces.longest):
+            totals[state] = np.logaddexp.reduce(totals[state - reach : state] + weights)
+    return totals[-1]

@@ -1,14 +1,17 @@
 """The forward algorithm against listing all segmentations, and language identification on held-out texts."""
 
 import math
+import random
+import string
+import time
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from leadloom.llm import language, queries, recipe
+from leadloom.llm import queries, recipe
 from leadloom.llm.language import LanguageIdentifier, fit_language_identifier
-from leadloom.llm.lattice import Lattice, Pieces
+from leadloom.llm.lattice import Lattice, Pieces, run_log_likelihoods
 from leadloom.llm.vocabularies import Vocabulary
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import evaluate, records
@@ -48,6 +51,19 @@ def test_a_long_word_does_not_underflow():
     assert lattice.log_likelihoods(np.full(5000, math.log(1e-9))) == pytest.approx([5000 * math.log(1e-9)])
 
 
+def test_a_long_run_scores_as_in_a_lattice_and_a_million_letters_take_seconds():
+    run, pieces = bytes(random.Random(1).choices(b"ab", k=7000)), Pieces(PIECES)
+    weights, lattice = np.log(np.random.default_rng(1).random((len(PIECES), 2))), Lattice(pa.array([run]), pieces)
+    expected = lattice.log_likelihoods(weights[lattice.piece])[0]
+    assert run_log_likelihoods(run, pieces, weights) == pytest.approx(expected, abs=1e-6)
+
+    # With pieces of one and two letters, the segmentations are counted by the Fibonacci numbers.
+    started, golden = time.process_time(), (1 + math.sqrt(5)) / 2
+    [found] = run_log_likelihoods(b"a" * 1_000_000, pieces, np.zeros((len(PIECES), 1)))
+    assert found == pytest.approx(1_000_001 * math.log(golden) - math.log(5) / 2, abs=1e-3)
+    assert time.process_time() - started < 15
+
+
 def test_texts_are_cut_only_where_no_piece_could_span():
     assert Pieces(PIECES).borders(np.frombuffer(b"abcbb", np.uint8)).tolist() == [False, True, True, False]
 
@@ -57,7 +73,7 @@ def test_odd_rows_neither_teach_nor_stop_anything_and_whole_texts_decide(spark):
     odd = [rows[0], (None, prose(20), "aa"), (21, None, "cc"), (22, "123", "dd"), (23, prose(23), None)]
     model = fitted(with_clashing_columns(documents(spark, rows + odd)))
     assert model.languages == ("aa", "bb")
-    assert np.exp(model.log_probabilities, dtype=float).sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
+    assert np.exp(model.unigrams.block(0, 2), dtype=float).sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
 
     texts = [*ODD_TEXTS, prose(30, 3, "bb").upper(), prose(31, 3000, "bb") + LONG_TEXT]
     found = evaluate(spark, model.identify, texts)
@@ -75,10 +91,12 @@ def test_without_examples_every_text_is_undetermined(spark):
     assert evaluate(spark, fitted(documents(spark, [])).identify, ["word", None]) == [{"lang": "und", "score": 0}] * 2
 
 
-def test_a_column_of_too_many_languages_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        fitted(documents(spark, [(number, "word", str(number)) for number in range(3)]))
+def test_six_hundred_languages_are_learnt_and_predicted(spark):
+    chance = random.Random(1)
+    words = {f"l{n}": ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(4)] for n in range(600)}
+    model = fitted(documents(spark, [(None, " ".join(own), lang) for lang, own in words.items()]))
+    found = evaluate(spark, model.identify, [" ".join(own[:0:-1]) for own in words.values()])
+    assert [best["lang"] for best in found] == list(words) and len(model.unigrams.cells) < 100 * len(words)
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir, sample_docs):
