@@ -1,12 +1,14 @@
 """Made-up documents, odd rows that every operator must cope with, and the tokenizers' own libraries."""
 
 import random
+from collections import defaultdict
 
 import tiktoken
 import tokenizers
 from pyspark.sql import functions as F
 
 from leadloom.llm import recipe
+from leadloom.llm.conversations import MESSAGES
 from leadloom.llm.corpus import DOCUMENT
 from leadloom.llm.vocabularies import SPLIT_PATTERN, Vocabulary
 from tests.support import frame
@@ -17,7 +19,8 @@ SYLLABLES = {"aa": "ta ri mo ne ka su lo pe".split(), "bb": "sch ung ver ö ein
 CLASHING = (
     "identity row rows kept keeper key digest content rank count fingerprint bucket score margin features values "
     "label prediction rawPrediction probability weight votes language part spans found term start length ids task "
-    "prompt tokens documents tokenizer fold family words toxic length_before _hash"
+    "prompt tokens documents tokenizer fold family words toxic length_before _hash number entities terms revealing "
+    "path chars node parent depth shard figures position feature"
 ).split()
 
 
@@ -50,6 +53,38 @@ def documents(spark, rows):
     return frame(spark, DOCUMENT, [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)])
 
 
+def conversations(spark, rows):
+    """A table of conversations from pairs of an id and a list of roles and texts."""
+    return frame(spark, f"conv_id BIGINT, messages {MESSAGES}", rows)
+
+
+def plain_trie(rows) -> dict[tuple, dict]:
+    """The figures of every prefix of such pairs, found by listing each one's members."""
+    members, children, nodes = defaultdict(list), defaultdict(list), {}
+    for conv_id, messages in rows:
+        for depth in range(len(messages) + 1):
+            members[tuple(messages[:depth])].append((conv_id, len(messages)))
+    smallest = {
+        prefix: min((conv_id for conv_id, _ in own if conv_id is not None), default=None)
+        for prefix, own in members.items()
+    }
+    for prefix in sorted(members, key=len, reverse=True):
+        own, below = members[prefix], children[prefix]
+        saved = (len(own) - 1) * len(prefix[-1][1]) if prefix else 0
+        nodes[prefix] = {
+            "conv_id": smallest[prefix],
+            "depth": len(prefix),
+            "parent_conv_id": smallest[prefix[:-1]] if prefix else None,
+            "n_convs": len(own),
+            "n_children": len(below),
+            "n_leaves": sum(child["n_leaves"] for child in below) or 1,
+            "saved_chars": saved + sum(child["saved_chars"] for child in below),
+            "ends": sorted(conv_id for conv_id, length in own if length == len(prefix) and conv_id is not None),
+        }
+        children[prefix[:-1]].append(nodes[prefix])
+    return nodes
+
+
 def with_clashing_columns(docs):
     """The table with further columns, which are named like the operators' own."""
     return docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
