@@ -11,6 +11,7 @@ from leadloom.sources.dataset import read_table
 DOCUMENT = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 DOCUMENT_COLUMNS = [field.split()[0] for field in DOCUMENT.split(",")]
 LABEL = "doc_id BIGINT, quality INT, toxic INT"
+BENCHMARK_ITEM = "item_id BIGINT, text STRING"
 
 # Up to this many identities, of about 100 bytes each, are broadcast so that no text is shuffled.
 MAX_BROADCAST_IDENTITIES = 1_000_000
@@ -28,6 +29,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels", schema=LABEL)
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `benchmark`, whose texts show what a model is going to be asked."""
+    return read_table(spark, data_dir, "benchmark", schema=BENCHMARK_ITEM)
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the decimal `doc_id` leaves this remainder; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm import bpe, recipe
-from leadloom.llm.corpus import read_documents
+from leadloom.llm.corpus import read_benchmark, read_documents
 from leadloom.llm.exact_dedup import mark_copies
 from leadloom.llm.language import fit_language_identifier
 from leadloom.llm.mentions import PATTERNS
 from leadloom.llm.pii import find_spans
 from leadloom.llm.quality import fit_quality_classifier
+from leadloom.llm.resampling import rank_by_importance
 from leadloom.llm.simhash import mark_near_copies
 from leadloom.llm.vocabularies import Vocabulary
 
@@ -30,6 +31,35 @@ SELECT doc_id,
 FROM normalised
 """
 
+# The result of `importance_ranks` in DuckDB's SQL, given a function `crc32` of a text.
+IMPORTANCE_RANKS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, text, false AS wanted FROM documents UNION ALL SELECT NULL, text, true FROM benchmark
+), words AS (
+    SELECT doc_id, wanted, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts
+), features AS (
+    SELECT * FROM words JOIN (SELECT word, crc32(word) % 10000 AS bucket FROM words GROUP BY word) USING (word)
+), totals AS (
+    SELECT bucket, count_if(NOT wanted)::DOUBLE AS s, count_if(wanted)::DOUBLE AS t FROM features GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM totals
+), scores AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           weight + floor(-1000 * ln(-ln(
+               (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296)))::BIGINT AS score
+    FROM documents LEFT JOIN (features JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id
+), drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scores WHERE n_features >= 20 QUALIFY rank <= 10 * count(*) OVER () // 100
+)
+SELECT * FROM scores LEFT JOIN drawn USING (doc_id)
+"""
+
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is good, learnt without labels, and whether to keep it."""
@@ -100,3 +130,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(spans_of(*PATTERNS)), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def importance_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much more each document's words are like the benchmark's than the corpus's, and the tenth that is drawn."""
+    return rank_by_importance(read_documents(spark, sf_dir), read_benchmark(spark, sf_dir), recipe.RESAMPLING)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from leadloom.llm.corpus import in_fold, read_documents, read_labels
 from leadloom.llm.exact_dedup import longest_first, without_whitespace
 from leadloom.llm.packing import Limits, pack
+from leadloom.llm.resampling import Sampling
 from leadloom.llm.toxicity import ToxicityModel, fit_toxicity_model
 from leadloom.llm.vocabularies import Vocabulary
 
@@ -21,6 +22,8 @@ TOXICITY_THRESHOLD = 0.3
 END_OF_DOCUMENT = 0
 SEQUENCE_LIMITS = Limits(tokens=1024, segments=32, loss_tokens=1024)
 
+RESAMPLING = Sampling(percent=10, min_words=20, pairs=False, buckets=10_000, seed=2024)
+
 
 def held_out_of_language_training() -> Column:
     """The third of the documents on which language identification can be measured."""
