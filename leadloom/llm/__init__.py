@@ -1,6 +1,7 @@
-"""Operators that turn a text corpus into training data: filter, deduplicate, sanitise, tokenise and pack.
+"""Operators that turn a text corpus into training data: filter, deduplicate, sanitise, select, format and pack.
 
-They work on tables with a whole-number `doc_id` and a `text`. Whatever depends on one text alone is
-a column function, which adds no shuffle and leaves all other columns as they are, whatever their
-names. Every text is processed whole. The rest of the library does not depend on this package.
+They work on tables with a whole-number `doc_id` and a `text`, or with a `conv_id` and its `messages`.
+Whatever depends on one text alone is a column function, which adds no shuffle and leaves all other
+columns as they are, whatever their names. Every text is processed whole. The rest of the library does
+not depend on this package.
 """

@@ -85,7 +85,7 @@ class TokenLedger:
         state, changes = self._table.read(), delta.select(*GROUP, *MEASURES)
         totals = self.totals().union(changes).groupBy(*GROUP).agg(*(_checked_sum(name) for name in MEASURES))
         receipt = self._table.spark.range(1).select(F.lit(str(batch_id)).alias("batch_id"))
-        receipts = state.select("batch_id").dropna().union(receipt).coalesce(1)
+        receipts = state.select("batch_id").dropna().union(receipt).hint("rebalance")
         self._table.replace(totals.where(F.greatest(*MEASURES) > 0).unionByName(receipts, allowMissingColumns=True))
         return True
 
