@@ -2,10 +2,15 @@
 
 A request has the columns of `schemas.ACTION_REQUEST`. Ids and texts are built from the request's
 own time, never the clock, so acting on a request again gives the very same records.
+
+A stream asks for the same expressions in every batch, and building one takes a call into the JVM for
+each of its parts. So the larger ones are built once and kept.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +49,13 @@ ALERT_FOOTER = "Lead alerts · {minute} UTC"
 OUTBOX_MODE, POSTED_MODE = "mock", "live"
 
 
+@cache
 def lists(action: str) -> Column:
     """Whether the request asks for exactly this action."""
     return or_else(F.array_contains("action_type", action), False)
 
 
+@cache
 def alert_is_due() -> Column:
     """Whether the request asks for an alert and scores high enough for one."""
     return lists(ALERT) & (F.col("score") >= ALERT_SCORE)
@@ -100,15 +107,18 @@ def _outcome(action: Column, known: tuple[str, ...]) -> Column:
     return F.when(~action.isin(*known), ERROR).when(action == ALERT, _alert_status()).otherwise(OK)
 
 
+@cache
 def _detail() -> Column:
     status = F.col("status")
     return F.when(status == ERROR, render(UNKNOWN_ACTION)).when(status == SKIPPED, render(BELOW_THRESHOLD))
 
 
+@cache
 def _distinct_actions() -> Column:
     return F.array_distinct(F.transform(F.coalesce("action_type", F.array()), lambda action: or_else(action, "")))
 
 
+@cache
 def record_id(template: str) -> Column:
     """The id of the record that a request leaves, by `ASSIGNMENT_ID` or `CRM_EVENT_ID`."""
     return render(template, second=F.unix_seconds("requested_at"))
@@ -154,7 +164,11 @@ def with_effects(handled: DataFrame, known: tuple[str, ...] = ACTION_NAMES) -> D
 
     Columns of actions that it does not list, or that failed, are null, but a failed alert is an 'error'.
     """
+    return handled.withColumns(_effects(known))
 
+
+@cache
+def _effects(known: tuple[str, ...]) -> dict[str, Column]:
     def succeeded(action: str) -> Column:
         return lists(action) & ~F.map_contains_key("failures", action)
 
@@ -163,16 +177,14 @@ def with_effects(handled: DataFrame, known: tuple[str, ...] = ACTION_NAMES) -> D
         F.transform(unknown, lambda action: render(UNKNOWN_ACTION, action=action)),
         F.transform(F.map_entries("failures"), lambda failure: F.concat_ws(" failed: ", failure.key, failure.value)),
     )
-    return handled.withColumns(
-        {
-            "assignment_id": F.when(succeeded(ASSIGN), record_id(ASSIGNMENT_ID)),
-            "rep": F.when(succeeded(ASSIGN), F.col("rep")),
-            "event_id": F.when(succeeded(UPDATE_CRM), record_id(CRM_EVENT_ID)),
-            "stage": F.when(succeeded(UPDATE_CRM), stage_of(F.col("score"))),
-            "alert_status": F.when(succeeded(ALERT), _alert_status()).when(lists(ALERT), ERROR),
-            "errors": errors,
-        }
-    )
+    return {
+        "assignment_id": F.when(succeeded(ASSIGN), record_id(ASSIGNMENT_ID)),
+        "rep": F.when(succeeded(ASSIGN), F.col("rep")),
+        "event_id": F.when(succeeded(UPDATE_CRM), record_id(CRM_EVENT_ID)),
+        "stage": F.when(succeeded(UPDATE_CRM), stage_of(F.col("score"))),
+        "alert_status": F.when(succeeded(ALERT), _alert_status()).when(lists(ALERT), ERROR),
+        "errors": errors,
+    }
 
 
 def outcomes(handled: DataFrame, known: tuple[str, ...] = ACTION_NAMES) -> DataFrame:
@@ -231,8 +243,23 @@ def with_crm_record(resolved: DataFrame, prefix: str = "scoring") -> DataFrame:
 
     The names of its two custom CRM properties start with `prefix`.
     """
+    return (
+        resolved.withColumn("_names", _contact_names())
+        .withColumn("record", _crm_record(prefix))
+        .withColumn("payload", F.to_json("record"))
+        .drop("_names")
+    )
+
+
+@cache
+def _contact_names() -> Column:
+    return F.split(squeeze("contact"), " ", 2)
+
+
+@cache
+def _crm_record(prefix: str) -> Column:
     names = F.col("_names")
-    record = F.struct(
+    return F.struct(
         stage_of(F.col("score")).alias("dealstage"),
         F.lit(CRM_LEAD_STATUS).alias("hs_lead_status"),
         F.col("score").alias("lead_score"),
@@ -243,12 +270,6 @@ def with_crm_record(resolved: DataFrame, prefix: str = "scoring") -> DataFrame:
         F.col("reason").alias(f"{prefix}_reason"),
         F.lit(SCORING_VERSION).alias(f"{prefix}_version"),
     )
-    return (
-        resolved.withColumn("_names", F.split(squeeze("contact"), " ", 2))
-        .withColumn("record", record)
-        .withColumn("payload", F.to_json("record"))
-        .drop("_names")
-    )
 
 
 def crm_events(resolved: DataFrame) -> DataFrame:
@@ -271,6 +292,11 @@ def crm_events(resolved: DataFrame) -> DataFrame:
 
 def alerts(resolved: DataFrame) -> DataFrame:
     """The resolved requests for an alert, with its texts if it is due, else with a `skip_reason`."""
+    return resolved.where(lists(ALERT)).withColumns(_alert_columns())
+
+
+@cache
+def _alert_columns() -> dict[str, Column]:
     emojis = (F.when(F.col("priority") == priority, emoji) for priority, emoji in PRIORITY_EMOJI.items())
     texts = {
         "header": render(
@@ -284,18 +310,20 @@ def alerts(resolved: DataFrame) -> DataFrame:
         "reason_text": render(ALERT_REASON),
         "footer": render(ALERT_FOOTER, minute=utc_minute_text("requested_at")),
     }
-    due = F.col("status") == OK
-    return (
-        resolved.where(lists(ALERT))
-        .withColumn("status", _alert_status())
-        .withColumn("skip_reason", F.when(~due, render(BELOW_THRESHOLD)))
-        .withColumns({name: F.when(due, text) for name, text in texts.items()})
-    )
+    due = _alert_status() == OK
+    outcome = {"status": _alert_status(), "skip_reason": F.when(~due, render(BELOW_THRESHOLD))}
+    return outcome | {name: F.when(due, text) for name, text in texts.items()}
 
 
 def alert_messages(resolved: DataFrame) -> DataFrame:
     """The due alerts as outbox rows, each `payload` a chat message of five blocks that is ready to post."""
+    mode = F.lit(OUTBOX_MODE).alias("mode")
+    due = alerts(resolved.where(alert_is_due()))
+    return due.select("request_id", "status", mode, "lead_id", "score", _alert_payload(), "requested_at")
+
 
+@cache
+def _alert_payload() -> Column:
     def typed(kind: str, **fields: Column) -> Column:
         return F.struct(F.lit(kind).alias("type"), *(value.alias(name) for name, value in fields.items()))
 
@@ -309,13 +337,4 @@ def alert_messages(resolved: DataFrame) -> DataFrame:
         typed("divider"),
         typed("context", elements=F.array(markdown(F.col("footer")))),
     )
-    payload = render('{{"blocks":[{blocks}]}}', blocks=F.concat_ws(",", *map(F.to_json, blocks)))
-    return alerts(resolved.where(alert_is_due())).select(
-        "request_id",
-        "status",
-        F.lit(OUTBOX_MODE).alias("mode"),
-        "lead_id",
-        "score",
-        payload.alias("payload"),
-        "requested_at",
-    )
+    return render('{{"blocks":[{blocks}]}}', blocks=F.concat_ws(",", *map(F.to_json, blocks))).alias("payload")

@@ -17,7 +17,7 @@ _EFFECTS = ("status", "lead_id", "assignment_id", "rep", "event_id", "stage", "a
 def stream_signal_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify, validate and dispatch signed webhook events as they arrive; return each one's receipt."""
     warehouse, pools = Warehouse.temporary(spark), read_table(spark, data_dir, "rep_pools")
-    arriving = stream_table(spark, data_dir, "inbound_requests")
+    arriving = stream_table(spark, data_dir, "inbound_requests", spread=True)
     requests.dispatch_webhooks(warehouse, arriving, pools, webhook_secret(spark)).awaitTermination()
     return warehouse["request_receipts"].read().select("request_id", *_EFFECTS)
 
@@ -25,7 +25,7 @@ def stream_signal_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_direct_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and dispatch the unsigned direct calls as they arrive; return each one's receipt."""
     warehouse, pools = Warehouse.temporary(spark), read_table(spark, data_dir, "rep_pools")
-    arriving = stream_table(spark, data_dir, "inbound_requests")
+    arriving = stream_table(spark, data_dir, "inbound_requests", spread=True)
     requests.dispatch_direct_calls(warehouse, arriving, pools).awaitTermination()
     return warehouse["request_receipts"].read().select("request_id", "endpoint", *_EFFECTS)
 
@@ -63,7 +63,7 @@ def stream_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_signal_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count webhook traffic per hour as it arrives: accepted, unauthenticated and invalid requests."""
-    warehouse, arriving = Warehouse.temporary(spark), stream_table(spark, data_dir, "inbound_requests")
+    warehouse, arriving = Warehouse.temporary(spark), stream_table(spark, data_dir, "inbound_requests", spread=True)
     activity.track_signal_health(warehouse, arriving, webhook_secret(spark)).awaitTermination()
     return warehouse["signal_health"].read()
 

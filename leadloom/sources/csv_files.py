@@ -25,7 +25,8 @@ MAX_WRAPPED_FIELDS = 1 << 22
 # The commas of a shorter line are not counted. Its length is bound enough.
 _SHORT_LINE_BYTES = 20_000
 
-_FILES = {"pathGlobFilter": "*.csv", "lineSep": "\n"}
+_FILE = "_metadata.file_name"
+_LINES_OF_EXPORTS = {"pathGlobFilter": "*.csv", "lineSep": "\n"}
 
 _DIALECT = {
     "header": True,
@@ -56,31 +57,29 @@ def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
     """
     screening, last = _screen(spark, path), names[-1]
     schema = ", ".join(f"{name} STRING" for name in (*names, "malformed"))
-    reader = spark.read.schema(schema).options(**_FILES, **_DIALECT, maxColumns=screening.width + len(names))
-    by_line = source_filename().isin(screening.by_line)
+    reader = spark.read.schema(schema).options(**_LINES_OF_EXPORTS, **_DIALECT, maxColumns=screening.width + len(names))
+    blank = F.col("malformed").rlike(r"\A[\x00- ]*+\z")
+    header = F.col(_FILE).isin(screening.late_header) & (F.col(names[0]) == names[0])
 
     def read(multi_line: bool) -> DataFrame:
         files = reader.csv(existing_path(spark, path), multiLine=multi_line)
-        return files.where(by_line != multi_line).select(source_filename(), "*")
+        chosen = files.where(F.col(_FILE).isin(screening.by_line) != multi_line)
+        return chosen.where(~or_else(blank | header, False)).select(source_filename(), "*")
 
     records = pack(read(multi_line=True), path)
     if screening.by_line:
         records = records.union(read(multi_line=False))
-    blank = F.col("malformed").rlike(r"\A[\x00- ]*+\z")
-    header = F.col("filename").isin(screening.late_header) & (F.col(names[0]) == names[0])
     # Lines end at the line feed, so that a carriage return within a field stays. One after the last field goes.
     unterminated = F.when(F.col(last).endswith("\r"), F.nullif(F.left(last, F.length(last) - 1), F.lit("")))
-    return records.where(~or_else(blank | header, False)).withColumns(
-        {"row_no": F.monotonically_increasing_id(), last: unterminated.otherwise(F.col(last))}
-    )
+    return records.withColumns({"row_no": F.monotonically_increasing_id(), last: unterminated.otherwise(F.col(last))})
 
 
 def _screen(spark: SparkSession, path: str) -> _Screening:
     line, size = F.col("value"), F.octet_length("value")
     commas = size - F.octet_length(F.replace(line, F.lit(",")))
-    lines = spark.read.options(**_FILES).text(existing_path(spark, path)).where(line != "")
+    lines = spark.read.options(**_LINES_OF_EXPORTS).text(existing_path(spark, path)).where(line != "")
     lines = lines.select(
-        source_filename(),
+        _FILE,
         "_metadata.file_size",
         F.monotonically_increasing_id().alias("place"),
         F.when(size > _SHORT_LINE_BYTES, commas).otherwise(size).alias("commas"),
@@ -92,10 +91,10 @@ def _screen(spark: SparkSession, path: str) -> _Screening:
     wrapped = or_else(F.min(F.when(F.col("open"), place)) < F.max(F.when(F.col("quoted"), place)), False)
     # Within a record of many lines, only a line with a quote can hold a comma that ends a field.
     wrapped_width = F.least(F.sum(F.when(F.col("quoted"), F.col("commas"))), F.lit(MAX_WRAPPED_FIELDS))
-    files = lines.groupBy("filename").agg(
+    files = lines.groupBy("file_name").agg(
         F.greatest(F.max("commas"), F.when(wrapped, wrapped_width)).alias("width"),
         (~wrapped & (F.bool_or("open") | (F.max("file_size") >= MIN_SPLIT_BYTES))).alias("by_line"),
         F.min_by("blank", place).alias("late_header"),
     )
-    listed = (F.collect_list(F.when(F.col(flag), F.col("filename"))) for flag in ("by_line", "late_header"))
+    listed = (F.collect_list(F.when(F.col(flag), F.col("file_name"))) for flag in ("by_line", "late_header"))
     return _Screening(*files.agg(or_else(F.max("width"), 0), *listed).first())

@@ -120,9 +120,8 @@ class Table:
 
         The partitions are broadcast, and Spark prunes the scan by them when it runs.
         """
-        named = rows.select(self._partition(), *columns).distinct()
         # Spark prunes dynamically only by a table that is filtered, even if no row fails the filter.
-        named = F.broadcast(named.where(F.col(_PARTITION) >= -(2**63)))
+        named = F.broadcast(rows.groupBy(self._partition(), *columns).count().where("count > 0").drop("count"))
         return self.read(lambda stored: stored.join(named, named.columns, "left_semi"))
 
     def extent(self, column: str) -> dict[str, Column]:
@@ -134,13 +133,13 @@ class Table:
 
         Only the rows' `extent` in their first identity column is searched. It is measured unless it is given.
         """
-        if not self.exists():
+        if not (live := self._live()):
             return rows
         if extent is None:
             aggregates = (value.alias(name) for name, value in self.extent(identity[0]).items())
             [extent] = rows.agg(*aggregates).toArrow().to_pylist()
         near = F.col(_PARTITION).isin(extent["partitions"]) & F.col(identity[0]).between(extent["low"], extent["high"])
-        return rows.join(self._scan(self._live()).where(near).select(*identity), list(identity), "left_anti")
+        return rows.join(self._scan(live).where(near).select(*identity), list(identity), "left_anti")
 
     def last_batch(self) -> DataFrame:
         """The rows of the most recent write."""
@@ -183,7 +182,7 @@ class Table:
 
         The delay lets open readers finish. What other runs wrote is only listed by `superseded_paths`.
         """
-        if len(self._own) < 2:
+        if all(batch.first == batch.last for batch in self._own):
             return
         now = time.monotonic()
         for batch in filter(self._own.__contains__, self._superseded()):
