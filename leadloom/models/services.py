@@ -39,7 +39,7 @@ _RECORD_FIELDS = pa.schema(dict.fromkeys(("key", "row", "reply", "error"), pa.st
 _WAVE_GROWTH, _CALLS_PER_PARTITION = 4, 50_000
 
 
-def describe(failure: Exception) -> str:
+def describe(failure: BaseException) -> str:
     """An exception's message, or else its kind."""
     return _encodable(str(failure)) or type(failure).__name__
 
@@ -182,7 +182,7 @@ class Service:
                 try:
                     answer = _within(self.timeout_seconds, send, message) if self.timeout_seconds else send(message)
                     call["reply"] = str(answer) if isinstance(answer, int) else _encodable(answer.strip())
-                except Exception as failure:
+                except BaseException as failure:
                     call["error"] = describe(failure)
                     send = None if isinstance(failure, _Unanswered) else send
                 with noting:
@@ -202,7 +202,7 @@ def _within(seconds: float, send: Client, message: str) -> str | int:
     def call() -> None:
         try:
             answer.set_result(send(message))
-        except Exception as failure:
+        except BaseException as failure:
             answer.set_exception(failure)
 
     threading.Thread(target=call, daemon=True).start()

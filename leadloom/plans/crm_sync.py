@@ -8,6 +8,7 @@ finished by the next call, with the same posts, of which none that was answered
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,10 +89,10 @@ def _settled(pending: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def _taking_any_answer(crm: Service) -> Service:
-    """The service, with whatever its client returns as text. A post that failed waits for the next run."""
+    """The service, with whatever its client returns as text. It connects within a post, so that can fail as one."""
 
     def connect() -> Client:
-        post = crm.connect()
-        return lambda message: str(post(message))
+        client = cache(crm.connect)
+        return lambda message: str(client()(message))
 
     return replace(crm, connect=connect, retry_failed=False)

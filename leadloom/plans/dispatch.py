@@ -14,7 +14,7 @@ from leadloom.functions.text import or_else
 from leadloom.models.services import CallLog, Service
 from leadloom.operators import actions, signals
 from leadloom.operators.relational import Narrowing
-from leadloom.plans.isolation import Handler, PartlyHandled, run_isolated, write_rows
+from leadloom.plans.isolation import Attempts, Handler, run_isolated, write_rows
 from leadloom.session import cached, materialize, run_together
 from leadloom.sources.warehouse import ALERT_KEY, Warehouse
 
@@ -50,13 +50,9 @@ def run_handlers(warehouse: Warehouse, resolved: DataFrame, handlers: Mapping[st
 
     What a handler raises fails only the requests that cause it.
     """
-    steps = {
-        action: partial(run_isolated, handle, warehouse, resolved.where(actions.lists(action)))
-        for action, handle in handlers.items()
-    }
     handled, entries = resolved, []
-    for number, (action, failed) in enumerate(run_together(warehouse.spark, steps).items()):
-        if failed:
+    for number, (action, attempts) in enumerate(_attempt_all(warehouse, resolved, handlers).items()):
+        if failed := attempts.failures:
             errors = reduce(DataFrame.union, failed).groupBy("request_id").agg(F.min("error").alias(f"_error_{number}"))
             handled = handled.join(errors, "request_id", "left")
             entries += F.lit(action), F.col(f"_error_{number}")
@@ -64,24 +60,40 @@ def run_handlers(warehouse: Warehouse, resolved: DataFrame, handlers: Mapping[st
     return handled.select(*resolved.columns, failures.alias("failures"))
 
 
+def _attempt_all(warehouse: Warehouse, resolved: DataFrame, handlers: Mapping[str, Handler]) -> dict[str, Attempts]:
+    steps = {
+        action: partial(run_isolated, handle, warehouse, resolved.where(actions.lists(action)))
+        for action, handle in handlers.items()
+    }
+    return run_together(warehouse.spark, steps)
+
+
 def dispatch(
     warehouse: Warehouse, requests: DataFrame, pools: DataFrame, handlers: Mapping[str, Handler] = HANDLERS
 ) -> dict:
     """Run the requests' actions side by side, and report the rows that each wrote and the requests it failed.
 
-    What a handler raises is raised only after the others have finished.
+    Requests on which a handler fails are kept in `failed_actions` until the next run. If a handler cannot
+    take any request at all, its error is raised after the others have finished, and the run can be repeated.
     """
     with cached(actions.resolve(requests, pools)) as resolved:
-        steps = {name: partial(handlers[name], warehouse, resolved.where(actions.lists(name))) for name in handlers}
-        counts = {}
-        for action, result in run_together(warehouse.spark, steps).items():
-            if isinstance(result, PartlyHandled):
-                counts |= {action: result.written.count, f"{action}_failed": result.failures.count}
-            else:
-                counts[action] = result.count
+        counts, failed, table = {}, [], warehouse["failed_actions"]
+        for action, attempts in _attempt_all(warehouse, resolved, handlers).items():
+            if attempts.outage:
+                raise attempts.outage
+            counts[action] = partial(_count_rows, attempts.written)
+            if attempts.failures:
+                counts[f"{action}_failed"] = partial(_count_rows, attempts.failures)
+            failed += (some.withColumn("action", F.lit(action)) for some in attempts.failures)
+        if failed or table.exists():
+            table.replace(reduce(DataFrame.unionByName, failed, table.read().limit(0)))
         return warehouse.report("dispatch", run_together(warehouse.spark, counts))
 
 
+def _count_rows(parts: list[DataFrame]) -> int:
+    return sum(part.count() for part in parts)
+
+
 def dispatch_decisions(warehouse: Warehouse, pools: DataFrame, handlers: Mapping[str, Handler] = HANDLERS) -> dict:
     """Assign a rep, update the CRM and raise any due alert for each published, and so valid, decision."""
     return dispatch(warehouse, actions.from_decisions(warehouse["routing_decisions"].read()), pools, handlers)

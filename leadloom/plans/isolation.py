@@ -31,6 +31,17 @@ class PartlyHandled(NamedTuple):
     failures: DataFrame
 
 
+class Attempts(NamedTuple):
+    """What a handler has `written` and its `failures`, over all its attempts at a batch.
+
+    `outage` is what it raised if it cannot take any request at all. It has then failed on all of them.
+    """
+
+    written: list[DataFrame]
+    failures: list[DataFrame]
+    outage: Exception | None = None
+
+
 class WarehouseError(RuntimeError):
     """The warehouse could not be written. That is no request's fault, so a stream stops and later repeats the batch."""
 
@@ -89,30 +100,29 @@ def write_rows(write: Callable[[DataFrame], DataFrame], rows: DataFrame) -> Data
             raise WarehouseError(describe(failure)) from failure
 
 
-def run_isolated(handle: Handler, warehouse: Warehouse, requests: DataFrame) -> list[DataFrame]:
-    """Run a handler on all the requests that it can take. Return tables of the `request_id` and `error` of the rest.
-
-    If it raises the same even for no request at all, it has failed on all of them.
-    """
-    failures = []
+def run_isolated(handle: Handler, warehouse: Warehouse, requests: DataFrame) -> Attempts:
+    """Run a handler on all the requests that it can take. If it raises the same for no request, it has an outage."""
+    attempts = Attempts([], [])
 
-    def attempt(some: DataFrame) -> str | None:
+    def attempt(some: DataFrame) -> Exception | None:
         try:
             result = handle(warehouse, some)
         except WarehouseError:
             raise
         except Exception as failure:
-            return _reason(failure)
+            return failure
         if isinstance(result, PartlyHandled):
-            failures.append(result.failures.select("request_id", "error"))
+            attempts.failures.append(result.failures.select("request_id", "error"))
+            result = result.written
+        attempts.written.append(result)
         return None
 
-    if error := attempt(requests):
-        log.warning("a handler failed on its batch: %s", error)
-        if attempt(requests.limit(0)) == error:
-            return [requests.select("request_id", F.lit(error).alias("error"))]
-        failures.append(_failures_by_halving(attempt, requests, error))
-    return failures
+    if raised := attempt(requests):
+        log.warning("a handler failed on its batch: %s", _reason(raised))
+        if (unprovoked := attempt(requests.limit(0))) and _reason(unprovoked) == _reason(raised):
+            return Attempts([], [requests.select("request_id", F.lit(_reason(raised)).alias("error"))], raised)
+        attempts.failures.append(_failures_by_halving(attempt, requests, raised))
+    return attempts
 
 
 def _store_sound(warehouse: Warehouse, judged: DataFrame, store: Store) -> PartlyHandled:
@@ -121,20 +131,22 @@ def _store_sound(warehouse: Warehouse, judged: DataFrame, store: Store) -> Partl
     return PartlyHandled(store(warehouse, judged.where(~failed).drop("_error")), failures)
 
 
-def _failures_by_halving(attempt: Callable[[DataFrame], str | None], requests: DataFrame, error: str) -> DataFrame:
+def _failures_by_halving(
+    attempt: Callable[[DataFrame], Exception | None], requests: DataFrame, raised: Exception
+) -> DataFrame:
     """Halve what fails until single requests do. Each of those costs up to twice log2 of the batch in attempts."""
     numbered, errors = with_position(requests, [F.asc("request_id")]), {}
     with cached(numbered):
-        failing = [(1, numbered.count(), error)]
+        failing = [(1, numbered.count(), raised)]
         while failing:
-            first, last, error = failing.pop()
+            first, last, raised = failing.pop()
             if first >= last:
-                errors[first] = error
+                errors[first] = _reason(raised)
                 continue
             middle = (first + last) // 2
             for half in ((first, middle), (middle + 1, last)):
-                if error := attempt(numbered.where(F.col("position").between(*half)).drop("position")):
-                    failing.append((*half, error))
+                if raised := attempt(numbered.where(F.col("position").between(*half)).drop("position")):
+                    failing.append((*half, raised))
     found = pa.table({"position": pa.array(errors, pa.int64()), "error": pa.array(errors.values(), pa.string())})
     ids = numbered.select("request_id", "position")
     return ids.join(requests.sparkSession.createDataFrame(found), "position").drop("position")

@@ -129,6 +129,8 @@ ACTION_OUTCOME = """
     request_id BIGINT, action STRING, lead_id STRING, status STRING, detail STRING, record_id STRING,
     requested_at TIMESTAMP"""
 
+FAILED_ACTION = "request_id BIGINT, action STRING, error STRING"
+
 RECEIPT = """
     request_id BIGINT, endpoint STRING, status STRING, event STRING, lead_id STRING, assignment_id STRING,
     rep STRING, event_id STRING, stage STRING, alert_status STRING, errors ARRAY<STRING>,

@@ -65,6 +65,7 @@ LAYOUTS = {
     "alert_deliveries": _looked_up(schemas.ALERT_DELIVERY, *ALERT_KEY),
     "request_receipts": _by_day(schemas.RECEIPT, "received_at"),
     "action_outcomes": _by_day(schemas.ACTION_OUTCOME, "requested_at"),
+    "failed_actions": Layout(schemas.FAILED_ACTION),
     "webhook_verdicts": _by_day(schemas.WEBHOOK_VERDICT, "hour_start"),
     "signal_health": Layout(schemas.SIGNAL_HEALTH, ("hour_start",)),
     "lead_state": Layout(schemas.LEAD_STATE, ("lead_id",)),

@@ -79,12 +79,21 @@ def test_only_the_bad_requests_fail_in_one_batch_or_eight(spark, warehouse, tmp_
     assert set(os.listdir(scratch)) == before
 
 
+def test_a_batch_job_keeps_the_failed_requests_until_its_next_run(spark, warehouse):
+    requests, handlers = frame(spark, schemas.ACTION_REQUEST, REQUESTS[:3]), {"update_crm": raising_in_python}
+    assert dispatch.dispatch(warehouse, requests, pools(spark), handlers) == {"update_crm": 1, "update_crm_failed": 2}
+    failed = by_key(warehouse["failed_actions"].read(), "request_id", "action", "error")
+    assert failed == dict.fromkeys((1, 2), ("update_crm", "company required"))
+    dispatch.dispatch(warehouse, requests, pools(spark))
+    assert warehouse["failed_actions"].read().isEmpty()
+
+
 def test_a_per_request_handler_is_called_once_for_each_request(warehouse, resolved, tmp_path):
     def act(fields):
         (tmp_path / str(fields["request_id"])).touch(exist_ok=False)
         return 1 / (fields["request_id"] % 4)
 
-    [failures] = run_isolated(each_request(act, dispatch.store_crm_events), warehouse, resolved)
+    [failures] = run_isolated(each_request(act, dispatch.store_crm_events), warehouse, resolved).failures
     assert by_key(failures, "request_id", "error") == dict.fromkeys((0, 4), "division by zero")
 
 
@@ -95,7 +104,7 @@ def test_a_handler_that_is_down_fails_its_batch_without_a_search(warehouse, reso
         sizes.append(requests.count())
         raise ConnectionError("CRM is down")
 
-    [failures] = run_isolated(down, warehouse, resolved)
+    [failures] = run_isolated(down, warehouse, resolved).failures
     assert by_key(failures, "request_id", "error") == dict.fromkeys(range(8), "CRM is down") and sizes == [8, 0]
 
 

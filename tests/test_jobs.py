@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from leadloom import cli
+from leadloom.models import offline
 from leadloom.models.language import LanguageModel
 from leadloom.plans import full_run, route
 from leadloom.queries.settings import WEBHOOK_SECRET
@@ -27,6 +28,8 @@ from tests.support import (
     write_files,
 )
 
+CRM = offline.crm([rep for rep, _ in POOLS])
+
 
 @pytest.fixture
 def drop_folder(tmp_path):
@@ -92,11 +95,14 @@ def test_the_layers_run_one_by_one_from_the_command_line(spark, warehouse, tmp_p
     command("load", "--leads", drop_folder, "--transcripts", drop_folder, "--as-of", "2026-04-01")
     assert json.loads(command("mart")) == {"leads_enriched": 4, "lead_mart": 4}
     assert spark.table("stg_leads").count() == 4
+    merged = json.loads(command("merge", "--updates", drop_folder))
+    assert (merged["inserted"], merged["updated"], merged["unchanged"]) == (0, 0, 3)
     assert json.loads(command("index", "--transcripts", drop_folder, "--rebuild"))["indexed_chunks"] == 3
     assert "biscuits" in command("search", "lovely biscuits", "--limit", "1", "--list-leads")
     assert json.loads(command("score", "--judge", "leadloom.models.offline:JUDGE"))["rows_written"] == 3
     assert json.loads(command("route", "--min-score", "40")) == {"total": 2, "valid": 2, "invalid": 0}
     assert json.loads(command("dispatch", "--data", str(tmp_path))) == {"assign": 2, "update_crm": 2, "alert": 1}
+    assert json.loads(command("sync-crm", "--crm", f"{__name__}:CRM"))["ok"] == 2
     assert json.loads(command("stream", "requests", "--data", str(tmp_path))) == {"batches": 1}
     assert len(json.loads(command("compact", "rep_assignments"))["superseded"]) == 4
     assert json.loads(command("tables"))["rep_assignments"] == 4

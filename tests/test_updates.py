@@ -102,7 +102,7 @@ def outside_crm(tmp_path):
         with posted.open("a") as lines:
             print(f"{record['lead_id']}:{company}", file=lines)
         if (tmp_path / company).exists():
-            raise OverflowError("out of order")
+            raise SystemExit("out of order")
 
     return Service("crm", lambda: post, concurrency=2), lambda: sorted(posted.read_text().split())
 
