@@ -32,9 +32,10 @@ def store_crm_events(warehouse: Warehouse, resolved: DataFrame) -> DataFrame:
     return write_rows(warehouse["crm_events"].upsert, actions.crm_events(resolved))
 
 
-def store_alerts(warehouse: Warehouse, resolved: DataFrame) -> DataFrame:
-    """Add the requests' due alerts to the outbox, except those that it already holds."""
-    append_new = partial(warehouse["alert_outbox"].append_new, identity=("requested_at", "request_id", "lead_id"))
+def store_alerts(warehouse: Warehouse, resolved: DataFrame, extent: Mapping | None = None) -> DataFrame:
+    """Add the requests' due alerts to the outbox, except those that it already holds within their `extent`."""
+    identity = ("requested_at", "request_id", "lead_id")
+    append_new = partial(warehouse["alert_outbox"].append_new, identity=identity, extent=extent)
     return write_rows(append_new, actions.alert_messages(resolved))
 
 

@@ -32,6 +32,9 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 _FORMAT_OPTIONS = {"parquet": {}, "json": JSON_OPTIONS}
 _BATCH, _PARTITION = "write", "part"
 
+# The marker makes Hadoop's own sign of a finished write needless.
+_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # Parquet for looking up scattered values of a column: small pages, and a Bloom filter of the size that it needs.
 _LOOKUP_OPTIONS = {
     "parquet.page.row.count.limit": 256,
@@ -126,20 +129,22 @@ class Table:
 
     def extent(self, column: str) -> dict[str, Column]:
         """The aggregates that say where some rows belong: their partitions, and the span of a `column`."""
-        return {"partitions": F.collect_set(self._partition()), "low": F.min(column), "high": F.max(column)}
+        span = {"column": F.lit(column), "low": F.min(column), "high": F.max(column)}
+        return {"partitions": F.collect_set(self._partition()), **span}
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], extent: Mapping | None = None) -> DataFrame:
         """Those `rows` whose `identity` the table lacks. Repeats of a row must share its partition.
 
-        Only the rows' `extent` in their first identity column is searched. It is measured unless it is given.
+        Only the rows' `extent` is searched. Unless it is given, it is measured in the first identity column.
         """
         if not (live := self._live()):
             return rows
         if extent is None:
             aggregates = (value.alias(name) for name, value in self.extent(identity[0]).items())
             [extent] = rows.agg(*aggregates).toArrow().to_pylist()
-        near = F.col(_PARTITION).isin(extent["partitions"]) & F.col(identity[0]).between(extent["low"], extent["high"])
-        return rows.join(self._scan(live).where(near).select(*identity), list(identity), "left_anti")
+        within = F.col(extent["column"]).between(extent["low"], extent["high"])
+        near = self._scan(live).where(F.col(_PARTITION).isin(extent["partitions"]) & within)
+        return rows.join(near, list(identity), "left_anti")
 
     def last_batch(self) -> DataFrame:
         """The rows of the most recent write."""
@@ -235,7 +240,8 @@ class Table:
             # Rebalancing gives each partition few files, yet splits one that holds most of the rows.
             rows = rows.select("*", self._partition()).hint("rebalance", _PARTITION)
             order, options = (_PARTITION, *order), {**options, "partitionBy": _PARTITION}
-        (rows.sortWithinPartitions(*order) if order else rows).write.save(folder, self.layout.format, **options)
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write.option(_SUCCESS_FILE, False)
+        writer.save(folder, self.layout.format, **options)
         if self.next_number() != last:
             raise RuntimeError(f"another writer changed {self.path} in the meantime; this write was not published")
         filesystem.create_file(self.spark, marker)

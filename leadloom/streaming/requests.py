@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.operators import actions, signals
-from leadloom.plans.dispatch import HANDLERS, quarantine_requests, run_handlers
+from leadloom.plans.dispatch import HANDLERS, quarantine_requests, run_handlers, store_alerts
 from leadloom.plans.isolation import Handler
 from leadloom.session import cached, measured, run_together
 from leadloom.sources.tables import Table
@@ -78,8 +78,9 @@ def dispatch_queue(
     outcomes = warehouse["action_outcomes"]
 
     def write(batch: DataFrame) -> None:
-        with _not_yet_in(outcomes, batch) as (resolved, _):
-            outcomes.upsert(actions.outcomes(run_handlers(warehouse, resolved, handlers), tuple(handlers)))
+        with _not_yet_in(outcomes, batch) as (resolved, extent):
+            handled = run_handlers(warehouse, resolved, _knowing(extent, handlers))
+            outcomes.upsert(actions.outcomes(handled, tuple(handlers)))
 
     return start(warehouse, "action-queue", actions.resolve(requests, pools), write, every)
 
@@ -102,18 +103,24 @@ def _act(warehouse: Warehouse, handlers: Mapping[str, Handler], batch: DataFrame
     receipts, accepted = warehouse["request_receipts"], signals.is_accepted()
     with _not_yet_in(receipts, batch.distinct()) as (resolved, extent):
         steps = {
-            "handlers": partial(run_handlers, warehouse, resolved, handlers),
+            "handlers": partial(run_handlers, warehouse, resolved, _knowing(extent, handlers)),
             "quarantine": partial(quarantine_requests, warehouse, resolved.where(~accepted), "status", extent),
         }
         effects = actions.with_effects(run_together(warehouse.spark, steps)["handlers"], tuple(handlers))
         receipts.upsert(effects.withColumn("lead_id", F.when(accepted, F.col("lead_id"))))
 
 
+def _knowing(extent: dict, handlers: Mapping[str, Handler]) -> dict[str, Handler]:
+    """The handlers, with the batch's extent given to the one that would otherwise measure it again."""
+    informed = partial(store_alerts, extent=extent)
+    return {action: informed if handle is store_alerts else handle for action, handle in handlers.items()}
+
+
 @contextmanager
 def _not_yet_in(receipts: Table, batch: DataFrame) -> Iterator[tuple[DataFrame, dict]]:
     """The cached requests of a batch that have no receipt, and the batch's extent.
 
-    The source is read once. That pass also observes the batch's days and ids, by which Spark prunes the receipts.
+    The source is read once. That pass also observes the batch's weeks and ids, by which Spark prunes the receipts.
     """
     with measured(batch, size=F.count("*"), **receipts.extent("request_id")) as (arrived, extent):
         tasks = min(extent["size"] // REQUESTS_PER_TASK + 1, batch.sparkSession.sparkContext.defaultParallelism)

@@ -1,7 +1,5 @@
 """Handlers that fail: only the requests that cause it get an error, however they are batched. All are made up."""
 
-import os
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +8,9 @@ from leadloom import schemas
 from leadloom.operators import actions
 from leadloom.plans import dispatch
 from leadloom.plans.isolation import WarehouseError, each_request, run_isolated
-from leadloom.session import CHECKPOINT_DIR
 from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.requests import dispatch_queue
-from tests.support import arrow_table, by_key, frame, pools, request
+from tests.support import arrow_table, by_key, frame, pools, request, scratch_folders
 
 # Each two requests share a lead and a second, so a later one that succeeds displaces the earlier.
 COMPANIES = ["Acme", None, "", " ", "Bolt", "Cog", "Dyn", "Elm"]
@@ -64,8 +61,7 @@ def test_only_the_bad_requests_fail_in_one_batch_or_eight(spark, warehouse, tmp_
     for number in range(batches):
         pq.write_table(arrow_table(schemas.ACTION_REQUEST, REQUESTS[number::batches]), folder / f"{number}.parquet")
     stream = spark.readStream.schema(schemas.ACTION_REQUEST).option("maxFilesPerTrigger", 1).parquet(str(folder))
-    scratch = (spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()).removeprefix("file:")
-    before = set(os.listdir(scratch))
+    scratch = scratch_folders(spark)
     dispatch_queue(warehouse, stream, pools(spark), {**dispatch.HANDLERS, "update_crm": handle}).awaitTermination()
 
     outcomes = dispatch.stored_outcomes(warehouse)
@@ -76,7 +72,7 @@ def test_only_the_bad_requests_fail_in_one_batch_or_eight(spark, warehouse, tmp_
     }
     assert by_key(outcomes.where("action = 'assign'"), "request_id", "status") == dict.fromkeys(range(8), "ok")
     assert sorted(by_key(warehouse["crm_events"].read(), "company")) == [" ", "Acme", "Cog", "Elm"]
-    assert set(os.listdir(scratch)) == before
+    assert scratch_folders(spark) == scratch
 
 
 def test_a_batch_job_keeps_the_failed_requests_until_its_next_run(spark, warehouse):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from leadloom import schemas
-from leadloom.operators import leads
+from leadloom.operators import leads, reps
 from leadloom.plans import dispatch, isolation
 from leadloom.sources.dataset import INPUT_SCHEMAS, stream_table
 from leadloom.sources.tables import MAX_BATCHES, Table
@@ -121,7 +121,8 @@ def test_a_failing_handler_is_on_the_receipt_and_stops_nothing(spark, warehouse,
     }
 
 
-def test_a_refused_action_writes_nothing_and_displaces_nothing(spark, warehouse, feed):
+def test_a_refused_action_writes_nothing_and_displaces_nothing(spark, warehouse, feed, monkeypatch):
+    monkeypatch.setattr(reps, "MAX_INLINE_REPS", 1)
     strict = isolation.requiring(F.col("company") != "", "company required", dispatch.store_crm_events)
     handlers = {**dispatch.HANDLERS, "update_crm": strict}
     feed(
