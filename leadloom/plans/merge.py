@@ -6,6 +6,7 @@ A merge reads and writes only the leads that its exports name, and can be repeat
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import or_else
 from leadloom.operators import lead_updates, leads
 from leadloom.operators.relational import latest
-from leadloom.session import cached, measured
+from leadloom.session import cached, measured, run_together
 from leadloom.sources import lead_files
 from leadloom.sources.warehouse import Warehouse
 
@@ -29,28 +30,33 @@ def merge_updates(warehouse: Warehouse, folder: str, as_of: datetime) -> dict:
     """Upsert the leads of the CSV exports in `folder` into `current_leads`, and bring `current_mart` up to date.
 
     A lead's last record counts. Leads that are now dead leave the mart, and revived ones return. What each
-    update amounted to is kept in `lead_changes`, and bad records and those without an id in
-    `rejected_lead_updates`, both until the next merge. The report counts the updates by their change.
+    update amounted to is added to `lead_changes` under `as_of`. Bad records and those without an id are kept
+    in `rejected_lead_updates` until the next merge. The report counts the updates by their change.
     """
     table = warehouse["current_leads"]
     counts = {change: F.count_if(F.col("change") == change) for change in lead_updates.CHANGES}
     with cached(lead_files.read_csv_records(warehouse.spark, folder, require_id=True)) as records:
         updates = lead_updates.last_updates(lead_files.accepted(records))
         with measured(lead_updates.apply_updates(table.read_keys_of(updates), updates), **counts) as (merged, figures):
-            changes, rejected = merged.select(leads.lead_id(), "*"), lead_files.rejected(records)
-            written = warehouse.replace(lead_changes=changes, rejected_lead_updates=rejected)
+            changes = merged.select("*", leads.lead_id(), F.lit(as_of).alias("merged_at"))
+            steps = {
+                "changes": partial(warehouse["lead_changes"].upsert, changes),
+                "mart": partial(warehouse["current_mart"].upsert, _mart_rows(merged.where("differs"), as_of)),
+                "quarantine": partial(warehouse["rejected_lead_updates"].replace, lead_files.rejected(records)),
+            }
+            rejected = run_together(warehouse.spark, steps)["quarantine"]
             # The leads go last, so that a merge that stops half-way finds the same differences again.
-            warehouse["current_mart"].upsert(_mart_rows(merged.where("differs"), as_of))
             table.upsert(merged.where("differs"))
-    return warehouse.report("merge_updates", figures | {"rejected": written["rejected_lead_updates"]})
+    return warehouse.report("merge_updates", figures | {"rejected": rejected.count()})
 
 
-def merged_leads(warehouse: Warehouse) -> DataFrame:
-    """Every lead with what the last merge did to it, and its engagement and temperature if the mart holds it."""
+def merged_leads(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Every lead with what the merge at `as_of` did to it, and its engagement and temperature if it is in the mart."""
+    changes = warehouse["lead_changes"].read(lambda stored: stored.where(F.col("merged_at") == F.lit(as_of)))
     current = warehouse["current_leads"].read().select(leads.lead_id(), "deal_stage")
     mart = warehouse["current_mart"].read().withColumn("in_mart", F.lit(True))
     return (
-        current.join(warehouse["lead_changes"].read(), "lead_id", "left")
+        current.join(changes, "lead_id", "left")
         .join(mart, "lead_id", "left")
         .select(
             "lead_id",

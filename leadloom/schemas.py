@@ -66,7 +66,9 @@ LEAD_MART = """
 
 CURRENT_MART = f"{LEAD_MART}, dead BOOLEAN"
 
-LEAD_CHANGE = "lead_id STRING, change STRING, changed_fields ARRAY<STRING>, filename STRING"
+LEAD_CHANGE = """
+    merged_at TIMESTAMP, lead_id STRING, change STRING, changed_fields ARRAY<STRING>, filename STRING,
+    differs BOOLEAN"""
 
 TRANSCRIPT = "filename STRING, lead_id STRING, source_type STRING, raw_content STRING, char_count INT"
 

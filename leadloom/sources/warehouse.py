@@ -25,13 +25,16 @@ ALERT_KEY = ("request_id", "lead_id", "requested_at")
 # So many neighbouring cells, and so many slots of the clock, share a partition.
 CELLS_PER_PARTITION, SLOTS_PER_PARTITION = 8, 48
 
+# Requests arrive up to some days late. By the week, a stream batch still writes only a file or two to each log.
+DAYS_PER_PARTITION = 7
+
 # How long a superseded batch of a running stream stays readable.
 RETENTION_SECONDS = 3600
 
 
-def _by_day(schema: str, time: str, order: str = "request_id") -> Layout:
-    """A log that is partitioned by the UTC day of `time`."""
-    return Layout(schema, partition=f"unix_seconds({time}) DIV {DAY_SECONDS}", order=(order,))
+def _log(schema: str, time: str, order: str = "request_id", days: int = DAYS_PER_PARTITION) -> Layout:
+    """A table that only grows, partitioned by so many UTC `days` of `time`."""
+    return Layout(schema, partition=f"unix_seconds({time}) DIV {days * DAY_SECONDS}", order=(order,))
 
 
 def _looked_up(schema: str, *key: str, **more) -> Layout:
@@ -47,7 +50,8 @@ LAYOUTS = {
     "lead_mart": Layout(schemas.LEAD_MART),
     "current_leads": _looked_up(schemas.CRM_EXPORT, "id"),
     "current_mart": _looked_up(schemas.CURRENT_MART, "lead_id", tombstone="dead"),
-    "lead_changes": Layout(schemas.LEAD_CHANGE),
+    # A merge that is repeated finds no difference, and must not hide those that it found at first.
+    "lead_changes": Layout(schemas.LEAD_CHANGE, ("merged_at", "lead_id"), ("differs",), order=("merged_at",)),
     "chunk_index": Layout(
         schemas.INDEXED_CHUNK, ("id",), ("current_at", "file_id"), optional=("encoder", "current_at", "file_id")
     ),
@@ -61,12 +65,12 @@ LAYOUTS = {
     "crm_events": Layout(schemas.CRM_EVENT, ("event_id",), ("created_at", "request_id"), order=("created_at",)),
     "crm_posts": Layout(schemas.CRM_POST, ("run", "lead_id"), order=("run",)),
     "crm_sync_state": _looked_up(schemas.CRM_SYNC_STATE, "lead_id", optional=("error",)),
-    "alert_outbox": _by_day(schemas.ALERT, "requested_at", order="requested_at"),
+    "alert_outbox": _log(schemas.ALERT, "requested_at", order="requested_at"),
     "alert_deliveries": _looked_up(schemas.ALERT_DELIVERY, *ALERT_KEY),
-    "request_receipts": _by_day(schemas.RECEIPT, "received_at"),
-    "action_outcomes": _by_day(schemas.ACTION_OUTCOME, "requested_at"),
+    "request_receipts": _log(schemas.RECEIPT, "received_at"),
+    "action_outcomes": _log(schemas.ACTION_OUTCOME, "requested_at"),
     "failed_actions": Layout(schemas.FAILED_ACTION),
-    "webhook_verdicts": _by_day(schemas.WEBHOOK_VERDICT, "hour_start"),
+    "webhook_verdicts": _log(schemas.WEBHOOK_VERDICT, "hour_start", days=1),
     "signal_health": Layout(schemas.SIGNAL_HEALTH, ("hour_start",)),
     "lead_state": Layout(schemas.LEAD_STATE, ("lead_id",)),
     "request_slots": Layout(
@@ -77,9 +81,9 @@ LAYOUTS = {
     "rejected_lead_updates": Layout(schemas.REJECTED_FILE),
     "rejected_lead_files": Layout(schemas.REJECTED_FILE),
     "rejected_threads": Layout(schemas.REJECTED_FILE),
-    "rejected_deliveries": _by_day(schemas.REJECTED_DELIVERY, "landed_at", order="file_id"),
+    "rejected_deliveries": _log(schemas.REJECTED_DELIVERY, "landed_at", order="file_id"),
     "rejected_decisions": Layout(schemas.INVALID_DECISION, format="json"),
-    "rejected_requests": _by_day(schemas.REJECTED_REQUEST, "received_at"),
+    "rejected_requests": _log(schemas.REJECTED_REQUEST, "received_at"),
 }
 
 

@@ -70,7 +70,8 @@ def test_a_merge_changes_just_its_leads_survives_a_stop_and_can_be_repeated(spar
         merge.merge_updates(warehouse, folder, AS_OF)
 
     assert merge.merge_updates(warehouse, folder, AS_OF) == {"inserted": 1, "updated": 3, "unchanged": 1, "rejected": 2}
-    assert by_key(merge.merged_leads(warehouse), "lead_id", "change", "changed_fields", "filename", "in_mart") == {
+    outcome = merge.merged_leads(warehouse, AS_OF)
+    assert by_key(outcome, "lead_id", "change", "changed_fields", "filename", "in_mart") == {
         "1": ("updated", ["name", "email"], "b.csv", True),
         "2": ("unchanged", [], "a.csv", True),
         "3": ("updated", ["last_activity_days"], "a.csv", False),
@@ -85,7 +86,9 @@ def test_a_merge_changes_just_its_leads_survives_a_stop_and_can_be_repeated(spar
 
     merged, rebuilt = records(table.read()), records(leads.mart(table.read(), AS_OF).select(mart.read().columns))
     assert_same_rows(records(mart.read()), rebuilt)
-    assert merge.merge_updates(warehouse, folder, AS_OF + timedelta(days=1))["unchanged"] == 5
+    for days in (0, 1):
+        assert merge.merge_updates(warehouse, folder, AS_OF + timedelta(days=days))["unchanged"] == 5
+    assert_same_rows(records(merge.merged_leads(warehouse, AS_OF)), records(outcome))
     assert_same_rows(records(mart.read()), rebuilt)
     assert_same_rows(records(table.read()), merged)
 
