@@ -3,13 +3,14 @@
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from leadloom.llm.corpus import DOCUMENT_COLUMNS
+from leadloom.llm.corpus import DOCUMENT, DOCUMENT_COLUMNS, LABEL, read_documents
 from leadloom.session import materialize
-from tests.llm.support import LONG_TEXT, documents, library_encoding, odd_documents, with_clashing_columns
-from tests.support import records
+from tests.llm.support import LONG_TEXT, documents, library_encoding, odd_documents, prose, with_clashing_columns
+from tests.support import arrow_table, records, scratch_folders
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
@@ -28,6 +29,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert {row["doc_id"] for row in records(corpus_pipeline.pack_sequences(spark, docs, data_dir))} == masked.keys()
 
 
+def test_labels_that_list_only_toxic_documents_drop_none(spark, tmp_path, caplog):
+    pq.write_table(arrow_table(DOCUMENT, enumerate(map(prose, range(9)))), tmp_path / "documents.parquet")
+    pq.write_table(arrow_table(LABEL, [(doc_id, None, 1) for doc_id in range(5)]), tmp_path / "labels.parquet")
+    assert corpus_pipeline.remove_toxic(spark, read_documents(spark, tmp_path), tmp_path).count() == 9
+    assert "clean texts score" in caplog.text
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_passes_through(spark, data_dir, name, stage):
     assert stage(spark, documents(spark, []), data_dir).collect() == []
@@ -36,11 +44,12 @@ def test_an_empty_table_passes_through(spark, data_dir, name, stage):
 def test_the_sample_corpus_comes_out_distinct_masked_and_without_most_toxic_texts(
     spark, data_dir, sample_texts, sample_labels
 ):
-    ids, decode = {}, library_encoding().decode
+    ids, decode, scratch = {}, library_encoding().decode, scratch_folders(spark)
     for piece in records(corpus_pipeline.run(spark, data_dir).orderBy("doc_id", "start")):
         ids.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["ids"], "<u4").tolist())
     texts = {doc_id: decode(own[:-1]) for doc_id, own in ids.items()}
 
+    assert len(scratch_folders(spark) - scratch) == 1
     assert len({"".join(text.split()) for text in texts.values()}) == len(texts) > 0.75 * len(sample_texts)
     assert not any(re.search(r"\w@\w", text) for text in texts.values())
     assert all(text == sample_texts[doc_id] or re.search(r"\[[A-Z]+\]", text) for doc_id, text in texts.items())
