@@ -20,13 +20,13 @@ from __future__ import annotations
 import math
 import string
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +66,13 @@ class Sampling:
     head_size: int = 1 << 16
 
 
+class Features(NamedTuple):
+    """For every feature of some texts, its text and its bucket."""
+
+    owners: np.ndarray
+    buckets: np.ndarray
+
+
 class Head(NamedTuple):
     """Frequent `words` with their CRC `states`, and frequent `pairs` of their places with their `pair_buckets`."""
 
@@ -74,14 +81,14 @@ class Head(NamedTuple):
     pairs: pa.Array
     pair_buckets: np.ndarray
 
-    def features(self, words: Words, sampling: Sampling) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the bucket of every feature of some texts."""
+    def features(self, words: Words, sampling: Sampling) -> Features:
+        """The features of some words: looked up where they are in the head, and worked out where they are not."""
         places = _places(words.vocabulary, self.words)
         states, tail = np.append(self.states, 0)[places], places < 0
         states[tail] = _direct_crcs(words.vocabulary.filter(tail), np.zeros(tail.sum(), np.int64))
         word_buckets = (states % sampling.buckets)[words.codes]
         if not sampling.pairs:
-            return words.owners, word_buckets
+            return Features(words.owners, word_buckets)
 
         owners, first, second = _neighbours(words)
         # A word of the tail makes the key negative, and so unlike any in the head.
@@ -89,7 +96,7 @@ class Head(NamedTuple):
         pair_buckets, tail = np.append(self.pair_buckets, 0)[pair_places], pair_places < 0
         endings = pc.binary_replace_slice(words.vocabulary.take(second[tail]), 0, 0, " ")
         pair_buckets[tail] = _direct_crcs(endings, states[first[tail]]) % sampling.buckets
-        return np.append(words.owners, owners), np.append(word_buckets, pair_buckets)
+        return Features(np.append(words.owners, owners), np.append(word_buckets, pair_buckets))
 
 
 def rank_by_importance(docs: DataFrame, target: DataFrame, sampling: Sampling = Sampling()) -> DataFrame:
@@ -133,15 +140,15 @@ def find_head(docs: DataFrame, sampling: Sampling) -> Head:
     return Head(words, states[single], pa.array(pairs[pairs >= 0]), states[~single][pairs >= 0] % sampling.buckets)
 
 
-def bucket_totals(docs: DataFrame, head: Broadcast[Head], sampling: Sampling) -> list[int]:
-    """How many features of all texts fall into each bucket. A task sends one row per bucket."""
+def bucket_totals(docs: DataFrame, features: Callable[[Words], Features], buckets: int) -> list[int]:
+    """How many `features` of all texts fall into each bucket. A task sends one row per bucket."""
 
     def count(texts: pa.Array) -> pa.RecordBatch:
-        counts = np.bincount(head.value.features(_split(texts), sampling)[1])
+        counts = np.bincount(features(_split(texts)).buckets)
         return pa.record_batch({"bucket": np.flatnonzero(counts), "features": counts[counts > 0]})
 
     sums = map_slices(docs, "bucket BIGINT, features BIGINT", count).groupBy("bucket").sum("features").toArrow()
-    totals = np.zeros(sampling.buckets, np.int64)
+    totals = np.zeros(buckets, np.int64)
     totals[sums[0].to_numpy()] = sums[1].to_numpy()
     return totals.tolist()
 
@@ -154,12 +161,17 @@ def bucket_gains(corpus: list[int], target: list[int]) -> np.ndarray:
 
 
 def _ranked(docs: DataFrame, target: DataFrame, sampling: Sampling) -> DataFrame:
-    head = docs.sparkSession.sparkContext.broadcast(find_head(docs, sampling))
-    gains = bucket_gains(bucket_totals(docs, head, sampling), bucket_totals(target, head, sampling))
+    # As a plain tuple, the head can be read by executors that do not have this package.
+    head = docs.sparkSession.sparkContext.broadcast(tuple(find_head(docs, sampling)))
+
+    def features(words: Words) -> Features:
+        return Head(*head.value).features(words, sampling)
+
+    gains = bucket_gains(*(bucket_totals(texts, features, sampling.buckets) for texts in (docs, target)))
 
     def weigh(texts: pa.Array) -> pa.Array:
         words = _split(texts)
-        owners, buckets = head.value.features(words, sampling)
+        owners, buckets = features(words)
         sums = words.total(), *(np.bincount(owners, values, len(texts)) for values in (None, gains[buckets]))
         return pa.StructArray.from_arrays(np.array(sums, np.int64), ["n_words", "n_features", "weight"])
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import pickle
 import re
 import zlib
 from collections import Counter
@@ -9,6 +10,7 @@ from itertools import pairwise
 
 import duckdb
 import pytest
+from pyspark import SparkContext
 
 from leadloom.llm import queries
 from leadloom.llm.resampling import Sampling, find_head, rank_by_importance, resample
@@ -74,6 +76,18 @@ def test_the_head_holds_the_most_frequent_short_features_with_their_exact_states
     assert head.pair_buckets.tolist() == [zlib.crc32(b"of the") % 10_000]
 
 
+def test_the_broadcast_head_needs_no_package_on_the_executors(spark, monkeypatch):
+    sent, broadcast = [], SparkContext.broadcast
+
+    def note_and_broadcast(context, value):
+        sent.append(pickle.dumps(value))
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", note_and_broadcast)
+    rank_by_importance(documents(spark, ["some words"]), documents(spark, []))
+    assert len(sent) == 1 and b"leadloom" not in sent[0]
+
+
 def test_the_sample_leans_to_the_target_and_keeps_its_columns(spark):
     langs = ["bb" if seed % 5 == 0 else "aa" for seed in range(100)]
     rows = [(seed, prose(seed, 40, lang), lang) for seed, lang in enumerate(langs)]
