@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.text import or_else, strip
 from leadloom.models.services import CallLog, Service
-from leadloom.operators.relational import latest, skew_join
+from leadloom.operators.relational import latest, prefilter, skew_join
 from leadloom.session import materialize
 from leadloom.sources.tables import Table
 
@@ -58,8 +58,7 @@ class RecordedReplies:
 
     def by_lead(self) -> DataFrame:
         """Each lead's latest `reply` or `error`, with its `reply_id` and `replied_at`."""
-        replies = self.log.withColumn("lead_id", F.col("lead_id").cast("string"))
-        newest = latest(replies, ["lead_id"], ["replied_at", "reply_id"])
+        newest = latest(self._log_by_text_id(), ["lead_id"], ["replied_at", "reply_id"])
         return newest.select("lead_id", "reply_id", "replied_at", strip("raw_text").alias("reply"), "error")
 
     def attach(self, leads: DataFrame) -> DataFrame:
@@ -73,10 +72,14 @@ class RecordedReplies:
         def record(asked: DataFrame) -> None:
             pending = CallLog(calls).pending(asked.select("call_id", "model", "prompt", "lead_id"), retry_failed)
             error = F.when(F.col("reply").isNull(), or_else("error", NO_REPLY))
-            calls.upsert(self.attach(pending).withColumn("error", error))
+            relevant = replace(self, log=prefilter(self._log_by_text_id(), asked, "lead_id"))
+            calls.upsert(relevant.attach(pending).withColumn("error", error))
 
         return _answer_from_log(prompts, self.name, calls, record)
 
+    def _log_by_text_id(self) -> DataFrame:
+        return self.log.withColumn("lead_id", F.col("lead_id").cast("string"))
+
 
 def _answer_from_log(prompts: DataFrame, model: str, calls: Table, record: Callable[[DataFrame], None]) -> DataFrame:
     call_id = F.sha2(F.concat_ws("\n", F.lit(model), "prompt"), 256)
