@@ -26,6 +26,9 @@ from leadloom.sources import filesystem
 # Beyond this many live batches, a write merges them so that reads stay cheap.
 MAX_BATCHES = 16
 
+# One task writes so many rows sooner than a shuffle could deal them out.
+MAX_UNSHUFFLED_ROWS = 4000
+
 # JSON that keeps nulls and exact times.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
@@ -128,9 +131,9 @@ class Table:
         return self.read(lambda stored: stored.join(named, named.columns, "left_semi"))
 
     def extent(self, column: str) -> dict[str, Column]:
-        """The aggregates that say where some rows belong: their partitions, and the span of a `column`."""
+        """The aggregates that say where some rows belong: their number, partitions and span in a `column`."""
         span = {"column": F.lit(column), "low": F.min(column), "high": F.max(column)}
-        return {"partitions": F.collect_set(self._partition()), **span}
+        return {"size": F.count("*"), "partitions": F.collect_set(self._partition()), **span}
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], extent: Mapping | None = None) -> DataFrame:
         """Those `rows` whose `identity` the table lacks. Repeats of a row must share its partition.
@@ -154,10 +157,13 @@ class Table:
         """Make `rows` the whole table, and return them as written."""
         return self._write(rows, supersede_from=0)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add `rows`, which hold each key once, in place of older rows. Return them as written."""
+    def upsert(self, rows: DataFrame, extent: Mapping | None = None) -> DataFrame:
+        """Add `rows`, which hold each key once, in place of older rows. Return them as written.
+
+        Rows whose `extent` is known to be small are written by one task, without a shuffle.
+        """
         self.make_room()
-        return self._write(rows)
+        return self._write(rows, few=extent is not None and extent["size"] <= MAX_UNSHUFFLED_ROWS)
 
     def make_room(self) -> None:
         """Merge batches if there are too many, so that the next upsert is a single write."""
@@ -166,7 +172,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, identity: Sequence[str], extent: Mapping | None = None) -> DataFrame:
         """Add those of the distinct `rows` that are `unseen`. Return them as written."""
-        return self.upsert(self.unseen(rows, identity, extent))
+        return self.upsert(self.unseen(rows, identity, extent), extent)
 
     def compact(self) -> None:
         """Rewrite the table as one batch, after which reading it is a plain scan."""
@@ -223,7 +229,7 @@ class Table:
             live = [earlier for earlier in live if not batch.first <= earlier.last < batch.last] + [batch]
         return live
 
-    def _write(self, rows: DataFrame, supersede_from: int | None = None) -> DataFrame:
+    def _write(self, rows: DataFrame, supersede_from: int | None = None, few: bool = False) -> DataFrame:
         absent = set(self.layout.optional) - set(rows.columns)
         columns = [
             f"CAST({'NULL' if field.name in absent else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
@@ -238,7 +244,8 @@ class Table:
             options = {name.format(order[0]): value for name, value in _LOOKUP_OPTIONS.items()}
         if self.layout.partition:
             # Rebalancing gives each partition few files, yet splits one that holds most of the rows.
-            rows = rows.select("*", self._partition()).hint("rebalance", _PARTITION)
+            rows = rows.select("*", self._partition())
+            rows = rows.coalesce(1) if few else rows.hint("rebalance", _PARTITION)
             order, options = (_PARTITION, *order), {**options, "partitionBy": _PARTITION}
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.option(_SUCCESS_FILE, False)
         writer.save(folder, self.layout.format, **options)

@@ -80,7 +80,7 @@ def dispatch_queue(
     def write(batch: DataFrame) -> None:
         with _not_yet_in(outcomes, batch) as (resolved, extent):
             handled = run_handlers(warehouse, resolved, _knowing(extent, handlers))
-            outcomes.upsert(actions.outcomes(handled, tuple(handlers)))
+            outcomes.upsert(actions.outcomes(handled, tuple(handlers)), extent)
 
     return start(warehouse, "action-queue", actions.resolve(requests, pools), write, every)
 
@@ -107,7 +107,7 @@ def _act(warehouse: Warehouse, handlers: Mapping[str, Handler], batch: DataFrame
             "quarantine": partial(quarantine_requests, warehouse, resolved.where(~accepted), "status", extent),
         }
         effects = actions.with_effects(run_together(warehouse.spark, steps)["handlers"], tuple(handlers))
-        receipts.upsert(effects.withColumn("lead_id", F.when(accepted, F.col("lead_id"))))
+        receipts.upsert(effects.withColumn("lead_id", F.when(accepted, F.col("lead_id"))), extent)
 
 
 def _knowing(extent: dict, handlers: Mapping[str, Handler]) -> dict[str, Handler]:
@@ -122,7 +122,7 @@ def _not_yet_in(receipts: Table, batch: DataFrame) -> Iterator[tuple[DataFrame,
 
     The source is read once. That pass also observes the batch's weeks and ids, by which Spark prunes the receipts.
     """
-    with measured(batch, size=F.count("*"), **receipts.extent("request_id")) as (arrived, extent):
+    with measured(batch, **receipts.extent("request_id")) as (arrived, extent):
         tasks = min(extent["size"] // REQUESTS_PER_TASK + 1, batch.sparkSession.sparkContext.defaultParallelism)
         new = receipts.unseen(arrived, ["request_id"], extent)
         with nullcontext() if new is arrived else cached(new):

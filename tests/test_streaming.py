@@ -40,8 +40,8 @@ def feed(spark, tmp_path, monkeypatch):
     """Run a stream once per batch. In the last run it dies right after writing, and is started again."""
     upsert = Table.upsert
 
-    def upsert_and_die(table, rows):
-        upsert(table, rows)
+    def upsert_and_die(table, *arguments):
+        upsert(table, *arguments)
         raise OSError("power cut")
 
     def run(table: str, start, *batches):
