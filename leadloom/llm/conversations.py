@@ -19,14 +19,14 @@ def read_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "conversations", schema=TURN)
 
 
-def gather_turns(turns: DataFrame, *keep: str) -> DataFrame:
+def gather_turns(turns: DataFrame) -> DataFrame:
     """One row per `conv_id`, with the `messages` of all its rows, repeated ones too.
 
     They are ordered by `turn`, null first, and then by role and text. A null role or text is empty, and
-    the rows without an id are one conversation. `keep` names columns that all its turns have in common.
+    the rows without an id are one conversation.
     """
     numbered = F.struct("turn", message(F.col("role"), F.col("text")).alias("message"))
-    return turns.groupBy("conv_id", *keep).agg(F.sort_array(F.collect_list(numbered))["message"].alias("messages"))
+    return turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(numbered))["message"].alias("messages"))
 
 
 def message(role: Column, text: Column) -> Column:

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.conversations import without_nulls
+from leadloom.llm.conversations import message, without_nulls
 from leadloom.llm.words import slices
 from leadloom.llm.zfast import ROOT, ZFastTrie
 from leadloom.operators.relational import broadcast_if_few
@@ -36,6 +36,8 @@ HASH_BYTES = 16
 # About how many turns a shard holds at most. Its trie takes some hundreds of bytes for each.
 SHARD_TURNS = 200_000
 
+_TIE_BREAKING_CHARS = 16
+
 _SHARD_NODE = """
     node BINARY, parent BINARY, depth BIGINT, conv_id BIGINT, parent_conv_id BIGINT, n_convs BIGINT,
     n_children BIGINT, n_leaves BIGINT, saved_chars BIGINT, chars BIGINT, shard BIGINT, on_rim BOOLEAN,
@@ -55,12 +57,27 @@ class PrefixTrie(NamedTuple):
     ends: DataFrame
 
 
-def build_trie(conversations: DataFrame, shard_turns: int = SHARD_TURNS) -> PrefixTrie:
-    """The trie of a table of `conv_id` and `messages`. The size of the shards changes no result."""
-    messages = without_nulls("messages")
-    digits = F.array_join(F.transform(messages, _message_digits), "")
-    sizes = F.transform(messages, lambda said: F.length(said["text"]))
-    paths = conversations.select(F.col("conv_id").cast("bigint"), F.unhex(digits).alias("path"), sizes.alias("chars"))
+def hash_messages(conversations: DataFrame) -> DataFrame:
+    """The `conv_id` and `steps` of each row of `messages`: the hash of each and the code points of its text."""
+    return conversations.select("conv_id", F.transform(without_nulls("messages"), _step).alias("steps"))
+
+
+def hash_turns(turns: DataFrame) -> DataFrame:
+    """The same from one row per turn. Turns are hashed before they are gathered, in order of `turn`, null first.
+
+    Turns of one number are ordered by role, the start of their text and their hash. The rows without an id
+    are one conversation.
+    """
+    said = message(F.col("role"), F.col("text"))
+    order = F.col("turn"), said["role"], F.left(said["text"], F.lit(_TIE_BREAKING_CHARS))
+    hashed = turns.select("conv_id", F.struct(*order, _step(said).alias("step")).alias("numbered"))
+    return hashed.groupBy("conv_id").agg(F.sort_array(F.collect_list("numbered"))["step"].alias("steps"))
+
+
+def build_trie(hashed: DataFrame, shard_turns: int = SHARD_TURNS) -> PrefixTrie:
+    """The trie of what `hash_messages` or `hash_turns` gives. The size of the shards changes no result."""
+    path = F.unhex(F.array_join(F.transform("steps", lambda step: F.hex(step["hash"])), "")).alias("path")
+    paths = hashed.select(F.col("conv_id").cast("bigint"), path, "steps.chars")
     paths = materialize(paths.withColumn("number", F.monotonically_increasing_id()), "paths")
 
     in_order = paths.orderBy("path", "number").withColumn("number", F.monotonically_increasing_id())
@@ -78,8 +95,9 @@ def _digits(content: Column) -> Column:
     return F.substring(F.sha2(content, 256), 1, 2 * HASH_BYTES)
 
 
-def _message_digits(said: Column) -> Column:
-    return _digits(F.concat_ws(" ", F.octet_length(said["role"]), said["role"], said["text"]))
+def _step(said: Column) -> Column:
+    digits = _digits(F.concat_ws(" ", F.octet_length(said["role"]), said["role"], said["text"]))
+    return F.struct(F.unhex(digits).alias("hash"), F.length(said["text"]).alias("chars"))
 
 
 def _prefix_hashes(path: bytes) -> Iterator[bytes]:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from leadloom.llm import prefix_trie
 from leadloom.llm.conversations import TURN, gather_turns, message
-from leadloom.llm.prefix_trie import build_trie
+from leadloom.llm.prefix_trie import build_trie, hash_messages, hash_turns
 from leadloom.llm.zfast import ZFastTrie, two_fattest
 from leadloom.session import materialize
-from tests.llm.support import LONG_TEXT, conversations, plain_trie, with_clashing_columns
+from tests.llm.support import LONG_TEXT, conversations, plain_trie, tuples, with_clashing_columns
 from tests.support import assert_same_rows, by_key, frame, records
 
 
@@ -68,7 +68,7 @@ def test_shards_of_any_size_give_the_plain_trie(spark, settings, shard_turns):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance, said = random.Random(shard_turns), [("user", "hi"), ("assistant", "hi"), ("user", "héllo 👍")]
     rows = [(conv_id, chance.choices(said, [6, 1, 2], k=chance.randint(0, 9))) for conv_id in range(-20, 280)]
-    assert_plain_trie(build_trie(conversations(spark, rows), shard_turns), rows)
+    assert_plain_trie(build_trie(hash_messages(conversations(spark, rows)), shard_turns), rows)
 
 
 def test_odd_rows_are_members_like_any_other(spark):
@@ -76,8 +76,9 @@ def test_odd_rows_are_members_like_any_other(spark):
     usual = [(5, long), (5, long), (6, [("user", LONG_TEXT + "!")]), (None, [("a b", "c")]), (7, [("a", "b c")])]
     odd = [(1, None), (2, []), (3, [(None, None), ("user", None)]), (None, [None])]
     meant = [(1, []), (2, []), (3, [("", ""), ("user", "")]), (None, [("", "")])]
-    assert_plain_trie(build_trie(with_clashing_columns(conversations(spark, usual + odd)), 4), usual + meant)
-    assert build_trie(conversations(spark, [])).nodes.collect() == []
+    hashed = hash_messages(with_clashing_columns(conversations(spark, usual + odd)))
+    assert_plain_trie(build_trie(with_clashing_columns(hashed), 4), usual + meant)
+    assert build_trie(hash_messages(conversations(spark, []))).nodes.collect() == []
 
 
 def test_the_copies_of_one_conversation_are_spread_over_many_tasks(spark, settings, monkeypatch):
@@ -85,13 +86,21 @@ def test_the_copies_of_one_conversation_are_spread_over_many_tasks(spark, settin
     written = {}
     monkeypatch.setattr(prefix_trie, "materialize", lambda rows, key: written.setdefault(key, materialize(rows, key)))
     same = F.array(message(F.lit("user"), F.lit("again"))).alias("messages")
-    nodes = build_trie(spark.range(8000).select(F.lit(1).alias("conv_id"), same)).nodes
+    nodes = build_trie(hash_messages(spark.range(8000).select(F.lit(1).alias("conv_id"), same))).nodes
     assert by_key(nodes, "depth", "n_convs", "n_leaves", "saved_chars") == dict.fromkeys((0, 1), (8000, 1, 7999 * 5))
     assert written["shard-tries"].agg(F.max("n_convs")).first()[0] < 2000
 
 
 def test_turns_are_gathered_with_nulls_first_and_ties_by_role_and_text(spark):
     turns = [(1, 2, "user", "b"), (1, 2, "user", "a"), (1, None, None, "first"), *[(1, 0, "user", None)] * 2]
-    gathered = by_key(gather_turns(with_clashing_columns(frame(spark, TURN, turns))), "conv_id", "messages")
-    said = [(turn["role"], turn["text"]) for turn in gathered[1]]
+    rows = with_clashing_columns(frame(spark, TURN, [*turns, (None, 0, "user", "no id")]))
+    said = [(turn["role"], turn["text"]) for turn in by_key(gather_turns(rows), "conv_id", "messages")[1]]
     assert said == [("", "first"), ("user", ""), ("user", ""), ("user", "a"), ("user", "b")]
+    assert tuples(hash_turns(rows)) == tuples(hash_messages(gather_turns(rows)))
+
+
+def test_one_conversation_may_hold_a_third_of_all_turns(spark):
+    conv_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("conv_id")
+    turns = spark.range(300_000).select(conv_id, F.col("id").alias("turn"), F.lit("user").alias("role"))
+    nodes = build_trie(hash_turns(turns.withColumn("text", F.lit("hi")))).nodes
+    assert nodes.agg(F.count("*"), F.sum("n_convs"), F.max("saved_chars")).first() == (100_001, 500_001, 400_000)
