@@ -7,6 +7,7 @@ import pytest
 
 from leadloom.queries.settings import WEBHOOK_SECRET
 from leadloom.session import CHECKPOINT_DIR, build_session
+from leadloom.sources import filesystem
 from leadloom.sources.dataset import INPUT_SCHEMAS
 from leadloom.sources.warehouse import Warehouse
 
@@ -49,6 +50,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def scratch_left(spark, monkeypatch):
+    """A function that says, of each scratch folder that the test has made, whether it is still there."""
+    made, make_folder = [], filesystem.make_folder
+
+    def make_and_note(*arguments, **options):
+        made.append(make_folder(*arguments, **options))
+        return made[-1]
+
+    monkeypatch.setattr(filesystem, "make_folder", make_and_note)
+    return lambda: [filesystem.exists(spark, folder) for folder in made]
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -13,8 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadloom import schemas
-from leadloom.session import CHECKPOINT_DIR
-from leadloom.sources import filesystem
 
 AS_OF = datetime(2026, 4, 1, tzinfo=UTC)
 
@@ -80,12 +78,6 @@ def write_files(folder, files: dict[str, str]) -> str:
     return str(folder)
 
 
-def scratch_folders(spark) -> set[str]:
-    """The names of the folders that the session's scratch space now holds."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    return set(filesystem.list_names(spark, root))
-
-
 def unit_rows(vectors) -> np.ndarray:
     """The vectors as a matrix of unit rows."""
     matrix = np.array(list(vectors), np.float32).astype(float)

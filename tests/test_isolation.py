@@ -10,7 +10,7 @@ from leadloom.plans import dispatch
 from leadloom.plans.isolation import WarehouseError, each_request, run_isolated
 from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.requests import dispatch_queue
-from tests.support import arrow_table, by_key, frame, pools, request, scratch_folders
+from tests.support import arrow_table, by_key, frame, pools, request
 
 # Each two requests share a lead and a second, so a later one that succeeds displaces the earlier.
 COMPANIES = ["Acme", None, "", " ", "Bolt", "Cog", "Dyn", "Elm"]
@@ -56,12 +56,11 @@ def resolved(spark):
         *((handle, 8) for handle in (PER_REQUEST, raising_in_sql)),
     ],
 )
-def test_only_the_bad_requests_fail_in_one_batch_or_eight(spark, warehouse, tmp_path, handle, batches):
+def test_only_the_bad_requests_fail_in_one_batch_or_eight(spark, warehouse, tmp_path, scratch_left, handle, batches):
     (folder := tmp_path / "arriving").mkdir()
     for number in range(batches):
         pq.write_table(arrow_table(schemas.ACTION_REQUEST, REQUESTS[number::batches]), folder / f"{number}.parquet")
     stream = spark.readStream.schema(schemas.ACTION_REQUEST).option("maxFilesPerTrigger", 1).parquet(str(folder))
-    scratch = scratch_folders(spark)
     dispatch_queue(warehouse, stream, pools(spark), {**dispatch.HANDLERS, "update_crm": handle}).awaitTermination()
 
     outcomes = dispatch.stored_outcomes(warehouse)
@@ -72,7 +71,7 @@ def test_only_the_bad_requests_fail_in_one_batch_or_eight(spark, warehouse, tmp_
     }
     assert by_key(outcomes.where("action = 'assign'"), "request_id", "status") == dict.fromkeys(range(8), "ok")
     assert sorted(by_key(warehouse["crm_events"].read(), "company")) == [" ", "Acme", "Cog", "Elm"]
-    assert scratch_folders(spark) == scratch
+    assert set(scratch_left()) == {False}
 
 
 def test_a_batch_job_keeps_the_failed_requests_until_its_next_run(spark, warehouse):

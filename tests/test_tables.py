@@ -133,7 +133,7 @@ def test_a_scope_removes_just_the_scratch_folders_made_within_it(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "rows")
 
