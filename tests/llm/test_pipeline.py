@@ -10,7 +10,7 @@ import corpus_pipeline
 from leadloom.llm.corpus import DOCUMENT, DOCUMENT_COLUMNS, LABEL, read_documents
 from leadloom.session import materialize
 from tests.llm.support import LONG_TEXT, documents, library_encoding, odd_documents, prose, with_clashing_columns
-from tests.support import arrow_table, records, scratch_folders
+from tests.support import arrow_table, records
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
@@ -42,14 +42,14 @@ def test_an_empty_table_passes_through(spark, data_dir, name, stage):
 
 
 def test_the_sample_corpus_comes_out_distinct_masked_and_without_most_toxic_texts(
-    spark, data_dir, sample_texts, sample_labels
+    spark, data_dir, sample_texts, sample_labels, scratch_left
 ):
-    ids, decode, scratch = {}, library_encoding().decode, scratch_folders(spark)
+    ids, decode = {}, library_encoding().decode
     for piece in records(corpus_pipeline.run(spark, data_dir).orderBy("doc_id", "start")):
         ids.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["ids"], "<u4").tolist())
     texts = {doc_id: decode(own[:-1]) for doc_id, own in ids.items()}
 
-    assert len(scratch_folders(spark) - scratch) == 1
+    assert sum(scratch_left()) == 1
     assert len({"".join(text.split()) for text in texts.values()}) == len(texts) > 0.75 * len(sample_texts)
     assert not any(re.search(r"\w@\w", text) for text in texts.values())
     assert all(text == sample_texts[doc_id] or re.search(r"\[[A-Z]+\]", text) for doc_id, text in texts.items())
