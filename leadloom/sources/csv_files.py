@@ -22,6 +22,9 @@ MIN_SPLIT_BYTES = 4 << 20
 # The room for the fields of a record that runs over many lines. The reader takes four bytes for each.
 MAX_WRAPPED_FIELDS = 1 << 22
 
+# Further room, since around stray quotes the reader may join lines that the screen takes for separate.
+_SPARE_FIELDS = 20_000
+
 # The commas of a shorter line are not counted. Its length is bound enough.
 _SHORT_LINE_BYTES = 20_000
 
@@ -57,7 +60,8 @@ def read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
     """
     screening, last = _screen(spark, path), names[-1]
     schema = ", ".join(f"{name} STRING" for name in (*names, "malformed"))
-    reader = spark.read.schema(schema).options(**_LINES_OF_EXPORTS, **_DIALECT, maxColumns=screening.width + len(names))
+    room = screening.width + _SPARE_FIELDS
+    reader = spark.read.schema(schema).options(**_LINES_OF_EXPORTS, **_DIALECT, maxColumns=room)
     blank = F.col("malformed").rlike(r"\A[\x00- ]*+\z")
     header = F.col(_FILE).isin(screening.late_header) & (F.col(names[0]) == names[0])
 

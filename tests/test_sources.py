@@ -119,6 +119,20 @@ def test_a_quote_that_is_never_closed_costs_only_its_line(warehouse, tmp_path):
     assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": 1001, "rejected_lead_records": 1}
 
 
+@pytest.mark.parametrize("split_bytes", [0, csv_files.MIN_SPLIT_BYTES])
+def test_no_garbage_stops_a_load_or_costs_the_records_before_it(warehouse, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(csv_files, "MIN_SPLIT_BYTES", split_bytes)
+    chance, pieces = random.Random(1), [b'"', b'"', b",", b"\n", b"\r", b" ", b"x", b"\x00", b"\xff"]
+    garbage = [b"".join(chance.choices(pieces, k=4**power)) for power in range(9) for _ in range(4)]
+    garbage += [b'"' + run * 100_000 for run in (b'x"', b'" ', b' "x')]
+    start = f"\ufeff{CSV_HEADER}\n{csv_record(name='Zo?')}\n".encode().replace(b"?", b"\xeb")
+    (folder := tmp_path / "drop").mkdir()
+    for number, rest in enumerate(garbage):
+        (folder / f"{number}.csv").write_bytes(start + rest)
+    assert ingest.load_lead_csvs(warehouse, str(folder))["rejected_lead_records"] > len(garbage)
+    assert warehouse["raw_leads"].read().where("id = 9 AND name = 'Zo\ufffd'").count() == len(garbage)
+
+
 def test_blank_lines_before_the_header_are_skipped(warehouse, tmp_path):
     folder = write_files(tmp_path / "drop", {"late.csv": "\r\n".join(["", "\n", CSV_HEADER, csv_record(), ""])})
     assert ingest.load_lead_csvs(warehouse, folder) == {"raw_leads": 1, "rejected_lead_records": 0}
