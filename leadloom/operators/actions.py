@@ -209,9 +209,9 @@ def outcomes(handled: DataFrame, known: tuple[str, ...] = ACTION_NAMES) -> DataF
 
 def last_per_second(requests: DataFrame, action: str, *columns: str) -> DataFrame:
     """The requests for `action` that leave a record: per lead and second, the latest."""
-    listed = requests.where(lists(action)).select("request_id", "lead_id", "requested_at", *columns)
-    seconds = listed.withColumn("_second", F.unix_seconds("requested_at"))
-    return latest(seconds, ["_second", "lead_id"], ["requested_at", "request_id"]).drop("_second")
+    second = "unix_seconds(requested_at) AS _second"
+    listed = requests.where(lists(action)).selectExpr("request_id", "lead_id", "requested_at", *columns, second)
+    return latest(listed, ["_second", "lead_id"], ["requested_at", "request_id"]).drop("_second")
 
 
 def of_last_seconds(requests: DataFrame, action: str, count: int) -> DataFrame:

@@ -32,9 +32,10 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the greatest `order` for each key. Each task sends one row per key to the shuffle."""
-    others = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_row")
-    return rows.groupBy(*key).agg(winner).select(*key, "_row.*").select(rows.columns)
+    # As SQL text, a list of columns costs a stream's batch a fraction of the calls into the JVM.
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
+    winners = rows.groupBy(*key).agg(F.max_by(F.expr(f"struct({others})"), F.struct(*order)).alias("_row"))
+    return winners.selectExpr(*(f"`{name}`" if name in key else f"_row.`{name}`" for name in rows.columns))
 
 
 def top_per_key(rows: DataFrame, key: str, order: Sequence[Column], k: int) -> DataFrame:

@@ -46,13 +46,19 @@ HANDLERS: Mapping[str, Handler] = {
 }
 
 
-def run_handlers(warehouse: Warehouse, resolved: DataFrame, handlers: Mapping[str, Handler]) -> DataFrame:
-    """Run the handlers side by side, and add to each request the map of its actions' `failures`.
+def run_handlers(warehouse: Warehouse, resolved: DataFrame, handlers: Mapping[str, Handler]) -> dict[str, Attempts]:
+    """Run the handlers side by side. What one raises fails only the requests that cause it."""
+    steps = {
+        action: partial(run_isolated, handle, warehouse, resolved.where(actions.lists(action)))
+        for action, handle in handlers.items()
+    }
+    return run_together(warehouse.spark, steps)
 
-    What a handler raises fails only the requests that cause it.
-    """
+
+def with_failures(resolved: DataFrame, attempted: Mapping[str, Attempts]) -> DataFrame:
+    """Add to each request the map of its actions' `failures`, from what `run_handlers` gave."""
     handled, entries = resolved, []
-    for number, (action, attempts) in enumerate(_attempt_all(warehouse, resolved, handlers).items()):
+    for number, (action, attempts) in enumerate(attempted.items()):
         if failed := attempts.failures:
             errors = reduce(DataFrame.union, failed).groupBy("request_id").agg(F.min("error").alias(f"_error_{number}"))
             handled = handled.join(errors, "request_id", "left")
@@ -61,14 +67,6 @@ def run_handlers(warehouse: Warehouse, resolved: DataFrame, handlers: Mapping[st
     return handled.select(*resolved.columns, failures.alias("failures"))
 
 
-def _attempt_all(warehouse: Warehouse, resolved: DataFrame, handlers: Mapping[str, Handler]) -> dict[str, Attempts]:
-    steps = {
-        action: partial(run_isolated, handle, warehouse, resolved.where(actions.lists(action)))
-        for action, handle in handlers.items()
-    }
-    return run_together(warehouse.spark, steps)
-
-
 def dispatch(
     warehouse: Warehouse, requests: DataFrame, pools: DataFrame, handlers: Mapping[str, Handler] = HANDLERS
 ) -> dict:
@@ -79,7 +77,7 @@ def dispatch(
     """
     with cached(actions.resolve(requests, pools)) as resolved:
         counts, failed, table = {}, [], warehouse["failed_actions"]
-        for action, attempts in _attempt_all(warehouse, resolved, handlers).items():
+        for action, attempts in run_handlers(warehouse, resolved, handlers).items():
             if attempts.outage:
                 raise attempts.outage
             counts[action] = partial(_count_rows, attempts.written)
@@ -204,7 +202,7 @@ def backfill(warehouse: Warehouse, requests: DataFrame, pools: DataFrame, handle
 
 def quarantine_requests(warehouse: Warehouse, refused: DataFrame, reason: str, extent: Mapping | None = None) -> None:
     """Keep each distinct refused request once in `rejected_requests`, with column `reason` and its raw body."""
-    rows = refused.select("request_id", "endpoint", F.col(reason).alias("reason"), "body", "received_at")
+    rows = refused.selectExpr("request_id", "endpoint", f"{reason} AS reason", "body", "received_at")
     warehouse["rejected_requests"].append_new(rows, ["request_id"], extent)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -119,6 +119,13 @@ def measured(rows: DataFrame, **aggregates: Column) -> Iterator[tuple[DataFrame,
         rows.unpersist()
 
 
+@contextmanager
+def started[T](spark: SparkSession, step: Callable[[], T]) -> Iterator[Future[T]]:
+    """Run Spark actions beside the block, which does not end before they have."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(step))
+
+
 def run_together[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions side by side and return their results by name.
 

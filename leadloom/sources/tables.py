@@ -3,7 +3,7 @@
 Parquet has no MERGE, and overwriting a folder destroys it before the new rows are safe. So each
 write goes to a folder of its own and is then published by an empty marker file. A write that stops
 half-way is never seen, and an upsert costs the size of its batch rather than of the table. No write
-deletes anything.
+deletes anything that has been published.
 
 The folders are named as Spark names partitions, so finding and pruning them is left to its reader.
 """
@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -86,6 +87,10 @@ def _unnarrowed(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _is_small(extent: Mapping | None) -> bool:
+    return extent is not None and extent["size"] <= MAX_UNSHUFFLED_ROWS
+
+
 class Table:
     """A table at `path`, created by its first write. It takes one writer at a time."""
 
@@ -127,13 +132,13 @@ class Table:
         The partitions are broadcast, and Spark prunes the scan by them when it runs.
         """
         # Spark prunes dynamically only by a table that is filtered, even if no row fails the filter.
-        named = F.broadcast(rows.groupBy(self._partition(), *columns).count().where("count > 0").drop("count"))
+        named = F.broadcast(rows.groupBy(F.expr(self._partition()), *columns).count().where("count > 0").drop("count"))
         return self.read(lambda stored: stored.join(named, named.columns, "left_semi"))
 
     def extent(self, column: str) -> dict[str, Column]:
         """The aggregates that say where some rows belong: their number, partitions and span in a `column`."""
         span = {"column": F.lit(column), "low": F.min(column), "high": F.max(column)}
-        return {"size": F.count("*"), "partitions": F.collect_set(self._partition()), **span}
+        return {"size": F.count("*"), "partitions": F.collect_set(F.expr(self._partition())), **span}
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], extent: Mapping | None = None) -> DataFrame:
         """Those `rows` whose `identity` the table lacks. Repeats of a row must share its partition.
@@ -151,11 +156,11 @@ class Table:
 
     def last_batch(self) -> DataFrame:
         """The rows of the most recent write."""
-        return self._scan(self._live()[-1:]).drop(_BATCH, _PARTITION)
+        return self._as_written(self._live()[-1:])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
-        return self._write(rows, supersede_from=0)
+        return self._as_written([self._write(rows, supersede_from=0)])
 
     def upsert(self, rows: DataFrame, extent: Mapping | None = None) -> DataFrame:
         """Add `rows`, which hold each key once, in place of older rows. Return them as written.
@@ -163,7 +168,12 @@ class Table:
         Rows whose `extent` is known to be small are written by one task, without a shuffle.
         """
         self.make_room()
-        return self._write(rows, few=extent is not None and extent["size"] <= MAX_UNSHUFFLED_ROWS)
+        return self._as_written([self._write(rows, few=_is_small(extent))])
+
+    def upsert_if(self, confirmed: Callable[[], bool], rows: DataFrame, extent: Mapping | None = None) -> bool:
+        """Write `rows` as `upsert` does, but publish them only if they are then `confirmed`. Say whether they were."""
+        self.make_room()
+        return self._write(rows, few=_is_small(extent), confirmed=confirmed) is not None
 
     def make_room(self) -> None:
         """Merge batches if there are too many, so that the next upsert is a single write."""
@@ -209,8 +219,8 @@ class Table:
     def _folder(self, batch: _Batch) -> str:
         return f"{self.path}/{_BATCH}={batch.folder}"
 
-    def _partition(self) -> Column:
-        return F.expr(f"CAST(coalesce({self.layout.partition}, 0) AS BIGINT) AS {_PARTITION}")
+    def _partition(self) -> str:
+        return f"CAST(coalesce({self.layout.partition}, 0) AS BIGINT) AS {_PARTITION}"
 
     def _superseded(self) -> list[_Batch]:
         return sorted(set(self._published()) - set(self._live()))
@@ -229,31 +239,49 @@ class Table:
             live = [earlier for earlier in live if not batch.first <= earlier.last < batch.last] + [batch]
         return live
 
-    def _write(self, rows: DataFrame, supersede_from: int | None = None, few: bool = False) -> DataFrame:
+    def _write(
+        self,
+        rows: DataFrame,
+        supersede_from: int | None = None,
+        few: bool = False,
+        confirmed: Callable[[], bool] = lambda: True,
+    ) -> _Batch | None:
+        """Save rows in a new folder and publish it. If it is not to be published, that folder is removed again."""
+        last = self.next_number()
+        first = last if supersede_from is None else supersede_from
+        batch = _Batch(last, first, f"{last:010d}-{first:010d}-{uuid.uuid4().hex}")
+        marker, folder = self._marker_and_folder(batch)
+        with ExitStack() as unpublished:
+            unpublished.callback(filesystem.remove_own, self.spark, folder)
+            self._save(rows, folder, few)
+            if not confirmed():
+                return None
+            if self.next_number() != last:
+                raise RuntimeError(f"another writer changed {self.path} in the meantime; this write was not published")
+            unpublished.pop_all()
+        filesystem.create_file(self.spark, marker)
+        self._own[batch] = None
+        return batch
+
+    def _save(self, rows: DataFrame, folder: str, few: bool) -> None:
         absent = set(self.layout.optional) - set(rows.columns)
         columns = [
             f"CAST({'NULL' if field.name in absent else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.schema
         ]
-        last = self.next_number()
-        first = last if supersede_from is None else supersede_from
-        batch = _Batch(last, first, f"{last:010d}-{first:010d}-{uuid.uuid4().hex}")
-        marker, folder = self._marker_and_folder(batch)
         rows, order, options = rows.selectExpr(*columns), self.layout.order, _FORMAT_OPTIONS[self.layout.format]
         if self.layout.lookups:
             options = {name.format(order[0]): value for name, value in _LOOKUP_OPTIONS.items()}
         if self.layout.partition:
             # Rebalancing gives each partition few files, yet splits one that holds most of the rows.
-            rows = rows.select("*", self._partition())
+            rows = rows.selectExpr("*", self._partition())
             rows = rows.coalesce(1) if few else rows.hint("rebalance", _PARTITION)
             order, options = (_PARTITION, *order), {**options, "partitionBy": _PARTITION}
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.option(_SUCCESS_FILE, False)
         writer.save(folder, self.layout.format, **options)
-        if self.next_number() != last:
-            raise RuntimeError(f"another writer changed {self.path} in the meantime; this write was not published")
-        filesystem.create_file(self.spark, marker)
-        self._own[batch] = None
-        return self._scan([batch]).drop(_BATCH, _PARTITION)
+
+    def _as_written(self, batches: Sequence[_Batch]) -> DataFrame:
+        return self._scan(batches).drop(_BATCH, _PARTITION)
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         """The rows of some batches, with the folder and the subfolder of each as Spark's partition columns."""

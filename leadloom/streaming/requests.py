@@ -1,6 +1,6 @@
 """Acting on requests as they arrive.
 
-A request's receipt is written after its actions have run and says how they went, and a request that
+A request's receipt is published after its actions have run and says how they went, and a request that
 has a receipt is not acted on again. A handler that fails on a request stops neither its other requests,
 nor the other handlers, nor the stream.
 
@@ -9,7 +9,7 @@ The jobs write the same tables, so a warehouse runs only one of them at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from functools import partial
 
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadloom.operators import actions, signals
-from leadloom.plans.dispatch import HANDLERS, quarantine_requests, run_handlers, store_alerts
+from leadloom.plans.dispatch import HANDLERS, quarantine_requests, run_handlers, store_alerts, with_failures
 from leadloom.plans.isolation import Handler
-from leadloom.session import cached, measured, run_together
+from leadloom.session import cached, measured, run_together, started
 from leadloom.sources.tables import Table
 from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.runner import start
@@ -75,12 +75,11 @@ def dispatch_queue(
     every: str | None = None,
 ) -> StreamingQuery:
     """Dispatch internal action requests, and record in `action_outcomes` what became of each action."""
-    outcomes = warehouse["action_outcomes"]
+    outcomes, describe = warehouse["action_outcomes"], partial(actions.outcomes, known=tuple(handlers))
 
     def write(batch: DataFrame) -> None:
         with _not_yet_in(outcomes, batch) as (resolved, extent):
-            handled = run_handlers(warehouse, resolved, _knowing(extent, handlers))
-            outcomes.upsert(actions.outcomes(handled, tuple(handlers)), extent)
+            _handle(warehouse, handlers, resolved, extent, outcomes, describe)
 
     return start(warehouse, "action-queue", actions.resolve(requests, pools), write, every)
 
@@ -101,13 +100,38 @@ def _resolved(screened: DataFrame, pools: DataFrame) -> DataFrame:
 def _act(warehouse: Warehouse, handlers: Mapping[str, Handler], batch: DataFrame) -> None:
     """Run the accepted requests' actions, quarantine the others, and give each one a receipt."""
     receipts, accepted = warehouse["request_receipts"], signals.is_accepted()
+
+    def describe(handled: DataFrame) -> DataFrame:
+        return actions.with_effects(handled, tuple(handlers)).withColumn("lead_id", F.when(accepted, F.col("lead_id")))
+
     with _not_yet_in(receipts, batch.distinct()) as (resolved, extent):
-        steps = {
-            "handlers": partial(run_handlers, warehouse, resolved, _knowing(extent, handlers)),
-            "quarantine": partial(quarantine_requests, warehouse, resolved.where(~accepted), "status", extent),
-        }
-        effects = actions.with_effects(run_together(warehouse.spark, steps)["handlers"], tuple(handlers))
-        receipts.upsert(effects.withColumn("lead_id", F.when(accepted, F.col("lead_id"))), extent)
+        quarantine = partial(quarantine_requests, warehouse, resolved.where(~accepted), "status", extent)
+        _handle(warehouse, handlers, resolved, extent, receipts, describe, quarantine=quarantine)
+
+
+def _handle(
+    warehouse: Warehouse,
+    handlers: Mapping[str, Handler],
+    resolved: DataFrame,
+    extent: dict,
+    receipts: Table,
+    describe: Callable[[DataFrame], DataFrame],
+    **other_steps: Callable[[], None],
+) -> None:
+    """Run the handlers and any other steps, and then publish the receipts that `describe` makes of the requests.
+
+    The built-in handlers refuse no request, so their receipts are written while they run and only wait to be
+    published. Should one fail after all, the receipts are written anew.
+    """
+    steps = {"handlers": partial(run_handlers, warehouse, resolved, _knowing(extent, handlers)), **other_steps}
+    with started(warehouse.spark, lambda: run_together(warehouse.spark, steps)["handlers"]) as attempted:
+
+        def none_failed() -> bool:
+            return not any(attempts.failures for attempts in attempted.result().values())
+
+        built_in = all(handle in HANDLERS.values() for handle in handlers.values())
+        if not (built_in and receipts.upsert_if(none_failed, describe(with_failures(resolved, {})), extent)):
+            receipts.upsert(describe(with_failures(resolved, attempted.result())), extent)
 
 
 def _knowing(extent: dict, handlers: Mapping[str, Handler]) -> dict[str, Handler]:
