@@ -1,13 +1,14 @@
 """Handlers of actions, and keeping what one raises from failing more than the requests that cause it.
 
-A handler that can fail is best built by `requiring` or `each_request`, which cost one pass however many
-requests fail. Any other that raises is given ever smaller parts of its batch, until the causes are found.
+A handler that can fail is best built by `requiring`, `each_request` or `in_bulk`, which cost one pass however
+many requests fail. Any other that raises is given ever smaller parts of its batch, until the causes are found.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +24,9 @@ from leadloom.sources.warehouse import Warehouse
 
 log = logging.getLogger("leadloom")
 
+# The bulk endpoints of CRM services commonly take so many records.
+REQUESTS_PER_CALL = 100
+
 
 class PartlyHandled(NamedTuple):
     """The rows that a handler wrote, and the `request_id` and `error` of each request on which it failed."""
@@ -64,17 +68,34 @@ def each_request(act: Callable[[dict], object], store: Store) -> Handler:
     Whatever it raises fails that request alone. The outcomes are written down before anything is stored,
     so effects and receipts agree even if `act` would decide otherwise a second time.
     """
+    return in_bulk(lambda requests: act(*requests), store, size=1)
+
+
+def in_bulk(act: Callable[[list[dict]], object], store: Store, size: int = REQUESTS_PER_CALL) -> Handler:
+    """Like `each_request`, for an `act` that takes up to `size` requests and does all of them or, if it raises, none.
+
+    A list on which it raises is halved within its task, so a bad request costs up to twice log2 of `size` in
+    calls and no Spark job. If `act` raises the same for an empty list, it is down, and the whole list fails.
+    """
 
-    def error_of(request: dict) -> str | None:
+    def error_of(requests: tuple[dict, ...]) -> str | None:
         try:
-            act(request)
+            act([dict(request) for request in requests])
         except Exception as failure:
             return describe(failure)
         return None
 
+    def errors_of(requests: tuple[dict, ...], known_up: bool = False) -> list[str | None]:
+        error = error_of(requests)
+        if error is None or len(requests) == 1 or not known_up and error_of(()) == error:
+            return [error] * len(requests)
+        middle = len(requests) // 2
+        return errors_of(requests[:middle], known_up=True) + errors_of(requests[middle:], known_up=True)
+
     def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("_error", pa.array(map(error_of, batch.to_pylist()), pa.string()))
+            errors = [error for requests in batched(batch.to_pylist(), size) for error in errors_of(requests)]
+            yield batch.append_column("_error", pa.array(errors, pa.string()))
 
     def handle(warehouse: Warehouse, resolved: DataFrame) -> PartlyHandled:
         schema = resolved.withColumn("_error", F.lit(None).cast("string")).schema
