@@ -1,13 +1,17 @@
 """Handlers that fail: only the requests that cause it get an error, however they are batched. All are made up."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from leadloom import schemas
 from leadloom.operators import actions
 from leadloom.plans import dispatch
-from leadloom.plans.isolation import WarehouseError, each_request, run_isolated
+from leadloom.plans.isolation import WarehouseError, each_request, in_bulk, run_isolated
+from leadloom.sources.dataset import stream_table
 from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.requests import dispatch_queue
 from tests.support import arrow_table, by_key, frame, pools, request
@@ -42,6 +46,7 @@ def raising_in_python(warehouse, resolved):
 
 
 PER_REQUEST = each_request(lambda fields: checked(fields["company"]), dispatch.store_crm_events)
+IN_BULK = in_bulk(lambda some: [checked(fields.pop("company")) for fields in some], dispatch.store_crm_events)
 
 
 @pytest.fixture
@@ -52,7 +57,7 @@ def resolved(spark):
 @pytest.mark.parametrize(
     "handle, batches",
     [
-        *((handle, 1) for handle in (PER_REQUEST, raising_in_sql, raising_in_a_task, raising_in_python)),
+        *((handle, 1) for handle in (PER_REQUEST, IN_BULK, raising_in_sql, raising_in_a_task, raising_in_python)),
         *((handle, 8) for handle in (PER_REQUEST, raising_in_sql)),
     ],
 )
@@ -92,6 +97,58 @@ def test_a_per_request_handler_is_called_once_for_each_request(warehouse, resolv
     assert by_key(failures, "request_id", "error") == dict.fromkeys((0, 4), "division by zero")
 
 
+def test_a_bulk_handler_does_each_sound_request_once_in_few_calls(spark, warehouse, tmp_path):
+    count, bad, calls = 1024, range(5, 1024, 200), tmp_path / "calls"
+
+    def act(some):
+        ids = [fields["request_id"] for fields in some]
+        refused = [number for number in ids if number in bad]
+        with calls.open("a") as noted:
+            print(*([] if refused else ids), file=noted)
+        if refused:
+            raise ValueError(f"record {refused[0]} is invalid")
+
+    requests = frame(spark, schemas.ACTION_REQUEST, [request(n, "a", "update_crm", second=n) for n in range(count)])
+    resolved = actions.resolve(requests, pools(spark)).coalesce(1)
+    [written], [failures], _ = run_isolated(in_bulk(act, dispatch.store_crm_events, size=64), warehouse, resolved)
+
+    assert by_key(failures, "request_id", "error") == {number: f"record {number} is invalid" for number in bad}
+    sound = [number for number in range(count) if number not in bad]
+    assert sorted(map(int, calls.read_text().split())) == sorted(by_key(written, "request_id")) == sound
+    assert len(calls.read_text().splitlines()) == count // 64 + len(bad) * (1 + 2 * 6)
+
+
+def test_a_bulk_service_that_is_down_costs_two_calls_a_list(warehouse, resolved, tmp_path):
+    def down(some):
+        (tmp_path / f"call-with-{len(some)}").touch(exist_ok=False)
+        raise ConnectionError("CRM is down")
+
+    [failures] = run_isolated(in_bulk(down, dispatch.store_crm_events), warehouse, resolved.coalesce(1)).failures
+    assert by_key(failures, "request_id", "error") == dict.fromkeys(range(8), "CRM is down")
+    assert sorted(path.name for path in tmp_path.glob("call-*")) == ["call-with-0", "call-with-8"]
+
+
+def test_receipts_written_ahead_give_way_if_a_built_in_handler_fails(spark, warehouse, tmp_path, monkeypatch):
+    def broken(resolved):
+        raise ValueError("no record")
+
+    monkeypatch.setattr(actions, "crm_events", broken)
+    pq.write_table(arrow_table(schemas.ACTION_REQUEST, REQUESTS[:1]), tmp_path / "action_queue.parquet")
+    dispatch_queue(warehouse, stream_table(spark, tmp_path, "action_queue"), pools(spark)).awaitTermination()
+    outcomes = by_key(warehouse["action_outcomes"].read(), "action", "status", "detail")
+    assert outcomes == {"assign": ("ok", None), "update_crm": ("error", "no record")}
+    assert len(list(Path(warehouse["action_outcomes"].path).glob("write=*"))) == 1
+
+
+def test_no_receipt_is_left_if_an_effect_cannot_be_written(spark, tmp_path):
+    (tmp_path / "crm_events").write_text("a file where the table belongs")
+    pq.write_table(arrow_table(schemas.ACTION_REQUEST, REQUESTS[:1]), tmp_path / "action_queue.parquet")
+    warehouse, arriving = Warehouse(spark, tmp_path), stream_table(spark, tmp_path, "action_queue")
+    with pytest.raises(StreamingQueryException, match="WarehouseError"):
+        dispatch_queue(warehouse, arriving, pools(spark)).awaitTermination()
+    assert not warehouse["action_outcomes"].exists() and not list(tmp_path.glob("action_outcomes/write=*"))
+
+
 def test_a_handler_that_is_down_fails_its_batch_without_a_search(warehouse, resolved):
     sizes = []
 
