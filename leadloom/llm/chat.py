@@ -3,12 +3,14 @@
 The machine's state is the role that spoke last. Each message is a transition, which the template
 allows or not, and which emits three segments with a loss flag each: a header, the text and an end mark.
 Control strings inside a text are replaced by reversible codes, so no text can pose as a turn. All of
-it is column expressions, and nothing is shuffled.
+it is column expressions. `format_chats` takes one row per conversation and shuffles nothing;
+`format_turns` takes one row per turn, and lets a conversation be of any length.
 
 A conversation that breaks the order, or has an unknown role, is formatted all the same and gets an
 `error`; whether to train on it is the caller's choice. A null role or text is empty, and a null list
 has no messages. Long texts are formatted whole, and repeated messages every time. Other columns are
-kept, except those named `segments` and `error`. An empty table gives an empty result.
+ignored by `format_turns`, and kept by `format_chats` unless they are named `segments` or `error`. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.conversations import message, without_nulls
+from leadloom.llm.conversations import PIECE_TURNS, gather_pieces, message, without_nulls
 
 # In a text, the n-th control string becomes a backslash and the digit n. A backslash that
 # stood before a digit already gets the digit 0, and any other stays as it is.
@@ -89,9 +91,17 @@ HEADINGS = Template(
 
 def format_chats(conversations: DataFrame, template: Template = HEADINGS) -> DataFrame:
     """Add the `segments` of each row's `messages`, each a `text` and its `loss` flag, and their first `error`."""
-    messages = without_nulls("messages")
-    segments = F.flatten(F.transform(messages, lambda said: _segments(said, template)))
-    return conversations.withColumns({"segments": segments, "error": _first_error(messages["role"], template)})
+    return _formatted(conversations, template, _state(F.lit(None), F.lit(0)), goes_on=F.lit(False))
+
+
+def format_turns(turns: DataFrame, template: Template = HEADINGS, piece_turns: int = PIECE_TURNS) -> DataFrame:
+    """The same for each piece that `gather_pieces` makes of the turns, whose size changes no result.
+
+    The machine enters a piece in the state in which it left the one before. A conversation's segments are
+    those of its pieces in order, and its error is the first that any of them has.
+    """
+    start = _state(F.col("role_before"), F.col("turns_before"))
+    return _formatted(gather_pieces(turns, piece_turns), template, start, F.col("goes_on"))
 
 
 def formatted_text(segments: Column | str) -> Column:
@@ -136,6 +146,12 @@ def unescape(text: Column, template: Template = HEADINGS) -> Column:
     return reduce(lambda rest, pair: F.replace(rest, *map(F.lit, pair)), meanings, text)
 
 
+def _formatted(rows: DataFrame, template: Template, start: Column, goes_on: Column) -> DataFrame:
+    messages = without_nulls("messages")
+    segments = F.flatten(F.transform(messages, lambda said: _segments(said, template)))
+    return rows.withColumns({"segments": segments, "error": _first_error(messages["role"], template, start, goes_on)})
+
+
 def _segments(said: Column, template: Template) -> Column:
     """What the machine emits on entering the state of a message's role."""
     role, (opening, closing) = said["role"], template.unknown_header
@@ -150,22 +166,23 @@ def _segments(said: Column, template: Template) -> Column:
     return F.array(*(F.struct(text.alias("text"), flag.alias("loss")) for text, flag in emitted))
 
 
-def _first_error(roles: Column, template: Template) -> Column:
-    """Run the machine over the roles. Null if it allows every transition and stops in a final state."""
+def _state(role: Column, turns: Column, error: Column | None = None) -> Column:
+    return F.struct(role, turns, F.lit(error)).cast("STRUCT<role: STRING, turns: BIGINT, error: STRING>")
+
 
-    def state(role: Column, turns: Column, error: Column) -> Column:
-        return F.struct(role.alias("role"), turns.alias("turns"), error.alias("error"))
+def _first_error(roles: Column, template: Template, start: Column, goes_on: Column) -> Column:
+    """Run the machine over the roles. Null if it allows every transition and, unless it `goes_on`, may stop there."""
 
     def step(before: Column, role: Column) -> Column:
         moves = (F.when(before["role"] == name, role.isin(*at.followed_by)) for name, at in template.roles.items())
         allowed = F.coalesce(*moves, before["role"].isNull() & role.isin(*template.first))
         place = F.coalesce(F.concat(F.lit("follow '"), before["role"], F.lit("'")), F.lit("begin"))
         error = F.when(~allowed, F.format_string("turn %d: '%s' may not %s", before["turns"], role, place))
-        return state(role, before["turns"] + 1, F.coalesce(before["error"], error))
+        return _state(role, before["turns"] + 1, F.coalesce(before["error"], error))
 
     def stop(last: Column) -> Column:
-        unfinished = F.when(~last["role"].isin(*template.last), F.format_string("'%s' may not end", last["role"]))
+        may_stop = goes_on | last["role"].isin(*template.last)
+        unfinished = F.when(~may_stop, F.format_string("'%s' may not end", last["role"]))
         return F.when(last["turns"] == 0, "no turns").otherwise(F.coalesce(last["error"], unfinished))
 
-    nothing = F.lit(None).cast("string")
-    return F.aggregate(roles, state(nothing, F.lit(0), nothing), step, stop)
+    return F.aggregate(roles, start, step, stop)

@@ -1,11 +1,11 @@
 """Conversations in the form that the chat operators take: a `conv_id` and its `messages` in order.
 
-Like a document, a conversation is one row, and so has to fit in a task.
+Like a document, a conversation in one row has to fit in a task. One that is gathered in pieces does not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.sources.dataset import read_table
@@ -13,6 +13,9 @@ from leadloom.sources.dataset import read_table
 TURN = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 MESSAGES = "ARRAY<STRUCT<role: STRING, text: STRING>>"
 
+# So many consecutive turn numbers make one piece of a conversation.
+PIECE_TURNS = 1024
+
 
 def read_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `conversations` of a data folder, which has one row per turn."""
@@ -29,6 +32,30 @@ def gather_turns(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(numbered))["message"].alias("messages"))
 
 
+def gather_pieces(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
+    """Like `gather_turns`, but one row per `piece` of a conversation, so that a long one is spread over many tasks.
+
+    Pieces are in ascending order, and the turns without a number are the null piece, which is first. Each has
+    the number of `turns_before` it, the `role_before` it, and whether the conversation `goes_on` after it.
+    Those are worked out from one short row per piece, so every text is shuffled once.
+    """
+    place = F.struct("conv_id", F.expr(f"turn DIV {piece_turns}").alias("piece"))
+    numbered = F.struct("turn", message(F.col("role"), F.col("text")).alias("message"))
+    by_place = turns.select(place.alias("place"), numbered.alias("numbered")).groupBy("place")
+    pieces = by_place.agg(F.sort_array(F.collect_list("numbered"))["message"].alias("messages"))
+
+    last_role = F.max(F.struct("numbered.turn", "numbered.message.role"))["role"]
+    in_order = Window.partitionBy("place.conv_id").orderBy("place.piece")
+    links = by_place.agg(F.count("*").alias("size"), last_role.alias("last_role")).select(
+        "place",
+        (F.sum("size").over(in_order) - F.col("size")).alias("turns_before"),
+        F.lag("last_role").over(in_order).alias("role_before"),
+        F.lead("size").over(in_order).isNotNull().alias("goes_on"),
+    )
+    linked = pieces.join(links.where("turns_before > 0 OR goes_on"), "place", "left")
+    return linked.fillna({"turns_before": 0, "goes_on": False}).select("place.*", "*").drop("place")
+
+
 def message(role: Column, text: Column) -> Column:
     """One message, with a null role or text as empty."""
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))

@@ -20,7 +20,7 @@ CLASHING = (
     "identity row rows kept keeper key digest content rank count fingerprint bucket score margin features values "
     "label prediction rawPrediction probability weight votes language part spans found term start length ids task "
     "prompt tokens documents tokenizer fold family words toxic length_before _hash number entities terms revealing "
-    "path chars node parent depth shard figures position feature"
+    "path chars node parent depth shard figures position feature place piece numbered size goes_on turns_before"
 ).split()
 
 

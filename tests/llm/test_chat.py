@@ -1,15 +1,19 @@
 """Chat formatting: segments by hand, the order against a pattern, and round trips. All turns are made up."""
 
+import random
 import re
+from collections import defaultdict
 from dataclasses import replace
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadloom.llm import chat
 from leadloom.llm.chat import HEADINGS, Role, Template
+from leadloom.llm.conversations import PIECE_TURNS, TURN, gather_turns
 from tests.llm.support import ODD_TEXTS, conversations, tuples, with_clashing_columns
-from tests.support import by_key, final_plan
+from tests.support import by_key, final_plan, frame, records
 
 TAGS = Template(
     roles={"user": Role("<|user|>\n", False, ("assistant",)), "assistant": Role("<|assistant|>\n", True, ("user",))},
@@ -79,6 +83,37 @@ def test_odd_rows_are_formatted_and_keep_their_columns(spark):
     assert chat.format_chats(conversations(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("piece_turns", [1, 3, PIECE_TURNS])
+def test_pieces_of_any_size_add_up_to_the_whole_conversation(spark, piece_turns):
+    chance = random.Random(piece_turns)
+    rows = [
+        (conv_id, turn, chance.choices([("user", "assistant")[turn % 2], "tool", None], [20, 1, 1])[0], f"### {turn}")
+        for conv_id in (None, *range(200))
+        for turn in range(-4, chance.randint(-3, 8))
+    ]
+    odd = [*((1, None, "system", text) for text in ODD_TEXTS), *rows[20:24], (2, 1 << 62, "assistant", None)]
+    turns = with_clashing_columns(frame(spark, TURN, rows + odd))
+
+    joined = defaultdict(lambda: ([], None))
+    for piece in records(chat.format_turns(turns, piece_turns=piece_turns).orderBy("piece")):
+        segments, error = joined[piece["conv_id"]]
+        joined[piece["conv_id"]] = segments + piece["segments"], error or piece["error"]
+    assert joined == by_key(chat.format_chats(gather_turns(turns)), "conv_id", "segments", "error")
+    assert 20 < sum(error is None for _, error in joined.values()) < 180
+    assert chat.format_turns(frame(spark, TURN, [])).collect() == []
+
+
+def test_a_conversation_with_a_third_of_all_turns_is_spread_over_all_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = spark.range(300_000).selectExpr(
+        "if(id < 100000, 0, id DIV 2) AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role"
+    )
+    pieces = chat.format_turns(turns.withColumn("text", F.lit("hi"))).withColumn("task", F.spark_partition_id())
+    size = F.size("segments") / 3
+    figures = pieces.where("conv_id = 0").agg(F.sum(size), F.max(size), F.count("error"), F.count_distinct("task"))
+    assert figures.first() == (100_000, PIECE_TURNS, 0, 8)
+
+
 @pytest.mark.parametrize(
     "change, complaint",
     [
