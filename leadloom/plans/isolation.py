@@ -1,13 +1,16 @@
 """Handlers of actions, and keeping what one raises from failing more than the requests that cause it.
 
 A handler that can fail is best built by `requiring`, `each_request` or `in_bulk`, which cost one pass however
-many requests fail. Any other that raises is given ever smaller parts of its batch, until the causes are found.
+many requests fail. Any other that raises is tried on parts of its batch until the causes are found, and is then
+given all the other requests at once. Each of those trials is a Spark job, but stores nothing.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -19,7 +22,9 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import or_else
 from leadloom.models.services import describe
 from leadloom.operators.relational import with_position
+from leadloom.plans.causes import find_causes
 from leadloom.session import cached, materialize
+from leadloom.sources.tables import MAX_UNSHUFFLED_ROWS
 from leadloom.sources.warehouse import Warehouse
 
 log = logging.getLogger("leadloom")
@@ -27,6 +32,9 @@ log = logging.getLogger("leadloom")
 # The bulk endpoints of CRM services commonly take so many records.
 REQUESTS_PER_CALL = 100
 
+# Whether the handler that this thread runs is only being tried, so that its rows are computed but not stored.
+_on_trial = ContextVar("on_trial", default=False)
+
 
 class PartlyHandled(NamedTuple):
     """The rows that a handler wrote, and the `request_id` and `error` of each request on which it failed."""
@@ -55,6 +63,9 @@ class WarehouseError(RuntimeError):
 Handler = Callable[[Warehouse, DataFrame], DataFrame | PartlyHandled]
 Store = Callable[[Warehouse, DataFrame], DataFrame]
 
+# Runs a handler on some requests, and returns what it raised.
+_Attempt = Callable[..., Exception | None]
+
 
 def requiring(condition: Column, error: str, store: Store) -> Handler:
     """A handler that fails with `error` on the requests that do not meet `condition`, and stores the others."""
@@ -110,6 +121,9 @@ def write_rows(write: Callable[[DataFrame], DataFrame], rows: DataFrame) -> Data
     Rows are computed only as they are written. So after a failure they are computed on their own, which
     raises what is wrong with them, and only if they then still cannot be written is it a `WarehouseError`.
     """
+    if _on_trial.get():
+        rows.write.format("noop").mode("append").save()
+        return rows
     try:
         return write(rows)
     except Exception:
@@ -125,13 +139,18 @@ def run_isolated(handle: Handler, warehouse: Warehouse, requests: DataFrame) ->
     """Run a handler on all the requests that it can take. If it raises the same for no request, it has an outage."""
     attempts = Attempts([], [])
 
-    def attempt(some: DataFrame) -> Exception | None:
+    def attempt(some: DataFrame, trial: bool = False) -> Exception | None:
+        before = _on_trial.set(trial)
         try:
             result = handle(warehouse, some)
         except WarehouseError:
             raise
         except Exception as failure:
             return failure
+        finally:
+            _on_trial.reset(before)
+        if trial:
+            return None
         if isinstance(result, PartlyHandled):
             attempts.failures.append(result.failures.select("request_id", "error"))
             result = result.written
@@ -140,9 +159,9 @@ def run_isolated(handle: Handler, warehouse: Warehouse, requests: DataFrame) ->
 
     if raised := attempt(requests):
         log.warning("a handler failed on its batch: %s", _reason(raised))
-        if (unprovoked := attempt(requests.limit(0))) and _reason(unprovoked) == _reason(raised):
+        if (unprovoked := attempt(requests.limit(0), trial=True)) and _reason(unprovoked) == _reason(raised):
             return Attempts([], [requests.select("request_id", F.lit(_reason(raised)).alias("error"))], raised)
-        attempts.failures.append(_failures_by_halving(attempt, requests, raised))
+        attempts.failures.extend(_all_but_causes(attempt, requests, raised))
     return attempts
 
 
@@ -152,25 +171,34 @@ def _store_sound(warehouse: Warehouse, judged: DataFrame, store: Store) -> Partl
     return PartlyHandled(store(warehouse, judged.where(~failed).drop("_error")), failures)
 
 
-def _failures_by_halving(
-    attempt: Callable[[DataFrame], Exception | None], requests: DataFrame, raised: Exception
-) -> DataFrame:
-    """Halve what fails until single requests do. Each of those costs up to twice log2 of the batch in attempts."""
-    numbered, errors = with_position(requests, [F.asc("request_id")]), {}
+def _all_but_causes(attempt: _Attempt, requests: DataFrame, raised: Exception) -> Iterator[DataFrame]:
+    """Find by trials the requests that fail, and yield them with their errors. Hand over the others at once.
+
+    A handler may refuse together what it takes apart, such as too many requests. It then gets them in parts.
+    """
+    failed = F.col("_error").isNotNull()
+    for trial in (True, False):
+        judged = _with_errors(partial(attempt, trial=trial), requests, raised)
+        yield judged.where(failed).select("request_id", F.col("_error").alias("error"))
+        requests = judged.where(~failed).drop("_error")
+        if not (trial and (raised := attempt(requests))):
+            return
+
+
+def _with_errors(attempt: _Attempt, requests: DataFrame, raised: Exception) -> DataFrame:
+    """Add the `_error` of each request on which an attempt fails even if it is alone."""
+    numbered = with_position(requests, [F.asc("request_id")])
+
+    def error_of(start: int, stop: int) -> str | None:
+        run = numbered.where(f"position > {start} AND position <= {stop}").drop("position")
+        failure = attempt(run.coalesce(1) if stop - start <= MAX_UNSHUFFLED_ROWS else run)
+        return failure and _reason(failure)
+
     with cached(numbered):
-        failing = [(1, numbered.count(), raised)]
-        while failing:
-            first, last, raised = failing.pop()
-            if first >= last:
-                errors[first] = _reason(raised)
-                continue
-            middle = (first + last) // 2
-            for half in ((first, middle), (middle + 1, last)):
-                if raised := attempt(numbered.where(F.col("position").between(*half)).drop("position")):
-                    failing.append((*half, raised))
-    found = pa.table({"position": pa.array(errors, pa.int64()), "error": pa.array(errors.values(), pa.string())})
-    ids = numbered.select("request_id", "position")
-    return ids.join(requests.sparkSession.createDataFrame(found), "position").drop("position")
+        errors = find_causes(error_of, numbered.count(), _reason(raised))
+    positions = pa.array([place + 1 for place in errors], pa.int64())
+    found = pa.table({"position": positions, "_error": pa.array(errors.values(), pa.string())})
+    return numbered.join(requests.sparkSession.createDataFrame(found), "position", "left").drop("position")
 
 
 def _reason(failure: Exception) -> str:

@@ -88,6 +88,25 @@ def test_a_batch_job_keeps_the_failed_requests_until_its_next_run(spark, warehou
     assert warehouse["failed_actions"].read().isEmpty()
 
 
+@pytest.mark.parametrize("handle", [raising_in_sql, raising_in_python])
+def test_trials_store_nothing_so_the_sound_requests_are_one_write(warehouse, resolved, handle):
+    [written], [failures], _ = run_isolated(handle, warehouse, resolved)
+    assert by_key(failures, "request_id", "error") == dict.fromkeys((1, 2), "company required")
+    assert sorted(by_key(written, "request_id")) == [0, 3, 5, 7] and warehouse["crm_events"].next_number() == 1
+
+
+def test_a_handler_that_takes_only_a_few_requests_at_once_gets_them_in_parts(warehouse, resolved):
+    def at_most_three(warehouse, requests):
+        if requests.count() > 3:
+            raise ValueError("too many records")
+        return raising_in_python(warehouse, requests)
+
+    attempted = {"update_crm": run_isolated(at_most_three, warehouse, resolved)}
+    failed = dispatch.with_failures(resolved, attempted).selectExpr("request_id", "explode(failures)")
+    assert by_key(failed, "request_id", "value") == dict.fromkeys((1, 2), "company required")
+    assert sorted(by_key(warehouse["crm_events"].read(), "request_id")) == [0, 3, 5, 7]
+
+
 def test_a_per_request_handler_is_called_once_for_each_request(warehouse, resolved, tmp_path):
     def act(fields):
         (tmp_path / str(fields["request_id"])).touch(exist_ok=False)
