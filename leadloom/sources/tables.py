@@ -126,6 +126,10 @@ class Table:
         """At least the table's rows that share their first key column with any of `rows`."""
         return self.read(key_filter(rows, self.layout.key[0])) if self.exists() else self.read()
 
+    def read_partitions(self, partitions: list[int]) -> DataFrame:
+        """The rows of some partitions, to which Spark prunes the scan."""
+        return self.read(lambda stored: stored.where(F.col(_PARTITION).isin(partitions)))
+
     def read_partitions_of(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The table's rows that share their partition, and any `columns` of few values in it, with one of `rows`.
 
@@ -145,7 +149,7 @@ class Table:
 
         Only the rows' `extent` is searched. Unless it is given, it is measured in the first identity column.
         """
-        if not (live := self._live()):
+        if extent and not extent["partitions"] or not (live := self._live()):
             return rows
         if extent is None:
             aggregates = (value.alias(name) for name, value in self.extent(identity[0]).items())

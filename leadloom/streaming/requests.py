@@ -23,6 +23,7 @@ from leadloom.plans.isolation import Handler
 from leadloom.session import cached, measured, run_together, started
 from leadloom.sources.tables import Table
 from leadloom.sources.warehouse import Warehouse
+from leadloom.streaming.frontier import Frontier
 from leadloom.streaming.runner import start
 
 # A batch gets a task for so many requests, up to one per core. In a single task, its handlers need no shuffle.
@@ -39,7 +40,7 @@ def dispatch_requests(
 ) -> StreamingQuery:
     """Dispatch webhook events and direct calls together."""
     screened = signals.screen_webhooks(requests, secret).unionByName(signals.screen_direct_calls(requests))
-    return start(warehouse, "requests", _resolved(screened, pools), partial(_act, warehouse, handlers), every)
+    return start(warehouse, "requests", _resolved(screened, pools), _acting(warehouse, handlers), every)
 
 
 def dispatch_webhooks(
@@ -52,7 +53,7 @@ def dispatch_webhooks(
 ) -> StreamingQuery:
     """Verify, validate and dispatch webhook events. Without a `secret`, signatures are not checked."""
     resolved = _resolved(signals.screen_webhooks(requests, secret), pools)
-    return start(warehouse, "webhooks", resolved, partial(_act, warehouse, handlers), every)
+    return start(warehouse, "webhooks", resolved, _acting(warehouse, handlers), every)
 
 
 def dispatch_direct_calls(
@@ -64,7 +65,7 @@ def dispatch_direct_calls(
 ) -> StreamingQuery:
     """Validate and dispatch the unsigned calls to the general and the single-action endpoints."""
     resolved = _resolved(signals.screen_direct_calls(requests), pools)
-    return start(warehouse, "direct-calls", resolved, partial(_act, warehouse, handlers), every)
+    return start(warehouse, "direct-calls", resolved, _acting(warehouse, handlers), every)
 
 
 def dispatch_queue(
@@ -76,9 +77,10 @@ def dispatch_queue(
 ) -> StreamingQuery:
     """Dispatch internal action requests, and record in `action_outcomes` what became of each action."""
     outcomes, describe = warehouse["action_outcomes"], partial(actions.outcomes, known=tuple(handlers))
+    frontier = Frontier(outcomes, warehouse["alert_outbox"])
 
     def write(batch: DataFrame) -> None:
-        with _not_yet_in(outcomes, batch) as (resolved, extent):
+        with _not_yet_in(outcomes, frontier, batch) as (resolved, extent):
             _handle(warehouse, handlers, resolved, extent, outcomes, describe)
 
     return start(warehouse, "action-queue", actions.resolve(requests, pools), write, every)
@@ -97,14 +99,19 @@ def _resolved(screened: DataFrame, pools: DataFrame) -> DataFrame:
     return actions.resolve(requests, pools)
 
 
-def _act(warehouse: Warehouse, handlers: Mapping[str, Handler], batch: DataFrame) -> None:
+def _acting(warehouse: Warehouse, handlers: Mapping[str, Handler]) -> Callable[[DataFrame], None]:
+    logs = (warehouse[name] for name in ("request_receipts", "rejected_requests", "alert_outbox"))
+    return partial(_act, warehouse, handlers, Frontier(*logs))
+
+
+def _act(warehouse: Warehouse, handlers: Mapping[str, Handler], frontier: Frontier, batch: DataFrame) -> None:
     """Run the accepted requests' actions, quarantine the others, and give each one a receipt."""
     receipts, accepted = warehouse["request_receipts"], signals.is_accepted()
 
     def describe(handled: DataFrame) -> DataFrame:
         return actions.with_effects(handled, tuple(handlers)).withColumn("lead_id", F.when(accepted, F.col("lead_id")))
 
-    with _not_yet_in(receipts, batch.distinct()) as (resolved, extent):
+    with _not_yet_in(receipts, frontier, batch.distinct()) as (resolved, extent):
         quarantine = partial(quarantine_requests, warehouse, resolved.where(~accepted), "status", extent)
         _handle(warehouse, handlers, resolved, extent, receipts, describe, quarantine=quarantine)
 
@@ -141,12 +148,12 @@ def _knowing(extent: dict, handlers: Mapping[str, Handler]) -> dict[str, Handler
 
 
 @contextmanager
-def _not_yet_in(receipts: Table, batch: DataFrame) -> Iterator[tuple[DataFrame, dict]]:
-    """The cached requests of a batch that have no receipt, and the batch's extent.
+def _not_yet_in(receipts: Table, frontier: Frontier, batch: DataFrame) -> Iterator[tuple[DataFrame, dict]]:
+    """The cached requests of a batch that have no receipt, and the extent within which the logs may hold them.
 
     The source is read once. That pass also observes the batch's weeks and ids, by which Spark prunes the receipts.
     """
-    with measured(batch, **receipts.extent("request_id")) as (arrived, extent):
+    with measured(batch, **receipts.extent("request_id")) as (arrived, whole), frontier.passing(whole) as extent:
         tasks = min(extent["size"] // REQUESTS_PER_TASK + 1, batch.sparkSession.sparkContext.defaultParallelism)
         new = receipts.unseen(arrived, ["request_id"], extent)
         with nullcontext() if new is arrived else cached(new):
