@@ -5,7 +5,7 @@ into ranges, with ties broken, which spreads even a third of all rows with one o
 Tasks cut their ranges into shards of bounded size, build the z-fast trie of each, and expand its edges
 to one row per depth. The members of a node are neighbours in the sorted order, so only nodes on a
 shard's rim, the paths of its first and last conversation, can have members elsewhere. Those few are
-then merged across shards.
+then merged across shards. A very long conversation is never gathered: `trie_paths` cuts it into pieces.
 
 A null role or text is empty, and a conversation without messages ends at the root. Long texts count
 whole. Every row is a member, repeated or not; a missing id is the smallest only where there is no other.
@@ -14,7 +14,6 @@ Other columns are ignored. An empty table has no nodes, not even a root.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -25,14 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.conversations import message, without_nulls
+from leadloom.llm.conversations import PIECE_TURNS, message, without_nulls
+from leadloom.llm.trie_paths import HASH_BYTES, cut, end_to_end, graft, last_pieces, prefix_hashes, short_hash
 from leadloom.llm.words import slices
 from leadloom.llm.zfast import ROOT, ZFastTrie
-from leadloom.operators.relational import broadcast_if_few
+from leadloom.operators.relational import broadcast_if_few, with_position
 from leadloom.session import materialize
 
-HASH_BYTES = 16
-
 # About how many turns a shard holds at most. Its trie takes some hundreds of bytes for each.
 SHARD_TURNS = 200_000
 
@@ -58,61 +56,85 @@ class PrefixTrie(NamedTuple):
 
 
 def hash_messages(conversations: DataFrame) -> DataFrame:
-    """The `conv_id` and `steps` of each row of `messages`: the hash of each and the code points of its text."""
-    return conversations.select("conv_id", F.transform(without_nulls("messages"), _step).alias("steps"))
+    """The `conv_id` and `steps` of each row of `messages`: the hash of each and the code points of its text.
+
+    Its `steps_piece` is null, which marks a whole conversation.
+    """
+    steps = F.transform(without_nulls("messages"), _step).alias("steps")
+    return conversations.select("conv_id", F.lit(None).cast("bigint").alias("steps_piece"), steps)
 
 
-def hash_turns(turns: DataFrame) -> DataFrame:
+def hash_turns(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
     """The same from one row per turn. Turns are hashed before they are gathered, in order of `turn`, null first.
 
     Turns of one number are ordered by role, the start of their text and their hash. The rows without an id
-    are one conversation.
+    are one conversation. One of over `piece_turns` rows, whatever their numbers, is sorted by all tasks and
+    comes as one row for each so many, which `steps_piece` counts from 0.
     """
     said = message(F.col("role"), F.col("text"))
-    order = F.col("turn"), said["role"], F.left(said["text"], F.lit(_TIE_BREAKING_CHARS))
+    order = F.col("turn"), said["role"].alias("role"), F.left(said["text"], F.lit(_TIE_BREAKING_CHARS)).alias("start")
     hashed = turns.select("conv_id", F.struct(*order, _step(said).alias("step")).alias("numbered"))
-    return hashed.groupBy("conv_id").agg(F.sort_array(F.collect_list("numbered"))["step"].alias("steps"))
+    pieces = _with_pieces(hashed, piece_turns).groupBy("conv_id", F.col("piece").alias("steps_piece"))
+    return pieces.agg(F.sort_array(F.collect_list("numbered"))["step"].alias("steps"))
 
 
-def build_trie(hashed: DataFrame, shard_turns: int = SHARD_TURNS) -> PrefixTrie:
-    """The trie of what `hash_messages` or `hash_turns` gives. The size of the shards changes no result."""
-    path = F.unhex(F.array_join(F.transform("steps", lambda step: F.hex(step["hash"])), "")).alias("path")
-    paths = hashed.select(F.col("conv_id").cast("bigint"), path, "steps.chars")
-    paths = materialize(paths.withColumn("number", F.monotonically_increasing_id()), "paths")
+def build_trie(hashed: DataFrame, shard_turns: int = SHARD_TURNS, level_turns: int = PIECE_TURNS) -> PrefixTrie:
+    """The trie of what `hash_messages` or `hash_turns` gives. The sizes of shards and levels change no figure."""
+    piece, path = F.col("steps_piece").alias("piece"), end_to_end("steps.hash").alias("path")
+    runs = hashed.select(F.col("conv_id").cast("bigint"), piece, path, "steps.chars")
+    runs = materialize(runs.withColumn("number", F.monotonically_increasing_id()), "paths")
+    is_long = F.col("piece").isNotNull() | (F.size("chars") > level_turns)
+    short = runs.where(~is_long).selectExpr("conv_id", "number AS member", "path", "chars", "0L AS above")
+    if runs.where(is_long).isEmpty():
+        return PrefixTrie(_nodes(short, shard_turns), _ends(short))
 
-    in_order = paths.orderBy("path", "number").withColumn("number", F.monotonically_increasing_id())
-    shards = materialize(in_order.mapInArrow(partial(_shard_tries, shard_turns), _SHARD_NODE), "shard-tries")
-    rim = materialize(_merged(shards.where("on_rim")), "rims")
+    pieces = cut(runs.where(is_long), level_turns)
+    first = _nodes(short.union(pieces.where("level = 0").select(short.columns)), shard_turns)
+    deep = _nodes(pieces.where("level > 0").select(short.columns), shard_turns)
+    return PrefixTrie(graft(first, deep, pieces), _ends(short).union(_ends(last_pieces(pieces))))
 
-    parents = broadcast_if_few(rim.selectExpr("node AS parent", "conv_id AS parent_conv_id"))
-    attached = shards.where("below_rim AND NOT on_rim").select(rim.columns).union(rim).join(parents, "parent", "left")
-    inner = shards.where("NOT below_rim").drop("shard", "on_rim", "below_rim")
-    ends = paths.select("conv_id", F.unhex(_digits(F.col("path"))).alias("node"))
-    return PrefixTrie(inner.unionByName(attached), ends)
+
+def _step(said: Column) -> Column:
+    content = F.concat_ws(" ", F.octet_length(said["role"]), said["role"], said["text"])
+    return F.struct(short_hash(content).alias("hash"), F.length(said["text"]).alias("chars"))
 
 
-def _digits(content: Column) -> Column:
-    return F.substring(F.sha2(content, 256), 1, 2 * HASH_BYTES)
+def _with_pieces(hashed: DataFrame, piece_turns: int) -> DataFrame:
+    """Add the `piece` of each hashed turn, which is null in a conversation that fits in one."""
+    sizes = hashed.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = broadcast_if_few(sizes.where(F.col("count") > piece_turns).select("long_id"))
+    whole = hashed.withColumn("piece", F.lit(None).cast("bigint"))
+    if long_ids.isEmpty():
+        return whole
 
+    # The number lets even identical turns be sorted by many tasks.
+    listed, number = F.expr("conv_id <=> long_id"), F.monotonically_increasing_id()
+    long = materialize(hashed.join(long_ids, listed, "semi").withColumn("number", number), "long-conversations")
+    ranked = with_position(long, [F.asc("conv_id"), F.asc("numbered"), F.asc("number")])
+    starts = broadcast_if_few(ranked.groupBy(F.col("conv_id").alias("long_id")).agg(F.min("position").alias("first")))
+    piece = F.expr(f"(position - first) DIV {piece_turns} AS piece")
+    return whole.join(long_ids, listed, "anti").union(ranked.join(starts, listed).select(*hashed.columns, piece))
 
-def _step(said: Column) -> Column:
-    digits = _digits(F.concat_ws(" ", F.octet_length(said["role"]), said["role"], said["text"]))
-    return F.struct(F.unhex(digits).alias("hash"), F.length(said["text"]).alias("chars"))
+
+def _nodes(paths: DataFrame, shard_turns: int) -> DataFrame:
+    in_order = paths.orderBy("path", "member").withColumn("number", F.monotonically_increasing_id())
+    shards = materialize(in_order.mapInArrow(partial(_shard_tries, shard_turns), _SHARD_NODE), "shard-tries")
+    rim = materialize(_merged(shards.where("on_rim")), "rims")
+
+    parents = broadcast_if_few(rim.selectExpr("node AS parent", "conv_id AS parent_conv_id"))
+    attached = shards.where("below_rim AND NOT on_rim").select(rim.columns).union(rim).join(parents, "parent", "left")
+    return shards.where("NOT below_rim").drop("shard", "on_rim", "below_rim").unionByName(attached)
 
 
-def _prefix_hashes(path: bytes) -> Iterator[bytes]:
-    """What `_digits` gives for each prefix of a path, from the empty one, as bytes."""
-    digest = hashlib.sha256()
-    for start in range(0, len(path) + 1, HASH_BYTES):
-        yield digest.digest()[:HASH_BYTES]
-        digest.update(path[start : start + HASH_BYTES])
+def _ends(paths: DataFrame) -> DataFrame:
+    return paths.select("conv_id", short_hash("path").alias("node"))
 
 
 def _shard_tries(shard_turns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["chars"].value_lengths().to_numpy().astype(np.int64)
         for part in slices(lengths + 1, shard_turns):
-            prefixes = [digest for path in batch["path"][part].to_pylist() for digest in _prefix_hashes(path)]
+            prefixes = [digest for path in batch["path"][part].to_pylist() for digest in prefix_hashes(path)]
             yield _expanded(ZFastTrie(pa.array(prefixes, pa.binary(HASH_BYTES)), lengths[part]), batch[part])
 
 
@@ -124,6 +146,7 @@ def _expanded(trie: ZFastTrie, shard: pa.RecordBatch) -> pa.RecordBatch:
     leaves = trie.over_subtrees((children == 0).astype(np.int64), np.add)
     on_rim = trie.over_subtrees(np.bincount(trie.end[[0, -1]], minlength=count), np.add) > 0
     smallest = _smallest_members(trie, shard["conv_id"])
+    above = np.append(0, shard["above"].to_numpy()[trie.witness[1:]])
 
     # Places index the prefixes. An edge covers the places of its witness above `bottom - span`, up to `bottom`.
     chars = np.insert(shard["chars"].flatten().to_numpy().astype(np.int64), trie.starts - np.arange(len(shard)), 0)
@@ -139,7 +162,7 @@ def _expanded(trie: ZFastTrie, shard: pa.RecordBatch) -> pa.RecordBatch:
         {
             "node": trie.prefixes.take(place).cast(pa.binary()),
             "parent": trie.prefixes.take(pa.array(place - 1, mask=edge == ROOT)).cast(pa.binary()),
-            "depth": trie.depth[edge] - rise,
+            "depth": above[edge] + trie.depth[edge] - rise,
             "conv_id": smallest.take(edge),
             "parent_conv_id": smallest.take(parent_edge),
             "n_convs": members[edge],

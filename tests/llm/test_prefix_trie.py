@@ -1,6 +1,7 @@
 """The z-fast trie and the conversation trie against listing every prefix. All chat turns are made up for the tests."""
 
 import random
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from leadloom.llm import prefix_trie
-from leadloom.llm.conversations import TURN, gather_turns, message
+from leadloom.llm.conversations import PIECE_TURNS, TURN, gather_turns, message
 from leadloom.llm.prefix_trie import build_trie, hash_messages, hash_turns
 from leadloom.llm.zfast import ZFastTrie, two_fattest
 from leadloom.session import materialize
@@ -28,7 +29,10 @@ def assert_plain_trie(trie, rows):
     expected = list(plain_trie(rows).values())
     ends = trie.ends.groupBy("node").agg(F.sort_array(F.collect_list("conv_id")).alias("ends"))
     nodes = trie.nodes.join(ends, "node", "left").withColumn("ends", F.coalesce("ends", F.array()))
+    found = {node["node"]: node for node in records(nodes)}
     assert_same_rows(records(nodes.select(*expected[0])), expected)
+    for node in filter(itemgetter("depth"), found.values()):
+        assert itemgetter("depth", "conv_id")(found[node["parent"]]) == (node["depth"] - 1, node["parent_conv_id"])
 
 
 def test_the_two_fattest_number_has_the_most_trailing_zeros():
@@ -71,6 +75,21 @@ def test_shards_of_any_size_give_the_plain_trie(spark, settings, shard_turns):
     assert_plain_trie(build_trie(hash_messages(conversations(spark, rows)), shard_turns), rows)
 
 
+@pytest.mark.parametrize("piece_turns, level_turns", [(3, 1), (3, 4), (100, 5)])
+def test_pieces_and_levels_of_any_size_give_the_plain_trie(spark, piece_turns, level_turns):
+    chance, said = random.Random(level_turns), [("user", "hi"), ("assistant", "hi"), ("user", "héllo 👍")]
+    rows = [(conv_id, chance.choices(said, [20, 1, 2], k=chance.randint(1, 22))) for conv_id in (None, *range(-9, 150))]
+    turns = [(conv_id, turn**3, *spoken) for conv_id, messages in rows for turn, spoken in enumerate(messages, -2)]
+    hashed = hash_turns(frame(spark, TURN, chance.sample(turns, len(turns))), piece_turns)
+    assert_plain_trie(build_trie(hashed, 40, level_turns), rows)
+
+
+def test_no_row_holds_a_long_conversation_even_if_its_turns_have_no_numbers(spark):
+    turns = frame(spark, TURN, [(1, None, "user", "again")] * (2 * PIECE_TURNS + 1) + [(2, 0, "user", "once")])
+    sizes = hash_turns(turns).select("conv_id", "steps_piece", F.size("steps"))
+    assert tuples(sizes) == [(1, 0, PIECE_TURNS), (1, 1, PIECE_TURNS), (1, 2, 1), (2, None, 1)]
+
+
 def test_odd_rows_are_members_like_any_other(spark):
     long = [("user", LONG_TEXT), *[("assistant", "on")] * 1500]
     usual = [(5, long), (5, long), (6, [("user", LONG_TEXT + "!")]), (None, [("a b", "c")]), (7, [("a", "b c")])]
