@@ -36,7 +36,10 @@ class Frontier:
 
     @contextmanager
     def passing(self, extent: dict) -> Iterator[dict]:
-        """The `extent` of the batch that the block writes, less the partitions that cannot hold any of its ids."""
+        """The `extent` of the batch that the block writes, less the partitions that cannot hold any of its ids yet.
+
+        That serves for one write to each log. A write that may be repeated within the block needs the whole extent.
+        """
         if self._writes != self._count_writes():
             self._sole_writer = False
             self._spans.clear()

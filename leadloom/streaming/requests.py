@@ -77,10 +77,10 @@ def dispatch_queue(
 ) -> StreamingQuery:
     """Dispatch internal action requests, and record in `action_outcomes` what became of each action."""
     outcomes, describe = warehouse["action_outcomes"], partial(actions.outcomes, known=tuple(handlers))
-    frontier = Frontier(outcomes, warehouse["alert_outbox"])
+    frontier = Frontier(outcomes)
 
     def write(batch: DataFrame) -> None:
-        with _not_yet_in(outcomes, frontier, batch) as (resolved, extent):
+        with _not_yet_in(outcomes, frontier, batch) as (resolved, extent, _):
             _handle(warehouse, handlers, resolved, extent, outcomes, describe)
 
     return start(warehouse, "action-queue", actions.resolve(requests, pools), write, every)
@@ -100,8 +100,7 @@ def _resolved(screened: DataFrame, pools: DataFrame) -> DataFrame:
 
 
 def _acting(warehouse: Warehouse, handlers: Mapping[str, Handler]) -> Callable[[DataFrame], None]:
-    logs = (warehouse[name] for name in ("request_receipts", "rejected_requests", "alert_outbox"))
-    return partial(_act, warehouse, handlers, Frontier(*logs))
+    return partial(_act, warehouse, handlers, Frontier(warehouse["request_receipts"], warehouse["rejected_requests"]))
 
 
 def _act(warehouse: Warehouse, handlers: Mapping[str, Handler], frontier: Frontier, batch: DataFrame) -> None:
@@ -111,8 +110,8 @@ def _act(warehouse: Warehouse, handlers: Mapping[str, Handler], frontier: Fronti
     def describe(handled: DataFrame) -> DataFrame:
         return actions.with_effects(handled, tuple(handlers)).withColumn("lead_id", F.when(accepted, F.col("lead_id")))
 
-    with _not_yet_in(receipts, frontier, batch.distinct()) as (resolved, extent):
-        quarantine = partial(quarantine_requests, warehouse, resolved.where(~accepted), "status", extent)
+    with _not_yet_in(receipts, frontier, batch.distinct()) as (resolved, extent, overlap):
+        quarantine = partial(quarantine_requests, warehouse, resolved.where(~accepted), "status", overlap)
         _handle(warehouse, handlers, resolved, extent, receipts, describe, quarantine=quarantine)
 
 
@@ -142,19 +141,22 @@ def _handle(
 
 
 def _knowing(extent: dict, handlers: Mapping[str, Handler]) -> dict[str, Handler]:
-    """The handlers, with the batch's extent given to the one that would otherwise measure it again."""
+    """The handlers, with the batch's extent given to the one that would otherwise measure it again.
+
+    It gets all of the extent, since a handler that is called again within a batch has to find what it wrote.
+    """
     informed = partial(store_alerts, extent=extent)
     return {action: informed if handle is store_alerts else handle for action, handle in handlers.items()}
 
 
 @contextmanager
-def _not_yet_in(receipts: Table, frontier: Frontier, batch: DataFrame) -> Iterator[tuple[DataFrame, dict]]:
-    """The cached requests of a batch that have no receipt, and the extent within which the logs may hold them.
+def _not_yet_in(receipts: Table, frontier: Frontier, batch: DataFrame) -> Iterator[tuple[DataFrame, dict, dict]]:
+    """The cached requests of a batch that have no receipt, its extent, and the part of that which earlier ones reached.
 
     The source is read once. That pass also observes the batch's weeks and ids, by which Spark prunes the receipts.
     """
-    with measured(batch, **receipts.extent("request_id")) as (arrived, whole), frontier.passing(whole) as extent:
+    with measured(batch, **receipts.extent("request_id")) as (arrived, extent), frontier.passing(extent) as overlap:
         tasks = min(extent["size"] // REQUESTS_PER_TASK + 1, batch.sparkSession.sparkContext.defaultParallelism)
-        new = receipts.unseen(arrived, ["request_id"], extent)
+        new = receipts.unseen(arrived, ["request_id"], overlap)
         with nullcontext() if new is arrived else cached(new):
-            yield new.coalesce(tasks), extent
+            yield new.coalesce(tasks), extent, overlap

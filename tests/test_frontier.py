@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadloom import schemas
+from leadloom.sources.dataset import stream_table
 from leadloom.sources.tables import Layout, Table
 from leadloom.streaming import frontier
 from leadloom.streaming.frontier import Frontier
@@ -64,12 +65,12 @@ def test_a_batch_that_stopped_after_a_write_is_searched_when_it_is_repeated(log)
     assert searched(reached, 1, 2) == [0]
 
 
-def test_a_stream_joins_its_logs_only_for_the_batch_that_goes_back(spark, warehouse, tmp_path, monkeypatch):
-    joined, unseen = [], Table.unseen
+def test_receipts_and_rejects_are_joined_only_for_the_batch_that_goes_back(spark, warehouse, tmp_path, monkeypatch):
+    joined, unseen = {}, Table.unseen
 
     def noting(table, rows, identity, within):
         if (new := unseen(table, rows, identity, within)) is not rows:
-            joined.append((within["low"], within["high"]))
+            joined.setdefault(os.path.basename(table.path), []).append(within["low"])
         return new
 
     monkeypatch.setattr(Table, "unseen", noting)
@@ -83,4 +84,21 @@ def test_a_stream_joins_its_logs_only_for_the_batch_that_goes_back(spark, wareho
 
     stored = {"request_receipts": [*range(1, 9)], "alert_outbox": [1, 3, 5, 7], "rejected_requests": [2, 4, 6, 8]}
     assert {name: sorted(by_key(warehouse[name].read(), "request_id")) for name in stored} == stored
-    assert joined == [(2, 5)] * len(stored)
+    assert joined == {"request_receipts": [2], "rejected_requests": [2], "alert_outbox": [1, 7, 2]}
+
+
+def test_an_alert_whose_write_is_repeated_within_its_batch_is_stored_once(spark, warehouse, tmp_path, monkeypatch):
+    outbox, writes = warehouse["alert_outbox"], []
+
+    def losing_the_first_answer(*arguments):
+        writes.append(Table.upsert(outbox, *arguments))
+        if len(writes) == 1:
+            raise OSError("no answer")
+        return writes[-1]
+
+    monkeypatch.setattr(outbox, "upsert", losing_the_first_answer)
+    rows = arrow_table(schemas.INBOUND_REQUEST, [inbound(1, event(action_type=["alert"]))])
+    pq.write_table(rows, tmp_path / "inbound_requests.parquet")
+    arriving = stream_table(spark, tmp_path, "inbound_requests")
+    dispatch_webhooks(warehouse, arriving, pools(spark), SECRET).awaitTermination()
+    assert [written.count() for written in writes] == [1, 0] and outbox.read().count() == 1
