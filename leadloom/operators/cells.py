@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.vectors import peak
 from leadloom.operators.centres import MAX_BROADCAST_CENTRES, Centres
 from leadloom.operators.relational import broadcast_if_few, first_rows, top_per_key, with_computed, with_position
-from leadloom.operators.similarity import nearest, nearest_within
+from leadloom.operators.similarity import nearest, nearest_in_cells
 from leadloom.session import materialize
 
 # How often the seeds are moved to place the centres well enough for an index.
@@ -30,6 +30,9 @@ MIN_DEFAULT_EFFORT = 8
 # A cell this many times the typical size is searched for copies.
 SWOLLEN_FACTOR = 10
 
+# Similar cells are searched together as a region of at most so many members, and so many regions for each core.
+MAX_REGION_MEMBERS, REGIONS_PER_CORE = 131_072, 3
+
 
 def place_centres(vectors: DataFrame, passes: int = PLACING_PASSES) -> Centres:
     """As many centres as the square root of the number of vectors, numbered from 0. Every pass reads all vectors."""
@@ -67,12 +70,17 @@ def search(
 ) -> DataFrame:
     """Each query's `k` nearest members within its `effort` nearest cells, with `similarity` and `rank`.
 
-    `read_members` is given rows with a `cell`, and returns the members of those cells.
+    `read_members` is given rows with a `cell`, and returns the members of those cells. A query's nearest
+    cells are mostly near each other too, so it is sent to the few regions that hold them, not to every cell.
     """
     routed = materialize(centres.with_nearest(queries.select("query_id", "embedding"), "query_id", effort), "probes")
-    probes = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
-    candidates = _without_surplus_copies(read_members(probes), centres, k)
-    return nearest_within(probes, candidates, "cell", k).drop("cell")
+    candidates = _without_surplus_copies(read_members(routed.select(F.explode("cells").alias("cell"))), centres, k)
+    regions = REGIONS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+    size = min(centres.count**2 // regions, MAX_REGION_MEMBERS)
+    region_of = centres.regions(size)
+    visits = routed.withColumn("region", F.explode(F.array_distinct(F.transform("cells", region_of))))
+    visits = visits.withColumn("cells", F.filter("cells", lambda cell: region_of(cell) == F.col("region")))
+    return nearest_in_cells(visits, candidates.withColumn("region", region_of(F.col("cell"))), k, size)
 
 
 def effort_for_recall(queries: DataFrame, members: DataFrame, centres: Centres, k: int, recall: float) -> int:

@@ -1,4 +1,4 @@
-"""Cell centres, and the three things done with them: finding the nearest, moving them, and checking a clustering.
+"""Cell centres, and what is done with them: finding the nearest, moving and grouping them, and checking a clustering.
 
 Centres that are few enough are broadcast, and each step is then one scan of the vectors. Beyond that
 size they stay a table and the same steps become tiled joins. Vectors are rows with a unique `id` and
@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.vectors import blocks, cosine, from_matrix, unit_matrix
@@ -25,6 +25,9 @@ from leadloom.session import materialize
 # Up to this many centres are broadcast: about 100 MB at 384 dimensions.
 MAX_BROADCAST_CENTRES = 32_768
 
+# How often the axis along which a group of centres is split is refined.
+AXIS_PASSES = 8
+
 # Broadcast centres: their sorted cell numbers, and a unit row for each.
 _Directions = tuple[np.ndarray, np.ndarray]
 
@@ -61,6 +64,13 @@ class Centres(ABC):
         unsettled = (F.col("best") > F.col("similarity") + margin).cast("int")
         return self.review(vectors, moved).agg(F.avg(unsettled)).first()[0] or 0.0, moved.moved(vectors)
 
+    def regions(self, size: int) -> Callable[[Column], Column]:
+        """A function from a cell to its region: similar cells with at most `size` members in all, or a single cell.
+
+        Where centres are too many to broadcast, a cell is large enough to be a region of its own.
+        """
+        return lambda cell: cell
+
     def release(self) -> None:
         """Free what the cluster holds of centres that will not be used again."""
 
@@ -114,6 +124,14 @@ class _BroadcastCentres(Centres):
         share, means = moved._means(vectors, unsettled)
         return share, _BroadcastCentres(self._spark, means)
 
+    def regions(self, size: int) -> Callable[[Column], Column]:
+        cells, directions = self._shared.value
+        by_cell = np.zeros(cells.max(initial=0) + 1, int)
+        by_cell[cells] = _group_similar(directions, self._rows["members"].to_numpy(), size)
+        # As one text, the numbers cost a single call into the JVM. Catalyst folds it into a constant array.
+        lookup = F.split(F.lit(",".join(map(str, by_cell))), ",").cast("array<int>")
+        return lambda cell: F.get(lookup, cell)
+
     def release(self) -> None:
         self._shared.destroy()
 
@@ -163,6 +181,36 @@ def _own_cells(units: np.ndarray, before: _Directions, after: _Directions) -> tu
     return cell, np.einsum("ij,ij->i", units, moved_directions[np.searchsorted(moved_cells, cell)])
 
 
+def _group_similar(directions: np.ndarray, members: np.ndarray, size: int) -> np.ndarray:
+    """Number groups of similar directions, by splitting them until each has at most `size` members or one direction."""
+    groups, pending = np.zeros(len(members), int), [np.arange(len(members))]
+    group = filled = 0
+    while pending:
+        rows = pending.pop()
+        weight = members[rows].sum()
+        if weight > size and len(rows) > 1:
+            pending += [rows[side] for side in _two_sides(directions[rows])]
+            continue
+        if filled and filled + weight > size:
+            group, filled = group + 1, 0
+        groups[rows], filled = group, filled + weight
+    return groups
+
+
+def _two_sides(points: np.ndarray) -> list[np.ndarray]:
+    """The row numbers on either side of the cut across the points' main axis that separates them best."""
+    centred = points - points.mean(axis=0)
+    axis = centred[np.einsum("ij,ij->i", centred, centred).argmax()]
+    for _ in range(AXIS_PASSES):
+        axis = np.sign(centred @ axis) @ centred
+    positions = centred @ axis
+    order, sizes = positions.argsort(kind="stable"), np.arange(1, len(points))
+    between = positions[order].cumsum()[:-1] ** 2 / (sizes * sizes[::-1])
+    # Either side gets over an eighth, so that the splitting stays shallow.
+    margin = len(points) // 8
+    return np.split(order, [margin + 1 + between[margin : len(between) - margin].argmax()])
+
+
 class _JoinedCentres(Centres):
     def __init__(self, rows: DataFrame):
         self.table = materialize(rows, "centres")

@@ -12,6 +12,7 @@ returned with each hit. Both sides carry a usable `embedding`, or a `text` if an
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,10 @@ def nearest(queries: DataFrame, passages: DataFrame, k: int, encoder: Encoder |
             asker, found, similarity = best_matches(vectors, vectorize(batch[content])[by_id], k)
             yield _hits(query_ids.take(asker), similarity, batch.select(returned).take(by_id[found]))
 
-    return _search(passages.where(F.lit(count > 0)), scan, _hit_schema(queries, passages, returned), k)
+    def search(batches: Batches) -> Batches:
+        return _running_best(scan(batches), k)
+
+    return _merge(passages.where(F.lit(count > 0)).mapInArrow(search, _hit_schema(queries, passages, returned)), k)
 
 
 def nearest_within(
@@ -91,13 +95,38 @@ def nearest_within(
 
     def search(batches: Batches) -> Batches:
         vectorize = encoder.vectorizer() if encoder else unit_matrix
-        for batch in _whole_tiles(batches, scope):
+
+        def find(batch: pa.RecordBatch) -> pa.RecordBatch:
             asker, found, similarity = _search_tiles(batch, scope, content, vectorize, k)
-            yield _hits(batch["query_id"].take(asker), similarity, batch.select(returned).take(found))
+            return _hits(batch["query_id"].take(asker), similarity, batch.select(returned).take(found))
+
+        for pieces in _by_tile(_whole_tiles(batches, scope), scope):
+            yield from _running_best(map(find, pieces), k)
 
     tiles = _with_tiles(rows, scope).where(F.lit(eligible))
     tiles = tiles.repartition(scope, "_tile").sortWithinPartitions(scope, "_tile", "_passage", "id")
-    return _search(tiles, search, _hit_schema(queries, passages, returned), k)
+    return _merge(tiles.mapInArrow(search, _hit_schema(queries, passages, returned)), k)
+
+
+def nearest_in_cells(queries: DataFrame, passages: DataFrame, k: int, region_size: int) -> DataFrame:
+    """Each query's `k` nearest passages among those whose `cell` is one of its `cells`, with `similarity` and `rank`.
+
+    Cells lie in regions of up to about `region_size` passages. A query has one row for each `region` that
+    it visits, so its vector is shuffled once for all its cells there. A task holds the queries of one
+    tile, and the passages stream by cell after cell.
+    """
+    returned = passages.drop("embedding", "cell", "region").columns
+    rows = queries.select(
+        "query_id", "region", "cells", "embedding", F.lit(-1).alias("cell"), F.lit(False).alias("_passage")
+    ).unionByName(passages.withColumn("_passage", F.lit(True)), allowMissingColumns=True)
+
+    def search(batches: Batches) -> Batches:
+        for tile in _by_tile(_runs(batches, "region", "_tile", "cell"), "region"):
+            yield from _running_best(_search_cells(tile, returned, k), k)
+
+    tiles = _with_tiles(rows, "region", region_size)
+    tiles = tiles.repartition("region", "_tile").sortWithinPartitions("region", "_tile", "cell", "id")
+    return _merge(tiles.mapInArrow(search, _hit_schema(queries, passages, returned)), k)
 
 
 def nearest_per_scope(passages: DataFrame, scope: str, query: Column, k: int, encoder: Encoder) -> DataFrame:
@@ -143,20 +172,21 @@ def best_matches(queries: np.ndarray, passages: np.ndarray, k: int) -> tuple[np.
     return np.arange(len(queries)).repeat(k), best.ravel(), micros.ravel() / _MICRO + 0.0
 
 
-def _with_tiles(rows: DataFrame, scope: str) -> DataFrame:
+def _with_tiles(rows: DataFrame, scope: str, min_side: int = 0) -> DataFrame:
     """Cut each crowded scope into a grid of `_tile`s, so that a query meets a passage in exactly one.
 
     A query goes to one row of the grid and a passage to one column. Other scopes are a single tile.
     Each column costs a copy of the queries, and passages can stream through a task. So a grid gets
-    no more columns than it takes to give every task a few tiles.
+    no more columns than it takes to give every task a few tiles. A tile has room for at least
+    `min_side` queries and as many passages.
     """
     spark, is_passage = rows.sparkSession, F.col("_passage")
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     grids = (
         rows.groupBy(F.xxhash64(scope).alias("_grid"))
         .agg(
-            F.ceil(F.count_if(~is_passage) / TILE_QUERIES).alias("_height"),
-            F.ceil(F.count_if(is_passage) / TILE_PASSAGES).alias("_width"),
+            F.ceil(F.count_if(~is_passage) / max(TILE_QUERIES, min_side)).alias("_height"),
+            F.ceil(F.count_if(is_passage) / max(TILE_PASSAGES, min_side)).alias("_width"),
         )
         .where(F.greatest("_height", "_width") > 1)
         .withColumn("_width", F.least("_width", F.ceil(F.try_divide(F.lit(TILES_PER_TASK * tasks), "_height"))))
@@ -206,6 +236,35 @@ def _search_tiles(
     return [np.concatenate(part) for part in zip(*matches)]
 
 
+def _runs(batches: Batches, *columns: str) -> Batches:
+    """Cut sorted batches wherever the values of the columns change."""
+    for batch in filter(len, batches):
+        starts = np.flatnonzero(run_starts(*batch.select(columns).columns)).tolist()
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch[start:end]
+
+
+def _by_tile(batches: Batches, scope: str) -> Iterator[Batches]:
+    """Group sorted batches by the tile with which they begin."""
+    for _, group in groupby(filter(len, batches), lambda batch: (batch[scope][0].as_py(), batch["_tile"][0].as_py())):
+        yield group
+
+
+def _search_cells(tile: Batches, returned: list[str], k: int) -> Batches:
+    """The `best_matches` in each cell of a tile, which comes as batches of queries and then of one cell each."""
+    held = []
+    for batch in tile:
+        if not batch["_passage"][0].as_py():
+            visits = pc.list_value_length(batch["cells"]).to_numpy()
+            held.append((batch, np.arange(len(batch)).repeat(visits), batch["cells"].flatten().to_numpy()))
+            continue
+        cell, vectors, passages = batch["cell"][0].as_py(), unit_matrix(batch["embedding"]), batch.select(returned)
+        for queries, visitor, visited in held:
+            for rows in blocks([pa.array(visitor[visited == cell])]):
+                asker, found, similarity = best_matches(unit_matrix(queries["embedding"].take(rows)), vectors, k)
+                yield _hits(queries["query_id"].take(rows).take(asker), similarity, passages.take(found))
+
+
 def _hits(query_ids: pa.Array, similarity: np.ndarray, passages: pa.RecordBatch) -> pa.RecordBatch:
     return passages.add_column(0, "query_id", query_ids).add_column(1, "similarity", pa.array(similarity))
 
@@ -215,20 +274,14 @@ def _hit_schema(queries: DataFrame, passages: DataFrame, returned: list[str]) ->
     return StructType([*fields, *(passages.schema[name] for name in returned)]).toNullable()
 
 
-def _search(rows: DataFrame, find: Callable[[Batches], Batches], schema: StructType, k: int) -> DataFrame:
-    return _merge(rows.mapInArrow(lambda batches: _running_best(find(batches), k), schema), k)
-
-
 def _running_best(hits: Batches, k: int) -> Batches:
-    """Each query's `k` best of a task's hits. They are passed on early only if too many queries have some."""
-    limit, held, rows = k * max(MAX_BROADCAST_QUERIES, TILE_QUERIES), [], 0
+    """Each query's `k` best of the hits of a bounded set of queries. They are thinned whenever they have tripled."""
+    held, rows = [], 0
     for batch in hits:
         held.append(batch)
-        if (rows := rows + len(batch)) > 2 * limit:
+        if (rows := rows + len(batch)) > 3 * len(held[0]):
             held = [_best_hits(held, k)]
-            if len(held[0]) > limit:
-                yield held.pop()
-            rows = sum(map(len, held))
+            rows = len(held[0])
     if held:
         yield _best_hits(held, k)
 

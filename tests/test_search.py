@@ -208,6 +208,49 @@ def test_a_query_gets_one_answer_in_any_company_and_reads_only_its_cells_files(s
     assert "dynamicpruning" in final_plan(alone)
 
 
+def made_up_subjects(chunks: int, queries: int) -> tuple[list[dict], list[dict]]:
+    """Chunks and queries that are scattered around one direction for each dimension."""
+    random = np.random.default_rng(4)
+    subjects = np.eye(WIDTH)[np.arange(chunks + queries) % WIDTH]
+    vectors = random.normal(subjects, 0.1).astype(np.float32).tolist()
+    store = [{"id": str(n), "embedding": vector} for n, vector in enumerate(vectors[:chunks])]
+    return store, [{"query_id": n, "embedding": vector} for n, vector in enumerate(vectors[chunks:])]
+
+
+def test_a_query_is_shuffled_once_per_region_however_many_cells_it_visits(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    store, queries = made_up_subjects(3600, 600)
+    index.build_cell_index(warehouse, frame(spark, schemas.CHUNK, store), WIDTH)
+    asked = frame(spark, schemas.SEARCH_REQUEST, queries)
+    hits = index.search_cell_index(warehouse, asked, k=1, effort=30, dimensions=WIDTH)
+    assert rankings_of(hits) == {query: ranking[:1] for query, ranking in brute_force(queries, store).items()}
+    # Each of at most six regions gets the query and returns one hit.
+    assert work_of(hits).shuffled_rows < len(store) + 2 * 6 * len(queries)
+
+
+def test_crowded_regions_are_tiled_and_yield_hits_of_the_visited_cells_only(spark, settings, monkeypatch):
+    settings(SMALL_BATCHES)
+    monkeypatch.setattr(similarity, "TILE_QUERIES", 2)
+    monkeypatch.setattr(similarity, "TILE_PASSAGES", 50)
+    store = [chunk | {"cell": n % 6, "region": n % 2} for n, chunk in enumerate(made_up_store())]
+    visits, expected = [], {}
+    for query in made_up_queries(store):
+        visited = {(query["query_id"] + step) % 7 for step in (0, 1, 4)}
+        expected |= brute_force([query], [chunk for chunk in store if chunk["cell"] in visited])
+        visits += [query | {"region": side, "cells": [cell for cell in visited if cell % 2 == side]} for side in (0, 1)]
+    asked = frame(spark, "query_id BIGINT, region INT, cells ARRAY<INT>, embedding ARRAY<FLOAT>", visits)
+    members = frame(spark, "id STRING, region INT, cell INT, embedding ARRAY<FLOAT>", store)
+    assert rankings_of(similarity.nearest_in_cells(asked, members, 5, region_size=15)) == best_five(expected)
+
+
+def test_regions_keep_similar_cells_together_and_an_oversized_cell_alone():
+    directions = unit_rows(chunk["embedding"] for chunk in made_up_subjects(10 * WIDTH, 0)[0])
+    regions = centres._group_similar(directions, np.full(len(directions), 3), 30).reshape(10, WIDTH)
+    assert (regions == regions[0]).all() and len(set(regions[0])) == WIDTH
+    of_equals = centres._group_similar(np.ones((4, 1)), np.array([1, 1, 50, 1]), 2).tolist()
+    assert of_equals.count(of_equals[2]) == 1 and max(map(of_equals.count, of_equals)) <= 2
+
+
 def test_a_cell_full_of_copies_gives_its_lowest_ids(spark, warehouse, monkeypatch):
     monkeypatch.setattr(cells, "SWOLLEN_FACTOR", 3)
     store = made_up_store()
