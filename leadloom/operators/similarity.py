@@ -33,6 +33,9 @@ MAX_BROADCAST_QUERIES, MAX_BROADCAST_BYTES = 8192, 32 << 20
 TILE_QUERIES, TILE_PASSAGES = 8192, 4096
 TILES_PER_TASK = 4
 
+# A tile is searched in pieces once it has this many passages per query, so repeating its queries costs little.
+PIECE_PASSAGES_PER_QUERY = 8
+
 # How many queries' similarities a task holds at a time.
 SLAB_QUERIES = 256
 
@@ -203,13 +206,17 @@ def _with_tiles(rows: DataFrame, scope: str, min_side: int = 0) -> DataFrame:
 
 
 def _whole_tiles(batches: Batches, scope: str) -> Batches:
-    """Recut sorted batches so that no tile is split. An oversized tile is, with its queries repeated."""
+    """Recut sorted batches so that no tile is split. An oversized tile is, with its queries repeated.
+
+    A row becomes kilobytes of vector, so the pieces are about a block long, whatever Arrow's batch size.
+    Only a tile with many queries makes a longer one.
+    """
     held = []
-    for batch in filter(len, batches):
-        batch = pa.concat_batches([*held, batch])
+    for block in blocks(batches):
+        batch = pa.concat_batches([*held, block])
         last_tile = batch[np.flatnonzero(run_starts(batch[scope], batch["_tile"]))[-1] :]
         passages = last_tile["_passage"].true_count
-        if passages > 2 * TILE_PASSAGES:
+        if passages > min(PIECE_PASSAGES_PER_QUERY * (len(last_tile) - passages), 2 * TILE_PASSAGES):
             held = [last_tile[:-passages]]
             yield batch
         else:

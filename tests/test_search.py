@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from leadloom import schemas
+from leadloom.functions.vectors import BLOCK_ROWS
+from leadloom.models.encoders import HASHED_WORDS, Encoder
 from leadloom.operators import cells, centres, context, lookalikes, relational, search, similarity
 from leadloom.operators.vector_means import mean_vectors
 from leadloom.plans import index
@@ -113,6 +115,28 @@ def test_a_task_passes_on_only_its_best_hits_however_many_batches_it_reads(spark
     assert similarity.nearest(*tables, k=5).count() == 5 * len(queries)
 
 
+def test_a_task_holds_the_vectors_of_about_one_block_however_large_its_batches_and_leads(spark, settings):
+    class Frugal(Encoder):
+        def vectorizer(self):
+            def vectorize(texts):
+                if len(texts) > 1.1 * BLOCK_ROWS:
+                    raise MemoryError(f"{len(texts)} vectors at once")
+                return HASHED_WORDS.vectorizer()(texts)
+
+            return vectorize
+
+    settings({"spark.sql.shuffle.partitions": "1"})
+    owners = ["hot"] * 3000 + [str(n // 3) for n in range(3000)]
+    store = [{"id": f"{n:04}", "lead_id": owners[n], "text": "apples" if n % 700 else "pears"} for n in range(6000)]
+    expected = defaultdict(list)
+    for chunk in sorted(store, key=lambda chunk: chunk["text"], reverse=True):
+        expected[chunk["lead_id"]].append((chunk["id"], float(chunk["text"] == "pears")))
+    asked = frame(spark, "query_id STRING, lead_id STRING, text STRING", [(lead, lead, "pears") for lead in expected])
+    chunks = frame(spark, "id STRING, lead_id STRING, text STRING", store)
+    hits = similarity.nearest_within(asked, chunks, "lead_id", 5, Frugal("frugal", HASHED_WORDS.load))
+    assert rankings_of(hits) == best_five(expected)
+
+
 def test_leads_by_signal_merges_leads_only_after_choosing_chunks(spark):
     leads = ["a", None, "a", "0", "", "b", "c"]
     store = [(str(n), "👍" * 300, "transcript", lead, 0, [1.0, float(n)]) for n, lead in enumerate(leads)]
