@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadloom import schemas
+from leadloom.functions.vectors import BLOCK_ROWS
+from leadloom.models.encoders import Encoder, hashed_word_counts
 from leadloom.models.language import LanguageModel, RecordedReplies
 from leadloom.operators import guardrails, leads, score_reports, scoring
 from leadloom.operators.context import Retriever
@@ -144,6 +146,21 @@ def test_of_repeated_records_the_latest_is_stored_and_of_those_the_lowest(spark,
     assert by_key(warehouse["lead_scores"].read(), "lead_id", "final_score") == {"1": 50}
 
 
+def test_the_prompt_of_a_lead_with_many_chunks_is_built_block_by_block_from_its_best(spark):
+    def encode_a_block(texts):
+        if len(texts) > 1.1 * BLOCK_ROWS:
+            raise MemoryError(f"{len(texts)} vectors at once")
+        return hashed_word_counts(texts)
+
+    best = {2900: "pears", 10: "pears and", 1500: "pears and figs", 2000: "pears and figs", 5: "pears and figs too"}
+    store = [{"id": f"{n:04}", "lead_id": "1", "text": best.get(n, "?")} for n in range(3000)]
+    retriever = Retriever(frame(spark, schemas.CHUNK, store), Encoder("wide", lambda: encode_a_block, batch_size=10**6))
+    asking = leads.scoring_input(crm(spark, {"id": 1, "email": "e", "company": "Pears"}), AS_OF)
+    [row] = records(scoring.with_prompts(asking, retriever))
+    assert row["context_block"] == "\n\n".join(f"  [{rank}] {text}" for rank, text in enumerate(best.values(), 1))
+    assert row["context_block"] in row["prompt"]
+
+
 def test_rescoring_asks_again_about_a_lead_whose_call_failed(spark, warehouse):
     export, retriever = crm(spark, {"id": 1, "email": "e"}), Retriever(frame(spark, schemas.CHUNK, []))
     down = LanguageModel("judge", lambda: lambda prompt: 1 / 0)
